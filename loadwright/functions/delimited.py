@@ -70,18 +70,17 @@ def ends_inside_quotes(line: Column, separator: str) -> Column:
 
 
 def split_fields(record: Column, separator: str) -> Column:
-    """A record's fields, still in their quotes; null if a quoted field does not close properly."""
+    """A record's fields without their quotes; null if a quoted field does not close properly."""
+
+    def unquoted(text: Column) -> Column:
+        inner = F.replace(F.substr(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"'), inner).otherwise(text)
+
     between = literal_pattern(separator)
     field = f'(?>{_OPEN_QUOTE}"|(?!"){_text_before(separator)})'
     well_quoted = record.rlike(rf"(?s)\A{field}(?:{between}{field})*+\z")
     fields = F.regexp_extract_all(F.concat(F.lit(separator), record), F.lit(rf"(?s)\G{between}({field})"))
-    return F.when(~record.contains('"'), F.split(record, between)).when(well_quoted, fields)
-
-
-def field_text(field: Column) -> Column:
-    """A field without its quotes; null if it is empty."""
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(~record.contains('"'), F.split(record, between)).when(well_quoted, F.transform(fields, unquoted))
 
 
 def join_fields(texts: list[Column], dialect: Dialect) -> Column:

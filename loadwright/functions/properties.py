@@ -24,13 +24,16 @@ PROPERTY_TYPES = {
     "Double": T.DoubleType(),
 }
 
-# from_xml needs to know element names in advance. So each properly closed <d:Name> element is first turned
-# into one fixed element that carries its name as an attribute.
+# from_xml needs to know element names in advance. So each properly closed <d:Name> element is first turned into
+# one fixed element whose text is its name, type tag, null flag and content, with a noncharacter between them.
+_BETWEEN = "\ufdd0"
+_TAGS = r"""m:type\s*+=\s*+["']([^"']*+)["']|m:null\s*+=\s*+["']([^"']*+)["']"""
 _CONTENT = rf"(?:[^<]++|(?>{xml.CDATA})|(?>{xml.COMMENT})|<(?!/?d:\1[\s/>]))*+"
-_NAMED_ELEMENT = rf"(?s)<d:([\w.\-\P{{ASCII}}]++)({xml.ATTRIBUTES})(?:/>|>({_CONTENT})</d:\1\s*+>)"
-_FIXED_ELEMENT = '<p.item p.name="$1"$2><p.text>$3</p.text></p.item>'
-_ITEM = element("p.name", "m:type", "m:null", **{"p.text": TEXT})
-_ENTRY = element(content=element(**{"m:properties": element(**{"p.item": _ITEM})}))
+_NAMED_ELEMENT = (
+    rf"(?s)<d:([\w.\-\P{{ASCII}}]++)((?:\s++(?:{_TAGS}|{xml.ATTRIBUTE}))*)\s*+(?:/>|>({_CONTENT})</d:\1\s*+>)"
+)
+_FIXED_ELEMENT = f"<d.any$2>{_BETWEEN.join(['$1', '$3', '$4', '$5'])}</d.any>"
+_ENTRY = element(content=element(**{"m:properties": element(**{"d.any": TEXT})}))
 
 
 def _property(name: Column, type_name: Column, text: Column) -> Column:
@@ -40,16 +43,16 @@ def _property(name: Column, type_name: Column, text: Column) -> Column:
 def decode_properties(payload: Column) -> Column:
     """The bag of an entity's XML; null if that is null or ill-formed. Of a repeated name the last counts."""
 
-    def decoded(item: Column) -> Column:
-        tag = item["@m:type"]
-        is_known = tag.isin([TYPE_PREFIX + name for name in PROPERTY_TYPES])
+    def decoded(parts: Column) -> Column:
+        name, tag, null_flag, text = (F.get(parts, index) for index in range(4))
+        is_known = tag.isin([TYPE_PREFIX + known for known in PROPERTY_TYPES])
         type_name = F.when(is_known, F.substring_index(tag, ".", -1)).otherwise("String")
-        is_null = F.lower(item["@m:null"]).eqNullSafe("true")
-        return _property(item["@p.name"], type_name, F.when(~is_null, item["p.text"][0]))
+        return _property(name, type_name, F.when(F.lower(null_flag) != "true", text))
 
     def bag(entry: Column) -> Column:
         groups = flat_map(entry["content"], lambda content: content["m:properties"])
-        items = F.transform(flat_map(groups, lambda group: group["p.item"]), decoded)
+        texts = flat_map(groups, lambda group: group["d.any"])
+        items = F.transform(F.transform(texts, lambda text: F.split(text, _BETWEEN, 4)), decoded)
         return F.when(entry.isNotNull(), last_of_each(items, "name"))
 
     return let(xml.parse_xml(F.regexp_replace(payload, _NAMED_ELEMENT, _FIXED_ELEMENT), "entry", _ENTRY), bag)

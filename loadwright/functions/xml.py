@@ -16,7 +16,9 @@ TEXT = StringType()
 # XML's five predefined entities. The ampersand comes first so that nothing is escaped twice.
 ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "'": "&apos;"}
 
-ATTRIBUTES = r"""(?:\s++[^\s=<>/]++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+'))*+\s*+"""
+_NAME = r"[^\s=<>/]++"
+_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+')"""
+ATTRIBUTE = _NAME + _VALUE
 COMMENT = r"<!--.*?-->"
 CDATA = r"<!\[CDATA\[.*?\]\]>"
 
@@ -86,15 +88,24 @@ def _names(shape: DataType) -> set[str]:
     if isinstance(shape, ArrayType):
         return _names(shape.elementType)
     if isinstance(shape, StructType):
-        return {name for field in shape for name in {field.name.removeprefix("@")} | _names(field.dataType)}
+        return {name for field in shape for name in {field.name} | _names(field.dataType)}
     return set()
 
 
-def _hide_other_spellings(text: Column, names: set[str]) -> Column:
-    """Double every name that equals a wanted one only if case is ignored, so that it no longer matches."""
+def _other_spelling(names: list[str]) -> str:
+    """A pattern for the names that equal one of these only if case is ignored."""
     if len({name.lower() for name in names}) < len(names):
         raise ValueError("names that differ only in case cannot be read in one pass")
-    wanted = "|".join(map(literal_pattern, sorted(names)))
-    not_a_name = r"""<!\[CDATA\[.*?\]\](?=>)|<!--.*?--|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|>[^<]++"""
-    other_spelling = rf"[\s</](?!(?:{wanted})[\s=/>])((?iu:{wanted}))(?=[\s=/>])"
-    return F.regexp_replace(text, f"(?s){not_a_name}|{other_spelling}", "$0$1")
+    wanted = "|".join(map(literal_pattern, names))
+    return rf"(?!(?:{wanted})[\s=/>])(?{'i' if wanted.isascii() else 'iu'}:{wanted})(?=[\s=/>])"
+
+
+def _hide_other_spellings(text: Column, names: set[str]) -> Column:
+    """Double every element and attribute name that is spelled in another case, so that it no longer matches."""
+    tags = _other_spelling([name for name in sorted(names) if not name.startswith("@")])
+    pattern = rf"(?s)<(?:{CDATA[1:]}|/?({tags}))"
+    if not (attributes := [name[1:] for name in sorted(names) if name.startswith("@")]):
+        return F.regexp_replace(text, pattern, "$0$1")
+    other, tag_so_far = _other_spelling(attributes), rf"(?:<[^\s<>/!?]++|\G{_VALUE})"
+    pattern += rf"|{tag_so_far}(?:\s++(?!{other}){_NAME}{_VALUE})*+\s++({other})"
+    return F.regexp_replace(text, pattern, "$0$1$2")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loadwright import Warehouse
 from loadwright.control_tables import RUN_LOG
-from loadwright.functions.times import time_literal
 from loadwright.jobs.inputs import AS_OF, Inputs
 from loadwright.operators import coverage
 from loadwright.operators.log_events import auto_queue_events
@@ -65,7 +64,7 @@ def auto_queue_successors(
     """Queue the next process of every Started run's chain for the same period, and log each attempt."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     requests = inputs.adopt(warehouse, "run_requests")
-    decided = admit_successors(requests.read(), inputs.read("process_defs"), time_literal(now))
+    decided = admit_successors(requests.read(), inputs.read("process_defs"), now)
     requests.append(decided.where("outcome = 'added'"))
     append_events(warehouse.table("run_log").ensure(RUN_LOG), auto_queue_events(decided), ["queue_id", "status_id"])
     return decided.selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loadwright import control_tables
+from loadwright.operators.sizing import spread
 from loadwright.plans.warehouse import Warehouse
 from loadwright.schema import column
 from loadwright.sources.delimited import only_records
@@ -84,7 +85,7 @@ class Inputs:
         return self.read("run_log"), self.read("run_requests"), self.read("process_defs")
 
     def feed_records(self) -> DataFrame:
-        return only_records(self.read("feed_lines"))
+        return spread(only_records(self.read("feed_lines")))
 
     def dropped(self, folder: str) -> DataFrame:
         """The files of one drop folder."""

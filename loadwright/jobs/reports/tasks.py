@@ -33,14 +33,19 @@ def latest_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.select("queue_id", "task_no", "process_step", "process_name", *STATUS_COLUMNS)
 
 
+def _measured_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    log, requests, definitions = Inputs(spark, data_dir).audit_tables()
+    return tasks.with_runs(tasks.measure_tasks(log), requests, definitions)
+
+
 def task_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long every task took, longest first."""
-    return tasks.longest_first(load_status_report(spark, data_dir))
+    return tasks.longest_first(_measured_tasks(spark, data_dir))
 
 
 def reconcile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every task loaded as many rows as it read."""
-    return tasks.reconcile_counts(load_status_report(spark, data_dir))
+    return tasks.reconcile_counts(_measured_tasks(spark, data_dir))
 
 
 def task_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

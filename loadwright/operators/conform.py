@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from loadwright.functions.delimited import field_text, split_fields
+from loadwright.functions.delimited import split_fields
 from loadwright.functions.typed import parse_guid, parse_text, to_text
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, fault_columns, origin
-from loadwright.schema import named, record_fields, stamps
+from loadwright.schema import named, quoted, record_fields, stamps
 
 
 def bind_fields(records: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
@@ -20,7 +20,7 @@ def bind_fields(records: DataFrame, schema: StructType, separator: str = ",") ->
     source = "file_path" if "file_path" in records.columns else "file_name"
     split = records.withColumn("_fields", split_fields(F.col("raw_line"), separator))
     return split.select(
-        *(field_text(F.get("_fields", index)).alias(field.name) for index, field in enumerate(fields)),
+        *(F.expr(f"nullif(get(_fields, {index}), '') AS {quoted(field.name)}") for index, field in enumerate(fields)),
         *stamps(schema, records.columns),
         origin(F.col(source), F.col("line_no"), F.col("raw_line")).alias(ORIGIN),
         F.when(~F.array_size("_fields").eqNullSafe(len(fields)), fault("shape")).alias(FAULT),

@@ -19,10 +19,9 @@ from loadwright.functions.text import table_name
 from loadwright.functions.times import time_literal
 from loadwright.functions.typed import parse_integer, parse_text
 from loadwright.functions.xml import element
-from loadwright.operators.graphs import fewest_hops
+from loadwright.operators.graphs import closure
 from loadwright.operators.mutations import last_per_key
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin
-from loadwright.storage.scratch import materialize
 
 ROOT = "Definition"
 
@@ -107,21 +106,15 @@ def process_tasks(definitions: DataFrame) -> DataFrame:
 
 def table_lineage(definitions: DataFrame) -> DataFrame:
     """Every (upstream, downstream) pair of tables that table-to-table flows connect, with the fewest hops."""
-    links = materialize(
-        process_tasks(definitions)
-        .where("source_type = 'Table' AND target_type = 'Table'")
-        .select(table_name(F.col("source_name")).alias("node"), table_name(F.col("target_name")).alias("successor"))
-        .dropna()
-        .distinct()
-    )
-    reached = fewest_hops(links.selectExpr("node AS start").distinct(), links)
-    return reached.where("hops > 0").toDF("upstream", "downstream", "hops")
+    flows = process_tasks(definitions).where("source_type = 'Table' AND target_type = 'Table'")
+    links = flows.select(table_name(F.col("source_name")), table_name(F.col("target_name"))).toDF("node", "successor")
+    return closure(links).toDF("upstream", "downstream", "hops")
 
 
 def keep_steps(xml_body: Column, step_ids: Column) -> Column:
     """A well-formed definition without its comments and with only the first Step element of each given id."""
-    step = rf"<Step{xml.ATTRIBUTES}(?:/>|>.*?</Step\s*+>)"
-    id_attribute = r"""\A<Step(?:\s++(?!ID\s*+=)[^\s=]++\s*+=\s*+(?:"[^"]*+"|'[^']*+'))*+\s++ID\s*+=\s*+.([^"']*+)"""
+    step = rf"<Step(?:\s++{xml.ATTRIBUTE})*+\s*+(?:/>|>.*?</Step\s*+>)"
+    id_attribute = rf"""\A<Step(?:\s++(?!ID\s*+=){xml.ATTRIBUTE})*+\s++ID\s*+=\s*+.([^"']*+)"""
     pieces = F.regexp_extract_all(xml_body, F.lit(f"(?s){xml.COMMENT}|{xml.CDATA}|{step}|<?[^<]*+"), 0)
 
     def labelled(piece: Column, index: Column) -> Column:

@@ -15,6 +15,7 @@ from loadwright.functions.properties import (
     property_texts,
 )
 from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, fault, origin, reject_where
+from loadwright.operators.sizing import spread
 
 ENTITY_KEY = ["store_table", "partition_key", "row_key"]
 MOST_COLUMNS = 4096
@@ -26,7 +27,8 @@ def decode_entities(entities: DataFrame) -> DataFrame:
     if "properties" in entities.columns:
         properties = F.coalesce("properties", properties)
     return (
-        entities.dropDuplicates(ENTITY_KEY)
+        spread(entities, *ENTITY_KEY)
+        .dropDuplicates(ENTITY_KEY)
         .withColumn("properties", once(properties))
         .select(
             *ENTITY_KEY,

@@ -1,13 +1,13 @@
 """What past runs say about coming ones. Both models are fitted by grouped aggregates, in a fixed number of passes."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.codes import Status
 from loadwright.functions.times import seconds_between
 from loadwright.operators.joins import lookup_join
-from loadwright.operators.tasks import TASK
+from loadwright.operators.tasks import TASK, measure_tasks
 
 # Size classes are half a unit of ln(1 + rows) wide, so this many cover every bigint.
 SIZE_CLASSES = 90
@@ -15,20 +15,10 @@ SIZE_CLASSES = 90
 
 def timed_tasks(log: DataFrame) -> DataFrame:
     """The tasks that simply started and finished, with start_date, source_rows and actual_seconds."""
-
-    def first(name: str) -> Column:
-        return F.min_by(name, "log_id")
-
-    def last(name: str) -> Column:
-        return F.max_by(name, "log_id")
-
-    is_plain = (F.count("*") == 2) & (first("status_id") == Status.STARTED) & (last("status_id") == Status.FINISHED)
-    tasks = log.groupBy(*TASK).agg(
-        first("process_date").alias("start_date"),
-        first("rows_affected").alias("source_rows"),
-        F.when(is_plain, seconds_between(first("process_date"), last("process_date"))).alias("actual_seconds"),
-    )
-    return tasks.where("actual_seconds >= 0")
+    began, ended = F.col("start_status_id") == Status.STARTED, F.col("status_id") == Status.FINISHED
+    seconds = seconds_between(F.col("start_date"), F.col("last_date"))
+    plain = measure_tasks(log).where((F.col("event_count") == 2) & began & ended & (seconds >= 0))
+    return plain.select(*TASK, "start_date", "source_rows", seconds.alias("actual_seconds"))
 
 
 def predict_durations(past: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,19 +18,40 @@ def fewest_hops(starts: DataFrame, edges: DataFrame, hops_per_pass: int = 4) ->
     ``starts`` has a distinct column start, and ``edges`` has node and successor. Both are read in every pass
     and so should be stored. Only newly reached nodes are expanded, so cycles end by themselves.
     """
-    reached = frontier = starts.select("start", F.col("start").alias("node"), F.lit(0).alias("hops"))
-    distance = 0
-    while True:
+    frontier = starts.selectExpr("start", "start AS node")
+    reached = frontier.withColumn("hops", F.lit(0))
+    for hops_before in count(0, hops_per_pass):
         rings = []
-        for distance in range(distance + 1, distance + hops_per_pass + 1):
+        for step in range(1, hops_per_pass + 1):
             frontier = frontier.join(edges, "node").selectExpr("start", "successor AS node").distinct()
-            rings.append(frontier.withColumn("hops", F.lit(distance)))
-        nearest = reduce(DataFrame.union, rings).groupBy("start", "node").agg(F.min("hops").alias("hops"))
-        new, farthest = materialize_measured(nearest.join(reached, ["start", "node"], "left_anti"), F.max("hops"))
-        reached = reached.union(new)
-        if farthest != distance:
+            rings.append(frontier.withColumn("hops", F.lit(step)))
+        new, farthest = _newly_reached(reduce(DataFrame.union, rings), reached)
+        reached = reached.union(new.withColumn("hops", F.col("hops") + hops_before))
+        if farthest != hops_per_pass:
             return reached
-        frontier = new.where(F.col("hops") == distance)
+        frontier = new.where(F.col("hops") == hops_per_pass)
+
+
+def closure(edges: DataFrame) -> DataFrame:
+    """(start, node, hops) for every two different nodes of which the first leads to the second.
+
+    Each pass extends the longest known shortest paths by all known ones, and so doubles the distance covered.
+    """
+    links = edges.where("node <> successor").selectExpr("node AS start", "successor AS node", "1 AS hops")
+    reached = new = materialize(links.distinct())
+    covered = farthest = 1
+    while farthest == covered:
+        longer = new.where(F.col("hops") == covered).join(reached.toDF("node", "beyond", "more"), "node")
+        paths = longer.selectExpr("start", "beyond AS node", "hops + more AS hops").where("start <> node")
+        new, farthest = _newly_reached(paths, reached)
+        reached, covered = reached.union(new), 2 * covered
+    return reached
+
+
+def _newly_reached(paths: DataFrame, reached: DataFrame) -> tuple[DataFrame, int | None]:
+    """The shortest of the paths to nodes that were not reached before, stored, and the most hops among them."""
+    nearest = paths.groupBy("start", "node").agg(F.min("hops").alias("hops"))
+    return materialize_measured(nearest.join(reached, ["start", "node"], "left_anti"), F.max("hops"))
 
 
 def trace_roots(parents: DataFrame, jumps_per_pass: int = 3) -> DataFrame:

@@ -4,22 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from loadwright.operators.sizing import fits_broadcast
 from loadwright.schema import named
 
 ROWS_PER_TASK = 2_000_000
 MOST_HOT_KEYS = 10_000
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate, which takes no job to get."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
 ) -> DataFrame:

@@ -7,7 +7,6 @@ good and bad rows in the same pass. ``ORIGIN`` says where a row came from and ho
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.arrays import once
 from loadwright.schema import named
 from loadwright.storage.scratch import materialize
 
@@ -48,15 +47,17 @@ def reject_where(rows: DataFrame, condition: Column, reason: str, error_column:
 
 
 def fitting_rows(rows: DataFrame, predicate: Column | str = "true") -> DataFrame:
-    """The unmarked rows, optionally only those that satisfy a predicate."""
+    """The unmarked rows, optionally only those that satisfy a predicate.
+
+    They are generated instead of filtered: Spark would push a filter down and repeat all parsing inside it.
+    """
     fits = F.isnull(FAULT) & (F.expr(predicate) if isinstance(predicate, str) else predicate)
-    return rows.withColumn("_fits", once(fits)).where("_fits").drop("_fits", FAULT, ORIGIN)
+    return rows.select(F.inline(F.when(fits, F.array(F.struct(*map(named, data_columns(rows)))))))
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
     """source, line_no, raw_text, reason, error_column and error_count of each marked row."""
-    marked = rows.withColumn(FAULT, once(F.col(FAULT))).where(F.isnotnull(FAULT))
-    return marked.select(f"{ORIGIN}.*", f"{FAULT}.*")
+    return rows.select(F.inline(F.when(F.isnotnull(FAULT), F.array(F.struct(f"{ORIGIN}.*", f"{FAULT}.*")))))
 
 
 def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,14 @@
 """Bulk decisions on the request queue: admitting, chaining and stopping runs."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.codes import Status, is_open
 from loadwright.control_tables import USER_NAME_WIDTH
 from loadwright.functions.options import format_chain
+from loadwright.functions.times import time_literal
 from loadwright.operators.coverage import with_successor
 from loadwright.operators.definitions import step_lists
 from loadwright.operators.joins import lookup_join
@@ -66,14 +69,14 @@ def admit_requests(calls: DataFrame, requests: DataFrame, definitions: DataFrame
     return assign_identity(decided, requests, "queue_id", ["call_id"], where=F.col("outcome") == "added")
 
 
-def admit_successors(requests: DataFrame, definitions: DataFrame, now: Column) -> DataFrame:
+def admit_successors(requests: DataFrame, definitions: DataFrame, now: datetime) -> DataFrame:
     """Request the next process of every Started run's chain. call_id is the run that asks."""
     calls = (
         with_successor(requests.where(F.col("request_status") == Status.STARTED))
         .where(F.isnotnull("next_process_id"))
         .select(
             F.col("queue_id").alias("call_id"),
-            now.alias("called_at"),
+            time_literal(now).alias("called_at"),
             F.col("requested_by").alias("called_by"),
             F.col("next_process_id").alias("process_id"),
             "calendar_year",

@@ -10,7 +10,7 @@ from loadwright.operators.coverage import covered_steps
 from loadwright.operators.definitions import process_steps, process_tasks, stage_entries
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.numbering import number_rows
-from loadwright.operators.tasks import TASK, summarize_tasks, where_given
+from loadwright.operators.tasks import TASK, measure_tasks, where_given
 
 ENTRY = ["process_id", "start_step_id"]
 
@@ -111,7 +111,7 @@ def restart_steps(log: DataFrame, requests: DataFrame, definitions: DataFrame) -
         .groupBy(*TASK)
         .agg(F.min("process_id").alias("process_id"), F.min("step_id").alias("step_id"))
     )
-    logged = summarize_tasks(log.join(broken.select("queue_id"), "queue_id", "left_semi"))
+    logged = measure_tasks(log.join(broken.select("queue_id"), "queue_id", "left_semi"))
     is_done = F.col("status_id").eqNullSafe(Status.FINISHED)
     return (
         planned.join(logged, TASK, "left")

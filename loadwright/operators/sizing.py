@@ -1,0 +1,24 @@
+"""Choices that depend on how large a DataFrame is, made from Spark's own estimate and without a job."""
+
+from pyspark.sql import DataFrame
+
+# The least input that is worth a task of its own when every row takes heavy parsing.
+LEAST_TASK_BYTES = 96 << 10
+# The size of a Parquet row group, which Spark cannot split.
+ROW_GROUP_BYTES = 128 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Before heavy parsing, repartition input that would leave most cores idle. Larger input is not shuffled."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // LEAST_TASK_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * ROW_GROUP_BYTES // 4 else rows

@@ -11,13 +11,22 @@ from loadwright.operators.numbering import highest, number_rows
 TASK = ["queue_id", "process_step"]
 STATUS_COLUMNS = ["start_date", "end_date", "status", "source_rows", "target_rows", "description"]
 
-_OF_FIRST_EVENT = {"start_date": "process_date", "source_rows": "rows_affected", "start_description": "description"}
+# What a task's summary takes from its first and from its last event.
+_OF_FIRST_EVENT = {
+    "start_log_id": "log_id",
+    "start_date": "process_date",
+    "source_rows": "rows_affected",
+    "start_status_id": "status_id",
+    "start_description": "description",
+}
 _OF_LAST_EVENT = {
+    "last_log_id": "log_id",
     "last_date": "process_date",
     "target_rows": "rows_affected",
-    "description": "description",
     "status_id": "status_id",
+    "description": "description",
 }
+_OF_RUN = ["calendar_year", "calendar_month", "lineage_id", "process_id", "start_step_id", "requested_by"]
 
 
 def where_given(rows: DataFrame, **wanted: object) -> DataFrame:
@@ -30,24 +39,32 @@ def where_given(rows: DataFrame, **wanted: object) -> DataFrame:
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine task summaries that cover different events."""
-    return summaries.groupBy(*TASK).agg(
-        F.min("start_log_id").alias("start_log_id"),
-        F.max("last_log_id").alias("last_log_id"),
-        F.sum("event_count").alias("event_count"),
-        *(F.min_by(name, "start_log_id").alias(name) for name in _OF_FIRST_EVENT),
-        *(F.max_by(name, "last_log_id").alias(name) for name in _OF_LAST_EVENT),
+    return (
+        summaries.groupBy(*TASK)
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            F.min(F.struct(*_OF_FIRST_EVENT)).alias("first"),
+            F.max(F.struct(*_OF_LAST_EVENT)).alias("last"),
+        )
+        .select(*TASK, "event_count", "first.*", "last.*")
     )
 
 
 def summarize_tasks(log: DataFrame) -> DataFrame:
-    """The first and last event of every task, from one aggregation and no self-join.
-
-    Each column is an aggregate of its own, so a report that shows no descriptions never reads them.
-    """
+    """The first and last event of every task, from one aggregation and no self-join."""
     renamed = [f"{source} AS {name}" for name, source in (_OF_FIRST_EVENT | _OF_LAST_EVENT).items()]
-    return merge_summaries(
-        log.selectExpr(*TASK, "log_id AS start_log_id", "log_id AS last_log_id", "1L AS event_count", *renamed)
-    )
+    return merge_summaries(log.selectExpr(*TASK, "1L AS event_count", *renamed))
+
+
+def measure_tasks(log: DataFrame) -> DataFrame:
+    """:func:`summarize_tasks` without the descriptions, which lets Spark aggregate by hashing instead of sorting."""
+    picks = [
+        F.expr(f"{pick}({source}, log_id) AS {name}")
+        for pick, names in (("min_by", _OF_FIRST_EVENT), ("max_by", _OF_LAST_EVENT))
+        for name, source in names.items()
+        if source != "description"
+    ]
+    return log.groupBy(*TASK).agg(F.count("*").alias("event_count"), *picks)
 
 
 def with_status(summaries: DataFrame) -> DataFrame:
@@ -61,6 +78,12 @@ def _duration() -> Column:
     return seconds_between(F.col("start_date"), F.col("end_date"))
 
 
+def with_runs(summaries: DataFrame, requests: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The tasks of known runs of known processes, with their status, their run's columns and the process_name."""
+    names = definitions.select("process_id", "process_name")
+    return with_status(summaries).join(lookup_join(requests.select("queue_id", *_OF_RUN), names, ["process_id"]), "queue_id")
+
+
 def load_status(
     log: DataFrame,
     requests: DataFrame,
@@ -76,23 +99,16 @@ def load_status(
         # A period's runs have neighbouring ids, so their range lets the scan skip most of the log.
         first_id, last_id = (runs.select(limit("queue_id")).scalar() for limit in (F.min, F.max))
         events = events.where(F.col("queue_id").between(first_id, last_id))
-    run_columns = ["calendar_year", "calendar_month", "lineage_id", "process_id", "start_step_id", "requested_by"]
-    names = definitions.select("process_id", "process_name")
-    named_runs = lookup_join(runs.select("queue_id", *run_columns), names, ["process_id"])
-    return (
-        with_status(summarize_tasks(events))
-        .join(named_runs, "queue_id")
-        .select(
-            *TASK,
-            *run_columns,
-            "process_name",
-            *STATUS_COLUMNS,
-            "start_description",
-            day_label(F.col("start_date")).alias("start_day"),
-            clock_time(F.col("start_date")).alias("start_time"),
-            clock_time(F.col("end_date")).alias("end_time"),
-            "start_log_id",
-        )
+    return with_runs(summarize_tasks(events), runs, definitions).select(
+        *TASK,
+        *_OF_RUN,
+        "process_name",
+        *STATUS_COLUMNS,
+        "start_description",
+        day_label(F.col("start_date")).alias("start_day"),
+        clock_time(F.col("start_date")).alias("start_time"),
+        clock_time(F.col("end_date")).alias("end_time"),
+        "start_log_id",
     )
 
 
@@ -120,13 +136,13 @@ def newest_run_tasks(log: DataFrame, requests: DataFrame, definitions: DataFrame
 
 
 def longest_first(status: DataFrame) -> DataFrame:
-    """The seconds that each task of :func:`load_status` took."""
+    """The seconds that each task of :func:`with_runs` took."""
     timed = status.select(*TASK, "process_name", "start_date", _duration().alias("duration_seconds"))
     return timed.orderBy(F.desc_nulls_last("duration_seconds"), *TASK)
 
 
 def reconcile_counts(status: DataFrame) -> DataFrame:
-    """Fail each task of :func:`load_status` that did not load as many rows as it read."""
+    """Fail each task of :func:`with_runs` that did not load as many rows as it read."""
     return status.select(
         *TASK,
         "source_rows",
@@ -139,7 +155,7 @@ def reconcile_counts(status: DataFrame) -> DataFrame:
 def duration_percentiles(log: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Typical and worst seconds per task name, from mergeable sketches with a rank error of 1 / accuracy."""
     timed = (
-        with_status(summarize_tasks(log))
+        with_status(measure_tasks(log))
         .withColumn("seconds", _duration())
         .where((F.col("status_id") == Status.FINISHED) & (F.col("seconds") >= 0))
     )

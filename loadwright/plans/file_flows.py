@@ -16,6 +16,7 @@ from loadwright.operators.conform import conform_records
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.log_events import default_description
 from loadwright.operators.numbering import highest, number_rows
+from loadwright.operators.sizing import spread
 from loadwright.plans.run import EXECUTION_SUFFIX
 from loadwright.plans.warehouse import LOG_TABLE, Screened, Warehouse
 from loadwright.sources.delimited import only_records
@@ -32,7 +33,7 @@ def load_file_flows(
     ``lines`` has sender, file_name, line_no and raw_line, and the target stamps its rows with the first two.
     With ``abort_on_rejects``, a file that has any reject loads nothing.
     """
-    records = conform_records(only_records(lines), target.schema)
+    records = conform_records(spread(only_records(lines)), target.schema)
     with target.change() as change:
         in_place = not (abort_on_rejects or change.properties.get("slice_by"))
         screened = warehouse.screen(records, "Files", folder=change.new_folder() if in_place else None)

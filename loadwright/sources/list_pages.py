@@ -8,6 +8,7 @@ from loadwright.functions.list_fields import pair
 from loadwright.functions.text import base_name, blank_to_null
 from loadwright.functions.xml import element, parse_xml
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin
+from loadwright.operators.sizing import spread
 
 # A page writes each field as an attribute with this prefix.
 FIELD_PREFIX = "ows_"
@@ -28,7 +29,8 @@ def page_items(files: DataFrame, field_names: list[str]) -> DataFrame:
 
     values = F.array(*(pair(name, F.col("row")[f"@{FIELD_PREFIX}{name}"]) for name in field_names))
     return (
-        files.select("file_path", once(page).alias("page"))
+        spread(files)
+        .select("file_path", once(page).alias("page"))
         .select("file_path", F.isnull("page").alias("unreadable"), F.posexplode_outer(rows).alias("index", "row"))
         .where("unreadable OR index IS NOT NULL")
         .select(

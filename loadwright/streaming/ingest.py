@@ -11,6 +11,7 @@ from loadwright.operators.entities import ENTITY_KEY, decode_entities
 from loadwright.operators.list_changes import check_writes, latest_writes
 from loadwright.operators.list_items import ITEM
 from loadwright.operators.mutations import delete_by_key, rows_with_keys
+from loadwright.operators.sizing import spread
 from loadwright.plans.warehouse import Warehouse
 from loadwright.sources.delimited import only_records
 from loadwright.storage.publication import Change
@@ -30,7 +31,7 @@ def ingest_feed(
     """Append the fitting records of arriving lines to a table, and quarantine the others."""
 
     def stage_batch(batch: DataFrame, change: Change, progress: Progress) -> None:
-        records = conform_records(only_records(batch), target.schema)
+        records = conform_records(spread(only_records(batch)), target.schema)
         screened = warehouse.screen(records, name, None, change.new_folder(), change.properties.get("slice_by"))
         keep_batch_rejects(warehouse, screened, name, progress)
         if screened.fitting_count:

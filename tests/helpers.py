@@ -7,6 +7,7 @@ import duckdb
 import pyarrow.parquet as pq
 
 from loadwright.jobs.plain_sql import plain_sql
+from loadwright.schema import as_schema
 
 
 def rows_of(frame):
@@ -47,3 +48,11 @@ def plan_of(frame):
 def events_of(warehouse, *columns):
     shown = columns or ("process_step", "status_id", "rows_affected")
     return rows_of(warehouse.log().orderBy("queue_id", "log_id").select(*shown))
+
+
+def frame_of(spark, schema, **columns):
+    """Rows given by column. A single value stands for every row, and columns that are left out are null."""
+    schema = as_schema(schema)
+    count = max((len(values) for values in columns.values() if isinstance(values, list)), default=1)
+    given = [columns.get(name) for name in schema.names]
+    return spark.createDataFrame(zip(*(each if isinstance(each, list) else [each] * count for each in given)), schema)

@@ -165,7 +165,7 @@ def properties(payload):
         )
         for group in elements(payload, "entry/content/m:properties")
         for node in group
-        if node.tag.startswith("d:")
+        if re.fullmatch("d:.+", node.tag)
     }
 
 
