@@ -6,6 +6,16 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What happens to a target's rows before a load. The names may be written in any case.
+LOAD_MODES = ["None", "Truncate", "Delete"]
+
+# The kinds of source and target that a definition can name.
+SOURCE_TYPES = ["Table", "SELECTSQL", "FlatFile", "Folder", "Excel", "TableStorage", "SPList"]
+TARGET_TYPES = ["Table", "FlatFile", "Excel", "TableStorage", "SPList"]
+
+# The variables that every run takes from its request: the year, the month, and both as yyyyMM.
+PERIOD_VARIABLES = ["Year", "Month", "Period"]
+
 
 class Code(IntEnum):
     """An integer code whose display name is its member name in camel case."""

@@ -27,17 +27,27 @@ def flat_map(items: Column, expand: Lambda) -> Column:
     return F.flatten(F.transform(or_empty(items), lambda item: or_empty(expand(item))))
 
 
-def first_of_each(items: Column, key: str) -> Column:
-    """Of the structs that agree in a non-null field, keep the first."""
+def has_repeats(items: Column) -> Column:
+    return F.size(F.array_distinct(items)) < F.size(items)
+
+
+def _unless_distinct(items: Column, key: str, thin_out: Lambda) -> Column:
+    return let(items, lambda structs: F.when(has_repeats(structs[key]), thin_out(structs)).otherwise(structs))
+
 
-    def keep_first(structs: Column) -> Column:
-        keys = structs[key]
-        firsts = F.filter(structs, lambda item, index: F.array_position(keys, item[key]) == index + 1)
-        return F.when(F.size(F.array_distinct(keys)) == F.size(structs), structs).otherwise(firsts)
+def _firsts(structs: Column, key: str) -> Column:
+    return F.filter(structs, lambda item, index: F.array_position(structs[key], item[key]) > index)
 
-    return let(items, keep_first)
+
+def first_of_each(items: Column, key: str) -> Column:
+    """Of the structs that agree in a non-null field, keep the first."""
+    return _unless_distinct(items, key, lambda structs: _firsts(structs, key))
 
 
 def last_of_each(items: Column, key: str) -> Column:
     """Of the structs that agree in a non-null field, keep the last."""
-    return F.reverse(first_of_each(F.reverse(items), key))
+
+    def lasts(structs: Column) -> Column:
+        return F.reverse(let(F.reverse(structs), lambda backwards: _firsts(backwards, key)))
+
+    return _unless_distinct(items, key, lasts)

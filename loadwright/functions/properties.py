@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.functions import xml
-from loadwright.functions.arrays import flat_map, last_of_each, let
+from loadwright.functions.arrays import last_of_each, let
 from loadwright.functions.text import empty_to_null
 from loadwright.functions.typed import parse_base64, parse_guid, parse_text, to_store_text
 from loadwright.functions.xml import TEXT, element
@@ -50,8 +50,7 @@ def decode_properties(payload: Column) -> Column:
         return _property(name, type_name, F.when(F.lower(null_flag) != "true", text))
 
     def bag(entry: Column) -> Column:
-        groups = flat_map(entry["content"], lambda content: content["m:properties"])
-        texts = flat_map(groups, lambda group: group["d.any"])
+        texts = xml.children(entry["content"], "m:properties", "d.any")
         items = F.transform(F.transform(texts, lambda text: F.split(text, _BETWEEN, 4)), decoded)
         return F.when(entry.isNotNull(), last_of_each(items, "name"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from loadwright.functions.arrays import let
+from loadwright.functions.arrays import let, or_empty
 from loadwright.functions.text import literal_pattern
 
 TEXT = StringType()
@@ -47,6 +47,13 @@ def element(*attributes: str, **children: DataType) -> StructType:
     )
 
 
+def children(elements: Column, *path: str) -> Column:
+    """All elements at a path below an array of parsed elements, in document order."""
+    for name in path:
+        elements = F.flatten(F.array_compact(elements[name]))
+    return or_empty(elements)
+
+
 def parse_xml(text: Column, root: str, shape: StructType) -> Column:
     """The root element as a struct; null if the text is not well-formed XML or has another root."""
     document = _parse_wrapped(_hide_other_spellings(without_prolog(text), {root} | _names(shape)), {root: shape})

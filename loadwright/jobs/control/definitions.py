@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright import Warehouse
 from loadwright.jobs.inputs import AS_OF, Inputs
 from loadwright.operators import definitions
+from loadwright.operators.definition_checks import check_definitions
 from loadwright.plans.merges import replace_rows_by_key
 
 ATTRIBUTE_PATHS = {
@@ -43,6 +44,11 @@ def table_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.table_lineage(Inputs(spark, data_dir).read("process_defs"))
 
 
+def definition_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mistakes in all stored definitions, found before any of them is run."""
+    return check_definitions(Inputs(spark, data_dir).read("process_defs"))
+
+
 def register_definitions(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, user: str = "loader", now: datetime = AS_OF
 ) -> DataFrame:

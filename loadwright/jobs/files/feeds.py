@@ -12,7 +12,7 @@ from loadwright.jobs.inputs import AS_OF, LEDGER_SUMMARY, Inputs, ledger_schema
 from loadwright.operators.conform import conform_records
 from loadwright.operators.feed_audit import profile_columns, reconcile_by_key
 from loadwright.operators.joins import lookup_join
-from loadwright.operators.rejects import fitting_rows, reject_where
+from loadwright.operators.rejects import FAULT, ORIGIN, fitting_rows, reject_where
 from loadwright.plans.file_flows import load_file_flows
 from loadwright.plans.merges import replace_rows_by_key
 from loadwright.sinks.delimited import write_reject_files
@@ -41,7 +41,7 @@ def reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Check the feed, and add its rejects to the export ``rejects``: a folder per run with text for each file."""
     warehouse = Warehouse(spark, work_dir)
     with Run(warehouse, "Feed") as run, run.task("Check") as task:
-        task.screen(conform_records(Inputs(spark, data_dir).feed_records(), ledger_schema()))
+        task.screen(conform_records(Inputs(spark, data_dir).feed_records(), ledger_schema()).select(FAULT, ORIGIN))
         rejects = warehouse.rejects().where(F.col("queue_id") == run.queue_id)
         with warehouse.export("rejects").change() as change:
             change.added.append(change.new_folder(f"run {run.queue_id}"))

@@ -10,6 +10,7 @@ from loadwright import REPLACE, Flow, ListSource, TableTarget, Warehouse, column
 from loadwright.functions.text import matches_glob
 from loadwright.jobs.inputs import Inputs
 from loadwright.operators import list_catalog, list_items
+from loadwright.operators.list_items import ListColumn
 from loadwright.sources.list_pages import page_items
 
 PAGE_FIELDS = ("ID", "Title", "Cost", "Tags", "Owners", "Notes", "FileRef")
@@ -84,7 +85,12 @@ def choice_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_item_filter(spark: SparkSession, data_dir: str, predicate: str = COSTLY_OPEN_ASSETS) -> DataFrame:
     """The assets that satisfy a SQL predicate on their title, status, cost and due date."""
     assets = Inputs(spark, data_dir).read("list_items").where("list_name = 'Assets'").drop("list_name")
-    columns = {"title": ("Title", "text"), "status": ("Status", "text"), "cost": ("Cost", "number"), "due": ("Due", "time")}
+    columns = {
+        "title": ListColumn("Title"),
+        "status": ListColumn("Status"),
+        "cost": ListColumn("Cost", "number"),
+        "due": ListColumn("Due", "time"),
+    }
     return list_items.filter_items(assets, columns, predicate)
 
 
@@ -122,3 +128,16 @@ def list_to_table_load(spark: SparkSession, data_dir: str, work_dir: str | None
     source = ListSource("Assets", {name: field for name, (_, field) in ASSET_COLUMNS.items()}, pages)
     run_tasks(warehouse, "Assets", Flow("Load", source, TableTarget("assets"), REPLACE))
     return target.read()
+
+
+def list_view_load(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, list_name: str = "Assets"
+) -> DataFrame:
+    """Refresh a table that looks like a list's view: its typed columns, display names and decoded lookups."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
+    for name in ("list_items", "list_fields"):
+        inputs.adopt(warehouse, name)
+    source = ListSource(list_name, recursive=True, decode_lookups=True)
+    target = TableTarget(f"view.{list_name}", takes_source_schema=True)
+    run_tasks(warehouse, list_name, Flow("Load", source, target, REPLACE))
+    return warehouse.table(target.name).read()

@@ -1,10 +1,12 @@
 """Reports on runs, processes and target tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright import Status
 from loadwright.jobs.inputs import Inputs
 from loadwright.operators import runs
+from loadwright.operators.definitions import global_settings
 from loadwright.operators.log_events import trace_chains
 
 
@@ -13,6 +15,15 @@ def run_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.verdicts(Inputs(spark, data_dir).read("run_log"))
 
 
+def run_status_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An outbox with one message per ended run for a mailer to send; empty unless the settings ask for them."""
+    log, requests, definitions = Inputs(spark, data_dir).audit_tables()
+    settings = global_settings(definitions, {"SendNotification": "boolean", "NotificationAlias": "string"})
+    recipient = settings.get("NotificationAlias") if settings.get("SendNotification") else None
+    addressed = runs.notices(log, requests, definitions).withColumn("recipient", F.lit(recipient).cast("string"))
+    return addressed.where("recipient <> ''")
+
+
 def label_run_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run with the names of its status, stage and document type."""
     inputs = Inputs(spark, data_dir)

@@ -31,7 +31,7 @@ PURGE_STATEMENTS = (
     Statement("DropDrafts", "DELETE FROM ledger WHERE NOT is_final"),
     Statement(
         "DropUnpricedDocuments",
-        "DELETE FROM ledger WHERE doc_no IN (SELECT DISTINCT doc_no FROM ledger WHERE amount IS NULL)",
+        "DELETE FROM ledger WHERE doc_no IN (SELECT doc_no FROM ledger WHERE amount IS NULL)",
     ),
 )
 

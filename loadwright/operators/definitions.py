@@ -18,20 +18,26 @@ from loadwright.functions.arrays import first_of_each, flat_map, once
 from loadwright.functions.text import table_name
 from loadwright.functions.times import time_literal
 from loadwright.functions.typed import parse_integer, parse_text
-from loadwright.functions.xml import element
+from loadwright.functions.xml import children, element
 from loadwright.operators.graphs import closure
 from loadwright.operators.mutations import last_per_key
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin
 
 ROOT = "Definition"
 
-_STEP = element(
-    "ID",
+_TASK = element("Name", "SourceName", "TargetName", "SQLStatement")
+_SET = element(
     "Name",
-    "TypeID",
-    "TypeName",
-    DataFlowSet=element("Name", "SourceType", "TargetType", DataFlow=element("Name", "SourceName", "TargetName")),
-    SQLTaskSet=element("Name", SQLTask=element("Name")),
+    "SourceType",
+    "TargetType",
+    "TruncateOrDeleteBeforeInsert",
+    "DeleteFilterClause",
+    DataFlow=_TASK,
+    SQLTask=_TASK,
+)
+_PROCESS = element(
+    Variables=element(Variable=element("Name")),
+    Step=element("ID", "Name", "TypeID", "TypeName", DataFlowSet=_SET, SQLTaskSet=_SET),
 )
 
 
@@ -45,11 +51,17 @@ def _step(node: Column) -> Column:
     )
 
 
-def _step_elements(definitions: DataFrame) -> DataFrame:
-    document = xml.parse_xml(F.col("xml_body"), ROOT, element(Process=element(Step=_STEP)))
-    elements = F.transform(flat_map(document["Process"], lambda process: process["Step"]), _step)
-    processes = definitions.where(F.col("doc_type") == DocType.PROCESS)
-    return processes.select("process_id", "process_name", once(elements).alias("elements"))
+def parsed_processes(definitions: DataFrame) -> DataFrame:
+    """One row per process with is_readable, its declared variables and its Step ``elements`` as written."""
+    document = xml.parse_xml(F.col("xml_body"), ROOT, element(Process=_PROCESS))
+    processes = definitions.where(F.col("doc_type") == DocType.PROCESS).withColumn("document", once(document))
+    return processes.select(
+        "process_id",
+        "process_name",
+        F.isnotnull("document").alias("is_readable"),
+        children(F.col("document.Process"), "Variables", "Variable")["@Name"].alias("variables"),
+        F.transform(children(F.col("document.Process"), "Step"), _step).alias("elements"),
+    )
 
 
 def _valid_steps() -> Column:
@@ -58,19 +70,19 @@ def _valid_steps() -> Column:
 
 def shred_steps(definitions: DataFrame) -> DataFrame:
     """One row per Step element as written, repeated and invalid ids included; step_no is the document order."""
-    elements = _step_elements(definitions).select("*", F.posexplode("elements").alias("index", "step"))
+    elements = parsed_processes(definitions).select("*", F.posexplode("elements").alias("index", "step"))
     return elements.selectExpr("process_id", "index + 1 AS step_no", "process_name", "step.*").drop("node")
 
 
 def process_steps(definitions: DataFrame) -> DataFrame:
     """One row per process and step."""
-    return _step_elements(definitions).select("process_id", "process_name", F.inline(_valid_steps())).drop("node")
+    return parsed_processes(definitions).select("process_id", "process_name", F.inline(_valid_steps())).drop("node")
 
 
 def step_lists(definitions: DataFrame) -> DataFrame:
     """One row per process, with the step_id and type_id of its steps as an array in document order."""
     steps = F.transform(_valid_steps(), lambda step: step.dropFields("step_name", "type_name", "node"))
-    return _step_elements(definitions).select("process_id", "process_name", once(steps).alias("steps"))
+    return parsed_processes(definitions).select("process_id", "process_name", once(steps).alias("steps"))
 
 
 def stage_entries(definitions: DataFrame) -> DataFrame:
@@ -82,26 +94,35 @@ def stage_entries(definitions: DataFrame) -> DataFrame:
     )
 
 
-def process_tasks(definitions: DataFrame) -> DataFrame:
-    """One row per flow and statement of every step. process_step is the name under which the task is logged."""
-    steps = _step_elements(definitions).select("process_id", F.inline(_valid_steps()))
+def with_tasks(steps: DataFrame) -> DataFrame:
+    """One row per task_set and task in the node of each step. process_step is the name that the task logs."""
+
+    def members(set_tag: str, task_tag: str) -> Column:
+        def of_set(task_set: Column) -> Column:
+            shared = [F.lit(task_tag).alias("kind"), task_set.dropFields("DataFlow", "SQLTask").alias("task_set")]
+            return F.transform(task_set[task_tag], lambda task: F.struct(*shared, task.alias("task")))
+
+        return flat_map(F.col(f"node.{set_tag}"), of_set)
+
+    tasks = F.concat(members("DataFlowSet", "DataFlow"), members("SQLTaskSet", "SQLTask"))
     names = [F.coalesce(f"{part}.@Name", F.lit("")) for part in ("node", "task_set", "task")]
-    task_name = F.substring(F.concat_ws("_", *names), 1, TASK_NAME_WIDTH).alias("process_step")
+    task_name = F.substring(F.concat_ws("_", *names), 1, TASK_NAME_WIDTH)
+    return steps.select("*", F.inline(tasks)).withColumn("process_step", task_name)
 
-    def tasks(set_tag: str, task_tag: str, *details: Column) -> DataFrame:
-        sets = steps.withColumn("task_set", F.explode(f"node.{set_tag}"))
-        members = sets.withColumn("task", F.explode(f"task_set.{task_tag}"))
-        return members.select("process_id", "step_id", task_name, *details)
 
-    flows = tasks(
-        "DataFlowSet",
-        "DataFlow",
-        F.col("task_set.@SourceType").alias("source_type"),
+def process_tasks(definitions: DataFrame) -> DataFrame:
+    """One row per flow and statement of every step. Only flows have a source_type and a target_type."""
+    steps = parsed_processes(definitions).select("process_id", F.inline(_valid_steps()))
+    is_flow = F.col("kind") == "DataFlow"
+    return with_tasks(steps).select(
+        "process_id",
+        "step_id",
+        "process_step",
+        F.when(is_flow, F.col("task_set.@SourceType")).alias("source_type"),
         F.col("task.@SourceName").alias("source_name"),
-        F.col("task_set.@TargetType").alias("target_type"),
+        F.when(is_flow, F.col("task_set.@TargetType")).alias("target_type"),
         F.col("task.@TargetName").alias("target_name"),
     )
-    return flows.unionByName(tasks("SQLTaskSet", "SQLTask"), allowMissingColumns=True)
 
 
 def table_lineage(definitions: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.errors import SchemaError
 from loadwright.functions.arrays import once
 from loadwright.functions.properties import (
     PROPERTY_TYPES,
@@ -16,9 +15,9 @@ from loadwright.functions.properties import (
 )
 from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, fault, origin, reject_where
 from loadwright.operators.sizing import spread
+from loadwright.schema import collect_columns, distinct_names
 
 ENTITY_KEY = ["store_table", "partition_key", "row_key"]
-MOST_COLUMNS = 4096
 
 
 def decode_entities(entities: DataFrame) -> DataFrame:
@@ -70,30 +69,20 @@ def discover_columns(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _found_types(decoded: DataFrame) -> dict[str, str]:
-    found = discover_columns(decoded).select("property", "type_name").orderBy("property").take(MOST_COLUMNS + 1)
-    if len(found) > MOST_COLUMNS:
-        raise SchemaError(f"over {MOST_COLUMNS} properties do not make a table; use property_rows instead")
-    return dict(map(tuple, found))
-
-
 def widen_entities(decoded: DataFrame, declared: Mapping[str, str] | None = None, discover: bool = True) -> DataFrame:
     """Give the properties of one store table's entities typed columns; missing or invalid values are null.
 
     ``declared`` maps names to property types: these columns exist with that type whatever the entities hold.
-    Discovering the others takes a pass of its own, so ``decoded`` should then be stored. Spark ignores the case
-    of column names, so a name that differs from an earlier one only in case gets underscores appended.
+    Discovering the others takes a pass of its own, so ``decoded`` should then be stored.
     """
     types = dict(declared or {})
     if discover:
-        types |= {name: type_name for name, type_name in _found_types(decoded).items() if name not in types}
-    columns, taken = {}, {name.lower() for name in decoded.columns}
-    for name, type_name in types.items():
-        column_name = name
-        while column_name.lower() in taken:
-            column_name += "_"
-        taken.add(column_name.lower())
-        columns[column_name] = parse_property(F.try_element_at("properties", F.lit(name)), type_name)
+        found = collect_columns(discover_columns(decoded).orderBy("property"))
+        types |= {row.property: row.type_name for row in found if row.property not in types}
+    columns = {
+        column_name: parse_property(F.try_element_at("properties", F.lit(name)), type_name)
+        for column_name, (name, type_name) in zip(distinct_names(types, decoded.columns), types.items())
+    }
     as_map = decoded.withColumn("properties", property_texts(F.col("properties")))
     return as_map.withColumns(columns).drop("store_table", "properties")
 

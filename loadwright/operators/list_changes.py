@@ -7,7 +7,7 @@ once. A failed change gets an error_class and does not stop the others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.arrays import once, or_empty
+from loadwright.functions.arrays import let, or_empty
 from loadwright.functions.list_fields import is_folder, is_invalid, item_path, pair, present_fields
 from loadwright.functions.multivalue import MARK
 from loadwright.functions.text import blank_to_null
@@ -24,15 +24,20 @@ def check_writes(changes: DataFrame, fields: DataFrame) -> DataFrame:
     def rule(field: Column) -> Column:
         return F.try_element_at("writable", field["name"])
 
-    def is_bad(field: Column) -> Column:
-        return is_invalid(field["value"], rule(field)["kind"], rule(field)["culture"])
+    def problem(field: Column) -> Column:
+        def against(own: Column) -> Column:
+            kind = own["kind"]
+            is_bad = (kind != "text") & is_invalid(field["value"], kind, own["culture"])
+            return F.when(is_bad, F.struct(field["name"], kind.alias("kind")))
+
+        return let(rule(field), against)
 
     sent = present_fields(F.when(F.col("change_kind") == "modify", F.col("field_values")))
-    lowest_invalid = F.array_min(F.filter("field_values", is_bad))
+    lowest_problem = F.array_min(F.transform("field_values", problem))
     return (
         lookup_join(changes, writable_fields(fields), ["list_name"], "left")
         .withColumn("field_values", F.filter(sent, lambda field: F.isnotnull(rule(field))))
-        .withColumn("error_class", once(F.concat(F.lit("invalid_"), rule(lowest_invalid)["kind"])))
+        .withColumn("error_class", F.concat(F.lit("invalid_"), lowest_problem["kind"]))
         .drop("writable")
     )
 

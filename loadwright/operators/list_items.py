@@ -1,13 +1,14 @@
 """Reading list items: scoping, projecting, typing and decoding their sparse text fields."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.errors import SchemaError
 from loadwright.functions import multivalue
-from loadwright.functions.arrays import once
+from loadwright.functions.arrays import let, once
 from loadwright.functions.list_fields import (
     encode_field,
     field_kind,
@@ -24,7 +25,7 @@ from loadwright.operators import list_catalog
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.list_catalog import FIELD
 from loadwright.operators.rejects import fault, fault_columns, fitting_rows
-from loadwright.schema import named
+from loadwright.schema import collect_columns, distinct_names, named
 
 ITEM = ["list_name", "item_id"]
 
@@ -68,6 +69,10 @@ def _filled_cells(items: DataFrame, fields: DataFrame) -> DataFrame:
     return lookup_join(filled, fields.select(*FIELD), FIELD, "left_semi")
 
 
+def _encodings() -> dict[str, Column]:
+    return {"is_lookup": list_catalog.is_lookup(), "is_choice": list_catalog.has_plain_choices()}
+
+
 def project_view(
     items: DataFrame,
     fields: DataFrame,
@@ -82,12 +87,8 @@ def project_view(
     """
     if expected is not None and (lost := list_catalog.schema_drift(expected, fields).orderBy(*FIELD).take(20)):
         raise SchemaError(f"schema drift, the catalog no longer has: {', '.join(map('.'.join, lost))}")
-    columns = list_catalog.numbered_view_fields(fields, include_hidden).select(
-        *FIELD,
-        "column_no",
-        list_catalog.is_lookup().alias("is_lookup"),
-        list_catalog.has_plain_choices().alias("is_choice"),
-    )
+    view = list_catalog.numbered_view_fields(fields, include_hidden).withColumns(_encodings())
+    columns = view.select(*FIELD, "column_no", "is_lookup", "is_choice")
     value = text = F.col("text")
     if decode_lookups:
         decoded = F.when(F.col("is_lookup"), multivalue.lookup_values(text))
@@ -121,25 +122,47 @@ def typed_values(items: DataFrame, fields: DataFrame) -> DataFrame:
     return _cells(items, kinds).withColumns(values).select(*ITEM, "field_name", "kind", *values, is_valid.alias("is_valid"))
 
 
-def typed_columns(items: DataFrame, columns: Mapping[str, tuple[str, str]], culture: str = "en-US") -> DataFrame:
-    """One list's items as a table. ``columns`` maps each new column to a field and its kind.
-
-    Items with an invalid value are marked. Columns other than field_values are kept.
-    """
-    texts = {f"_text{index}": field_value(field) for index, (field, _) in enumerate(columns.values())}
-    filled = [blank_to_null(F.col(name)) for name in texts]
-    values = {name: read_field(text, kind, F.lit(culture)) for text, (name, (_, kind)) in zip(filled, columns.items())}
-    faults = [F.when(F.isnotnull(text) & F.isnull(named(name)), name) for text, name in zip(filled, columns)]
-    typed = items.withColumns(texts).withColumns(values).withColumn("_invalid", F.array_compact(F.array(*faults)))
+class ListColumn(NamedTuple):
+    """How one column of a list's table is read. ``decode`` first turns the field's raw text into other text."""
+
+    field: str
+    kind: str = "text"
+    culture: str = "en-US"
+    decode: Callable[[Column], Column] | None = None
+
+
+def view_columns(
+    fields: DataFrame, list_name: str, include_hidden: bool = False, decode_lookups: bool = False
+) -> dict[str, ListColumn]:
+    """The columns of one list's view, ID first and under their display names, for :func:`typed_columns`."""
+    own = fields.where(F.col("list_name") == list_name)
+    named_fields = own.join(list_catalog.output_names(own, include_hidden=include_hidden), FIELD)
+    described = named_fields.where("field_name <> 'ID'").orderBy("view_no", "field_name")
+    found = collect_columns(described.withColumns({"kind": field_kind(F.col("field_type")), **_encodings()}))
+    columns = {"ID": ListColumn("ID", "integer")}
+    for name, row in zip(distinct_names([row.output_name for row in found], ["ID", *ITEM, "field_values"]), found):
+        decode = multivalue.lookup_values if row.is_lookup else multivalue.choice_values if row.is_choice else None
+        is_decoded = decode_lookups and row.kind == "text"
+        columns[name] = ListColumn(row.field_name, row.kind, row.culture, decode if is_decoded else None)
+    return columns
+
+
+def typed_columns(items: DataFrame, columns: Mapping[str, ListColumn]) -> DataFrame:
+    """One list's items with typed columns in place of field_values. Items with an invalid value are marked."""
+    texts, values, invalid = {}, {}, []
+    for name, column in columns.items():
+        text_name, text = f"_text{len(texts)}", let(field_value(column.field), blank_to_null)
+        texts[text_name] = column.decode(text) if column.decode else text
+        values[name] = read_field(F.col(text_name), column.kind, F.lit(column.culture))
+        invalid.append(F.when(F.isnotnull(text_name) & F.isnull(named(name)), name))
+    typed = items.withColumns(texts).withColumns(values).withColumn("_invalid", F.array_compact(F.array(*invalid)))
     first_fault = F.when(F.size("_invalid") > 0, fault("conversion", F.get("_invalid", 0), F.size("_invalid")))
     return typed.withColumns(fault_columns(items, first_fault)).drop("field_values", "_invalid", *texts)
 
 
-def filter_items(
-    items: DataFrame, columns: Mapping[str, tuple[str, str]], predicate: Column | str, culture: str = "en-US"
-) -> DataFrame:
+def filter_items(items: DataFrame, columns: Mapping[str, ListColumn], predicate: Column | str) -> DataFrame:
     """The items whose typed columns are all valid and satisfy a predicate."""
-    return fitting_rows(typed_columns(items, columns, culture), predicate)
+    return fitting_rows(typed_columns(items, columns), predicate)
 
 
 def decode_lookups(items: DataFrame, fields: DataFrame) -> DataFrame:

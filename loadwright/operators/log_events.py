@@ -12,7 +12,7 @@ from loadwright.operators.graphs import trace_roots
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.mutations import first_per_key
 from loadwright.operators.rejects import reject_where
-from loadwright.operators.tasks import TASK, measure_tasks
+from loadwright.operators.tasks import TASK, events_of_runs, measure_tasks
 
 AUTO_QUEUE = "Auto Queue"
 # An Auto Queue event that ends with this and a number names the run that it added.
@@ -88,9 +88,9 @@ def first_failures(errors: DataFrame, log: DataFrame, requests: DataFrame) -> Da
 
 def closing_events(log: DataFrame, requests: DataFrame, now: datetime) -> DataFrame:
     """A Stopped event for every task of a stopped run whose last event is a start."""
-    stopped = requests.where(F.col("request_status") == Status.STOPPED).select("queue_id")
+    stopped = requests.where(F.col("request_status") == Status.STOPPED)
     return (
-        measure_tasks(log.join(stopped, "queue_id", "left_semi"))
+        measure_tasks(events_of_runs(log, stopped))
         .where(F.col("status_id") == Status.STARTED)
         .select(
             *TASK,

@@ -52,11 +52,6 @@ def delete_by_key(target: DataFrame, unwanted: DataFrame, keys: list[str]) -> Da
     return kept.select(*map(named, target.columns))
 
 
-def replace_by_key(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Delete every row whose key occurs in the changes, and insert all of the changes."""
-    return delete_by_key(target, changes, keys).unionByName(changes)
-
-
 def absent_rows(target: DataFrame, offered: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """What an insert-if-absent adds: stored keys win, and then the first row offered."""
     return first_per_key(offered, keys, order_by).join(target.select(*keys), keys, "left_anti")

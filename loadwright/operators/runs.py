@@ -10,7 +10,7 @@ from loadwright.operators.coverage import covered_steps
 from loadwright.operators.definitions import process_steps, process_tasks, stage_entries
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.numbering import number_rows
-from loadwright.operators.tasks import TASK, measure_tasks, where_given
+from loadwright.operators.tasks import TASK, events_of_runs, measure_tasks, where_given
 
 ENTRY = ["process_id", "start_step_id"]
 
@@ -34,6 +34,28 @@ def verdicts(log: DataFrame) -> DataFrame:
     )
 
 
+def notices(log: DataFrame, requests: DataFrame, definitions: DataFrame) -> DataFrame:
+    """A subject and a body for every run that has ended. The body quotes the run's first failure, if it had one."""
+    status = F.col("request_status")
+    ended = requests.where(status.isin(Status.FINISHED, Status.STOPPED, Status.FAILED))
+    failures = (
+        log.where(F.col("status_id") == Status.FAILED)
+        .groupBy("queue_id")
+        .agg(F.count("*").alias("failures"), F.min(F.struct("log_id", "process_step", "description")).alias("first"))
+    )
+    subject = ["process_name", "calendar_year", "calendar_month", Status.label_of(status)]
+    body = F.format_string("Failures: %d. The first was in %s: %s", "failures", "first.process_step", "first.description")
+    return (
+        lookup_join(ended, definitions.select("process_id", "process_name"), ["process_id"])
+        .join(failures, "queue_id", "left")
+        .select(
+            "queue_id",
+            F.format_string("%s for %d-%02d: %s", *subject).alias("subject"),
+            F.when(F.isnull("failures"), "No failures were logged.").otherwise(body).alias("body"),
+        )
+    )
+
+
 def label_runs(requests: DataFrame, definitions: DataFrame) -> DataFrame:
     """Name each run's status, stage and document type. Runs with an unknown code drop out."""
     stages = process_steps(definitions).select(
@@ -111,7 +133,7 @@ def restart_steps(log: DataFrame, requests: DataFrame, definitions: DataFrame) -
         .groupBy(*TASK)
         .agg(F.min("process_id").alias("process_id"), F.min("step_id").alias("step_id"))
     )
-    logged = measure_tasks(log.join(broken.select("queue_id"), "queue_id", "left_semi"))
+    logged = measure_tasks(events_of_runs(log, broken))
     is_done = F.col("status_id").eqNullSafe(Status.FINISHED)
     return (
         planned.join(logged, TASK, "left")
@@ -133,9 +155,9 @@ def last_loads(log: DataFrame, requests: DataFrame, definitions: DataFrame) -> D
         .distinct()
     )
     loaded, failed = F.col("status_id") == Status.FINISHED, F.col("status_id") == Status.FAILED
+    ends = log.where(loaded | failed).drop("description")
     per_task = (
-        log.where(loaded | failed)
-        .join(requests.select("queue_id", "process_id"), "queue_id")
+        lookup_join(ends, requests.select("queue_id", "process_id"), ["queue_id"])
         .groupBy("process_id", "process_step")
         .agg(
             F.count_if(loaded).alias("loads"),
@@ -163,14 +185,17 @@ def hourly_counts(log: DataFrame, requests: DataFrame) -> DataFrame:
     def has(status: Status) -> Column:
         return F.col("status_id") == status
 
-    return (
-        log.join(requests.select("queue_id", "process_id"), "queue_id", "left")
-        .groupBy("process_id", hour_start(F.col("process_date")).alias("hour_start"))
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_if(has(Status.STARTED)).alias("started"),
-            F.count_if(has(Status.FINISHED)).alias("finished"),
-            F.count_if(has(Status.FAILED)).alias("failed"),
-            F.sum(F.when(has(Status.FINISHED), F.col("rows_affected")).otherwise(0)).alias("loaded_rows"),
-        )
+    per_run = log.groupBy("queue_id", hour_start(F.col("process_date")).alias("hour_start")).agg(
+        F.count("*").alias("event_count"),
+        F.count_if(has(Status.STARTED)).alias("started"),
+        F.count_if(has(Status.FINISHED)).alias("finished"),
+        F.count_if(has(Status.FAILED)).alias("failed"),
+        F.sum(F.when(has(Status.FINISHED), F.col("rows_affected")).otherwise(0)).alias("loaded_rows"),
     )
+    return merge_hourly_counts(per_run.join(requests.select("queue_id", "process_id"), "queue_id", "left"))
+
+
+def merge_hourly_counts(counts: DataFrame) -> DataFrame:
+    """Add up counts that cover different events."""
+    totals = [F.sum(name).alias(name) for name in ("event_count", "started", "finished", "failed", "loaded_rows")]
+    return counts.groupBy("process_id", "hour_start").agg(*totals)

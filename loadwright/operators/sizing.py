@@ -21,4 +21,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Before heavy parsing, repartition input that would leave most cores idle. Larger input is not shuffled."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // LEAST_TASK_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * ROW_GROUP_BYTES // 4 else rows
+    if tasks <= 1 or 4 * size >= cores * ROW_GROUP_BYTES or 2 * len(rows.inputFiles()) > cores:
+        return rows
+    return rows.repartition(tasks, *keys)

@@ -10,6 +10,7 @@ from loadwright.operators.numbering import highest, number_rows
 
 TASK = ["queue_id", "process_step"]
 STATUS_COLUMNS = ["start_date", "end_date", "status", "source_rows", "target_rows", "description"]
+MOST_BROADCAST_RUNS = 2_000_000
 
 # What a task's summary takes from its first and from its last event.
 _OF_FIRST_EVENT = {
@@ -37,6 +38,11 @@ def where_given(rows: DataFrame, **wanted: object) -> DataFrame:
     return rows
 
 
+def events_of_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The events of some runs, without their descriptions."""
+    return lookup_join(log.drop("description"), runs.select("queue_id"), ["queue_id"], "left_semi")
+
+
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine task summaries that cover different events."""
     return (
@@ -79,9 +85,26 @@ def _duration() -> Column:
 
 
 def with_runs(summaries: DataFrame, requests: DataFrame, definitions: DataFrame) -> DataFrame:
-    """The tasks of known runs of known processes, with their status, their run's columns and the process_name."""
+    """The tasks of known runs of known processes, with their status, their run's columns and the process_name.
+
+    A hot run has shrunk to its task names by now, and adaptive execution splits what skew is left.
+    """
     names = definitions.select("process_id", "process_name")
-    return with_status(summaries).join(lookup_join(requests.select("queue_id", *_OF_RUN), names, ["process_id"]), "queue_id")
+    runs = lookup_join(requests.select("queue_id", *_OF_RUN), names, ["process_id"])
+    return with_status(summaries).join(runs, "queue_id")
+
+
+def _events_near(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Drop most events of other runs before the log is shuffled.
+
+    A period's runs have neighbouring ids, so their range lets the scan skip files. If they are few, they are
+    broadcast as well.
+    """
+    first_id, last_id, run_count = runs.agg(F.min("queue_id"), F.max("queue_id"), F.count("*")).first()
+    in_range = log.where(F.col("queue_id").between(first_id, last_id))
+    if run_count > MOST_BROADCAST_RUNS:
+        return in_range
+    return in_range.join(F.broadcast(runs.select("queue_id")), "queue_id", "left_semi")
 
 
 def load_status(
@@ -96,9 +119,7 @@ def load_status(
     runs = where_given(requests, calendar_year=year, calendar_month=month, queue_id=queue_id)
     events = where_given(log, queue_id=queue_id)
     if year is not None or month is not None:
-        # A period's runs have neighbouring ids, so their range lets the scan skip most of the log.
-        first_id, last_id = (runs.select(limit("queue_id")).scalar() for limit in (F.min, F.max))
-        events = events.where(F.col("queue_id").between(first_id, last_id))
+        events = _events_near(events, runs)
     return with_runs(summarize_tasks(events), runs, definitions).select(
         *TASK,
         *_OF_RUN,

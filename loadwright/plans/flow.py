@@ -8,14 +8,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from loadwright.codes import LOAD_MODES
 from loadwright.errors import LoadError, RejectedRowsError
 from loadwright.operators.mapping import Mapping, map_explicit
 from loadwright.plans.run import Run, Task
 from loadwright.schema import column
 
-# What happens to the target's rows before a load. The names may be written in any case.
-MODES = ("None", "Truncate", "Delete")
-
 
 @dataclass(frozen=True)
 class LoadRules:
@@ -33,8 +31,8 @@ class LoadRules:
     abort_on_rejects: bool = False
 
     def __post_init__(self) -> None:
-        if self.mode.title() not in MODES:
-            raise LoadError(f"load mode {self.mode!r} is not one of {', '.join(MODES)}")
+        if self.mode.title() not in LOAD_MODES:
+            raise LoadError(f"load mode {self.mode!r} is not one of {', '.join(LOAD_MODES)}")
 
     @property
     def appends(self) -> bool:

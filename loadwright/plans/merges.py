@@ -12,17 +12,22 @@ from loadwright.operators.mutations import delete_by_key, rows_with_keys
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin, reject_where
 from loadwright.plans.warehouse import Warehouse
 from loadwright.schema import require_columns
+from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
 from loadwright.storage.table import Table
 
 
+def stage_delete_by_key(table: Table, change: Change, unwanted: DataFrame, keys: list[str]) -> None:
+    """Take the stored rows of some keys out of a pending change."""
+    hit = table.parts_holding(lambda rows: rows_with_keys(rows, unwanted, keys))
+    table.restage(change, lambda rows: delete_by_key(rows, unwanted, keys), hit)
+
+
 def replace_rows_by_key(table: Table, changes: DataFrame, keys: list[str]) -> int:
     """Delete the stored rows of every key in ``changes``, insert the changes, and return their number."""
     with table.change() as change:
         count = table.stage(change, changes)
-        inserted = table.read(list(change.added))
-        hit = table.parts_holding(lambda rows: rows_with_keys(rows, inserted, keys))
-        table.restage(change, lambda rows: delete_by_key(rows, inserted, keys), hit)
+        stage_delete_by_key(table, change, table.read(list(change.added)), keys)
     return count
 
 

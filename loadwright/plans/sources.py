@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.errors import SchemaError
+from loadwright.functions.arrays import or_empty
 from loadwright.functions.delimited import Dialect
 from loadwright.functions.list_fields import pair
 from loadwright.functions.properties import property_type
 from loadwright.operators.conform import bind_fields
 from loadwright.operators.entities import ENTITY_KEY, decode_entities, widen_entities
-from loadwright.operators.list_items import folder_scope, typed_columns
+from loadwright.operators.list_items import ListColumn, folder_scope, typed_columns, view_columns
 from loadwright.operators.mapping import map_by_target
-from loadwright.operators.rejects import FAULT
+from loadwright.operators.rejects import FAULT, ORIGIN
 from loadwright.operators.tasks import where_given
 from loadwright.plans.run import Run
 from loadwright.plans.sql_text import fill_template, inline_variables
-from loadwright.schema import record_fields, require_columns
+from loadwright.schema import named, record_fields, require_columns
 from loadwright.sources.database import Database, read_database
 from loadwright.sources.delimited import read_records
 from loadwright.sources.files import read_files
@@ -141,7 +142,10 @@ class EntitySource:
 
 @dataclass(frozen=True)
 class ListSource:
-    """One list's items, from the stored items or from its exported ``pages``, typed as the target's columns.
+    """One list's items, from the stored items or from its exported ``pages``.
+
+    The columns are the target's if it declares any. Otherwise they are those of the list's view, typed by the
+    catalog and under their display names.
 
     :param field_of: the field behind each target column, where the names differ.
     :param where: a Spark SQL condition on the typed columns.
@@ -152,30 +156,41 @@ class ListSource:
     pages: DataFrame | None = None
     recursive: bool = False
     include_folders: bool = False
+    include_hidden: bool = False
+    decode_lookups: bool = False
     where: str | None = None
     culture: str = "en-US"
     items: str = "list_items"
     catalog: str = "list_fields"
 
     def read(self, run: Run, schema: T.StructType | None) -> DataFrame:
-        fields = record_fields(_borrowed(schema))
-        columns = {item.name: (self.field_of.get(item.name, item.name), _list_kind(item)) for item in fields}
-        names = [name for name, _ in columns.values()]
-        catalog = where_given(run.warehouse.table(self.catalog).read(), list_name=self.list_name)
-        known = [row[0] for row in catalog.where(F.col("field_name").isin(names)).select("field_name").collect()]
-        require_columns(names, ["ID", *known], f"list {self.list_name} has no field")
-
-        scoped = folder_scope(self._items(run, names), self.recursive, self.include_folders)
-        typed = map_by_target(typed_columns(scoped, columns, self.culture), schema)
+        columns = self._columns(run.warehouse.table(self.catalog).read(), schema)
+        items = self._items(run, {column.field for column in columns.values()})
+        typed = typed_columns(folder_scope(items, self.recursive, self.include_folders), columns)
+        typed = typed.select(*map(named, columns), FAULT, ORIGIN)
         if self.where:
             return run.query(f"SELECT * FROM typed WHERE {FAULT} IS NOT NULL OR ({self.where}\n)", typed=typed)
         return typed
 
-    def _items(self, run: Run, names: list[str]) -> DataFrame:
+    def _columns(self, catalog: DataFrame, schema: T.StructType | None) -> dict[str, ListColumn]:
+        if schema is None:
+            return view_columns(catalog, self.list_name, self.include_hidden, self.decode_lookups)
+        columns = {
+            item.name: ListColumn(self.field_of.get(item.name, item.name), _list_kind(item), self.culture)
+            for item in record_fields(schema)
+        }
+        needed = [column.field for column in columns.values()]
+        found = where_given(catalog, list_name=self.list_name).where(F.col("field_name").isin(needed))
+        known = ["ID", *(row.field_name for row in found.select("field_name").collect())]
+        require_columns(needed, known, f"list {self.list_name} has no field")
+        return columns
+
+    def _items(self, run: Run, field_names: set[str]) -> DataFrame:
         if self.pages is not None:
-            return page_items(self.pages, sorted({*names, "FileRef", "ContentType"}))
+            return page_items(self.pages, sorted({*field_names, "FileRef", "ContentType"}))
         items = where_given(run.warehouse.table(self.items).read(), list_name=self.list_name)
-        return items.withColumn("field_values", F.array_append("field_values", pair("ID", F.expr("string(item_id)"))))
+        own_id = pair("ID", F.col("item_id").cast("string"))
+        return items.withColumn("field_values", F.array_append(or_empty(F.col("field_values")), own_id))
 
 
 def _list_kind(column: T.StructField) -> str:

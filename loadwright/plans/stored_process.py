@@ -12,7 +12,7 @@ from xml.etree.ElementTree import Element
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.codes import DocType, Stage, Status
+from loadwright.codes import PERIOD_VARIABLES, DocType, Stage, Status
 from loadwright.errors import LoadError
 from loadwright.functions.delimited import Dialect
 from loadwright.operators import mapping
@@ -73,7 +73,7 @@ def run_request(
     own_definition = where_given(definitions, process_id=request.process_id)
     step_ids = {row.step_id for row in covered_steps(wanted, own_definition).collect()}
     year, month = request.calendar_year, request.calendar_month or 1
-    period = {"Year": year, "Month": month, "Period": year * 100 + month}
+    period = dict(zip(PERIOD_VARIABLES, (year, month, year * 100 + month)))
 
     if request.request_status != Status.STARTED:
         set_status(requests, queue_id, Status.STARTED)

@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from loadwright.errors import SchemaError
 
+MOST_COLUMNS = 4096
+
 # Database column types that Spark lacks: the Spark type that holds each, and the rules it brings along.
 DATABASE_TYPES = {
     "bit": ("boolean", {}),
@@ -92,6 +94,25 @@ def named(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Spark ignores the case of column names, so a name that clashes with an earlier one gets underscores."""
+    used, result = {name.lower() for name in taken}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        result.append(name)
+    return result
+
+
+def collect_columns(columns: DataFrame) -> list[Row]:
+    """Fetch the rows that describe the columns of one table. More than a table can have is an error."""
+    found = columns.take(MOST_COLUMNS + 1)
+    if len(found) > MOST_COLUMNS:
+        raise SchemaError(f"a table cannot have over {MOST_COLUMNS} columns; use one row per value instead")
+    return found
+
+
 def require_columns(needed: Iterable[str], present: Iterable[str], problem: str) -> None:
     """Fail, naming them, if some of the needed columns are not present. Names compare exactly."""
     known = set(present)

@@ -17,7 +17,7 @@ from loadwright.sources.files import list_files, relative_path
 from loadwright.storage.files import FileSystem, escape_glob
 from loadwright.storage.scratch import materialize, materialize_measured
 
-WHOLE_FILE_BYTES = 8 << 20
+WHOLE_FILE_BYTES = 32 << 20
 COMPRESSED = r"\.(gz|bz2|deflate|zst)\z"
 # A split's summary is three numbers. At 128 MB a split, this many describe half a petabyte.
 MOST_BROADCAST_SPLITS = 4_000_000

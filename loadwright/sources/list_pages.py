@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.arrays import flat_map, once
+from loadwright.functions.arrays import once
 from loadwright.functions.list_fields import pair
 from loadwright.functions.text import base_name, blank_to_null
-from loadwright.functions.xml import element, parse_xml
+from loadwright.functions.xml import children, element, parse_xml
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin
 from loadwright.operators.sizing import spread
 
@@ -22,7 +22,7 @@ def page_items(files: DataFrame, field_names: list[str]) -> DataFrame:
     row = element(*(FIELD_PREFIX + name for name in field_names))
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
     page = parse_xml(text, "listitems", element(**{"rs:data": element(**{"z:row": row})}))
-    rows = flat_map(F.col("page")["rs:data"], lambda data: data["z:row"])
+    rows = children(F.col("page")["rs:data"], "z:row")
 
     def is_filled(field: Column) -> Column:
         return F.isnotnull(blank_to_null(field["value"]))

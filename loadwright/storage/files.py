@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from loadwright.schema import as_schema
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take a path literally."""
@@ -15,6 +17,8 @@ def escape_glob(path: str) -> str:
 
 def read_parquet(spark: SparkSession, schema: StructType | str | None, paths: list[str]) -> DataFrame:
     """Scan files or folders. A given schema saves the job that would infer it, and allows for no paths at all."""
+    if not paths:
+        return spark.range(0).select().limit(0).to(as_schema(schema).toNullable())
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*map(escape_glob, paths))
 

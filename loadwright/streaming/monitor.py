@@ -1,10 +1,11 @@
 """Live views of the run log. A batch is aggregated first, and then merged into only the slices that it touches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators.runs import hourly_counts
+from loadwright.operators.runs import hourly_counts, merge_hourly_counts
 from loadwright.operators.tasks import merge_summaries, summarize_tasks, with_status
 from loadwright.storage.files import read_parquet
 from loadwright.storage.publication import Change
@@ -31,12 +32,8 @@ def track_hours(
     events: DataFrame, requests: DataFrame, counts: Table, name: str = "hours", every: str | None = None
 ) -> StreamingQuery:
     """Keep the event and row counts of every process and hour."""
-    keys = ["process_id", "hour_start"]
-
-    def merge(partials: DataFrame) -> DataFrame:
-        return partials.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in partials.columns if name not in keys))
-
-    return _maintain(counts, events, name, lambda batch: hourly_counts(batch, requests), merge, "year(hour_start)", every)
+    summarize = partial(hourly_counts, requests=requests)
+    return _maintain(counts, events, name, summarize, merge_hourly_counts, "year(hour_start)", every)
 
 
 def _maintain(

@@ -9,6 +9,7 @@ from loadwright.control_tables import CONTROL_CALLS, DEFINITIONS, RUN_LOG, RUN_R
 from loadwright.jobs.control.log import first_failure_events
 from loadwright.jobs.reports.runs import current_previous_run
 from loadwright.jobs.reports.tasks import load_status_report, process_log_report
+from loadwright.operators.definition_checks import check_definitions
 from loadwright.operators.failure_causes import rank_causes
 from loadwright.operators.forecasts import predict_durations, predict_failures
 from loadwright.operators.log_events import auto_queue_events, trace_chains
@@ -64,6 +65,40 @@ def test_a_successor_gets_the_remaining_chain_and_can_be_traced(spark, definitio
     assert_rows(trace_chains(events, runs.union(added)), [(1, None, 1, 0, 2), (2, None, 2, 0, 1), (3, 1, 1, 1, 2)])
 
 
+def test_definition_findings(spark):
+    # Made up for the test: a definition with one mistake of every kind.
+    faulty = """<Definition><Process><Variables><Variable Name="Known"/></Variables>
+        <Step ID="x" TypeID="9"/>
+        <Step ID="1" Name="A" TypeID="2" TypeName="WAREHOUSE">
+          <DataFlowSet Name="S" SourceType="table" TruncateOrDeleteBeforeInsert="Merge"><DataFlow/></DataFlowSet>
+          <DataFlowSet Name="S" SourceType="Table" TargetType="Table" TruncateOrDeleteBeforeInsert="DELETE"
+                       DeleteFilterClause="@[Known] @[Period] @[New]"><DataFlow Name="T" SourceName="a" TargetName="b"/>
+          </DataFlowSet>
+          <SQLTaskSet Name="S"><SQLTask Name="T"/></SQLTaskSet>
+        </Step>
+        <Step ID="01" TypeName="ReportMart"/></Process></Definition>"""
+    bodies = [faulty, faulty[:-1], "<Definition/>"]
+    stored = frame_of(spark, DEFINITIONS, process_id=[1, 2, 3], process_name="P", xml_body=bodies, doc_type=0)
+    assert_rows(
+        check_definitions(stored),
+        [
+            (1, 1, "invalid_step_id", "x"),
+            (1, 1, "unknown_stage", "9"),
+            *[(1, 2, f"missing_{part}", "A_S_") for part in ("name", "source", "target")],
+            (1, 2, "unknown_source_type", "table"),
+            (1, 2, "unknown_target_type", ""),
+            (1, 2, "unknown_load_mode", "Merge"),
+            (1, 2, "undeclared_variable", "New"),
+            (1, 2, "missing_statement", "A_S_T"),
+            (1, 2, "shared_task_name", "A_S_T"),
+            (1, 3, "repeated_step_id", "01"),
+            (1, 3, "other_stage_name", "ReportMart"),
+            (2, None, "unreadable", "P"),
+            (3, None, "no_steps", "P"),
+        ],
+    )
+
+
 def test_archiving_survives_a_stop_and_expires_whole_runs(spark, warehouse, monkeypatch):
     dates = [datetime(year, 1, 1) for year in (2001, 2014, 2014, 2015, 2024)]
     events = frame_of(spark, RUN_LOG, log_id=[1, 1, 1, 2, 1], queue_id=[1, 2, 3, 3, 4], process_date=dates)

@@ -97,6 +97,18 @@ def test_rows_go_into_a_list_and_come_back_typed(warehouse, fields):
         lw.run_tasks(warehouse, "P", lw.Flow("In", lw.ListSource("A"), lw.TableTarget("t")))
 
 
+def test_a_view_becomes_a_typed_table_under_its_display_names(spark, warehouse, work_dir, fields):
+    shown_as = F.expr("CASE field_name WHEN 'Cost' THEN 'id' WHEN 'Title' THEN 'No. 1' ELSE 'Place' END")
+    warehouse.table("list_fields").append(fields.withColumns({"display_name": shown_as, "view_no": F.lit(1)}))
+    values = [("Cost", "1.234,5"), ("Site", "1;#x;#2;#y"), ("Tags", ";#a;#"), ("FileRef", "1;#A/deep/x")]
+    items = frame_of(spark, LIST_ITEMS, list_name="A", item_id=[1, 2, 3], field_values=[values, None, [("Cost", "x")]])
+    warehouse.table("list_items").append(items)
+    table = reading.list_view_load(spark, "unused", work_dir, "A")
+    assert table.columns == ["ID", "id_", "Place (Site)", "Place (Tags)", "No. 1"]
+    assert_rows(table, [(1, 1234.5, "x\ny", "a", ""), (2, None, "", "", "")])
+    assert_rows(warehouse.rejects().select("reason", "error_column"), [("conversion", "id_")])
+
+
 def test_failed_changes_leave_error_rows(spark, warehouse, fields):
     items = warehouse.table("items")
     items.append(frame_of(spark, LIST_ITEMS, list_name="A", item_id=1))

@@ -29,6 +29,9 @@ def table(spark, warehouse):
         ("UPDATE stg.Pairs SET t = 'a, WHERE ;', x = nvl(NULL, 0)", [(0, y, "a, WHERE ;") for y in (10, 20, 30)]),
         ("UPDATE stg.Pairs SET t = @[Text] WHERE y = (SELECT max(y) FROM stg.Pairs)", [*STORED[:2], (None, 30, "' OR 1=1")]),
         ("/* purge */ DELETE FROM stg.Pairs WHERE x > 1;", [STORED[0], STORED[2]]),
+        ("DELETE FROM stg.Pairs WHERE X IN (SELECT x + 1 FROM stg.Pairs)", [STORED[0], STORED[2]]),
+        ("DELETE FROM stg.Pairs WHERE x IN (SELECT 1) OR y IN (SELECT 30)", [STORED[1]]),
+        ("DELETE FROM stg.Pairs WHERE x IN (SELECT id FROM range(9) WHERE id = y - 18)", [STORED[0], STORED[2]]),
         ("INSERT INTO stg.Pairs (y, x) VALUES (5, NULL)", [*STORED, (None, 5, "-")]),
         ("TRUNCATE TABLE stg.Pairs; INSERT INTO stg.Pairs (SELECT 1, 2, '@[Text]')", [(1, 2, "@[Text]")]),
     ],
