@@ -1,5 +1,6 @@
 WITH settings AS (
-    SELECT coalesce(try_cast(regexp_extract(body, 'LogArchiveRowLimit=" *(-?\d+) *"', 1) AS BIGINT), 1000000) AS row_limit,
+    SELECT coalesce(try_cast(regexp_extract(body, 'LogArchiveRowLimit=" *(-?\d+) *"', 1) AS BIGINT), 1000000)
+               AS row_limit,
            coalesce(try_cast(regexp_extract(body, 'LogArchiveYears=" *(-?\d+) *"', 1) AS INT), 10) AS years
     FROM (SELECT arg_min(xml_body, process_id) AS body FROM process_defs WHERE doc_type = 1)
 )

@@ -17,7 +17,8 @@ EVENT_DETAILS = ["status_id", "rows_affected", "process_date", "description"]
 def append_log_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the waiting log calls with their defaults, and return the new events. Bad calls are quarantined."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    events = warehouse.set_aside(called_events(inputs.calls("log").distinct(), inputs.read("run_requests")), "Log calls")
+    called = called_events(inputs.calls("log").distinct(), inputs.read("run_requests"))
+    events = warehouse.set_aside(called, "Log calls")
     appended = append_events(inputs.adopt(warehouse, "run_log"), events, ["call_id"])
     return appended.select("call_id", "log_id", *TASK, "process_date", "status_id", "rows_affected", "description")
 
@@ -30,7 +31,9 @@ def first_failure_events(spark: SparkSession, data_dir: str, work_dir: str | Non
     return append_events(log, failures, ["call_id"]).select(*TASK, "call_id", *EVENT_DETAILS)
 
 
-def close_open_tasks(spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def close_open_tasks(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """Log a Stopped event for every task that a stopped run left open, and return the new events."""
     inputs = Inputs(spark, data_dir)
     log = inputs.adopt(Warehouse(spark, work_dir), "run_log")
@@ -38,7 +41,9 @@ def close_open_tasks(spark: SparkSession, data_dir: str, work_dir: str | None =
     return append_events(log, events, TASK).select(*TASK, "log_id", *EVENT_DETAILS)
 
 
-def archive_run_log(spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = AS_OF) -> DataFrame:
+def archive_run_log(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, now: datetime = AS_OF
+) -> DataFrame:
     """Archive the log as the stored settings demand, and return where each run is afterwards."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     settings = global_settings(inputs.read("process_defs"), {"LogArchiveRowLimit": "bigint", "LogArchiveYears": "int"})

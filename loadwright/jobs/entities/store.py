@@ -39,7 +39,8 @@ def entity_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ledger entry as the property XML that the store takes, keyed by document and entry."""
     ledger = Inputs(spark, data_dir).read("ledger_entries")
     fields = [ledger.schema[name] for name in ("account_id", "territory", "posted_at", "is_final", "memo")]
-    return ledger.select("entry_key", properties_xml(F.col("doc_no"), F.col("entry_key"), fields).alias("properties_xml"))
+    encoded = properties_xml(F.col("doc_no"), F.col("entry_key"), fields)
+    return ledger.select("entry_key", encoded.alias("properties_xml"))
 
 
 def entity_store_to_table_load(

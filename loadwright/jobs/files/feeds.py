@@ -32,7 +32,8 @@ def truncating_file_load(spark: SparkSession, data_dir: str, work_dir: str | Non
     warehouse = Warehouse(spark, work_dir)
     target = warehouse.table("entries").ensure(ledger_schema(column("was_cut", "boolean", stamp="was_cut")))
     source = RecordSource(Inputs(spark, data_dir).feed_records())
-    run_tasks(warehouse, "Feed", Flow("Load", source, TableTarget("entries"), LoadRules("Truncate", allow_truncate=True)))
+    rules = LoadRules("Truncate", allow_truncate=True)
+    run_tasks(warehouse, "Feed", Flow("Load", source, TableTarget("entries"), rules))
     seal_hex = hex_text(F.col("seal")).alias("seal_hex")
     return target.read().select("file_name", "doc_no", "amount", "currency", "memo", seal_hex, "was_cut")
 
@@ -74,7 +75,8 @@ def replace_documents_by_key(
     """Replace each document of the ledger that the feed holds by its rows in the file that arrived last."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", ledger_schema(column("updated_at", "datetime")))
-    records = conform_records(inputs.feed_records(), ledger_schema(column("arrived_at", "datetime", stamp="arrived_at")))
+    with_arrival = ledger_schema(column("arrived_at", "datetime", stamp="arrived_at"))
+    records = conform_records(inputs.feed_records(), with_arrival)
     with Run(warehouse, "Feed") as run, run.task("ReplaceDocuments") as task:
         changes = task.screen(reject_where(records, F.isnull("doc_no"), "missing_key", "doc_no")).fitting()
         last_file = F.max(F.struct("arrived_at", "file_name"))["file_name"].alias("file_name")

@@ -116,7 +116,9 @@ def load_encoded_files(spark: SparkSession, drop_dir: str, work_dir: str | None
     return target.read().select("file_path", *LEDGER_SUMMARY)
 
 
-def load_workbooks(spark: SparkSession, drop_dir: str, work_dir: str | None = None, sheet: str = "Entries") -> DataFrame:
+def load_workbooks(
+    spark: SparkSession, drop_dir: str, work_dir: str | None = None, sheet: str = "Entries"
+) -> DataFrame:
     """Refresh a table from one sheet of every workbook. Unreadable or unsuitable workbooks are quarantined."""
     schema = StructType(
         [
@@ -132,5 +134,6 @@ def load_workbooks(spark: SparkSession, drop_dir: str, work_dir: str | None = No
     )
     warehouse = Warehouse(spark, work_dir)
     target = warehouse.table("entries").ensure(schema)
-    run_tasks(warehouse, "Books", Flow("Load", WorkbookSource(drop_dir, sheet, "books"), TableTarget("entries"), REPLACE))
+    source = WorkbookSource(drop_dir, sheet, "books")
+    run_tasks(warehouse, "Books", Flow("Load", source, TableTarget("entries"), REPLACE))
     return target.read()

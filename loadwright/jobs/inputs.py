@@ -74,7 +74,8 @@ class Inputs:
         path = self.path(name)
         # A file stream takes a single file only by way of a pattern.
         pattern = escape_glob(path) if FileSystem(self.spark, path).is_folder(path) else f"{escape_glob(path[:-1])}[t]"
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
+        return reader.parquet(pattern)
 
     def adopt(self, warehouse: Warehouse, name: str, as_name: str = "", schema: StructType | str = "") -> Table:
         """A warehouse table that starts out with an input's rows, unless the warehouse has it already."""

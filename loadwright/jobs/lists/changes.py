@@ -1,24 +1,32 @@
 """Jobs that change lists and document libraries."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright import Flow, FrameSource, ListTarget, Warehouse, run_tasks
+from loadwright import Flow, FrameSource, ListTarget, Run, Warehouse, run_tasks
 from loadwright.control_tables import DOCUMENTS
 from loadwright.functions.list_fields import field_value, item_path, present_fields
 from loadwright.jobs.inputs import Inputs
 from loadwright.operators.list_changes import change_outcomes, judge_changes
-from loadwright.operators.list_items import ITEM
+from loadwright.operators.list_items import ITEM, rename_fields
 from loadwright.plans import merges
 from loadwright.sources.files import read_files
 
 
-def list_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Merge the waiting modifies into the lists, and return every stored item's fields."""
+def list_upsert(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, field_of: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Merge the waiting modifies into the lists, and return every stored item's fields.
+
+    ``field_of`` sends some of the changes' values to other fields.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     items = inputs.adopt(warehouse, "list_items")
-    changes = inputs.changes("modify").dropDuplicates(["change_id"])
-    merges.upsert_items(warehouse, items, changes, inputs.read("list_fields"))
+    changes = rename_fields(inputs.changes("modify").dropDuplicates(["change_id"]), field_of)
+    with Run(warehouse, "Lists") as run, run.task("Upsert") as task:
+        merges.upsert_items(task, items, changes, inputs.read("list_fields"))
     fields = F.inline_outer(present_fields(F.col("field_values")))
     return items.read().select(*ITEM, fields).toDF(*ITEM, "field_name", "field_value")
 
@@ -34,7 +42,8 @@ def list_delete_by_id(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Apply the waiting deletes, and return the remaining items with their titles."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     items = inputs.adopt(warehouse, "list_items")
-    merges.delete_items(warehouse, items, inputs.changes("delete"))
+    with Run(warehouse, "Lists") as run, run.task("Delete") as task:
+        merges.delete_items(task, items, inputs.changes("delete"))
     return items.read().select(*ITEM, field_value("Title").alias("title"))
 
 
@@ -42,7 +51,8 @@ def list_add_folders(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Add the requested folders that do not exist yet, and return the outcome of each request."""
     inputs = Inputs(spark, data_dir)
     items = inputs.adopt(Warehouse(spark, work_dir), "list_items")
-    return merges.add_folders(items, inputs.changes("add_folder").select("change_id", "list_name", "item_path").distinct())
+    changes = inputs.changes("add_folder").select("change_id", "list_name", "item_path").distinct()
+    return merges.add_folders(items, changes)
 
 
 def library_remove_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -81,6 +91,7 @@ def table_to_list_load(spark: SparkSession, data_dir: str, work_dir: str | None
     """Publish one list item per ledger document, and return the stored items with their fields as text."""
     warehouse = Warehouse(spark, work_dir)
     documents = summarize_documents(Inputs(spark, data_dir).read("ledger_entries"))
-    run_tasks(warehouse, "Documents", Flow("Publish", FrameSource(documents), ListTarget("Ledger", order_by=["doc_no"])))
+    target = ListTarget("Ledger", order_by=["doc_no"])
+    run_tasks(warehouse, "Documents", Flow("Publish", FrameSource(documents), target))
     items = warehouse.table("list_items").read().where("list_name = 'Ledger'")
     return items.select("item_id", *(field_value(name).alias(name) for name in documents.columns))

@@ -9,6 +9,7 @@ WITH decided AS (
 )
 SELECT change_id, list_name, outcome,
        if(outcome = 'added',
-          coalesce(highest, 0) + row_number() OVER (PARTITION BY list_name, outcome ORDER BY change_id), NULL) AS item_id,
+          coalesce(highest, 0) + row_number() OVER (PARTITION BY list_name, outcome ORDER BY change_id),
+          NULL) AS item_id,
        item_id || ';#' || full_path AS file_ref
 FROM decided LEFT JOIN (SELECT list_name, max(item_id) AS highest FROM list_items GROUP BY ALL) USING (list_name)

@@ -51,15 +51,22 @@ def list_display_names(spark: SparkSession, data_dir: str, renames: Mapping[str,
 
 
 def list_view_projection(
-    spark: SparkSession, data_dir: str, include_hidden: bool = False, decode_lookups: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    include_hidden: bool = False,
+    decode_lookups: bool = False,
+    expected: DataFrame | None = None,
 ) -> DataFrame:
-    """Every item's text for each column of its list's view."""
-    return list_items.project_view(*_items_and_fields(spark, data_dir), include_hidden, decode_lookups)
+    """Every item's text for each column of its list's view. Losing an ``expected`` column is schema drift."""
+    return list_items.project_view(*_items_and_fields(spark, data_dir), include_hidden, decode_lookups, expected)
 
 
-def list_writable_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values of every item that a list would accept back."""
-    return list_items.project_writable(*_items_and_fields(spark, data_dir))
+def list_writable_projection(
+    spark: SparkSession, data_dir: str, field_of: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The values of every item that a list would accept back. ``field_of`` sends some to other fields."""
+    items, fields = _items_and_fields(spark, data_dir)
+    return list_items.project_writable(list_items.rename_fields(items, field_of), fields)
 
 
 def list_typed_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 SELECT queue_id,
-       row_number() OVER (PARTITION BY process_id, start_step_id, calendar_year ORDER BY queue_id DESC)::INT AS serial_no,
+       row_number() OVER (PARTITION BY process_id, start_step_id, calendar_year ORDER BY queue_id DESC)::INT
+           AS serial_no,
        process_id, process_name, type_name, start_step_id, request_status,
        ['Queued', 'Started', 'Finished', 'Stopped', 'Failed'][request_status + 1] AS status_name,
        calendar_year, calendar_month, requested_date

@@ -3,7 +3,8 @@ SELECT field_value,
        if(regexp_full_match(bare, '-?\d+'), try_cast(bare AS BIGINT), NULL) AS as_integer,
        list_transform(
            [replace(bare, ',', ''), replace(replace(bare, '.', ''), ',', '.')],
-           lambda n: if(regexp_full_match(n, ' *-?\d+(\.\d+)?([eE][-+]?\d+)? *') AND isfinite(try_cast(n AS DOUBLE)), n::DOUBLE, NULL)
+           lambda n: if(regexp_full_match(n, ' *-?\d+(\.\d+)?([eE][-+]?\d+)? *') AND isfinite(try_cast(n AS DOUBLE)),
+                        n::DOUBLE, NULL)
        ) AS as_numbers,
        if(regexp_full_match(bare, '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?Z?'),
           try_cast(rtrim(bare, 'Z') AS TIMESTAMP), NULL) AS as_time,

@@ -7,7 +7,7 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from loadwright.functions.delimited import split_fields
 from loadwright.functions.typed import parse_guid, parse_text, to_text
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, fault_columns, origin
-from loadwright.schema import named, quoted, record_fields, stamps
+from loadwright.schema import named, quoted, record_fields, stamp_of, stamps
 
 
 def bind_fields(records: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
@@ -89,7 +89,7 @@ def conform(rows: DataFrame, schema: StructType, allow_truncate: bool = False) -
             checks.append((is_too_wide(value, field), "width", field.name))
 
     for field in schema:
-        if field.metadata.get("stamp") == "was_cut":
+        if stamp_of(field) == "was_cut":
             results[field.name] = F.array_max(F.array(*cuts))
     checked = rows.withColumns(converted)
     if checks:

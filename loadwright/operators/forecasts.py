@@ -39,7 +39,8 @@ def predict_durations(past: DataFrame, tasks: DataFrame) -> DataFrame:
         (F.percentile_approx(observed - by_size, 0.5, 1000) * weight).alias("offset")
     )
     predicted = F.expm1(F.greatest(by_size + F.zeroifnull("offset"), F.lit(0.0)))
-    return lookup_join(tasks, offsets, ["process_step"], "left").withColumn("predicted_seconds", predicted).drop("offset")
+    with_offsets = lookup_join(tasks, offsets, ["process_step"], "left")
+    return with_offsets.withColumn("predicted_seconds", predicted).drop("offset")
 
 
 def decided_runs(requests: DataFrame) -> DataFrame:

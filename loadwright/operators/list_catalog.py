@@ -82,7 +82,9 @@ def schema_drift(expected: DataFrame, fields: DataFrame) -> DataFrame:
     return expected.select(*FIELD).distinct().join(fields, FIELD, "left_anti")
 
 
-def output_names(fields: DataFrame, renames: Mapping[str, str] | None = None, include_hidden: bool = False) -> DataFrame:
+def output_names(
+    fields: DataFrame, renames: Mapping[str, str] | None = None, include_hidden: bool = False
+) -> DataFrame:
     """Name view columns by display name; clashing ones become ``Display (Internal)``. ``renames`` win."""
     clashes = F.count("*").over(Window.partitionBy("list_name", "display_name")) > 1
     renamed = [F.when(F.col("field_name") == old, new) for old, new in (renames or {}).items()]

@@ -127,5 +127,6 @@ def add_folders(items: DataFrame, changes: DataFrame) -> DataFrame:
         number_new_items(decided, items, [is_added.desc(), "change_id"])
         .withColumn("item_id", F.when(is_added, F.col("item_id")))
         .withColumn("file_ref", F.concat("item_id", F.lit(MARK), "path"))
-        .select("change_id", "list_name", "outcome", "item_id", "file_ref", F.when(is_added, folder).alias("field_values"))
+        .withColumn("field_values", F.when(is_added, folder))
+        .select("change_id", "list_name", "outcome", "item_id", "file_ref", "field_values")
     )

@@ -1,5 +1,6 @@
 """Reading list items: scoping, projecting, typing and decoding their sparse text fields."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import SchemaError
 from loadwright.functions import multivalue
-from loadwright.functions.arrays import let, once
+from loadwright.functions.arrays import has_repeats, let, once
 from loadwright.functions.list_fields import (
     encode_field,
     field_kind,
@@ -29,6 +30,8 @@ from loadwright.schema import collect_columns, distinct_names, named
 
 ITEM = ["list_name", "item_id"]
 
+_WRITTEN_TWICE = "two columns would write field: "
+
 # The column of typed_values that holds each kind.
 _VALUE_COLUMNS = {
     "bool_value": ["boolean"],
@@ -119,7 +122,8 @@ def typed_values(items: DataFrame, fields: DataFrame) -> DataFrame:
         for name, own_kinds in _VALUE_COLUMNS.items()
     }
     is_valid = F.expr(" OR ".join(["text IS NULL", *(f"{name} IS NOT NULL" for name in values)]))
-    return _cells(items, kinds).withColumns(values).select(*ITEM, "field_name", "kind", *values, is_valid.alias("is_valid"))
+    typed = _cells(items, kinds).withColumns(values)
+    return typed.select(*ITEM, "field_name", "kind", *values, is_valid.alias("is_valid"))
 
 
 class ListColumn(NamedTuple):
@@ -199,10 +203,31 @@ def decode_choices(items: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_double_writes(field_of: Mapping[str, str]) -> None:
+    if twice := [name for name, writers in Counter(field_of.values()).items() if writers > 1]:
+        raise SchemaError(_WRITTEN_TWICE + ", ".join(twice))
+
+
+def rename_fields(rows: DataFrame, field_of: Mapping[str, str] | None) -> DataFrame:
+    """Send the field_values of items or changes to other fields. Two that would write one field are an error."""
+    if not field_of:
+        return rows
+    _refuse_double_writes(field_of)
+
+    def renamed(field: Column) -> Column:
+        new_names = [F.when(field["name"] == old, new) for old, new in field_of.items()]
+        return pair(F.coalesce(*new_names, field["name"]), field["value"])
+
+    def checked(fields: Column) -> Column:
+        repeats = F.filter(fields["name"], lambda name, index: F.array_position(fields["name"], name) <= index)
+        failure = F.raise_error(F.concat(F.lit(_WRITTEN_TWICE), F.array_join(repeats, ", ")))
+        return F.when(has_repeats(fields["name"]), failure).otherwise(fields)
+
+    return rows.withColumn("field_values", let(F.transform(present_fields(F.col("field_values")), renamed), checked))
+
+
 def encode_fields(rows: DataFrame, field_of: Mapping[str, str]) -> Column:
     """The field_values for table rows; ``field_of`` maps columns to the fields they write. Nulls are left out."""
-    names = list(field_of.values())
-    if twice := sorted({name for name in names if names.count(name) > 1}):
-        raise SchemaError(f"two columns would write field: {', '.join(twice)}")
+    _refuse_double_writes(field_of)
     pairs = [pair(field, encode_field(named(name), rows.schema[name].dataType)) for name, field in field_of.items()]
     return F.filter(F.array(*pairs), lambda item: F.isnotnull(item["value"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.operators.conform import conform
-from loadwright.operators.rejects import FAULT, ORIGIN, data_columns
+from loadwright.operators.rejects import data_columns, marker_columns
 from loadwright.schema import column, named, record_fields, require_columns
 
 
@@ -23,10 +23,6 @@ class Mapping:
     allow_truncate: bool = False
 
 
-def _markers(rows: DataFrame) -> list[str]:
-    return [name for name in (FAULT, ORIGIN) if name in rows.columns]
-
-
 def map_by_source(rows: DataFrame, schema: StructType) -> DataFrame:
     """Every source column needs a target column. Target columns without a source are null."""
     given = data_columns(rows)
@@ -35,14 +31,14 @@ def map_by_source(rows: DataFrame, schema: StructType) -> DataFrame:
         named(field.name) if field.name in given else F.lit(None).cast(field.dataType).alias(field.name)
         for field in schema
     ]
-    return rows.select(*columns, *_markers(rows))
+    return rows.select(*columns, *marker_columns(rows))
 
 
 def map_by_target(rows: DataFrame, schema: StructType) -> DataFrame:
     """Every target column needs a source column. Other source columns are dropped."""
     needed = [field.name for field in record_fields(schema)]
     require_columns(needed, rows.columns, "no source column for target column")
-    return rows.select(*(named(name) for name in schema.names if name in rows.columns), *_markers(rows))
+    return rows.select(*(named(name) for name in schema.names if name in rows.columns), *marker_columns(rows))
 
 
 def mapped_schema(mappings: Sequence[Mapping]) -> StructType:
@@ -54,5 +50,5 @@ def mapped_schema(mappings: Sequence[Mapping]) -> StructType:
 def map_explicit(rows: DataFrame, mappings: Sequence[Mapping]) -> DataFrame:
     """Rename, convert and cut columns as declared, marking the rows that do not fit."""
     require_columns([item.source for item in mappings], rows.columns, "the source lacks mapped column")
-    renamed = rows.select(*(named(item.source).alias(item.target) for item in mappings), *_markers(rows))
+    renamed = rows.select(*(named(item.source).alias(item.target) for item in mappings), *marker_columns(rows))
     return conform(renamed, mapped_schema(mappings))

@@ -34,6 +34,10 @@ def data_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name not in (FAULT, ORIGIN)]
 
 
+def marker_columns(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name in (FAULT, ORIGIN)]
+
+
 def fault_columns(rows: DataFrame, new_fault: Column) -> dict[str, Column]:
     """The marker columns after one more check. An earlier fault wins; rows without an origin show as JSON."""
     first_fault = F.coalesce(FAULT, new_fault) if FAULT in rows.columns else new_fault

@@ -44,7 +44,8 @@ def notices(log: DataFrame, requests: DataFrame, definitions: DataFrame) -> Data
         .agg(F.count("*").alias("failures"), F.min(F.struct("log_id", "process_step", "description")).alias("first"))
     )
     subject = ["process_name", "calendar_year", "calendar_month", Status.label_of(status)]
-    body = F.format_string("Failures: %d. The first was in %s: %s", "failures", "first.process_step", "first.description")
+    facts = ["failures", "first.process_step", "first.description"]
+    body = F.format_string("Failures: %d. The first was in %s: %s", *facts)
     return (
         lookup_join(ended, definitions.select("process_id", "process_name"), ["process_id"])
         .join(failures, "queue_id", "left")

@@ -1,9 +1,11 @@
 """Choices that depend on how large a DataFrame is, made from Spark's own estimate and without a job."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 
-# The least input that is worth a task of its own when every row takes heavy parsing.
-LEAST_TASK_BYTES = 96 << 10
+# Starting a task and committing its file costs about as much as parsing this much input.
+TASK_OVERHEAD_BYTES = 16 << 10
 # The size of a Parquet row group, which Spark cannot split.
 ROW_GROUP_BYTES = 128 << 20
 
@@ -18,9 +20,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Before heavy parsing, repartition input that would leave most cores idle. Larger input is not shuffled."""
+    """Before heavy parsing, repartition input that would leave most cores idle. Larger input is not shuffled.
+
+    The number of tasks grows with the root of the size, so a large cluster does not write dust for small input.
+    """
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // LEAST_TASK_BYTES)
+    tasks = min(cores, isqrt(size // TASK_OVERHEAD_BYTES))
     if tasks <= 1 or 4 * size >= cores * ROW_GROUP_BYTES or 2 * len(rows.inputFiles()) > cores:
         return rows
     return rows.repartition(tasks, *keys)

@@ -53,7 +53,7 @@ def archive_log(
         return places.where(F.col("place") == place).select("queue_id")
 
     with archive.change() as change:
-        expired = archive.parts_holding(lambda rows: rows_with_keys(rows, runs("dropped"), ["queue_id"]))
+        expired = archive.files_holding(lambda rows: rows_with_keys(rows, runs("dropped"), ["queue_id"]))
         archive.restage(change, lambda rows: delete_by_key(rows, runs("dropped"), ["queue_id"]), expired)
         archive.stage(change, lookup_join(unarchived, runs("archive"), ["queue_id"], "left_semi"))
     log.replace(lookup_join(events, runs("log"), ["queue_id"], "left_semi"))

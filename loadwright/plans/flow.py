@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from loadwright.codes import LOAD_MODES
-from loadwright.errors import LoadError, RejectedRowsError
+from loadwright.errors import LoadError
 from loadwright.operators.mapping import Mapping, map_explicit
 from loadwright.plans.run import Run, Task
 from loadwright.schema import column
@@ -50,10 +50,6 @@ class LoadRules:
         """Clearing is logged as a task of its own inside the flow's."""
         return task.run.task(f"{task.name}_{self.mode}")
 
-    def check_rejects(self, task: Task) -> None:
-        if self.abort_on_rejects and task.rejected_rows:
-            raise RejectedRowsError(f"{task.rejected_rows} of {task.source_rows} rows do not fit the target")
-
 
 APPEND = LoadRules("None")
 REPLACE = LoadRules("Truncate")
@@ -82,6 +78,7 @@ class Flow:
 
     def execute(self, run: Run, prefix: str = "") -> None:
         with run.task(prefix + self.name) as task:
+            task.abort_on_rejects = self.rules.abort_on_rejects
             rows = self.source.read(run, self._source_schema(run))
             self.target.load(task, map_explicit(rows, self.mappings) if self.mappings else rows, self.rules)
 

@@ -18,7 +18,6 @@ from loadwright.operators.log_events import description_format
 from loadwright.operators.numbering import highest
 from loadwright.plans.warehouse import LOG_TABLE, Warehouse
 from loadwright.schema import as_schema
-from loadwright.storage.files import unique_name
 
 
 class Journal:
@@ -39,7 +38,7 @@ class Journal:
         if self.queue_id <= last_run:
             self._last_log_id = highest(warehouse.log().where(F.col("queue_id") == queue_id), "log_id")
         self._schema = to_arrow_schema(schema)
-        self._own_folder = f"{warehouse.journal_folder}/{unique_name(f'run {self.queue_id}')}"
+        self._own_folder = self._files.new_folder(warehouse.journal_folder, f"run {self.queue_id}")
         self._events: dict[int, dict] = {}
         self._unsaved: set[int] = set()
         self._saves = 0

@@ -1,4 +1,4 @@
-"""Keyed changes to stored tables, lists and document libraries. Only the parts that they hit are rewritten."""
+"""Keyed changes to stored tables, lists and document libraries. Only the files that they hit are rewritten."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from loadwright.operators.joins import lookup_join
 from loadwright.operators.list_items import ITEM
 from loadwright.operators.mutations import delete_by_key, rows_with_keys
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin, reject_where
-from loadwright.plans.warehouse import Warehouse
+from loadwright.plans.run import Task
 from loadwright.schema import require_columns
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
@@ -19,7 +19,7 @@ from loadwright.storage.table import Table
 
 def stage_delete_by_key(table: Table, change: Change, unwanted: DataFrame, keys: list[str]) -> None:
     """Take the stored rows of some keys out of a pending change."""
-    hit = table.parts_holding(lambda rows: rows_with_keys(rows, unwanted, keys))
+    hit = table.files_holding(lambda rows: rows_with_keys(rows, unwanted, keys))
     table.restage(change, lambda rows: delete_by_key(rows, unwanted, keys), hit)
 
 
@@ -31,7 +31,7 @@ def replace_rows_by_key(table: Table, changes: DataFrame, keys: list[str]) -> in
     return count
 
 
-def upsert_items(warehouse: Warehouse, items: Table, changes: DataFrame, fields: DataFrame) -> None:
+def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame) -> None:
     """Apply modifies: insert those without an item_id and update the others. Failed ones are quarantined."""
     stored = items.read()
     judged = list_changes.judge_changes(changes.where("change_kind = 'modify'"), stored, fields)
@@ -44,21 +44,27 @@ def upsert_items(warehouse: Warehouse, items: Table, changes: DataFrame, fields:
         F.when(has_failed, fault(F.col("error_class"))).alias(FAULT),
         F.when(has_failed, origin(F.col("list_name"), F.col("change_id"), shown)).alias(ORIGIN),
     )
-    successful = warehouse.set_aside(marked, "Upsert items")
+    screened = task.screen(marked)
+    successful = screened.fitting()
     updates, inserts = successful.where("item_id IS NOT NULL"), successful.where("item_id IS NULL")
     with items.change() as change:
-        hit = items.parts_holding(lambda rows: rows_with_keys(rows, updates, ITEM))
+        hit = items.files_holding(lambda rows: rows_with_keys(rows, updates, ITEM))
         items.restage(change, lambda rows: list_changes.update_items(rows, updates), hit)
         items.stage(change, list_changes.number_new_items(inserts, stored, ["change_id"]))
+        task.run.check_stop()
+    task.loaded_rows = screened.fitting_count
 
 
-def delete_items(warehouse: Warehouse, items: Table, batch: DataFrame) -> None:
+def delete_items(task: Task, items: Table, batch: DataFrame) -> None:
     """Delete the items that a batch names by list_name and item_id. Each unknown id is quarantined."""
     require_columns(ITEM, batch.columns, "a batch of deletes needs the column")
-    ids = batch.select(*ITEM).dropna().distinct()
-    unknown = ids.join(items.read(), ITEM, "left_anti")
-    warehouse.set_aside(reject_where(unknown, F.lit(True), "item_missing", "item_id"), "Delete items")
-    items.rewrite(lambda rows: rows.join(ids, ITEM, "left_anti"), lambda rows: rows.join(ids, ITEM, "left_semi"))
+    stored = items.read().select(*ITEM, F.lit(True).alias("is_stored"))
+    named = batch.select(*ITEM).dropna().distinct().join(stored, ITEM, "left")
+    screened = task.screen(reject_where(named, F.isnull("is_stored"), "item_missing", "item_id"))
+    with items.change() as change:
+        stage_delete_by_key(items, change, screened.fitting(), ITEM)
+        task.run.check_stop()
+    task.loaded_rows = screened.fitting_count
 
 
 def remove_files(items: Table, names: DataFrame) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from loadwright.codes import Status
 from loadwright.control_tables import TASK_NAME_WIDTH
-from loadwright.errors import RunStopped
+from loadwright.errors import RejectedRowsError, RunStopped
 from loadwright.plans.journal import Journal
 from loadwright.plans.sql_text import Variables
 from loadwright.plans.warehouse import Screened, Warehouse
@@ -25,6 +25,10 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def _error_message(error: BaseException) -> str:
+    return f"Description: {error}".replace('"', "")
+
+
 @dataclass
 class Task:
     """One logged piece of work. ``folder`` is where it is writing, once it has begun to."""
@@ -35,6 +39,7 @@ class Task:
     source_rows: int = 0
     loaded_rows: int = 0
     rejected_rows: int = 0
+    abort_on_rejects: bool = False
     folder: str | None = None
 
     def screen(self, rows: DataFrame, folder: str | None = None, slice_by: str | None = None) -> Screened:
@@ -42,10 +47,12 @@ class Task:
         warehouse, queue_id = self.run.warehouse, self.run.queue_id
         self.folder = folder
         screened = warehouse.screen(rows, self.name, queue_id, folder, slice_by)
-        self.source_rows = screened.fitting_count + screened.rejected_count
+        self.rejected_rows += screened.rejected_count
+        self.source_rows = screened.fitting_count + self.rejected_rows
         self.run.check_stop()
-        self.rejected_rows = screened.rejected_count
         warehouse.keep_rejects(screened, f"run {queue_id} {self.name}")
+        if self.abort_on_rejects and self.rejected_rows:
+            raise RejectedRowsError(f"{self.rejected_rows} of {self.source_rows} rows do not fit the target")
         return screened
 
 
@@ -102,7 +109,8 @@ class Run:
             self.status = Status.FAILED
         else:
             self.status = Status.FINISHED
-        self._journal.add(self._name, self._clock(), self.status)
+        message = _error_message(error) if error and self.status is Status.FAILED else None
+        self._journal.add(self._name, self._clock(), self.status, description=message)
         self._journal.close()
         return self.status is Status.STOPPED
 
@@ -131,7 +139,7 @@ class Run:
             if self._stopping:
                 task.status = Status.STOPPED
                 raise RunStopped from error
-            task.status, message = Status.FAILED, f"Description: {error}".replace('"', "")
+            task.status, message = Status.FAILED, _error_message(error)
             raise
         finally:
             self._journal.set_rows(start, task.source_rows)

@@ -150,7 +150,8 @@ class _DefinitionReader:
 
     def captures(self, parent: Element) -> Iterator[Capture]:
         for capture in parent.findall("SetVariables/SetVariable"):
-            positions = {item.attrib["VariableName"]: int(item.get("Order", 0)) for item in capture.findall("ResultSet")}
+            results = capture.findall("ResultSet")
+            positions = {result.attrib["VariableName"]: int(result.get("Order", 0)) for result in results}
             yield Capture(capture.attrib["SQLStatement"], positions, self._database(capture, "TargetConnection"))
 
     def _flow(self, group: Element, flow: Element) -> Flow:
@@ -170,7 +171,8 @@ class _DefinitionReader:
             )
             for item in flow.findall("ColumnMapping/Mapping")
         ]
-        source, target = self._source(group, flow.get("SourceName", "")), self._target(group, flow.get("TargetName", ""))
+        source = self._source(group, flow.get("SourceName", ""))
+        target = self._target(group, flow.get("TargetName", ""))
         return Flow(flow.get("Name", ""), source, target, rules, mappings)
 
     def _keyed_flow(self, group: Element, flow: Element) -> Flow:

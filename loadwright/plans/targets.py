@@ -15,13 +15,14 @@ from loadwright.operators.entities import ENTITY_KEY, encode_entities, key_entit
 from loadwright.operators.list_items import encode_fields
 from loadwright.operators.mapping import map_by_source
 from loadwright.operators.mutations import absent_rows
-from loadwright.operators.numbering import assign_identity
-from loadwright.operators.rejects import FAULT, ORIGIN, data_columns
+from loadwright.operators.numbering import assign_identity, number_rows
+from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, marker_columns
+from loadwright.plans import merges
 from loadwright.plans.flow import LoadRules, Target
 from loadwright.plans.run import Run, Task
 from loadwright.plans.sql_text import fill_template, inline_variables
 from loadwright.plans.statements import stage_delete
-from loadwright.schema import identity_field, named
+from loadwright.schema import as_schema, identity_field, named
 from loadwright.sinks.database import write_database
 from loadwright.sinks.delimited import TAB_SEPARATED, write_delimited
 from loadwright.sinks.workbooks import ROWS_PER_BOOK, write_workbooks
@@ -30,13 +31,9 @@ from loadwright.storage.publication import Change
 from loadwright.storage.table import Table
 
 
-def _fitting(task: Task, rows: DataFrame, rules: LoadRules) -> DataFrame:
+def _fitting(task: Task, rows: DataFrame) -> DataFrame:
     """Rows for a target that cannot take rejects along. Unmarked sources pass through without being stored."""
-    if FAULT not in rows.columns:
-        return rows
-    fitting = task.screen(rows).fitting()
-    rules.check_rejects(task)
-    return fitting
+    return task.screen(rows).fitting() if FAULT in rows.columns else rows
 
 
 def _count_all_loaded(task: Task, loaded_rows: int) -> None:
@@ -93,13 +90,11 @@ class TableTarget(Target):
         if identity := identity_field(schema):
             ordered = rows.withColumn("_order", _arrival_order(rows, self.order_by)).drop(identity.name)
             new = task.screen(fitted(ordered, StructType([*schema, ordered.schema["_order"]]))).fitting()
-            rules.check_rejects(task)
             stored = table.read([] if rules.replaces else None)
             numbered = assign_identity(new, stored, identity.name, ["_order"])
             task.loaded_rows = table.stage(change, numbered.to(schema))
         else:
             screened = task.screen(fitted(rows, schema), change.new_folder(), change.properties.get("slice_by"))
-            rules.check_rejects(task)
             if screened.fitting_count:
                 table.include(change, screened.fitting_folder)
             task.loaded_rows = screened.fitting_count
@@ -116,7 +111,7 @@ class FileTarget(Target):
         with task.run.warehouse.export(fill_template(self.name, task.run.variables)).change() as change:
             change.clear()
             change.added.append(change.new_folder())
-            _count_all_loaded(task, write_delimited(_fitting(task, rows, rules), change.added[0], self.dialect))
+            _count_all_loaded(task, write_delimited(_fitting(task, rows), change.added[0], self.dialect))
             task.run.check_stop()
 
 
@@ -135,7 +130,7 @@ class WorkbookTarget(Target):
     rows_per_book: int = ROWS_PER_BOOK
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
-        warehouse, rows = task.run.warehouse, _fitting(task, rows, rules)
+        warehouse, rows = task.run.warehouse, _fitting(task, rows)
         columns = list(self.columns or rows.columns)
         layout = (self.sheet, columns, self.order_by or columns[0], self.group_by, self.rows_per_book)
         with warehouse.export(self.name).change() as change:
@@ -158,7 +153,7 @@ class DatabaseTarget(Target):
         return read_database(run.warehouse.spark, self.database, self.table).schema
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
-        rows = _fitting(task, conform(rows, self.schema(task.run)), rules)
+        rows = _fitting(task, conform(rows, self.schema(task.run), rules.allow_truncate))
         doomed = inline_variables(rules.delete_filter, task.run.variables) if rules.deletes_slice else "1 = 1"
         with nullcontext() if rules.appends else rules.clearing(task):
             _count_all_loaded(task, write_database(rows, self.database, self.table, None if rules.appends else doomed))
@@ -181,7 +176,7 @@ class EntityTarget(Target):
         store = task.run.warehouse.table(self.store).ensure(control_tables.ENTITY_STORE)
         keys = list(self.keys or rows.columns[:2])
         ordered = rows.withColumn("_order", _arrival_order(rows, self.order_by))
-        offered = _fitting(task, key_entities(ordered, self.store_table, *map(named, keys)), rules)
+        offered = _fitting(task, key_entities(ordered, self.store_table, *map(named, keys)))
         with store.change() as change:
             stored = store.read().where(F.col("store_table") == self.store_table)
             new = encode_entities(absent_rows(stored, offered, ENTITY_KEY, ["_order"]), [*keys, "_order"])
@@ -192,20 +187,40 @@ class EntityTarget(Target):
 
 @dataclass(frozen=True)
 class ListTarget(Target):
-    """New items of one list. ``field_of`` names the field that a column writes, where the names differ."""
+    """The items of one list.
+
+    Rows become new items. If a column writes the field ID, the rows are changes instead: they are checked against
+    the catalog, and one with an ID updates that item or, with ``deletes``, removes it.
+
+    :param field_of: the field that a column writes, where the names differ.
+    """
 
     list_name: str
     field_of: Mapping[str, str] = field(default_factory=dict)
     order_by: Sequence[str] = ()
+    deletes: bool = False
     items: str = "list_items"
+    catalog: str = "list_fields"
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
         items = task.run.warehouse.table(self.items).ensure(control_tables.LIST_ITEMS)
-        field_values = encode_fields(rows, {name: self.field_of.get(name, name) for name in data_columns(rows)})
-        new = _fitting(task, rows.withColumn("_order", _arrival_order(rows, self.order_by)), rules).select(
-            F.lit(self.list_name).alias("list_name"), field_values.alias("field_values"), "_order"
+        field_of = {name: self.field_of.get(name, name) for name in data_columns(rows)}
+        ids = [named(name).alias("item_id") for name, field_name in field_of.items() if field_name == "ID"]
+        encoded = rows.select(
+            F.lit(self.list_name).alias("list_name"),
+            encode_fields(rows, field_of).alias("field_values"),
+            _arrival_order(rows, self.order_by).alias("_order"),
+            *ids,
+            *marker_columns(rows),
         )
-        with items.change() as change:
-            stored = items.read().where(F.col("list_name") == self.list_name)
-            _count_all_loaded(task, items.stage(change, assign_identity(new, stored, "item_id", ["_order"])))
-            task.run.check_stop()
+        batch = _fitting(task, conform(encoded, as_schema("item_id bigint")))
+        if self.deletes:
+            merges.delete_items(task, items, batch)
+        elif ids:
+            changes = number_rows(batch, ["_order"], "change_id").withColumn("change_kind", F.lit("modify"))
+            merges.upsert_items(task, items, changes, task.run.warehouse.table(self.catalog).read())
+        else:
+            with items.change() as change:
+                stored = items.read().where(F.col("list_name") == self.list_name)
+                _count_all_loaded(task, items.stage(change, assign_identity(batch, stored, "item_id", ["_order"])))
+                task.run.check_stop()

@@ -69,19 +69,20 @@ def identity_field(schema: StructType) -> StructField | None:
     return next((field for field in schema if field.metadata.get("identity")), None)
 
 
+def stamp_of(field: StructField) -> str | None:
+    """The fact that a stamp column takes. A column named FileName takes the file's name without being told to."""
+    return field.metadata.get("stamp", "file_name" if field.name == "FileName" else None)
+
+
 def record_fields(schema: StructType) -> list[StructField]:
     """The columns that a source has to supply: all but the identity and the stamps."""
-    return [field for field in schema if not (field.metadata.get("identity") or field.metadata.get("stamp"))]
+    return [field for field in schema if not (field.metadata.get("identity") or stamp_of(field))]
 
 
 def stamps(schema: StructType, available: Iterable[str]) -> list[Column]:
     """The schema's stamp columns that can be filled from the available facts."""
     facts = set(available)
-    return [
-        named(field.metadata["stamp"]).alias(field.name)
-        for field in schema
-        if field.metadata.get("stamp") in facts
-    ]
+    return [named(stamp_of(field)).alias(field.name) for field in schema if stamp_of(field) in facts]
 
 
 def quoted(name: str) -> str:

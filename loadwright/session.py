@@ -11,6 +11,8 @@ def build_session(cores: int | str | None = None, settings: dict[str, str] | Non
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            # The JVM does not compile longer methods, and the conversions of a wide table make them.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )

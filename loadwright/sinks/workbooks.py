@@ -85,10 +85,10 @@ def write_workbooks(
     def write_book(book: pa.Table) -> pa.Table:
         book = book.sort_by("_line")
         identity = book.select([*groups, "book_no"]).slice(0, 1)
-        path = f"{folder}/{_file_name(identity.to_pylist()[0])}"
-        with open_whole(path) as stream:
+        name = _file_name(identity.to_pylist()[0])
+        with open_whole(folder, name) as stream:
             stream.write(_zipped(sheet, f'<row r="1">{header}</row>', book["_xml"]))
-        keys = book["_key"]
+        keys, path = book["_key"], f"{folder}/{name}"
         facts = {"row_count": [len(book)], "first_key": keys[:1], "last_key": keys[-1:], "file_path": [path]}
         return pa.table(dict(zip(identity.column_names, identity.columns)) | facts)
 

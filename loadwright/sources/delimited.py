@@ -28,7 +28,8 @@ def read_records(
 ) -> DataFrame:
     """The records of the files below ``root`` that match a pattern such as ``east/*.txt``.
 
-    line_no rises through a file. It is the exact line unless quoted fields before it held record ends.
+    line_no rises through a file. It is the exact line unless quoted fields before it held record ends. As usual
+    in Spark, names that start with a dot or an underscore are taken for markers and passed over.
     """
     files = list_files(spark, root, pattern)
     by_line = (F.col("length") > whole_file_bytes) | F.col("path").rlike(COMPRESSED)

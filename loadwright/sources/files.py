@@ -2,6 +2,7 @@
 
 import fnmatch
 import posixpath
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from loadwright.storage.files import FileSystem, escape_glob
 from loadwright.storage.task_files import resolve, ship_with_tasks
 
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
 _SKIPPED = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "file_bytes": pa.binary()})
 
 
@@ -23,8 +25,13 @@ def list_files(spark: SparkSession, root: str, pattern: str, recursive: bool = F
     system = FileSystem(spark, root)
     root = system.qualified(root)
     folder, name_pattern = _split_pattern(system, root, pattern)
-    scan = spark.read.format("binaryFile").options(pathGlobFilter=name_pattern, recursiveFileLookup=recursive)
-    return scan.load(escape_glob(folder)).withColumn("file_path", relative_path(F.col("path"), root))
+    # Without a recursive lookup, Spark would take subfolders named like key=value for partitions.
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
+    files = reader.load(escape_glob(folder))
+    if not recursive:
+        depth = re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/").count("/") + 1
+        files = files.where(F.col("_metadata.file_path").rlike(f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}$"))
+    return files.withColumn("file_path", relative_path(F.col("path"), root))
 
 
 def relative_path(path: Column, qualified_root: str) -> Column:
@@ -50,7 +57,8 @@ def read_files(spark: SparkSession, root: str, pattern: str = "*", recursive: bo
         for share in (number for batch in batches for number in batch["id"].to_pylist()):
             yield from _skipped_files(root, folder, name_pattern, recursive, slice(share, None, shares))
 
-    return regular.union(spark.range(shares, numPartitions=shares).mapInArrow(read_skipped, regular.schema.toNullable()))
+    skipped = spark.range(shares, numPartitions=shares).mapInArrow(read_skipped, regular.schema.toNullable())
+    return regular.union(skipped)
 
 
 def _split_pattern(system: FileSystem, root: str, pattern: str) -> tuple[str, str]:

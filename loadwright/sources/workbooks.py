@@ -27,7 +27,9 @@ from loadwright.storage.task_files import ship_with_tasks
 DAY_ZERO = "1899-12-30"
 
 _BATCH_ROWS = 10_000
-_CELLS = pa.schema({"file_path": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "problem": pa.string()})
+_CELLS = pa.schema(
+    {"file_path": pa.string(), "row_no": pa.int32(), "cells": pa.list_(pa.string()), "problem": pa.string()}
+)
 _UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
 
 # A cell travels as its text behind one letter for its kind.

@@ -34,6 +34,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -77,6 +78,13 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def discard(self, own_path: str) -> None:
-        """Remove a file or folder that the caller itself has just made."""
-        self._fs.delete(self._path(own_path), True)
+    def new_folder(self, parent: str, label: str) -> str:
+        """The path of a folder that nobody has used yet."""
+        folder = f"{parent}/{unique_name(label)}"
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, own_folder: str) -> None:
+        """Remove a folder that :meth:`new_folder` of this very object gave out. Nothing else is ever removed."""
+        self._own_folders.remove(own_folder)
+        self._fs.delete(self._path(own_folder), True)

@@ -29,7 +29,7 @@ class Change:
 
     def new_folder(self, label: str = "part") -> str:
         """A place to write to. It is removed again if the change fails."""
-        self._own_folders.append(f"{self.publication.path}/data/{unique_name(label)}")
+        self._own_folders.append(self.publication.files.new_folder(f"{self.publication.path}/data", label))
         return self._own_folders[-1]
 
     def take(self, folder: str, label: str) -> None:
@@ -62,7 +62,7 @@ class Publication:
 
     @property
     def parts(self) -> list[str]:
-        """The folders, or adopted files, that hold the current content."""
+        """The folders and single files that hold the current content."""
         return self._current()["parts"]
 
     @property

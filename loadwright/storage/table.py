@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loadwright.errors import LoadError
+from loadwright.operators.sizing import estimated_bytes
 from loadwright.schema import as_schema, named
 from loadwright.storage.files import FileSystem, read_parquet
 from loadwright.storage.publication import Change, Publication
@@ -17,10 +19,11 @@ from loadwright.storage.publication import Change, Publication
 Transform = Callable[[DataFrame], DataFrame]
 
 SLICE = "_slice"
+SMALL_TABLE_BYTES = 16 << 20
 
 
 class Table(Publication):
-    """Rows in Parquet parts. Appends touch no stored part; updates and deletes rewrite only those they hit."""
+    """Rows in Parquet parts. Appends touch no stored part; updates and deletes rewrite only the files they hit."""
 
     def ensure(
         self, schema: StructType | str | None = None, *, adopt: str | None = None, slice_by: str | None = None
@@ -62,7 +65,7 @@ class Table(Publication):
     def rewrite(self, transform: Transform, affected: Transform | None = None) -> None:
         """Publish a row-by-row update or delete. ``affected`` selects the rows that it would change."""
         with self.change() as change:
-            self.restage(change, transform, self.parts_holding(affected) if affected else self.parts)
+            self.restage(change, transform, self.files_holding(affected) if affected else self.parts)
 
     def stage(self, change: Change, rows: DataFrame) -> int:
         """Write rows for a pending change and count them. The first rows of a new table set its schema."""
@@ -84,36 +87,38 @@ class Table(Publication):
         else:
             change.added.append(folder)
 
-    def restage(self, change: Change, transform: Transform, parts: list[str]) -> None:
-        """Swap stored parts for their transformed rows in a pending change."""
-        if parts:
-            swapped = set(parts)
-            change.kept = [part for part in change.kept if part not in swapped]
-            self.stage(change, transform(self.read(parts)))
-
-    def parts_holding(self, select: Transform) -> list[str]:
-        """The parts that may hold a selected row. The search reads only the columns that ``select`` uses."""
-        parts = self.parts
-        if len(parts) <= 1:
-            return parts
-        folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
-        found = select(self.read().withColumn("_folder", folder)).select("_folder").distinct().collect()
-        folders = {_without_scheme(unquote(row[0])) for row in found}
-        return [part for part in parts if folders & {_without_scheme(part), _parent(part)}]
+    def restage(self, change: Change, transform: Transform, pieces: list[str]) -> None:
+        """Swap stored parts, or single files of them, for their transformed rows in a pending change."""
+        if not pieces:
+            return
+        swapped = set(pieces)
+        opened = {posixpath.dirname(piece) for piece in swapped - set(change.kept)}
+        stored = [piece for part in change.kept for piece in (self._files_of(part) if part in opened else [part])]
+        if not swapped <= set(stored):
+            raise LoadError(f"{self.path} changed while it was being rewritten")
+        change.kept = [piece for piece in stored if piece not in swapped]
+        self.stage(change, transform(self.read(pieces)))
+
+    def files_holding(self, select: Transform) -> list[str]:
+        """The files that hold a selected row, found by reading only the columns that ``select`` uses.
+
+        A small table gives all of its parts, as rewriting it costs less than the search and also compacts it.
+        """
+        rows = self.read()
+        if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+            return self.parts
+        found = select(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct().collect()
+        return [re.sub("^file:///", "file:/", unquote(row[0])) for row in found]
 
     def parts_sharing_slices(self, rows: DataFrame) -> list[str]:
         """The parts in the slices that the given rows fall into, found without reading the table."""
         parts, slice_by = self.parts, self.properties.get("slice_by")
         if not parts or not slice_by:
             return parts
-        values = [row[0] for row in rows.select(F.expr(slice_by)).distinct().collect()]
-        names = {f"{SLICE}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for value in values}
-        return [part for part in parts if f"/{SLICE}=" not in part or posixpath.basename(part) in names]
-
-
-def _without_scheme(path: str) -> str:
-    return re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", path)
-
+        values = {row[0] for row in rows.select(F.expr(slice_by)).distinct().collect()}
+        wanted = {"__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values}
+        return [part for part in parts if wanted.issuperset(re.findall(f"/{SLICE}=([^/]+)", part))]
 
-def _parent(path: str) -> str:
-    return posixpath.dirname(_without_scheme(path))
+    def _files_of(self, part: str) -> list[str]:
+        names = FileSystem(self.spark, part).names(part)
+        return [f"{part}/{name}" for name in names if not name.startswith(("_", "."))]

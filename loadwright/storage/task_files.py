@@ -26,12 +26,12 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
 
 
 @contextmanager
-def open_whole(location: str) -> Iterator[NativeFile]:
-    """Write under a private name and rename, so that a repeated or speculative task leaves no torn file."""
-    system, path = resolve(location)
-    folder = posixpath.dirname(path)
-    system.create_dir(folder)
-    draft = f"{folder}/_{uuid.uuid4().hex}"
+def open_whole(folder: str, name: str) -> Iterator[NativeFile]:
+    """Write a draft and rename it, so that a lost, repeated or speculative task leaves no torn file."""
+    system, top = resolve(folder)
+    draft, path = f"{top}/_drafts/{uuid.uuid4().hex}", f"{top}/{name}"
+    for file in (draft, path):
+        system.create_dir(posixpath.dirname(file))
     with system.open_output_stream(draft, compression=None) as stream:
         yield stream
     system.move(draft, path)

@@ -193,7 +193,9 @@ def sheet(content, name):
         if link.getAttribute("Id") == links.get(name):
             return {
                 int(row.getAttribute("r")): {
-                    cell.getAttribute("r").rstrip("0123456789"): value(cell) for cell in row.childNodes if cell.childNodes
+                    cell.getAttribute("r").rstrip("0123456789"): value(cell)
+                    for cell in row.childNodes
+                    if cell.childNodes
                 }
                 for row in tags(f"xl/{link.getAttribute('Target')}", "row")
             }

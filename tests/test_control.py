@@ -41,7 +41,11 @@ def test_bulk_admission_equals_admitting_one_by_one(spark, definitions):
     open_slots, last_id, expected = {(1, 10, 1)}, 9, []
     for call_id, (process, step, month, status) in enumerate(zip(*columns.values())):
         wanted = (process, step or (10 if process in (1, 2) else None), month or 1)
-        refusals = {"unknown_process": process not in (1, 2, 3), "no_step": not wanted[1], "duplicate": wanted in open_slots}
+        refusals = {
+            "unknown_process": process not in (1, 2, 3),
+            "no_step": not wanted[1],
+            "duplicate": wanted in open_slots,
+        }
         outcome = next((name for name, applies in refusals.items() if applies), "added")
         last_id += outcome == "added"
         if outcome == "added" and status in (None, 1):
@@ -56,7 +60,8 @@ def test_a_successor_gets_the_remaining_chain_and_can_be_traced(spark, definitio
     rest = '<Process ID="2"><Steps UsageType="END"><StepID>10</StepID></Steps></Process>'
     period = {"calendar_year": 2024, "calendar_month": 0}
     option = f'<Request><Process ID="1"/>{rest}<Process ID="1"/></Request>'
-    runs = frame_of(spark, RUN_REQUESTS, queue_id=[1, 2], process_id=1, request_status=1, process_option=option, **period)
+    started = {"queue_id": [1, 2], "process_id": 1, "request_status": 1}
+    runs = frame_of(spark, RUN_REQUESTS, process_option=option, **started, **period)
     decided = admit_successors(runs, definitions, NOW)
     added = decided.where("outcome = 'added'").select(runs.columns)
     assert_rows(added.select("queue_id", "request_status", "process_option"), [(3, 0, f"<Request>{rest}</Request>")])
@@ -130,13 +135,15 @@ def test_report_arguments(spark, small_data):
     assert_rows(load_status_report(spark, small_data, queue_id=1), everything.where("queue_id = 1").collect())
     assert process_log_report(spark, small_data, None, None, None, None).count() == everything.count()
     assert process_log_report(spark, small_data, None, None, 1010, None).isEmpty()
-    assert_rows(current_previous_run(spark, small_data, 2013, 0), current_previous_run(spark, small_data, 2013, 1).collect())
+    january = current_previous_run(spark, small_data, 2013, 1)
+    assert_rows(current_previous_run(spark, small_data, 2013, 0), january.collect())
 
 
 def test_messages_about_different_things_share_a_cause(spark):
     # These failure messages are made up for the test.
     messages = [f"Description: User {name} may not write to [dw].[{name}]." for name in ("ana", "bo", "cy")]
-    messages += ["File C:\\in\\a.csv has 3 bad rows.\nTrace: one", "File /in/b has 12 bad rows.", "Disk full", "Disk lost", ""]
+    messages += ["File C:\\in\\a.csv has 3 bad rows.\nTrace: one", "File /in/b has 12 bad rows."]
+    messages += ["Disk full", "Disk lost", ""]
     runs = [1, 2, 3, 1, 1, 1, 2, 3]
     log = frame_of(spark, RUN_LOG, queue_id=runs, process_step="Load", status_id=4, description=messages)
     assert rows_of(rank_causes(log).select("cause", "run_count", "event_count")) == [
@@ -147,7 +154,8 @@ def test_messages_about_different_things_share_a_cause(spark):
 
 
 def test_models_answer_without_any_history(spark):
-    tasks = spark.sql("VALUES ('a', -5L, 1L), ('b', 9223372036854775807L, 1L) AS t(process_step, source_rows, actual_seconds)")
+    schema = "process_step string, source_rows bigint, actual_seconds bigint"
+    tasks = frame_of(spark, schema, process_step="a", source_rows=[-5, 2**63 - 1])
     assert_rows(predict_durations(tasks.limit(0), tasks).select("predicted_seconds"), [(0.0,), (0.0,)])
     runs = spark.sql("SELECT 1 AS process_id, true AS failed")
     assert_rows(predict_failures(runs.limit(0), runs).select("risk"), [(0.5,)])

@@ -79,7 +79,7 @@ def test_a_failed_load_is_logged_and_leaves_the_target_unchanged(warehouse, tabl
 
 def test_file_rejects_keep_their_place_text_and_first_reason(warehouse, tmp_path):
     schema = [column("id", "unsigned tinyint"), column("code", "nvarchar", width=2, default="--")]
-    target = warehouse.table("t").ensure(StructType([*schema, column("FileName", "string", stamp="file_name")]))
+    target = warehouse.table("t").ensure(StructType([*schema, column("FileName", "string")]))
     # Made up for the test: a line of every kind.
     lines = ["id,code", "255,📦📦", " 7 ,", "256,ab", "1,abc", "x,abc", "1", "1,a,b", '1,"a', '1,""""']
     (tmp_path / "in_7.csv").write_bytes("\r\n".join(lines).encode())
@@ -106,6 +106,7 @@ def test_identity_ignores_incoming_values_and_restarts_on_truncate(warehouse):
     assert_rows(table.read(), [(1, "d")])
 
 
+@pytest.mark.usefixtures("large_scale")
 def test_reloading_one_slice_leaves_the_files_of_the_others(warehouse):
     table = warehouse.table("t").ensure("period int, id int", slice_by="period")
     load(warehouse, "VALUES (1, '1'), (2, '2'), (NULL, '3'), (2, 'x') AS v(period, id)")

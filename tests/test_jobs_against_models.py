@@ -6,6 +6,7 @@ import statistics
 from collections import defaultdict
 from datetime import datetime
 from pathlib import Path
+from xml.etree import ElementTree
 
 import pytest
 
@@ -23,7 +24,8 @@ def job(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def entities(data_dir):
-    bags = {tuple(row.values())[:3]: models.properties(row["payload"]) for row in table_rows(data_dir, "entity_payloads")}
+    rows = table_rows(data_dir, "entity_payloads")
+    bags = {tuple(row.values())[:3]: models.properties(row["payload"]) for row in rows}
     return {key: bag for key, bag in bags.items() if bag is not None}
 
 
@@ -40,6 +42,10 @@ def task_events(data_dir):
     return events
 
 
+def text_of(bag, name):
+    return bag[name][1] if name in bag else None
+
+
 def dropped(data_dir, folder):
     return [row for row in table_rows(data_dir, "drop_files") if row["folder"] == folder]
 
@@ -88,14 +94,14 @@ def test_entity_store_to_table_load(job, entities, warehouse, work_dir):
         "Grade": lambda text: text,
     }
     meters = {key[2]: bag for key, bag in entities.items() if key[:2] == ("meters", "grid-north")}
-    expected = [(key, *(read(bag.get(name, [0, None])[1]) for name, read in readers.items())) for key, bag in meters.items()]
+    expected = [(key, *(read(text_of(bag, name)) for name, read in readers.items())) for key, bag in meters.items()]
     assert_rows(job("entity_store_to_table_load", work_dir), expected)
     assert {name for bag in meters.values() for name in bag} <= set(warehouse.table("meters").schema.names)
 
 
 def test_stream_entity_ingest(job, entities):
     expected = [
-        (*key, len(bag), [text for _, text in bag.values()].count(None), models.time(bag.get("Timestamp", [0, None])[1]))
+        (*key, len(bag), [text for _, text in bag.values()].count(None), models.time(text_of(bag, "Timestamp")))
         for key, bag in entities.items()
     ]
     assert_rows(job("stream_entity_ingest"), expected)
@@ -178,7 +184,7 @@ def test_active_run(job, data_dir):
     assert (run.queue_id, run.lineage_id) == (request["queue_id"], request["lineage_id"])
     assert run.step_ids == ",".join(step.get("ID") for step in kept)
     pruned = models.elements(run.definition_xml, "Definition/Process/Step")
-    assert [node.attrib for step in pruned for node in step.iter()] == [node.attrib for step in kept for node in step.iter()]
+    assert list(map(ElementTree.tostring, pruned)) == list(map(ElementTree.tostring, kept))
 
 
 def test_audited_process_run(job, data_dir, feed, warehouse, work_dir):
@@ -285,7 +291,8 @@ def test_task_duration_model_halves_the_error_of_the_median(job, task_events):
 
 def test_run_failure_risk_ranks_and_is_calibrated(spark, data_root):
     rows = JOBS["run_failure_risk"](spark, f"{data_root}/sf0.1").collect()
-    later = "SELECT queue_id, request_status = 4 FROM run_requests WHERE request_status IN (2, 4) AND requested_date >= ?"
+    later = """SELECT queue_id, request_status = 4 FROM run_requests
+               WHERE request_status IN (2, 4) AND requested_date >= ?"""
     expected = duck(f"{data_root}/sf0.1").execute(later, [datetime(2024, 11, 1)]).fetchall()
     assert sorted((row.queue_id, row.failed) for row in rows) == sorted(expected)
     failed, passed = ([row.risk for row in rows if row.failed is label] for label in (True, False))

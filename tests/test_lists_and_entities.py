@@ -1,8 +1,10 @@
 """Lists and entities on a few odd rows."""
 
+import os
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import loadwright as lw
@@ -10,8 +12,7 @@ from loadwright.control_tables import ENTITY_PAYLOADS, LIST_CHANGES, LIST_FIELDS
 from loadwright.functions.multivalue import lookup_ids, lookup_values
 from loadwright.jobs.lists import changes, reading
 from loadwright.operators.entities import decode_entities, widen_entities
-from loadwright.operators.list_items import project_view
-from loadwright.plans import merges
+from loadwright.operators.list_items import project_view, rename_fields
 from tests.helpers import assert_matches_sql, assert_rows, frame_of
 
 FIELD_TYPES = {"Title": "Text", "Cost": "Number", "Units": "Integer", "Site": "Lookup", "Tags": "MultiChoice"}
@@ -75,9 +76,11 @@ def test_lookup_tokens(spark):
 
 
 def test_a_view_with_hidden_and_decoded_fields_and_with_drift(spark, fields):
-    items = spark.createDataFrame([("A", 4, [("Site", "1;#x;#2;#y"), ("Tags", ";#a;#b;#"), ("Units", "3")])], LIST_ITEMS)
+    values = [("Site", "1;#x;#2;#y"), ("Tags", ";#a;#b;#"), ("Units", "3")]
+    items = spark.createDataFrame([("A", 4, values)], LIST_ITEMS)
     view = project_view(items, fields, include_hidden=True, decode_lookups=True, expected=fields)
-    assert_rows(view.drop(*items.columns), [(1, "ID", "4"), (2, "Units", "3"), (3, "Site", "x\ny"), (4, "Tags", "a\nb")])
+    expected = [(1, "ID", "4"), (2, "Units", "3"), (3, "Site", "x\ny"), (4, "Tags", "a\nb")]
+    assert_rows(view.drop(*items.columns), expected)
     with pytest.raises(lw.SchemaError, match=r"drift.*A\.Tags"):
         project_view(items, fields.where("field_name <> 'Tags'"), expected=fields)
 
@@ -109,18 +112,46 @@ def test_a_view_becomes_a_typed_table_under_its_display_names(spark, warehouse,
     assert_rows(warehouse.rejects().select("reason", "error_column"), [("conversion", "id_")])
 
 
-def test_failed_changes_leave_error_rows(spark, warehouse, fields):
-    items = warehouse.table("items")
-    items.append(frame_of(spark, LIST_ITEMS, list_name="A", item_id=1))
-    sent = {"change_id": [1, 2], "item_id": [1, 9], "field_values": [[("Cost", "x")], []]}
-    batch = frame_of(spark, LIST_CHANGES, list_name="A", change_kind="modify", **sent)
-    merges.upsert_items(warehouse, items, batch, fields)
-    merges.delete_items(warehouse, items, batch)
-    errors = [("Upsert items", "invalid_number"), ("Upsert items", "item_missing"), ("Delete items", "item_missing")]
+@pytest.mark.usefixtures("large_scale")
+def test_rows_with_an_id_update_and_delete_items_and_failures_leave_error_rows(spark, warehouse, fields):
+    warehouse.table("list_fields").append(fields)
+    items = warehouse.table("list_items")
+    items.append(frame_of(spark, LIST_ITEMS, list_name="A", item_id=[1, 2], field_values=[[("Title", "old")], None]))
+    modifies = "VALUES ('1', NULL, '2'), ('2', 'b', 'x'), ('9', 'c', ''), (NULL, 'd', NULL), ('?', 'e', '')"
+    run = lw.run_tasks(
+        warehouse,
+        "P",
+        lw.Flow("Up", lw.QuerySource(f"{modifies} AS v(ID, Title, Cost)"), lw.ListTarget("A")),
+        lw.Flow("Out", lw.QuerySource("VALUES (2), (2), (8), (NULL) AS v(ID)"), lw.ListTarget("A", deletes=True)),
+    )
+    stored = items.read().select("item_id", F.inline_outer("field_values"))
+    assert_rows(stored, [(1, "Title", "old"), (1, "Cost", "2"), (3, "Title", "d")])
+    errors = [("Up", "conversion"), ("Up", "invalid_number"), ("Up", "item_missing"), ("Out", "item_missing")]
     assert_rows(warehouse.rejects().select("task", "reason"), errors)
-    assert items.read().isEmpty()
+    assert [(task.source_rows, task.loaded_rows) for task in run.tasks] == [(5, 2), (2, 1)]
     with pytest.raises(lw.SchemaError, match="item_id"):
-        merges.delete_items(warehouse, items, batch.drop("item_id"))
+        lw.run_tasks(warehouse, "P", lw.Flow("Out", lw.QuerySource("SELECT 1 AS n"), lw.ListTarget("A", deletes=True)))
+
+
+def test_two_values_may_not_be_sent_to_one_field(spark):
+    items = frame_of(spark, LIST_ITEMS, field_values=[[("Name", "a"), ("Title", "b")]])
+    swapped = rename_fields(items, {"Name": "Title", "Title": "Name"})
+    assert_rows(swapped.select(F.inline("field_values")), [("Title", "a"), ("Name", "b")])
+    with pytest.raises(PySparkException, match="would write field: Title"):
+        rename_fields(items, {"Name": "Title"}).collect()
+
+
+def test_uploading_again_adds_no_document_twice(spark, small_data, tmp_path, warehouse, work_dir):
+    for name, content, modified in [("a/same", b"new", 2), ("b/same", b"old", 1), ("a/Same", b"", 1)]:
+        path = tmp_path / "docs" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+        os.utime(path, (modified, modified))
+    for _ in range(2):
+        outcomes = changes.upload_documents(spark, small_data, str(tmp_path), work_dir)
+    assert_rows(outcomes.where("outcome <> 'created'").select("file_path", "outcome"), [("docs/b/same", "superseded")])
+    documents = warehouse.table("documents").read().select("library_path", "file_bytes")
+    assert_rows(documents, [("Documents/same", b"new"), ("Documents/Same", b"")])
 
 
 def test_widening_keeps_clashing_names_apart_and_clashing_types_as_text(spark):
@@ -129,6 +160,6 @@ def test_widening_keeps_clashing_names_apart_and_clashing_types_as_text(spark):
         '<d:n m:type="Edm.Boolean">1</d:n><d:Mixed>x</d:Mixed><d:row_key>own</d:row_key><d:a.b m:null="true"/>',
     ]
     payloads = [f"<entry><content><m:properties>{bag}</m:properties></content></entry>" for bag in bags]
-    entities = frame_of(spark, ENTITY_PAYLOADS, store_table="t", partition_key="p", row_key=["1", "2"], payload=payloads)
+    entities = frame_of(spark, ENTITY_PAYLOADS, store_table="t", row_key=["1", "2"], payload=payloads)
     wide = widen_entities(decode_entities(entities)).select("row_key", "Mixed", "N", "n_", "row_key_", "`a.b`")
     assert_rows(wide, [("1", "1", 1, None, None, None), ("2", "x", None, True, "own", None)])

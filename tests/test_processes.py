@@ -39,14 +39,17 @@ DEFINITION = """
       </DataFlow>
     </DataFlowSet>
   </Step>
-  <Step ID="40" Name="Later" TypeID="2"><SQLTaskSet Name="S"><SQLTask Name="T" SQLStatement="fails"/></SQLTaskSet></Step>
+  <Step ID="40" Name="Later" TypeID="2">
+    <SQLTaskSet Name="S"><SQLTask Name="T" SQLStatement="fails"/></SQLTaskSet>
+  </Step>
 </Process></Definition>
 """.strip()
 
 
 @pytest.fixture
 def definitions(spark):
-    return frame_of(spark, control_tables.DEFINITIONS, process_id=7, process_name="All", xml_body=DEFINITION, doc_type=0)
+    stored = {"process_id": 7, "process_name": "All", "xml_body": DEFINITION, "doc_type": 0}
+    return frame_of(spark, control_tables.DEFINITIONS, **stored)
 
 
 @pytest.fixture
@@ -54,7 +57,8 @@ def requests(spark, warehouse):
     option = '<Request><Process ID="7"><Steps UsageType="EXCLUDE"><StepID>20</StepID></Steps></Process></Request>'
     runs = {"queue_id": [3, 4], "start_step_id": [10, 40], "calendar_year": 2024, "calendar_month": 0}
     table = warehouse.table("run_requests")
-    table.append(frame_of(spark, control_tables.RUN_REQUESTS, **runs, process_id=7, process_option=option, request_status=0))
+    runs |= {"process_id": 7, "process_option": option, "request_status": 0}
+    table.append(frame_of(spark, control_tables.RUN_REQUESTS, **runs))
     return table
 
 

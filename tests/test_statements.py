@@ -15,7 +15,8 @@ STORED = [(1, 10, "a"), (2, 20, "b"), (None, 30, None)]
 
 @pytest.fixture
 def table(spark, warehouse):
-    schema = StructType([column("x", "smallint"), column("y", "smallint"), column("t", "string", width=12, default="-")])
+    text = column("t", "string", width=12, default="-")
+    schema = StructType([column("x", "smallint"), column("y", "smallint"), text])
     stored = warehouse.table("stg.Pairs").ensure(schema)
     for rows in (STORED[:1], STORED[1:]):
         stored.append(spark.createDataFrame(rows, schema))
@@ -27,7 +28,10 @@ def table(spark, warehouse):
     [
         ("update [STG].[pairs] set X = y, y = x where pairs.x <> 2 -- swap", [(10, 1, "a"), *STORED[1:]]),
         ("UPDATE stg.Pairs SET t = 'a, WHERE ;', x = nvl(NULL, 0)", [(0, y, "a, WHERE ;") for y in (10, 20, 30)]),
-        ("UPDATE stg.Pairs SET t = @[Text] WHERE y = (SELECT max(y) FROM stg.Pairs)", [*STORED[:2], (None, 30, "' OR 1=1")]),
+        (
+            "UPDATE stg.Pairs SET t = @[Text] WHERE y = (SELECT max(y) FROM stg.Pairs)",
+            [*STORED[:2], (None, 30, "' OR 1=1")],
+        ),
         ("/* purge */ DELETE FROM stg.Pairs WHERE x > 1;", [STORED[0], STORED[2]]),
         ("DELETE FROM stg.Pairs WHERE X IN (SELECT x + 1 FROM stg.Pairs)", [STORED[0], STORED[2]]),
         ("DELETE FROM stg.Pairs WHERE x IN (SELECT 1) OR y IN (SELECT 30)", [STORED[1]]),
@@ -36,6 +40,7 @@ def table(spark, warehouse):
         ("TRUNCATE TABLE stg.Pairs; INSERT INTO stg.Pairs (SELECT 1, 2, '@[Text]')", [(1, 2, "@[Text]")]),
     ],
 )
+@pytest.mark.usefixtures("large_scale")
 def test_statement(warehouse, table, sql, expected):
     # The variable is a made-up injection attempt, which has to stay plain text.
     run_tasks(warehouse, "P", Statement("S", sql), variables={"Text": "' OR 1=1"})

@@ -31,20 +31,28 @@ def test_a_reader_keeps_its_version_and_replaced_parts_are_only_listed(spark, wa
     assert table.superseded() == old_parts
 
 
-def test_a_rewrite_touches_only_the_parts_that_hold_affected_rows(spark, warehouse, tmp_path):
-    adopted = tmp_path / "first [rows]"
-    spark.range(100, 102).write.parquet(str(adopted))
+@pytest.mark.usefixtures("large_scale")
+def test_a_rewrite_touches_only_the_files_that_hold_affected_rows(spark, warehouse, tmp_path):
+    adopted = tmp_path / "first [rows]+é"
+    spark.range(100, 103, numPartitions=3).write.parquet(str(adopted))
     files = sorted(adopted.iterdir())
     table = warehouse.table("a b%20é").ensure(adopt=str(adopted), slice_by="nullif(id DIV 10, 2)")
-    table.append(spark.range(30))
-    before = set(table.parts)
+    table.append(spark.range(30, numPartitions=6))
     assert len(table.parts_sharing_slices(spark.range(15, 25))) == 3
-    table.rewrite(lambda rows: rows.where("id NOT IN (15, 100)"), lambda rows: rows.where("id IN (15, 100)"))
-    assert (len(before), len(before & set(table.parts))) == (4, 2)
-    assert_rows(table.read(), [(number,) for number in [*range(15), *range(16, 30), 101]])
+    for doomed, files_hit in [("id IN (15, 100)", 2), ("id IN (14, 16, 102)", 3), ("id < 0", 0)]:
+        before = set(table.read().inputFiles())
+        table.rewrite(lambda rows: rows.where(f"NOT {doomed}"), lambda rows: rows.where(doomed))
+        assert len(before - set(table.read().inputFiles())) == files_hit
+    assert_rows(table.read(), [(number,) for number in [*range(14), *range(17, 30), 101]])
     assert sorted(adopted.iterdir()) == files
 
 
+def test_only_own_folders_can_be_removed(warehouse, tmp_path):
+    with pytest.raises(KeyError):
+        warehouse.files.discard(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_second_writer_fails_instead_of_overwriting(spark, warehouse):
     table = warehouse.table("t").ensure("id bigint")
     with pytest.raises(FileExistsError), table.change() as change:

@@ -22,7 +22,8 @@ SAMPLES = [
 
 def damaged(text, chance):
     place = chance.randrange(len(text) + 1)
-    return text[:place] + chance.choice(["", " ", "0", "9", "-", ".", "=", "}", "e"]) + text[place + chance.randrange(2) :]
+    inserted = chance.choice(["", " ", "0", "9", "-", ".", "=", "}", "e"])
+    return text[:place] + inserted + text[place + chance.randrange(2) :]
 
 
 @pytest.fixture(scope="module")

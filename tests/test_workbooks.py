@@ -30,8 +30,10 @@ def header(*names):
 
 def test_odd_cells_are_null_and_odd_workbooks_are_reported(spark, tmp_path, warehouse, work_dir):
     top = header("memo", "extra", "account_id", "posted_at", "amount", "is_final", "doc_no")
-    fitting = '<c t="s"><v>0</v></c><c r="C5"><v>1E2</v></c><c><v>1.50000579</v></c><c><v>-5E-5</v></c><c t="b"><v>1</v></c>'
-    misfits = '<c><v>7</v></c><c/><c><v>1.5</v></c><c><v>9E9</v></c><c><v>1E15</v></c><c><v>1</v></c><c t="e"><v>#</v></c>'
+    fitting = '<c t="s"><v>0</v></c><c r="C5"><v>1E2</v></c><c><v>1.50000579</v></c><c><v>-5E-5</v></c>'
+    fitting += '<c t="b"><v>1</v></c>'
+    misfits = "<c><v>7</v></c><c/><c><v>1.5</v></c><c><v>9E9</v></c><c><v>1E15</v></c><c><v>1</v></c>"
+    misfits += '<c t="e"><v>#</v></c>'
     # Made up for the test: one usable workbook, and four that are not.
     books = {
         "good": workbook(f'{top}<row r="3"><c/></row><row r="5">{fitting}</row><row>{misfits}</row>'),
@@ -58,7 +60,8 @@ def test_large_groups_continue_in_further_books_and_read_back(spark, tmp_path):
     memos = [" a\r\n\tb ", "<&>'\"", "bell\x07", "_x0041_", "📦", "", None]
     moment = datetime(2024, 3, 10, 2, 30, 1)
     rows = [(key, None if key == 3 else "a/b", memo, moment, key % 2 == 0, key / 3) for key, memo in enumerate(memos)]
-    frame = spark.createDataFrame(rows, "id int, team string, memo string, at timestamp_ntz, even boolean, third double")
+    schema = "id int, team string, memo string, at timestamp_ntz, even boolean, third double"
+    frame = spark.createDataFrame(rows, schema)
     manifest = write_workbooks(frame, str(tmp_path), "A & B", frame.columns, "id", "team", rows_per_book=4)
     assert_rows(manifest.drop("file_path"), [("a/b", 1, 4, 0, 4), ("a/b", 2, 2, 5, 6), (None, 1, 1, 3, 3)])
     assert_rows(read_sheets(read_files(spark, str(tmp_path)), "A & B", frame.schema).select(frame.columns), rows)

@@ -15,7 +15,8 @@ from tests.helpers import assert_rows
 
 ENTITY = """<?xml version="1.0"?><entry><!-- <d:Old m:null="true"> --><Content><m:properties><d:No/></m:properties>
 </Content><content><m:properties><d:Old>kept</d:Old><d:A m:type='Edm.Int32' >1</d:A><d:a m:NULL="true"> </d:a>
-<d:B m:null="TRUE" m:type = "Edm.Guid"/><d:C m:type="Edm.Decimal">x<!--c-->&amp;lt;&#13;\r\n<![CDATA[<d:C>&</d:C>]]></d:C>
+<d:B m:null="TRUE" m:type = "Edm.Guid"/>
+<d:C m:type="Edm.Decimal">x<!--c-->&amp;lt;&#13;\r\n<![CDATA[<d:C>&</d:C>]]></d:C>
 <d:Größe></d:Größe><d:A m:null="false">2</d:A></m:properties></content><d:Outside>3</d:Outside></entry>"""
 
 DEFINITION = """<Definition><Process><!-- <Step ID="5"/> --><Step id="1" ID=" 20 " NAME="n" Name="a name='x' &gt; b"/>
@@ -33,10 +34,11 @@ def variants(text):
 
     def damaged():
         place = chance.randrange(start + 1, len(text))
-        return text[:place] + chance.choice(["", "", " ", "<", ">", "&", '"', "/", "X"]) + text[place + chance.randrange(2) :]
+        inserted = chance.choice(["", "", " ", "<", ">", "&", '"', "/", "X"])
+        return text[:place] + inserted + text[place + chance.randrange(2) :]
 
     recased = [text[:at] + text[at].swapcase() + text[at + 1 :] for at in range(start, len(text))]
-    ends = [text + "\n<!-- end -->", text + "junk", text + text, text[:-1], text[: len(text) // 2], "", "<other/>", None]
+    ends = [text + "\n<!-- end -->", text + "junk", text * 2, text[:-1], text[: len(text) // 2], "", "<other/>", None]
     return list(enumerate([text, *ends, *recased, *(damaged() for _ in range(1500))]))
 
 
