@@ -43,8 +43,8 @@ def format_chain(chain: Column) -> Column:
     return F.concat_ws("", F.lit("<Request>"), F.transform(chain, process), F.lit("</Request>"))
 
 
-def listed_steps(chain: Column) -> Column:
-    """The chain flattened to ``array<struct<process_id, usage_type, step_id>>``."""
+def listed_steps(option: Column) -> Column:
+    """An option flattened to ``array<struct<process_id, usage_type, step_id>>``. One without ids is not parsed."""
 
     def of_entry(entry: Column) -> Column:
         def of_list(steps: Column) -> Column:
@@ -53,7 +53,7 @@ def listed_steps(chain: Column) -> Column:
 
         return flat_map(entry["lists"], of_list)
 
-    return flat_map(chain, of_entry)
+    return flat_map(parse_chain(F.when(option.contains("<StepID"), option)), of_entry)
 
 
 def lets_through(listed: Column, step_id: Column) -> Column:

@@ -45,8 +45,7 @@ def reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
         task.screen(conform_records(Inputs(spark, data_dir).feed_records(), ledger_schema()).select(FAULT, ORIGIN))
         rejects = warehouse.rejects().where(F.col("queue_id") == run.queue_id)
         with warehouse.export("rejects").change() as change:
-            change.added.append(change.new_folder(f"run {run.queue_id}"))
-            write_reject_files(rejects.withColumn("flow", F.col("source")), change.added[0])
+            write_reject_files(rejects.withColumn("flow", F.col("source")), change.new_part(f"run {run.queue_id}"))
     return rejects.selectExpr("source AS file_name", "raw_text AS raw_line", "reason", "error_column", "error_count")
 
 

@@ -50,10 +50,10 @@ def _with_file_path() -> StructType:
 
 
 def load_feed_folder(spark: SparkSession, feed_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Refresh a typed table from a folder of comma-separated files, quarantining the records that do not fit."""
+    """Refresh a typed table from a tree of comma-separated files, quarantining the records that do not fit."""
     warehouse = Warehouse(spark, work_dir)
     target = warehouse.table("entries").ensure(ledger_schema())
-    run_tasks(warehouse, "Feed", Flow("Load", FileSource(feed_dir), TableTarget("entries"), REPLACE))
+    run_tasks(warehouse, "Feed", Flow("Load", FileSource(feed_dir, recursive=True), TableTarget("entries"), REPLACE))
     return target.read().withColumn("seal", hex_text(F.col("seal"))).withColumnRenamed("seal", "seal_hex")
 
 
@@ -63,7 +63,7 @@ def reload_period(
     """Replace one month (yyyyMM) of the ledger with the records of the files that are named for it."""
     warehouse = Warehouse(spark, work_dir)
     ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger", ledger_schema())
-    source = FileSource(feed_dir, "*_@[Period]_*.csv")
+    source = FileSource(feed_dir, "*_@[Period]_*.csv", recursive=True)
     reload = Flow("Reload", source, TableTarget("ledger"), LoadRules("Delete", IN_PERIOD))
     run_tasks(warehouse, "Month", reload, variables={"Period": period})
     return ledger.read().select(*LEDGER_SUMMARY, "file_name")

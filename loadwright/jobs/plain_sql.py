@@ -9,7 +9,8 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_SHARED = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*.sql"))}
+_SHARED_FOLDER = Path(__file__).with_name("shared_sql")
+_SHARED = {path.stem: path.read_text(encoding="utf-8") for path in sorted(_SHARED_FOLDER.glob("*.sql"))}
 
 
 def sql_file(job: Callable) -> Path:
@@ -17,7 +18,7 @@ def sql_file(job: Callable) -> Path:
 
 
 def plain_sql(job: Callable) -> str:
-    """The statement in the file beside a job, preceded by the shared subqueries of this package that it names."""
+    """The statement in the file beside a job, preceded by the shared subqueries that it names."""
     statement = sql_file(job).read_text(encoding="utf-8")
     shared = ",\n".join(f"{name} AS (\n{_SHARED[name]})" for name in dict.fromkeys(_needed(statement)))
     return f"WITH {shared}\nSELECT * FROM (\n{statement})" if shared else statement

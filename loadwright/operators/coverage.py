@@ -16,7 +16,7 @@ from loadwright.operators.joins import lookup_join
 
 def shred_options(requests: DataFrame) -> DataFrame:
     """One row per step id listed in a run's option, under whichever process."""
-    entries = F.posexplode(listed_steps(parse_chain(F.col("process_option")))).alias("index", "entry")
+    entries = F.posexplode(listed_steps(F.col("process_option"))).alias("index", "entry")
     return (
         requests.where(F.isnotnull("process_option"))
         .select("queue_id", entries)
@@ -43,7 +43,7 @@ def with_successor(requests: DataFrame) -> DataFrame:
 
 def with_allowed_steps(requests: DataFrame, definitions: DataFrame) -> DataFrame:
     """The runs whose start step exists, with its stage as type_id and the steps that the option lets through."""
-    listed = listed_steps(parse_chain(F.col("process_option")))
+    listed = listed_steps(F.col("process_option"))
     start_step = F.get(F.filter("steps", lambda step: step["step_id"] == F.col("start_step_id")), 0)
     return (
         lookup_join(requests, step_lists(definitions), ["process_id"])

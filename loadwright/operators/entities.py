@@ -26,8 +26,7 @@ def decode_entities(entities: DataFrame) -> DataFrame:
     if "properties" in entities.columns:
         properties = F.coalesce("properties", properties)
     return (
-        spread(entities, *ENTITY_KEY)
-        .dropDuplicates(ENTITY_KEY)
+        spread(entities.dropDuplicates(ENTITY_KEY))
         .withColumn("properties", once(properties))
         .select(
             *ENTITY_KEY,

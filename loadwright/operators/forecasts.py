@@ -11,6 +11,8 @@ from loadwright.operators.tasks import TASK, measure_tasks
 
 # Size classes are half a unit of ln(1 + rows) wide, so this many cover every bigint.
 SIZE_CLASSES = 90
+# The most that each example can move its task off the curve, in ln(1 + seconds).
+OFFSET_PER_EXAMPLE = 3.0
 
 
 def timed_tasks(log: DataFrame) -> DataFrame:
@@ -34,10 +36,10 @@ def predict_durations(past: DataFrame, tasks: DataFrame) -> DataFrame:
     curve, lower = F.expr(f"array({', '.join(f'{knot:.6f}D' for knot in knots)})"), size.cast("int")
     by_size = F.get(curve, lower) * (lower + 1 - size) + F.get(curve, lower + 1) * (size - lower)
 
-    weight = F.count("*") / (F.count("*") + 0.5)
-    offsets = past.groupBy("process_step").agg(
-        (F.percentile_approx(observed - by_size, 0.5, 1000) * weight).alias("offset")
-    )
+    examples = F.count("*")
+    median = F.percentile_approx(observed - by_size, 0.5, 1000)
+    believed = F.least(F.abs(median), examples * OFFSET_PER_EXAMPLE) * examples / (examples + 0.25)
+    offsets = past.groupBy("process_step").agg((F.signum(median) * believed).alias("offset"))
     predicted = F.expm1(F.greatest(by_size + F.zeroifnull("offset"), F.lit(0.0)))
     with_offsets = lookup_join(tasks, offsets, ["process_step"], "left")
     return with_offsets.withColumn("predicted_seconds", predicted).drop("offset")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.times import time_literal
 from loadwright.operators.joins import lookup_join
+from loadwright.operators.sizing import fits_broadcast
 from loadwright.storage.scratch import materialize, materialize_measured
 
 
@@ -54,7 +55,7 @@ def _newly_reached(paths: DataFrame, reached: DataFrame) -> tuple[DataFrame, int
     return materialize_measured(nearest.join(reached, ["start", "node"], "left_anti"), F.max("hops"))
 
 
-def trace_roots(parents: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
+def trace_roots(parents: DataFrame) -> DataFrame:
     """Add root and depth to the (node, parent) rows of a forest.
 
     Every node jumps along its ancestors' pointers, so the number of passes is logarithmic in the depth.
@@ -63,8 +64,9 @@ def trace_roots(parents: DataFrame, jumps_per_pass: int = 3) -> DataFrame:
     moved = True
     while moved:
         above = pointers.selectExpr("node AS root", "root AS higher", "depth AS rise")
-        for _ in range(jumps_per_pass):
-            pointers = pointers.join(above, "root", "left").selectExpr(
+        # Jumps against a broadcast cost no shuffle, so a pass makes several.
+        for _ in range(3 if fits_broadcast(above) else 1):
+            pointers = lookup_join(pointers, above, ["root"], "left").selectExpr(
                 "node",
                 "parent",
                 "coalesce(higher, root) AS root",

@@ -19,7 +19,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Before heavy parsing, repartition input that would leave most cores idle. Larger input is not shuffled.
 
     The number of tasks grows with the root of the size, so a large cluster does not write dust for small input.
@@ -28,4 +28,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     tasks = min(cores, isqrt(size // TASK_OVERHEAD_BYTES))
     if tasks <= 1 or 4 * size >= cores * ROW_GROUP_BYTES or 2 * len(rows.inputFiles()) > cores:
         return rows
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(tasks)

@@ -68,8 +68,8 @@ class Journal:
 
     def close(self) -> None:
         with self._log.change() as change:
-            change.added.append(change.new_folder(f"run {self.queue_id}"))
-            self._write(f"{change.added[0]}/events.parquet", sorted(self._events))
+            part = change.new_part(f"run {self.queue_id}")
+            self._write(f"{part}/events.parquet", sorted(self._events))
         self._files.discard(self._own_folder)
 
     def _write(self, path: str, log_ids: list[int]) -> None:

@@ -98,10 +98,11 @@ class FileSource:
     root: str
     pattern: str = "*"
     dialect: Dialect = Dialect()
+    recursive: bool = False
 
     def read(self, run: Run, schema: T.StructType | None) -> DataFrame:
         pattern = fill_template(self.pattern, run.variables)
-        records = read_records(run.warehouse.spark, self.root, pattern, self.dialect)
+        records = read_records(run.warehouse.spark, self.root, pattern, self.dialect, recursive=self.recursive)
         return bind_fields(records, _borrowed(schema), self.dialect.separator)
 
 

@@ -65,6 +65,7 @@ def run_request(
     """Execute the steps that a stored request covers, and store its final status.
 
     The request's period is available to the definition as the variables Year, Month and Period (yyyyMM).
+    The run stops if its stored status is set to Stopped meanwhile.
     """
     wanted = where_given(requests.read(), queue_id=queue_id)
     request = wanted.join(where_given(definitions, doc_type=DocType.PROCESS), "process_id").first()
@@ -80,6 +81,7 @@ def run_request(
     status = Status.FAILED
     try:
         process = read_process(request.xml_body, connections).starting_at(request.start_step_id).only(step_ids)
+        run_options.setdefault("should_stop", _stop_check(requests, queue_id))
         run = process.run(warehouse, period, queue_id=queue_id, **run_options)
         status = run.status
         return run
@@ -87,6 +89,22 @@ def run_request(
         set_status(requests, queue_id, status)
 
 
+def _stop_check(requests: Table, queue_id: int) -> Callable[[Run], bool]:
+    """The requests are read again only after they have changed."""
+    checked_parts = requests.parts
+
+    def is_stopped(_: Run) -> bool:
+        nonlocal checked_parts
+        if (parts := requests.parts) == checked_parts:
+            return False
+        if where_given(requests.read(parts), queue_id=queue_id, request_status=Status.STOPPED).isEmpty():
+            checked_parts = parts
+            return False
+        return True
+
+    return is_stopped
+
+
 def set_status(requests: Table, queue_id: int, status: Status) -> None:
     is_run = F.col("queue_id") == queue_id
     requests.rewrite(

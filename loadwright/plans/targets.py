@@ -1,12 +1,11 @@
 """Where a flow writes to. Every target publishes a load whole or not at all."""
 
 from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import StructType
 
 from loadwright import control_tables
 from loadwright.functions.delimited import Dialect
@@ -41,12 +40,11 @@ def _count_all_loaded(task: Task, loaded_rows: int) -> None:
 
 
 def _arrival_order(rows: DataFrame, order_by: Sequence[str]) -> Column:
-    """The given columns, else the place in the source, else the row's values: an order that a rerun repeats."""
+    """The given columns, or else the order of reading. That has to be stored before anything is sorted by it."""
     if order_by:
         return F.struct(*map(named, order_by))
-    if ORIGIN in rows.columns:
-        return F.struct(f"{ORIGIN}.source", f"{ORIGIN}.line_no")
-    return F.struct(*(named(item.name) for item in rows.schema if isinstance(item.dataType, AtomicType)))
+    place_in_source = [f"{ORIGIN}.source", f"{ORIGIN}.line_no"] if ORIGIN in rows.columns else []
+    return F.struct(*place_in_source, F.monotonically_increasing_id())
 
 
 @dataclass(frozen=True)
@@ -110,8 +108,7 @@ class FileTarget(Target):
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
         with task.run.warehouse.export(fill_template(self.name, task.run.variables)).change() as change:
             change.clear()
-            change.added.append(change.new_folder())
-            _count_all_loaded(task, write_delimited(_fitting(task, rows), change.added[0], self.dialect))
+            _count_all_loaded(task, write_delimited(_fitting(task, rows), change.new_part(), self.dialect))
             task.run.check_stop()
 
 
@@ -135,8 +132,7 @@ class WorkbookTarget(Target):
         layout = (self.sheet, columns, self.order_by or columns[0], self.group_by, self.rows_per_book)
         with warehouse.export(self.name).change() as change:
             change.clear()
-            change.added.append(change.new_folder())
-            manifest = write_workbooks(rows, change.added[0], *layout)
+            manifest = write_workbooks(rows, change.new_part(), *layout)
             _count_all_loaded(task, manifest.agg(F.sum("row_count")).first()[0] or 0)
             task.run.check_stop()
             warehouse.table(f"{self.name}_manifest").replace(manifest)
@@ -154,9 +150,12 @@ class DatabaseTarget(Target):
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
         rows = _fitting(task, conform(rows, self.schema(task.run), rules.allow_truncate))
-        doomed = inline_variables(rules.delete_filter, task.run.variables) if rules.deletes_slice else "1 = 1"
-        with nullcontext() if rules.appends else rules.clearing(task):
-            _count_all_loaded(task, write_database(rows, self.database, self.table, None if rules.appends else doomed))
+        if rules.appends:
+            _count_all_loaded(task, write_database(rows, self.database, self.table))
+            return
+        to_delete = inline_variables(rules.delete_filter, task.run.variables) if rules.deletes_slice else "1 = 1"
+        with rules.clearing(task):
+            _count_all_loaded(task, write_database(rows, self.database, self.table, to_delete))
 
 
 @dataclass(frozen=True)
@@ -213,7 +212,8 @@ class ListTarget(Target):
             *ids,
             *marker_columns(rows),
         )
-        batch = _fitting(task, conform(encoded, as_schema("item_id bigint")))
+        encoded = conform(encoded, as_schema("item_id bigint"))
+        batch = _fitting(task, encoded) if self.order_by else task.screen(encoded).fitting()
         if self.deletes:
             merges.delete_items(task, items, batch)
         elif ids:

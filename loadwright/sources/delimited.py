@@ -24,14 +24,19 @@ MOST_BROADCAST_SPLITS = 4_000_000
 
 
 def read_records(
-    spark: SparkSession, root: str, pattern: str, dialect: Dialect, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    root: str,
+    pattern: str,
+    dialect: Dialect,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    recursive: bool = False,
 ) -> DataFrame:
     """The records of the files below ``root`` that match a pattern such as ``east/*.txt``.
 
     line_no rises through a file. It is the exact line unless quoted fields before it held record ends. As usual
     in Spark, names that start with a dot or an underscore are taken for markers and passed over.
     """
-    files = list_files(spark, root, pattern)
+    files = list_files(spark, root, pattern, recursive)
     by_line = (F.col("length") > whole_file_bytes) | F.col("path").rlike(COMPRESSED)
     text = without_byte_order_mark(decode_bytes(F.col("content"), dialect.encoding))
     small = files.where(F.col("length") <= whole_file_bytes).where(~by_line)
@@ -60,27 +65,29 @@ def _paths_by_encoding(system: FileSystem, paths: list[str], encoding: str) -> d
     return groups
 
 
+def _split_lines(spark: SparkSession, paths: list[str], record_end: str, encoding: str) -> DataFrame:
+    """Lines with their file's url, their split, and a place that counts through each task."""
+    # The text reader encodes its separator. As Latin-1, any bytes get through that unchanged.
+    end_bytes = record_end.encode(encoding).decode("latin-1")
+    text = spark.read.option("encoding", "ISO-8859-1").text(list(map(escape_glob, paths)), lineSep=end_bytes)
+    lines = text.selectExpr("_metadata.file_path AS url", "_metadata.file_block_start AS split_start", "binary(value)")
+    # Spark cuts files anew for each query, by the number of executors it then has. This keeps one cut for good.
+    pinned = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+    return pinned.select(
+        "url",
+        "split_start",
+        F.xxhash64("url", "split_start").alias("split"),
+        F.spark_partition_id().alias("task"),
+        F.monotonically_increasing_id().alias("place"),
+        decode_bytes(F.col("value"), encoding).alias("text"),
+    )
+
+
 def _numbered_lines(spark: SparkSession, root: str, paths: list[str], dialect: Dialect) -> DataFrame:
     """Number lines by counting those of every split first. The text is read twice, but never shuffled."""
     system = FileSystem(spark, root)
-    url = F.regexp_replace("_metadata.file_path", "^file:///", "file:/")
-    path = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-
-    def scan(encoding: str, group: list[str]) -> DataFrame:
-        end_bytes = dialect.record_end.encode(encoding).decode("latin-1")
-        reader = spark.read.option("encoding", "ISO-8859-1")
-        return reader.text(list(map(escape_glob, group)), lineSep=end_bytes).select(
-            F.col("_metadata.file_path").alias("url"),
-            relative_path(path, system.qualified(root)).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            F.spark_partition_id().alias("task"),
-            F.monotonically_increasing_id().alias("place"),
-            decode_bytes(F.col("value").cast("binary"), encoding).alias("raw_line"),
-        )
-
-    groups = _paths_by_encoding(system, paths, dialect.encoding)
-    lines = reduce(DataFrame.union, (scan(encoding, group) for encoding, group in groups.items()))
+    groups = _paths_by_encoding(system, paths, dialect.encoding).items()
+    lines = reduce(DataFrame.union, (_split_lines(spark, group, dialect.record_end, name) for name, group in groups))
     lines_before = F.sum("lines").over(Window.partitionBy("url").orderBy("split_start")) - F.col("lines")
     splits, split_count = materialize_measured(
         lines.groupBy("url", "split_start", "split", "task")
@@ -89,10 +96,14 @@ def _numbered_lines(spark: SparkSession, root: str, paths: list[str], dialect: D
         F.count("*"),
     )
     splits = F.broadcast(splits) if split_count <= MOST_BROADCAST_SPLITS else splits
-    line_no = F.col("place") + F.coalesce("shift", F.raise_error("the files were split differently on second reading"))
-    raw_line = F.when(F.col("line_no") == 1, without_byte_order_mark(F.col("raw_line"))).otherwise(F.col("raw_line"))
-    numbered = lines.join(splits, ["split", "task"], "left").withColumn("line_no", line_no)
-    return numbered.select("file_path", "split_start", "line_no", raw_line.alias("raw_line"))
+    path = F.url_decode(F.replace(F.regexp_replace("url", "^file:///", "file:/"), F.lit("+"), F.lit("%2B")))
+    line_no, text = F.col("place") + F.col("shift"), F.col("text")
+    return lines.join(splits, ["split", "task"]).select(
+        relative_path(path, system.qualified(root)).alias("file_path"),
+        "split_start",
+        line_no.alias("line_no"),
+        F.when(line_no == 1, without_byte_order_mark(text)).otherwise(text).alias("raw_line"),
+    )
 
 
 def _quote_state(rows: DataFrame, so_far: WindowSpec) -> DataFrame:

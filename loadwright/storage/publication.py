@@ -32,6 +32,11 @@ class Change:
         self._own_folders.append(self.publication.files.new_folder(f"{self.publication.path}/data", label))
         return self._own_folders[-1]
 
+    def new_part(self, label: str = "part") -> str:
+        """A new folder that is published with whatever has been written to it."""
+        self.added.append(self.new_folder(label))
+        return self.added[-1]
+
     def take(self, folder: str, label: str) -> None:
         """Move files that this run wrote elsewhere into the publication, as a new part."""
         part = f"{self.publication.path}/data/{unique_name(label)}"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright.errors import LoadError
+from loadwright.errors import LoadError, SchemaError
 from loadwright.operators.sizing import estimated_bytes
 from loadwright.schema import as_schema, named
 from loadwright.storage.files import FileSystem, read_parquet
@@ -69,9 +69,12 @@ class Table(Publication):
 
     def stage(self, change: Change, rows: DataFrame) -> int:
         """Write rows for a pending change and count them. The first rows of a new table set its schema."""
-        names = StructType.fromJson(change.properties.setdefault("schema", rows.schema.jsonValue())).names
+        schema = StructType.fromJson(change.properties.setdefault("schema", rows.schema.toNullable().jsonValue()))
+        rows = rows.select(*map(named, schema.names))
+        if rows.schema.simpleString() != schema.simpleString():
+            raise SchemaError(f"the table holds {schema.simpleString()}, not {rows.schema.simpleString()}")
         folder, counted = change.new_folder(), Observation()
-        rows = rows.select(*map(named, names)).observe(counted, F.count("*").alias("rows"))
+        rows = rows.observe(counted, F.count("*").alias("rows"))
         if slice_by := change.properties.get("slice_by"):
             rows.withColumn(SLICE, F.expr(slice_by)).write.partitionBy(SLICE).parquet(folder)
         else:
@@ -105,7 +108,7 @@ class Table(Publication):
         A small table gives all of its parts, as rewriting it costs less than the search and also compacts it.
         """
         rows = self.read()
-        if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+        if not self.parts or estimated_bytes(rows) <= SMALL_TABLE_BYTES:
             return self.parts
         found = select(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct().collect()
         return [re.sub("^file:///", "file:/", unquote(row[0])) for row in found]

@@ -7,10 +7,10 @@ from loadwright import Warehouse, build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone has daylight saving, so that any dependence on it shows."""
+    """The session's zone has daylight saving, so that any dependence on it shows. Tasks get two attempts."""
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "*",
+        "*, 2",
         {
             "spark.checkpoint.dir": str(folder / "scratch"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),

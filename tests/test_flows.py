@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
@@ -77,6 +78,18 @@ def test_a_failed_load_is_logged_and_leaves_the_target_unchanged(warehouse, tabl
     assert warehouse.rejects().count() == rules.abort_on_rejects
 
 
+def test_tasks_that_die_halfway_neither_double_rows_nor_counts(spark, warehouse, table):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(900).selectExpr("int(id)", "repeat('x', int(id % 3) + 1) AS code")
+    run_tasks(warehouse, "P", Flow("F", FrameSource(rows.mapInArrow(dying_once, rows.schema)), TableTarget("t")))
+    assert events_of(warehouse)[1:3] == [("F", 1, 900), ("F", 4, 600)]
+    assert (table.read().count(), warehouse.rejects().count()) == (600 + len(STORED), 300)
+
+
 def test_file_rejects_keep_their_place_text_and_first_reason(warehouse, tmp_path):
     schema = [column("id", "unsigned tinyint"), column("code", "nvarchar", width=2, default="--")]
     target = warehouse.table("t").ensure(StructType([*schema, column("FileName", "string")]))
@@ -103,7 +116,8 @@ def test_identity_ignores_incoming_values_and_restarts_on_truncate(warehouse):
     load(warehouse, "SELECT 'c' AS code")
     assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "c")])
     load(warehouse, "SELECT 'd' AS code", REPLACE)
-    assert_rows(table.read(), [(1, "d")])
+    run_tasks(warehouse, "P", lw.Statement("S", "INSERT INTO t VALUES ('z'), ('e')"))
+    assert_rows(table.read(), [(1, "d"), (2, "z"), (3, "e")])
 
 
 @pytest.mark.usefixtures("large_scale")

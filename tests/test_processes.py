@@ -8,6 +8,7 @@ import loadwright as lw
 from loadwright import Process, Run, Stage, Status, Step, TaskSet, control_tables
 from loadwright.jobs.processes.runs import restart_after_stop
 from loadwright.operators.tasks import load_status
+from loadwright.plans.stored_process import set_status
 from tests.helpers import assert_rows, events_of, frame_of
 
 DEFINITION = """
@@ -93,6 +94,15 @@ def test_an_error_marks_the_request_failed_and_a_retry_logs_after_it(warehouse,
     assert events_of(warehouse, "queue_id", "log_id") == [(4, log_id) for log_id in range(1, 9)]
 
 
+def test_a_run_stops_when_its_stored_request_does(spark, warehouse, definitions, requests):
+    elsewhere = lw.Warehouse(spark, warehouse.root).table("run_requests")
+    warehouse.routines["halt"] = lambda _: set_status(elsewhere, 4, Status.STOPPED)
+    two_tasks = F.replace("xml_body", F.lit('"fails"'), F.lit('"CALL halt"/><SQLTask Name="U" SQLStatement="fails"'))
+    run = lw.run_request(warehouse, requests, definitions.withColumn("xml_body", two_tasks), 4)
+    assert (run.status, [task.name for task in run.tasks]) == (Status.STOPPED, ["Later_S_T"])
+    assert_rows(requests.read().select("queue_id", "request_status"), [(3, 0), (4, 3)])
+
+
 def test_steps_are_selected_by_stage_and_start():
     steps = [Step(30, "c", []), Step(10, "a", []), Step(25, "w", [], Stage.WAREHOUSE), Step(20, "b", [])]
     process = Process("P", steps)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from loadwright import LoadError, MissingTableError, Warehouse
+from loadwright import LoadError, MissingTableError, SchemaError, Warehouse
 from loadwright.storage.scratch import materialize, scratch_root
 from tests.helpers import assert_rows
 
@@ -47,6 +47,11 @@ def test_a_rewrite_touches_only_the_files_that_hold_affected_rows(spark, warehou
     assert sorted(adopted.iterdir()) == files
 
 
+def test_rows_of_another_type_are_refused(spark, warehouse):
+    with pytest.raises(SchemaError, match="id:bigint"):
+        warehouse.table("t").ensure("id int").append(spark.range(1))
+
+
 def test_only_own_folders_can_be_removed(warehouse, tmp_path):
     with pytest.raises(KeyError):
         warehouse.files.discard(str(tmp_path))
