@@ -6,6 +6,7 @@ Spark's CSV reader repairs records that break these rules, skips records of whit
 breaks inside values, so the rules are spelled out here as patterns.
 """
 
+import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -45,6 +46,11 @@ class Dialect:
                 raise ValueError(f"{text!r} cannot be a {name}")
             object.__setattr__(self, name, text)
 
+    @property
+    def is_splittable(self) -> bool:
+        """In UTF-16, the bytes of a lone LF or CR can also be the halves of two other characters."""
+        return len(self.record_end) > 1 or not codecs.lookup(self.encoding).name.startswith("utf-16")
+
 
 def _text_before(*stops: str) -> str:
     patterns = [literal_pattern(stop) for stop in stops]

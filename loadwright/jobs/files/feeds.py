@@ -15,7 +15,6 @@ from loadwright.operators.joins import lookup_join
 from loadwright.operators.rejects import FAULT, ORIGIN, fitting_rows, reject_where
 from loadwright.plans.file_flows import load_file_flows
 from loadwright.plans.merges import replace_rows_by_key
-from loadwright.sinks.delimited import write_reject_files
 
 
 def append_load_with_identity(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -43,9 +42,7 @@ def reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
     warehouse = Warehouse(spark, work_dir)
     with Run(warehouse, "Feed") as run, run.task("Check") as task:
         task.screen(conform_records(Inputs(spark, data_dir).feed_records(), ledger_schema()).select(FAULT, ORIGIN))
-        rejects = warehouse.rejects().where(F.col("queue_id") == run.queue_id)
-        with warehouse.export("rejects").change() as change:
-            write_reject_files(rejects.withColumn("flow", F.col("source")), change.new_part(f"run {run.queue_id}"))
+        rejects = warehouse.export_rejects(run.queue_id, flow="source")
     return rejects.selectExpr("source AS file_name", "raw_text AS raw_line", "reason", "error_column", "error_count")
 
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from loadwright import Warehouse, column
 from loadwright.control_tables import ENTITY_STORE
-from loadwright.functions.list_fields import present_fields
 from loadwright.functions.properties import property_texts
 from loadwright.functions.typed import parse_time
 from loadwright.jobs.inputs import Inputs, ledger_schema
 from loadwright.operators.entities import ENTITY_KEY
-from loadwright.operators.list_items import ITEM
+from loadwright.operators.list_items import value_rows
 from loadwright.operators.tasks import STATUS_COLUMNS, TASK
 from loadwright.streaming.ingest import TRACKED_ITEMS, ingest_entities, ingest_feed, mirror_lists
 from loadwright.streaming.monitor import track_hours, track_tasks
@@ -48,8 +47,7 @@ def stream_list_updates(spark: SparkSession, data_dir: str, work_dir: str | None
     inputs = Inputs(spark, data_dir)
     copy = inputs.adopt(Warehouse(spark, work_dir), "list_items", "list_copy", TRACKED_ITEMS)
     mirror_lists(inputs.stream("list_changes"), copy, inputs.read("list_fields")).awaitTermination()
-    fields = F.inline(present_fields(F.col("field_values")))
-    return copy.read().select(*ITEM, fields).toDF(*ITEM, "field_name", "field_value", "change_id")
+    return value_rows(copy.read())
 
 
 def stream_task_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

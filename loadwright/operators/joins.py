@@ -1,19 +1,23 @@
 """A join that holds up when one key has a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from loadwright.operators.sizing import fits_broadcast
 from loadwright.schema import named
 
-ROWS_PER_TASK = 2_000_000
+# Pieces land in partitions by hash, so it takes many small ones for the partitions to come out even.
+PIECES_PER_PARTITION = 16
+LEAST_PIECE_ROWS = 1_000
+MOST_PIECE_ROWS = 2_000_000
+# Any key beyond this many holds less than a ten-thousandth of the rows, and is joined unsplit.
 MOST_HOT_KEYS = 10_000
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of possibly skewed ``rows`` to a lookup with few rows per key.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it, the keys are counted and each hot
@@ -22,25 +26,30 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-
     key_hash = F.xxhash64(*(named(key).cast("string") for key in keys))
-    hot_keys = (
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
-        .where("_ways > 1")
-        .orderBy(F.desc("_ways"))
-        .take(MOST_HOT_KEYS)
-    )
-    if not hot_keys:
+    if not (hot_keys := _hot_keys(rows, key_hash)):
         return rows.join(lookup, keys, how)
-    ways = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_key bigint, _ways bigint"))
+    pieces = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_key bigint, _pieces bigint"))
 
-    def with_ways(side: DataFrame) -> DataFrame:
-        known = side.withColumn("_key", key_hash).join(ways, "_key", "left").drop("_key")
-        return known.withColumn("_ways", F.coalesce("_ways", F.lit(1)))
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        known = side.withColumn("_key", key_hash).join(pieces, "_key", "left").fillna({"_pieces": 1})
+        return known.withColumn("_salt", salt).drop("_key", "_pieces")
 
     # A salt taken from the row's own values sends it to the same place when a task is run again.
     content = F.xxhash64(*(named(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
-    salted = with_ways(rows).withColumn("_salt", F.pmod(content, "_ways")).drop("_ways")
-    repeated = with_ways(lookup).withColumn("_salt", F.expr("explode(sequence(0L, _ways - 1))")).drop("_ways")
+    salted = with_salt(rows, F.pmod(content, "_pieces"))
+    repeated = with_salt(lookup, F.expr("explode(sequence(0L, _pieces - 1))"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
+    """The hash of every key that is larger than a piece, with its number of pieces."""
+    # The rollup's total is its largest count, and so comes first.
+    counts = rows.groupBy(key_hash.alias("key")).count().rollup("key").agg(F.sum("count").alias("size"))
+    largest = counts.where(F.col("size") > LEAST_PIECE_ROWS).orderBy(F.desc("size"), "key").take(MOST_HOT_KEYS + 1)
+    if not largest:
+        return []
+    total, *candidates = largest
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece_rows = min(max(total.size / partitions / PIECES_PER_PARTITION, LEAST_PIECE_ROWS), MOST_PIECE_ROWS)
+    return [(key, ceil(size / piece_rows)) for key, size in candidates if size > piece_rows]

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.arrays import or_empty
 from loadwright.functions.list_fields import default_length, field_kind
 from loadwright.functions.multivalue import MARK
+from loadwright.operators.joins import lookup_join
+from loadwright.operators.numbering import number_rows
 
 FIELD = ["list_name", "field_name"]
 
@@ -71,10 +73,10 @@ def view_fields(fields: DataFrame, include_hidden: bool = False) -> DataFrame:
 
 
 def numbered_view_fields(fields: DataFrame, include_hidden: bool = False) -> DataFrame:
-    """The view's fields after ID, which is always column 1. A window holds the columns of one list only."""
-    in_view_order = Window.partitionBy("list_name").orderBy("view_no", "field_name")
+    """The view's fields after ID, which is always column 1."""
     others = view_fields(fields, include_hidden).where("field_name <> 'ID'")
-    return others.withColumn("column_no", F.row_number().over(in_view_order) + 1)
+    numbered = number_rows(others, ["view_no", "field_name"], "column_no", within=["list_name"])
+    return numbered.withColumn("column_no", F.expr("int(column_no) + 1"))
 
 
 def schema_drift(expected: DataFrame, fields: DataFrame) -> DataFrame:
@@ -86,21 +88,15 @@ def output_names(
     fields: DataFrame, renames: Mapping[str, str] | None = None, include_hidden: bool = False
 ) -> DataFrame:
     """Name view columns by display name; clashing ones become ``Display (Internal)``. ``renames`` win."""
-    clashes = F.count("*").over(Window.partitionBy("list_name", "display_name")) > 1
+    shown, label = view_fields(fields, include_hidden).select(*FIELD, "display_name"), ["list_name", "display_name"]
+    clashes = shown.groupBy(*label).agg(F.count("*").alias("bearers")).where("bearers > 1")
     renamed = [F.when(F.col("field_name") == old, new) for old, new in (renames or {}).items()]
-    told_apart = F.when(clashes, F.format_string("%s (%s)", "display_name", "field_name"))
+    told_apart = F.when(F.isnotnull("bearers"), F.format_string("%s (%s)", "display_name", "field_name"))
     output_name = F.coalesce(*renamed, told_apart, "display_name")
-    return view_fields(fields, include_hidden).select(*FIELD, output_name.alias("output_name"))
+    return lookup_join(shown, clashes, label, "left").select(*FIELD, output_name.alias("output_name"))
 
 
 def writable_fields(fields: DataFrame) -> DataFrame:
-    """One row per list with ``writable``, a map from its writable fields to their kind and culture.
-
-    The map is as long as one list has columns. With it an item or change is checked within its own row.
-    """
-    rule = F.struct(field_kind(F.col("field_type")).alias("kind"), "culture")
-    return (
-        fields.where(~_flag("is_hidden") & ~_flag("is_read_only"))
-        .groupBy("list_name")
-        .agg(F.map_from_entries(F.collect_set(F.struct("field_name", rule))).alias("writable"))
-    )
+    """The fields that are neither hidden nor read-only, with their kind and culture."""
+    writable = fields.where(~_flag("is_hidden") & ~_flag("is_read_only"))
+    return writable.select(*FIELD, field_kind(F.col("field_type")).alias("kind"), "culture")

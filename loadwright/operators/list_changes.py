@@ -7,12 +7,12 @@ once. A failed change gets an error_class and does not stop the others.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.arrays import let, or_empty
+from loadwright.functions.arrays import or_empty
 from loadwright.functions.list_fields import is_folder, is_invalid, item_path, pair, present_fields
 from loadwright.functions.multivalue import MARK
 from loadwright.functions.text import blank_to_null
 from loadwright.operators.joins import lookup_join
-from loadwright.operators.list_catalog import writable_fields
+from loadwright.operators.list_catalog import FIELD, writable_fields
 from loadwright.operators.list_items import ITEM
 from loadwright.operators.numbering import number_rows
 from loadwright.storage.scratch import materialize
@@ -20,25 +20,18 @@ from loadwright.storage.scratch import materialize
 
 def check_writes(changes: DataFrame, fields: DataFrame) -> DataFrame:
     """Reduce field_values to what each change writes, and add the error_class of its lowest invalid field."""
-
-    def rule(field: Column) -> Column:
-        return F.try_element_at("writable", field["name"])
-
-    def problem(field: Column) -> Column:
-        def against(own: Column) -> Column:
-            kind = own["kind"]
-            is_bad = (kind != "text") & is_invalid(field["value"], kind, own["culture"])
-            return F.when(is_bad, F.struct(field["name"], kind.alias("kind")))
-
-        return let(rule(field), against)
-
+    others = [name for name in changes.columns if name != "field_values"]
     sent = present_fields(F.when(F.col("change_kind") == "modify", F.col("field_values")))
-    lowest_problem = F.array_min(F.transform("field_values", problem))
+    values = changes.select(*others, F.inline_outer(sent).alias("field_name", "value"))
+    name, value, kind = F.col("field_name"), F.col("value"), F.col("kind")
+    lowest_invalid = F.min(F.when(is_invalid(value, kind, F.col("culture")), F.struct(name, kind)))
     return (
-        lookup_join(changes, writable_fields(fields), ["list_name"], "left")
-        .withColumn("field_values", F.filter(sent, lambda field: F.isnotnull(rule(field))))
-        .withColumn("error_class", F.concat(F.lit("invalid_"), lowest_problem["kind"]))
-        .drop("writable")
+        lookup_join(values, writable_fields(fields), FIELD, "left")
+        .groupBy(*others)
+        .agg(
+            F.sort_array(F.collect_set(F.when(F.isnotnull(kind), pair(name, value)))).alias("field_values"),
+            F.concat(F.lit("invalid_"), lowest_invalid["kind"]).alias("error_class"),
+        )
     )
 
 
@@ -52,6 +45,7 @@ def judge_changes(changes: DataFrame, items: DataFrame, fields: DataFrame) -> Da
         .agg(F.bool_or(F.isnull("change_id")).alias("is_stored"), F.min("change_id").alias("deleted_by"))
     )
     acting = changes.where("change_kind = 'modify' OR (change_kind = 'delete' AND item_id IS NOT NULL)")
+    acting = acting.select("change_id", "change_kind", *ITEM, "field_values")
     is_missing = F.expr("item_id IS NOT NULL AND (is_stored IS NOT TRUE OR deleted_by < change_id)")
     return (
         check_writes(lookup_join(acting, lifetimes, ITEM, "left"), fields)

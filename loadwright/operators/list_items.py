@@ -65,11 +65,20 @@ def _cells(items: DataFrame, fields: DataFrame) -> DataFrame:
     return cells.withColumn("text", blank_to_null(F.col("text"))).drop("texts")
 
 
+def value_rows(items: DataFrame) -> DataFrame:
+    """One row per item and present field, with field_name and field_value."""
+    values = items.select(*ITEM, F.inline(present_fields(F.col("field_values"))))
+    return values.withColumnsRenamed({"name": "field_name", "value": "field_value"})
+
+
+def _id_rows(items: DataFrame) -> DataFrame:
+    return items.selectExpr(*ITEM, "'ID' AS field_name", "string(item_id) AS field_value")
+
+
 def _filled_cells(items: DataFrame, fields: DataFrame) -> DataFrame:
-    """The non-blank values of the given fields."""
-    values = items.select(*ITEM, F.inline(present_fields(F.col("field_values")))).toDF(*ITEM, "field_name", "text")
-    filled = values.where(F.isnotnull(blank_to_null(F.col("text"))))
-    return lookup_join(filled, fields.select(*FIELD), FIELD, "left_semi")
+    """The non-blank values of the given fields, as text."""
+    filled = value_rows(items).withColumn("text", blank_to_null(F.col("field_value"))).drop("field_value")
+    return lookup_join(filled.where(F.isnotnull("text")), fields.select(*FIELD), FIELD, "left_semi")
 
 
 def _encodings() -> dict[str, Column]:
@@ -96,21 +105,16 @@ def project_view(
     if decode_lookups:
         decoded = F.when(F.col("is_lookup"), multivalue.lookup_values(text))
         value = decoded.when(F.col("is_choice"), multivalue.choice_values(text)).otherwise(text)
-    ids = items.selectExpr(*ITEM, "1 AS column_no", "'ID' AS field_name", "string(item_id) AS field_value")
-    return ids.union(_cells(items, columns).select(*ITEM, "column_no", "field_name", value))
+    others = _cells(items, columns).select(*ITEM, "column_no", "field_name", value.alias("field_value"))
+    return others.unionByName(_id_rows(items).withColumn("column_no", F.lit(1)))
 
 
 def project_writable(items: DataFrame, fields: DataFrame) -> DataFrame:
     """One row per value that a list accepts: ID, FsObjType and the writable fields."""
-
-    def is_accepted(field: Column) -> Column:
-        name = field["name"]
-        return (name != "ID") & ((name == "FsObjType") | F.isnotnull(F.try_element_at("writable", name)))
-
-    accepted = F.filter(present_fields(F.col("field_values")), is_accepted)
-    with_id = F.concat(F.array(pair("ID", F.col("item_id").cast("string"))), accepted)
-    with_rules = lookup_join(items, list_catalog.writable_fields(fields), ["list_name"], "left")
-    return with_rules.select(*ITEM, F.inline(with_id)).toDF(*ITEM, "field_name", "field_value")
+    values = lookup_join(value_rows(items), list_catalog.writable_fields(fields), FIELD, "left")
+    accepted = values.where("field_name <> 'ID' AND (kind IS NOT NULL OR field_name = 'FsObjType')")
+    ids = _id_rows(items)
+    return ids.union(accepted.select(ids.columns))
 
 
 def typed_values(items: DataFrame, fields: DataFrame) -> DataFrame:

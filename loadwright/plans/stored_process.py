@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from decimal import Decimal
 from typing import Any
@@ -25,6 +25,7 @@ from loadwright.plans.process import Executable, Process, Step, TaskSet
 from loadwright.plans.run import Run
 from loadwright.plans.statements import Capture, Statement
 from loadwright.plans.warehouse import Warehouse
+from loadwright.sinks.delimited import TAB_SEPARATED
 from loadwright.sources.database import Database
 from loadwright.storage.table import Table
 
@@ -150,21 +151,19 @@ class _DefinitionReader:
 
     def work(self, step: Element) -> Iterator[Executable]:
         yield from self.captures(step)
+        members = {
+            "DataFlowSet": ("DataFlow", self._flow),
+            "TableStorageSet": ("TableStorage", self._keyed_flow),
+            "SQLTaskSet": ("SQLTask", self._statement),
+        }
         for group in step:
-            if group.tag == "DataFlowSet":
-                tasks = [self._flow(group, flow) for flow in group.findall("DataFlow")]
-            elif group.tag == "TableStorageSet":
-                tasks = [self._keyed_flow(group, flow) for flow in group.findall("TableStorage")]
-            elif group.tag == "SQLTaskSet":
-                database = self._database(group, "TargetConnection")
-                tasks = [
-                    Statement(task.get("Name", ""), task.get("SQLStatement", ""), database)
-                    for task in group.findall("SQLTask")
-                ]
-            else:
-                continue
-            yield from self.captures(group)
-            yield TaskSet(group.get("Name", ""), tasks, _is_true(group.get("RunParallel")))
+            if group.tag in members:
+                tag, read_task = members[group.tag]
+                tasks = [read_task(group, task) for task in group.findall(tag)]
+                yield from self.captures(group)
+                yield TaskSet(group.get("Name", ""), tasks, _is_true(group.get("RunParallel")))
+            elif group.tag == "PackageExecution":
+                yield Statement(group.get("Name", ""), f"CALL [{group.get('PackageName')}]")
 
     def captures(self, parent: Element) -> Iterator[Capture]:
         for capture in parent.findall("SetVariables/SetVariable"):
@@ -172,6 +171,9 @@ class _DefinitionReader:
             positions = {result.attrib["VariableName"]: int(result.get("Order", 0)) for result in results}
             yield Capture(capture.attrib["SQLStatement"], positions, self._database(capture, "TargetConnection"))
 
+    def _statement(self, group: Element, task: Element) -> Statement:
+        return Statement(task.get("Name", ""), task.get("SQLStatement", ""), self._database(group, "TargetConnection"))
+
     def _flow(self, group: Element, flow: Element) -> Flow:
         rules = LoadRules(
             group.get("TruncateOrDeleteBeforeInsert", "None"),
@@ -207,7 +209,9 @@ class _DefinitionReader:
             case "SELECTSQL":
                 return sources.QuerySource(name)
             case "FlatFile" | "Folder":
-                return sources.FileSource(self._folder(group), name or "*", _dialect(group, ",", header=False))
+                encoding = "utf-16" if _is_true(group.get("UniCode")) else group.get("Encoding", "utf-8")
+                dialect = _dialect(group, Dialect(header=False, encoding=encoding))
+                return sources.FileSource(self._folder(group), name or "*", dialect)
             case "Excel":
                 pattern, _, sheet = name.rpartition("!")
                 return sources.WorkbookSource(self._folder(group), sheet, pattern or "*.xlsx")
@@ -224,7 +228,7 @@ class _DefinitionReader:
             case "Table":
                 return targets.DatabaseTarget(database, name) if database else targets.TableTarget(name)
             case "FlatFile":
-                return targets.FileTarget(name, _dialect(group, "\t", header=True))
+                return targets.FileTarget(name, _dialect(group, TAB_SEPARATED))
             case "Excel":
                 export, _, sheet = name.rpartition("!")
                 return targets.WorkbookTarget(export or sheet, sheet)
@@ -245,10 +249,10 @@ class _DefinitionReader:
         return folder
 
 
-def _dialect(group: Element, separator: str, header: bool) -> Dialect:
-    return Dialect(
-        group.get("ColumnDelimeter") or separator,
-        group.get("RowDelimeter") or "\r\n",
-        _is_true(group.get("IsColumnNamesInFirstDataRow", str(header))),
-        "utf-16" if _is_true(group.get("UniCode")) else "utf-8",
+def _dialect(group: Element, defaults: Dialect) -> Dialect:
+    return replace(
+        defaults,
+        separator=group.get("ColumnDelimeter") or defaults.separator,
+        record_end=group.get("RowDelimeter") or defaults.record_end,
+        header=_is_true(group.get("IsColumnNamesInFirstDataRow", str(defaults.header))),
     )

@@ -15,6 +15,7 @@ from loadwright.operators.mutations import last_per_key
 from loadwright.operators.rejects import FAULT, ORIGIN
 from loadwright.plans.sql_text import Variables, bind, table_key
 from loadwright.schema import quoted
+from loadwright.sinks.delimited import write_reject_files
 from loadwright.storage.files import FileSystem, read_parquet
 from loadwright.storage.publication import Publication
 from loadwright.storage.scratch import scratch_folder
@@ -128,6 +129,13 @@ class Warehouse:
                 change.take(screened.rejected_folder, label)
                 change.properties |= properties or {}
 
+    def export_rejects(self, queue_id: int, flow: str = "task") -> DataFrame:
+        """Add a run's rejects to the export ``rejects`` as text, in a subfolder per task or source, and return them."""
+        rejects = self.rejects().where(F.col("queue_id") == queue_id)
+        with self.export("rejects").change() as change:
+            write_reject_files(rejects.withColumn("flow", F.col(flow)), change.new_part(f"run {queue_id}"))
+        return rejects
+
     def set_aside(self, rows: DataFrame, task: str) -> DataFrame:
         """Quarantine the marked rows and return the others, stored."""
         screened = self.screen(rows, task)

@@ -37,9 +37,10 @@ def read_records(
     in Spark, names that start with a dot or an underscore are taken for markers and passed over.
     """
     files = list_files(spark, root, pattern, recursive)
-    by_line = (F.col("length") > whole_file_bytes) | F.col("path").rlike(COMPRESSED)
+    is_large = F.col("length") > whole_file_bytes if dialect.is_splittable else F.lit(False)
+    by_line = is_large | F.col("path").rlike(COMPRESSED)
     text = without_byte_order_mark(decode_bytes(F.col("content"), dialect.encoding))
-    small = files.where(F.col("length") <= whole_file_bytes).where(~by_line)
+    small = files.where(~by_line)
     pieces = small.select("file_path", F.posexplode(split_records(text, dialect)).alias("index", "raw_line"))
     records = pieces.selectExpr("file_path", "index + 1L AS line_no", "raw_line")
 

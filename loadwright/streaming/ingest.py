@@ -63,7 +63,8 @@ def mirror_lists(
 
     def stage_batch(batch: DataFrame, change: Change, _: Progress) -> None:
         addressed = batch.where("change_kind IN ('modify', 'delete') AND item_id IS NOT NULL")
-        valid = materialize(check_writes(addressed, fields)).where(F.isnull("error_class"))
+        distinct = addressed.select("change_id", "change_kind", *ITEM, "field_values").dropDuplicates(["change_id"])
+        valid = materialize(check_writes(distinct, fields)).where(F.isnull("error_class"))
         hit = copy.files_holding(lambda rows: rows_with_keys(rows, valid, ITEM))
         copy.restage(change, lambda rows: _apply_changes(rows, valid), hit)
 

@@ -40,14 +40,14 @@ def test_numbers_are_those_of_a_plain_count(skewed, within):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
     lookup = spark.range(60).selectExpr("int(id DIV 2) AS key", "id AS detail")
-    assert_rows(lookup_join(skewed, lookup, ["key"], how, rows_per_task=50), skewed.join(lookup, "key", how).collect())
+    assert_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how).collect())
 
 
 @pytest.mark.usefixtures("large_scale")
 def test_a_salted_join_splits_the_hot_key(skewed):
     sizes = skewed.groupBy("key").count()
     assert largest_task(skewed.join(sizes, "key")) >= 1000
-    assert largest_task(lookup_join(skewed, sizes, ["key"], rows_per_task=50)) < 600
+    assert largest_task(lookup_join(skewed, sizes, ["key"])) < 600
 
 
 def distances(edges, start):

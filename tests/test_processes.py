@@ -39,6 +39,14 @@ DEFINITION = """
         <ColumnMapping><Mapping SourceColumn="pay" TargetColumn="small" TargetType="tinyint"/></ColumnMapping>
       </DataFlow>
     </DataFlowSet>
+    <TableStorageSet Name="Keyed" SourceType="Table">
+      <TableStorage TableName="ById" SourceName="stg.Pay" TargetName="by id" PartitionKey="id" RowKey="team"/>
+    </TableStorageSet>
+    <DataFlowSet Name="Books" SourceType="Table" TargetType="Excel">
+      <DataFlow Name="Pay" SourceName="stg.Pay" TargetName="pay!Sheet"/></DataFlowSet>
+    <DataFlowSet Name="List" SourceType="Table" TargetType="SPList">
+      <DataFlow Name="Pay" SourceName="stg.Pay" TargetName="Pay"/></DataFlowSet>
+    <PackageExecution Name="Child" PackageName="tidy up"/>
   </Step>
   <Step ID="40" Name="Later" TypeID="2">
     <SQLTaskSet Name="S"><SQLTask Name="T" SQLStatement="fails"/></SQLTaskSet>
@@ -68,6 +76,7 @@ def test_a_request_runs_its_covered_steps_in_document_order(warehouse, definitio
     columns = [lw.column("team", "string", width=2), lw.column("id", "int"), lw.column("pay", "int")]
     warehouse.table("stg.Pay").ensure(StructType(columns))
     back = warehouse.table("dw.Back").ensure("row_key string, pay bigint")
+    warehouse.routines["tidy up"] = lambda _: None
 
     run = lw.run_request(warehouse, requests, definitions, 3, {"files": str(tmp_path)})
 
@@ -81,6 +90,10 @@ def test_a_request_runs_its_covered_steps_in_document_order(warehouse, definitio
         ("Land_Out_Store", "Finished", 2, 2),
         ("Copy_In_Back", "Finished", 2, 2),
         ("Copy_Text_Mapped", "Failed", 2, 1),
+        ("Copy_Keyed_ById", "Finished", 2, 2),
+        ("Copy_Books_Pay", "Finished", 2, 2),
+        ("Copy_List_Pay", "Finished", 2, 2),
+        ("Copy_Child", "Finished", 0, 0),
     ]
     assert run.status is Status.FAILED
     assert_rows(requests.read().select("queue_id", "request_status"), [(3, 4), (4, 0)])
