@@ -10,7 +10,9 @@ from loadwright import control_tables
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.log_events import place_runs
 from loadwright.operators.mutations import delete_by_key, rows_with_keys
-from loadwright.operators.numbering import assign_identity
+from loadwright.operators.numbering import assign_identity, highest
+from loadwright.plans.journal import LAST_RUN
+from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
 from loadwright.storage.table import Table
 
@@ -19,12 +21,17 @@ ARCHIVE_ROW_LIMIT = 1_000_000
 ARCHIVE_YEARS = 10
 
 
+def _note_runs(change: Change, rows: DataFrame) -> None:
+    change.properties[LAST_RUN] = max(change.properties.get(LAST_RUN, 0), highest(rows, "queue_id"))
+
+
 def append_events(log: Table, events: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Append events with log ids that count on from the highest stored one, and return them as numbered."""
     with log.change() as change:
         numbered = assign_identity(events, log.read(), "log_id", order_by)
         log.stage(change, numbered)
-        change.properties.pop("last_run", None)
+        if LAST_RUN in change.properties:
+            _note_runs(change, numbered)
     return numbered
 
 
@@ -39,10 +46,12 @@ def archive_log(
     """Move the closed runs of an oversized log to the archive, and drop those whose last event has expired.
 
     Returns the place of every run. The archive is published before the log is shortened, and events that it
-    holds already are not added again, so a rerun after a stop loses and doubles nothing.
+    holds already are not added again, so a rerun after a stop loses and doubles nothing. Events that are logged
+    meanwhile stay in the log.
     """
     archive.ensure(control_tables.RUN_LOG, slice_by="year(process_date)")
-    events, archived = log.read(), archive.read()
+    log_parts = log.parts
+    events, archived = log.read(log_parts), archive.read()
     if events.count() <= row_limit:
         return place_runs(events, requests, now, years).withColumn("place", F.lit("log"))
 
@@ -56,5 +65,7 @@ def archive_log(
         expired = archive.files_holding(lambda rows: rows_with_keys(rows, runs("dropped"), ["queue_id"]))
         archive.restage(change, lambda rows: delete_by_key(rows, runs("dropped"), ["queue_id"]), expired)
         archive.stage(change, lookup_join(unarchived, runs("archive"), ["queue_id"], "left_semi"))
-    log.replace(lookup_join(events, runs("log"), ["queue_id"], "left_semi"))
+    with log.change() as change:
+        log.restage(change, lambda rows: lookup_join(rows, runs("log"), ["queue_id"], "left_semi"), log_parts)
+        _note_runs(change, places)
     return places

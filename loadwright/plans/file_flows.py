@@ -15,10 +15,12 @@ from loadwright.functions.times import time_literal
 from loadwright.operators.conform import conform_records
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.log_events import default_description
-from loadwright.operators.numbering import highest, number_rows
+from loadwright.operators.numbering import number_rows
 from loadwright.operators.sizing import spread
+from loadwright.plans.journal import LAST_RUN, last_run_id
 from loadwright.plans.run import EXECUTION_SUFFIX
-from loadwright.plans.warehouse import LOG_TABLE, Screened, Warehouse
+from loadwright.plans.screening import Screened, screen
+from loadwright.plans.warehouse import LOG_TABLE, Warehouse
 from loadwright.sources.delimited import only_records
 from loadwright.storage.table import Table
 
@@ -36,14 +38,14 @@ def load_file_flows(
     records = conform_records(spread(only_records(lines)), target.schema)
     with target.change() as change:
         in_place = not (abort_on_rejects or change.properties.get("slice_by"))
-        screened = warehouse.screen(records, "Files", folder=change.new_folder() if in_place else None)
+        screened = screen(records, "Files", folder=change.new_folder() if in_place else None)
         flows = _audit(screened, lines, abort_on_rejects)
-        warehouse.keep_rejects(screened, "Files")
-        if not in_place:
+        warehouse.quarantine.keep(screened, "Files")
+        if in_place:
+            screened.add_to(target, change)
+        else:
             aborted = flows.where("loaded_rows = 0 AND rejected_rows > 0").select(*FLOW)
             target.stage(change, lookup_join(screened.fitting(), aborted, FLOW, "left_anti"))
-        elif screened.fitting_count:
-            target.include(change, screened.fitting_folder)
     _log_flows(warehouse.table(LOG_TABLE).ensure(control_tables.RUN_LOG), flows, now)
     return flows.select(*FLOW, "source_rows", "loaded_rows", "rejected_rows", "status_id", "run_status_id")
 
@@ -71,7 +73,7 @@ def _audit(screened: Screened, lines: DataFrame, abort_on_rejects: bool) -> Data
 
 
 def _log_flows(log: Table, flows: DataFrame, now: datetime) -> None:
-    """A run takes its id from its last flow, which also brings the run's closing event."""
+    """A run takes its id from its last flow, which also brings the run's closing event. Ids have gaps."""
 
     def event(order: int, task: Column, status: Column, rows: Column) -> Column:
         return F.struct(
@@ -88,7 +90,8 @@ def _log_flows(log: Table, flows: DataFrame, now: datetime) -> None:
         F.when(F.expr("flow_no = last_flow_no"), closing),
     )
     with log.change() as change:
-        last_run = change.properties.pop("last_run", None) or (highest(log.read(), "queue_id") if change.kept else 0)
+        last_run = last_run_id(log, change)
         queue_id = (F.col("last_flow_no") + last_run).alias("queue_id")
         logged = flows.select(queue_id, time_literal(now).alias("process_date"), F.inline(F.array_compact(events)))
-        log.stage(change, logged.withColumn("description", default_description()))
+        event_count = log.stage(change, logged.withColumn("description", default_description()))
+        change.properties[LAST_RUN] = last_run + event_count

@@ -18,6 +18,18 @@ from loadwright.operators.log_events import description_format
 from loadwright.operators.numbering import highest
 from loadwright.plans.warehouse import LOG_TABLE, Warehouse
 from loadwright.schema import as_schema
+from loadwright.storage.publication import Change
+from loadwright.storage.table import Table
+
+# The log's property that keeps the id of a live or archived run from being given out again.
+LAST_RUN = "last_run"
+
+
+def last_run_id(log: Table, change: Change) -> int:
+    """The highest queue_id that has been used."""
+    if LAST_RUN in change.properties:
+        return change.properties[LAST_RUN]
+    return highest(log.read(), "queue_id") if change.kept else 0
 
 
 class Journal:
@@ -30,11 +42,9 @@ class Journal:
         self._last_log_id = 0
         with self._log.change() as change:
             change.properties.setdefault("schema", schema.jsonValue())
-            last_run = change.properties.get("last_run")
-            if last_run is None:
-                last_run = highest(self._log.read(), "queue_id") if change.kept else 0
+            last_run = last_run_id(self._log, change)
             self.queue_id = last_run + 1 if queue_id is None else queue_id
-            change.properties["last_run"] = max(last_run, self.queue_id)
+            change.properties[LAST_RUN] = max(last_run, self.queue_id)
         if self.queue_id <= last_run:
             self._last_log_id = highest(warehouse.log().where(F.col("queue_id") == queue_id), "log_id")
         self._schema = to_arrow_schema(schema)

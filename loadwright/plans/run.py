@@ -14,8 +14,9 @@ from loadwright.codes import Status
 from loadwright.control_tables import TASK_NAME_WIDTH
 from loadwright.errors import RejectedRowsError, RunStopped
 from loadwright.plans.journal import Journal
+from loadwright.plans.screening import Screened, screen
 from loadwright.plans.sql_text import Variables
-from loadwright.plans.warehouse import Screened, Warehouse
+from loadwright.plans.warehouse import Warehouse
 
 # The pair of events that encloses a run is named after its process with this ending.
 EXECUTION_SUFFIX = "_PackageExecution"
@@ -46,11 +47,11 @@ class Task:
         """Write the source's rows, quarantine those that are marked, and take the task's counts from that pass."""
         warehouse, queue_id = self.run.warehouse, self.run.queue_id
         self.folder = folder
-        screened = warehouse.screen(rows, self.name, queue_id, folder, slice_by)
+        screened = screen(rows, self.name, queue_id, folder, slice_by)
         self.rejected_rows += screened.rejected_count
         self.source_rows = screened.fitting_count + self.rejected_rows
         self.run.check_stop()
-        warehouse.keep_rejects(screened, f"run {queue_id} {self.name}")
+        warehouse.quarantine.keep(screened, f"run {queue_id} {self.name}")
         if self.abort_on_rejects and self.rejected_rows:
             raise RejectedRowsError(f"{self.rejected_rows} of {self.source_rows} rows do not fit the target")
         return screened

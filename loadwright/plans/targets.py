@@ -93,8 +93,7 @@ class TableTarget(Target):
             task.loaded_rows = table.stage(change, numbered.to(schema))
         else:
             screened = task.screen(fitted(rows, schema), change.new_folder(), change.properties.get("slice_by"))
-            if screened.fitting_count:
-                table.include(change, screened.fitting_folder)
+            screened.add_to(table, change)
             task.loaded_rows = screened.fitting_count
 
 

@@ -2,49 +2,25 @@
 
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loadwright import control_tables
 from loadwright.errors import LoadError
 from loadwright.operators.mutations import last_per_key
-from loadwright.operators.rejects import FAULT, ORIGIN
+from loadwright.plans.screening import Quarantine, screen
 from loadwright.plans.sql_text import Variables, bind, table_key
 from loadwright.schema import quoted
 from loadwright.sinks.delimited import write_reject_files
 from loadwright.storage.files import FileSystem, read_parquet
 from loadwright.storage.publication import Publication
 from loadwright.storage.scratch import scratch_folder
-from loadwright.storage.table import SLICE, Table
+from loadwright.storage.table import Table
 
 LOG_TABLE = "run_log"
 
-_REJECT = "_reject"
-_QUARANTINE_SCHEMA = f"{_REJECT} struct<{control_tables.REJECT}>"
-
-
-@dataclass(frozen=True)
-class Screened:
-    """Rows that have been written once, with the fitting and the rejected ones in separate folders."""
-
-    spark: SparkSession
-    schema: StructType
-    fitting_folder: str
-    fitting_count: int
-    rejected_folder: str | None = None
-    rejected_count: int = 0
-
-    def fitting(self) -> DataFrame:
-        return read_parquet(self.spark, self.schema, [self.fitting_folder] if self.fitting_count else [])
-
-    def rejected(self) -> DataFrame:
-        """What could be converted of the rejected rows. It can be read until they move to the quarantine."""
-        return read_parquet(self.spark, self.schema, [self.rejected_folder] if self.rejected_count else [])
-
 
 class Warehouse:
     """Everything that loads read and write, under one root on shared storage.
@@ -58,7 +34,7 @@ class Warehouse:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
         self.routines: dict[str, Callable[..., None]] = {}
-        self.quarantine = Table(spark, f"{self.root}/quarantine")
+        self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
         self.journal_folder = f"{self.root}/journals"
         self._tables: dict[str, Table] = {}
 
@@ -91,43 +67,7 @@ class Warehouse:
 
     def rejects(self) -> DataFrame:
         """Every quarantined row with its run, task, origin, raw text and reason."""
-        return self.quarantine.ensure(_QUARANTINE_SCHEMA).read().select(f"{_REJECT}.*")
-
-    def screen(
-        self,
-        rows: DataFrame,
-        task: str,
-        queue_id: int | None = None,
-        folder: str | None = None,
-        slice_by: str | None = None,
-    ) -> Screened:
-        """Write rows in a single pass that also counts them and sets the marked ones apart. Nothing is published."""
-        folder, counted = folder or scratch_folder(self.spark, task), Observation()
-        schema = rows.drop(FAULT, ORIGIN).schema
-        can_reject = FAULT in rows.columns
-        is_rejected = F.isnotnull(FAULT) if can_reject else F.lit(False)
-        rows = rows.observe(counted, F.count("*").alias("all"), F.count_if(is_rejected).alias("rejected"))
-        subfolders = {}
-        if can_reject:
-            owner = [F.lit(queue_id).cast("bigint").alias("queue_id"), F.lit(task).alias("task")]
-            rows = rows.withColumn(_REJECT, F.when(is_rejected, F.struct(*owner, f"{ORIGIN}.*", f"{FAULT}.*")))
-            subfolders["_rejected"] = is_rejected
-        if slice_by:
-            subfolders[SLICE] = F.when(is_rejected, 0).otherwise(F.expr(slice_by))
-        rows.withColumns(subfolders).drop(FAULT, ORIGIN).write.parquet(folder, partitionBy=list(subfolders) or None)
-
-        total, rejected = counted.get["all"], counted.get["rejected"]
-        if not can_reject:
-            return Screened(self.spark, schema, folder, total)
-        rejected_folder = f"{folder}/_rejected=true" + (f"/{SLICE}=0" if slice_by else "")
-        return Screened(self.spark, schema, f"{folder}/_rejected=false", total - rejected, rejected_folder, rejected)
-
-    def keep_rejects(self, screened: Screened, label: str, properties: Mapping[str, object] | None = None) -> None:
-        """Publish screened rejects in a quarantine folder of their own, beside those of earlier runs."""
-        if screened.rejected_count:
-            with self.quarantine.ensure(_QUARANTINE_SCHEMA).change() as change:
-                change.take(screened.rejected_folder, label)
-                change.properties |= properties or {}
+        return self.quarantine.rejects()
 
     def export_rejects(self, queue_id: int, flow: str = "task") -> DataFrame:
         """Add a run's rejects to the export ``rejects`` as text, in a subfolder per task or source, and return them."""
@@ -138,8 +78,8 @@ class Warehouse:
 
     def set_aside(self, rows: DataFrame, task: str) -> DataFrame:
         """Quarantine the marked rows and return the others, stored."""
-        screened = self.screen(rows, task)
-        self.keep_rejects(screened, task)
+        screened = screen(rows, task)
+        self.quarantine.keep(screened, task)
         return screened.fitting()
 
     def _folder(self, kind: str, name: str) -> str:

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.plans.warehouse import Screened, Warehouse
+from loadwright.plans.screening import Quarantine, Screened
 from loadwright.storage.publication import Change
 from loadwright.storage.table import Table
 
@@ -44,7 +44,7 @@ def stream_into(
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def keep_batch_rejects(warehouse: Warehouse, screened: Screened, name: str, progress: Progress) -> None:
+def keep_batch_rejects(quarantine: Quarantine, screened: Screened, name: str, progress: Progress) -> None:
     """Quarantine a batch's rejects, unless that was done before a stop that kept the batch from finishing."""
-    if not _has_taken(warehouse.quarantine, progress):
-        warehouse.keep_rejects(screened, name, progress)
+    if not _has_taken(quarantine, progress):
+        quarantine.keep(screened, name, progress)

@@ -12,6 +12,7 @@ from loadwright.operators.list_changes import check_writes, latest_writes
 from loadwright.operators.list_items import ITEM
 from loadwright.operators.mutations import delete_by_key, rows_with_keys
 from loadwright.operators.sizing import spread
+from loadwright.plans.screening import screen
 from loadwright.plans.warehouse import Warehouse
 from loadwright.sources.delimited import only_records
 from loadwright.storage.publication import Change
@@ -32,10 +33,9 @@ def ingest_feed(
 
     def stage_batch(batch: DataFrame, change: Change, progress: Progress) -> None:
         records = conform_records(spread(only_records(batch)), target.schema)
-        screened = warehouse.screen(records, name, None, change.new_folder(), change.properties.get("slice_by"))
-        keep_batch_rejects(warehouse, screened, name, progress)
-        if screened.fitting_count:
-            target.include(change, screened.fitting_folder)
+        screened = screen(records, name, None, change.new_folder(), change.properties.get("slice_by"))
+        keep_batch_rejects(warehouse.quarantine, screened, name, progress)
+        screened.add_to(target, change)
 
     return stream_into(target, lines, name, stage_batch, every)
 
@@ -46,8 +46,8 @@ def ingest_entities(
     """Decode arriving entities and insert those whose key the store does not hold."""
 
     def stage_batch(batch: DataFrame, change: Change, progress: Progress) -> None:
-        screened = warehouse.screen(decode_entities(batch), name)
-        keep_batch_rejects(warehouse, screened, name, progress)
+        screened = screen(decode_entities(batch), name)
+        keep_batch_rejects(warehouse.quarantine, screened, name, progress)
         offered = screened.fitting()
         # The store dwarfs a batch, so it is narrowed to the batch's keys before anything is shuffled.
         known = rows_with_keys(store.read().select(*ENTITY_KEY), offered, ENTITY_KEY)

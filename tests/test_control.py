@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 
+from loadwright import run_tasks
 from loadwright.control_tables import CONTROL_CALLS, DEFINITIONS, RUN_LOG, RUN_REQUESTS
 from loadwright.jobs.control.log import first_failure_events
 from loadwright.jobs.reports.runs import current_previous_run
@@ -108,12 +109,12 @@ def test_archiving_survives_a_stop_and_expires_whole_runs(spark, warehouse, monk
     dates = [datetime(year, 1, 1) for year in (2001, 2014, 2014, 2015, 2024)]
     events = frame_of(spark, RUN_LOG, log_id=[1, 1, 1, 2, 1], queue_id=[1, 2, 3, 3, 4], process_date=dates)
     requests = frame_of(spark, RUN_REQUESTS, queue_id=[1, 2], request_status=[1, 2])
-    log, archive = warehouse.table("log"), warehouse.table("archive")
+    log, archive = warehouse.table("run_log"), warehouse.table("archive")
     log.append(events)
     assert {row.place for row in archive_log(log, archive, requests, NOW, row_limit=5).collect()} == {"log"}
 
     with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(log, "replace", None)
+        patch.setattr(log, "change", None)
         archive_log(log, archive, requests, NOW, row_limit=4)
     places = archive_log(log, archive, requests, NOW, row_limit=4).drop("last_date")
     assert_rows(places, [(1, "log", 1), (2, "dropped", 1), (3, "archive", 2), (4, "archive", 1)])
@@ -122,6 +123,7 @@ def test_archiving_survives_a_stop_and_expires_whole_runs(spark, warehouse, monk
 
     archive_log(log, archive, requests, datetime(2026, 1, 1), row_limit=0)
     assert_rows(archive.read(), events.where("queue_id = 4").collect())
+    assert run_tasks(warehouse, "Next").queue_id == 5
 
 
 def test_failures_are_logged_once(spark, small_data, work_dir):
