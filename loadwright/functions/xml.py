@@ -22,6 +22,12 @@ ATTRIBUTE = _NAME + _VALUE
 COMMENT = r"<!--.*?-->"
 CDATA = r"<!\[CDATA\[.*?\]\]>"
 
+# Unicode sets this code point aside for marks inside a program.
+NONCHARACTER = "\ufdd0"
+
+# The parser takes 524,288 UTF-16 units per attribute, and a character can need two.
+_LONG = 250_000
+_LONG_VALUE = rf"""=\s*+(?:"[^"<]{{{_LONG},}}+"|'[^'<]{{{_LONG},}}+')"""
 _PROLOG = (
     r"(?s)\A\x{FEFF}?(?:<\?xml\s++version[^>]*+>)?"
     rf"(?:(?:\s++|(?>{COMMENT}))*+<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)?"
@@ -75,6 +81,35 @@ def without_prolog(text: Column) -> Column:
     return F.regexp_replace(text, _PROLOG, "")
 
 
+def take_out_long_values(text: Column) -> Column:
+    """A struct of the ``text`` with numbered stand-ins for overlong attribute values, and those ``values`` decoded.
+
+    The parser refuses a document with such a value. :func:`whole_value` puts one back after parsing.
+    """
+
+    def with_stand_in(piece: Column, number: Column) -> Column:
+        return F.when(number > 0, F.format_string(f'="{NONCHARACTER}%d"%s', number, piece)).otherwise(piece)
+
+    def decoded(written: Column) -> Column:
+        spaced = F.regexp_replace(F.regexp_replace(written, r"\A=\s*+.|.\z", ""), r"\r\n|[\t\r\n]", " ")
+        as_element = F.format_string("<a><v>%s</v></a>", F.replace(spaced, F.lit(">"), F.lit("&gt;")))
+        return F.from_xml(as_element, "v string", _OPTIONS)["v"]
+
+    def shortened(values: Column) -> Column:
+        short_text = F.array_join(F.transform(F.split(text, _LONG_VALUE), with_stand_in), "")
+        all_readable = F.size(F.array_compact(values)) == F.size(values)
+        return F.struct(F.when(all_readable, short_text).alias("text"), values.alias("values"))
+
+    long_values = F.transform(F.regexp_extract_all(text, F.lit(_LONG_VALUE), 0), decoded)
+    unchanged = F.struct(text.alias("text"), F.array().alias("values"))
+    return F.when(F.octet_length(text) > _LONG, let(long_values, shortened)).otherwise(unchanged)
+
+
+def whole_value(attribute: Column, long_values: Column) -> Column:
+    number = F.substr(attribute, F.lit(2)).try_cast("int")
+    return F.coalesce(F.when(attribute.startswith(NONCHARACTER), F.get(long_values, number - 1)), attribute)
+
+
 def escape_xml(text: Column) -> Column:
     for char, entity in ESCAPES.items():
         text = F.replace(text, F.lit(char), F.lit(entity))

@@ -1,6 +1,7 @@
 """XML parsing, compared with Python's parser. The documents are made up for the test and damaged on purpose."""
 
 import random
+from xml.sax.saxutils import escape
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from loadwright.functions.properties import decode_properties
 from loadwright.functions.xml import is_well_formed
 from loadwright.operators.coverage import shred_options
 from loadwright.operators.definitions import extract_paths, keep_steps, shred_steps
+from loadwright.operators.rejects import rejected_rows
+from loadwright.sources.list_pages import page_items
 from tests import models
 from tests.helpers import assert_rows
 
@@ -103,3 +106,15 @@ def test_pruning_keeps_the_first_element_of_each_wanted_step(spark):
 def test_first_match_of_a_path(spark, text, expected):
     documents = spark.range(1).select(F.lit(text).alias("xml_body"))
     assert extract_paths(documents, {"n": ("/r/a/@n", "int")}).first().n == expected
+
+
+def test_very_long_values_come_through_whole(spark):
+    text = "a<b> 📦\n" * 300_000
+    written = escape(text, {"\n": "&#10;"})
+    payload = f"<entry><content><m:properties><d:Long>{written}</d:Long></m:properties></content></entry>"
+    page = f'<listitems><rs:data><z:row ows_long="" ows_Long="{written}"/></rs:data></listitems>'
+    frame = spark.createDataFrame([(payload, "p", page.encode())], ["payload", "file_path", "file_bytes"])
+    assert frame.select(decode_properties(F.col("payload"))[0]["text_value"]).first()[0] == text
+    assert page_items(frame, ["Long"]).first().field_values[0].value == text
+    damaged = frame.withColumn("file_bytes", F.expr("binary(replace(string(file_bytes), '&gt;', '&no;'))"))
+    assert_rows(rejected_rows(page_items(damaged, ["Long"])).select("source", "reason"), [("p", "unreadable")])
