@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from loadwright import control_tables
-from loadwright.operators.sizing import spread
 from loadwright.plans.warehouse import Warehouse
 from loadwright.schema import column
+from loadwright.sizing import spread
 from loadwright.sources.delimited import only_records
 from loadwright.storage.files import FileSystem, escape_glob, read_parquet
 from loadwright.storage.table import Table
@@ -18,6 +18,7 @@ from loadwright.storage.table import Table
 # The time that jobs stamp their changes with unless they are given another, so that results are repeatable.
 AS_OF = datetime(2025, 1, 1)
 
+# The TPC-H tables orders, customer, nation and lineitem are read as their files describe them.
 SCHEMAS = {
     "process_defs": control_tables.DEFINITIONS,
     "run_requests": control_tables.RUN_REQUESTS,
@@ -29,6 +30,15 @@ SCHEMAS = {
     "list_fields": control_tables.LIST_FIELDS,
     "list_items": control_tables.LIST_ITEMS,
     "list_changes": control_tables.LIST_CHANGES,
+    "ledger_entries": """
+        entry_key bigint, doc_no string, account_id bigint, territory smallint, posted_at timestamp_ntz,
+        amount decimal(19,4), rate double, is_final boolean, currency string, memo string, row_guid string,
+        seal binary, file_name string
+    """,
+    "assembly_links": """
+        link_id bigint, assembly_id bigint, component_id bigint, quantity int, valid_from timestamp_ntz,
+        valid_to timestamp_ntz
+    """,
 }
 
 # The ledger columns that most jobs show.

@@ -14,8 +14,8 @@ from loadwright.functions.properties import (
     property_texts,
 )
 from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, fault, origin, reject_where
-from loadwright.operators.sizing import spread
 from loadwright.schema import collect_columns, distinct_names
+from loadwright.sizing import spread
 
 ENTITY_KEY = ["store_table", "partition_key", "row_key"]
 

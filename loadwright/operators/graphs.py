@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.times import time_literal
 from loadwright.operators.joins import lookup_join
-from loadwright.operators.sizing import fits_broadcast
+from loadwright.sizing import fits_broadcast
 from loadwright.storage.scratch import materialize, materialize_measured
 
 

@@ -4,10 +4,10 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType
 
-from loadwright.operators.sizing import fits_broadcast
 from loadwright.schema import named
+from loadwright.sizing import fits_broadcast
 
 # Pieces land in partitions by hash, so it takes many small ones for the partitions to come out even.
 PIECES_PER_PARTITION = 16
@@ -26,8 +26,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    key_hash = F.xxhash64(*(named(key).cast("string") for key in keys))
-    if not (hot_keys := _hot_keys(rows, key_hash)):
+    key_types = _hashed_types(rows, keys)
+    key_hash = F.xxhash64(*(named(key).cast(key_type) for key, key_type in zip(keys, key_types)))
+    # Keys of unlike types can be equal and yet hash differently, so those are never salted.
+    if key_types != _hashed_types(lookup, keys) or not (hot_keys := _hot_keys(rows, key_hash)):
         return rows.join(lookup, keys, how)
     pieces = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_key bigint, _pieces bigint"))
 
@@ -35,13 +37,19 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
         known = side.withColumn("_key", key_hash).join(pieces, "_key", "left").fillna({"_pieces": 1})
         return known.withColumn("_salt", salt).drop("_key", "_pieces")
 
-    # A salt taken from the row's own values sends it to the same place when a task is run again.
+    # A salt taken from the row's own values sends it to the same place when a task is run again. Exact copies
+    # stay together, but both sides are now plain shuffles, which adaptive execution can split further.
     content = F.xxhash64(*(named(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
     salted = with_salt(rows, F.pmod(content, "_pieces"))
     repeated = with_salt(lookup, F.expr("explode(sequence(0L, _pieces - 1))"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashed_types(rows: DataFrame, keys: list[str]) -> list[DataType]:
+    types = (field.dataType for field in rows.select(*map(named, keys)).schema)
+    return [LongType() if isinstance(key_type, IntegralType) else key_type for key_type in types]
+
+
 def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
     """The hash of every key that is larger than a piece, with its number of pieces."""
     # The rollup's total is its largest count, and so comes first.

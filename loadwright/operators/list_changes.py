@@ -14,6 +14,7 @@ from loadwright.functions.text import blank_to_null
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.list_catalog import FIELD, writable_fields
 from loadwright.operators.list_items import ITEM
+from loadwright.operators.mutations import with_claims
 from loadwright.operators.numbering import number_rows
 from loadwright.storage.scratch import materialize
 
@@ -37,20 +38,14 @@ def check_writes(changes: DataFrame, fields: DataFrame) -> DataFrame:
 
 def judge_changes(changes: DataFrame, items: DataFrame, fields: DataFrame) -> DataFrame:
     """:func:`check_writes` for modifies and deletes; those of an unknown or already deleted item fail first."""
-    deletes = changes.where("change_kind = 'delete'").select(*ITEM, "change_id")
-    lifetimes = (
-        items.select(*ITEM)
-        .unionByName(deletes, allowMissingColumns=True)
-        .groupBy(*ITEM)
-        .agg(F.bool_or(F.isnull("change_id")).alias("is_stored"), F.min("change_id").alias("deleted_by"))
-    )
     acting = changes.where("change_kind = 'modify' OR (change_kind = 'delete' AND item_id IS NOT NULL)")
     acting = acting.select("change_id", "change_kind", *ITEM, "field_values")
-    is_missing = F.expr("item_id IS NOT NULL AND (is_stored IS NOT TRUE OR deleted_by < change_id)")
+    placed = with_claims(acting, items, changes.where("change_kind = 'delete'"), ITEM, "change_id")
+    is_missing = F.expr("item_id IS NOT NULL AND (NOT is_stored OR is_claimed)")
     return (
-        check_writes(lookup_join(acting, lifetimes, ITEM, "left"), fields)
+        check_writes(placed, fields)
         .withColumn("error_class", F.when(is_missing, "item_missing").otherwise(F.col("error_class")))
-        .drop("is_stored", "deleted_by")
+        .drop("is_stored", "is_claimed")
     )
 
 
@@ -102,19 +97,13 @@ def add_folders(items: DataFrame, changes: DataFrame) -> DataFrame:
     """The outcome of each change; an added folder also has its item_id, file_ref and field_values."""
     place = ["list_name", "path"]
     wanted = changes.select("change_id", "list_name", "item_path", full_path().alias("path"))
-    claims = (
-        items.where(is_folder())
-        .select("list_name", item_path().alias("path"))
-        .unionByName(wanted.select(*place, "change_id"), allowMissingColumns=True)
-        .groupBy(*place)
-        .agg(F.bool_or(F.isnull("change_id")).alias("is_stored"), F.min("change_id").alias("first_change"))
-    )
+    folders = items.where(is_folder()).withColumn("path", item_path())
     outcome = (
         F.when(F.isnull(blank_to_null(F.col("item_path"))), "invalid_path")
-        .when(F.expr("is_stored OR first_change < change_id"), "folder_exists")
+        .when(F.expr("is_stored OR is_claimed"), "folder_exists")
         .otherwise("added")
     )
-    decided = lookup_join(wanted, claims, place, "left").select("change_id", *place, outcome.alias("outcome"))
+    decided = with_claims(wanted, folders, wanted, place, "change_id").withColumn("outcome", outcome)
     is_added = F.col("outcome") == "added"
     folder = F.array(pair("FileRef", F.col("file_ref")), pair("ContentType", "Folder"), pair("FsObjType", "1"))
     return (

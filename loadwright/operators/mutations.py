@@ -52,6 +52,21 @@ def delete_by_key(target: DataFrame, unwanted: DataFrame, keys: list[str]) -> Da
     return kept.select(*map(named, target.columns))
 
 
+def with_claims(rows: DataFrame, stored: DataFrame, claims: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add is_stored and is_claimed: whether a row's key is stored, and whether a claim before the row has it.
+
+    That is all that handling the rows one by one would find out, and it takes just one minimum per key.
+    """
+    known = (
+        stored.select(*keys)
+        .unionByName(claims.select(*keys, order), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.bool_or(F.isnull(order)).alias("is_stored"), F.min(order).alias("first_claim"))
+    )
+    flags = {"is_stored": F.expr("is_stored IS TRUE"), "is_claimed": F.expr(f"(first_claim < {order}) IS TRUE")}
+    return lookup_join(rows, known, keys, "left").withColumns(flags).drop("first_claim")
+
+
 def absent_rows(target: DataFrame, offered: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """What an insert-if-absent adds: stored keys win, and then the first row offered."""
     return first_per_key(offered, keys, order_by).join(target.select(*keys), keys, "left_anti")

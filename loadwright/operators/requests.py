@@ -12,6 +12,7 @@ from loadwright.functions.times import time_literal
 from loadwright.operators.coverage import with_successor
 from loadwright.operators.definitions import step_lists
 from loadwright.operators.joins import lookup_join
+from loadwright.operators.mutations import with_claims
 from loadwright.operators.numbering import assign_identity
 from loadwright.storage.scratch import materialize
 
@@ -44,27 +45,20 @@ def admit_requests(calls: DataFrame, requests: DataFrame, definitions: DataFrame
     """Decide distinct request calls as if they came one by one, and give each the columns of a run.
 
     outcome is unknown_process, no_step, duplicate or added, and only added calls get a queue_id. Order matters
-    in one way only: a slot closes at its first open call. So one minimum per slot replaces the sequence.
+    in one way only: a slot closes at its first open call.
     """
     wanted = materialize(_with_defaults(calls, definitions))
     still_open = is_open(F.col("request_status"))
-    holders = (
-        wanted.where(still_open)
-        .select(*SLOT, "call_id")
-        .unionByName(requests.where(still_open).select(*SLOT), allowMissingColumns=True)
-        .groupBy(*SLOT)
-        .agg(F.bool_or(F.isnull("call_id")).alias("held_by_run"), F.min("call_id").alias("first_open_call"))
-    )
     outcome = (
         F.when(F.isnull("is_known"), "unknown_process")
         .when(F.isnull("start_step_id"), "no_step")
-        .when(F.expr("held_by_run OR first_open_call < call_id"), "duplicate")
+        .when(F.expr("is_stored OR is_claimed"), "duplicate")
         .otherwise("added")
     )
     decided = (
-        lookup_join(wanted, holders, SLOT, "left")
+        with_claims(wanted, requests.where(still_open), wanted.where(still_open), SLOT, "call_id")
         .withColumns({"outcome": outcome, "lineage_id": F.coalesce("lineage_id", F.uuid())})
-        .drop("is_known", "held_by_run", "first_open_call")
+        .drop("is_known", "is_stored", "is_claimed")
     )
     return assign_identity(decided, requests, "queue_id", ["call_id"], where=F.col("outcome") == "added")
 

@@ -15,12 +15,13 @@ from loadwright.functions.times import time_literal
 from loadwright.operators.conform import conform_records
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.log_events import default_description
+from loadwright.operators.mutations import delete_by_key
 from loadwright.operators.numbering import number_rows
-from loadwright.operators.sizing import spread
 from loadwright.plans.journal import LAST_RUN, last_run_id
 from loadwright.plans.run import EXECUTION_SUFFIX
 from loadwright.plans.screening import Screened, screen
 from loadwright.plans.warehouse import LOG_TABLE, Warehouse
+from loadwright.sizing import spread
 from loadwright.sources.delimited import only_records
 from loadwright.storage.table import Table
 
@@ -44,8 +45,7 @@ def load_file_flows(
         if in_place:
             screened.add_to(target, change)
         else:
-            aborted = flows.where("loaded_rows = 0 AND rejected_rows > 0").select(*FLOW)
-            target.stage(change, lookup_join(screened.fitting(), aborted, FLOW, "left_anti"))
+            target.stage(change, delete_by_key(screened.fitting(), flows.where("is_aborted"), ["file_name"]))
     _log_flows(warehouse.table(LOG_TABLE).ensure(control_tables.RUN_LOG), flows, now)
     return flows.select(*FLOW, "source_rows", "loaded_rows", "rejected_rows", "status_id", "run_status_id")
 
@@ -58,12 +58,14 @@ def _audit(screened: Screened, lines: DataFrame, abort_on_rejects: bool) -> Data
         .union(screened.rejected().selectExpr(*FLOW, "0", "1"))
         .union(lines.where("line_no = 1 OR raw_line = ''").selectExpr(*FLOW, "0", "0"))
     )
-    fits, misfits = F.sum("fits"), F.sum("misfits")
-    counts = tallies.groupBy(*FLOW).agg(
-        (fits + misfits).alias("source_rows"),
-        F.when(F.lit(abort_on_rejects) & (misfits > 0), 0).otherwise(fits).alias("loaded_rows"),
-        misfits.alias("rejected_rows"),
-        F.when(misfits > 0, Status.FAILED).otherwise(Status.FINISHED).alias("status_id"),
+    totals = tallies.groupBy(*FLOW).agg(F.sum("fits").alias("fits"), F.sum("misfits").alias("rejected_rows"))
+    aborted = screened.rejected().where(F.lit(abort_on_rejects)).selectExpr("file_name", "true AS is_aborted")
+    counts = totals.join(aborted.distinct(), "file_name", "left").withColumns(
+        {
+            "source_rows": F.expr("fits + rejected_rows"),
+            "loaded_rows": F.expr("if(is_aborted, 0, fits)"),
+            "status_id": F.when(F.expr("is_aborted OR rejected_rows > 0"), Status.FAILED).otherwise(Status.FINISHED),
+        }
     )
     flows = number_rows(counts, FLOW, "flow_no")
     runs = flows.groupBy("sender").agg(

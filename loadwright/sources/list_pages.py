@@ -8,7 +8,7 @@ from loadwright.functions.list_fields import pair
 from loadwright.functions.text import base_name, blank_to_null
 from loadwright.functions.xml import children, element, parse_xml, take_out_long_values, whole_value
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin
-from loadwright.operators.sizing import spread
+from loadwright.sizing import spread
 
 # A page writes each field as an attribute with this prefix.
 FIELD_PREFIX = "ows_"

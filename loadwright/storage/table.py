@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright.errors import LoadError, SchemaError
-from loadwright.operators.sizing import estimated_bytes
 from loadwright.schema import as_schema, named
+from loadwright.sizing import estimated_bytes
 from loadwright.storage.files import FileSystem, read_parquet
 from loadwright.storage.publication import Change, Publication
 

@@ -4,6 +4,7 @@ The stored table is the only state. No watermark is needed, so no row is ever to
 last batch that it took in the same version as that batch's rows, so a replayed batch changes nothing.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -34,7 +35,9 @@ def stream_into(
     checkpoint = f"{table.path}/streams/{name}"
 
     def take_batch(batch: DataFrame, batch_id: int) -> None:
-        progress = {checkpoint: batch_id}
+        # Batches count from 0 again under a new checkpoint, which also gives the query a new id.
+        query_id = json.loads(table.files.read(f"{checkpoint}/metadata"))["id"]
+        progress = {f"stream {query_id}": batch_id}
         if not _has_taken(table, progress):
             with table.change() as change:
                 stage_batch(batch, change, progress)

@@ -11,9 +11,9 @@ from loadwright.operators.entities import ENTITY_KEY, decode_entities
 from loadwright.operators.list_changes import check_writes, latest_writes
 from loadwright.operators.list_items import ITEM
 from loadwright.operators.mutations import delete_by_key, rows_with_keys
-from loadwright.operators.sizing import spread
 from loadwright.plans.screening import screen
 from loadwright.plans.warehouse import Warehouse
+from loadwright.sizing import spread
 from loadwright.sources.delimited import only_records
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize

@@ -10,13 +10,14 @@ from pyspark.sql.types import StructType
 
 import loadwright as lw
 from loadwright import REPLACE, Flow, FrameSource, LoadRules, TableTarget, column, run_tasks
+from loadwright.control_tables import FEED_LINES
 from loadwright.jobs.files import feeds, folders
 from loadwright.operators.conform import conform
 from loadwright.operators.mapping import map_by_target
 from loadwright.operators.rejects import split_rejects
 from loadwright.sinks.delimited import REJECT_FILES
 from tests import models
-from tests.helpers import assert_rows, events_of, rows_of
+from tests.helpers import assert_rows, events_of, frame_of, rows_of
 
 STORED = [(1, "a"), (2, "b"), (None, "c")]
 
@@ -176,6 +177,16 @@ def test_file_flows_log_each_file_and_close_each_sender(spark, small_data, wareh
     assert warehouse.rejects().count() == sum(row.rejected_rows for row in audit)
 
 
+def test_one_reject_aborts_its_whole_file_and_no_other(spark, tmp_path, warehouse, work_dir):
+    good = "D" + "," * 10
+    lines = {"file_name": ["a", "a", "b", "c"], "sender": ["x", "y", "x", "x"], "line_no": [2, 3, 2, 1]}
+    feed = frame_of(spark, FEED_LINES, raw_line=[good, "short", good, "header"], **lines)
+    feed.write.parquet(f"{tmp_path}/feed_lines.parquet")
+    assert_rows(feeds.abort_on_rejects(spark, str(tmp_path), work_dir).select("file_name"), [("b",)])
+    ends = {event for event in events_of(warehouse) if event[1] != 1 and len(event[0]) == 1}
+    assert ends == {("a", 4, 0), ("b", 2, 1), ("c", 2, 0)}
+
+
 def test_a_set_of_flows_reports_also_those_without_files(spark, tmp_path):
     (tmp_path / "semi").mkdir()
     (tmp_path / "semi" / "west_1.txt").write_bytes(b"D1;;;;1.5;;;;;;\r\nshort")

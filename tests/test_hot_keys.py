@@ -38,8 +38,9 @@ def test_numbers_are_those_of_a_plain_count(skewed, within):
 
 @pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_one(spark, skewed, how):
-    lookup = spark.range(60).selectExpr("int(id DIV 2) AS key", "id AS detail")
+@pytest.mark.parametrize("key_type", ["int", "double"])
+def test_a_salted_join_equals_the_plain_one(spark, skewed, how, key_type):
+    lookup = spark.range(60).selectExpr(f"{key_type}(id DIV 2) AS key", "id AS detail")
     assert_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how).collect())
 
 

@@ -54,6 +54,7 @@ def test_statement(warehouse, table, sql, expected):
         "UPDATE stg.Pairs SET y = y * 2000",
         "UPDATE stg.Pairs SET t = repeat('x', 13) WHERE x = 2",
         "UPDATE stg.Pairs SET absent = 1",
+        "UPDATE stg.Pairs SET x = 0 WHERE x > 0 WHERE y > 10",
         "DELETE FROM stg.Pairs WHERE x = @[Unset]",
         "CREATE TABLE stg.Pairs AS SELECT 1 AS x",
         "CALL absent()",
