@@ -12,3 +12,20 @@ JOBS = {name: job for name, job in all_jobs().items() if sql_file(job).exists()}
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "table_copy_refresh",
+        "incremental_high_water_load",
+        "delete_matching_rows",
+        "replace_documents_by_key",
+        "table_to_entity_store_load",
+        "list_delete_by_id",
+        "library_remove_files",
+    ],
+)
+def test_running_again_changes_nothing(spark, small_data, work_dir, name):
+    JOBS[name](spark, small_data, work_dir)
+    assert_matches_sql(JOBS[name](spark, small_data, work_dir), JOBS[name], small_data)

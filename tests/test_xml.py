@@ -17,10 +17,11 @@ from tests import models
 from tests.helpers import assert_rows
 
 ENTITY = """<?xml version="1.0"?><entry><!-- <d:Old m:null="true"> --><Content><m:properties><d:No/></m:properties>
-</Content><content><m:properties><d:Old>kept</d:Old><d:A m:type='Edm.Int32' >1</d:A><d:a m:NULL="true"> </d:a>
+</Content><content><m:properties><d:Old>k\x7fept</d:Old><d:A m:type='Edm.Int32' >1</d:A><d:a m:NULL="true"> </d:a>
 <d:B m:null="TRUE" m:type = "Edm.Guid"/>
 <d:C m:type="Edm.Decimal">x<!--c-->&amp;lt;&#13;\r\n<![CDATA[<d:C>&</d:C>]]></d:C>
-<d:Größe></d:Größe><d:A m:null="false">2</d:A></m:properties></content><d:Outside>3</d:Outside></entry>"""
+<d:Größe m:type="\x7f"></d:Größe>
+<d:A m:null="false">2</d:A></m:properties></content><d:Outside>3</d:Outside></entry>"""
 
 DEFINITION = """<Definition><Process><!-- <Step ID="5"/> --><Step id="1" ID=" 20 " NAME="n" Name="a name='x' &gt; b"/>
 <step ID="30"/><Step ID='1.5' TypeID="x" typename="t"><Step ID="99"/></Step><Step TypeName="" ID="20" TypeID="7"/>
