@@ -85,7 +85,7 @@ def _repeated_words(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     as_bytes = Texts(windows.view(np.uint8).ravel(), np.arange(len(starts) + 1) * windows.itemsize * windows.shape[1])
     _, kinds = as_bytes.distinct()
     repeated = starts[np.bincount(kinds)[kinds] > 1]
-    covered = np.zeros(len(words), bool)
+    covered = np.zeros(len(codes), bool)
     covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
     return run_sums(covered, bounds)
 
