@@ -1,9 +1,11 @@
 """XML documents as nested columns.
 
 ``from_xml`` does the parsing. On its own it ignores the root's name, anything after the root, and the case
-of names, so :func:`parse_xml` prepares the text in a way that closes those gaps.
+of names, and it refuses very long attributes. :func:`parse_xml` prepares the text in a way that closes those gaps.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -27,7 +29,8 @@ NONCHARACTER = "\ufdd0"
 
 # The parser takes 524,288 UTF-16 units per attribute, and a character can need two.
 _LONG = 250_000
-_LONG_VALUE = rf"""=\s*+(?:"[^"<]{{{_LONG},}}+"|'[^'<]{{{_LONG},}}+')"""
+# Text goes with the markup before it, so a piece that starts with a quote is an attribute's value.
+_PIECE = rf"""(?s)(?>{COMMENT}|{CDATA}|<\?.*?\?>|>)[^<]*+|"[^"<]*+"|'[^'<]*+'|[^"'][^"'<>]*+|."""
 _PROLOG = (
     r"(?s)\A\x{FEFF}?(?:<\?xml\s++version[^>]*+>)?"
     rf"(?:(?:\s++|(?>{COMMENT}))*+<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)?"
@@ -62,17 +65,20 @@ def children(elements: Column, *path: str) -> Column:
 
 def parse_xml(text: Column, root: str, shape: StructType) -> Column:
     """The root element as a struct; null if the text is not well-formed XML or has another root."""
-    document = _parse_wrapped(_hide_other_spellings(without_prolog(text), {root} | _names(shape)), {root: shape})
 
     def only_root(parsed: Column) -> Column:
         alone = _is_clean(parsed) & parsed["#other"].isNull() & (F.size(parsed[root]) == 1)
         return F.when(alone, parsed[root][0])
 
-    return let(document, only_root)
+    def parse(source: Column) -> Column:
+        document = _parse_wrapped(_hide_other_spellings(source["text"], {root} | _names(shape)), {root: shape})
+        return F.aggregate(source["taken"], let(document, only_root), partial(_put_back, shape))
+
+    return let(let(without_prolog(text), _take_out_long_values), parse)
 
 
 def is_well_formed(text: Column) -> Column:
-    document = _parse_wrapped(without_prolog(text), {})
+    document = _parse_wrapped(let(without_prolog(text), _take_out_long_values)["text"], {})
     return let(document, lambda parsed: _is_clean(parsed) & F.size(parsed["#other"]).eqNullSafe(1))
 
 
@@ -81,33 +87,37 @@ def without_prolog(text: Column) -> Column:
     return F.regexp_replace(text, _PROLOG, "")
 
 
-def take_out_long_values(text: Column) -> Column:
-    """A struct of the ``text`` with numbered stand-ins for overlong attribute values, and those ``values`` decoded.
+def _take_out_long_values(text: Column) -> Column:
+    """The ``text`` with stand-ins for the attribute values that the parser would refuse, and what was ``taken``.
 
-    The parser refuses a document with such a value. :func:`whole_value` puts one back after parsing.
+    A value that cannot be decoded stays, so that the document is found to be ill-formed.
     """
 
-    def with_stand_in(piece: Column, number: Column) -> Column:
-        return F.when(number > 0, F.format_string(f'="{NONCHARACTER}%d"%s', number, piece)).otherwise(piece)
-
     def decoded(written: Column) -> Column:
-        spaced = F.regexp_replace(F.regexp_replace(written, r"\A=\s*+.|.\z", ""), r"\r\n|[\t\r\n]", " ")
+        spaced = F.regexp_replace(F.regexp_replace(written, r"\A.|.\z", ""), r"\r\n|[\t\r\n]", " ")
         as_element = F.format_string("<a><v>%s</v></a>", F.replace(spaced, F.lit(">"), F.lit("&gt;")))
         return F.from_xml(as_element, "v string", _OPTIONS)["v"]
 
-    def shortened(values: Column) -> Column:
-        short_text = F.array_join(F.transform(F.split(text, _LONG_VALUE), with_stand_in), "")
-        all_readable = F.size(F.array_compact(values)) == F.size(values)
-        return F.struct(F.when(all_readable, short_text).alias("text"), values.alias("values"))
+    def shortened(piece: Column, number: Column) -> Column:
+        def entry(value: Column) -> Column:
+            stand_in = F.format_string(f'"{NONCHARACTER}%d"', number)
+            return F.struct(F.when(value.isNull(), piece).otherwise(stand_in).alias("text"), value.alias("value"))
+
+        return let(F.when(piece.rlike(rf"""(?s)\A["'].{{{_LONG}}}"""), decoded(piece)), entry)
+
+    def joined(pieces: Column) -> Column:
+        taken = F.filter(pieces, lambda piece: piece["value"].isNotNull())
+        return F.struct(F.array_join(pieces["text"], "").alias("text"), taken.alias("taken"))
 
-    long_values = F.transform(F.regexp_extract_all(text, F.lit(_LONG_VALUE), 0), decoded)
-    unchanged = F.struct(text.alias("text"), F.array().alias("values"))
-    return F.when(F.octet_length(text) > _LONG, let(long_values, shortened)).otherwise(unchanged)
+    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), shortened)
+    unchanged = F.struct(text.alias("text"), F.array().alias("taken"))
+    return F.when(F.octet_length(text) > _LONG, let(pieces, joined)).otherwise(unchanged)
 
 
-def whole_value(attribute: Column, long_values: Column) -> Column:
-    number = F.substr(attribute, F.lit(2)).try_cast("int")
-    return F.coalesce(F.when(attribute.startswith(NONCHARACTER), F.get(long_values, number - 1)), attribute)
+def _put_back(shape: StructType, parsed: Column, taken: Column) -> Column:
+    """In JSON a stand-in looks as it does in XML, and can be replaced however deep it lies."""
+    value = F.regexp_replace(F.to_json(F.array(taken["value"])), r"\A.|.\z", "")
+    return F.from_json(F.replace(F.to_json(parsed), taken["text"], value), shape, {"maxStringLen": str(2**31 - 1)})
 
 
 def escape_xml(text: Column) -> Column:

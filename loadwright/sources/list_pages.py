@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.arrays import let, once
+from loadwright.functions.arrays import once
 from loadwright.functions.list_fields import pair
 from loadwright.functions.text import base_name, blank_to_null
-from loadwright.functions.xml import children, element, parse_xml, take_out_long_values, whole_value
+from loadwright.functions.xml import children, element, parse_xml
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin
 from loadwright.sizing import spread
 
@@ -21,21 +21,20 @@ def page_items(files: DataFrame, field_names: list[str]) -> DataFrame:
     """
     row = element(*(FIELD_PREFIX + name for name in field_names))
     text = F.try_validate_utf8(F.col("file_bytes").cast("string"))
-    page = parse_xml(F.col("source.text"), "listitems", element(**{"rs:data": element(**{"z:row": row})}))
+    page = parse_xml(text, "listitems", element(**{"rs:data": element(**{"z:row": row})}))
     rows = children(F.col("page")["rs:data"], "z:row")
 
     def is_filled(item: Column) -> Column:
         return F.isnotnull(blank_to_null(item["value"]))
 
     def field(name: str) -> Column:
-        return pair(name, whole_value(F.col("row")[f"@{FIELD_PREFIX}{name}"], F.col("long_values")))
+        return pair(name, F.col("row")[f"@{FIELD_PREFIX}{name}"])
 
     return (
         spread(files)
-        .select("file_path", once(let(text, take_out_long_values)).alias("source"))
-        .select("file_path", F.col("source.values").alias("long_values"), once(page).alias("page"))
+        .select("file_path", once(page).alias("page"))
         .withColumn("unreadable", F.isnull("page"))
-        .select("file_path", "long_values", "unreadable", F.posexplode_outer(rows).alias("index", "row"))
+        .select("file_path", "unreadable", F.posexplode_outer(rows).alias("index", "row"))
         .where("unreadable OR index IS NOT NULL")
         .select(
             "file_path",

@@ -51,5 +51,5 @@ def test_reports_without_descriptions_do_not_read_them(plan):
 
 
 def test_costly_parsing_happens_once(plan):
-    assert plan("entity_schema_discovery").count("from_xml(") == 1
+    assert plan("entity_schema_discovery").count("from_xml(StructField(entry,") == 1
     assert plan("feed_target_reconciliation").count("split(") == 1

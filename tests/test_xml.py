@@ -10,7 +10,7 @@ from loadwright.functions.options import format_chain, parse_chain
 from loadwright.functions.properties import decode_properties
 from loadwright.functions.xml import is_well_formed
 from loadwright.operators.coverage import shred_options
-from loadwright.operators.definitions import extract_paths, keep_steps, shred_steps
+from loadwright.operators.definitions import extract_paths, keep_steps, read_definition_files, shred_steps
 from loadwright.operators.rejects import rejected_rows
 from loadwright.sources.list_pages import page_items
 from tests import models
@@ -119,3 +119,19 @@ def test_very_long_values_come_through_whole(spark):
     assert page_items(frame, ["Long"]).first().field_values[0].value == text
     damaged = frame.withColumn("file_bytes", F.expr("binary(replace(string(file_bytes), '&gt;', '&no;'))"))
     assert_rows(rejected_rows(page_items(damaged, ["Long"])).select("source", "reason"), [("p", "unreadable")])
+
+
+def test_documents_with_very_long_attributes_are_read(spark):
+    name = 'a "b" \\ 📦>' * 300_000
+    long, look_alike = f"Name='{escape(name)}'", 'x="' + "y" * 600_000 + '"'
+    definition = f'<Definition><Process ID="7" Name="P"><Step ID="1" {long}/><Step ID="2"/></Process></Definition>'
+    option = f'<Request {long}><Process ID="7"><Steps UsageType="END"><StepID>2</StepID></Steps></Process></Request>'
+    payload = f"<entry {long}><content><m:properties><d:A>{look_alike}</d:A></m:properties></content></entry>"
+    frame = spark.createDataFrame([(definition, option, payload)], ["xml_body", "process_option", "payload"])
+    frame = frame.selectExpr("*", "7 process_id", "'P' process_name", "0 doc_type", "1 queue_id")
+    assert_rows(shred_steps(frame).select("step_id", F.col("step_name") == name), [(1, True), (2, None)])
+    assert extract_paths(frame, {"id": ("/Definition/Process/@ID", "int")}).first().id == 7
+    files = frame.selectExpr("'f' file_path", "NULL modified_at", "binary(xml_body) file_bytes")
+    assert_rows(read_definition_files(files).select("process_id", "_fault"), [(7, None)])
+    assert_rows(shred_options(frame).select("usage_type", "step_id"), [("END", 2)])
+    assert frame.select(decode_properties(F.col("payload"))[0]["text_value"]).first()[0] == look_alike
