@@ -6,7 +6,6 @@ Spark's CSV reader repairs records that break these rules, skips records of whit
 breaks inside values, so the rules are spelled out here as patterns.
 """
 
-import codecs
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -48,8 +47,8 @@ class Dialect:
 
     @property
     def is_splittable(self) -> bool:
-        """In UTF-16, the bytes of a lone LF or CR can also be the halves of two other characters."""
-        return len(self.record_end) > 1 or not codecs.lookup(self.encoding).name.startswith("utf-16")
+        """A record end that can overlap itself, such as two bars, can only be found from the start of a file."""
+        return not any(self.record_end.startswith(self.record_end[at:]) for at in range(1, len(self.record_end)))
 
 
 def _text_before(*stops: str) -> str:
@@ -69,12 +68,6 @@ def split_records(text: Column, dialect: Dialect) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(dialect.record_end), text), F.lit(record))
 
 
-def ends_inside_quotes(line: Column, separator: str) -> Column:
-    """Whether a line that starts a record leaves a quoted field open."""
-    closed_field = f'(?:{_OPEN_QUOTE}"|(?!")){_text_before(separator)}{literal_pattern(separator)}'
-    return line.rlike(rf"(?s)\A(?:{closed_field})*+{_OPEN_QUOTE}\z")
-
-
 def split_fields(record: Column, separator: str) -> Column:
     """A record's fields without their quotes; null if a quoted field does not close properly."""
 

@@ -16,7 +16,7 @@ def table_to_flat_file_export(
     ledger = Inputs(spark, data_dir).read("ledger_entries")
     entries = ledger.select("entry_key", "doc_no", "posted_at", "amount", "is_final", "memo")
     run_tasks(warehouse, "Export", Flow("Write", FrameSource(entries), FileTarget(name, dialect)))
-    records = read_records(spark, warehouse.export(name).parts[0], "*", dialect)
+    records = read_records(spark, warehouse.export(name).parts[0], "part-*", dialect)
     return conform_records(records, entries.schema, dialect.separator).select(entries.columns)
 
 

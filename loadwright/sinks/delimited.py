@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.delimited import Dialect, join_fields
 from loadwright.functions.typed import to_text
 from loadwright.schema import named
+from loadwright.storage.files import FileSystem
 
 TAB_SEPARATED = Dialect(separator="\t", multiline=True)
 REJECT_FILES = Dialect(separator="\t", header=False, multiline=True)
@@ -30,10 +31,14 @@ def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = TAB_SEPARAT
         starts_file = F.monotonically_increasing_id() % (1 << 33) == 0
         line = F.concat_ws(dialect.record_end, F.when(starts_file, header), line)
     lines = rows.observe(counted, F.count("*").alias("rows")).select(line)
-    if dialect.header:
-        # Spark writes a file for the first partition even if it is empty, so that one is the header alone.
-        lines = rows.sparkSession.range(1, numPartitions=1).select(header).union(lines)
     lines.write.option("maxRecordsPerFile", 0).text(folder, lineSep=dialect.record_end)
+
+    def header_alone() -> bytes:
+        return (rows.sparkSession.sql("VALUES (0)").select(header).first()[0] + dialect.record_end).encode()
+
+    if dialect.header:
+        # Spark writes a file for the first partition even if that is empty.
+        FileSystem(rows.sparkSession, folder).fill_empty(folder, "part-00000-*", header_alone)
     return counted.get["rows"]
 
 

@@ -1,26 +1,23 @@
 """Delimited files as records: file_path, file_name, line_no and raw_line, without headers and empty lines.
 
-Small files are read whole, which takes one pass and no shuffle. Large and compressed ones are read line by
-line in Spark's input splits, so that no file has to fit into one task. Both ways give the same records.
+Files of every size are read in the same way: tasks fetch ranges of whole records, which the JVM then splits. A file
+of several blocks first takes a pass that finds where its records start. No text is ever shuffled.
 """
 
-import codecs
-from functools import reduce
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadwright.functions.delimited import Dialect, ends_inside_quotes, split_records
-from loadwright.functions.encodings import BIG_ENDIAN_MARK, decode_bytes, without_byte_order_mark
+from loadwright.functions.delimited import Dialect, split_records
 from loadwright.functions.text import base_name
-from loadwright.sources.files import list_files, relative_path
-from loadwright.storage.files import FileSystem, escape_glob
-from loadwright.storage.scratch import materialize, materialize_measured
+from loadwright.sources.files import Listing, list_files, with_read
+from loadwright.sources.text_ranges import read_range, unpack
+from loadwright.storage.files import FileSystem
+from loadwright.storage.scratch import materialize, materialize_measured, scratch_folder
 
-WHOLE_FILE_BYTES = 32 << 20
-COMPRESSED = r"\.(gz|bz2|deflate|zst)\z"
-# A split's summary is three numbers. At 128 MB a split, this many describe half a petabyte.
-MOST_BROADCAST_SPLITS = 4_000_000
+BLOCK_BYTES = 8 << 20
 
 
 def read_records(
@@ -28,27 +25,24 @@ def read_records(
     root: str,
     pattern: str,
     dialect: Dialect,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    block_bytes: int = BLOCK_BYTES,
     recursive: bool = False,
 ) -> DataFrame:
-    """The records of the files below ``root`` that match a pattern such as ``east/*.txt``.
+    """The records of all files below ``root`` that match a pattern such as ``east/*.txt``.
 
-    line_no rises through a file. It is the exact line unless quoted fields before it held record ends. As usual
-    in Spark, names that start with a dot or an underscore are taken for markers and passed over.
+    line_no is the line on which a record starts; record ends within quoted fields count as well.
     """
-    files = list_files(spark, root, pattern, recursive)
-    is_large = F.col("length") > whole_file_bytes if dialect.is_splittable else F.lit(False)
-    by_line = is_large | F.col("path").rlike(COMPRESSED)
-    text = without_byte_order_mark(decode_bytes(F.col("content"), dialect.encoding))
-    small = files.where(~by_line)
-    pieces = small.select("file_path", F.posexplode(split_records(text, dialect)).alias("index", "raw_line"))
-    records = pieces.selectExpr("file_path", "index + 1L AS line_no", "raw_line")
-
-    if large_paths := [row.path for row in files.where(by_line).select("path").collect()]:
-        lines = _numbered_lines(spark, root, large_paths, dialect)
-        lines = _join_quoted_lines(lines, dialect) if dialect.multiline else lines
-        records = records.union(lines.select(records.columns))
-    return only_records(records, dialect.header).withColumn("file_name", base_name(F.col("file_path")))
+    listing = _unpacked(list_files(spark, root, pattern, recursive))
+    files = listing.files.where("size > 0").select("file_path", "location", "size")
+    ranges = files.selectExpr("*", "0L AS start", "0 AS start_lines", "size AS end", "0 AS end_lines", "1L AS line_no")
+    if dialect.is_splittable and listing.largest > block_bytes:
+        is_large = F.col("size") > block_bytes
+        blocks = _summarize_blocks(listing, files.where(is_large), dialect, block_bytes)
+        ranges = ranges.where(~is_large).unionByName(materialize(_record_ranges(blocks)))
+    texts = _with_text(listing.deal(ranges), dialect)
+    lines = texts.select("file_path", "line_no", F.posexplode(_by_line(F.col("text"), dialect)).alias("at", "raw_line"))
+    records = only_records(lines.selectExpr("file_path", "line_no + at AS line_no", "raw_line"), dialect.header)
+    return records.withColumn("file_name", base_name(F.col("file_path")))
 
 
 def only_records(lines: DataFrame, header: bool = True) -> DataFrame:
@@ -56,107 +50,82 @@ def only_records(lines: DataFrame, header: bool = True) -> DataFrame:
     return lines.where((F.col("raw_line") != "") & (F.col("line_no") != int(header)))
 
 
-def _paths_by_encoding(system: FileSystem, paths: list[str], encoding: str) -> dict[str, list[str]]:
-    """UTF-16 record ends are different bytes in the two byte orders, so the files' marks are looked up."""
-    if codecs.lookup(encoding).name != "utf-16":
-        return {encoding: paths}
-    groups: dict[str, list[str]] = {}
-    for path in paths:
-        groups.setdefault("utf-16-be" if system.read(path, 2) == BIG_ENDIAN_MARK else "utf-16-le", []).append(path)
-    return groups
-
-
-def _split_lines(spark: SparkSession, paths: list[str], record_end: str, encoding: str) -> DataFrame:
-    """Lines with their file's url, their split, and a place that counts through each task."""
-    # The text reader encodes its separator. As Latin-1, any bytes get through that unchanged.
-    end_bytes = record_end.encode(encoding).decode("latin-1")
-    text = spark.read.option("encoding", "ISO-8859-1").text(list(map(escape_glob, paths)), lineSep=end_bytes)
-    lines = text.selectExpr("_metadata.file_path AS url", "_metadata.file_block_start AS split_start", "binary(value)")
-    # Spark cuts files anew for each query, by the number of executors it then has. This keeps one cut for good.
-    pinned = DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
-    return pinned.select(
-        "url",
-        "split_start",
-        F.xxhash64("url", "split_start").alias("split"),
-        F.spark_partition_id().alias("task"),
-        F.monotonically_increasing_id().alias("place"),
-        decode_bytes(F.col("value"), encoding).alias("text"),
-    )
+def _unpacked(listing: Listing) -> Listing:
+    """A compressed file can only be read from its start. Unpacked into scratch space, it is split like any other."""
+    if not listing.has_compressed:
+        return listing
+    spark, packed = listing.files.sparkSession, listing.files.where("codec IS NOT NULL AND size > 0")
+    folder = scratch_folder(spark, "unpacked")
+    into_folder = partial(unpack, folder=FileSystem(spark, folder).qualified(folder))
+    copies = with_read(listing.deal(packed), "location string, size bigint", into_folder)
+    copies, (total, largest) = materialize_measured(copies, F.expr("struct(nvl(sum(size), 0), nvl(max(size), 0))"))
+    files = listing.files.where("codec IS NULL").unionByName(copies)
+    return replace(listing, files=files, work_bytes=listing.work_bytes + total, largest=max(listing.largest, largest))
 
 
-def _numbered_lines(spark: SparkSession, root: str, paths: list[str], dialect: Dialect) -> DataFrame:
-    """Number lines by counting those of every split first. The text is read twice, but never shuffled."""
-    system = FileSystem(spark, root)
-    groups = _paths_by_encoding(system, paths, dialect.encoding).items()
-    lines = reduce(DataFrame.union, (_split_lines(spark, group, dialect.record_end, name) for name, group in groups))
-    lines_before = F.sum("lines").over(Window.partitionBy("url").orderBy("split_start")) - F.col("lines")
-    splits, split_count = materialize_measured(
-        lines.groupBy("url", "split_start", "split", "task")
-        .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
-        .select("split", "task", (lines_before + 1 - F.col("first_place")).alias("shift")),
-        F.count("*"),
-    )
-    splits = F.broadcast(splits) if split_count <= MOST_BROADCAST_SPLITS else splits
-    path = F.url_decode(F.replace(F.regexp_replace("url", "^file:///", "file:/"), F.lit("+"), F.lit("%2B")))
-    line_no, text = F.col("place") + F.col("shift"), F.col("text")
-    return lines.join(splits, ["split", "task"]).select(
-        relative_path(path, system.qualified(root)).alias("file_path"),
-        "split_start",
-        line_no.alias("line_no"),
-        F.when(line_no == 1, without_byte_order_mark(text)).otherwise(text).alias("raw_line"),
-    )
+def _with_text(ranges: DataFrame, dialect: Dialect) -> DataFrame:
+    read = partial(read_range, record_end=dialect.record_end, encoding=dialect.encoding)
+    return with_read(ranges, "text string", read)
 
 
-def _quote_state(rows: DataFrame, so_far: WindowSpec) -> DataFrame:
-    """Compose what rows do to the state "inside a quoted field", from the start of a window.
+def _line_ends(text: Column, dialect: Dialect) -> Column:
+    shrinkage = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(dialect.record_end)))
+    return (shrinkage / len(dialect.record_end.encode())).cast("int")
 
-    ``opens`` is the state after a row that began outside, and ``resets`` says that the state before did not
-    matter. Afterwards ``inside`` and ``settled`` say the same of all rows so far.
-    """
-    counted = rows.withColumn("toggles", F.count_if("opens").over(so_far))
-    at_last_reset = F.max(F.expr("if(resets, toggles - int(opens), NULL)")).over(so_far)
-    inside = (F.col("toggles") - F.zeroifnull(at_last_reset)) % 2 == 1
-    return counted.withColumns({"inside": inside, "settled": at_last_reset.isNotNull()})
 
+def _by_line(text: Column, dialect: Dialect) -> Column:
+    """For each line, the record that starts on it; empty where the one before goes on."""
+
+    def padded(record: Column) -> Column:
+        return F.array_prepend(F.array_repeat(F.lit(""), _line_ends(record, dialect)), record)
+
+    records = split_records(text, dialect)
+    return F.flatten(F.transform(records, padded)) if dialect.multiline else records
 
-def _join_quoted_lines(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join the lines of records whose quoted fields hold record ends, with no pass over a whole file.
 
-    Each split works out where its records start both for beginning outside and inside a quoted field. A
-    window over the splits' summaries then tells which of the two holds.
+def _summarize_blocks(listing: Listing, files: DataFrame, dialect: Dialect, block_bytes: int) -> DataFrame:
+    """For the lines that start in each block: their number, and what they do to a quoted field.
+
+    ``opens`` says that they leave a field open if they begin outside of one. If they begin inside, ``stays_open``
+    says the same, and ``carried`` is the number of lines up to the first new record, or null if there is none.
     """
-    split = ["file_path", "split_start"]
-    in_split = Window.partitionBy(*split).orderBy("line_no")
-    in_file = Window.partitionBy("file_path").orderBy("split_start")
-    opens = ends_inside_quotes(F.col("raw_line"), dialect.separator)
-    stays_open = ends_inside_quotes(F.concat(F.lit('"'), "raw_line"), dialect.separator)
-
-    def record_start(begins_inside: bool) -> Column:
-        inside = F.col("inside") != (F.lit(begins_inside) & ~F.col("settled"))
-        return F.when(~F.lag(inside, 1, begins_inside).over(in_split), F.col("line_no"))
-
-    lines = materialize(
-        _quote_state(lines.withColumns({"opens": opens, "resets": opens == stays_open}), in_split)
-        .withColumns({"from_outside": record_start(False), "from_inside": record_start(True)})
-        .withColumns({name: F.max(name).over(in_split) for name in ("from_outside", "from_inside")})
-    )
-    summaries = lines.groupBy(*split).agg(
-        F.max_by("inside", "line_no").alias("opens"),
-        F.max_by("settled", "line_no").alias("resets"),
-        F.max("from_outside").alias("from_outside"),
-        F.max("from_inside").alias("from_inside"),
+    blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))))
+    blocks = blocks.selectExpr("*", "0 AS start_lines", f"start + {block_bytes} AS end", "0 AS end_lines")
+    texts, text = _with_text(listing.deal(blocks), dialect), F.col("text")
+    kept = [*files.columns, "start", _line_ends(text, dialect).alias("lines")]
+    if not dialect.multiline:
+        return texts.select(*kept).selectExpr("*", "false AS opens", "false AS stays_open", "0 AS carried")
+    outside, inside = split_records(text, dialect), split_records(F.concat(F.lit('"'), text), dialect)
+    return texts.withColumn("inside", inside).select(
+        *kept,
+        (F.element_at(outside, -1) != "").alias("opens"),
+        (F.element_at("inside", -1) != "").alias("stays_open"),
+        F.when(F.size("inside") > 1, _line_ends(F.get("inside", 0), dialect) + 1).alias("carried"),
     )
-    own_start = F.expr("if(begins_inside, from_inside, from_outside)")
-    carried = (
-        _quote_state(summaries, in_file)
-        .withColumn("begins_inside", F.lag("inside", 1, False).over(in_file))
-        .withColumn("open_record", F.max(own_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
-        .select(*split, "begins_inside", "open_record")
+
+
+def _record_ranges(blocks: DataFrame) -> DataFrame:
+    """From the summaries of each file's blocks, the ranges between the first record starts in them.
+
+    A block whose end does not depend on how it began settles the state. After the last such block, each one
+    that opens a field toggles it.
+    """
+    in_file = Window.partitionBy("file_path").orderBy("start")
+    settled = F.max(F.expr("if(opens = stays_open, toggles - int(opens), NULL)")).over(in_file)
+    starts = (
+        blocks.withColumn("toggles", F.count_if("opens").over(in_file))
+        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
+        .withColumn("ends_inside", (F.col("toggles") - F.zeroifnull(settled)) % 2 == 1)
+        .withColumn("start_lines", F.when(F.lag("ends_inside").over(in_file), F.col("carried")).otherwise(0))
+        .where(F.isnotnull("start_lines"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
-    return (
-        lines.join(carried, split)
-        .groupBy("file_path", F.coalesce(own_start, "open_record").alias("first_line"))
-        .agg(F.array_join(in_order, dialect.record_end).alias("raw_line"))
-        .withColumnRenamed("first_line", "line_no")
+    return starts.select(
+        "file_path",
+        "location",
+        "size",
+        "start",
+        "start_lines",
+        F.coalesce(F.lead("start").over(in_file), "size").alias("end"),
+        F.lead("start_lines", 1, 0).over(in_file).alias("end_lines"),
+        F.expr("lines_before + start_lines + 1").alias("line_no"),
     )

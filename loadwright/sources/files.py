@@ -1,87 +1,133 @@
-"""Whole files as rows of file_path, modified_at and file_bytes. Paths are relative to the root that was read."""
+"""Listing and reading the files of a drop folder, all in tasks. Paths are relative to the root that was read.
+
+Spark's own file sources pass over empty files and over names that start with a dot or an underscore or end in
+``._COPYING_``, and they fail on a colon. To a loader these are deliveries like any other, so files are reached
+through Arrow's file systems instead.
+"""
 
 import fnmatch
 import posixpath
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from math import isqrt
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from loadwright.storage.files import FileSystem, escape_glob
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from loadwright.errors import LoadError
+from loadwright.schema import as_schema
+from loadwright.sizing import TASK_OVERHEAD_BYTES
+from loadwright.storage.files import FileSystem
+from loadwright.storage.scratch import materialize_measured
 from loadwright.storage.task_files import resolve, ship_with_tasks
 
-_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
-_SKIPPED = pa.schema({"file_path": pa.string(), "modified_at": pa.timestamp("us"), "file_bytes": pa.binary()})
+# The endings of compressed files, and Arrow's name for each codec.
+CODECS = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd"}
+TASK_BYTES = 64 << 20
+BATCH_BYTES = 4 << 20
+BATCH_ROWS = 10_000
+_ENTRIES = "location string, size bigint, modified_at timestamp_ntz, is_folder boolean"
 
 
-def list_files(spark: SparkSession, root: str, pattern: str, recursive: bool = False) -> DataFrame:
-    """Spark's binaryFile scan for a pattern such as ``east/*.txt``, with file_path added.
+@dataclass(frozen=True)
+class Listing:
+    """Stored rows of file_path, location, size, modified_at and codec, with what a planner wants to know of them."""
 
-    Content is read only if it is used. A pattern that names a folder stands for all of its files.
-    """
-    system = FileSystem(spark, root)
-    root = system.qualified(root)
-    folder, name_pattern = _split_pattern(system, root, pattern)
-    # Without a recursive lookup, Spark would take subfolders named like key=value for partitions.
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=name_pattern, recursiveFileLookup=True)
-    files = reader.load(escape_glob(folder))
-    if not recursive:
-        depth = re.sub(_SCHEME_AND_HOST, "", folder).rstrip("/").count("/") + 1
-        files = files.where(F.col("_metadata.file_path").rlike(f"{_SCHEME_AND_HOST}(/[^/]+){{{depth}}}$"))
-    return files.withColumn("file_path", relative_path(F.col("path"), root))
+    files: DataFrame
+    work_bytes: int
+    largest: int
+    has_compressed: bool
 
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Spread the files, or pieces of them, over as many tasks as their bytes call for."""
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        busy = min(cores, isqrt(self.work_bytes // TASK_OVERHEAD_BYTES))
+        return rows.repartition(max(self.work_bytes // TASK_BYTES, busy, 1))
 
-def relative_path(path: Column, qualified_root: str) -> Column:
-    return F.substr(path, F.lit(len(qualified_root.rstrip("/")) + 2))
 
+def _map_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: StructType) -> DataFrame:
+    """Rows for each row, sent back in batches of bounded size."""
+    arrow_schema = to_arrow_schema(schema)
 
-def read_files(spark: SparkSession, root: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
-    """Every matching file, with its time in UTC.
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for made in (made for batch in batches for row in batch.to_pylist() for made in expand(row)):
+            held.append(made)
+            size += sum(len(value) for value in made.values() if isinstance(value, str | bytes))
+            if size >= BATCH_BYTES or len(held) >= BATCH_ROWS:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    Spark's scan passes over empty files and names that start with a dot or an underscore. To a loader these
-    are deliveries like any other, so tasks look for them as well.
-    """
-    modified_at = F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND")
-    regular = list_files(spark, root, pattern, recursive).select(
-        "file_path", modified_at.alias("modified_at"), F.col("content").alias("file_bytes")
-    )
-    system = FileSystem(spark, root)
-    root = system.qualified(root)
-    folder, name_pattern = _split_pattern(system, root, pattern)
-    shares = spark.sparkContext.defaultParallelism if recursive else 1
+    return rows.mapInArrow(task, schema)
 
-    def read_skipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for share in (number for batch in batches for number in batch["id"].to_pylist()):
-            yield from _skipped_files(root, folder, name_pattern, recursive, slice(share, None, shares))
 
-    skipped = spark.range(shares, numPartitions=shares).mapInArrow(read_skipped, regular.schema.toNullable())
-    return regular.union(skipped)
+def with_read(rows: DataFrame, added: str, read: Callable[[dict], dict]) -> DataFrame:
+    """Add or replace the columns that ``read`` gets from storage for each row."""
+    new = as_schema(added)
+    schema = StructType([*(field for field in rows.schema.toNullable() if field.name not in new.names), *new])
+    return _map_rows(rows, lambda row: [row | read(row)], schema)
 
 
-def _split_pattern(system: FileSystem, root: str, pattern: str) -> tuple[str, str]:
-    whole = f"{root}/{pattern}"
-    return (whole, "*") if system.is_folder(whole) else posixpath.split(whole)
+def _entries(parent: dict, pattern: str, recursive: bool) -> Iterator[dict]:
+    system, path = resolve(folder := parent["location"])
+    infos = system.get_file_info(fs.FileSelector(path))
+    # On a local disk, Hadoop keeps the checksums of each file that it writes beside it.
+    checksums = {f".{info.base_name}.crc" for info in infos if isinstance(system, fs.LocalFileSystem)}
+    for info in infos:
+        entry = {"location": f"{folder}/{info.base_name}", "is_folder": info.type == fs.FileType.Directory}
+        if info.is_file and fnmatch.fnmatchcase(info.base_name, pattern) and info.base_name not in checksums:
+            yield entry | {"size": info.size, "modified_at": info.mtime_ns // 1000}
+        elif recursive and entry["is_folder"]:
+            yield entry
 
 
-def _skipped_files(root: str, folder: str, pattern: str, recursive: bool, share: slice) -> Iterator[pa.RecordBatch]:
-    """The files that Spark's scan leaves out, below one share of a folder's entries."""
-    system, top = resolve(folder)
-    root_length = len(resolve(root)[1])
-    for entry in sorted(system.get_file_info(fs.FileSelector(top)), key=lambda info: info.path)[share]:
-        descend = recursive and not entry.is_file
-        for info in system.get_file_info(fs.FileSelector(entry.path, recursive=True)) if descend else [entry]:
-            is_hidden = any(map(_is_hidden, info.path[len(top) :].split("/")))
-            if info.is_file and (is_hidden or not info.size) and fnmatch.fnmatchcase(info.base_name, pattern):
-                with system.open_input_file(info.path) as stream:
-                    row = [info.path[root_length:].lstrip("/"), info.mtime_ns // 1000, stream.read()]
-                yield pa.record_batch([[value] for value in row], schema=_SKIPPED)
+def list_files(spark: SparkSession, root: str, pattern: str = "*", recursive: bool = False) -> Listing:
+    """Every file that matches a pattern such as ``east/*.txt``; one that names a folder stands for all its files.
 
+    The folders of each level of a tree are listed side by side, and no path is collected. Times are in UTC.
+    """
+    system = FileSystem(spark, root)
+    root = system.qualified(root).rstrip("/")
+    whole = f"{root}/{pattern}".rstrip("/")
+    top, name_pattern = (whole, "*") if system.is_folder(whole) else posixpath.split(whole)
+    if not system.is_folder(top):
+        raise LoadError(f"there is no folder {top}")
+    ending = F.substring_index("location", ".", -1)
+    described = {
+        "file_path": F.substr("location", F.lit(len(root) + 2)),
+        "codec": F.coalesce(*(F.when(ending == known, codec) for known, codec in CODECS.items())),
+    }
+    measures = F.expr(f"struct(sum(size + {TASK_OVERHEAD_BYTES}), max(size), count(codec), count_if(is_folder))")
+    folders, levels, totals = spark.range(1, numPartitions=1).select(F.lit(top).alias("location")), [], []
+    while folders is not None:
+        entries = _map_rows(folders, partial(_entries, pattern=name_pattern, recursive=recursive), as_schema(_ENTRIES))
+        level, (*measured, below) = materialize_measured(entries.withColumns(described), measures)
+        levels.append(level)
+        totals.append([value or 0 for value in measured])
+        tasks = min(below, 4 * spark.sparkContext.defaultParallelism)
+        folders = level.where("is_folder").select("location").repartition(tasks) if below else None
+    work, sizes, compressed = zip(*totals)
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+    return Listing(files, sum(work), max(sizes), any(compressed))
+
+
+def _content(file: dict) -> dict:
+    system, path = resolve(file["location"])
+    with system.open_input_file(path) as stream:
+        return {"file_bytes": stream.read()}
 
-def _is_hidden(name: str) -> bool:
-    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+def read_files(spark: SparkSession, root: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
+    """Every matching file as a row of file_path, modified_at and file_bytes."""
+    listing = list_files(spark, root, pattern, recursive)
+    files = with_read(listing.deal(listing.files), "file_bytes binary", _content)
+    return files.select("file_path", "modified_at", "file_bytes")
 
 
 ship_with_tasks(__name__)

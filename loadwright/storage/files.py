@@ -3,6 +3,7 @@
 import posixpath
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -52,23 +53,35 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def read(self, path: str, size: int | None = None) -> bytes:
-        """A whole file, or its first ``size`` bytes."""
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes() if size is None else stream.readNBytes(size))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create(self, path: str, content: bytes) -> None:
         """Write a new file, which readers see either whole or not at all."""
         draft = f"{posixpath.dirname(path)}/_{unique_name('draft')}"
-        stream = self._fs.create(self._path(draft), False)
+        self._write(self._path(draft), content, overwrite=False)
+        self.move(draft, path)
+
+    def fill_empty(self, folder: str, pattern: str, content: Callable[[], bytes]) -> None:
+        """Give content to those matching files of a folder that have none."""
+        for status in self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")):
+            if not status.getLen():
+                self._write(status.getPath(), content(), overwrite=True)
+
+    def _write(self, hadoop_path: object, content: bytes, overwrite: bool) -> None:
+        stream = self._fs.create(hadoop_path, overwrite)
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, path)
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. Nothing is ever overwritten."""

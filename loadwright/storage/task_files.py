@@ -32,7 +32,7 @@ def open_whole(folder: str, name: str) -> Iterator[NativeFile]:
     draft, path = f"{top}/_drafts/{uuid.uuid4().hex}", f"{top}/{name}"
     for file in (draft, path):
         system.create_dir(posixpath.dirname(file))
-    with system.open_output_stream(draft, compression=None) as stream:
+    with system.open_output_stream(draft, compression=None, buffer_size=64 << 10) as stream:
         yield stream
     system.move(draft, path)
 

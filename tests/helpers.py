@@ -50,6 +50,14 @@ def events_of(warehouse, *columns):
     return rows_of(warehouse.log().orderBy("queue_id", "log_id").select(*shown))
 
 
+def write_files(folder, files):
+    """Write contents by their paths below a folder, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def frame_of(spark, schema, **columns):
     """Rows given by column. A single value stands for every row, and columns that are left out are null."""
     schema = as_schema(schema)

@@ -7,6 +7,7 @@ import re
 import zipfile
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
+from itertools import accumulate
 from xml.dom import minidom
 from xml.etree.ElementTree import TreeBuilder
 from xml.parsers import expat
@@ -62,7 +63,11 @@ def base64_bytes(text):
 
 
 def records(text, dialect):
-    """Walk through a file's text character by character, and return its records without the header."""
+    return [record for _, record in numbered_records(text, dialect)]
+
+
+def numbered_records(text, dialect):
+    """Walk through a file's text character by character, and return its records with their first lines."""
     found, start, at, state = [], 0, 0, "field start"
     while at < len(text):
         step = 1
@@ -80,7 +85,9 @@ def records(text, dialect):
         else:
             state = "quoted" if state == "field start" and text[at] == '"' else "plain"
         at += step
-    return [record for record in [*found, text[start:]][dialect.header :] if record]
+    found.append(text[start:])
+    first_lines = accumulate((record.count(dialect.record_end) + 1 for record in found), initial=1)
+    return [(line_no, record) for line_no, record in [*zip(first_lines, found)][dialect.header :] if record]
 
 
 def fields(record, separator):
@@ -106,7 +113,7 @@ def _at_most(width, read=str):
     return lambda text: value if (value := read(text)) is not None and len(value) <= width else None
 
 
-_LEDGER = {
+LEDGER_FIELDS = {
     "doc_no": _at_most(16),
     "account_id": integer,
     "territory": lambda text: integer(text) if integer(text) in range(256) else None,
@@ -121,15 +128,18 @@ _LEDGER = {
 }
 
 
-def ledger_entry(record, separator):
-    """A record as a ledger entry with its defaults, or None if it does not fit."""
+def ledger_entry(record, separator, cut=False):
+    """A record as a ledger entry with its defaults, or None if it does not fit. Overlong values may be ``cut``."""
     texts = fields(record, separator)
-    if texts is None or len(texts) != len(_LEDGER):
+    if texts is None or len(texts) != len(LEDGER_FIELDS):
         return None
-    given = {name: read(text) for (name, read), text in zip(_LEDGER.items(), texts) if text is not None}
+    if cut:
+        widths = {"doc_no": 16, "currency": 3, "memo": 40, "seal": 16 if hex_bytes(texts[-1]) else None}
+        texts = [text and text[: widths.get(name)] for name, text in zip(LEDGER_FIELDS, texts)]
+    given = {name: read(text) for (name, read), text in zip(LEDGER_FIELDS.items(), texts) if text is not None}
     if None in given.values():
         return None
-    return dict.fromkeys(_LEDGER) | {"is_final": False, "currency": "XXX"} | given
+    return dict.fromkeys(LEDGER_FIELDS) | {"is_final": False, "currency": "XXX"} | given
 
 
 def xml(text):
