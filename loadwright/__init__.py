@@ -1,11 +1,12 @@
 """Audited warehouse loading on Apache Spark."""
 
 from loadwright.codes import Stage, Status
-from loadwright.errors import LoadError, MissingTableError, RejectedRowsError, SchemaError
+from loadwright.errors import LoadError, MissingTableError, RejectedRowsError, SchemaDriftError, SchemaError
 from loadwright.functions.delimited import Dialect
 from loadwright.operators.mapping import Mapping
 from loadwright.plans.flow import APPEND, REPLACE, Flow, LoadRules
 from loadwright.plans.process import Process, Step, TaskSet, run_tasks
+from loadwright.plans.replay import replay_rejects
 from loadwright.plans.run import Run
 from loadwright.plans.sources import (
     DatabaseSource,
@@ -18,8 +19,8 @@ from loadwright.plans.sources import (
     TableSource,
     WorkbookSource,
 )
-from loadwright.plans.statements import Capture, Statement
-from loadwright.plans.stored_process import read_process, run_request
+from loadwright.plans.statements import Assign, Call, Capture, Statement
+from loadwright.plans.stored_process import read_process, run_queue, run_request
 from loadwright.plans.targets import (
     DatabaseTarget,
     EntityTarget,
@@ -36,6 +37,8 @@ from loadwright.sources.database import Database
 __all__ = [
     "APPEND",
     "REPLACE",
+    "Assign",
+    "Call",
     "Capture",
     "Database",
     "DatabaseSource",
@@ -58,6 +61,7 @@ __all__ = [
     "RecordSource",
     "RejectedRowsError",
     "Run",
+    "SchemaDriftError",
     "SchemaError",
     "Stage",
     "Statement",
@@ -72,6 +76,8 @@ __all__ = [
     "build_session",
     "column",
     "read_process",
+    "replay_rejects",
+    "run_queue",
     "run_request",
     "run_tasks",
 ]

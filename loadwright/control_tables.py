@@ -57,3 +57,13 @@ LIST_CHANGES = """
 """
 
 DOCUMENTS = "library_path string, file_path string, modified_at timestamp_ntz, file_bytes binary"
+
+COLUMN_CATALOG = """
+    table_name string, column_no int, column_name string, data_type string, max_length int, default_value string
+"""
+
+# How the stores are sliced: what is changed or looked up together lies in one of a bounded number of folders.
+REQUEST_SLICES = "calendar_year"
+LIST_SLICES = "pmod(xxhash64(list_name, item_id DIV 1000000), 16)"
+ENTITY_SLICES = "pmod(xxhash64(store_table, partition_key), 32)"
+DOCUMENT_SLICES = "pmod(xxhash64(library_path), 32)"

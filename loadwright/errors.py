@@ -1,5 +1,7 @@
 """The errors that the library raises."""
 
+from pyspark.sql import DataFrame
+
 
 class LoadError(Exception):
     """A load, statement or definition cannot be carried out."""
@@ -9,6 +11,14 @@ class SchemaError(LoadError):
     """Source and target columns do not match; the message names the columns."""
 
 
+class SchemaDriftError(SchemaError):
+    """Columns that a consumer relies on are gone. ``lost`` is the stored table of all of them."""
+
+    def __init__(self, message: str, lost: DataFrame):
+        super().__init__(message)
+        self.lost = lost
+
+
 class MissingTableError(LoadError):
     """A table or export is used before it has been created."""
 

@@ -108,9 +108,22 @@ def is_invalid(text: Column, kind: Column, culture: Column) -> Column:
     return F.isnotnull(blank_to_null(text)) & F.coalesce(*unreadable, F.lit(False))
 
 
-def encode_field(value: Column, data_type: T.DataType) -> Column:
-    """A value as list text. Arrays of integers are lookup ids, and other arrays are choices."""
+def encode_field(value: Column, data_type: T.DataType, kind: Column, culture: Column) -> Column:
+    """A value as the text that :func:`parse_field` reads back from a field of this kind and culture.
+
+    Text is written as it is. Arrays of integers are lookup ids, and other arrays are choices.
+    """
     match data_type:
+        case T.BooleanType():
+            as_integer = value.cast("int").cast("string")
+            return F.when(kind == "text", to_store_text(value, data_type)).otherwise(as_integer)
+        case T.FractionalType():
+            text, whole = value.cast("string"), value.try_cast("bigint")
+            return (
+                F.when((kind == "number") & culture.isin(DECIMAL_COMMA_CULTURES), F.translate(text, ".", ","))
+                .when((kind == "integer") & (whole == value), whole.cast("string"))
+                .otherwise(text)
+            )
         case T.ArrayType(elementType=T.IntegralType()):
             return encode_lookup_ids(value)
         case T.ArrayType():

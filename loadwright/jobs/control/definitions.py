@@ -56,5 +56,5 @@ def register_definitions(
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     stored = inputs.adopt(warehouse, "process_defs")
     usable = warehouse.set_aside(definitions.read_definition_files(inputs.dropped("defs")), "Register definitions")
-    replace_rows_by_key(stored, definitions.newest_definitions(usable, user, now), ["process_id"])
+    replace_rows_by_key(stored, definitions.newest_definitions(usable, user, now), ["process_id"], unique=True)
     return stored.read()

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import REPLACE, EntitySource, EntityTarget, Flow, FrameSource, TableTarget, Warehouse, run_tasks
-from loadwright.control_tables import ENTITY_STORE
+from loadwright.control_tables import ENTITY_SLICES, ENTITY_STORE
 from loadwright.functions.properties import properties_xml, property_texts
 from loadwright.functions.typed import hex_text
 from loadwright.jobs.inputs import Inputs
-from loadwright.operators.entities import decode_entities, discover_columns, property_rows
+from loadwright.operators.entities import ENTITY_KEY, decode_entities, discover_columns, property_rows
 
 # The meter properties that reports rely on, with the types they expect.
 METER_PROPERTIES = {
@@ -60,7 +60,10 @@ def entity_store_to_table_load(
 def table_to_entity_store_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Insert the first entry of every territory and document that the store does not hold yet."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    store = inputs.adopt(warehouse, "entity_payloads", "entities", ENTITY_STORE)
+    store = warehouse.table("entities").ensure(ENTITY_STORE, slice_by=ENTITY_SLICES)
+    if not store.parts:
+        exported = inputs.read("entity_payloads").where("store_table = 'entries'")
+        store.append(exported.dropDuplicates(ENTITY_KEY).to(store.schema))
     target = EntityTarget("entries", keys=("territory", "doc_no"), order_by=["entry_key"])
     run_tasks(warehouse, "Entries", Flow("Insert", FrameSource(inputs.read("ledger_entries")), target))
     texts = property_texts(F.col("properties"))
@@ -71,4 +74,4 @@ def table_to_entity_store_load(spark: SparkSession, data_dir: str, work_dir: str
         F.when(F.isnull("inserted_by"), "stored").otherwise("inserted").alias("origin"),
         F.try_element_at(texts, F.lit("entry_key")).cast("bigint").alias("entry_key"),
         F.try_element_at(texts, F.lit("memo")).alias("memo"),
-    ).distinct()
+    )

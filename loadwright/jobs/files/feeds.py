@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadwright import Flow, LoadRules, RecordSource, Run, TableTarget, Warehouse, column, run_tasks
+from loadwright import Flow, LoadRules, RecordSource, Run, TableTarget, Warehouse, column, replay_rejects, run_tasks
 from loadwright.functions.times import time_literal
 from loadwright.functions.typed import hex_text
-from loadwright.jobs.inputs import AS_OF, LEDGER_SUMMARY, Inputs, ledger_schema
+from loadwright.jobs.inputs import AS_OF, LEDGER_SLICES, LEDGER_SUMMARY, Inputs, ledger_schema
 from loadwright.operators.conform import conform_records
 from loadwright.operators.feed_audit import profile_columns, reconcile_by_key
 from loadwright.operators.joins import lookup_join
@@ -38,7 +39,7 @@ def truncating_file_load(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 
 def reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Check the feed, and add its rejects to the export ``rejects``: a folder per run with text for each file."""
+    """Check the feed, and write its rejects as text to an export of this run, with a folder for each file."""
     warehouse = Warehouse(spark, work_dir)
     with Run(warehouse, "Feed") as run, run.task("Check") as task:
         task.screen(conform_records(Inputs(spark, data_dir).feed_records(), ledger_schema()).select(FAULT, ORIGIN))
@@ -46,6 +47,34 @@ def reject_quarantine(spark: SparkSession, data_dir: str, work_dir: str | None =
     return rejects.selectExpr("source AS file_name", "raw_text AS raw_line", "reason", "error_column", "error_count")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the feed, widen its target, and recover the rejects that fit now from the quarantine.
+
+    Returns every record, from the target with the number of the load that took it or else from the quarantine.
+    In a warehouse that has had the feed, only the replay is repeated.
+    """
+    warehouse = Warehouse(spark, work_dir)
+    schema = ledger_schema(column("line_no", "bigint", stamp="line_no"), column("load_no", "int", stamp="load_no"))
+    target = warehouse.table("entries").ensure(schema)
+    if target.schema == schema and not target.parts:
+        records = Inputs(spark, data_dir).feed_records().withColumn("load_no", F.lit(1))
+        run_tasks(warehouse, "Feed", Flow("Load", RecordSource(records), TableTarget("entries")))
+    wider = [
+        column("doc_no", "string", width=32),
+        column("territory", "smallint"),
+        column("currency", "string", width=8, default="XXX"),
+        column("memo", "string", width=4000),
+        column("seal", "binary", width=16),
+    ]
+    target.alter(StructType(list({field.name: field for field in [*schema, *wider]}.values())))
+    with Run(warehouse, "Feed") as run, run.task("Replay") as task:
+        replay_rejects(task, target, "Load", facts={"load_no": F.lit(2)})
+    shown = ["load_no", "doc_no", "territory", "amount", "currency", "memo"]
+    loaded = target.read().selectExpr("file_name", "line_no", "'loaded' AS state", *shown)
+    rejected = warehouse.rejects().where("task = 'Load'").selectExpr("source AS file_name", "line_no")
+    return loaded.unionByName(rejected.withColumn("state", F.lit("rejected")), allowMissingColumns=True)
+
+
 def _load_by_file(spark: SparkSession, data_dir: str, work_dir: str | None, abort: bool) -> tuple[DataFrame, DataFrame]:
     warehouse = Warehouse(spark, work_dir)
     target = warehouse.table("entries").ensure(ledger_schema(column("sender", "string", stamp="sender")))
@@ -70,7 +99,8 @@ def replace_documents_by_key(
 ) -> DataFrame:
     """Replace each document of the ledger that the feed holds by its rows in the file that arrived last."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", ledger_schema(column("updated_at", "datetime")))
+    stamped = ledger_schema(column("updated_at", "datetime"))
+    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", stamped, LEDGER_SLICES)
     with_arrival = ledger_schema(column("arrived_at", "datetime", stamp="arrived_at"))
     records = conform_records(inputs.feed_records(), with_arrival)
     with Run(warehouse, "Feed") as run, run.task("ReplaceDocuments") as task:

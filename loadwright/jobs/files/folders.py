@@ -23,7 +23,7 @@ from loadwright import (
     run_tasks,
 )
 from loadwright.functions.typed import hex_text
-from loadwright.jobs.inputs import LEDGER_SUMMARY, Inputs, ledger_schema
+from loadwright.jobs.inputs import LEDGER_SLICES, LEDGER_SUMMARY, Inputs, ledger_schema
 from loadwright.operators.conform import bind_fields
 from loadwright.operators.rejects import FAULT, ORIGIN
 from loadwright.sources.delimited import read_records
@@ -60,9 +60,12 @@ def load_feed_folder(spark: SparkSession, feed_dir: str, work_dir: str | None =
 def reload_period(
     spark: SparkSession, data_dir: str, feed_dir: str, work_dir: str | None = None, period: int = 202406
 ) -> DataFrame:
-    """Replace one month (yyyyMM) of the ledger with the records of the files that are named for it."""
+    """Replace one month (yyyyMM) of the ledger with the records of the files that are named for it.
+
+    The first reload lays the ledger out by month. Every later one leaves the folders of the other months alone.
+    """
     warehouse = Warehouse(spark, work_dir)
-    ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger", ledger_schema())
+    ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger", ledger_schema(), LEDGER_SLICES)
     source = FileSource(feed_dir, "*_@[Period]_*.csv", recursive=True)
     reload = Flow("Reload", source, TableTarget("ledger"), LoadRules("Delete", IN_PERIOD))
     run_tasks(warehouse, "Month", reload, variables={"Period": period})

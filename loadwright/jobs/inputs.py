@@ -22,6 +22,10 @@ AS_OF = datetime(2025, 1, 1)
 SCHEMAS = {
     "process_defs": control_tables.DEFINITIONS,
     "run_requests": control_tables.RUN_REQUESTS,
+    "job_defs": control_tables.DEFINITIONS,
+    "job_requests": control_tables.RUN_REQUESTS,
+    "job_columns": control_tables.COLUMN_CATALOG,
+    "job_files": control_tables.DROP_FILES,
     "run_log": control_tables.RUN_LOG,
     "control_calls": control_tables.CONTROL_CALLS,
     "feed_lines": control_tables.FEED_LINES,
@@ -41,6 +45,9 @@ SCHEMAS = {
     """,
 }
 
+# A ledger that is changed in place has a slice for each month.
+LEDGER_SLICES = "year(posted_at) * 100 + month(posted_at)"
+
 # The ledger columns that most jobs show.
 LEDGER_SUMMARY = ["doc_no", "account_id", "posted_at", "amount", "is_final", "currency", "memo"]
 
@@ -87,9 +94,12 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
         return reader.parquet(pattern)
 
-    def adopt(self, warehouse: Warehouse, name: str, as_name: str = "", schema: StructType | str = "") -> Table:
+    def adopt(
+        self, warehouse: Warehouse, name: str, as_name: str = "", schema: StructType | str = "", slice_by: str = ""
+    ) -> Table:
         """A warehouse table that starts out with an input's rows, unless the warehouse has it already."""
-        return warehouse.table(as_name or name).ensure(schema or SCHEMAS.get(name), adopt=self.path(name))
+        table = warehouse.table(as_name or name)
+        return table.ensure(schema or SCHEMAS.get(name), adopt=self.path(name), slice_by=slice_by or None)
 
     def audit_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The run log, the requests and the definitions."""

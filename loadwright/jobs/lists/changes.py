@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import Flow, FrameSource, ListTarget, Run, Warehouse, run_tasks
-from loadwright.control_tables import DOCUMENTS
-from loadwright.functions.list_fields import field_value, item_path, present_fields
+from loadwright.control_tables import DOCUMENT_SLICES, DOCUMENTS, LIST_SLICES
+from loadwright.functions.list_fields import field_kind, field_value, item_path, present_fields
 from loadwright.jobs.inputs import Inputs
+from loadwright.operators.list_catalog import is_writable
 from loadwright.operators.list_changes import change_outcomes, judge_changes
-from loadwright.operators.list_items import ITEM, rename_fields
+from loadwright.operators.list_items import ITEM, filled_values, rename_fields, value_changes
 from loadwright.plans import merges
 from loadwright.sources.files import read_files
+from loadwright.storage.scratch import materialize
+
+# The new value of each kind. A result that a list cannot hold is null, and so is not written.
+ADJUSTMENTS = {
+    "number_value": "if(abs(number_value * 1.5D) < double('inf'), number_value * 1.5D, NULL)",
+    "bool_value": "NOT bool_value",
+    "time_value": "if(time_value < TIMESTAMP_NTZ '9999-12-31', time_value + INTERVAL 1 DAY, NULL)",
+}
 
 
 def list_upsert(
@@ -23,25 +32,42 @@ def list_upsert(
     ``field_of`` sends some of the changes' values to other fields.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    items = inputs.adopt(warehouse, "list_items")
-    changes = rename_fields(inputs.changes("modify").dropDuplicates(["change_id"]), field_of)
+    items = inputs.adopt(warehouse, "list_items", slice_by=LIST_SLICES)
+    changes = rename_fields(inputs.changes("modify"), field_of)
     with Run(warehouse, "Lists") as run, run.task("Upsert") as task:
         merges.upsert_items(task, items, changes, inputs.read("list_fields"))
     fields = F.inline_outer(present_fields(F.col("field_values")))
     return items.read().select(*ITEM, fields).toDF(*ITEM, "field_name", "field_value")
 
 
+def list_write_back(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Read all lists as typed values, apply ``ADJUSTMENTS`` to the writable ones, and update the same items.
+
+    Returns every filled number, boolean and time field as it reads afterwards, with its stored text.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
+    items = inputs.adopt(warehouse, "list_items", slice_by=LIST_SLICES)
+    fields = inputs.read("list_fields").where(field_kind(F.col("field_type")).isin("number", "boolean", "time"))
+    adjusted = filled_values(items.read(), fields.where(is_writable())).withColumns(
+        {name: F.expr(adjustment) for name, adjustment in ADJUSTMENTS.items()}
+    )
+    with Run(warehouse, "Lists") as run, run.task("WriteBack") as task:
+        merges.upsert_items(task, items, materialize(value_changes(adjusted)), fields)
+    values = filled_values(items.read(), fields)
+    return values.select(*ITEM, "field_name", "kind", *ADJUSTMENTS, F.col("text").alias("stored_text"))
+
+
 def list_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which of the waiting modifies and deletes would succeed, and why the others would fail."""
     inputs = Inputs(spark, data_dir)
-    changes = inputs.changes("modify", "delete").dropDuplicates(["change_id"])
+    changes = inputs.changes("modify", "delete")
     return change_outcomes(judge_changes(changes, inputs.read("list_items"), inputs.read("list_fields")))
 
 
 def list_delete_by_id(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the waiting deletes, and return the remaining items with their titles."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    items = inputs.adopt(warehouse, "list_items")
+    items = inputs.adopt(warehouse, "list_items", slice_by=LIST_SLICES)
     with Run(warehouse, "Lists") as run, run.task("Delete") as task:
         merges.delete_items(task, items, inputs.changes("delete"))
     return items.read().select(*ITEM, field_value("Title").alias("title"))
@@ -50,7 +76,7 @@ def list_delete_by_id(spark: SparkSession, data_dir: str, work_dir: str | None =
 def list_add_folders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the requested folders that do not exist yet, and return the outcome of each request."""
     inputs = Inputs(spark, data_dir)
-    items = inputs.adopt(Warehouse(spark, work_dir), "list_items")
+    items = inputs.adopt(Warehouse(spark, work_dir), "list_items", slice_by=LIST_SLICES)
     changes = inputs.changes("add_folder").select("change_id", "list_name", "item_path").distinct()
     return merges.add_folders(items, changes)
 
@@ -58,18 +84,26 @@ def list_add_folders(spark: SparkSession, data_dir: str, work_dir: str | None =
 def library_remove_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Remove the items that the waiting changes name by file name, and return the paths of the others."""
     inputs = Inputs(spark, data_dir)
-    items = inputs.adopt(Warehouse(spark, work_dir), "list_items")
+    items = inputs.adopt(Warehouse(spark, work_dir), "list_items", slice_by=LIST_SLICES)
     merges.remove_files(items, inputs.changes("remove_file"))
     return items.read().select(*ITEM, item_path().alias("item_path"))
 
 
 def upload_documents(
-    spark: SparkSession, data_dir: str, drop_dir: str, work_dir: str | None = None, library: str = "Documents"
+    spark: SparkSession,
+    data_dir: str,
+    drop_dir: str,
+    work_dir: str | None = None,
+    library: str = "Documents",
+    deliveries: DataFrame | None = None,
 ) -> DataFrame:
-    """Upload the tree ``docs`` of a drop folder to a library, and return the outcome for each file."""
-    documents = Warehouse(spark, work_dir).table("documents").ensure(DOCUMENTS)
+    """Upload the tree ``docs`` of a drop folder to a library, and return the outcome for each file.
+
+    ``deliveries`` has the modified_at of each file_path where the storage's own times do not tell.
+    """
+    documents = Warehouse(spark, work_dir).table("documents").ensure(DOCUMENTS, slice_by=DOCUMENT_SLICES)
     files = read_files(spark, drop_dir, "docs", recursive=True)
-    return merges.upload_files(documents, files, Inputs(spark, data_dir).read("list_items"), library)
+    return merges.upload_files(documents, files, Inputs(spark, data_dir).read("list_items"), library, deliveries)
 
 
 def summarize_documents(ledger: DataFrame) -> DataFrame:

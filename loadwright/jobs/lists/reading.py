@@ -132,7 +132,7 @@ def list_to_table_load(spark: SparkSession, data_dir: str, work_dir: str | None
     schema = StructType([column(name, type_name) for name, (type_name, _) in ASSET_COLUMNS.items()])
     target = warehouse.table("assets").ensure(schema)
     pages = inputs.dropped("pages").where(matches_glob(F.col("file_path"), "pages/Assets_*.xml"))
-    source = ListSource("Assets", {name: field for name, (_, field) in ASSET_COLUMNS.items()}, pages)
+    source = ListSource("Assets", {name: field for name, (_, field) in ASSET_COLUMNS.items()}, pages, culture="en-US")
     run_tasks(warehouse, "Assets", Flow("Load", source, TableTarget("assets"), REPLACE))
     return target.read()
 

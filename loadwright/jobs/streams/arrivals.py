@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import Warehouse, column
-from loadwright.control_tables import ENTITY_STORE
+from loadwright.control_tables import ENTITY_SLICES, ENTITY_STORE
 from loadwright.functions.properties import property_texts
 from loadwright.functions.typed import parse_time
 from loadwright.jobs.inputs import Inputs, ledger_schema
 from loadwright.operators.entities import ENTITY_KEY
 from loadwright.operators.list_items import value_rows
 from loadwright.operators.tasks import STATUS_COLUMNS, TASK
-from loadwright.streaming.ingest import TRACKED_ITEMS, ingest_entities, ingest_feed, mirror_lists
-from loadwright.streaming.monitor import track_hours, track_tasks
+from loadwright.streaming.ingest import TRACKED_ITEMS, ingest_entities, ingest_feed, mirror_lists, mirrored_items
+from loadwright.streaming.monitor import track_hours, track_tasks, tracked_hours, tracked_tasks
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_entity_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Insert arriving entities once each, and return a summary of every stored entity."""
     warehouse = Warehouse(spark, work_dir)
-    store = warehouse.table("entities").ensure(ENTITY_STORE)
+    store = warehouse.table("entities").ensure(ENTITY_STORE, slice_by=ENTITY_SLICES)
     ingest_entities(warehouse, Inputs(spark, data_dir).stream("entity_payloads"), store).awaitTermination()
     timestamp = F.try_element_at(property_texts(F.col("properties")), F.lit("Timestamp"))
     return store.read().select(
@@ -47,18 +47,18 @@ def stream_list_updates(spark: SparkSession, data_dir: str, work_dir: str | None
     inputs = Inputs(spark, data_dir)
     copy = inputs.adopt(Warehouse(spark, work_dir), "list_items", "list_copy", TRACKED_ITEMS)
     mirror_lists(inputs.stream("list_changes"), copy, inputs.read("list_fields")).awaitTermination()
-    return value_rows(copy.read())
+    return value_rows(mirrored_items(copy))
 
 
 def stream_task_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a live status row per run and task, and return them."""
     status = Warehouse(spark, work_dir).table("task_status")
     track_tasks(Inputs(spark, data_dir).stream("run_log"), status).awaitTermination()
-    return status.read().select(*TASK, *STATUS_COLUMNS, "event_count")
+    return tracked_tasks(status).select(*TASK, *STATUS_COLUMNS, "event_count")
 
 
 def stream_hourly_load_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the starts, finishes, failures and loaded rows of every process and hour, and return them."""
     inputs, counts = Inputs(spark, data_dir), Warehouse(spark, work_dir).table("hourly_counts")
     track_hours(inputs.stream("run_log"), inputs.read("run_requests"), counts).awaitTermination()
-    return counts.read()
+    return tracked_hours(counts)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright import Capture, Statement, Warehouse, run_tasks
-from loadwright.jobs.inputs import Inputs
+from loadwright.jobs.inputs import LEDGER_SLICES, Inputs
 from loadwright.operators.graphs import explode_assemblies
 
 BALANCE_STATEMENTS = (
@@ -47,7 +47,7 @@ def sql_task_sequence(spark: SparkSession, data_dir: str, work_dir: str | None =
 def delete_matching_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Delete the ledger's drafts, and then every document that still has a row without an amount."""
     warehouse = Warehouse(spark, work_dir)
-    ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger")
+    ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger", slice_by=LEDGER_SLICES)
     run_tasks(warehouse, "Purge", *PURGE_STATEMENTS)
     return ledger.read().select("entry_key", "doc_no", "amount", "is_final")
 
@@ -58,7 +58,7 @@ def variable_driven_update(
     """Look up a nation's key into a variable, and add a bonus to the ledger entries of that territory."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     inputs.adopt(warehouse, "nation")
-    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger")
+    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", slice_by="pmod(territory, 32)")
     run_tasks(
         warehouse,
         "Bonus",

@@ -9,6 +9,8 @@ from loadwright.functions.typed import parse_guid, parse_text, to_text
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, fault_columns, origin
 from loadwright.schema import named, quoted, record_fields, stamp_of, stamps
 
+_TWO_UNITS = r"[\x{10000}-\x{10FFFF}]"
+
 
 def bind_fields(records: DataFrame, schema: StructType, separator: str = ",") -> DataFrame:
     """Split delimited records into text columns that borrow the target's names by position.
@@ -47,9 +49,19 @@ def convert(value: Column, source_type: DataType, field: StructField) -> Column:
     return value
 
 
+def _in_units(value: Column, field: StructField) -> Column:
+    """Where a width counts UTF-16 units, the characters that take two are doubled."""
+    return F.regexp_replace(value, _TWO_UNITS, "$0$0") if field.metadata.get("utf16") else value
+
+
 def is_too_wide(value: Column, field: StructField) -> Column:
     width = field.metadata.get("width")
-    return F.lit(False) if width is None else F.length(value) > width
+    return F.lit(False) if width is None else F.length(_in_units(value, field)) > width
+
+
+def _cut(value: Column, field: StructField) -> Column:
+    cut = F.substring(_in_units(value, field), 1, field.metadata["width"])
+    return F.regexp_replace(cut, rf"({_TWO_UNITS})(\1?)", "$2") if field.metadata.get("utf16") else cut
 
 
 def convert_or_fail(value: Column, source_type: DataType, field: StructField) -> Column:
@@ -83,7 +95,7 @@ def conform(rows: DataFrame, schema: StructType, allow_truncate: bool = False) -
         if "width" not in field.metadata:
             continue
         if field.metadata.get("truncate", allow_truncate):
-            results[field.name] = F.substring(value, 1, field.metadata["width"])
+            results[field.name] = _cut(value, field)
             cuts.append(is_too_wide(value, field))
         else:
             checks.append((is_too_wide(value, field), "width", field.name))

@@ -14,7 +14,7 @@ from loadwright.functions.properties import (
     property_texts,
 )
 from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, fault, origin, reject_where
-from loadwright.schema import collect_columns, distinct_names
+from loadwright.schema import distinct_names
 from loadwright.sizing import spread
 
 ENTITY_KEY = ["store_table", "partition_key", "row_key"]
@@ -76,7 +76,7 @@ def widen_entities(decoded: DataFrame, declared: Mapping[str, str] | None = None
     """
     types = dict(declared or {})
     if discover:
-        found = collect_columns(discover_columns(decoded).orderBy("property"))
+        found = discover_columns(decoded).select("property", "type_name").orderBy("property").collect()
         types |= {row.property: row.type_name for row in found if row.property not in types}
     columns = {
         column_name: parse_property(F.try_element_at("properties", F.lit(name)), type_name)

@@ -17,14 +17,17 @@ def fewest_hops(starts: DataFrame, edges: DataFrame, hops_per_pass: int = 4) ->
     """Breadth-first search from all starts at once, as (start, node, hops); a start is 0 hops from itself.
 
     ``starts`` has a distinct column start, and ``edges`` has node and successor. Both are read in every pass
-    and so should be stored. Only newly reached nodes are expanded, so cycles end by themselves.
+    and so should be stored. Only newly reached nodes are expanded, so cycles end by themselves. Where the edges
+    cannot be broadcast, a pass makes one hop, and the starts that have reached a hub are spread over tasks.
     """
+    hops_per_pass = hops_per_pass if fits_broadcast(edges) else 1
     frontier = starts.selectExpr("start", "start AS node")
     reached = frontier.withColumn("hops", F.lit(0))
     for hops_before in count(0, hops_per_pass):
         rings = []
         for step in range(1, hops_per_pass + 1):
-            frontier = frontier.join(edges, "node").selectExpr("start", "successor AS node").distinct()
+            onward = lookup_join(frontier, edges, ["node"], spread_by=["start"])
+            frontier = onward.selectExpr("start", "successor AS node").distinct()
             rings.append(frontier.withColumn("hops", F.lit(step)))
         new, farthest = _newly_reached(reduce(DataFrame.union, rings), reached)
         reached = reached.union(new.withColumn("hops", F.col("hops") + hops_before))
@@ -42,7 +45,8 @@ def closure(edges: DataFrame) -> DataFrame:
     reached = new = materialize(links.distinct())
     covered = farthest = 1
     while farthest == covered:
-        longer = new.where(F.col("hops") == covered).join(reached.toDF("node", "beyond", "more"), "node")
+        longest = new.where(F.col("hops") == covered)
+        longer = lookup_join(longest, reached.toDF("node", "beyond", "more"), ["node"], spread_by=["start"])
         paths = longer.selectExpr("start", "beyond AS node", "hops + more AS hops").where("start <> node")
         new, farthest = _newly_reached(paths, reached)
         reached, covered = reached.union(new), 2 * covered
@@ -66,7 +70,7 @@ def trace_roots(parents: DataFrame) -> DataFrame:
         above = pointers.selectExpr("node AS root", "root AS higher", "depth AS rise")
         # Jumps against a broadcast cost no shuffle, so a pass makes several.
         for _ in range(3 if fits_broadcast(above) else 1):
-            pointers = lookup_join(pointers, above, ["root"], "left").selectExpr(
+            pointers = lookup_join(pointers, above, ["root"], "left", spread_by=["node"]).selectExpr(
                 "node",
                 "parent",
                 "coalesce(higher, root) AS root",
@@ -100,6 +104,6 @@ def explode_assemblies(links: DataFrame, check_date: datetime) -> DataFrame:
     reached = fewest_hops(products, inner_edges).selectExpr(
         "start AS product_id", "node AS assembly_id", "hops + 1 AS depth"
     )
-    return reached.join(pairs, "assembly_id").select(
+    return lookup_join(reached, pairs, ["assembly_id"], spread_by=["product_id"]).select(
         "product_id", "assembly_id", "component_id", "quantity", "depth"
     )

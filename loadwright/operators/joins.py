@@ -1,63 +1,76 @@
 """A join that holds up when one key has a large share of the rows."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType
+from pyspark.sql.types import NumericType
 
-from loadwright.schema import named
+from loadwright.schema import distinct_names, named
 from loadwright.sizing import fits_broadcast
 
 # Pieces land in partitions by hash, so it takes many small ones for the partitions to come out even.
 PIECES_PER_PARTITION = 16
 LEAST_PIECE_ROWS = 1_000
-MOST_PIECE_ROWS = 2_000_000
-# Any key beyond this many holds less than a ten-thousandth of the rows, and is joined unsplit.
-MOST_HOT_KEYS = 10_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
     """An inner, left, semi or anti join of possibly skewed ``rows`` to a lookup with few rows per key.
 
     A lookup within the session's broadcast limit is broadcast. Beyond it, the keys are counted and each hot
     one is salted over as many tasks as it needs; only the lookup rows of those keys are repeated. Adaptive
     execution cannot do this when the lookup is an aggregate on the join keys, which is the usual case here.
+    The count is a pass over the key columns, so rows that are costly to compute should be stored, and rows with
+    unique keys should be joined plainly.
+
+    :param spread_by: columns by which a hot key is split even where its rows come from a single task.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    key_types = _hashed_types(rows, keys)
-    key_hash = F.xxhash64(*(named(key).cast(key_type) for key, key_type in zip(keys, key_types)))
-    # Keys of unlike types can be equal and yet hash differently, so those are never salted.
-    if key_types != _hashed_types(lookup, keys) or not (hot_keys := _hot_keys(rows, key_hash)):
+    key_hash = _shared_hash(rows, lookup, keys)
+    if key_hash is None or not (hot_keys := _hot_keys(rows, key_hash)):
         return rows.join(lookup, keys, how)
-    pieces = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_key bigint, _pieces bigint"))
+    hashed, pieces, salt = distinct_names(["_key", "_pieces", "_salt"], rows.columns + lookup.columns)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, f"{hashed} bigint, {pieces} bigint"))
 
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        known = side.withColumn("_key", key_hash).join(pieces, "_key", "left").fillna({"_pieces": 1})
-        return known.withColumn("_salt", salt).drop("_key", "_pieces")
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        known = side.withColumn(hashed, key_hash).join(hot, hashed, "left")
+        return known.withColumn(pieces, F.coalesce(pieces, F.lit(1))).withColumn(salt, value).drop(hashed, pieces)
 
-    # A salt taken from the row's own values sends it to the same place when a task is run again. Exact copies
-    # stay together, but both sides are now plain shuffles, which adaptive execution can split further.
-    content = F.xxhash64(*(named(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)))
-    salted = with_salt(rows, F.pmod(content, "_pieces"))
-    repeated = with_salt(lookup, F.expr("explode(sequence(0L, _pieces - 1))"))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    # A task that is run again has the same rows, so its number is a stable salt, and one that reads no column.
+    origin = F.xxhash64(*map(named, spread_by)) if spread_by else F.spark_partition_id()
+    salted = with_salt(rows, F.pmod(origin, pieces))
+    repeated = with_salt(lookup, F.expr(f"explode(sequence(0L, {pieces} - 1))"))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
-def _hashed_types(rows: DataFrame, keys: list[str]) -> list[DataType]:
-    types = (field.dataType for field in rows.select(*map(named, keys)).schema)
-    return [LongType() if isinstance(key_type, IntegralType) else key_type for key_type in types]
+def _shared_hash(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column | None:
+    """A hash on which equal keys of both sides agree. There is none where, say, text is compared with numbers."""
+    hashed = []
+    for key, *fields in zip(keys, *(side.select(*map(named, keys)).schema for side in (rows, lookup))):
+        if len({field.dataType.simpleString() for field in fields}) == 1:
+            hashed.append(named(key))
+        elif all(isinstance(field.dataType, NumericType) for field in fields):
+            hashed.append(named(key).cast("double"))
+        else:
+            return None
+    return F.xxhash64(*hashed)
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> list[tuple[int, int]]:
-    """The hash of every key that is larger than a piece, with its number of pieces."""
+    """The hash of every key that is larger than a piece, with its number of pieces.
+
+    There cannot be more such keys than the rows have pieces in all, so none is left out.
+    """
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The rollup's total is its largest count, and so comes first.
     counts = rows.groupBy(key_hash.alias("key")).count().rollup("key").agg(F.sum("count").alias("size"))
-    largest = counts.where(F.col("size") > LEAST_PIECE_ROWS).orderBy(F.desc("size"), "key").take(MOST_HOT_KEYS + 1)
+    largest = counts.where(F.col("size") > LEAST_PIECE_ROWS).orderBy(F.desc("size"), "key").take(pieces + 1)
     if not largest:
         return []
     total, *candidates = largest
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    piece_rows = min(max(total.size / partitions / PIECES_PER_PARTITION, LEAST_PIECE_ROWS), MOST_PIECE_ROWS)
+    piece_rows = max(total.size / pieces, LEAST_PIECE_ROWS)
     return [(key, ceil(size / piece_rows)) for key, size in candidates if size > piece_rows]

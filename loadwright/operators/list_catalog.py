@@ -96,7 +96,10 @@ def output_names(
     return lookup_join(shown, clashes, label, "left").select(*FIELD, output_name.alias("output_name"))
 
 
+def is_writable() -> Column:
+    return ~_flag("is_hidden") & ~_flag("is_read_only")
+
+
 def writable_fields(fields: DataFrame) -> DataFrame:
     """The fields that are neither hidden nor read-only, with their kind and culture."""
-    writable = fields.where(~_flag("is_hidden") & ~_flag("is_read_only"))
-    return writable.select(*FIELD, field_kind(F.col("field_type")).alias("kind"), "culture")
+    return fields.where(is_writable()).select(*FIELD, field_kind(F.col("field_type")).alias("kind"), "culture")

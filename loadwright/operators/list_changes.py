@@ -1,7 +1,7 @@
 """Changing lists in bulk, with the result that applying the changes one by one would have.
 
-A change has change_id, list_name, change_kind, item_id, item_path and field_values, and each change_id occurs
-once. A failed change gets an error_class and does not stop the others.
+A change has change_id, list_name, change_kind, item_id, item_path and field_values. A modify or delete may be
+delivered more than once. A failed change gets an error_class and does not stop the others.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +14,9 @@ from loadwright.functions.text import blank_to_null
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.list_catalog import FIELD, writable_fields
 from loadwright.operators.list_items import ITEM
-from loadwright.operators.mutations import with_claims
+from loadwright.operators.mutations import keys_among, with_claims
 from loadwright.operators.numbering import number_rows
+from loadwright.sizing import fits_broadcast
 from loadwright.storage.scratch import materialize
 
 
@@ -41,12 +42,21 @@ def judge_changes(changes: DataFrame, items: DataFrame, fields: DataFrame) -> Da
     acting = changes.where("change_kind = 'modify' OR (change_kind = 'delete' AND item_id IS NOT NULL)")
     acting = acting.select("change_id", "change_kind", *ITEM, "field_values")
     placed = with_claims(acting, items, changes.where("change_kind = 'delete'"), ITEM, "change_id")
-    is_missing = F.expr("item_id IS NOT NULL AND (NOT is_stored OR is_claimed)")
-    return (
-        check_writes(placed, fields)
-        .withColumn("error_class", F.when(is_missing, "item_missing").otherwise(F.col("error_class")))
-        .drop("is_stored", "is_claimed")
-    )
+    return _fail_missing(placed, fields, "NOT is_stored OR is_claimed").drop("is_stored", "is_claimed")
+
+
+def judge_modifies(changes: DataFrame, items: DataFrame, fields: DataFrame) -> DataFrame:
+    """:func:`judge_changes` for the modifies alone. Of many stored keys, only those of the batch are shuffled."""
+    modifies = changes.where("change_kind = 'modify'").select("change_id", "change_kind", *ITEM, "field_values")
+    stored = items.select(*ITEM)
+    stored = stored if fits_broadcast(stored) else keys_among(stored, modifies, ITEM)
+    placed = lookup_join(modifies, stored.withColumn("is_stored", F.lit(True)), ITEM, "left")
+    return _fail_missing(placed, fields, "is_stored IS NULL").drop("is_stored")
+
+
+def _fail_missing(changes: DataFrame, fields: DataFrame, is_missing: str) -> DataFrame:
+    error_class = F.expr(f"if(item_id IS NOT NULL AND ({is_missing}), 'item_missing', error_class)")
+    return check_writes(changes, fields).withColumn("error_class", error_class)
 
 
 def change_outcomes(judged: DataFrame) -> DataFrame:

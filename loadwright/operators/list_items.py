@@ -1,13 +1,13 @@
 """Reading list items: scoping, projecting, typing and decoding their sparse text fields."""
 
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.errors import SchemaError
+from loadwright.errors import SchemaDriftError, SchemaError
 from loadwright.functions import multivalue
 from loadwright.functions.arrays import has_repeats, let, once
 from loadwright.functions.list_fields import (
@@ -26,7 +26,8 @@ from loadwright.operators import list_catalog
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.list_catalog import FIELD
 from loadwright.operators.rejects import fault, fault_columns, fitting_rows
-from loadwright.schema import collect_columns, distinct_names, named
+from loadwright.schema import distinct_names, named
+from loadwright.storage.scratch import materialize_measured
 
 ITEM = ["list_name", "item_id"]
 
@@ -85,6 +86,13 @@ def _encodings() -> dict[str, Column]:
     return {"is_lookup": list_catalog.is_lookup(), "is_choice": list_catalog.has_plain_choices()}
 
 
+def _refuse_drift(expected: DataFrame, fields: DataFrame) -> None:
+    lost, count = materialize_measured(list_catalog.schema_drift(expected, fields), F.count("*"))
+    if count:
+        examples = ", ".join(map(".".join, lost.orderBy(*FIELD).take(5)))
+        raise SchemaDriftError(f"schema drift, the catalog has lost {count} expected columns, such as {examples}", lost)
+
+
 def project_view(
     items: DataFrame,
     fields: DataFrame,
@@ -97,8 +105,8 @@ def project_view(
     :param decode_lookups: show the values of lookups and choices, one to a line, in place of their raw text.
     :param expected: the (list_name, field_name) columns that a consumer relies on; a lost one is an error.
     """
-    if expected is not None and (lost := list_catalog.schema_drift(expected, fields).orderBy(*FIELD).take(20)):
-        raise SchemaError(f"schema drift, the catalog no longer has: {', '.join(map('.'.join, lost))}")
+    if expected is not None:
+        _refuse_drift(expected, fields)
     view = list_catalog.numbered_view_fields(fields, include_hidden).withColumns(_encodings())
     columns = view.select(*FIELD, "column_no", "is_lookup", "is_choice")
     value = text = F.col("text")
@@ -117,17 +125,41 @@ def project_writable(items: DataFrame, fields: DataFrame) -> DataFrame:
     return ids.union(accepted.select(ids.columns))
 
 
-def typed_values(items: DataFrame, fields: DataFrame) -> DataFrame:
-    """One row per item and catalog field other than ID, with its value in the column of the field's kind."""
-    kinds = fields.where("field_name <> 'ID'").select(*FIELD, "culture", field_kind(F.col("field_type")).alias("kind"))
+def _kinds(fields: DataFrame) -> DataFrame:
+    return fields.select(*FIELD, "culture", field_kind(F.col("field_type")).alias("kind"))
+
+
+def _readings() -> dict[str, Column]:
     text, kind, culture = F.col("text"), F.col("kind"), F.col("culture")
-    values = {
+    return {
         name: F.coalesce(*(F.when(kind == own, read_field(text, own, culture)) for own in own_kinds))
         for name, own_kinds in _VALUE_COLUMNS.items()
     }
-    is_valid = F.expr(" OR ".join(["text IS NULL", *(f"{name} IS NOT NULL" for name in values)]))
-    typed = _cells(items, kinds).withColumns(values)
-    return typed.select(*ITEM, "field_name", "kind", *values, is_valid.alias("is_valid"))
+
+
+def typed_values(items: DataFrame, fields: DataFrame) -> DataFrame:
+    """One row per item and catalog field other than ID, with its value in the column of the field's kind."""
+    is_valid = F.expr(" OR ".join(["text IS NULL", *(f"{name} IS NOT NULL" for name in _VALUE_COLUMNS)]))
+    typed = _cells(items, _kinds(fields.where("field_name <> 'ID'"))).withColumns(_readings())
+    return typed.select(*ITEM, "field_name", "kind", *_VALUE_COLUMNS, is_valid.alias("is_valid"))
+
+
+def filled_values(items: DataFrame, fields: DataFrame) -> DataFrame:
+    """Like :func:`typed_values` for the fields that are not blank, each with its text and its culture."""
+    filled = value_rows(items).withColumn("text", blank_to_null(F.col("field_value"))).where(F.isnotnull("text"))
+    return lookup_join(filled.drop("field_value"), _kinds(fields), FIELD).withColumns(_readings())
+
+
+def value_changes(values: DataFrame) -> DataFrame:
+    """One modify per item that writes rows of :func:`filled_values`, each in its field's kind and culture.
+
+    The value columns that ``values`` has count, and a row in which they are all null writes nothing.
+    """
+    types = {field.name: field.dataType for field in values.schema if field.name in _VALUE_COLUMNS}
+    text = F.coalesce(*(encode_field(F.col(name), own, F.col("kind"), F.col("culture")) for name, own in types.items()))
+    written = values.select(*ITEM, "field_name", once(text).alias("text")).where(F.isnotnull("text"))
+    changes = written.groupBy(*ITEM).agg(F.collect_list(pair(F.col("field_name"), F.col("text"))).alias("field_values"))
+    return changes.withColumns({"change_id": F.col("item_id"), "change_kind": F.lit("modify")})
 
 
 class ListColumn(NamedTuple):
@@ -146,7 +178,7 @@ def view_columns(
     own = fields.where(F.col("list_name") == list_name)
     named_fields = own.join(list_catalog.output_names(own, include_hidden=include_hidden), FIELD)
     described = named_fields.where("field_name <> 'ID'").orderBy("view_no", "field_name")
-    found = collect_columns(described.withColumns({"kind": field_kind(F.col("field_type")), **_encodings()}))
+    found = described.withColumns({"kind": field_kind(F.col("field_type")), **_encodings()}).collect()
     columns = {"ID": ListColumn("ID", "integer")}
     for name, row in zip(distinct_names([row.output_name for row in found], ["ID", *ITEM, "field_values"]), found):
         decode = multivalue.lookup_values if row.is_lookup else multivalue.choice_values if row.is_choice else None
@@ -230,8 +262,22 @@ def rename_fields(rows: DataFrame, field_of: Mapping[str, str] | None) -> DataFr
     return rows.withColumn("field_values", let(F.transform(present_fields(F.col("field_values")), renamed), checked))
 
 
-def encode_fields(rows: DataFrame, field_of: Mapping[str, str]) -> Column:
-    """The field_values for table rows; ``field_of`` maps columns to the fields they write. Nulls are left out."""
+def describe_fields(fields: DataFrame, list_name: str, names: Iterable[str]) -> dict[str, ListColumn]:
+    """The kind and culture of those of some fields that a list's catalog has."""
+    own = _kinds(fields).where((F.col("list_name") == list_name) & F.col("field_name").isin(list(names)))
+    return {row.field_name: ListColumn(row.field_name, row.kind, row.culture) for row in own.collect()}
+
+
+def encode_fields(rows: DataFrame, field_of: Mapping[str, str], described: Mapping[str, ListColumn]) -> Column:
+    """The field_values for table rows; ``field_of`` maps columns to the fields they write. Nulls are left out.
+
+    A field that is ``described`` is written in its kind and culture.
+    """
     _refuse_double_writes(field_of)
-    pairs = [pair(field, encode_field(named(name), rows.schema[name].dataType)) for name, field in field_of.items()]
+
+    def written(name: str, field: ListColumn) -> Column:
+        text = encode_field(named(name), rows.schema[name].dataType, F.lit(field.kind), F.lit(field.culture))
+        return pair(field.field, text)
+
+    pairs = [written(name, described.get(field, ListColumn(field))) for name, field in field_of.items()]
     return F.filter(F.array(*pairs), lambda item: F.isnotnull(item["value"]))

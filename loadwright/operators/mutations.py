@@ -42,13 +42,18 @@ def delete_where(target: DataFrame, predicate: Column) -> DataFrame:
     return target.where(~predicate.eqNullSafe(True))
 
 
-def rows_with_keys(target: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
-    return lookup_join(target, wanted.select(*keys).distinct(), keys, "left_semi")
+def keys_among(stored: DataFrame, wanted: DataFrame, keys: list[str], *more: str) -> DataFrame:
+    """The distinct stored keys that are wanted, with any ``more`` columns. Nothing else is read.
+
+    Both sides shrink to their distinct keys before they are shuffled, so a hot key needs no care.
+    """
+    return stored.select(*keys, *more).distinct().join(wanted.select(*keys).distinct(), keys, "left_semi")
 
 
-def delete_by_key(target: DataFrame, unwanted: DataFrame, keys: list[str]) -> DataFrame:
-    """A null key matches nothing, on either side."""
-    kept = lookup_join(target, unwanted.select(*keys).distinct(), keys, "left_anti")
+def delete_by_key(target: DataFrame, unwanted: DataFrame, keys: list[str], unique: bool = False) -> DataFrame:
+    """A null key matches nothing, on either side. A target whose keys are ``unique`` is not searched for hot ones."""
+    against = (unwanted.select(*keys).distinct(), keys, "left_anti")
+    kept = target.join(*against) if unique else lookup_join(target, *against)
     return kept.select(*map(named, target.columns))
 
 
@@ -58,7 +63,7 @@ def with_claims(rows: DataFrame, stored: DataFrame, claims: DataFrame, keys: lis
     That is all that handling the rows one by one would find out, and it takes just one minimum per key.
     """
     known = (
-        stored.select(*keys)
+        keys_among(stored, rows, keys)
         .unionByName(claims.select(*keys, order), allowMissingColumns=True)
         .groupBy(*keys)
         .agg(F.bool_or(F.isnull(order)).alias("is_stored"), F.min(order).alias("first_claim"))

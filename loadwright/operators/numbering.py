@@ -1,6 +1,6 @@
 """Gap-free numbering that never sends a whole table or group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,8 +36,11 @@ def _shift_per_range(placed: DataFrame) -> DataFrame:
     spans = sorted(_spans(placed, "_range").collect())
     starts = accumulate((size for _, _, size in spans), initial=1)
     shifts = {index: start - first for (index, first, _), start in zip(spans, starts)}
-    listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
-    return placed.withColumn("_shift", F.expr(f"array({listed})[_range]"))
+    return placed.withColumn("_shift", _of_range(shifts.get(index, 0) for index in range(max(shifts, default=0) + 1)))
+
+
+def _of_range(numbers: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{number}L' for number in numbers)})[_range]")
 
 
 def _shift_per_group(placed: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -50,16 +53,32 @@ def _shift_per_group(placed: DataFrame, within: Sequence[str]) -> DataFrame:
     return placed.join(shifts, ["_range", "_group"])
 
 
+def number_blocks(rows: DataFrame, block: Column, order_by: Sequence[str | Column], name: str) -> DataFrame:
+    """Like :func:`number_rows` for stored rows in blocks of bounded size, ordered by block and then by ``order_by``.
+
+    Only the sizes of the blocks are sorted and stored, so the rows are not written once more. They must not tie.
+    """
+    rows = rows.withColumn("_block", block)
+    sizes = rows.groupBy("_block").agg(F.count("*").alias("_size")).repartitionByRange("_block")
+    sizes = materialize(sizes.withColumn("_range", F.spark_partition_id()))
+    totals = dict(sizes.groupBy("_range").sum("_size").collect())
+    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    in_range = F.sum("_size").over(Window.partitionBy("_range").orderBy("_block")) - F.col("_size")
+    shifts = sizes.select("_block", (_of_range(starts) + in_range).alias("_shift"))
+    place = F.row_number().over(Window.partitionBy("_block").orderBy(*order_by))
+    return rows.join(shifts, "_block").withColumn(name, place + F.col("_shift")).drop("_block", "_shift")
+
+
 def highest(rows: DataFrame, name: str) -> int:
     """The highest value of a key column; 0 if there is none."""
     return rows.agg(F.max(name)).first()[0] or 0
 
 
 def assign_identity(
-    rows: DataFrame, stored: DataFrame, name: str, order_by: Sequence[str | Column], where: Column | None = None
+    rows: DataFrame, last_key: int, name: str, order_by: Sequence[str | Column], where: Column | None = None
 ) -> DataFrame:
-    """Number new rows on from the highest stored key. Rows that fail ``where`` get null and use no number."""
+    """Number new rows on from the last key in use. Rows that fail ``where`` get null and use no number."""
     if where is None:
-        return number_rows(rows.drop(name), order_by, name).withColumn(name, F.col(name) + highest(stored, name))
-    numbered = assign_identity(rows, stored, name, [where.desc(), *order_by])
+        return number_rows(rows.drop(name), order_by, name).withColumn(name, F.col(name) + last_key)
+    numbered = assign_identity(rows, last_key, name, [where.desc(), *order_by])
     return numbered.withColumn(name, F.when(where, F.col(name)))

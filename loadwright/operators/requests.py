@@ -13,7 +13,7 @@ from loadwright.operators.coverage import with_successor
 from loadwright.operators.definitions import step_lists
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.mutations import with_claims
-from loadwright.operators.numbering import assign_identity
+from loadwright.operators.numbering import assign_identity, highest
 from loadwright.storage.scratch import materialize
 
 # A slot has at most one open run.
@@ -60,7 +60,8 @@ def admit_requests(calls: DataFrame, requests: DataFrame, definitions: DataFrame
         .withColumns({"outcome": outcome, "lineage_id": F.coalesce("lineage_id", F.uuid())})
         .drop("is_known", "is_stored", "is_claimed")
     )
-    return assign_identity(decided, requests, "queue_id", ["call_id"], where=F.col("outcome") == "added")
+    last_run = highest(requests, "queue_id")
+    return assign_identity(decided, last_run, "queue_id", ["call_id"], where=F.col("outcome") == "added")
 
 
 def admit_successors(requests: DataFrame, definitions: DataFrame, now: datetime) -> DataFrame:

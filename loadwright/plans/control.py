@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from loadwright import control_tables
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.log_events import place_runs
-from loadwright.operators.mutations import delete_by_key, rows_with_keys
 from loadwright.operators.numbering import assign_identity, highest
 from loadwright.plans.journal import LAST_RUN
+from loadwright.plans.merges import stage_delete_by_key
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
-from loadwright.storage.table import Table
+from loadwright.storage.table import HIGHEST, Table
 
 # The size at which the log is archived and the years that the archive keeps, unless the settings say otherwise.
 ARCHIVE_ROW_LIMIT = 1_000_000
@@ -28,8 +28,9 @@ def _note_runs(change: Change, rows: DataFrame) -> None:
 def append_events(log: Table, events: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Append events with log ids that count on from the highest stored one, and return them as numbered."""
     with log.change() as change:
-        numbered = assign_identity(events, log.read(), "log_id", order_by)
-        log.stage(change, numbered)
+        last_id = log.highest("log_id")
+        numbered = assign_identity(events, last_id, "log_id", order_by)
+        change.properties[HIGHEST] = {"log_id": last_id + log.stage(change, numbered)}
         if LAST_RUN in change.properties:
             _note_runs(change, numbered)
     return numbered
@@ -62,8 +63,7 @@ def archive_log(
         return places.where(F.col("place") == place).select("queue_id")
 
     with archive.change() as change:
-        expired = archive.files_holding(lambda rows: rows_with_keys(rows, runs("dropped"), ["queue_id"]))
-        archive.restage(change, lambda rows: delete_by_key(rows, runs("dropped"), ["queue_id"]), expired)
+        stage_delete_by_key(archive, change, runs("dropped"), ["queue_id"])
         archive.stage(change, lookup_join(unarchived, runs("archive"), ["queue_id"], "left_semi"))
     with log.change() as change:
         log.restage(change, lambda rows: lookup_join(rows, runs("log"), ["queue_id"], "left_semi"), log_parts)

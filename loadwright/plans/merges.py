@@ -1,4 +1,4 @@
-"""Keyed changes to stored tables, lists and document libraries. Only the files that they hit are rewritten."""
+"""Keyed changes to stored tables, lists and document libraries. Only the folders that they hit are rewritten."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,35 +6,40 @@ from pyspark.sql import functions as F
 from loadwright.functions.list_fields import item_path
 from loadwright.operators import list_changes
 from loadwright.operators.documents import describe_files, upload_outcomes
-from loadwright.operators.joins import lookup_join
 from loadwright.operators.list_items import ITEM
-from loadwright.operators.mutations import delete_by_key, rows_with_keys
+from loadwright.operators.mutations import delete_by_key, keys_among
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin, reject_where
 from loadwright.plans.run import Task
 from loadwright.schema import require_columns
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
-from loadwright.storage.table import Table
+from loadwright.storage.table import FOLDER, Table
 
 
-def stage_delete_by_key(table: Table, change: Change, unwanted: DataFrame, keys: list[str]) -> None:
-    """Take the stored rows of some keys out of a pending change."""
-    hit = table.files_holding(lambda rows: rows_with_keys(rows, unwanted, keys))
-    table.restage(change, lambda rows: delete_by_key(rows, unwanted, keys), hit)
+def _parts_with_keys(table: Table, wanted: DataFrame, keys: list[str]) -> list[str]:
+    return table.parts_holding(lambda rows: keys_among(rows, wanted, keys, FOLDER))
 
 
-def replace_rows_by_key(table: Table, changes: DataFrame, keys: list[str]) -> int:
+def stage_delete_by_key(
+    table: Table, change: Change, unwanted: DataFrame, keys: list[str], unique: bool = False
+) -> None:
+    """Take the stored rows of some keys out of a pending change. ``unique`` says that no stored key repeats."""
+    hit = _parts_with_keys(table, unwanted, keys)
+    table.restage(change, lambda rows: delete_by_key(rows, unwanted, keys, unique), hit)
+
+
+def replace_rows_by_key(table: Table, changes: DataFrame, keys: list[str], unique: bool = False) -> int:
     """Delete the stored rows of every key in ``changes``, insert the changes, and return their number."""
     with table.change() as change:
         count = table.stage(change, changes)
-        stage_delete_by_key(table, change, table.read(list(change.added)), keys)
+        stage_delete_by_key(table, change, table.read(list(change.added)), keys, unique)
     return count
 
 
 def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame) -> None:
     """Apply modifies: insert those without an item_id and update the others. Failed ones are quarantined."""
     stored = items.read()
-    judged = list_changes.judge_changes(changes.where("change_kind = 'modify'"), stored, fields)
+    judged = list_changes.judge_modifies(changes, stored, fields)
     shown = F.to_json(F.struct("change_id", "item_id", "field_values"))
     has_failed = F.isnotnull("error_class")
     marked = judged.select(
@@ -48,9 +53,9 @@ def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame
     successful = screened.fitting()
     updates, inserts = successful.where("item_id IS NOT NULL"), successful.where("item_id IS NULL")
     with items.change() as change:
-        hit = items.files_holding(lambda rows: rows_with_keys(rows, updates, ITEM))
-        items.restage(change, lambda rows: list_changes.update_items(rows, updates), hit)
-        items.stage(change, list_changes.number_new_items(inserts, stored, ["change_id"]))
+        updated = list_changes.update_items(items.take_out(change, _parts_with_keys(items, updates, ITEM)), updates)
+        added = list_changes.number_new_items(inserts, stored, ["change_id"])
+        items.stage(change, updated.union(added.select(updated.columns)))
         task.run.check_stop()
     task.loaded_rows = screened.fitting_count
 
@@ -58,11 +63,11 @@ def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame
 def delete_items(task: Task, items: Table, batch: DataFrame) -> None:
     """Delete the items that a batch names by list_name and item_id. Each unknown id is quarantined."""
     require_columns(ITEM, batch.columns, "a batch of deletes needs the column")
-    stored = items.read().select(*ITEM, F.lit(True).alias("is_stored"))
+    stored = keys_among(items.read(), batch, ITEM).withColumn("is_stored", F.lit(True))
     named = batch.select(*ITEM).dropna().distinct().join(stored, ITEM, "left")
     screened = task.screen(reject_where(named, F.isnull("is_stored"), "item_missing", "item_id"))
     with items.change() as change:
-        stage_delete_by_key(items, change, screened.fitting(), ITEM)
+        stage_delete_by_key(items, change, screened.fitting(), ITEM, unique=True)
         task.run.check_stop()
     task.loaded_rows = screened.fitting_count
 
@@ -73,7 +78,7 @@ def remove_files(items: Table, names: DataFrame) -> None:
     unwanted = names.select("list_name", list_changes.full_path().alias("path"))
     items.rewrite(
         lambda rows: delete_by_key(rows.withColumn("path", item_path()), unwanted, place),
-        lambda rows: rows_with_keys(rows.withColumn("path", item_path()), unwanted, place),
+        lambda rows: keys_among(rows.withColumn("path", item_path()), unwanted, place, FOLDER),
     )
 
 
@@ -85,10 +90,19 @@ def add_folders(items: Table, changes: DataFrame) -> DataFrame:
     return outcomes.drop("field_values")
 
 
-def upload_files(documents: Table, files: DataFrame, items: DataFrame, library: str) -> DataFrame:
-    """Store the newest file of each base name as the library's document, and return every file's outcome."""
+def upload_files(
+    documents: Table, files: DataFrame, items: DataFrame, library: str, deliveries: DataFrame | None = None
+) -> DataFrame:
+    """Store the newest file of each base name as the library's document, and return every file's outcome.
+
+    :param deliveries: one modified_at per file_path, which counts in place of the file's own. Object stores and
+        copies keep the time of writing only.
+    """
+    if deliveries is not None:
+        dated = files.join(deliveries.selectExpr("file_path", "modified_at AS delivered_at"), "file_path", "left")
+        files = dated.withColumn("modified_at", F.coalesce("delivered_at", "modified_at")).select(files.columns)
     described = materialize(describe_files(files, library))
     outcomes = materialize(upload_outcomes(described, items, library))
     losers = outcomes.where("outcome = 'superseded'").select("file_path")
-    replace_rows_by_key(documents, lookup_join(described, losers, ["file_path"], "left_anti"), ["library_path"])
+    replace_rows_by_key(documents, described.join(losers, "file_path", "left_anti"), ["library_path"], unique=True)
     return outcomes

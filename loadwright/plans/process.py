@@ -52,18 +52,26 @@ class Step:
     work: Sequence[Executable]
     stage: int = Stage.STAGING
 
+    def execute(self, run: Run, prefix: str = "") -> None:
+        for work in self.work:
+            work.execute(run, f"{prefix}{self.name}_")
+
 
 @dataclass(frozen=True)
 class Process:
-    """``variables`` are initial values, and ``preparation`` runs before the steps, whichever those are."""
+    """``variables`` are first values. What ``work`` holds beside steps runs in its place, whichever steps do."""
 
     name: str
-    steps: Sequence[Step]
+    work: Sequence[Executable]
     variables: Variables = field(default_factory=dict)
-    preparation: Sequence[Executable] = ()
+
+    @property
+    def steps(self) -> list[Step]:
+        return [step for step in self.work if isinstance(step, Step)]
 
     def only(self, step_ids: Collection[int]) -> Self:
-        return replace(self, steps=[step for step in self.steps if step.step_id in step_ids])
+        kept = [work for work in self.work if not isinstance(work, Step) or work.step_id in step_ids]
+        return replace(self, work=kept)
 
     def stage(self, name: str) -> Self:
         """The steps of one warehouse layer. Its name may be written in any case."""
@@ -77,17 +85,14 @@ class Process:
         return self.only({step.step_id for step in self.steps if step.stage == stage and step.step_id >= step_id})
 
     def run(self, warehouse: Warehouse, variables: Variables | None = None, **run_options: Any) -> Run:
-        """Execute all steps as one audited :class:`Run`, and return it."""
+        """Execute all work as one audited :class:`Run`, and return it."""
         run = Run(warehouse, self.name, variables={**self.variables, **(variables or {})}, **run_options)
         with run:
-            for work in self.preparation:
+            for work in self.work:
                 work.execute(run)
-            for step in self.steps:
-                for work in step.work:
-                    work.execute(run, f"{step.name}_")
         return run
 
 
 def run_tasks(warehouse: Warehouse, name: str, *tasks: Executable, variables: Variables | None = None) -> Run:
     """Execute a few tasks in order as one audited run, without steps and sets around them."""
-    return Process(name, steps=[], preparation=tasks).run(warehouse, variables)
+    return Process(name, tasks).run(warehouse, variables)

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,8 +14,8 @@ from loadwright.storage.publication import Change
 from loadwright.storage.scratch import scratch_folder
 from loadwright.storage.table import SLICE, Table
 
-_REJECT = "_reject"
-_QUARANTINE_SCHEMA = f"{_REJECT} struct<{control_tables.REJECT}>"
+REJECT = "_reject"
+_QUARANTINE_SCHEMA = f"{REJECT} struct<{control_tables.REJECT}>"
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,11 @@ class Screened:
 
 
 def screen(
-    rows: DataFrame, task: str, queue_id: int | None = None, folder: str | None = None, slice_by: str | None = None
+    rows: DataFrame,
+    task: str,
+    queue_id: int | Column | None = None,
+    folder: str | None = None,
+    slice_by: str | None = None,
 ) -> Screened:
     """Write and count rows, setting the marked ones apart. Nothing is published yet."""
     spark, schema, counted = rows.sparkSession, rows.drop(FAULT, ORIGIN).schema, Observation()
@@ -54,7 +58,7 @@ def screen(
     subfolders = {}
     if can_reject:
         owner = [F.lit(queue_id).cast("bigint").alias("queue_id"), F.lit(task).alias("task")]
-        rows = rows.withColumn(_REJECT, F.when(is_rejected, F.struct(*owner, f"{ORIGIN}.*", f"{FAULT}.*")))
+        rows = rows.withColumn(REJECT, F.when(is_rejected, F.struct(*owner, f"{ORIGIN}.*", f"{FAULT}.*")))
         subfolders["_rejected"] = is_rejected
     if slice_by:
         subfolders[SLICE] = F.when(is_rejected, 0).otherwise(F.expr(slice_by))
@@ -68,10 +72,10 @@ def screen(
 
 
 class Quarantine(Table):
-    """The rejects of all loads. Those of each task are a folder of their own, and earlier ones stay."""
+    """The rejects of all loads. Those of each task arrive as a folder of their own, and earlier ones stay."""
 
     def rejects(self) -> DataFrame:
-        return self.ensure(_QUARANTINE_SCHEMA).read().select(f"{_REJECT}.*")
+        return self.ensure(_QUARANTINE_SCHEMA).read().select(f"{REJECT}.*")
 
     def keep(self, screened: Screened, label: str, properties: Mapping[str, object] | None = None) -> None:
         if screened.rejected_count:

@@ -14,7 +14,7 @@ from loadwright.functions.list_fields import pair
 from loadwright.functions.properties import property_type
 from loadwright.operators.conform import bind_fields
 from loadwright.operators.entities import ENTITY_KEY, decode_entities, widen_entities
-from loadwright.operators.list_items import ListColumn, folder_scope, typed_columns, view_columns
+from loadwright.operators.list_items import ListColumn, describe_fields, folder_scope, typed_columns, view_columns
 from loadwright.operators.mapping import map_by_target
 from loadwright.operators.rejects import FAULT, ORIGIN
 from loadwright.operators.tasks import where_given
@@ -150,6 +150,7 @@ class ListSource:
 
     :param field_of: the field behind each target column, where the names differ.
     :param where: a Spark SQL condition on the typed columns.
+    :param culture: the culture of all numbers, where it is not the one that the catalog gives each field.
     """
 
     list_name: str
@@ -160,7 +161,7 @@ class ListSource:
     include_hidden: bool = False
     decode_lookups: bool = False
     where: str | None = None
-    culture: str = "en-US"
+    culture: str | None = None
     items: str = "list_items"
     catalog: str = "list_fields"
 
@@ -175,16 +176,13 @@ class ListSource:
 
     def _columns(self, catalog: DataFrame, schema: T.StructType | None) -> dict[str, ListColumn]:
         if schema is None:
-            return view_columns(catalog, self.list_name, self.include_hidden, self.decode_lookups)
-        columns = {
-            item.name: ListColumn(self.field_of.get(item.name, item.name), _list_kind(item), self.culture)
-            for item in record_fields(schema)
-        }
-        needed = [column.field for column in columns.values()]
-        found = where_given(catalog, list_name=self.list_name).where(F.col("field_name").isin(needed))
-        known = ["ID", *(row.field_name for row in found.select("field_name").collect())]
-        require_columns(needed, known, f"list {self.list_name} has no field")
-        return columns
+            columns = view_columns(catalog, self.list_name, self.include_hidden, self.decode_lookups)
+        else:
+            field_of = {item.name: self.field_of.get(item.name, item.name) for item in record_fields(schema)}
+            known = {"ID": ListColumn("ID")} | describe_fields(catalog, self.list_name, field_of.values())
+            require_columns(field_of.values(), known, f"list {self.list_name} has no field")
+            columns = {name: known[own]._replace(kind=_list_kind(schema[name])) for name, own in field_of.items()}
+        return {name: column._replace(culture=self.culture or column.culture) for name, column in columns.items()}
 
     def _items(self, run: Run, field_names: set[str]) -> DataFrame:
         if self.pages is not None:

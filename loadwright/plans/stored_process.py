@@ -5,10 +5,13 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from datetime import datetime
 from decimal import Decimal
+from itertools import groupby
 from typing import Any
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +26,9 @@ from loadwright.plans import sources, targets
 from loadwright.plans.flow import Flow, LoadRules, Source, Target
 from loadwright.plans.process import Executable, Process, Step, TaskSet
 from loadwright.plans.run import Run
-from loadwright.plans.statements import Capture, Statement
+from loadwright.plans.statements import Assign, Call, Capture, Statement
 from loadwright.plans.warehouse import Warehouse
+from loadwright.schema import catalog_type
 from loadwright.sinks.delimited import TAB_SEPARATED
 from loadwright.sources.database import Database
 from loadwright.storage.table import Table
@@ -63,31 +67,48 @@ def run_request(
     connections: Connections | None = None,
     **run_options: Any,
 ) -> Run:
-    """Execute the steps that a stored request covers, and store its final status.
+    """Execute the steps that a stored request covers, export its rejects, and store its final status.
 
     The request's period is available to the definition as the variables Year, Month and Period (yyyyMM).
-    The run stops if its stored status is set to Stopped meanwhile.
+    The run stops if its stored status is set to Stopped meanwhile. An error, also one in the definition itself,
+    is logged and fails the request before it is raised.
     """
     wanted = where_given(requests.read(), queue_id=queue_id)
-    request = wanted.join(where_given(definitions, doc_type=DocType.PROCESS), "process_id").first()
+    request = wanted.join(where_given(definitions, doc_type=DocType.PROCESS), "process_id", "left").first()
     if request is None:
-        raise LoadError(f"there is no run {queue_id} of a defined process")
-    own_definition = where_given(definitions, process_id=request.process_id)
-    step_ids = {row.step_id for row in covered_steps(wanted, own_definition).collect()}
+        raise LoadError(f"there is no run {queue_id}")
     year, month = request.calendar_year, request.calendar_month or 1
     period = dict(zip(PERIOD_VARIABLES, (year, month, year * 100 + month)))
-
     if request.request_status != Status.STARTED:
         set_status(requests, queue_id, Status.STARTED)
-    status = Status.FAILED
+    run_options.setdefault("should_stop", _stop_check(requests, queue_id))
+    run = Run(warehouse, request.process_name or str(request.process_id), queue_id=queue_id, **run_options)
     try:
-        process = read_process(request.xml_body, connections).starting_at(request.start_step_id).only(step_ids)
-        run_options.setdefault("should_stop", _stop_check(requests, queue_id))
-        run = process.run(warehouse, period, queue_id=queue_id, **run_options)
-        status = run.status
+        with run:
+            if request.xml_body is None:
+                raise LoadError(f"process {request.process_id} has no definition")
+            process = read_process(request.xml_body, connections).starting_at(request.start_step_id)
+            covered = covered_steps(wanted, where_given(definitions, process_id=request.process_id))
+            run.variables.update({**process.variables, **period})
+            for work in process.only({row.step_id for row in covered.collect()}).work:
+                work.execute(run)
         return run
     finally:
-        set_status(requests, queue_id, status)
+        set_status(requests, queue_id, run.status)
+        if any(task.rejected_rows for task in run.tasks):
+            warehouse.export_rejects(queue_id)
+
+
+def run_queue(
+    warehouse: Warehouse, requests: Table, definitions: DataFrame, connections: Connections | None = None
+) -> None:
+    """Execute the Queued requests, oldest first, until there is none. One that fails does not hold up the others."""
+    while waiting := where_given(requests.read(), request_status=Status.QUEUED).orderBy("queue_id").first():
+        try:
+            run_request(warehouse, requests, definitions, waiting.queue_id, connections)
+        except (LoadError, PySparkException, Py4JJavaError):
+            if where_given(requests.read(), queue_id=waiting.queue_id, request_status=Status.FAILED).isEmpty():
+                raise
 
 
 def _stop_check(requests: Table, queue_id: int) -> Callable[[Run], bool]:
@@ -114,25 +135,29 @@ def set_status(requests: Table, queue_id: int, status: Status) -> None:
 
 
 def read_process(xml_body: str, connections: Connections | None = None) -> Process:
-    """One definition as a :class:`Process`. ``connections`` override the folders that it names, by key."""
-    node = ElementTree.fromstring(xml_body).find("Process")
-    if node is None:
-        raise LoadError("the definition has no Process")
-    folders = {item.get("key"): item.get("FileName") for item in node.findall("ConnectionSet/*[@FileName]")}
-    reader = _DefinitionReader(folders | dict(connections or {}), node.get("DefaultAllowTruncate"))
-    steps: dict[int, Step] = {}
-    for step in node.findall("Step"):
-        if (step_id := _integer(step.get("ID"))) is not None and step_id not in steps:
-            stage = _integer(step.get("TypeID"), Stage.STAGING)
-            steps[step_id] = Step(step_id, step.get("Name", ""), list(reader.work(step)), stage)
-    variables = {item.attrib["Name"]: _initial_value(item) for item in node.findall("Variables/Variable")}
-    return Process(node.get("Name", ""), list(steps.values()), variables, list(reader.captures(node)))
+    """One definition as a :class:`Process`. ``connections`` replace its folders, by key or as they are written."""
+    try:
+        node = ElementTree.fromstring(xml_body).find("Process")
+        if node is None:
+            raise LoadError("the definition has no Process")
+        folders = {item.get("key"): item.get("FileName") for item in node.findall("ConnectionSet/*[@FileName]")}
+        given = dict(connections or {})
+        folders = {key: given.get(folder, folder) for key, folder in folders.items()}
+        return _DefinitionReader(folders | given, node.get("DefaultAllowTruncate")).process(node)
+    except ElementTree.ParseError as error:
+        raise LoadError(f"the definition is not well-formed: {error}") from error
+    except KeyError as error:
+        raise LoadError(f"an element of the definition lacks the attribute {error}") from error
 
 
 def _integer(text: str | None, default: int | None = None) -> int | None:
     return int(text) if re.fullmatch(r" *-?[0-9]+ *", text or "") else default
 
 
+def _declared(variables: Element) -> dict[str, object]:
+    return {item.attrib["Name"]: _initial_value(item) for item in variables.findall("Variable")}
+
+
 def _initial_value(variable: Element) -> object:
     data_type, text = variable.get("DataType", "String"), variable.get("Value", "")
     try:
@@ -144,31 +169,53 @@ def _initial_value(variable: Element) -> object:
 
 @dataclass(frozen=True)
 class _DefinitionReader:
-    """Turns the elements of a step into flows and statements."""
+    """Turns elements into steps, flows and statements, all in document order."""
 
     connections: Connections
     default_allow_truncate: str | None
 
-    def work(self, step: Element) -> Iterator[Executable]:
-        yield from self.captures(step)
+    def process(self, node: Element) -> Process:
+        work, step_ids, variables = [], {None}, {}
+        for child in node:
+            if child.tag == "Variables":
+                variables |= _declared(child)
+            elif child.tag == "Step" and (step_id := _integer(child.get("ID"))) not in step_ids:
+                step_ids.add(step_id)
+                stage = _integer(child.get("TypeID"), Stage.STAGING)
+                work.append(Step(step_id, child.get("Name", ""), list(self._work(child)), stage))
+            else:
+                work += self._settings(child)
+        return Process(node.get("Name", ""), work, variables)
+
+    def _work(self, step: Element) -> Iterator[Executable]:
         members = {
             "DataFlowSet": ("DataFlow", self._flow),
             "TableStorageSet": ("TableStorage", self._keyed_flow),
             "SQLTaskSet": ("SQLTask", self._statement),
         }
-        for group in step:
-            if group.tag in members:
-                tag, read_task = members[group.tag]
-                tasks = [read_task(group, task) for task in group.findall(tag)]
-                yield from self.captures(group)
+        for child in step:
+            if child.tag in members:
+                yield from self._task_sets(child, *members[child.tag])
+            elif child.tag == "PackageExecution":
+                yield Call(child.get("Name", ""), child.attrib["PackageName"])
+            else:
+                yield from self._settings(child)
+
+    def _task_sets(self, group: Element, tag: str, read_task: Callable[..., Executable]) -> Iterator[Executable]:
+        """Variables that are set between tasks part a set, so that running side by side changes no result."""
+        for are_tasks, children in groupby(group, lambda child: child.tag == tag):
+            if are_tasks:
+                tasks = [read_task(group, task) for task in children]
                 yield TaskSet(group.get("Name", ""), tasks, _is_true(group.get("RunParallel")))
-            elif group.tag == "PackageExecution":
-                yield Statement(group.get("Name", ""), f"CALL [{group.get('PackageName')}]")
+            else:
+                yield from (setting for child in children for setting in self._settings(child))
 
-    def captures(self, parent: Element) -> Iterator[Capture]:
-        for capture in parent.findall("SetVariables/SetVariable"):
+    def _settings(self, node: Element) -> Iterator[Assign | Capture]:
+        if node.tag == "Variables":
+            yield Assign(_declared(node))
+        for capture in node.findall("SetVariable") if node.tag == "SetVariables" else ():
             results = capture.findall("ResultSet")
-            positions = {result.attrib["VariableName"]: int(result.get("Order", 0)) for result in results}
+            positions = {result.attrib["VariableName"]: _integer(result.get("Order"), 0) for result in results}
             yield Capture(capture.attrib["SQLStatement"], positions, self._database(capture, "TargetConnection"))
 
     def _statement(self, group: Element, task: Element) -> Statement:
@@ -185,32 +232,32 @@ class _DefinitionReader:
             mapping.Mapping(
                 item.attrib["SourceColumn"],
                 item.attrib["TargetColumn"],
-                item.get("TargetType") or "string",
+                catalog_type(item.get("TargetType") or "string"),
                 _integer(item.get("TargetLength")),
                 _is_true(item.get("AllowTruncate")),
             )
             for item in flow.findall("ColumnMapping/Mapping")
         ]
-        source = self._source(group, flow.get("SourceName", ""))
+        source = self._source(group, flow)
         target = self._target(group, flow.get("TargetName", ""))
         return Flow(flow.get("Name", ""), source, target, rules, mappings)
 
     def _keyed_flow(self, group: Element, flow: Element) -> Flow:
         target = targets.EntityTarget(flow.attrib["TargetName"], (flow.attrib["PartitionKey"], flow.attrib["RowKey"]))
-        return Flow(flow.get("TableName", ""), self._source(group, flow.get("SourceName", "")), target)
+        return Flow(flow.get("TableName", ""), self._source(group, flow), target)
 
-    def _source(self, group: Element, name: str) -> Source:
-        database = self._database(group, "SourceConnection")
+    def _source(self, group: Element, flow: Element) -> Source:
+        name, database = flow.get("SourceName", ""), self._database(group, "SourceConnection")
         match kind := group.get("SourceType"):
             case "Table" | "SELECTSQL" if database:
-                return sources.DatabaseSource(database, name)
+                return sources.DatabaseSource(database, name, flow.get("SplitColumn"))
             case "Table":
                 return sources.TableSource(name)
             case "SELECTSQL":
                 return sources.QuerySource(name)
             case "FlatFile" | "Folder":
                 encoding = "utf-16" if _is_true(group.get("UniCode")) else group.get("Encoding", "utf-8")
-                dialect = _dialect(group, Dialect(header=False, encoding=encoding))
+                dialect = _dialect(group, Dialect(header=False, encoding=encoding, multiline=True))
                 return sources.FileSource(self._folder(group), name or "*", dialect)
             case "Excel":
                 pattern, _, sheet = name.rpartition("!")
@@ -255,4 +302,5 @@ def _dialect(group: Element, defaults: Dialect) -> Dialect:
         separator=group.get("ColumnDelimeter") or defaults.separator,
         record_end=group.get("RowDelimeter") or defaults.record_end,
         header=_is_true(group.get("IsColumnNamesInFirstDataRow", str(defaults.header))),
+        multiline=_is_true(group.get("QuotedLineBreaks", str(defaults.multiline))),
     )

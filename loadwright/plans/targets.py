@@ -11,11 +11,11 @@ from loadwright import control_tables
 from loadwright.functions.delimited import Dialect
 from loadwright.operators.conform import conform, fill_defaults
 from loadwright.operators.entities import ENTITY_KEY, encode_entities, key_entities
-from loadwright.operators.list_items import encode_fields
+from loadwright.operators.list_items import describe_fields, encode_fields
 from loadwright.operators.mapping import map_by_source
 from loadwright.operators.mutations import absent_rows
-from loadwright.operators.numbering import assign_identity, number_rows
-from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, marker_columns
+from loadwright.operators.numbering import assign_identity, highest, number_blocks, number_rows
+from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, marker_columns, reject_where
 from loadwright.plans import merges
 from loadwright.plans.flow import LoadRules, Target
 from loadwright.plans.run import Run, Task
@@ -25,9 +25,11 @@ from loadwright.schema import as_schema, identity_field, named
 from loadwright.sinks.database import write_database
 from loadwright.sinks.delimited import TAB_SEPARATED, write_delimited
 from loadwright.sinks.workbooks import ROWS_PER_BOOK, write_workbooks
-from loadwright.sources.database import Database, read_database
+from loadwright.sources.database import Database, catalog_schema
 from loadwright.storage.publication import Change
-from loadwright.storage.table import Table
+from loadwright.storage.table import HIGHEST, Table
+
+LINES_PER_BLOCK = 500_000
 
 
 def _fitting(task: Task, rows: DataFrame) -> DataFrame:
@@ -40,11 +42,15 @@ def _count_all_loaded(task: Task, loaded_rows: int) -> None:
 
 
 def _arrival_order(rows: DataFrame, order_by: Sequence[str]) -> Column:
-    """The given columns, or else the order of reading. That has to be stored before anything is sorted by it."""
+    """The given columns, or else the order of reading, whose first field is a ``block`` of bounded size.
+
+    That order has to be stored before anything is sorted by it.
+    """
     if order_by:
         return F.struct(*map(named, order_by))
-    place_in_source = [f"{ORIGIN}.source", f"{ORIGIN}.line_no"] if ORIGIN in rows.columns else []
-    return F.struct(*place_in_source, F.monotonically_increasing_id())
+    source, line_no = (f"{ORIGIN}.source", f"{ORIGIN}.line_no") if ORIGIN in rows.columns else ("''", "bigint(NULL)")
+    block = f"struct({source}, coalesce({line_no}, monotonically_increasing_id()) DIV {LINES_PER_BLOCK})"
+    return F.expr(f"struct({block} AS block, {line_no}, monotonically_increasing_id())")
 
 
 @dataclass(frozen=True)
@@ -86,11 +92,16 @@ class TableTarget(Target):
             return fill_defaults(conform(map_by_source(source, target), target, rules.allow_truncate), target)
 
         if identity := identity_field(schema):
-            ordered = rows.withColumn("_order", _arrival_order(rows, self.order_by)).drop(identity.name)
+            key, last_key = identity.name, 0 if rules.replaces else table.highest(identity.name)
+            ordered = rows.withColumn("_order", _arrival_order(rows, self.order_by)).drop(key)
             new = task.screen(fitted(ordered, StructType([*schema, ordered.schema["_order"]]))).fitting()
-            stored = table.read([] if rules.replaces else None)
-            numbered = assign_identity(new, stored, identity.name, ["_order"])
-            task.loaded_rows = table.stage(change, numbered.to(schema))
+            if self.order_by:
+                numbered = number_rows(new, ["_order"], key)
+            else:
+                numbered = number_blocks(new, F.col("_order.block"), ["_order"], key)
+            task.loaded_rows = table.stage(change, numbered.withColumn(key, named(key) + last_key).to(schema))
+            if not rules.deletes_slice:
+                change.properties[HIGHEST] = {key: last_key + task.loaded_rows}
         else:
             screened = task.screen(fitted(rows, schema), change.new_folder(), change.properties.get("slice_by"))
             screened.add_to(table, change)
@@ -139,16 +150,23 @@ class WorkbookTarget(Target):
 
 @dataclass(frozen=True)
 class DatabaseTarget(Target):
-    """An existing table of a relational database. A delete filter is written in that database's SQL."""
+    """An existing table of a relational database. A delete filter is written in that database's SQL.
+
+    The database's own catalog gives the types, widths and defaults, and says which columns need a value.
+    """
 
     database: Database
     table: str
 
     def schema(self, run: Run) -> StructType | None:
-        return read_database(run.warehouse.spark, self.database, self.table).schema
+        return catalog_schema(run.warehouse.spark, self.database, self.table)
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
-        rows = _fitting(task, conform(rows, self.schema(task.run), rules.allow_truncate))
+        schema = self.schema(task.run)
+        rows = conform(rows, schema, rules.allow_truncate)
+        for name in (item.name for item in schema if item.metadata.get("required") and item.name in rows.columns):
+            rows = reject_where(rows, F.isnull(named(name)), "missing_value", name)
+        rows = _fitting(task, rows)
         if rules.appends:
             _count_all_loaded(task, write_database(rows, self.database, self.table))
             return
@@ -171,12 +189,13 @@ class EntityTarget(Target):
     store: str = "entities"
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
-        store = task.run.warehouse.table(self.store).ensure(control_tables.ENTITY_STORE)
+        store = task.run.warehouse.table(self.store)
+        store.ensure(control_tables.ENTITY_STORE, slice_by=control_tables.ENTITY_SLICES)
         keys = list(self.keys or rows.columns[:2])
         ordered = rows.withColumn("_order", _arrival_order(rows, self.order_by))
         offered = _fitting(task, key_entities(ordered, self.store_table, *map(named, keys)))
         with store.change() as change:
-            stored = store.read().where(F.col("store_table") == self.store_table)
+            stored = store.read(store.parts_sharing_slices(offered)).where(F.col("store_table") == self.store_table)
             new = encode_entities(absent_rows(stored, offered, ENTITY_KEY, ["_order"]), [*keys, "_order"])
             stamps = {"payload": F.lit(None).cast("string"), "inserted_by": F.lit(task.run.queue_id).cast("bigint")}
             task.loaded_rows = store.stage(change, new.withColumns(stamps))
@@ -188,7 +207,8 @@ class ListTarget(Target):
     """The items of one list.
 
     Rows become new items. If a column writes the field ID, the rows are changes instead: they are checked against
-    the catalog, and one with an ID updates that item or, with ``deletes``, removes it.
+    the catalog, and one with an ID updates that item or, with ``deletes``, removes it. Typed values are written in
+    the kind and culture that the catalog gives their field, if it has that field.
 
     :param field_of: the field that a column writes, where the names differ.
     """
@@ -201,12 +221,14 @@ class ListTarget(Target):
     catalog: str = "list_fields"
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
-        items = task.run.warehouse.table(self.items).ensure(control_tables.LIST_ITEMS)
+        items, catalog = map(task.run.warehouse.table, (self.items, self.catalog))
+        items.ensure(control_tables.LIST_ITEMS, slice_by=control_tables.LIST_SLICES)
         field_of = {name: self.field_of.get(name, name) for name in data_columns(rows)}
         ids = [named(name).alias("item_id") for name, field_name in field_of.items() if field_name == "ID"]
+        described = describe_fields(catalog.read(), self.list_name, field_of.values()) if catalog.exists() else {}
         encoded = rows.select(
             F.lit(self.list_name).alias("list_name"),
-            encode_fields(rows, field_of).alias("field_values"),
+            encode_fields(rows, field_of, described).alias("field_values"),
             _arrival_order(rows, self.order_by).alias("_order"),
             *ids,
             *marker_columns(rows),
@@ -217,9 +239,9 @@ class ListTarget(Target):
             merges.delete_items(task, items, batch)
         elif ids:
             changes = number_rows(batch, ["_order"], "change_id").withColumn("change_kind", F.lit("modify"))
-            merges.upsert_items(task, items, changes, task.run.warehouse.table(self.catalog).read())
+            merges.upsert_items(task, items, changes, catalog.read())
         else:
             with items.change() as change:
-                stored = items.read().where(F.col("list_name") == self.list_name)
-                _count_all_loaded(task, items.stage(change, assign_identity(batch, stored, "item_id", ["_order"])))
+                last_id = highest(items.read().where(F.col("list_name") == self.list_name), "item_id")
+                _count_all_loaded(task, items.stage(change, assign_identity(batch, last_id, "item_id", ["_order"])))
                 task.run.check_stop()

@@ -2,17 +2,19 @@
 
 import uuid
 from collections.abc import Callable, Mapping
+from itertools import groupby
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadwright import control_tables
 from loadwright.errors import LoadError
 from loadwright.operators.mutations import last_per_key
 from loadwright.plans.screening import Quarantine, screen
 from loadwright.plans.sql_text import Variables, bind, table_key
-from loadwright.schema import quoted
+from loadwright.schema import catalog_type, column, quoted
 from loadwright.sinks.delimited import write_reject_files
 from loadwright.storage.files import FileSystem, read_parquet
 from loadwright.storage.publication import Publication
@@ -43,6 +45,16 @@ class Warehouse:
         key = table_key(name)
         return self._tables.get(key) or self._tables.setdefault(key, Table(self.spark, self._folder("tables", key)))
 
+    def declare(self, catalog: DataFrame, slices: Mapping[str, str] | None = None) -> None:
+        """Create those tables of a ``COLUMN_CATALOG`` that do not exist yet. ``slices`` gives some a ``slice_by``."""
+        columns = catalog.orderBy("table_name", "column_no").collect()
+        for name, own in groupby(columns, lambda row: row.table_name):
+            fields = [
+                column(row.column_name, catalog_type(row.data_type), width=row.max_length, default=row.default_value)
+                for row in own
+            ]
+            self.table(name).ensure(StructType(fields), slice_by=(slices or {}).get(name))
+
     def export(self, name: str) -> Publication:
         """The files exported under a name. Its ``parts`` are the folders that hold the current export."""
         return Publication(self.spark, self._folder("exports", name))
@@ -70,9 +82,10 @@ class Warehouse:
         return self.quarantine.rejects()
 
     def export_rejects(self, queue_id: int, flow: str = "task") -> DataFrame:
-        """Add a run's rejects to the export ``rejects`` as text, in a subfolder per task or source, and return them."""
+        """Write a run's rejects as the export ``rejects_<queue_id>``, a folder per task or source, and return them."""
         rejects = self.rejects().where(F.col("queue_id") == queue_id)
-        with self.export("rejects").change() as change:
+        with self.export(f"rejects_{queue_id}").change() as change:
+            change.clear()
             write_reject_files(rejects.withColumn("flow", F.col(flow)), change.new_part(f"run {queue_id}"))
         return rejects
 

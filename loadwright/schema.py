@@ -2,14 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from loadwright.errors import SchemaError
 
-MOST_COLUMNS = 4096
-
 # Database column types that Spark lacks: the Spark type that holds each, and the rules it brings along.
 DATABASE_TYPES = {
     "bit": ("boolean", {}),
@@ -33,6 +31,14 @@ DATABASE_TYPES = {
     "rowversion": ("binary", {"width": 8}),
 }
 
+# The type names that mean something else in a database's catalog or a definition than they do to Spark.
+CATALOG_TYPES = {"tinyint": "unsigned tinyint", "float": "double"}
+
+
+def catalog_type(type_name: str) -> str:
+    """A type as a catalog or a definition names it, in the terms of :func:`column`."""
+    return CATALOG_TYPES.get(type_name.lower(), type_name)
+
 
 def column(
     name: str,
@@ -106,14 +112,6 @@ def distinct_names(names: Iterable[str], taken: Iterable[str] = ()) -> list[str]
     return result
 
 
-def collect_columns(columns: DataFrame) -> list[Row]:
-    """Fetch the rows that describe the columns of one table. More than a table can have is an error."""
-    found = columns.take(MOST_COLUMNS + 1)
-    if len(found) > MOST_COLUMNS:
-        raise SchemaError(f"a table cannot have over {MOST_COLUMNS} columns; use one row per value instead")
-    return found
-
-
 def require_columns(needed: Iterable[str], present: Iterable[str], problem: str) -> None:
     """Fail, naming them, if some of the needed columns are not present. Names compare exactly."""
     known = set(present)

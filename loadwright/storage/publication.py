@@ -8,6 +8,7 @@ Readers see the old parts or the new ones, on object stores too. Published data
 
 import json
 import threading
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -67,7 +68,7 @@ class Publication:
 
     @property
     def parts(self) -> list[str]:
-        """The folders and single files that hold the current content."""
+        """The folders that hold the current content."""
         return self._current()["parts"]
 
     @property
@@ -91,9 +92,14 @@ class Publication:
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer uses, as long as no change is under way."""
-        prefix = f"{self.path}/data/"
-        in_use = {part.removeprefix(prefix).split("/")[0] for part in self.parts}
-        return [prefix + name for name in self.files.names(prefix) if name not in in_use]
+        parts, unused = set(self.parts), []
+        folders = [f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data")]
+        for folder in folders:
+            if any(part.startswith(f"{folder}/") for part in parts):
+                folders += [f"{folder}/{name}" for name in self.files.names(folder) if "=" in name]
+            elif folder not in parts:
+                unused.append(folder)
+        return unused
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
@@ -105,10 +111,15 @@ class Publication:
         return version
 
     def _newest(self) -> tuple[int, dict]:
-        number = self._seen[0]
-        if not number or self.files.exists(self._version_file(number + 1)):
-            names = [name for name in self.files.names(f"{self.path}/versions") if name.endswith(".json")]
-            if names:
-                number = int(names[-1].removesuffix(".json"))
-                self._seen = (number, json.loads(self.files.read(self._version_file(number))))
+        """Versions are numbered without gaps, so the last is found by bisection instead of listing them all."""
+        known, reach = self._seen[0], 1
+
+        def is_unused(number: int) -> bool:
+            return not self.files.exists(self._version_file(number))
+
+        while not is_unused(known + reach):
+            reach *= 2
+        if reach > 1:
+            number = bisect_left(range(known + reach), True, known + reach // 2 + 1, key=is_unused) - 1
+            self._seen = (number, json.loads(self.files.read(self._version_file(number))))
         return self._seen

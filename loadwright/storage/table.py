@@ -2,7 +2,9 @@
 
 import posixpath
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Self
 from urllib.parse import unquote
 
@@ -19,21 +21,29 @@ from loadwright.storage.publication import Change, Publication
 Transform = Callable[[DataFrame], DataFrame]
 
 SLICE = "_slice"
+FOLDER = "_folder"
+HIGHEST = "highest"
 SMALL_TABLE_BYTES = 16 << 20
+MOST_PARTS_PER_SLICE = 16
+
+
+def _slice_of(part: str) -> str | None:
+    name, _, value = posixpath.basename(part).partition("=")
+    return value if name == SLICE else None
 
 
 class Table(Publication):
-    """Rows in Parquet parts. Appends touch no stored part; updates and deletes rewrite only the files they hit."""
+    """Rows in a bounded number of Parquet folders. Updates and deletes rewrite the folders that they hit, whole."""
 
     def ensure(
         self, schema: StructType | str | None = None, *, adopt: str | None = None, slice_by: str | None = None
     ) -> Self:
         """Create the table unless it exists.
 
-        :param adopt: a Parquet file or flat folder that supplies the first rows. It is neither copied nor
-            ever changed, and it gives the schema if none is declared.
-        :param slice_by: a SQL expression with few integer values, such as the period. Each value gets parts
-            of its own, so that reloading one period leaves the others alone.
+        :param adopt: a Parquet file or flat folder that supplies the first rows. It is never changed, and it gives
+            the schema if none is declared. The first rewrite that hits it copies its rows into their slices.
+        :param slice_by: a SQL expression with few integer values, such as the period or a bucket of the key. Each
+            value gets folders of its own, so that reloading one period leaves the others alone.
         """
         if not self.exists():
             schema = as_schema(schema) if schema else read_parquet(self.spark, None, [adopt]).schema
@@ -47,10 +57,30 @@ class Table(Publication):
     def schema(self) -> StructType:
         return StructType.fromJson(self.properties["schema"])
 
+    def alter(self, schema: StructType) -> None:
+        """Declare other widths, ranges or defaults for future loads. Names and types have to stay."""
+        if schema.simpleString() != self.schema.simpleString():
+            raise SchemaError(f"the table holds {self.schema.simpleString()}, not {schema.simpleString()}")
+        with self.change() as change:
+            change.properties["schema"] = schema.jsonValue()
+
     def read(self, parts: list[str] | None = None) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned frame."""
         return read_parquet(self.spark, self.schema, self.parts if parts is None else parts)
 
+    def highest(self, key: str) -> int:
+        """A key's highest value, or 0. No scan is needed if the last change noted it under ``HIGHEST``."""
+        noted = self.properties.get(HIGHEST, {}) if self.parts else {key: 0}
+        return noted[key] if key in noted else self.read().agg(F.max(named(key))).first()[0] or 0
+
+    @contextmanager
+    def change(self, merge: Transform = lambda rows: rows) -> Iterator[Change]:
+        """A change that also compacts slices with too many folders. ``merge`` may combine their rows meanwhile."""
+        with super().change() as change:
+            change.properties.pop(HIGHEST, None)
+            yield change
+            self.restage(change, merge, self._surplus(change.kept))
+
     def append(self, rows: DataFrame) -> int:
         """Publish more rows and return their number."""
         with self.change() as change:
@@ -65,7 +95,7 @@ class Table(Publication):
     def rewrite(self, transform: Transform, affected: Transform | None = None) -> None:
         """Publish a row-by-row update or delete. ``affected`` selects the rows that it would change."""
         with self.change() as change:
-            self.restage(change, transform, self.files_holding(affected) if affected else self.parts)
+            self.restage(change, transform, self.parts_holding(affected) if affected else self.parts)
 
     def stage(self, change: Change, rows: DataFrame) -> int:
         """Write rows for a pending change and count them. The first rows of a new table set its schema."""
@@ -73,12 +103,11 @@ class Table(Publication):
         rows = rows.select(*map(named, schema.names))
         if rows.schema.simpleString() != schema.simpleString():
             raise SchemaError(f"the table holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        folder, counted = change.new_folder(), Observation()
-        rows = rows.observe(counted, F.count("*").alias("rows"))
         if slice_by := change.properties.get("slice_by"):
-            rows.withColumn(SLICE, F.expr(slice_by)).write.partitionBy(SLICE).parquet(folder)
-        else:
-            rows.write.parquet(folder)
+            # Without this, every task would write a file into every slice. Large slices are split up again.
+            rows = rows.withColumn(SLICE, F.expr(slice_by)).hint("rebalance", SLICE)
+        folder, counted = change.new_folder(), Observation()
+        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder, partitionBy=slice_by and SLICE)
         if count := counted.get["rows"]:
             self.include(change, folder)
         return count
@@ -90,38 +119,50 @@ class Table(Publication):
         else:
             change.added.append(folder)
 
-    def restage(self, change: Change, transform: Transform, pieces: list[str]) -> None:
-        """Swap stored parts, or single files of them, for their transformed rows in a pending change."""
-        if not pieces:
-            return
-        swapped = set(pieces)
-        opened = {posixpath.dirname(piece) for piece in swapped - set(change.kept)}
-        stored = [piece for part in change.kept for piece in (self._files_of(part) if part in opened else [part])]
-        if not swapped <= set(stored):
+    def take_out(self, change: Change, parts: list[str]) -> DataFrame:
+        """Leave stored parts out of a pending change, and return their rows."""
+        if not (unwanted := set(parts)) <= set(change.kept):
             raise LoadError(f"{self.path} changed while it was being rewritten")
-        change.kept = [piece for piece in stored if piece not in swapped]
-        self.stage(change, transform(self.read(pieces)))
+        change.kept = [part for part in change.kept if part not in unwanted]
+        return self.read(parts)
+
+    def restage(self, change: Change, transform: Transform, parts: list[str]) -> None:
+        """Swap stored parts for their transformed rows in a pending change."""
+        if parts:
+            self.stage(change, transform(self.take_out(change, parts)))
 
-    def files_holding(self, select: Transform) -> list[str]:
-        """The files that hold a selected row, found by reading only the columns that ``select`` uses.
+    def parts_holding(self, select: Transform) -> list[str]:
+        """The parts that hold a selected row. ``select`` has to keep the column ``FOLDER``, and reads what it needs.
 
-        A small table gives all of its parts, as rewriting it costs less than the search and also compacts it.
+        A lone small part is not searched, as rewriting it costs less.
         """
-        rows = self.read()
-        if not self.parts or estimated_bytes(rows) <= SMALL_TABLE_BYTES:
-            return self.parts
-        found = select(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct().collect()
-        return [re.sub("^file:///", "file:/", unquote(row[0])) for row in found]
+        parts, rows = self.parts, self.read()
+        if len(parts) <= 1 and estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+            return parts
+        folder = F.expr("left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1)")
+        found = select(rows.withColumn(FOLDER, folder)).select(FOLDER).distinct().collect() if parts else []
+        hit = {re.sub("^file:///", "file:/", unquote(url)) for (url,) in found}
+        # Only an adopted part can be a single file.
+        return [part for part in parts if part in hit or posixpath.dirname(part) in hit]
 
     def parts_sharing_slices(self, rows: DataFrame) -> list[str]:
         """The parts in the slices that the given rows fall into, found without reading the table."""
-        parts, slice_by = self.parts, self.properties.get("slice_by")
-        if not parts or not slice_by:
+        if not any(map(_slice_of, parts := self.parts)):
             return parts
-        values = {row[0] for row in rows.select(F.expr(slice_by)).distinct().collect()}
-        wanted = {"__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values}
-        return [part for part in parts if wanted.issuperset(re.findall(f"/{SLICE}=([^/]+)", part))]
+        values = {value for (value,) in rows.select(F.expr(self.properties["slice_by"])).distinct().collect()}
+        wanted = {None, *("__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values)}
+        return [part for part in parts if _slice_of(part) in wanted]
+
+    def _surplus(self, parts: list[str]) -> list[str]:
+        """Of each slice with too many parts, the smallest, up to the first that outweighs those before it.
 
-    def _files_of(self, part: str) -> list[str]:
-        names = FileSystem(self.spark, part).names(part)
-        return [f"{part}/{name}" for name in names if not name.startswith(("_", "."))]
+        Large parts are thus left alone, and a row is copied only a logarithmic number of times.
+        """
+        slices, chosen = defaultdict(list), []
+        for part in parts:
+            slices[_slice_of(part)].append(part)
+        for crowded in (own for own in slices.values() if len(own) >= MOST_PARTS_PER_SLICE):
+            sizes, ordered = zip(*sorted((FileSystem(self.spark, part).size(part), part) for part in crowded))
+            count = next((at for at in range(3, len(sizes)) if sizes[at] > sum(sizes[:at])), len(sizes))
+            chosen += ordered[:count]
+        return chosen

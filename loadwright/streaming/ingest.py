@@ -1,16 +1,16 @@
 """Loading feeds, entities and list changes as they arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.functions.arrays import last_of_each
+from loadwright.functions.arrays import last_of_each, or_empty
 from loadwright.functions.list_fields import present_fields
 from loadwright.operators.conform import conform_records
 from loadwright.operators.entities import ENTITY_KEY, decode_entities
 from loadwright.operators.list_changes import check_writes, latest_writes
 from loadwright.operators.list_items import ITEM
-from loadwright.operators.mutations import delete_by_key, rows_with_keys
+from loadwright.operators.mutations import keys_among
 from loadwright.plans.screening import screen
 from loadwright.plans.warehouse import Warehouse
 from loadwright.sizing import spread
@@ -21,8 +21,10 @@ from loadwright.storage.table import Table
 from loadwright.streaming.batches import Progress, keep_batch_rejects, stream_into
 
 # List items whose values remember the change that wrote them, so that a late change cannot undo a newer one.
+# is_deleted is null in the items that the table started with, and set in the rows that changes have added.
 TRACKED_ITEMS = """
-    list_name string, item_id bigint, field_values array<struct<name: string, value: string, change_id: bigint>>
+    list_name string, item_id bigint, field_values array<struct<name: string, value: string, change_id: bigint>>,
+    is_deleted boolean
 """
 
 
@@ -43,14 +45,17 @@ def ingest_feed(
 def ingest_entities(
     warehouse: Warehouse, payloads: DataFrame, store: Table, name: str = "entities", every: str | None = None
 ) -> StreamingQuery:
-    """Decode arriving entities and insert those whose key the store does not hold."""
+    """Decode arriving entities and insert those whose key the store does not hold.
+
+    Only the keys of those slices are read that the batch falls into, so the store should be sliced by its key.
+    """
 
     def stage_batch(batch: DataFrame, change: Change, progress: Progress) -> None:
         screened = screen(decode_entities(batch), name)
         keep_batch_rejects(warehouse.quarantine, screened, name, progress)
         offered = screened.fitting()
         # The store dwarfs a batch, so it is narrowed to the batch's keys before anything is shuffled.
-        known = rows_with_keys(store.read().select(*ENTITY_KEY), offered, ENTITY_KEY)
+        known = keys_among(store.read(store.parts_sharing_slices(offered)), offered, ENTITY_KEY)
         store.stage(change, offered.join(known, ENTITY_KEY, "left_anti").to(store.schema))
 
     return stream_into(store, payloads, name, stage_batch, every)
@@ -59,28 +64,41 @@ def ingest_entities(
 def mirror_lists(
     changes: DataFrame, copy: Table, fields: DataFrame, name: str = "lists", every: str | None = None
 ) -> StreamingQuery:
-    """Apply arriving updates and deletes to a table of ``TRACKED_ITEMS``, in whatever order they come."""
+    """Note arriving updates and deletes, in whatever order they come, in a table of ``TRACKED_ITEMS``.
+
+    A batch appends one row per item that it changes and reads nothing that is stored. :func:`mirrored_items` lays
+    those rows over the items.
+    """
 
     def stage_batch(batch: DataFrame, change: Change, _: Progress) -> None:
         addressed = batch.where("change_kind IN ('modify', 'delete') AND item_id IS NOT NULL")
-        distinct = addressed.select("change_id", "change_kind", *ITEM, "field_values").dropDuplicates(["change_id"])
-        valid = materialize(check_writes(distinct, fields)).where(F.isnull("error_class"))
-        hit = copy.files_holding(lambda rows: rows_with_keys(rows, valid, ITEM))
-        copy.restage(change, lambda rows: _apply_changes(rows, valid), hit)
-
-    return stream_into(copy, changes, name, stage_batch, every)
+        checked = check_writes(addressed.select("change_id", "change_kind", *ITEM, "field_values"), fields)
+        valid = materialize(checked.where(F.isnull("error_class")))
+        writes = latest_writes(valid).selectExpr(*ITEM, "writes AS field_values", "false AS is_deleted")
+        deletes = valid.where("change_kind = 'delete'").selectExpr(*ITEM, "true AS is_deleted").distinct()
+        copy.stage(change, writes.unionByName(deletes, allowMissingColumns=True))
 
+    def compacted(rows: DataFrame) -> DataFrame:
+        return rows.where(F.isnull("is_deleted")).unionByName(_merged_changes(rows))
 
-def _apply_changes(items: DataFrame, changes: DataFrame) -> DataFrame:
-    def is_newer(write: Column) -> Column:
-        def outranks(held: Column) -> Column:
-            return (held["name"] == write["name"]) & (held["change_id"] > write["change_id"])
+    return stream_into(copy, changes, name, stage_batch, every, compacted)
 
-        return ~F.exists("field_values", outranks).eqNullSafe(True)
 
-    merged = last_of_each(F.concat(present_fields(F.col("field_values")), F.filter("writes", is_newer)), "name")
+def _merged_changes(rows: DataFrame) -> DataFrame:
+    """One row per changed item, which has at most two in each of a bounded number of parts."""
+    writes = F.flatten(F.collect_list("field_values"))
+    oldest_first = F.array_sort(writes, lambda one, other: F.sign(one["change_id"] - other["change_id"]).cast("int"))
     return (
-        delete_by_key(items, changes.where("change_kind = 'delete'"), ITEM)
-        .join(latest_writes(changes), ITEM, "left")
-        .withColumn("field_values", F.when(F.isnull("writes"), F.col("field_values")).otherwise(merged))
+        rows.where(F.isnotnull("is_deleted"))
+        .groupBy(*ITEM)
+        .agg(last_of_each(oldest_first, "name").alias("field_values"), F.bool_or("is_deleted").alias("is_deleted"))
     )
+
+
+def mirrored_items(copy: Table) -> DataFrame:
+    """The items that :func:`mirror_lists` keeps, as they are now. Changes to unknown items have no effect."""
+    rows = copy.read()
+    changes = _merged_changes(rows).withColumnRenamed("field_values", "writes")
+    items = rows.where(F.isnull("is_deleted")).drop("is_deleted").join(changes, ITEM, "left")
+    values = present_fields(F.concat(or_empty(F.col("field_values")), or_empty(F.col("writes"))))
+    return items.where("is_deleted IS NOT TRUE").select(*ITEM, values.alias("field_values"))

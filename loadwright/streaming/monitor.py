@@ -1,4 +1,8 @@
-"""Live views of the run log. A batch is aggregated first, and then merged into only the slices that it touches."""
+"""Live views of the run log.
+
+Their summaries can be merged, so a batch only appends its own and reads nothing that is stored. Readers merge what
+has been appended, and so does the table's compaction, which keeps that to a few rows per key.
+"""
 
 from functools import partial
 
@@ -9,45 +13,37 @@ from loadwright.operators.runs import hourly_counts, merge_hourly_counts
 from loadwright.operators.tasks import merge_summaries, summarize_tasks, with_status
 from loadwright.storage.files import read_parquet
 from loadwright.storage.publication import Change
-from loadwright.storage.scratch import materialize
 from loadwright.storage.table import Table, Transform
 from loadwright.streaming.batches import Progress, stream_into
 
-RUNS_PER_SLICE = 1_000_000
-
 
 def track_tasks(events: DataFrame, status: Table, name: str = "tasks", every: str | None = None) -> StreamingQuery:
-    """Keep one status row per run and task."""
+    """Keep the status of every run and task, for :func:`tracked_tasks`."""
+    return _maintain(status, events, name, summarize_tasks, merge_summaries, every)
 
-    def merge(summaries: DataFrame) -> DataFrame:
-        return with_status(merge_summaries(summaries))
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return with_status(summarize_tasks(batch))
-
-    return _maintain(status, events, name, summarize, merge, f"queue_id DIV {RUNS_PER_SLICE}", every)
+def tracked_tasks(status: Table) -> DataFrame:
+    """One status row per run and task. A filter on those reaches the scan."""
+    return with_status(merge_summaries(status.read()))
 
 
 def track_hours(
     events: DataFrame, requests: DataFrame, counts: Table, name: str = "hours", every: str | None = None
 ) -> StreamingQuery:
-    """Keep the event and row counts of every process and hour."""
-    summarize = partial(hourly_counts, requests=requests)
-    return _maintain(counts, events, name, summarize, merge_hourly_counts, "year(hour_start)", every)
+    """Keep the event and row counts of every process and hour, for :func:`tracked_hours`."""
+    return _maintain(counts, events, name, partial(hourly_counts, requests=requests), merge_hourly_counts, every)
+
+
+def tracked_hours(counts: Table) -> DataFrame:
+    """One row per process and hour."""
+    return merge_hourly_counts(counts.read())
 
 
 def _maintain(
-    table: Table, events: DataFrame, name: str, summarize: Transform, merge: Transform, slice_by: str, every: str | None
+    table: Table, events: DataFrame, name: str, summarize: Transform, merge: Transform, every: str | None
 ) -> StreamingQuery:
-    table.ensure(summarize(read_parquet(table.spark, events.schema, [])).schema, slice_by=slice_by)
-
     def stage_batch(batch: DataFrame, change: Change, _: Progress) -> None:
-        news = summarize(batch)
-        if change.kept:
-            news = materialize(news)
-        if touched := table.parts_sharing_slices(news):
-            table.restage(change, lambda stored: merge(stored.unionByName(news)), touched)
-        else:
-            table.stage(change, news)
-
-    return stream_into(table, events, name, stage_batch, every)
+        table.stage(change, summarize(batch))
+
+    table.ensure(summarize(read_parquet(table.spark, events.schema, [])).schema)
+    return stream_into(table, events, name, stage_batch, every, merge)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import loadwright as lw
@@ -122,6 +123,17 @@ def test_identity_ignores_incoming_values_and_restarts_on_truncate(warehouse):
 
 
 @pytest.mark.usefixtures("large_scale")
+def test_identity_follows_files_and_lines_across_blocks(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("loadwright.plans.targets.LINES_PER_BLOCK", 7)
+    table = warehouse.table("t").ensure(StructType([column("id", "int", identity=True), column("n", "int")]))
+    lines = spark.range(200).orderBy(F.xxhash64("id"))
+    records = lines.selectExpr("string(id DIV 90) AS file_name", "id % 90 AS line_no", "string(id) AS raw_line")
+    flow = Flow("F", lw.RecordSource(records), TableTarget("t"))
+    run_tasks(warehouse, "P", flow, lw.Statement("S", "DELETE FROM t WHERE id > 100"), flow)
+    assert_rows(table.read(), [*((n + 1, n) for n in range(100)), *((n + 101, n) for n in range(200))])
+    assert table.properties["highest"] == {"id": 300}
+
+
 def test_reloading_one_slice_leaves_the_files_of_the_others(warehouse):
     table = warehouse.table("t").ensure("period int, id int", slice_by="period")
     load(warehouse, "VALUES (1, '1'), (2, '2'), (NULL, '3'), (2, 'x') AS v(period, id)")
@@ -158,8 +170,7 @@ def test_an_export_replaces_the_one_before(warehouse):
 def test_reject_files_are_kept_per_run_and_flow_with_their_raw_text(spark, small_data, warehouse, work_dir):
     for _ in range(2):
         rejects = feeds.reject_quarantine(spark, small_data, work_dir)
-    assert len(warehouse.export("rejects").parts) == 2
-    for folder in warehouse.export("rejects").parts:
+    for [folder] in (warehouse.export(f"rejects_{queue_id}").parts for queue_id in (1, 2)):
         written = [
             (path.parent.name.removeprefix("flow="), models.fields(record, "\t")[-1])
             for path in Path(folder.removeprefix("file:")).glob("*/part*")

@@ -1,14 +1,18 @@
 """Numbering, joining and following links when one key has a large share of the rows."""
 
 import random
+import re
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from loadwright.operators.graphs import closure, fewest_hops, trace_roots
+from loadwright.operators.graphs import closure, explode_assemblies, fewest_hops, trace_roots
 from loadwright.operators.joins import lookup_join
+from loadwright.operators.mutations import delete_by_key, keys_among
 from loadwright.operators.numbering import number_rows
+from loadwright.storage.scratch import materialize
 from tests.helpers import assert_rows, plan_of
 
 
@@ -51,6 +55,34 @@ def test_a_salted_join_splits_the_hot_key(skewed):
     assert largest_task(lookup_join(skewed, sizes, ["key"])) < 600
 
 
+@pytest.mark.usefixtures("large_scale")
+def test_salting_reads_no_other_column(skewed):
+    stored = materialize(skewed.withColumn("payload", F.lit("wide")))
+    probe = lookup_join(stored, skewed.select("key").distinct(), ["key"], "left_semi").select("key")
+    assert "_salt" in plan_of(probe) and re.findall("ReadSchema: (.*)", plan_of(probe)) == ["struct<key:bigint>"]
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_unique_keys_and_probes_take_no_counting_job(skewed):
+    unreadable = skewed.where(F.raise_error("a job was run").isNull())
+    delete_by_key(unreadable, skewed, ["id"], unique=True)
+    keys_among(unreadable, skewed, ["key"])
+
+
+@pytest.mark.usefixtures("large_scale")
+def test_a_sub_assembly_of_all_products_is_spread_over_tasks(spark):
+    links = spark.range(605).selectExpr(
+        "id AS link_id",
+        "if(id < 600, id, 1000) AS assembly_id",
+        "if(id < 600, 1000, 1000 + id) AS component_id",
+        "1 AS quantity",
+        "TIMESTAMP_NTZ '2020-01-01' AS valid_from",
+        "CAST(NULL AS timestamp_ntz) AS valid_to",
+    )
+    exploded = explode_assemblies(links, datetime(2024, 1, 1))
+    assert exploded.count() == 3600 and largest_task(exploded) < 1200
+
+
 def distances(edges, start):
     successors, hops, frontier = defaultdict(set), {start: 0}, [start]
     for node, successor in edges:

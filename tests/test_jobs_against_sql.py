@@ -14,6 +14,27 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
 
 
+@pytest.mark.usefixtures("large_scale")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "append_load_with_identity",
+        "archive_run_log",
+        "delete_matching_rows",
+        "list_delete_by_id",
+        "replace_documents_by_key",
+        "sql_task_sequence",
+        "staged_warehouse_load",
+        "stop_requested_runs",
+        "stream_list_updates",
+        "table_to_entity_store_load",
+        "variable_driven_update",
+    ],
+)
+def test_changing_job_matches_its_sql_when_planned_for_large_tables(spark, small_data, name):
+    assert_matches_sql(JOBS[name](spark, small_data), JOBS[name], small_data)
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 import loadwright as lw
 from loadwright.control_tables import ENTITY_PAYLOADS, LIST_CHANGES, LIST_FIELDS, LIST_ITEMS
+from loadwright.functions.list_fields import field_value
 from loadwright.functions.multivalue import lookup_ids, lookup_values
 from loadwright.jobs.lists import changes, reading
 from loadwright.operators.entities import decode_entities, widen_entities
 from loadwright.operators.list_items import project_view, rename_fields
-from tests.helpers import assert_matches_sql, assert_rows, frame_of
+from tests.helpers import assert_matches_sql, assert_rows, events_of, frame_of, write_files
 
 FIELD_TYPES = {"Title": "Text", "Cost": "Number", "Units": "Integer", "Site": "Lookup", "Tags": "MultiChoice"}
 
@@ -83,6 +85,9 @@ def test_a_view_with_hidden_and_decoded_fields_and_with_drift(spark, fields):
     assert_rows(view.drop(*items.columns), expected)
     with pytest.raises(lw.SchemaError, match=r"drift.*A\.Tags"):
         project_view(items, fields.where("field_name <> 'Tags'"), expected=fields)
+    with pytest.raises(lw.SchemaDriftError, match="lost 70 expected columns") as drift:
+        project_view(items, fields, expected=spark.range(70).selectExpr("'A' AS list_name", "string(id) AS field_name"))
+    assert drift.value.lost.count() == 70
 
 
 def test_rows_go_into_a_list_and_come_back_typed(warehouse, fields):
@@ -100,6 +105,52 @@ def test_rows_go_into_a_list_and_come_back_typed(warehouse, fields):
         lw.run_tasks(warehouse, "P", lw.Flow("In", lw.ListSource("A"), lw.TableTarget("t")))
 
 
+@pytest.fixture
+def typed_fields(spark):
+    types = {"Cost": "Number", "Open": "Boolean", "Units": "Integer", "Due": "DateTime", "Fixed": "Currency"}
+    own = {"field_name": [*types], "field_type": [*types.values()], "is_read_only": [None] * 4 + [True]}
+    return frame_of(spark, LIST_FIELDS, list_name="A", culture="de-DE", **own)
+
+
+def test_typed_values_are_written_in_the_kind_and_culture_of_their_fields(warehouse, typed_fields):
+    warehouse.table("list_fields").append(typed_fields)
+    target = warehouse.table("t").ensure("ID int, Cost double, Open boolean, Units int")
+    new = lw.QuerySource("VALUES (1.5D, true, 3.0), (1.25E10, true, NULL) AS v(Cost, Open, Units)")
+    lw.run_tasks(
+        warehouse,
+        "P",
+        lw.Flow("Insert", new, lw.ListTarget("A", order_by=["Cost"])),
+        lw.Flow("Update", lw.QuerySource("SELECT 2 AS ID, false AS Open"), lw.ListTarget("A")),
+        lw.Flow("Read", lw.ListSource("A"), lw.TableTarget("t")),
+    )
+    assert_rows(target.read(), [(1, 1.5, True, 3), (2, 1.25e10, False, None)])
+    first = warehouse.table("list_items").read().where("item_id = 1").select(F.inline("field_values"))
+    assert_rows(first, [("Cost", "1,5"), ("Open", "1"), ("Units", "3")])
+
+
+def test_writing_back_changes_only_valid_writable_values(spark, tmp_path, warehouse, work_dir, typed_fields):
+    values = [
+        [("Cost", "1.001,0"), ("Open", "2"), ("Due", "2024-03-09 02:30:00.9"), ("Fixed", "2,0"), ("Units", "4")],
+        [("Cost", "1,7e308"), ("Open", "yes"), ("Due", "9999-12-31 00:00:00"), ("Fixed", " ")],
+    ]
+    items = frame_of(spark, LIST_ITEMS, list_name="A", item_id=[1, 2, 3], field_values=[*values, []])
+    items.write.parquet(f"{tmp_path}/list_items.parquet")
+    typed_fields.write.parquet(f"{tmp_path}/list_fields.parquet")
+    expected = [
+        (1, "Cost", "number", 1501.5, None, None, "1501,5"),
+        (1, "Open", "boolean", None, True, None, "1"),
+        (1, "Due", "time", None, None, datetime(2024, 3, 10, 2, 30), "2024-03-10T02:30:00Z"),
+        (1, "Fixed", "number", 2.0, None, None, "2,0"),
+        (2, "Cost", "number", 1.7e308, None, None, "1,7e308"),
+        (2, "Open", "boolean", None, None, None, "yes"),
+        (2, "Due", "time", None, None, datetime(9999, 12, 31), "9999-12-31 00:00:00"),
+    ]
+    assert_rows(changes.list_write_back(spark, str(tmp_path), work_dir).drop("list_name"), expected)
+    stored = warehouse.table("list_items").read().select("item_id", field_value("Units"))
+    assert_rows(stored, [(1, "4"), (2, None), (3, None)])
+    assert events_of(warehouse)[1:3] == [("WriteBack", 1, 1), ("WriteBack", 2, 1)]
+
+
 def test_a_view_becomes_a_typed_table_under_its_display_names(spark, warehouse, work_dir, fields):
     shown_as = F.expr("CASE field_name WHEN 'Cost' THEN 'id' WHEN 'Title' THEN 'No. 1' ELSE 'Place' END")
     warehouse.table("list_fields").append(fields.withColumns({"display_name": shown_as, "view_no": F.lit(1)}))
@@ -154,6 +205,24 @@ def test_uploading_again_adds_no_document_twice(spark, small_data, tmp_path, war
     assert_rows(documents, [("Documents/same", b"new"), ("Documents/Same", b"")])
 
 
+def test_delivery_times_decide_an_upload_to_the_microsecond(spark, small_data, tmp_path):
+    times = {"docs/a/same": datetime(2020, 1, 1, microsecond=2), "docs/b/same": datetime(2020, 1, 1, microsecond=1)}
+    drop_dir = write_files(tmp_path, dict.fromkeys(times, b""))
+    deliveries = spark.createDataFrame(times.items(), "file_path string, modified_at timestamp_ntz")
+    outcomes = changes.upload_documents(spark, small_data, drop_dir, deliveries=deliveries)
+    assert_rows(outcomes.select("file_path", "outcome"), [("docs/a/same", "created"), ("docs/b/same", "superseded")])
+
+
+def test_thousands_of_rare_properties_are_all_stored(spark, warehouse):
+    payload = "format_string('<entry><content><m:properties><d:P%1$d>%1$d</d:P%1$d></m:properties></content></entry>', id)"
+    keys = ["'t' AS store_table", "'p' AS partition_key", "string(id) AS row_key"]
+    warehouse.table("entities").append(spark.range(0, 5000, 1, 1).selectExpr(*keys, f"{payload} AS payload"))
+    lw.run_tasks(warehouse, "P", lw.Flow("F", lw.EntitySource("t"), lw.TableTarget("wide", takes_source_schema=True)))
+    wide = warehouse.table("wide").read()
+    assert len(wide.columns) == 5002
+    assert_rows(wide.select("row_key", "P4999").dropna(), [("4999", "4999")])
+
+
 def test_widening_keeps_clashing_names_apart_and_clashing_types_as_text(spark):
     bags = [
         '<d:N m:type="Edm.Int64">1</d:N><d:Mixed m:type="Edm.Int32">1</d:Mixed>',

@@ -36,7 +36,7 @@ DEFINITION = """
       <DataFlow Name="Back" SourceName="Table=pay;PartitionKey=ab" TargetName="dw.Back"/></DataFlowSet>
     <DataFlowSet Name="Text" SourceType="SELECTSQL" TargetType="FlatFile" RunParallel="True">
       <DataFlow Name="Mapped" SourceName="SELECT * FROM stg.Pay" TargetName="mapped">
-        <ColumnMapping><Mapping SourceColumn="pay" TargetColumn="small" TargetType="tinyint"/></ColumnMapping>
+        <ColumnMapping><Mapping SourceColumn="pay" TargetColumn="small" TargetType="decimal(2)"/></ColumnMapping>
       </DataFlow>
     </DataFlowSet>
     <TableStorageSet Name="Keyed" SourceType="Table">
@@ -96,6 +96,8 @@ def test_a_request_runs_its_covered_steps_in_document_order(warehouse, definitio
         ("Copy_Child", "Finished", 0, 0),
     ]
     assert run.status is Status.FAILED
+    [rejects] = warehouse.export("rejects_3").parts
+    assert {"flow=Land_Files_Pay", "flow=Copy_Text_Mapped"} <= set(warehouse.files.names(rejects))
     assert_rows(requests.read().select("queue_id", "request_status"), [(3, 4), (4, 0)])
 
 
@@ -116,6 +118,32 @@ def test_a_run_stops_when_its_stored_request_does(spark, warehouse, definitions,
     assert_rows(requests.read().select("queue_id", "request_status"), [(3, 0), (4, 3)])
 
 
+def test_variables_and_captures_take_effect_in_document_order(warehouse):
+    def declare(value):
+        return f'<Variables><Variable Name="N" DataType="Int32" Value="{value}"/></Variables>'
+
+    double = """<SetVariables><SetVariable SQLStatement="SELECT 2 * @[N]"><ResultSet VariableName="N"/></SetVariable>
+                </SetVariables>"""
+    note = '<SQLTask SQLStatement="CALL note(@[N])"/>'
+    noting = f"<SQLTaskSet>{note}</SQLTaskSet>"
+    definition = f"""<Definition><Process>{declare(1)}
+        <Step ID="1">{noting}{double}{noting}{declare(10)}
+            <SQLTaskSet RunParallel="True">{note}{double}{note}</SQLTaskSet></Step>
+        <Step ID="2">{declare(500)}</Step>{double}<Step ID="3">{noting}</Step></Process></Definition>"""
+    seen = []
+    warehouse.routines["note"] = lambda _, value: seen.append(value)
+    assert lw.read_process(definition).only({1, 3}).run(warehouse).status is Status.FINISHED
+    assert seen == [1, 2, 10, 20, 40]
+
+
+def test_a_database_source_names_its_split_column():
+    flow = '<DataFlow SourceName="t" TargetName="u" SplitColumn="id"/>'
+    flows = f'<DataFlowSet SourceConnection="db" SourceType="Table" TargetType="Table">{flow}</DataFlowSet>'
+    database = lw.Database("jdbc:x")
+    process = lw.read_process(f'<Definition><Process><Step ID="1">{flows}</Step></Process></Definition>', {"db": database})
+    assert process.steps[0].work[0].tasks[0].source == lw.DatabaseSource(database, "t", "id")
+
+
 def test_steps_are_selected_by_stage_and_start():
     steps = [Step(30, "c", []), Step(10, "a", []), Step(25, "w", [], Stage.WAREHOUSE), Step(20, "b", [])]
     process = Process("P", steps)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from loadwright import Capture, LoadError, Statement, column, run_tasks
+from loadwright import Call, Capture, LoadError, Statement, column, run_tasks
 from loadwright.plans.sql_text import inline_variables, split_outermost
 from tests.helpers import assert_rows, events_of
 
@@ -77,6 +77,16 @@ def test_captured_values_reach_a_routine_unchanged(warehouse):
     assert calls == [(datetime(2024, 3, 10, 2, 30), 8), ()]
 
 
+def test_routine_arguments_bind_by_name(warehouse):
+    calls = []
+    warehouse.routines["note"] = lambda _, check_date, text="-": calls.append((check_date, text))
+    named = Statement("S", "EXEC note @Text = 'a, @b=c', @CheckDate=@[N]")
+    run_tasks(warehouse, "P", named, Call("C", "Note", {"checkdate": "@[N] + 1"}), variables={"N": 7})
+    assert calls == [(7, "a, @b=c"), (8, "-")]
+    with pytest.raises(LoadError, match="routine note.*check_date"):
+        run_tasks(warehouse, "P", Call("C", "note", {"text": "1"}))
+
+
 def test_a_capture_without_a_row_fails(warehouse):
     with pytest.raises(LoadError, match="no row to set N"):
         run_tasks(warehouse, "P", Capture("SELECT 1 WHERE false", {"N": 0}))

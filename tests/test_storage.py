@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from loadwright import LoadError, MissingTableError, SchemaError, Warehouse
+from loadwright import LoadError, MissingTableError, SchemaError, Warehouse, run_tasks
 from loadwright.storage.scratch import materialize, scratch_root
+from loadwright.storage.table import MOST_PARTS_PER_SLICE
 from tests.helpers import assert_rows
 
 
@@ -31,20 +32,39 @@ def test_a_reader_keeps_its_version_and_replaced_parts_are_only_listed(spark, wa
     assert table.superseded() == old_parts
 
 
-@pytest.mark.usefixtures("large_scale")
-def test_a_rewrite_touches_only_the_files_that_hold_affected_rows(spark, warehouse, tmp_path):
+def test_a_rewrite_touches_only_the_folders_that_hold_affected_rows(spark, warehouse, tmp_path):
     adopted = tmp_path / "first [rows]+é"
     spark.range(100, 103, numPartitions=3).write.parquet(str(adopted))
     files = sorted(adopted.iterdir())
     table = warehouse.table("a b%20é").ensure(adopt=str(adopted), slice_by="nullif(id DIV 10, 2)")
     table.append(spark.range(30, numPartitions=6))
     assert len(table.parts_sharing_slices(spark.range(15, 25))) == 3
-    for doomed, files_hit in [("id IN (15, 100)", 2), ("id IN (14, 16, 102)", 3), ("id < 0", 0)]:
-        before = set(table.read().inputFiles())
+    for doomed, folders_hit in [("id IN (15, 100)", 2), ("id IN (14, 16, 102)", 2), ("id = 29", 1), ("id < 0", 0)]:
+        before = set(table.parts)
         table.rewrite(lambda rows: rows.where(f"NOT {doomed}"), lambda rows: rows.where(doomed))
-        assert len(before - set(table.read().inputFiles())) == files_hit
-    assert_rows(table.read(), [(number,) for number in [*range(14), *range(17, 30), 101]])
+        assert len(before - set(table.parts)) == folders_hit
+    assert_rows(table.read(), [(number,) for number in [*range(14), *range(17, 29), 101]])
     assert sorted(adopted.iterdir()) == files
+    assert all(map(table.files.is_folder, table.parts)) and len(table.superseded()) == 3
+
+
+def test_small_appends_are_compacted_and_large_parts_left_alone(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("loadwright.storage.table.MOST_PARTS_PER_SLICE", 4)
+    table = warehouse.table("t")
+    table.append(spark.range(100_000))
+    [large] = table.parts
+    for number in range(9):
+        table.append(spark.sql(f"SELECT {-1 - number}L AS id"))
+        assert large in table.parts and len(table.parts) <= 4
+    assert table.read().agg(F.count("*"), F.min("id")).first() == (100_009, -9)
+
+
+def test_what_a_run_adds_to_the_versions_of_the_log_does_not_grow(spark, warehouse):
+    for _ in range(40):
+        run_tasks(warehouse, "P")
+    reopened = Warehouse(spark, warehouse.root)
+    assert len(reopened.table("run_log").parts) <= MOST_PARTS_PER_SLICE
+    assert_rows(reopened.log().groupBy("queue_id").count(), [(queue_id, 2) for queue_id in range(1, 41)])
 
 
 def test_rows_of_another_type_are_refused(spark, warehouse):

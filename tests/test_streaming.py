@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -20,6 +21,15 @@ STREAMS = [
 ]
 
 
+@pytest.fixture
+def data_dir(small_data, tmp_path, table):
+    """The static tables, and an empty folder for the arrivals."""
+    (tmp_path / "data" / f"{table}.parquet").mkdir(parents=True)
+    for name in ("run_requests", "list_items", "list_fields"):
+        shutil.copyfile(f"{small_data}/{name}.parquet", tmp_path / "data" / f"{name}.parquet")
+    return tmp_path / "data"
+
+
 def crash_at_publishing(patch, after):
     """Fail just before or just after a table's next version is written."""
     create = FileSystem.create
@@ -35,11 +45,10 @@ def crash_at_publishing(patch, after):
 
 
 @pytest.mark.parametrize(("job", "table", "may_repeat"), STREAMS)
-def test_shuffled_arrivals_and_crashes_change_nothing(spark, small_data, tmp_path, work_dir, job, table, may_repeat):
-    data_dir = tmp_path / "data"
-    (data_dir / f"{table}.parquet").mkdir(parents=True)
-    for name in ("run_requests", "list_items", "list_fields"):
-        shutil.copyfile(f"{small_data}/{name}.parquet", data_dir / f"{name}.parquet")
+def test_shuffled_arrivals_and_crashes_change_nothing(
+    spark, small_data, data_dir, work_dir, monkeypatch, job, table, may_repeat
+):
+    monkeypatch.setattr("loadwright.storage.table.MOST_PARTS_PER_SLICE", 2)
     rows = pq.read_table(f"{small_data}/{table}.parquet")
     order = [*range(len(rows))] * (2 if may_repeat else 1)
     random.Random(5).shuffle(order)
@@ -52,3 +61,14 @@ def test_shuffled_arrivals_and_crashes_change_nothing(spark, small_data, tmp_pat
                 job(spark, str(data_dir), work_dir)
         result = job(spark, str(data_dir), work_dir)
     assert_rows(result, job(spark, small_data).collect())
+
+
+@pytest.mark.parametrize(("job", "table"), [stream[:2] for stream in STREAMS[1:]])
+def test_one_late_row_rewrites_nothing(spark, small_data, data_dir, work_dir, job, table):
+    rows = pq.read_table(f"{small_data}/{table}.parquet")
+    stored = []
+    for number, arrival in enumerate([rows[1:], rows[:1]]):
+        pq.write_table(arrival, data_dir / f"{table}.parquet" / f"{number}.parquet")
+        job(spark, str(data_dir), work_dir)
+        stored.append(sum(pq.read_metadata(file).num_rows for file in Path(work_dir).glob("tables/**/*.parquet")))
+    assert stored[0] > 20 and stored[1] - stored[0] <= 1
