@@ -1,6 +1,8 @@
 """The ways in which the operators run numpy code on a DataFrame's Arrow batches."""
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
+from itertools import starmap
 from math import prod
 
 import numpy as np
@@ -87,34 +89,39 @@ def fold_into_array(
     shape: tuple[int, ...],
     dtype: type,
     merge: np.ufunc = np.add,
+    result_type: type | None = None,
 ) -> np.ndarray:
     """Reduce any number of rows to one array of a fixed shape.
 
     Each task folds its batches into an array of zeros. The arrays are merged block by block in a shuffle, so
-    just one of them is fetched, however many tasks there are.
+    just one of them is fetched, however many tasks there are. Blocks travel compressed.
     """
     cells = prod(shape)
 
+    def packed(start: int, block: np.ndarray) -> Columns:
+        return [start], [zlib.compress(block, 1)]
+
+    def unpacked(content: bytes) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(content), dtype)
+
     def fold_task(batches: Batches) -> Iterator[Columns]:
         partial = np.zeros(cells, dtype)
         fold(partial.reshape(shape), batches)
         for start in range(0, cells, BLOCK_CELLS):
             if (block := partial[start : start + BLOCK_CELLS]).any():
-                yield [start], [block.tobytes()]
+                yield packed(start, block)
 
     def merge_blocks(batches: Batches) -> Iterator[Columns]:
         merged = {}
         for batch in batches:
-            for start, content in zip(batch["start"].to_pylist(), batch["block"]):
-                block = np.frombuffer(content.as_py(), dtype)
+            for start, block in zip(batch["start"].to_pylist(), map(unpacked, batch["block"].to_pylist())):
                 merged[start] = merge(merged[start], block) if start in merged else block
-        for start, block in merged.items():
-            yield [start], [block.tobytes()]
+        yield from starmap(packed, merged.items())
 
     blocks = map_batches(rows, fold_task, "start bigint, block binary").repartition("start")
-    total = np.zeros(cells, dtype)
+    total = np.zeros(cells, result_type or dtype)
     for start, content in map_batches(blocks, merge_blocks, "start bigint, block binary").collect():
-        total[start : start + BLOCK_CELLS] = np.frombuffer(content, dtype)
+        total[start : start + BLOCK_CELLS] = unpacked(content)
     return total.reshape(shape)
 
 

@@ -162,7 +162,7 @@ def train_context_model(docs: DataFrame, most_table_bits: int = 22) -> ContextMo
             add_counts(partial, batch["window"].to_numpy(), batch["count"].to_numpy())
 
     counting = windows.coalesce(distinct // WINDOWS_PER_COUNTING_TASK + 1)
-    table = fold_into_array(counting, count_bits, (slots, 2), np.int64).astype(np.float32)
+    table = fold_into_array(counting, count_bits, (slots, 2), np.int64, result_type=np.float32)
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def learn(share: pa.Table) -> pa.Table:
