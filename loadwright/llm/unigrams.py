@@ -45,16 +45,27 @@ def train_unigram_model(docs: DataFrame) -> UnigramModel:
     return UnigramModel(counts, tokens, distinct)
 
 
+def _most_frequent(counts: DataFrame, most_words: int) -> pa.Table:
+    """The words above the count at which there would be too many. No task has to sort all partitions' best."""
+    short = counts.where(F.length("word") <= LONGEST_COMMON_WORD)
+    level = F.floor(8 * F.log2("count")).alias("level")
+    words = 0
+    for lowest, size in sorted(short.groupBy(level).agg(F.count("*")).collect(), reverse=True):
+        if (words := words + size) > most_words:
+            short = short.where(level > lowest)
+            break
+    return short.toArrow().combine_chunks()
+
+
 def score_unigrams(
     docs: DataFrame, model: UnigramModel, smoothing: float = 0.1, common_words: int = 400_000
 ) -> DataFrame:
     """For each input row: doc_id, n_tokens, n_known (seen in training) and log10_probability.
 
-    The ``common_words`` most frequent words of up to ``LONGEST_COMMON_WORD`` bytes are looked up within the scan.
+    Up to ``common_words`` frequent words of at most ``LONGEST_COMMON_WORD`` bytes are looked up within the scan.
     All others are joined to the full table, which is as exact, and has no hot key left in it.
     """
-    common = model.counts.where(F.length("word") <= LONGEST_COMMON_WORD).orderBy(F.desc("count"), "word")
-    shared = docs.sparkSession.sparkContext.broadcast(common.limit(common_words).toArrow().combine_chunks())
+    shared = docs.sparkSession.sparkContext.broadcast(_most_frequent(model.counts, common_words))
     ends = sum(row["count"] for row in model.counts.where(F.col("word") == END).collect())
 
     def look_up(batches: Batches) -> Iterator[Columns]:
