@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadwright.llm.texts import CHUNK_BYTES, Texts
 from loadwright.schema import as_schema
@@ -53,7 +54,9 @@ def annotate(
     return docs.drop(*schema.names).select("*", F.inline(F.array(computed(text_bytes()))))
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterator[Columns]], result: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, compute: Callable[[Batches], Iterator[Columns]], result: StructType | str
+) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are given the result's names and types."""
     schema = to_arrow_schema(as_schema(result))
     return rows.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in compute(batches)), result)

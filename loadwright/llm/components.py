@@ -28,7 +28,7 @@ def _stored_links(links: DataFrame) -> tuple[DataFrame, int]:
 
 def with_roots(rows: DataFrame, roots: DataFrame, node: str, root: str) -> DataFrame:
     """Set the column ``root`` to the root of the column ``node``, which is the node itself where none is listed."""
-    known = lookup_join(rows, roots.select(F.col("node").alias(node), F.col("root").alias("_root")), [node], "left")
+    known = lookup_join(rows, roots.select("node", "root").toDF(node, "_root"), [node], "left", rows.columns)
     return known.withColumn(root, F.coalesce("_root", node)).drop("_root")
 
 

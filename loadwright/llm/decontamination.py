@@ -168,8 +168,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     segments, grams_total = _segments(items, matching)
     seeds, seed_count = _seeds(docs, segments, grams_total, matching)
     passages = _passages(docs, matching, bloom_filter(seeds.select("gram"), seed_count))
-    seeded = lookup_join(passages.select("passage", F.explode("grams").alias("gram")), seeds, ["gram"])
-    candidates = lookup_join(seeded.select("passage", "segment").distinct(), segments.drop("grams"), ["segment"])
+    held = passages.select("passage", F.explode("grams").alias("gram"))
+    pairs = lookup_join(held, seeds, ["gram"], spread_by=["passage"]).select("passage", "segment").distinct()
+    candidates = lookup_join(pairs, segments.drop("grams"), ["segment"], spread_by=["passage"])
     needed_words = F.greatest(matching.least_score * F.col("size"), F.least("size", F.lit(matching.least_words)))
     copy = F.struct((F.col("points") / (MATCH * F.col("size"))).alias("score"), "first_word", "last_word")
     return (

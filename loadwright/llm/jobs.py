@@ -52,11 +52,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability by context mixing and by word frequencies, both learned on nine tenths."""
-    docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(10, 0)
+    # The text's hash is part of the key, so that rows that share an id or have none still get their own scores.
+    key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
+    docs, held_out = read_documents(spark, data_dir).select("doc_id", "text", key), in_fold(10, 0)
     training = docs.where(~held_out)
     unigrams = train_unigram_model(training)
-    base = score_unigrams(docs, unigrams).withColumnRenamed("log10_probability", "base_score")
-    return base.join(score_texts(docs, train_context_model(training)), "doc_id").select(
+    base = score_unigrams(docs, unigrams, "key").withColumnRenamed("log10_probability", "base_score")
+    mixed = score_texts(docs, train_context_model(training)).drop("text").dropDuplicates(["key"])
+    return base.join(mixed, "key").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

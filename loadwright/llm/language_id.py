@@ -98,7 +98,10 @@ def _windows(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def fit_network(texts: Texts, labels: list[str], steps: int, seed: int, rate: float = 0.02) -> LanguageModel:
-    """Adam on random windows, drawn evenly from the languages. Half are cut short, to teach short texts."""
+    """Adam on random windows, of which half are cut short to teach short texts.
+
+    Languages are drawn by the root of their size: small ones get their say, but a stray label cannot take over.
+    """
     languages, classes, sizes = np.unique(np.array(labels, object), return_inverse=True, return_counts=True)
     random = np.random.default_rng(seed)
     shapes = [(width, 256, FILTERS_PER_WIDTH) for width in WIDTHS]
@@ -109,7 +112,7 @@ def fit_network(texts: Texts, labels: list[str], steps: int, seed: int, rate: fl
         return model
     texts = _prepared(texts)
     moments = [np.zeros((2, *shape), np.float32) for shape in shapes]
-    draws = random.choice(len(texts), (steps, BATCH_WINDOWS), p=1 / (len(languages) * sizes[classes]))
+    draws = random.choice(len(texts), (steps, BATCH_WINDOWS), p=sizes[classes] ** -0.5 / np.sqrt(sizes).sum())
     for step, drawn in enumerate(draws, 1):
         lengths = np.minimum(random.integers(8, 2 * WINDOW_BYTES, BATCH_WINDOWS), texts.sizes[drawn])
         starts = texts.bounds[drawn] + random.integers(texts.sizes[drawn] - lengths + 1)
@@ -128,7 +131,8 @@ def train_language_model(
     """Learn from the text and lang columns. Rows without a language or without a letter teach nothing.
 
     The network is fitted on a bounded sample, chosen by a hash of the text: one excerpt of ``EXCERPT_CHARACTERS``
-    from each of at most ``per_language`` texts of a language, and at most ``most_excerpts`` in all.
+    from each of at most ``per_language`` texts of a language, and at most ``most_excerpts`` in all. Copies
+    count once. Up to 1000 per language, Spark applies the bound in every task before it shuffles.
     """
     spare = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
     excerpt = F.substring("text", (F.pmod("draw", spare + 1) + 1).cast("int"), EXCERPT_CHARACTERS)
@@ -138,9 +142,10 @@ def train_language_model(
         .withColumn("text", excerpt)
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
         .where(F.col("rank") <= per_language)
+        .groupBy("lang", text_bytes())
+        .agg(F.min("rank").alias("rank"))
         .orderBy("rank", "lang")
         .limit(most_excerpts)
-        .select("lang", text_bytes())
         .toArrow()
     )
     return fit_network(Texts.of(sample["text"].combine_chunks()), sample["lang"].to_pylist(), steps, seed)

@@ -97,7 +97,7 @@ def pack_documents(
 
     A document is its ids and then ``end_id``, which is all there is of an empty one. Every id lies in exactly one
     piece: ``start`` ids into its document and ``offset`` ids into its sequence. ``ids`` holds little-endian uint32.
-    Repeated rows are each packed, and pieces of equal length go in the order of their doc_id.
+    Repeated rows are each packed, in the same pool, and pieces of equal length go in the order of their doc_id.
 
     Pieces are dealt by hash into pools of about ``pool_bytes`` of text. Every pool is thus a fair sample of the
     corpus, and is balanced by itself with less than one sequence of padding. Sequence ids may have gaps.

@@ -114,7 +114,7 @@ def _unsettled_cells(crowded: DataFrame, part_size: int) -> tuple[DataFrame, int
     mixed, buckets = materialize_measured(largest.where("stray_parts > 0"), F.count("*"))
     is_main, main, strays = F.col("root") == F.col("main_root"), F.col("main_parts"), F.col("stray_parts")
     cells = (
-        lookup_join(crowded, mixed, ["bucket"])
+        lookup_join(crowded, mixed, ["bucket"], spread_by=["fingerprint"])
         .withColumn("own", F.when(is_main, strays + _part(main)).otherwise(_part(strays)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), strays - 1 + F.when(is_main, 0).otherwise(main))))
         .withColumn("cell", F.xxhash64("bucket", F.least("own", "partner"), F.greatest("own", "partner")))
@@ -135,7 +135,7 @@ def hamming_components(prints: DataFrame, ring: Ring, part_size: int = 1024) ->
     entries = prints.select("fingerprint", F.inline(F.array(*keys)))
     sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / part_size).alias("parts"))
     split, any_split = materialize_measured(sizes.where("parts > 1"), F.count("*"))
-    entries = lookup_join(entries, split, ["bucket"], "left").fillna({"parts": 1})
+    entries = lookup_join(entries, split, ["bucket"], "left", ["fingerprint"]).fillna({"parts": 1})
     in_parts = entries.withColumn("cell", F.xxhash64("bucket", _part(F.col("parts"))))
     roots = component_roots(_spanning_links(in_parts, ring))
     if not any_split:

@@ -58,7 +58,7 @@ def _with_leaders(keyed: DataFrame, shingle_words: int, distance: int) -> DataFr
     roots = hamming_components(distinct.select("fingerprint"), Ring.sized_for(distance, count))
     rooted = materialize(with_roots(printed, roots, "fingerprint", "root"))
     groups = rooted.groupBy("root").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
-    led = lookup_join(rooted, materialize(groups.where("size > 1")), ["root"], "left")
+    led = lookup_join(rooted, materialize(groups.where("size > 1")), ["root"], "left", ["key"])
     return led.select("key", "fingerprint", F.coalesce("leader", "key").alias("leader"))
 
 

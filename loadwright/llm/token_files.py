@@ -5,6 +5,7 @@ file of any size is spread over the whole cluster.
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +15,18 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Batches, Columns, map_batches, text_bytes, text_chunks
 from loadwright.llm.tokens import shared_encoder
-from loadwright.storage.files import FileSystem, escape_glob
-from loadwright.storage.scratch import materialize, materialize_measured
+from loadwright.sources.files import list_files, with_read
+from loadwright.storage.files import FileSystem
+from loadwright.storage.scratch import materialize
 from loadwright.storage.task_files import open_whole, resolve
 
-BLOCKS_PER_TASK = 16
 BLOCKS_PER_SPAN = 4096
 
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer_file: str, separator: int, dtype: str = "<u2"
 ) -> DataFrame:
-    """Write one ``.bin`` file per task into a new folder, and return the (path, doc_no, doc_id) of each row.
+    """Write one ``.bin`` file per task into a new folder, and return the (file_path, doc_no, doc_id) of each row.
 
     A special token that is spelled out in a text is encoded as ordinary text, so it cannot pass for a separator.
     """
@@ -39,25 +40,28 @@ def write_token_files(
         with open_whole(folder, name) as stream:
             for batch, texts in text_chunks(batches, 2 << 20):
                 stream.write(encoder().encode(texts, separator)[0].astype(dtype, casting="safe").tobytes())
-                yield pa.repeat(f"{folder}/{name}", len(texts)), written + np.arange(len(texts)), batch["doc_id"]
+                yield pa.repeat(name, len(texts)), written + np.arange(len(texts)), batch["doc_id"]
                 written += len(texts)
 
-    return materialize(map_batches(docs.select("doc_id", text_bytes()), write, "path string, doc_no long, doc_id long"))
+    turns = map_batches(docs.select("doc_id", text_bytes()), write, "file_path string, doc_no bigint, doc_id bigint")
+    stored = materialize(turns)
+    files.create(f"{folder}/_SUCCESS", b"")
+    return stored
 
 
-def _blocks(spark: SparkSession, folder: str, pattern: str, width: int, block_tokens: int) -> DataFrame:
-    """(path, first, file_tokens) of every block. Only the listing is read."""
-    if not FileSystem(spark, folder).exists(folder):
-        raise FileNotFoundError(folder)
-    listing = spark.read.load(escape_glob(folder), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    torn = F.raise_error(F.concat(F.lit("a token file ends within an id: "), "path"))
-    sized = listing.where(F.col("length") > 0).select(
-        "path", F.when(F.col("length") % width != 0, torn).otherwise(F.expr(f"length DIV {width}")).alias("file_tokens")
-    )
-    firsts = F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens))
-    blocks, count = materialize_measured(sized.withColumn("first", F.explode(firsts)), F.count("*"))
-    tasks = max(count // BLOCKS_PER_TASK, min(count, spark.sparkContext.defaultParallelism), 1)
-    return blocks.repartition(tasks, "path", "first")
+def _search_block(block: dict, separator: int, dtype: np.dtype, block_tokens: int) -> dict:
+    """Where documents end within a block: after each separator, and at the end of the file."""
+    (system, path), first = resolve(block["location"]), block["first"]
+    file_tokens, torn = divmod(block["size"], dtype.itemsize)
+    if torn:
+        raise ValueError(f"{block['file_path']} ends within an id")
+    with system.open_input_file(path) as file:
+        content = file.read_at(min(block_tokens, file_tokens - first) * dtype.itemsize, first * dtype.itemsize)
+    ids = np.frombuffer(content, dtype)
+    ends = np.flatnonzero(ids == separator) + (first + 1)
+    if open_end := bool(first + len(ids) == file_tokens and ids[-1] != separator):
+        ends = np.append(ends, file_tokens)
+    return {"docs": len(ends), "last_end": ends.max(initial=0), "open_end": open_end, "ends": ends}
 
 
 def _scan_prefixes(totals: DataFrame, within: list[str], order: str) -> DataFrame:
@@ -79,7 +83,7 @@ def count_tokens(
     pattern: str = "*.bin",
     block_tokens: int = 1 << 22,
 ) -> DataFrame:
-    """One row per document of the files: path, doc_no and start (both from 0 in each file), n_tokens, terminated.
+    """One row per document: file_path, doc_no and start (both from 0 in each file), n_tokens and terminated.
 
     n_tokens leaves out the separator, so two separators in a row enclose a document of 0 tokens. Ids after a
     file's last separator are a document that is not terminated. An empty file has no documents, and one that ends
@@ -88,34 +92,25 @@ def count_tokens(
     Each block reports where documents end in it. A prefix scan in two levels, over the blocks of a span and the
     spans of a file, then tells it how many came before and where its first one began, however far back that is.
     """
-    width = np.dtype(dtype).itemsize
-
-    def search(batches: Batches) -> Iterator[Columns]:
-        for block in (block for batch in batches for block in batch.to_pylist()):
-            system, path = resolve(block["path"])
-            size = min(block_tokens, block["file_tokens"] - block["first"])
-            with system.open_input_file(path) as file:
-                ids = np.frombuffer(file.read_at(size * width, block["first"] * width), dtype, size)
-            ends = np.flatnonzero(ids == separator) + (block["first"] + 1)
-            if open_end := block["first"] + size == block["file_tokens"] and ids[-1] != separator:
-                ends = np.append(ends, block["file_tokens"])
-            yield [block["path"]], [block["first"]], [len(ends)], [ends.max(initial=0)], [bool(open_end)], [ends]
-
-    columns = "path string, first long, docs long, last_end long, open_end boolean, ends array<long>"
-    found = materialize(map_batches(_blocks(spark, folder, pattern, width, block_tokens), search, columns))
+    listing, id_type = list_files(spark, folder, pattern, recursive=True), np.dtype(dtype)
+    firsts = F.expr(f"explode(sequence(0, (size - 1) DIV {id_type.itemsize}, {block_tokens}L))")
+    blocks = listing.files.where("size > 0").select("file_path", "location", "size", firsts.alias("first"))
+    search = partial(_search_block, separator=separator, dtype=id_type, block_tokens=block_tokens)
+    summary = "docs bigint, last_end bigint, open_end boolean, ends array<bigint>"
+    found = materialize(with_read(listing.deal(blocks), summary, search))
     found = found.withColumn("span", F.expr(f"first DIV {block_tokens * BLOCKS_PER_SPAN}"))
-    spans = found.groupBy("path", "span").agg(F.sum("docs").alias("docs"), F.max("last_end").alias("last_end"))
-    carried = _scan_prefixes(found, ["path", "span"], "first").join(
-        _scan_prefixes(spans, ["path"], "span"), ["path", "span"]
+    spans = found.groupBy("file_path", "span").agg(F.sum("docs").alias("docs"), F.max("last_end").alias("last_end"))
+    carried = _scan_prefixes(found, ["file_path", "span"], "first").join(
+        _scan_prefixes(spans, ["file_path"], "span"), ["file_path", "span"]
     )
     starts = F.slice(F.concat(F.array(F.greatest("end_before_span", "end_before_first")), "ends"), 1, F.size("ends"))
     extents = F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))
     return (
-        found.join(carried, ["path", "span", "first"])
+        found.join(carried, ["file_path", "span", "first"])
         .select("*", F.posexplode(extents).alias("place", "doc"))
         .withColumn("terminated", ~F.col("open_end") | (F.col("doc.end") < F.col("last_end")))
         .selectExpr(
-            "path",
+            "file_path",
             "docs_before_span + docs_before_first + place AS doc_no",
             "doc.start",
             "doc.end - doc.start - int(terminated) AS n_tokens",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from loadwright.llm.batches import Batches, Columns, map_batches, tally, text_bytes, text_chunks
 from loadwright.llm.texts import Texts, run_sums
 from loadwright.operators.joins import lookup_join
+from loadwright.schema import as_schema, named
 from loadwright.storage.scratch import materialize, materialize_measured
 
 # No word is empty, so none can be taken for the end.
@@ -58,9 +59,9 @@ def _most_frequent(counts: DataFrame, most_words: int) -> pa.Table:
 
 
 def score_unigrams(
-    docs: DataFrame, model: UnigramModel, smoothing: float = 0.1, common_words: int = 400_000
+    docs: DataFrame, model: UnigramModel, key: str = "doc_id", smoothing: float = 0.1, common_words: int = 400_000
 ) -> DataFrame:
-    """For each input row: doc_id, n_tokens, n_known (seen in training) and log10_probability.
+    """For each input row: its key, n_tokens, n_known (seen in training) and log10_probability.
 
     Up to ``common_words`` frequent words of at most ``LONGEST_COMMON_WORD`` bytes are looked up within the scan.
     All others are joined to the full table, which is as exact, and has no hot key left in it.
@@ -76,29 +77,24 @@ def score_unigrams(
             places = pc.index_in(words.to_arrow(), known_words).fill_null(-1).to_numpy()
             rare = np.flatnonzero(places < 0)
             yield (
-                batch["doc_id"],
                 np.diff(bounds) + 1,
                 run_sums(places >= 0, bounds) + (ends > 0),
                 run_sums(logs[places], bounds, np.float64) + log10(ends + smoothing),
                 pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.to_arrow().take(rare)),
+                batch["key"],
             )
 
-    columns = "doc_id bigint, n_tokens bigint, n_known bigint, logs double, rare array<binary>"
-    scanned = map_batches(docs.select("doc_id", text_bytes()), look_up, columns)
-    partial = materialize(scanned.withColumn("row", F.monotonically_increasing_id()))
-    rare = lookup_join(partial.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "left").select(
-        "row",
-        F.isnotnull("count").cast("bigint").alias("n_known"),
-        F.log10(F.coalesce("count", F.lit(0)) + smoothing).alias("logs"),
+    keyed = docs.select(named(key).alias("key"), text_bytes())
+    columns = as_schema("n_tokens bigint, n_known bigint, logs double, rare array<binary>").add(keyed.schema["key"])
+    partial = materialize(map_batches(keyed, look_up, columns).withColumn("number", F.monotonically_increasing_id()))
+    rare = lookup_join(partial.select("number", F.explode("rare").alias("word")), model.counts, ["word"], "left")
+    rest = rare.groupBy("number").agg(
+        F.count("count").alias("rare_known"), F.sum(F.log10(F.zeroifnull("count") + smoothing)).alias("rare_logs")
     )
-    return (
-        partial.drop("rare")
-        .unionByName(rare, allowMissingColumns=True)
-        .groupBy("row")
-        .agg(F.max("doc_id").alias("doc_id"), *(F.sum(name).alias(name) for name in ("n_tokens", "n_known", "logs")))
-        .withColumn(
-            "log10_probability",
-            F.col("logs") - F.col("n_tokens") * log10(model.tokens + smoothing * (model.distinct_tokens + 1)),
-        )
-        .drop("row", "logs")
+    log_total = log10(model.tokens + smoothing * (model.distinct_tokens + 1))
+    return partial.join(rest, "number", "left").select(
+        F.col("key").alias(key),
+        "n_tokens",
+        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+        (F.col("logs") + F.zeroifnull("rare_logs") - F.col("n_tokens") * log_total).alias("log10_probability"),
     )
