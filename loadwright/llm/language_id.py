@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Columns, annotate, text_bytes
 from loadwright.llm.texts import LETTER, Texts, bounds_of, ranges, run_sums
+from loadwright.operators.joins import lookup_join
+from loadwright.storage.scratch import materialize
 
 UNDETERMINED = "und"
 ANY_LETTER = r"\p{L}"
@@ -131,17 +133,18 @@ def train_language_model(
     """Learn from the text and lang columns. Rows without a language or without a letter teach nothing.
 
     The network is fitted on a bounded sample, chosen by a hash of the text: one excerpt of ``EXCERPT_CHARACTERS``
-    from each of at most ``per_language`` texts of a language, and at most ``most_excerpts`` in all. Copies
-    count once. Up to 1000 per language, Spark applies the bound in every task before it shuffles.
+    from each of about ``per_language`` distinct texts of a language, and at most ``most_excerpts`` in all.
     """
+    usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(ANY_LETTER))
+    drawn = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1).alias("draw"))
+    sizes = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
     spare = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
-    excerpt = F.substring("text", (F.pmod("draw", spare + 1) + 1).cast("int"), EXCERPT_CHARACTERS)
     sample = (
-        labelled.where(F.isnotnull("lang") & F.col("text").rlike(ANY_LETTER))
-        .select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
-        .withColumn("text", excerpt)
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        lookup_join(drawn, sizes, ["lang"])
+        # A hash tells a text's rank within its language closely enough, so no language is gathered and sorted.
+        .withColumn("rank", F.col("draw") / 2.0**63 * F.col("texts"))
         .where(F.col("rank") <= per_language)
+        .withColumn("text", F.substring("text", (F.col("draw") % (spare + 1) + 1).cast("int"), EXCERPT_CHARACTERS))
         .groupBy("lang", text_bytes())
         .agg(F.min("rank").alias("rank"))
         .orderBy("rank", "lang")
