@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright import Warehouse
 from loadwright.jobs.inputs import AS_OF, Inputs
@@ -45,8 +46,12 @@ def table_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def definition_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mistakes in all stored definitions, found before any of them is run."""
-    return check_definitions(Inputs(spark, data_dir).read("process_defs"))
+    """The mistakes in all definitions and drafts, found before any of them is run, with the table that holds each."""
+    stored, drafts = (
+        check_definitions(Inputs(spark, data_dir).read(name)).withColumn("stored_in", F.lit(name))
+        for name in ("process_defs", "job_defs")
+    )
+    return stored.union(drafts)
 
 
 def register_definitions(

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.codes import LOAD_MODES, PERIOD_VARIABLES, SOURCE_TYPES, TARGET_TYPES, Stage
+from loadwright.functions.xml import without_prolog
 from loadwright.operators.definitions import parsed_processes, with_tasks
+from loadwright.sizing import spread
 from loadwright.storage.scratch import materialize
 
 # A finding's name, the condition under which it holds, and the text that it is about.
@@ -15,9 +17,9 @@ Check = tuple[str, Column, Column | str]
 
 def check_definitions(definitions: DataFrame) -> DataFrame:
     """One row per process_id, step_no, finding and subject. step_no is null for findings on a whole process."""
-    processes = materialize(parsed_processes(definitions))
+    processes = materialize(_with_names(parsed_processes(spread(definitions))))
     elements = processes.select("*", F.posexplode("elements").alias("index", "step"))
-    steps = elements.selectExpr("process_id", "index + 1 AS step_no", "variables", "elements.step_id AS ids", "step.*")
+    steps = elements.selectExpr("process_id", "index + 1 AS step_no", "keys", "elements.step_id AS ids", "step.*")
     tasks = with_tasks(steps)
     # Tasks of one stage that log under one name cannot be told apart in any report.
     names = tasks.groupBy("process_id", "type_id", "process_step").agg(
@@ -32,6 +34,18 @@ def check_definitions(definitions: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found).distinct()
 
 
+def _with_names(processes: DataFrame) -> DataFrame:
+    """In place of the text, the keys of its connections and the variables that it uses but declares nowhere."""
+
+    def found(path: str) -> Column:
+        return F.xpath(F.when(F.col("is_readable"), without_prolog(F.col("xml_body"))), F.lit(path))
+
+    used = F.regexp_extract_all(F.array_join(found("//@*"), " "), F.lit(r"@\[(\w+)\]"))
+    declared = F.concat(found("//Variable/@Name"), F.lit(PERIOD_VARIABLES))
+    undeclared = F.array_except(F.concat(used, found("//ResultSet/@VariableName")), declared)
+    return processes.withColumns({"keys": found("//ConnectionSet/*/@key"), "undeclared": undeclared}).drop("xml_body")
+
+
 def _findings(rows: DataFrame, checks: list[Check]) -> DataFrame:
     entries = [
         F.when(holds, F.struct(F.lit(name).alias("finding"), F.concat_ws(", ", subject).alias("subject")))
@@ -48,6 +62,7 @@ def _process_checks() -> list[Check]:
     return [
         ("unreadable", ~F.col("is_readable"), "process_name"),
         ("no_steps", F.col("is_readable") & (F.size("elements") == 0), "process_name"),
+        ("undeclared_variable", F.size("undeclared") > 0, "undeclared"),
     ]
 
 
@@ -68,9 +83,10 @@ def _task_checks() -> list[Check]:
     is_flow = F.col("kind") == "DataFlow"
     source_type, target_type = F.col("task_set.@SourceType"), F.col("task_set.@TargetType")
     mode = F.coalesce("task_set.@TruncateOrDeleteBeforeInsert", F.lit("None"))
-    texts = F.concat_ws(" ", "task_set.@DeleteFilterClause", "task.@SourceName", "task.@SQLStatement")
-    used = F.regexp_extract_all(texts, F.lit(r"@\[(\w+)\]"))
-    undeclared = F.array_except(used, F.concat("variables", F.lit(PERIOD_VARIABLES)))
+    required = {"SourceConnection": is_flow, "TargetConnection": F.lit(True), "TruncateOrDeleteBeforeInsert": is_flow}
+    lacking = [F.when(applies & F.isnull(f"task_set.@{name}"), name) for name, applies in required.items()]
+    absent = F.array_compact(F.array(*lacking))
+    lost = F.array_except(F.array_compact(F.array("task_set.@SourceConnection", "task_set.@TargetConnection")), "keys")
     unnamed = _is_missing("step_name") | _is_missing("task_set.@Name") | _is_missing("task.@Name")
     return [
         ("missing_name", unnamed, "process_step"),
@@ -80,5 +96,6 @@ def _task_checks() -> list[Check]:
         ("unknown_source_type", is_unknown(source_type, SOURCE_TYPES), source_type),
         ("unknown_target_type", is_unknown(target_type, TARGET_TYPES), target_type),
         ("unknown_load_mode", is_unknown(F.initcap(mode), LOAD_MODES), mode),
-        ("undeclared_variable", F.size(undeclared) > 0, undeclared),
+        ("missing_attribute", F.size(absent) > 0, absent),
+        ("unknown_connection", F.size(lost) > 0, lost),
     ]

@@ -28,17 +28,15 @@ ROOT = "Definition"
 _TASK = element("Name", "SourceName", "TargetName", "SQLStatement")
 _SET = element(
     "Name",
+    "SourceConnection",
+    "TargetConnection",
     "SourceType",
     "TargetType",
     "TruncateOrDeleteBeforeInsert",
-    "DeleteFilterClause",
     DataFlow=_TASK,
     SQLTask=_TASK,
 )
-_PROCESS = element(
-    Variables=element(Variable=element("Name")),
-    Step=element("ID", "Name", "TypeID", "TypeName", DataFlowSet=_SET, SQLTaskSet=_SET),
-)
+_PROCESS = element(Step=element("ID", "Name", "TypeID", "TypeName", DataFlowSet=_SET, SQLTaskSet=_SET))
 
 
 def _step(node: Column) -> Column:
@@ -52,14 +50,14 @@ def _step(node: Column) -> Column:
 
 
 def parsed_processes(definitions: DataFrame) -> DataFrame:
-    """One row per process with is_readable, its declared variables and its Step ``elements`` as written."""
+    """One row per process with its xml_body, is_readable and its Step ``elements`` as written."""
     document = xml.parse_xml(F.col("xml_body"), ROOT, element(Process=_PROCESS))
     processes = definitions.where(F.col("doc_type") == DocType.PROCESS).withColumn("document", once(document))
     return processes.select(
         "process_id",
         "process_name",
+        "xml_body",
         F.isnotnull("document").alias("is_readable"),
-        children(F.col("document.Process"), "Variables", "Variable")["@Name"].alias("variables"),
         F.transform(children(F.col("document.Process"), "Step"), _step).alias("elements"),
     )
 

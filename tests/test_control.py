@@ -73,14 +73,17 @@ def test_a_successor_gets_the_remaining_chain_and_can_be_traced(spark, definitio
 
 def test_definition_findings(spark):
     # Made up for the test: a definition with one mistake of every kind.
-    faulty = """<Definition><Process><Variables><Variable Name="Known"/></Variables>
-        <Step ID="x" TypeID="9"/>
+    faulty = """<Definition><Process><ConnectionSet><SQLConnection key="db"/></ConnectionSet>
+        <Step ID="x" TypeID="9">
+          <SetVariables><SetVariable><ResultSet VariableName="known"/></SetVariable></SetVariables></Step>
         <Step ID="1" Name="A" TypeID="2" TypeName="WAREHOUSE">
-          <DataFlowSet Name="S" SourceType="table" TruncateOrDeleteBeforeInsert="Merge"><DataFlow/></DataFlowSet>
+          <DataFlowSet Name="S" SourceType="table" TruncateOrDeleteBeforeInsert="Merge" TargetConnection="db">
+            <DataFlow/></DataFlowSet>
           <DataFlowSet Name="S" SourceType="Table" TargetType="Table" TruncateOrDeleteBeforeInsert="DELETE"
-                       DeleteFilterClause="@[Known] @[Period] @[New]"><DataFlow Name="T" SourceName="a" TargetName="b"/>
-          </DataFlowSet>
-          <SQLTaskSet Name="S"><SQLTask Name="T"/></SQLTaskSet>
+                       SourceConnection="db" TargetConnection="db" DeleteFilterClause="@[Known] @[Period] @[New]">
+            <DataFlow Name="T" SourceName="a" TargetName="b"/></DataFlowSet>
+          <SQLTaskSet Name="S" TargetConnection="DB"><SQLTask Name="T"/></SQLTaskSet>
+          <Variables><Variable Name="Known"/></Variables>
         </Step>
         <Step ID="01" TypeName="ReportMart"/></Process></Definition>"""
     bodies = [faulty, faulty[:-1], "<Definition/>"]
@@ -94,7 +97,9 @@ def test_definition_findings(spark):
             (1, 2, "unknown_source_type", "table"),
             (1, 2, "unknown_target_type", ""),
             (1, 2, "unknown_load_mode", "Merge"),
-            (1, 2, "undeclared_variable", "New"),
+            (1, None, "undeclared_variable", "New, known"),
+            (1, 2, "missing_attribute", "SourceConnection"),
+            (1, 2, "unknown_connection", "DB"),
             (1, 2, "missing_statement", "A_S_T"),
             (1, 2, "shared_task_name", "A_S_T"),
             (1, 3, "repeated_step_id", "01"),
