@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences. Each stage works on all that the one before it kept."""
+"""From raw documents to packed training sequences. Each stage works on all that the one before it kept.
+
+The four filters return rows unchanged, with any further columns whatever their names. A null text is an empty one,
+a long one is read whole, a null id, language or source is a value like any other, and an empty table stays empty.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
