@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import get_args
 
@@ -27,10 +27,10 @@ def _reader(annotation: object) -> Callable[[str], object] | None:
     return read and (lambda text: None if text == "none" else read(text))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadwright", description="Run a warehouse job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.set_defaults(job=job)
@@ -44,8 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, cores, output = (arguments.pop(name) for name in ("job", "cores", "output"))
     result = job(build_session(cores), **arguments)
     if output:

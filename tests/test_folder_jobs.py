@@ -29,7 +29,8 @@ def test_every_record_of_every_file_is_loaded_or_rejected(spark, tmp_path, wareh
     files = {name: file_of(record(doc_no="D2")) for name in names}
     files |= {"_late/a.csv": file_of(full, *[""] * 20_000, record(territory="256"), full), "empty.csv": b""}
     loaded = folders.load_feed_folder(spark, write_files(tmp_path / "feed", files), work_dir)
-    typed = ("D1", -7, 255, datetime(2024, 3, 10, 2, 30), Decimal("1.0001"), 1000.0, True, "eur", ' a,"b" ', GUID, "0aff")
+    posted = datetime(2024, 3, 10, 2, 30)
+    typed = ("D1", -7, 255, posted, Decimal("1.0001"), 1000.0, True, "eur", ' a,"b" ', GUID, "0aff")
     bare = ("D2", *[None] * 5, False, "XXX", None, None, None)
     assert_rows(loaded, [(*typed, "a.csv")] * 2 + [(*bare, name) for name in names])
     assert_rows(warehouse.rejects().select("source", "line_no", "reason"), [("_late/a.csv", 20_003, "conversion")])

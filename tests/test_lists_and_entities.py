@@ -214,9 +214,9 @@ def test_delivery_times_decide_an_upload_to_the_microsecond(spark, small_data, t
 
 
 def test_thousands_of_rare_properties_are_all_stored(spark, warehouse):
-    payload = "format_string('<entry><content><m:properties><d:P%1$d>%1$d</d:P%1$d></m:properties></content></entry>', id)"
-    keys = ["'t' AS store_table", "'p' AS partition_key", "string(id) AS row_key"]
-    warehouse.table("entities").append(spark.range(0, 5000, 1, 1).selectExpr(*keys, f"{payload} AS payload"))
+    payload = "<entry><content><m:properties><d:P%1$d>%1$d</d:P%1$d></m:properties></content></entry>"
+    keys = spark.range(0, 5000, 1, 1).selectExpr("'t' AS store_table", "'p' AS partition_key", "string(id) AS row_key")
+    warehouse.table("entities").append(keys.withColumn("payload", F.format_string(payload, F.expr("int(row_key)"))))
     lw.run_tasks(warehouse, "P", lw.Flow("F", lw.EntitySource("t"), lw.TableTarget("wide", takes_source_schema=True)))
     wide = warehouse.table("wide").read()
     assert len(wide.columns) == 5002

@@ -139,8 +139,8 @@ def test_variables_and_captures_take_effect_in_document_order(warehouse):
 def test_a_database_source_names_its_split_column():
     flow = '<DataFlow SourceName="t" TargetName="u" SplitColumn="id"/>'
     flows = f'<DataFlowSet SourceConnection="db" SourceType="Table" TargetType="Table">{flow}</DataFlowSet>'
-    database = lw.Database("jdbc:x")
-    process = lw.read_process(f'<Definition><Process><Step ID="1">{flows}</Step></Process></Definition>', {"db": database})
+    database, step = lw.Database("jdbc:x"), f'<Step ID="1">{flows}</Step>'
+    process = lw.read_process(f"<Definition><Process>{step}</Process></Definition>", {"db": database})
     assert process.steps[0].work[0].tasks[0].source == lw.DatabaseSource(database, "t", "id")
 
 

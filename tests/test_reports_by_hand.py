@@ -83,7 +83,11 @@ def tables(spark, tmp_path_factory):
             "view_no": [1, None],
             "choices": [None, [";#a", None, "b"]],
         },
-        "list_items": {"list_name": "L", "item_id": [1, 2], "field_values": [[("Site", "4;#x;#y;#z;#6")], [("Site", " ")]]},
+        "list_items": {
+            "list_name": "L",
+            "item_id": [1, 2],
+            "field_values": [[("Site", "4;#x;#y;#z;#6")], [("Site", " ")]],
+        },
     }
     for name, given in columns.items():
         frame_of(spark, SCHEMAS[name], **given).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
