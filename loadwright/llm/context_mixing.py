@@ -148,7 +148,7 @@ def learn_online(table: np.ndarray, windows: np.ndarray, counts: np.ndarray, rat
 
 
 def train_context_model(docs: DataFrame, most_table_bits: int = 22) -> ContextModel:
-    """Learn from every byte of every document. Without documents, the model gives each byte eight bits.
+    """Learn from every byte of every row, repeated ones too. Without rows, the model gives each byte eight bits.
 
     The hash table grows with the number of distinct windows, up to ``2 ** most_table_bits`` slots. It is all that
     is fetched and broadcast.
@@ -195,7 +195,8 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add log10_probability and bits_per_byte.
 
     The model reads a text as its words with A to Z in lower case, joined by single spaces, and one end byte. That
-    byte is all there is of an empty text.
+    byte is all there is of a null or empty text, and a long one is read whole. Every row gets its own score, whatever
+    its id, and equal texts get equal ones. Added columns replace those of the same name. An empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -162,8 +162,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     """One row per document and test item (item_id, text) that it holds: doc_id, item_id, score, first_word, last_word.
 
     The score is that of the best copy, from 0 to 1 for an exact one; of equal copies the first counts. Words are
-    runs of letters and digits in any case, and count from 0. Empty texts match nothing, on either side. Rows that
-    share an id, null included, count as one document or item, and other columns are ignored.
+    runs of letters and digits in any case, and count from 0. Null and empty texts and empty tables match nothing, on
+    either side, and long texts are searched whole. Rows that share an id, null included, count as one document or
+    item. Other columns are ignored.
     """
     segments, grams_total = _segments(items, matching)
     seeds, seed_count = _seeds(docs, segments, grams_total, matching)

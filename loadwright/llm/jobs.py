@@ -15,6 +15,7 @@ from loadwright.llm.quality_classifier import score_quality, train_quality_model
 from loadwright.llm.quality_rules import judge_quality
 from loadwright.llm.sharding import assign_shards
 from loadwright.llm.simhash import near_duplicate_groups
+from loadwright.llm.token_files import count_tokens
 from loadwright.llm.unigrams import score_unigrams, train_unigram_model
 from loadwright.sizing import spread
 from loadwright.storage.files import read_parquet
@@ -91,6 +92,11 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_index(spark: SparkSession, token_dir: str, separator: int, dtype: str = "<u2") -> DataFrame:
+    """Where every document of a folder of flat token files starts, and how many tokens it has."""
+    return count_tokens(spark, token_dir, separator, dtype)
+
+
 def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents packed for training: where each piece lies, a checksum of its ids, its cost and the ids."""
     pieces = pack_documents(docs, tokenizer_file(tokenizer_dir), END_ID, SEQUENCE_TOKENS)

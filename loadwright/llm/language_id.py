@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Columns, annotate, text_bytes
@@ -157,7 +157,9 @@ def train_language_model(
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add lang_pred and its probability lang_score, from the text alone.
 
-    A text without a letter gets ``und`` and 0, and so does every text if the model has learned no language.
+    A text that is null, empty or without a letter gets ``und`` and 0, and so does every text if the model has
+    learned no language. All windows of a long text count, and of languages that tie the first by name wins. Repeated
+    rows get the same answer. Added columns replace those of the same name, and an empty table stays empty.
     """
     return annotate(docs, model.predict, "lang_pred string, lang_score double")
 

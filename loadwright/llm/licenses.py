@@ -19,8 +19,10 @@ FINDINGS = "n_words bigint, licenses array<struct<first_word:bigint,last_word:bi
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Add n_words, and licenses: every match of every template, overlapping ones too, in the order of the text.
 
-    Words are runs of letters and digits and count from 0. An empty text has no words and no matches. One
-    vectorised pass finds the templates' anchors, and the automata run only there.
+    Words are runs of letters and digits and count from 0. One vectorised pass finds the templates' anchors, and the
+    automata run only there, so a long text is searched whole at little cost. A null or empty text has no words and
+    no matches. Every row is scanned by itself, whatever its id. Added columns replace those of the same name, and an
+    empty table stays empty.
     """
     vocabulary, anchored = {}, defaultdict(list)
     for template in templates:

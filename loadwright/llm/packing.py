@@ -21,6 +21,7 @@ ID_TYPE = np.dtype("<u4")
 # The length at which causal attention costs as much as the dense layers: twelve times a model width of 1024.
 ATTENTION_PARITY = 12 * 1024
 OUTPUT_PIECES = 1024
+POOLS_PER_TASK = 64
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "cost double, ids binary"
@@ -97,7 +98,8 @@ def pack_documents(
 
     A document is its ids and then ``end_id``, which is all there is of an empty one. Every id lies in exactly one
     piece: ``start`` ids into its document and ``offset`` ids into its sequence. ``ids`` holds little-endian uint32.
-    Repeated rows are each packed, in the same pool, and pieces of equal length go in the order of their doc_id.
+    Repeated rows and those with a null id are each packed, and pieces of equal length go in the order of their
+    doc_id. Other columns are ignored, and an empty table has no pieces.
 
     Pieces are dealt by hash into pools of about ``pool_bytes`` of text. Every pool is thus a fair sample of the
     corpus, and is balanced by itself with less than one sequence of padding. Sequence ids may have gaps.
@@ -118,7 +120,8 @@ def pack_documents(
 
     pieces = map_batches(texts, cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
     pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
-    ordered = pooled.repartition(pools, "pool").sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
+    tasks = min(pools, max(pools // POOLS_PER_TASK, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    ordered = pooled.repartition(tasks, "pool").sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
     return map_batches(ordered, pack, PIECES)
 
 

@@ -181,7 +181,11 @@ def train_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add quality_score, the chance of label 1 judged by the text alone. An empty text scores by the bias."""
+    """Add quality_score, the chance of label 1 judged by the text alone.
+
+    A null or empty text scores by the bias, and all n-grams of a long one count. Repeated rows get the same score.
+    The column replaces one of the same name, and an empty table stays empty.
+    """
     shared = docs.sparkSession.sparkContext.broadcast((model.ratios, model.weights, model.bias))
 
     def score(texts: Texts) -> Columns:

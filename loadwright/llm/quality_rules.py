@@ -189,7 +189,11 @@ def apply_limits(
 
 
 def judge_quality(docs: DataFrame, by: Sequence[str] = GROUP_BY, reach: float = 3.0) -> DataFrame:
-    """Add counts and a verdict, by limits learned from these very documents. An empty text is not kept.
+    """Add counts and a verdict, by limits learned from these very documents.
+
+    A null or empty text fails the floor, and a long one is measured whole. A null language or source is a group
+    of its own. Repeated rows each count and get the same verdict, and a value right on a limit passes. Added
+    columns replace those of the same name. An empty table stays empty.
 
     The texts are measured twice, for the sketches and for the verdict, which is cheaper than storing them.
     """

@@ -83,7 +83,8 @@ def assign_shards(
 
     Rows are numbered from 0 in the order of ``order_by``, nulls first: by default by doc_id and then by a hash of
     the text. Rows that tie get neighbouring numbers in no particular order, and so different places. Neither
-    sources nor groups of copies are kept together, and so none can overload a task or a shard.
+    sources nor groups of copies are kept together, and so none can overload a task or a shard. Null, empty and long
+    texts are rows like any other. Added columns replace those of the same name, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

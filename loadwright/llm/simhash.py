@@ -65,8 +65,9 @@ def _with_leaders(keyed: DataFrame, shingle_words: int, distance: int) -> DataFr
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """For each input row: doc_id, fingerprint, and component_id, the smallest doc_id that it is connected to.
 
-    Fingerprints are linked if they differ in at most ``distance`` bits. Texts without words are all one group. A
-    row with a null id links like any other, but names no group; a group of such rows alone has a null component_id.
+    Fingerprints are linked if they differ in at most ``distance`` bits. Null and empty texts are all one group, and
+    long ones count whole. Repeated rows each get their row. One with a null id links like any other, but names no
+    group; a group of such rows alone has a null component_id. Other columns are ignored. An empty table stays empty.
     """
     keyed = docs.select(F.col("doc_id").alias("key"), "text")
     return _with_leaders(keyed, shingle_words, distance).toDF("doc_id", "fingerprint", "component_id")

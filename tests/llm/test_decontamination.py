@@ -16,7 +16,8 @@ def plain_score(query, passage):
     for word in query:
         row = [0]
         for place, other in enumerate(passage):
-            row.append(max(0, above[place] + (MATCH if word == other else MISMATCH), max(above[place + 1], row[-1]) + GAP))
+            paired = above[place] + (MATCH if word == other else MISMATCH)
+            row.append(max(0, paired, above[place + 1] + GAP, row[-1] + GAP))
         best, above = max(best, *row), row
     return best
 
@@ -56,7 +57,8 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark, large_scale):
 def test_common_phrases_are_harmless_and_much_copied_items_are_still_found(spark):
     opening, leaked = "which of the following", prose("leak", 30)
     edited = " ".join("other" if place % 5 == 4 else word for place, word in enumerate(leaked.split()))
-    texts = [f"{prose(number, 20)} {(opening, leaked, edited)[number % 3]} {prose(-number, 20)}" for number in range(300)]
+    middles = [opening, leaked, edited] * 100
+    texts = [f"{prose(number, 20)} {middle} {prose(-number, 20)}" for number, middle in enumerate(middles)]
     items = spark.createDataFrame([("quiz", f"{opening} {prose('quiz', 12)}"), ("leak", leaked)], ["item_id", "text"])
     found = find_contamination(frame(spark, texts).coalesce(2), items).select("doc_id", "item_id").collect()
     assert sorted(found) == [(number, "leak") for number in range(300) if number % 3]

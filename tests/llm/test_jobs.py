@@ -3,6 +3,7 @@
 import re
 import zlib
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -67,7 +68,7 @@ def test_licence_mentions_equal_a_plain_search(spark, data_dir, documents):
 
 def test_piece_checksums_are_those_of_the_tokenizer(spark, data_dir, documents, tokenizer_path):
     encoded = Tokenizer.from_file(tokenizer_path).encode_batch([doc["text"] for doc in documents.values()])
-    ids = {key: b"".join(token.to_bytes(4, "little") for token in [*own.ids, 1]) for key, own in zip(documents, encoded)}
+    ids = {key: np.array([*own.ids, 1], "<u4").tobytes() for key, own in zip(documents, encoded)}
     pieces = jobs.packing_manifest(spark, data_dir).collect()
     assert 4 * sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
     assert all(row.ids_crc32 == zlib.crc32(ids[row.doc_id][4 * row.start :][: 4 * row.length]) for row in pieces)

@@ -31,7 +31,7 @@ def test_automata_accept_what_regular_expressions_do(before, after, head, tail):
     assert all(re.fullmatch("".join(pattern), text[first : last + 1]) for first, last in spans)
 
 
-@pytest.mark.parametrize("markup", ["a b <<beginOptional>> c", "a b <<endOptional>>", "a b <<var>>", "a", optional("a b")])
+@pytest.mark.parametrize("markup", ["a b <<beginOptional>>", "a b <<endOptional>>", "a b <<x>>", "a", optional("a b")])
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
         compile_markup(markup, {})

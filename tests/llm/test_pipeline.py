@@ -1,9 +1,12 @@
+import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from loadwright.storage.scratch import materialize
+from tests.helpers import table_rows
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, prose
 
 
@@ -45,3 +48,13 @@ def test_a_corpus_without_language_labels_loses_nothing_to_that_stage(spark, awk
 def test_an_empty_corpus(spark, empty, folder):
     empty.write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_the_documented_example_writes_full_sequences(spark, small_data, tmp_path):
+    guide = Path(corpus_pipeline.__file__).with_name("docs") / "corpus.md"
+    [example] = re.findall(r"```python\n(.*?)```", guide.read_text(encoding="utf-8"), re.DOTALL)
+    exec(example, {"spark": spark, "data_dir": small_data, "output_dir": str(tmp_path / "shards")})
+    sequences = spark.read.parquet(str(tmp_path / "shards")).collect()
+    assert sorted(8 * row.slot + row.shard for row in sequences) == list(range(len(sequences)))
+    assert sum(2048 - sum(row.lengths) for row in sequences) < 2048
+    assert len({doc_id for row in sequences for doc_id in row.doc_ids}) > 0.6 * len(table_rows(small_data, "documents"))

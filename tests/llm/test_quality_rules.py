@@ -20,14 +20,15 @@ def plain_counts(text):
 
 def test_counts_equal_plain_counting(spark):
     passage = prose("passage", 9)
-    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, passage, passage, f"{passage} x {passage}", f"{LONG_TEXT} {LONG_TEXT[:99]}"]
+    texts = [*ODD_TEXTS, "a " * 8, "a " * 9, passage, passage]
+    texts += [f"{passage} x {passage}", f"{LONG_TEXT} {LONG_TEXT[:99]}"]
     measured = by_id(measure_texts(frame(spark, texts).coalesce(1)).drop("text", "lang", "source"))
     assert [tuple(measured[number][1:6]) for number in range(len(texts))] == list(map(plain_counts, texts))
 
 
 def test_merged_sketches_equal_the_sketch_of_everything(spark):
     values = np.random.default_rng(1).lognormal(0, 2, 4001)
-    rows = spark.createDataFrame([(index % 7, float(value)) for index, value in enumerate(values)], "part int, x double")
+    rows = spark.createDataFrame([(index % 7, float(value)) for index, value in enumerate(values)], ["part", "x"])
     merged = quantile_sketches.merge(quantile_sketches.sketch(rows, ["part"], "x"), [])
     assert sorted(merged.collect()) == sorted(quantile_sketches.sketch(rows, [], "x").collect())
     found = quantile_sketches.quantiles(merged, [], [0.05, 0.5, 0.75]).first().quantiles
