@@ -17,6 +17,8 @@ from loadwright.schema import as_schema
 
 BLOCK_CELLS = 1 << 16
 TALLY_ROWS = 1 << 20
+BATCH_BYTES = 8_000_000
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Iterable[np.ndarray | pa.Array | list]
@@ -34,6 +36,15 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
             yield batch[rows], texts
 
 
+def _bound_batches(rows: DataFrame) -> None:
+    """Give the session a batch size that suits texts, unless it has been given one.
+
+    A batch exists several times over outside the JVM's heap. At Spark's default that is hundreds of MB a task.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(typed, schema=schema)
@@ -43,6 +54,7 @@ def annotate(
     docs: DataFrame, compute: Callable[[Texts], Columns], added: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from the texts. Only the text leaves the JVM."""
+    _bound_batches(docs)
     schema = to_arrow_schema(as_schema(added))
 
     @F.arrow_udf(added)
@@ -58,6 +70,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterator[Columns]], result: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are given the result's names and types."""
+    _bound_batches(rows)
     schema = to_arrow_schema(as_schema(result))
     return rows.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in compute(batches)), result)
 
