@@ -78,7 +78,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int
 
     Rows that share that id are told apart by a hash of their text, and any one of those that still tie stays.
     """
-    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")).alias("key")
-    leaders = _with_leaders(docs.select(key, "text"), shingle_words, distance).where("key = leader")
-    rows = docs.select(key, F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(leaders.select("key"), "key", "left_semi").select("row.*")
+    key = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "digest": F.xxhash64("text")}
+    keyed = docs.select(*(part.alias(name) for name, part in key.items()), "text", F.struct("*").alias("row"))
+    led = _with_leaders(keyed.select(F.struct(*key).alias("key"), "text"), shingle_words, distance)
+    # With the key in plain columns, dropping repeats reuses the join's shuffle.
+    kept = keyed.join(led.where("key = leader").select("key.*"), list(key), "left_semi")
+    return kept.dropDuplicates(list(key)).select("row.*")

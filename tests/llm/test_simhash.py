@@ -9,6 +9,7 @@ from loadwright.llm.components import component_roots
 from loadwright.llm.pigeonring import Ring, hamming_components
 from loadwright.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from loadwright.storage.scratch import materialize
+from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, words_of
 
 
@@ -85,6 +86,10 @@ def test_one_awkward_row_of_each_group_stays(awkward):
     assert [row.doc_id for row in kept.orderBy("doc_id").collect()] == [None, 0, 3, 4, 5, 6, 7, 8, 20, 22]
 
 
+def test_the_rows_and_their_leaders_are_each_shuffled_once(awkward, large_scale):
+    assert plan_of(drop_near_duplicates(awkward)).count("Exchange hashpartitioning(unnamed") == 2
+
+
 def test_null_ids_name_no_group(awkward):
     groups = near_duplicate_groups(awkward).collect()
     assert len(groups) == awkward.count()
