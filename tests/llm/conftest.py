@@ -1,3 +1,4 @@
+import hypothesis
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,6 +6,9 @@ from loadwright.llm.jobs import tokenizer_file
 from loadwright.storage.scratch import materialize
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, prose
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True)
+hypothesis.settings.load_profile("repeatable")
+
 # Names that the operators add or use on the way.
 CLASHING = """
     kept n_words group limits row key number position lang_pred quality_score licenses fingerprint shard slot

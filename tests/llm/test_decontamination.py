@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from loadwright.llm.alignment import GAP, MATCH, MISMATCH, align
@@ -22,7 +22,6 @@ def plain_score(query, passage):
     return best
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.tuples(sequences, sequences), min_size=1, max_size=5))
 def test_alignment_equals_the_plain_recurrence(pairs):
     found = align(*([np.array(side) for side in sides] for sides in zip(*pairs)))

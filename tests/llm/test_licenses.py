@@ -19,7 +19,7 @@ regions = st.recursive(
 )
 
 
-@settings(deadline=None, database=None, max_examples=400)
+@settings(max_examples=400)
 @given(st.lists(regions, max_size=3), st.lists(regions, max_size=3), st.text("abx", max_size=5), st.text("abx"))
 def test_automata_accept_what_regular_expressions_do(before, after, head, tail):
     markup, pattern = zip(*before, ("c d", "cd"), *after)

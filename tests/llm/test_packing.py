@@ -24,7 +24,7 @@ def plain_balance(lengths, capacity, parity):
             waiting.append((negated + length, piece, skipped + length))
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.integers(1, 16), max_size=40))
 def test_the_heaps_choose_as_a_plain_search_does(lengths):
     assert balance(lengths, 16, 8) == list(plain_balance(lengths, 16, 8))

@@ -2,7 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from loadwright.llm.batches import annotate, fold_into_array, whole_groups
@@ -11,7 +11,6 @@ from loadwright.llm.texts import Texts
 some_texts = st.lists(st.text(" \n\tabcAé\x00", max_size=30).map(str.encode), max_size=8)
 
 
-@settings(deadline=None, database=None)
 @given(some_texts, st.integers(1, 40))
 def test_words_of_chunks_are_the_words_of_each_text(strings, chunk_bytes):
     joined, hashes = [], {}
@@ -24,7 +23,6 @@ def test_words_of_chunks_are_the_words_of_each_text(strings, chunk_bytes):
     assert len(set(hashes.values())) == len(hashes)
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 5)).map(sorted), st.integers(1, 4))
 def test_no_group_spans_two_batches(keys, size):
     batches = pa.table({"key": pa.array(keys, pa.int64())}).to_batches(size)

@@ -23,7 +23,7 @@ def encoders(path):
 
 
 @pytest.mark.parametrize("name, splits_words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-@settings(deadline=None, database=None, max_examples=300)
+@settings(max_examples=300)
 @given(texts=tricky_texts)
 def test_ids_are_those_of_the_tokenizer(tokenizer_path, name, splits_words, texts):
     encoder, tokenizer = encoders(Path(tokenizer_path).with_name(name))
