@@ -34,6 +34,8 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
     for batch in batches:
         for rows, texts in Texts.of(batch["text"]).chunks(chunk_bytes):
             yield batch[rows], texts
+        # Arrow would keep what it has freed, where numpy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def _bound_batches(rows: DataFrame) -> None:

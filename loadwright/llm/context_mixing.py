@@ -11,6 +11,7 @@ are exact sums over the windows. Online learners each stream one share of them,
 Scoring changes nothing in the model, so a score does not depend on which documents came before.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -20,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Batches, Columns, annotate, fold_into_array, tally
-from loadwright.llm.texts import CHUNK_TEXTS, Texts, run_bounds, scramble
+from loadwright.llm.texts import Texts, run_bounds, run_sums, scramble
 from loadwright.storage.scratch import materialize_measured
 
 ORDERS = (1, 2, 3, 4, 5)
 HISTORY = max(ORDERS)
 # A window takes the high bytes of a uint64, and the number of its text within a chunk the rest.
 TEXT_BITS = 64 - 8 * (HISTORY + 1)
+TEXT_MASK = np.uint64((1 << TEXT_BITS) - 1)
 END = b"\n"
 PRIOR_COUNT = 0.2
 CONFIDENCE_STEPS = (1, 8, 64)
@@ -38,6 +40,7 @@ MIXER_SIZE = (len(ORDERS) + 1) * GATES
 BIT_PLACES = np.arange(8, dtype=np.int32)[:, None]
 
 CHUNK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 17
 STEP_WINDOWS = 512
 BLOCK_WINDOWS = 4096
 WINDOWS_PER_LEARNER = 250_000
@@ -53,27 +56,31 @@ class ContextModel:
     parameters: np.ndarray
 
 
-def _tagged_windows(texts: Texts) -> np.ndarray:
-    """In ascending order, a window for every byte of the texts as the model reads them, with its text's number."""
-    words, bounds = texts.lower().words()
-    stream = words.join(bounds).wrap(END * HISTORY, END)
-    whole = np.ones(len(stream.data), bool)
-    whole[stream.bounds[1:, None] - np.arange(1, HISTORY + 1)] = False
-    tagged = stream.octets().astype(np.uint64)[whole]
-    tagged &= ~np.uint64((1 << TEXT_BITS) - 1)
-    tagged |= np.repeat(np.arange(len(texts), dtype=np.uint16), stream.sizes - HISTORY)
-    tagged.sort()
-    return tagged
+def _sorted_windows(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The window of every byte of the texts as the model reads them, in ascending order and a block at a time.
 
-
-def window_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    return _distinct_windows(_tagged_windows(texts))
+    A block is its distinct windows, their counts, and the text of each occurrence.
+    """
+    tagged, filled = np.empty(len(texts.data) + len(texts), np.uint64), 0
+    for rows, some in texts.chunks(BLOCK_BYTES):
+        words, bounds = some.lower().words()
+        stream = words.join(bounds).wrap(END * HISTORY, END)
+        whole = np.ones(len(stream.data), bool)
+        whole[stream.bounds[1:, None] - np.arange(1, HISTORY + 1)] = False
+        tags = np.repeat(np.arange(rows.start, rows.stop, dtype=np.uint16), stream.sizes - HISTORY)
+        tagged[filled : filled + len(tags)] = (stream.octets() & ~TEXT_MASK)[whole] | tags
+        filled += len(tags)
+    tagged[:filled].sort()
+    for block in np.array_split(tagged[:filled], filled // BLOCK_BYTES + 1):
+        windows = (block >> TEXT_BITS).view(np.int64)
+        runs = run_bounds(windows)
+        yield windows[runs[:-1]], np.diff(runs), (block & TEXT_MASK).view(np.int64)
 
 
-def _distinct_windows(tagged: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    windows = (tagged >> TEXT_BITS).view(np.int64)
+def window_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    windows, counts = np.hstack([block[:2] for block in _sorted_windows(texts)])
     runs = run_bounds(windows)
-    return windows[runs[:-1]], np.diff(runs)
+    return windows[runs[:-1]], run_sums(counts, runs)
 
 
 def _decisions(windows: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -201,11 +208,11 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(texts: Texts) -> Columns:
-        tagged = _tagged_windows(texts)
-        windows, counts = _distinct_windows(tagged)
-        costs = np.repeat(coding_costs(ContextModel(**shared.value), windows), counts)
-        text_of = np.bitwise_and(tagged, CHUNK_TEXTS - 1, out=tagged).view(np.int64)
-        bits = np.bincount(text_of, costs)
-        return -bits * log(2, 10), bits / np.bincount(text_of)
+        bits, sizes = np.zeros((2, len(texts)))
+        for windows, counts, text_of in _sorted_windows(texts):
+            costs = coding_costs(ContextModel(**shared.value), windows)
+            bits += np.bincount(text_of, np.repeat(costs, counts), len(texts))
+            sizes += np.bincount(text_of, minlength=len(texts))
+        return -bits * log(2, 10), bits / sizes
 
     return annotate(docs, score, "log10_probability double, bits_per_byte double", CHUNK_BYTES)

@@ -36,7 +36,7 @@ class UnigramModel:
 
 def _word_counts(texts: Texts) -> Columns:
     words, counts = texts.lower().words()[0].to_arrow().value_counts().flatten()
-    return pa.concat_arrays([words, pa.array([END], words.type)]), np.append(counts, len(texts))
+    return pa.concat_arrays([words.cast(pa.binary()), pa.array([END])]), np.append(counts, len(texts))
 
 
 def train_unigram_model(docs: DataFrame) -> UnigramModel:
