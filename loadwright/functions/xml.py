@@ -4,8 +4,6 @@
 of names, and it refuses very long attributes. :func:`parse_xml` prepares the text in a way that closes those gaps.
 """
 
-from functools import partial
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -30,7 +28,7 @@ NONCHARACTER = "\ufdd0"
 # The parser takes 524,288 UTF-16 units per attribute, and a character can need two.
 _LONG = 250_000
 # Text goes with the markup before it, so a piece that starts with a quote is an attribute's value.
-_PIECE = rf"""(?s)(?>{COMMENT}|{CDATA}|<\?.*?\?>|>)[^<]*+|"[^"<]*+"|'[^'<]*+'|[^"'][^"'<>]*+|."""
+_PIECE = rf'(?s)(?>{COMMENT}|{CDATA}|<\?.*?\?>|>)[^<]*+|"[^"<]*+"|\x27[^\x27<]*+\x27|[^"\x27][^"\x27<>]*+|.'
 _PROLOG = (
     r"(?s)\A\x{FEFF}?(?:<\?xml\s++version[^>]*+>)?"
     rf"(?:(?:\s++|(?>{COMMENT}))*+<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*+)?>)?"
@@ -72,13 +70,13 @@ def parse_xml(text: Column, root: str, shape: StructType) -> Column:
 
     def parse(source: Column) -> Column:
         document = _parse_wrapped(_hide_other_spellings(source["text"], {root} | _names(shape)), {root: shape})
-        return F.aggregate(source["taken"], let(document, only_root), partial(_put_back, shape))
+        return _put_back(let(document, only_root), source["taken"], shape)
 
-    return let(let(without_prolog(text), _take_out_long_values), parse)
+    return let(_take_out_long_values(without_prolog(text)), parse)
 
 
 def is_well_formed(text: Column) -> Column:
-    document = _parse_wrapped(let(without_prolog(text), _take_out_long_values)["text"], {})
+    document = _parse_wrapped(_take_out_long_values(without_prolog(text))["text"], {})
     return let(document, lambda parsed: _is_clean(parsed) & F.size(parsed["#other"]).eqNullSafe(1))
 
 
@@ -90,34 +88,27 @@ def without_prolog(text: Column) -> Column:
 def _take_out_long_values(text: Column) -> Column:
     """The ``text`` with stand-ins for the attribute values that the parser would refuse, and what was ``taken``.
 
-    A value that cannot be decoded stays, so that the document is found to be ill-formed.
+    A value that cannot be decoded stays, so that the document is found to be ill-formed. This is written in SQL
+    because building it call by call takes longer than most queries spend on parsing.
     """
-
-    def decoded(written: Column) -> Column:
-        spaced = F.regexp_replace(F.regexp_replace(written, r"\A.|.\z", ""), r"\r\n|[\t\r\n]", " ")
-        as_element = F.format_string("<a><v>%s</v></a>", F.replace(spaced, F.lit(">"), F.lit("&gt;")))
-        return F.from_xml(as_element, "v string", _OPTIONS)["v"]
-
-    def shortened(piece: Column, number: Column) -> Column:
-        def entry(value: Column) -> Column:
-            stand_in = F.format_string(f'"{NONCHARACTER}%d"', number)
-            return F.struct(F.when(value.isNull(), piece).otherwise(stand_in).alias("text"), value.alias("value"))
-
-        return let(F.when(piece.rlike(rf"""(?s)\A["'].{{{_LONG}}}"""), decoded(piece)), entry)
-
-    def joined(pieces: Column) -> Column:
-        taken = F.filter(pieces, lambda piece: piece["value"].isNotNull())
-        return F.struct(F.array_join(pieces["text"], "").alias("text"), taken.alias("taken"))
-
-    pieces = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), 0), shortened)
-    unchanged = F.struct(text.alias("text"), F.array().alias("taken"))
-    return F.when(F.octet_length(text) > _LONG, let(pieces, joined)).otherwise(unchanged)
-
-
-def _put_back(shape: StructType, parsed: Column, taken: Column) -> Column:
+    spaced = r"regexp_replace(regexp_replace(piece, r'\A.|.\z', ''), r'\r\n|[\t\r\n]', ' ')"
+    as_element = f"concat('<a><v>', replace({spaced}, '>', '&gt;'), '</v></a>')"
+    decoded = f"from_xml({as_element}, 'v string', map('ignoreSurroundingSpaces', 'false')).v"
+    pieces = rf"""transform(regexp_extract_all(text, r'{_PIECE}', 0), (piece, number) -> transform(
+        array(if(piece RLIKE r'(?s)\A["\x27].{{{_LONG}}}', {decoded}, NULL)),
+        value -> struct(if(value IS NULL, piece, concat('"{NONCHARACTER}', number, '"')) AS text, value))[0])"""
+    joined = "pieces -> struct(array_join(pieces.text, '') AS text, filter(pieces, p -> p.value IS NOT NULL) AS taken)"
+    shortened, unchanged = f"transform(array({pieces}), {joined})[0]", "struct(text, array() AS taken)"
+    either = F.expr(f"text -> if(octet_length(text) > {_LONG}, {shortened}, {unchanged})")
+    return F.call_function("transform", F.array(text), either)[0]
+
+
+def _put_back(parsed: Column, taken: Column, shape: StructType) -> Column:
     """In JSON a stand-in looks as it does in XML, and can be replaced however deep it lies."""
-    value = F.regexp_replace(F.to_json(F.array(taken["value"])), r"\A.|.\z", "")
-    return F.from_json(F.replace(F.to_json(parsed), taken["text"], value), shape, {"maxStringLen": str(2**31 - 1)})
+    mended = r"replace(to_json(parsed), one.text, regexp_replace(to_json(array(one.value)), r'\A.|.\z', ''))"
+    schema = shape.json().replace("'", r"\u0027")
+    step = f"(parsed, one) -> from_json({mended}, r'{schema}', map('maxStringLen', '{2**31 - 1}'))"
+    return F.call_function("aggregate", taken, parsed, F.expr(step))
 
 
 def escape_xml(text: Column) -> Column:
