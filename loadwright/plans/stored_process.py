@@ -10,8 +10,6 @@ from typing import Any
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -106,7 +104,8 @@ def run_queue(
     while waiting := where_given(requests.read(), request_status=Status.QUEUED).orderBy("queue_id").first():
         try:
             run_request(warehouse, requests, definitions, waiting.queue_id, connections)
-        except (LoadError, PySparkException, Py4JJavaError):
+        except Exception:
+            # The error is in the log and the request's status, unless it kept even those from being written.
             if where_given(requests.read(), queue_id=waiting.queue_id, request_status=Status.FAILED).isEmpty():
                 raise
 

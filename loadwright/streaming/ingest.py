@@ -87,7 +87,7 @@ def mirror_lists(
 def _merged_changes(rows: DataFrame) -> DataFrame:
     """One row per changed item, which has at most two in each of a bounded number of parts."""
     writes = F.flatten(F.collect_list("field_values"))
-    oldest_first = F.array_sort(writes, lambda one, other: F.sign(one["change_id"] - other["change_id"]).cast("int"))
+    oldest_first = F.sort_array(F.arrays_zip(writes["change_id"].alias("order"), writes.alias("write")))["write"]
     return (
         rows.where(F.isnotnull("is_deleted"))
         .groupBy(*ITEM)
