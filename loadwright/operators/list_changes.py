@@ -70,9 +70,9 @@ def change_outcomes(judged: DataFrame) -> DataFrame:
 def number_new_items(new: DataFrame, items: DataFrame, order_by: list[str | Column]) -> DataFrame:
     """Give new items an item_id, counting on from their list's highest stored one."""
     highest = items.groupBy("list_name").agg(F.max("item_id").alias("highest_id"))
-    based = lookup_join(new.drop("item_id"), highest, ["list_name"], "left")
-    numbered = number_rows(based, order_by, "item_id", within=["list_name"])
-    return numbered.withColumn("item_id", F.expr("item_id + zeroifnull(highest_id)")).drop("highest_id")
+    numbered = number_rows(new.drop("item_id"), order_by, "item_id", within=["list_name"])
+    based = lookup_join(numbered, highest, ["list_name"], "left")
+    return based.withColumn("item_id", F.expr("item_id + zeroifnull(highest_id)")).drop("highest_id")
 
 
 def latest_writes(changes: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ def build_session(cores: int | str | None = None, settings: dict[str, str] | Non
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             # The JVM does not compile longer methods, and the conversions of a wide table make them.
             "spark.sql.codegen.hugeMethodLimit": "8000",
+            # One load generates more classes than the default cache holds, so each run would compile them anew.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
