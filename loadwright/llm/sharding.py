@@ -82,15 +82,16 @@ def assign_shards(
     """Add row_no, shard and slot. Shards differ by at most one row, and their slots count from 0 without gaps.
 
     Rows are numbered from 0 in the order of ``order_by``, nulls first: by default by doc_id and then by a hash of
-    the text. Rows that tie get neighbouring numbers in no particular order, and so different places. Neither
-    sources nor groups of copies are kept together, and so none can overload a task or a shard. Null, empty and long
+    the text. Rows that tie get neighbouring numbers in no particular order, and so different places. Sources, copies
+    and rows that tie are not kept together, and so none can overload a task or a shard. Null, empty and long
     texts are rows like any other. Added columns replace those of the same name, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     order = F.struct(*(order_by or ["doc_id", F.xxhash64("text").alias("digest")]))
-    packed = rows.select(order.alias("key"), F.struct("*").alias("row"))
-    numbered = number_rows(packed, ["key"], "number")
+    # A range sort cannot cut within a key. The task that read a row lets it, and is the same if that task is run again.
+    packed = rows.select(order.alias("key"), F.spark_partition_id().alias("origin"), F.struct("*").alias("row"))
+    numbered = number_rows(packed, ["key", "origin"], "number")
     number = F.col("number") - 1
     placed = numbered.withColumn("position", Permutation(numbered.count(), seed).forward(number))
     kept = rows.drop("row_no", "shard", "slot").columns

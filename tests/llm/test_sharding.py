@@ -36,6 +36,13 @@ def test_shards_are_even_gapless_reproducible_and_written_in_order(spark, tmp_pa
     assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(26))
 
 
+def test_rows_that_all_tie_are_numbered_by_many_tasks(spark, large_scale):
+    repeated = spark.range(4000, numPartitions=16).selectExpr("7L AS doc_id", "'copy' AS text")
+    assigned = assign_shards(repeated, 8)
+    assert sorted(8 * row.slot + row.shard for row in assigned.collect()) == list(range(4000))
+    assert max(pq.read_table(file).num_rows for file in assigned.inputFiles()) <= 1000
+
+
 def test_awkward_rows_and_an_empty_table(awkward, empty):
     rows = assign_shards(awkward, 4).collect()
     assert sorted(4 * row.slot + row.shard for row in rows) == list(range(awkward.count()))
