@@ -10,18 +10,20 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Batches, Columns, map_batches, text_bytes, text_chunks, whole_groups
 from loadwright.llm.texts import Texts, bounds_of, ranges, run_bounds
 from loadwright.llm.tokens import shared_encoder
+from loadwright.storage.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 # The length at which causal attention costs as much as the dense layers: twelve times a model width of 1024.
 ATTENTION_PARITY = 12 * 1024
 OUTPUT_PIECES = 1024
 POOLS_PER_TASK = 64
+ROW_OVERHEAD_BYTES = 64
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "cost double, ids binary"
@@ -86,6 +88,18 @@ def _pack_pool(pool: pa.RecordBatch, pools: int, capacity: int, parity: float) -
         )
 
 
+def _deal(pieces: DataFrame, pools: int, *by: str | Column) -> DataFrame:
+    return pieces.withColumn("pool", F.pmod(F.xxhash64(*by), F.lit(pools)))
+
+
+def _weigh(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that the repeats of any one row can have."""
+    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES).alias("size")
+    alike = docs.groupBy("doc_id", size).count()
+    total, repeated = alike.selectExpr("sum(size * count)", "max(size * (count - 1))").first()
+    return total or 0, repeated or 0
+
+
 def pack_documents(
     docs: DataFrame,
     tokenizer_file: str,
@@ -102,10 +116,12 @@ def pack_documents(
     doc_id. Other columns are ignored, and an empty table has no pieces.
 
     Pieces are dealt by hash into pools of about ``pool_bytes`` of text. Every pool is thus a fair sample of the
-    corpus, and is balanced by itself with less than one sequence of padding. Sequence ids may have gaps.
+    corpus, and is balanced by itself with less than one sequence of padding. Sequence ids may have gaps. Where the
+    repeats of one row would overfill a pool, pieces are dealt by their place in the input and not by their content.
     """
     texts = docs.select("doc_id", text_bytes())
-    pools = (docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0) // pool_bytes + 1
+    total_bytes, repeated_bytes = _weigh(docs)
+    pools = total_bytes // pool_bytes + 1
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Batches) -> Iterator[Columns]:
@@ -119,7 +135,10 @@ def pack_documents(
                 yield from _pack_pool(batch[first:end], pools, capacity, attention_parity)
 
     pieces = map_batches(texts, cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
-    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+    if repeated_bytes <= pool_bytes:
+        pooled = _deal(pieces, pools, "doc_id", "start", "ids")
+    else:
+        pooled = materialize(_deal(pieces, pools, F.monotonically_increasing_id()))
     tasks = min(pools, max(pools // POOLS_PER_TASK, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     ordered = pooled.repartition(tasks, "pool").sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
     return map_batches(ordered, pack, PIECES)

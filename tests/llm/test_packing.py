@@ -54,6 +54,14 @@ def test_documents_come_back_whole_from_full_sequences(spark, tokenizer_path):
     assert sorted(again.collect()) == sorted(pieces)
 
 
+def test_the_repeats_of_one_row_fill_all_pools_evenly(spark, tokenizer_path):
+    repeated = spark.range(2000, numPartitions=2).selectExpr("bigint(NULL) AS doc_id", "repeat('a ', 18) AS text")
+    pieces = pack_documents(repeated, tokenizer_path, 1, 19 * 4, pool_bytes=21_000).collect()
+    in_pool = Counter(piece.sequence_id % 10 for piece in pieces)
+    assert len({(piece.sequence_id, piece.offset) for piece in pieces}) == len(pieces) == 2000
+    assert len(in_pool) == 10 and max(in_pool.values()) < 250
+
+
 def test_awkward_rows_and_an_empty_table(awkward, empty, tokenizer_path):
     tokenizer, missing = Tokenizer.from_file(tokenizer_path), Counter()
     for row in awkward.collect():
