@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Columns, annotate
@@ -26,6 +26,7 @@ from loadwright.llm.texts import (
     window_hashes,
     window_starts,
 )
+from loadwright.storage.scratch import materialize
 
 WORD_ORDERS = (1, 2)
 SHAPE_ORDERS = (1, 2, 3)
@@ -147,33 +148,44 @@ def _feature_lists(texts: Texts) -> Columns:
     return [pa.ListArray.from_arrays(bounds, features)]
 
 
+def _fetch_within(examples: DataFrame, draw: Column, most_features: int) -> pa.Table:
+    """The first of a bounded number of stored examples, as far as their features stay within a total."""
+    total = 0
+    for drawn, size in sorted(examples.select(draw, F.size("features")).collect()):
+        if (total := total + size) > most_features:
+            return examples.where(draw < drawn).toArrow()
+    return examples.toArrow()
+
+
 def train_quality_model(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", most_examples: int = 8000, cost: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    most_examples: int = 8000,
+    most_features: int = 1 << 24,
+    cost: float = 1.0,
 ) -> QualityModel:
     """Learn a 0/1 column of ``labels``, which names documents by doc_id.
 
     The model is fitted on a sample of at most ``most_examples`` labelled documents, chosen by a hash of the id.
-    That bound is also what allows the labels to be broadcast, so that no text is shuffled. Null ids and labels
+    That bound is also what allows the labels to be broadcast, so that no text is shuffled. Each counts whole, and
+    of long ones fewer are taken, so that they have at most ``most_features`` n-grams in all. Null ids and labels
     other than 0 and 1 are ignored, repeated rows count once, and of conflicting labels the lower counts.
     """
-    draw = [F.xxhash64("doc_id"), "doc_id"]
+    draw = F.xxhash64("doc_id")
     chosen = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
         .where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        .orderBy(*draw)
+        .orderBy(draw, "doc_id")
         .limit(most_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = (
-        annotate(labelled, _feature_lists, "features array<int>")
-        .groupBy("doc_id", "label")
-        .agg(F.min("features").alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
+    described = annotate(labelled, _feature_lists, "features array<int>")
+    stored = materialize(described.groupBy("doc_id", "label").agg(F.min("features").alias("features")))
+    sample = _fetch_within(stored, draw, most_features).sort_by("doc_id")
     lists = sample["features"].combine_chunks()
     features = lists.values.to_numpy()
     examples = [features[start:end] for start, end in pairwise(lists.offsets.to_pylist() if len(lists) else [])]

@@ -29,6 +29,15 @@ def test_held_out_junk_is_told_from_prose_by_a_bounded_sample(spark):
     assert all((scored[number].quality_score >= 0.7) == (number % 4 > 0) for number in range(400, 600))
 
 
+def test_fewer_long_documents_are_fetched_and_each_whole(spark, monkeypatch):
+    monkeypatch.setattr("loadwright.llm.quality_classifier.fit_classifier", lambda examples, *_: examples)
+    docs = frame(spark, [prose(number, 1000) for number in range(30)]).coalesce(2)
+    labels = spark.createDataFrame([(number, number % 2) for number in range(30)], LABELS)
+    every, some = train_quality_model(docs, labels), train_quality_model(docs, labels, most_features=15_000)
+    assert len(every) == 30 and 13_000 < sum(map(len, some)) <= 15_000
+    assert set(map(bytes, some)) < set(map(bytes, every))
+
+
 def test_ratios_compare_smoothed_shares():
     ratios = log_count_ratios([np.array([0, 1]), np.array([0]), np.array([1, 2])], np.array([True, True, False]))
     assert ratios[:4] == pytest.approx([*np.log(np.array([3, 2, 1]) / 6 / (np.array([1, 2, 2]) / 5)), 0])
