@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.alignment import GAP, MATCH, align
@@ -33,6 +33,8 @@ class Matching:
     :param seed_words: the length of the n-grams. An item with fewer words matches nothing.
     :param rare_share: an n-gram is rare if it has no more contexts than this share of the documents, plus ten.
     :param sure_words: of the n-grams in any this many words of an item, the rarest is a seed even if it is common.
+    :param stock_items: an n-gram that more items share is stock wording, such as an instruction before every
+        question. It is no seed of an item that has too little such wording to be a copy by that alone.
     """
 
     least_score: float = 0.5
@@ -41,6 +43,11 @@ class Matching:
     seed_words: int = 3
     rare_share: float = 1e-4
     sure_words: int = 6
+    stock_items: int = 10
+
+    def needed_words(self, size: Column) -> Column:
+        """A copy of a segment of this many words needs the score of so many matching ones."""
+        return F.greatest(self.least_score * size, F.least(size, F.lit(self.least_words)))
 
     def longest_copy(self) -> int:
         """No alignment that reaches the least score spans more words of a document."""
@@ -101,15 +108,25 @@ def _context_counts(docs: DataFrame, length: int, find: Callable) -> DataFrame:
 
 
 def _seeds(docs: DataFrame, segments: DataFrame, grams_total: int, matching: Matching) -> tuple[DataFrame, int]:
-    """Stored (gram, segment) and their number. An n-gram that many items share counts as common, too."""
+    """Stored (gram, segment) and their number. An n-gram that many items share counts as common, too.
+
+    As a seed, stock wording would pair every passage that has it with every item that has it.
+    """
     grams = segments.select("segment", F.posexplode("grams").alias("place", "gram"))
     in_corpus = _context_counts(docs, matching.seed_words, bloom_filter(grams.select("gram"), grams_total))
-    uses = in_corpus.union(grams.groupBy("gram").count()).groupBy("gram").agg(F.sum("count").alias("uses"))
-    along, span = Window.partitionBy("segment").orderBy("place"), matching.sure_words - matching.seed_words
+    uses = (
+        in_corpus.unionByName(grams.selectExpr("gram", "1L AS count", "segment"), allowMissingColumns=True)
+        .groupBy("gram")
+        .agg(F.sum("count").alias("uses"), (F.count("segment") > matching.stock_items).alias("is_stock"))
+    )
+    segment = Window.partitionBy("segment")
+    size, stock_words = (n.over(segment) + matching.seed_words - 1 for n in (F.count("*"), F.count_if("is_stock")))
+    along, span = segment.orderBy("place"), matching.sure_words - matching.seed_words
     ahead, behind = along.rowsBetween(0, span), along.rowsBetween(-span, 0)
     whole_stretch = (F.count("*").over(ahead) > span) | (F.col("place") == 0)
     rated = (
         lookup_join(grams, materialize(uses), ["gram"])
+        .withColumn("uses", F.when(~F.col("is_stock") | (stock_words >= matching.needed_words(size)), F.col("uses")))
         .withColumn("rarest_ahead", F.when(whole_stretch, F.min("uses").over(ahead)))
         .withColumn("needed", F.col("uses") == F.max("rarest_ahead").over(behind))
     )
@@ -172,11 +189,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     held = passages.select("passage", F.explode("grams").alias("gram"))
     pairs = lookup_join(held, seeds, ["gram"], spread_by=["passage"]).select("passage", "segment").distinct()
     candidates = lookup_join(pairs, segments.drop("grams"), ["segment"], spread_by=["passage"])
-    needed_words = F.greatest(matching.least_score * F.col("size"), F.least("size", F.lit(matching.least_words)))
     copy = F.struct((F.col("points") / (MATCH * F.col("size"))).alias("score"), "first_word", "last_word")
     return (
         _alignments(candidates.join(passages, "passage"))
-        .where(F.col("points") >= MATCH * needed_words)
+        .where(F.col("points") >= MATCH * matching.needed_words(F.col("size")))
         .groupBy("doc_id", "item_id")
         .agg(F.min_by(copy, F.struct(-copy["score"], "first_word", "last_word")).alias("best"))
         .select("doc_id", "item_id", "best.*")

@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from loadwright.llm import decontamination
 from loadwright.llm.alignment import GAP, MATCH, MISMATCH, align
 from loadwright.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import LONG_TEXT, frame, prose, words_of
@@ -63,6 +64,26 @@ def test_common_phrases_are_harmless_and_much_copied_items_are_still_found(spark
     assert sorted(found) == [(number, "leak") for number in range(300) if number % 3]
 
 
+def test_wording_that_all_items_share_pairs_no_passage_with_them(spark, monkeypatch):
+    aligned, alignments = [], decontamination._alignments
+    monkeypatch.setattr(decontamination, "_alignments", lambda pairs: aligned.append(pairs) or alignments(pairs))
+    opening = "read the passage and choose the best answer"
+    items = [(number, f"{opening} {prose(f'item {number}', 20)}") for number in range(40)]
+    middles = [items[3][1], " ".join(items[5][1].split()[:14]), *[opening] * 50]
+    docs = frame(spark, [f"{prose(number, 9, 'south')} {middle}" for number, middle in enumerate(middles)])
+    found = find_contamination(docs.coalesce(2), spark.createDataFrame(items, ITEMS).coalesce(1))
+    assert sorted(row[:3] for row in found.collect()) == [(0, 3, 1.0), (1, 5, 0.5)]
+    assert aligned[0].count() < 10
+
+
+def test_items_that_are_nearly_all_stock_wording_are_still_found(spark):
+    story = prose("story", 30).split()
+    items = [(number, f"{' '.join(story)} {number}") for number in range(12)]
+    edited = " ".join("other" if place % 8 == 7 else word for place, word in enumerate(story))
+    found = find_contamination(frame(spark, [edited]).coalesce(1), spark.createDataFrame(items, ITEMS).coalesce(1))
+    assert sorted(row.item_id for row in found.collect()) == list(range(12))
+
+
 def test_awkward_rows_and_items(spark, awkward):
     partly_leaked = f"{prose('unseen', 128)} {' '.join(LONG_TEXT.split()[-64:])}"
     items = [(1, None), (2, ""), (3, "one"), (4, partly_leaked), (None, prose(21, 30)), *[(5, prose(22, 30))] * 2]
