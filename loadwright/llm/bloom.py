@@ -1,9 +1,10 @@
-"""A Bloom filter of bounded size, by which a scan drops what cannot match before anything is shuffled."""
+"""Bloom filters of bounded size, by which a scan sets aside what cannot match before anything is shuffled."""
 
 from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Batches, fold_into_array
 from loadwright.llm.texts import scramble
@@ -11,6 +12,10 @@ from loadwright.llm.texts import scramble
 PROBES = 4
 BYTES_PER_KEY = 16
 MOST_BYTES = 64 << 20
+# A filter that is kept as a table has at most this many rows of 64 bits.
+MOST_BLOCKS = 1 << 21
+# With more keys than this in each block, it would let over a third of all others through.
+MOST_KEYS_PER_BLOCK = 24
 
 
 def _cells(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -43,3 +48,24 @@ def bloom_filter(hashes: DataFrame, count: int) -> Callable[[np.ndarray], np.nda
         return places
 
     return find
+
+
+def settle_listed(
+    rows: DataFrame, listed: DataFrame, keys: list[str], settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``settle(rows)``, for a step that shuffles and that only removes rows whose keys a stored table lists.
+
+    Rows that a broadcast filter of those keys clears go around the shuffle. That takes a second scan, and so is
+    left out if the filter would be too full to clear most rows. The keys must have the same types on both sides.
+    """
+    if listed.count() > MOST_KEYS_PER_BLOCK * MOST_BLOCKS:
+        return settle(rows)
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {58 - 6 * probe}) & 63))" for probe in range(PROBES))
+
+    def placed(side: DataFrame) -> DataFrame:
+        hashed = side.withColumn("_hash", F.xxhash64(*keys))
+        return hashed.withColumns({"_block": F.pmod("_hash", F.lit(MOST_BLOCKS)), "_mask": F.expr(mask)})
+
+    blocks = placed(listed).groupBy("_block").agg(F.bit_or("_mask").alias("_bits"))
+    probed, suspect = placed(rows).join(F.broadcast(blocks), "_block", "left"), F.expr("_bits & _mask <=> _mask")
+    return probed.where(~suspect).select(rows.columns).unionByName(settle(probed.where(suspect).select(rows.columns)))

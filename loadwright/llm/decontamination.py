@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.alignment import GAP, MATCH, align
 from loadwright.llm.batches import Batches, Columns, map_batches, text_bytes, text_chunks
-from loadwright.llm.bloom import bloom_filter
+from loadwright.llm.bloom import bloom_filter, settle_listed
 from loadwright.llm.texts import LETTER_OR_DIGIT, Texts, run_bounds, scramble, window_hashes, window_starts
 from loadwright.operators.joins import lookup_join
+from loadwright.sizing import fits_broadcast
 from loadwright.storage.scratch import materialize, materialize_measured
 
 ALIGNED_AT_ONCE = 128
@@ -200,7 +201,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows, with all their columns, whose doc_id :func:`find_contamination` does not report."""
+    """The rows, with all their columns, whose doc_id :func:`find_contamination` does not report.
+
+    Where the reported ids are too many to broadcast, only the rows that may have one of them are shuffled.
+    """
     key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key")
     leaked = materialize(find_contamination(docs, items, matching).select(key).distinct())
-    return docs.select(key, F.struct("*").alias("row")).join(leaked, "key", "left_anti").select("row.*")
+    keyed = docs.select(key, F.struct("*").alias("row"))
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return rows.join(leaked, "key", "left_anti")
+
+    return (settle(keyed) if fits_broadcast(leaked) else settle_listed(keyed, leaked, ["key"], settle)).select("row.*")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loadwright.llm.batches import Columns, annotate
+from loadwright.llm.bloom import settle_listed
 from loadwright.llm.components import with_roots
 from loadwright.llm.pigeonring import BITS, Ring, hamming_components
 from loadwright.llm.texts import Texts, bounds_of, owners, ranges
@@ -49,7 +50,7 @@ def add_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
 
 def _with_leaders(keyed: DataFrame, shingle_words: int, distance: int) -> DataFrame:
-    """From (key, text) to (key, fingerprint, leader), where the leader is the smallest key of the row's group.
+    """From (key, text) to (key, fingerprint, leader, has_copies). The leader is the smallest key of the row's group.
 
     Equal fingerprints are searched as one, so exact copies cost nothing however many there are.
     """
@@ -59,7 +60,7 @@ def _with_leaders(keyed: DataFrame, shingle_words: int, distance: int) -> DataFr
     rooted = materialize(with_roots(printed, roots, "fingerprint", "root"))
     groups = rooted.groupBy("root").agg(F.min("key").alias("leader"), F.count("*").alias("size"))
     led = lookup_join(rooted, materialize(groups.where("size > 1")), ["root"], "left", ["key"])
-    return led.select("key", "fingerprint", F.coalesce("leader", "key").alias("leader"))
+    return led.selectExpr("key", "fingerprint", "coalesce(leader, key) AS leader", "size IS NOT NULL AS has_copies")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
@@ -70,17 +71,24 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, distance: int
     group; a group of such rows alone has a null component_id. Other columns are ignored. An empty table stays empty.
     """
     keyed = docs.select(F.col("doc_id").alias("key"), "text")
-    return _with_leaders(keyed, shingle_words, distance).toDF("doc_id", "fingerprint", "component_id")
+    led = _with_leaders(keyed, shingle_words, distance)
+    return led.selectExpr("key AS doc_id", "fingerprint", "leader AS component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest doc_id, null ids coming last.
 
     Rows that share that id are told apart by a hash of their text, and any one of those that still tie stays.
+    While the rows that go are few enough to be told by a filter, hardly any others are shuffled.
     """
     key = {"unnamed": F.isnull("doc_id"), "id": F.zeroifnull("doc_id"), "digest": F.xxhash64("text")}
     keyed = docs.select(*(part.alias(name) for name, part in key.items()), "text", F.struct("*").alias("row"))
     led = _with_leaders(keyed.select(F.struct(*key).alias("key"), "text"), shingle_words, distance)
-    # With the key in plain columns, dropping repeats reuses the join's shuffle.
-    kept = keyed.join(led.where("key = leader").select("key.*"), list(key), "left_semi")
-    return kept.dropDuplicates(list(key)).select("row.*")
+    copies = led.where("has_copies").groupBy("key", F.expr("key <> leader AS goes")).count()
+    surplus = materialize(copies.where("goes OR count > 1").select("key.*", "goes"))
+
+    def settle(rows: DataFrame) -> DataFrame:
+        # Repeats shrink before they are shuffled, and with the key in plain columns the join reuses that shuffle.
+        return rows.dropDuplicates(list(key)).join(surplus.where("goes"), list(key), "left_anti")
+
+    return settle_listed(keyed, surplus, ["unnamed", "id"], settle).select("row.*")

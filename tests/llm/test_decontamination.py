@@ -84,7 +84,9 @@ def test_items_that_are_nearly_all_stock_wording_are_still_found(spark):
     assert sorted(row.item_id for row in found.collect()) == list(range(12))
 
 
-def test_awkward_rows_and_items(spark, awkward):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_awkward_rows_and_items(spark, awkward, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     partly_leaked = f"{prose('unseen', 128)} {' '.join(LONG_TEXT.split()[-64:])}"
     items = [(1, None), (2, ""), (3, "one"), (4, partly_leaked), (None, prose(21, 30)), *[(5, prose(22, 30))] * 2]
     kept = drop_contaminated(awkward, spark.createDataFrame(items, ITEMS))
