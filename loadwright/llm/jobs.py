@@ -73,9 +73,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's bare mentions of licences (the base), all of its labels, and its best confidence."""
+    """Every document's mentions of licences in whole words (the base), all of its labels, and its best confidence."""
     found = F.col("licenses")
-    mentions = F.filter(found, lambda match: match["confidence"] == MENTION)
+    mentions = F.filter(found, lambda match: (match["confidence"] == MENTION) & match["as_written"])
 
     def labels(matches: Column) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(matches["label"])), ",")

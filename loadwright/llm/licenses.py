@@ -10,19 +10,26 @@ from pyspark.sql import DataFrame
 
 from loadwright.llm.batches import Columns, annotate
 from loadwright.llm.license_templates import TEMPLATES, Template
-from loadwright.llm.texts import LETTER_OR_DIGIT, Texts
-from loadwright.llm.token_automata import compile_markup
+from loadwright.llm.texts import LETTER_OR_DIGIT, Texts, owners
+from loadwright.llm.token_automata import blank_marks, compile_markup
 
-FINDINGS = "n_words bigint, licenses array<struct<first_word:bigint,last_word:bigint,label:string,confidence:double>>"
+MATCH = "struct<first_word:bigint,last_word:bigint,label:string,confidence:double,as_written:boolean>"
+FINDINGS = f"n_words bigint, licenses array<{MATCH}>"
+
+
+def _size(strings: Texts, first: int, last: int) -> int:
+    return int(strings.bounds[last + 1] - strings.bounds[first])
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """Add n_words, and licenses: every match of every template, overlapping ones too, in the order of the text.
 
-    Words are runs of letters and digits and count from 0. One vectorised pass finds the templates' anchors, and the
-    automata run only there, so a long text is searched whole at little cost. A null or empty text has no words and
-    no matches. Every row is scanned by itself, whatever its id. Added columns replace those of the same name, and an
-    empty table stays empty.
+    Words are runs of ASCII letters, digits and characters beyond ASCII, and count from 0. Templates are matched to
+    the parts into which curly quotes, dashes and no-break spaces cut them; as_written says that a match has none.
+
+    One vectorised pass finds the templates' anchors, and the automata run only there, so a long text is searched
+    whole at little cost. A null or empty text has no words and no matches. Every row is scanned by itself, whatever
+    its id. Added columns replace those of the same name, and an empty table stays empty.
     """
     vocabulary, anchored = {}, defaultdict(list)
     for template in templates:
@@ -32,16 +39,20 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     anchor_codes = [first * (other_word + 1) + second for first, second in anchored]
 
     def scan(texts: Texts) -> Columns:
-        words, bounds = texts.lower().words(LETTER_OR_DIGIT)
-        known = pc.index_in(words.to_arrow(), pa.array(list(vocabulary), pa.large_binary()))
+        words, word_bounds = texts.lower().words(LETTER_OR_DIGIT)
+        parts, part_bounds = Texts(np.frombuffer(blank_marks(words.data.tobytes()), np.uint8), words.bounds).words()
+        word_of, bounds = owners(part_bounds), part_bounds[word_bounds]
+        known = pc.index_in(parts.to_arrow(), pa.array(list(vocabulary), pa.large_binary()))
         codes = known.fill_null(other_word).to_numpy().astype(np.int64)
         hits = np.flatnonzero(np.isin(codes[:-1] * (other_word + 1) + codes[1:], anchor_codes))
         found = [set() for _ in range(len(texts))]
         for hit, row in zip(hits, np.searchsorted(bounds, hits, "right") - 1):
-            own_words = memoryview(codes[bounds[row] : bounds[row + 1]])
+            own_parts = memoryview(codes[bounds[row] : bounds[row + 1]])
             for automaton, label, confidence in anchored[codes[hit], codes[hit + 1]]:
-                if span := automaton.span(own_words, int(hit - bounds[row])):
-                    found[row].add((*span, label, confidence))
-        return np.diff(bounds), list(map(sorted, found))
+                if span := automaton.span(own_parts, int(hit - bounds[row])):
+                    ends = bounds[row] + span
+                    as_written = _size(parts, *ends) == _size(words, *word_of[ends])
+                    found[row].add((*(word_of[ends] - word_bounds[row]), label, confidence, as_written))
+        return np.diff(word_bounds), list(map(sorted, found))
 
     return annotate(docs, scan, FINDINGS)

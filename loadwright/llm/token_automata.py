@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+# In UTF-8: the signs of Latin-1, such as the no-break space, and the block of curly quotes, dashes and bullets.
+TYPOGRAPHIC_MARK = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
 TAG = re.compile(r"<<(.*?)>>", re.DOTALL)
 REPLACEABLE = re.compile(r'var;name="[^"]*";words=(\d+)-(\d+)')
 ANY_WORD = -1
@@ -76,6 +78,11 @@ class Automaton:
         return None if before is None else (at - before, at + after - 1)
 
 
+def blank_marks(text: bytes) -> bytes:
+    """With a space for each byte of a typographic mark, so that all other bytes keep their places."""
+    return TYPOGRAPHIC_MARK.sub(lambda mark: b" " * len(mark[0]), text)
+
+
 def _anchors(words: list[bytes | None], skips: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Pairs of mandatory words as (length, position). Longer words are rarer, and so better to search for."""
     optional = {step for source, target in skips for step in range(source, target)}
@@ -89,7 +96,7 @@ def compile_markup(markup: str, vocabulary: dict[bytes, int]) -> Automaton:
     words, skips, opened = [], [], []
     for index, part in enumerate(TAG.split(markup)):
         if index % 2 == 0:
-            words += WORD.findall(part.encode().lower())
+            words += WORD.findall(blank_marks(part.encode().lower()))
         elif part == "beginOptional":
             opened.append(len(words))
         elif part == "endOptional" and opened:

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from loadwright.llm.jobs import license_findings
 from loadwright.llm.license_templates import BSD_CONDITIONS, MIT_TERMS, TEMPLATES, TERMS, optional, replaceable
 from loadwright.llm.licenses import scan_licenses
 from loadwright.llm.token_automata import compile_markup
@@ -45,7 +46,7 @@ def test_every_template_finds_its_own_wording(spark):
     texts = [f"Some words. {filled(template.markup).upper()}\nMore words." for template in TEMPLATES]
     found = by_id(scan_licenses(frame(spark, texts)))
     for number, template in enumerate(TEMPLATES):
-        assert (2, found[number].n_words - 3, template.label, template.confidence) in found[number].licenses
+        assert (2, found[number].n_words - 3, template.label, template.confidence, True) in found[number].licenses
 
 
 def test_mandatory_wording_must_match_exactly(spark):
@@ -69,6 +70,23 @@ def test_mandatory_wording_must_match_exactly(spark):
     assert [(match.first_word, match.confidence) for match in found[len(cases) - 1].licenses] == [(200_000, TERMS)]
 
 
+def test_typographic_marks_part_words_as_plain_ones_do(spark):
+    typeset = re.sub('"(.*?)"', r"“\1”", filled(MIT_TERMS)).replace("free of", "free\N{NO-BREAK SPACE}of")
+    texts = [f"© — {typeset}", "Licensed under CC BY–NC 4.0", "MIT Licenseé", "“”"]
+    found = by_id(scan_licenses(frame(spark, texts).coalesce(1)))
+    assert found[0].licenses == [(2, found[0].n_words - 1, "mit", TERMS, False)]
+    assert [match[:3] for match in found[1].licenses] == [(1, 5, "cc-by-nc-4.0")]
+    assert found[2].licenses == found[3].licenses == []
+    assert compile_markup("the “Work”—as is", {}) == compile_markup('the "Work" - as is', {})
+
+
+def test_only_mentions_in_whole_words_count_as_the_base(spark, tmp_path):
+    texts = ['the "MIT License"', "the “MIT License”", "the MIT — License", "“see MIT License here”"]
+    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = license_findings(spark, str(tmp_path)).orderBy("doc_id").select("n_words", "n_base", "labels")
+    assert found.collect() == [(3, 1, "mit"), (3, 0, "mit"), (4, 0, "mit"), (4, 1, "mit")]
+
+
 def test_awkward_rows_and_an_empty_table(awkward, empty):
     found = scan_licenses(awkward).select("licenses", "label").collect()
     assert [tuple(row) for row in found] == [([], "mine")] * awkward.count()
