@@ -56,7 +56,7 @@ class Matching:
 
 
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    words, bounds = texts.fold_case().words(LETTER_OR_DIGIT)
+    words, bounds = texts.fold_typography().fold_case().words(LETTER_OR_DIGIT)
     return words.hashes() >> 1, bounds
 
 
@@ -180,9 +180,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     """One row per document and test item (item_id, text) that it holds: doc_id, item_id, score, first_word, last_word.
 
     The score is that of the best copy, from 0 to 1 for an exact one; of equal copies the first counts. Words are
-    runs of letters and digits in any case, and count from 0. Null and empty texts and empty tables match nothing, on
-    either side, and long texts are searched whole. Rows that share an id, null included, count as one document or
-    item. Other columns are ignored.
+    runs of letters and digits in any case and typography, or single Chinese or Japanese characters, and count from 0.
+    Null and empty texts and empty tables match nothing, on either side, and long texts are searched whole. Rows that
+    share an id, null included, count as one document or item. Other columns are ignored.
     """
     segments, grams_total = _segments(items, matching)
     seeds, seed_count = _seeds(docs, segments, grams_total, matching)
@@ -201,13 +201,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows, with all their columns, whose doc_id :func:`find_contamination` does not report.
+    """The rows, with all their columns, in whose own text :func:`find_contamination` finds nothing.
 
-    Where the reported ids are too many to broadcast, only the rows that may have one of them are shuffled.
+    Rows are told apart by a hash of id and text, so a clean one stays although a leak has the same id or both have
+    none. Where the leaks are too many to broadcast, only the rows that may be among them are shuffled.
     """
-    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("key")
-    leaked = materialize(find_contamination(docs, items, matching).select(key).distinct())
-    keyed = docs.select(key, F.struct("*").alias("row"))
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), "text", F.struct("*").alias("row"))
+    found = find_contamination(keyed.selectExpr("key AS doc_id", "text"), items, matching)
+    leaked = materialize(found.selectExpr("doc_id AS key").distinct())
+    keyed = keyed.drop("text")
 
     def settle(rows: DataFrame) -> DataFrame:
         return rows.join(leaked, "key", "left_anti")

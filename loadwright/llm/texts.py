@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,9 @@ DIGIT = byte_set(b"0123456789")
 LETTER = UPPER_CASE | byte_set(range(ord("a"), ord("z") + 1)) | byte_set(range(0x80, 0x100))
 LETTER_OR_DIGIT = LETTER | DIGIT
 STARTS_CHARACTER = ~byte_set(range(0x80, 0xC0))
+INVISIBLE = r"\p{Cf}"
+SIGN_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
+UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -122,6 +126,17 @@ class Texts:
         """With the letters of all alphabets in lower case."""
         return Texts.of(pc.utf8_lower(self.to_arrow().view(pa.large_string())))
 
+    def fold_typography(self) -> Self:
+        """In Unicode's form NFKC, without invisible characters, and with a space for every sign beyond ASCII.
+
+        Chinese and Japanese have no spaces between words, so each of their characters is made a word.
+        """
+        decoded = self.to_arrow().view(pa.large_string()).to_pylist()
+        strings = pa.array([normalize("NFKC", text) for text in decoded], pa.large_string())
+        for pattern, replacement in ((INVISIBLE, ""), (SIGN_BEYOND_ASCII, " "), (UNSPACED_LETTER, r" \0 ")):
+            strings = pc.replace_substring_regex(strings, pattern, replacement)
+        return Texts.of(strings)
+
     def wrap(self, before: bytes, after: bytes) -> Self:
         """With the same bytes put around every string."""
         before, after, between = (pa.scalar(part, pa.large_binary()) for part in (before, after, b""))

@@ -1,3 +1,6 @@
+from collections import Counter
+from unicodedata import normalize
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -6,7 +9,7 @@ from hypothesis import strategies as st
 from loadwright.llm import decontamination
 from loadwright.llm.alignment import GAP, MATCH, MISMATCH, align
 from loadwright.llm.decontamination import drop_contaminated, find_contamination
-from tests.llm.corpus import LONG_TEXT, frame, prose, words_of
+from tests.llm.corpus import DOCUMENTS, LONG_TEXT, frame, prose, words_of
 
 ITEMS = "item_id bigint, text string"
 sequences = st.lists(st.integers(0, 3), min_size=1, max_size=12)
@@ -84,6 +87,35 @@ def test_items_that_are_nearly_all_stock_wording_are_still_found(spark):
     assert sorted(row.item_id for row in found.collect()) == list(range(12))
 
 
+def test_typography_hides_no_copy(spark):
+    item = f"the clerk's first office - {prose('typeset', 20)}"
+    copies = [
+        item.replace(" ", "\N{NO-BREAK SPACE}"),
+        " ".join(f"“{word}”" for word in item.split()).replace("'", "’").replace("-", "—"),
+        item.replace("a", "a\N{SOFT HYPHEN}").replace("o", "o\N{ZERO WIDTH SPACE}"),
+        item.replace("fi", "\N{LATIN SMALL LIGATURE FI}").replace("k", "\N{FULLWIDTH LATIN CAPITAL LETTER K}"),
+        normalize("NFD", item),
+    ]
+    docs = frame(spark, [*copies, prose("clean").replace(" ", "\N{NO-BREAK SPACE}")]).coalesce(1)
+    found = find_contamination(docs, spark.createDataFrame([(1, item)], ITEMS).coalesce(1))
+    assert sorted(row[:3] for row in found.collect()) == [(number, 1, 1.0) for number in range(len(copies))]
+
+
+def test_copies_are_found_in_scripts_without_spaces(spark):
+    item = "一列火车每小时行驶八十公里，三小时后它离起点有多远？"
+    texts = [f"今天的题目是{item}请回答", item.replace("八十", "九十").replace("，", ""), "今天的火车很慢，我们等了三小时。"]
+    found = find_contamination(frame(spark, texts).coalesce(1), spark.createDataFrame([(1, item)], ITEMS).coalesce(1))
+    assert sorted(map(tuple, found.collect())) == [(0, 1, 1.0, 6, 29), (1, 1, 45 / 48, 0, 23)]
+
+
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_clean_row_stays_although_a_leak_has_its_id(spark, doc_id):
+    leaked, clean = prose("leak", 30), prose("clean", 30)
+    docs = spark.createDataFrame([(doc_id, text, "north", "web") for text in (leaked, clean, leaked)], DOCUMENTS)
+    kept = drop_contaminated(docs.coalesce(1), spark.createDataFrame([(1, leaked)], ITEMS).coalesce(1))
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(doc_id, clean)]
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_awkward_rows_and_items(spark, awkward, settings, broadcast_limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
@@ -91,7 +123,7 @@ def test_awkward_rows_and_items(spark, awkward, settings, broadcast_limit):
     items = [(1, None), (2, ""), (3, "one"), (4, partly_leaked), (None, prose(21, 30)), *[(5, prose(22, 30))] * 2]
     kept = drop_contaminated(awkward, spark.createDataFrame(items, ITEMS))
     assert kept.columns == awkward.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [*range(8), 20]
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([*range(8), 20, None])
 
 
 @pytest.mark.parametrize("items", [[], [(1, prose(1))]])
