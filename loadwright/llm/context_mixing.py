@@ -1,6 +1,6 @@
 """A byte-level language model by logistic context mixing (Mahoney, "Adaptive Weighing of Context Models", 2005).
 
-Each bit of a text is predicted from counters in a hash table, once for each of several context lengths. A mixer
+Each bit of a text is predicted from its context's own counters, once for each of several context lengths. A mixer
 adds up the predictions' log odds with weights that a gate selects, by the bit's place and by how well the longest
 contexts are known. An adaptive probability map then refines the result. Mixer and map learn online: they predict
 a few bits, see them, and take a step.
@@ -9,22 +9,31 @@ A compressor does all this in one sequential pass. To spread it over a cluster,
 distinct windows (a byte with those before it), which is everything that the model can see of a corpus. The counters
 are exact sums over the windows. Online learners each stream one share of them, and their results are averaged.
 Scoring changes nothing in the model, so a score does not depend on which documents came before.
+
+The window counts stay in a table of any size. Windows whose last three bytes of context agree meet in one task, which
+so has all that counts towards their long contexts. The alphabet bounds the short contexts, and those are broadcast.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.batches import Batches, Columns, annotate, fold_into_array, tally
-from loadwright.llm.texts import Texts, run_bounds, run_sums, scramble
-from loadwright.storage.scratch import materialize_measured
+from loadwright.llm.batches import Batches, Columns, map_batches, tally, text_bytes, text_chunks, whole_groups
+from loadwright.llm.texts import Texts, bounds_of, run_bounds, run_sums, scramble
+from loadwright.llm.unigrams import most_frequent
+from loadwright.operators.joins import lookup_join
+from loadwright.schema import distinct_names
+from loadwright.storage.scratch import materialize, materialize_measured
 
-ORDERS = (1, 2, 3, 4, 5)
+SHORT_ORDERS = (1, 2)
+LONG_ORDERS = (3, 4, 5)
+ORDERS = SHORT_ORDERS + LONG_ORDERS
 HISTORY = max(ORDERS)
 # A window takes the high bytes of a uint64, and the number of its text within a chunk the rest.
 TEXT_BITS = 64 - 8 * (HISTORY + 1)
@@ -44,15 +53,48 @@ BLOCK_BYTES = 1 << 17
 STEP_WINDOWS = 512
 BLOCK_WINDOWS = 4096
 WINDOWS_PER_LEARNER = 250_000
-WINDOWS_PER_COUNTING_TASK = 1_000_000
+
+
+def _grams(windows: np.ndarray, orders: tuple[int, ...]) -> np.ndarray:
+    """For one order after another, each window's last byte behind that much context and the order itself."""
+    return np.concatenate([windows & ((1 << 8 * (order + 1)) - 1) | order << 56 for order in orders])
+
+
+@dataclass(frozen=True)
+class Counters:
+    """Distinct n-grams in ascending order, and the sum of the counts before each.
+
+    The n-grams that share a context and the first bits of a byte are neighbours, so a counter is a difference of sums.
+    """
+
+    orders: tuple[int, ...]
+    grams: np.ndarray
+    sums: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch, orders: tuple[int, ...]) -> Self:
+        """From rows of (window, count)."""
+        grams = _grams(rows["window"].to_numpy(), orders)
+        ascending = np.argsort(grams)
+        runs = run_bounds(grams[ascending])
+        sums = bounds_of(np.tile(rows["count"].to_numpy(), len(orders))[ascending])
+        return cls(orders, grams[ascending[runs[:-1]]], sums[runs])
+
+    def seen(self, windows: np.ndarray) -> np.ndarray:
+        """By (bit value, order, bit place, window): how often the value followed the same context and bits."""
+        grams, places = np.unique(_grams(windows, self.orders), return_inverse=True)
+        starts = grams >> (8 - BIT_PLACES) << (8 - BIT_PLACES)
+        edges = np.stack([starts + halves * (128 >> BIT_PLACES) for halves in range(3)])
+        seen = np.diff(self.sums[np.searchsorted(self.grams, edges)], axis=0).astype(np.float32)
+        return seen.take(places.reshape(len(self.orders), -1), axis=2).swapaxes(1, 2)
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """What each slot of the hash table predicts and how surely, and the mixer's weights followed by the map."""
+    """A stored table of (window, count), the short contexts' counters, and the mixer's weights followed by the map."""
 
-    log_odds: np.ndarray
-    confidence: np.ndarray
+    counts: DataFrame
+    short: Counters
     parameters: np.ndarray
 
 
@@ -83,19 +125,25 @@ def window_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return windows[runs[:-1]], run_sums(counts, runs)
 
 
-def _decisions(windows: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By (bit place, window): the bit, the byte's bits before it behind a leading 1, and for each order its slot."""
+def _decisions(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By (bit place, window): the bit, and the byte's bits before it behind a leading 1."""
     marked = (windows & 0xFF | 0x100).astype(np.int32)
-    prefixes = marked >> (8 - BIT_PLACES)
-    contexts = np.stack([windows >> 8 & ((1 << 8 * order) - 1) | order << 56 for order in ORDERS])
-    homes = (scramble(contexts.view(np.uint64)) >> 32).view(np.int64)
-    return marked >> (7 - BIT_PLACES) & 1, prefixes, (homes[:, None] + prefixes) & (table_size - 1)
+    return (marked >> (7 - BIT_PLACES) & 1).astype(np.float32), marked >> (8 - BIT_PLACES)
+
+
+def _by_context(counts: DataFrame) -> DataFrame:
+    """Rows that have a long context in common become neighbours. A group has at most 256 ** 3 distinct windows."""
+    context = F.shiftright("window", 8).bitwiseAND((1 << 8 * min(LONG_ORDERS)) - 1)
+    return counts.withColumn("context", context).repartition("context").sortWithinPartitions("context")
 
 
-def add_counts(table: np.ndarray, windows: np.ndarray, counts: np.ndarray) -> None:
-    """Add the windows' bits to a table of (zeros, ones) per slot."""
-    bits, _, slots = _decisions(windows, len(table))
-    np.add.at(table.reshape(-1), (2 * slots + bits).ravel(), np.broadcast_to(counts, slots.shape).ravel())
+def _seen_in_long_contexts(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """From (window, count, wanted) laid out :func:`_by_context`, blocks of the wanted rows with their counters."""
+    for batch in whole_groups(batches, "context"):
+        counters, wanted = Counters.of(batch, LONG_ORDERS), batch.filter(batch["wanted"])
+        for first in range(0, len(wanted), BLOCK_WINDOWS):
+            block = wanted[first : first + BLOCK_WINDOWS]
+            yield block, counters.seen(block["window"].to_numpy())
 
 
 def _evidence(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +182,9 @@ def initial_parameters() -> np.ndarray:
     return parameters
 
 
-def learn_online(table: np.ndarray, windows: np.ndarray, counts: np.ndarray, rate: float = 0.04) -> np.ndarray:
+def learn_online(
+    short: Counters, long_seen: np.ndarray, windows: np.ndarray, counts: np.ndarray, rate: float = 0.04
+) -> np.ndarray:
     """Stream windows in a scrambled order through mixer and map, with an AdaGrad step after each few.
 
     A bit is predicted with its own occurrence taken out of the counters. Otherwise the longest context would
@@ -145,74 +195,117 @@ def learn_online(table: np.ndarray, windows: np.ndarray, counts: np.ndarray, rat
     order = np.argsort(scramble(windows.view(np.uint64)))
     for first in range(0, len(order), STEP_WINDOWS):
         step = order[first : first + STEP_WINDOWS]
-        bits, prefixes, slots = _decisions(windows[step], len(table))
-        bits, seen = bits.astype(np.float32), table.take(slots, axis=0)
-        mixture = _Mixture(parameters, *_evidence(seen[..., 0] - (1 - bits), seen[..., 1] - bits), prefixes)
+        bits, prefixes = _decisions(windows[step])
+        zeros, ones = np.hstack((short.seen(windows[step]), long_seen[..., step]))
+        mixture = _Mixture(parameters, *_evidence(zeros - (1 - bits), ones - bits), prefixes)
         gradient = mixture.gradient(bits, counts[step])
         squares += gradient**2
         parameters -= rate * gradient / np.sqrt(squares)
     return parameters
 
 
-def train_context_model(docs: DataFrame, most_table_bits: int = 22) -> ContextModel:
+def train_context_model(docs: DataFrame) -> ContextModel:
     """Learn from every byte of every row, repeated ones too. Without rows, the model gives each byte eight bits.
 
-    The hash table grows with the number of distinct windows, up to ``2 ** most_table_bits`` slots. It is all that
-    is fetched and broadcast.
+    No two contexts share a counter, however many there are. Only those of the short ones are fetched and broadcast.
     """
     counted = tally(docs, window_counts, "window", "bigint", CHUNK_BYTES)
-    windows, distinct = materialize_measured(counted, F.count("*"))
-    slots = 1 << min((64 * distinct).bit_length(), most_table_bits)
+    counts, distinct = materialize_measured(counted, F.count("*"))
+    ending = F.col("window").bitwiseAND((1 << 8 * (max(SHORT_ORDERS) + 1)) - 1).alias("window")
+    short = Counters.of(counts.groupBy(ending).agg(F.sum("count").alias("count")).toArrow(), SHORT_ORDERS)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(short))
 
-    def count_bits(partial: np.ndarray, batches: Batches) -> None:
-        for batch in batches:
-            add_counts(partial, batch["window"].to_numpy(), batch["count"].to_numpy())
-
-    counting = windows.coalesce(distinct // WINDOWS_PER_COUNTING_TASK + 1)
-    table = fold_into_array(counting, count_bits, (slots, 2), np.int64, result_type=np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    def look_up(batches: Batches) -> Iterator[Columns]:
+        for block, seen in _seen_in_long_contexts(batches):
+            packed = Texts(seen.T.ravel().view(np.uint8), np.arange(len(block) + 1) * seen[..., 0].nbytes)
+            yield block["window"], block["count"], packed.to_arrow()
 
     def learn(share: pa.Table) -> pa.Table:
-        learned = learn_online(shared.value, share["window"].to_numpy(), share["count"].to_numpy())
+        packed = Texts.of(share["seen"].combine_chunks())
+        seen = packed.data.view(np.float32).reshape(len(share), 8, len(LONG_ORDERS), 2).T
+        learned = learn_online(Counters(**shared.value), seen, share["window"].to_numpy(), share["count"].to_numpy())
         return pa.table({"place": np.arange(len(learned)), "value": learned})
 
+    grouped = _by_context(counts.withColumn("wanted", F.lit(True)))
+    windows = map_batches(grouped, look_up, "window bigint, count bigint, seen binary")
     learner = F.pmod(F.xxhash64("window"), F.lit(max(ceil(distinct / WINDOWS_PER_LEARNER), 1)))
     learned = windows.withColumn("learner", learner).groupBy("learner").applyInArrow(learn, "place bigint, value float")
     parameters = initial_parameters()
     for place, value in learned.groupBy("place").avg("value").collect():
         parameters[place] = value
     shared.unpersist()
-    return ContextModel(*_evidence(*table.T), parameters)
+    return ContextModel(counts, short, parameters)
+
+
+def _window_costs(model: ContextModel, windows: DataFrame) -> DataFrame:
+    """(window, cost) for each of some distinct windows, whether seen in training or not."""
+    shared, parameters = windows.sparkSession.sparkContext.broadcast(vars(model.short)), model.parameters
+
+    def code(batches: Batches) -> Iterator[Columns]:
+        short = Counters(**shared.value)
+        for block, long_seen in _seen_in_long_contexts(batches):
+            some = block["window"].to_numpy()
+            bits, prefixes = _decisions(some)
+            odds = _Mixture(parameters, *_evidence(*np.hstack((short.seen(some), long_seen))), prefixes).refined
+            yield some, np.log2((1 + np.exp(odds * (1 - 2 * bits))).prod(axis=0, dtype=np.float64))
+
+    wanted = windows.selectExpr("window", "0L AS count", "true AS wanted")
+    both = model.counts.withColumn("wanted", F.lit(False)).unionByName(wanted)
+    return map_batches(_by_context(both), code, "window bigint, cost double")
+
+
+def _fetched_costs(model: ContextModel, windows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Some distinct windows in ascending order, and their costs."""
+    fetched = _window_costs(model, windows).toArrow().sort_by("window")
+    return fetched["window"].to_numpy(), fetched["cost"].to_numpy()
 
 
 def coding_costs(model: ContextModel, windows: np.ndarray) -> np.ndarray:
-    """The bits that each window's last byte takes."""
-    costs = np.empty(len(windows))
-    for first in range(0, len(windows), BLOCK_WINDOWS):
-        block = slice(first, first + BLOCK_WINDOWS)
-        bits, prefixes, slots = _decisions(windows[block], len(model.log_odds))
-        confidence = model.confidence.take(slots[-GATING_ORDERS:])
-        odds = _Mixture(model.parameters, model.log_odds.take(slots), confidence, prefixes).refined
-        against = np.exp(odds * (1 - 2 * bits).astype(np.float32))
-        costs[block] = np.log2((1 + against).prod(axis=0, dtype=np.float64))
-    return costs
-
-
-def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
+    """The bits that each window's last byte takes. Every call is a pass over the model's table."""
+    distinct = model.counts.sparkSession.createDataFrame(pa.table({"window": np.unique(windows)}))
+    known, costs = _fetched_costs(model, distinct)
+    return costs[np.searchsorted(known, windows)]
+
+
+def score_texts(docs: DataFrame, model: ContextModel, common_windows: int = 2_000_000) -> DataFrame:
     """Add log10_probability and bits_per_byte.
 
     The model reads a text as its words with A to Z in lower case, joined by single spaces, and one end byte. That
     byte is all there is of a null or empty text, and a long one is read whole. Every row gets its own score, whatever
     its id, and equal texts get equal ones. Added columns replace those of the same name. An empty table stays empty.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-
-    def score(texts: Texts) -> Columns:
-        bits, sizes = np.zeros((2, len(texts)))
-        for windows, counts, text_of in _sorted_windows(texts):
-            costs = coding_costs(ContextModel(**shared.value), windows)
-            bits += np.bincount(text_of, np.repeat(costs, counts), len(texts))
-            sizes += np.bincount(text_of, minlength=len(texts))
-        return -bits * log(2, 10), bits / sizes
 
-    return annotate(docs, score, "log10_probability double, bits_per_byte double", CHUNK_BYTES)
+    The costs of up to ``common_windows`` frequent windows are looked up within the scan. All other windows are
+    joined to the model's table, which is as exact.
+    """
+    common = _fetched_costs(model, most_frequent(model.counts, common_windows))
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+
+    def look_up(batches: Batches) -> Iterator[Columns]:
+        known, costs = shared.value
+        for batch, texts in text_chunks(batches, CHUNK_BYTES):
+            (bits, sizes), missed = np.zeros((2, len(texts))), []
+            for windows, counts, text_of in _sorted_windows(texts):
+                places = np.searchsorted(known, windows)
+                is_known = np.searchsorted(known, windows, "right") > places
+                found = np.repeat(is_known, counts)
+                bits += np.bincount(text_of[found], np.repeat(costs[places[is_known]], counts[is_known]), len(texts))
+                sizes += np.bincount(text_of, minlength=len(texts))
+                missed.append((np.repeat(windows[~is_known], counts[~is_known]), text_of[~found]))
+            rare, text_of = np.hstack(missed)
+            bounds = bounds_of(np.bincount(text_of, minlength=len(texts)))
+            yield batch[digest], bits, sizes, pa.ListArray.from_arrays(bounds, rare[np.argsort(text_of, stable=True)])
+
+    (digest,) = distinct_names(["_digest"], docs.columns)
+    keyed = docs.drop("log10_probability", "bits_per_byte").withColumn(digest, F.unhex(F.sha2(text_bytes(), 256)))
+    columns = f"{digest} binary, bits double, size double, rare array<bigint>"
+    partial = materialize(map_batches(keyed.select(digest, text_bytes()), look_up, columns).dropDuplicates([digest]))
+    rare = partial.select(digest, F.explode("rare").alias("window"))
+    rare_costs = materialize(_window_costs(model, rare.select("window").distinct()))
+    coded = lookup_join(rare, rare_costs, ["window"], spread_by=[digest])
+    rest = coded.groupBy(digest).agg(F.sum("cost").alias("rest"))
+    total = F.col("bits") + F.zeroifnull("rest")
+    scores = partial.join(rest, digest, "left").select(
+        digest, (-total * log(2, 10)).alias("log10_probability"), (total / F.col("size")).alias("bits_per_byte")
+    )
+    # Against a stored table, adaptive execution can split the rows of a much copied text.
+    return keyed.join(materialize(scores), digest).drop(digest)

@@ -46,16 +46,14 @@ def train_unigram_model(docs: DataFrame) -> UnigramModel:
     return UnigramModel(counts, tokens, distinct)
 
 
-def _most_frequent(counts: DataFrame, most_words: int) -> pa.Table:
-    """The words above the count at which there would be too many. No task has to sort all partitions' best."""
-    short = counts.where(F.length("word") <= LONGEST_COMMON_WORD)
+def most_frequent(counts: DataFrame, most_rows: int) -> DataFrame:
+    """The rows above the count at which there would be too many. No task has to sort all partitions' best."""
     level = F.floor(8 * F.log2("count")).alias("level")
-    words = 0
-    for lowest, size in sorted(short.groupBy(level).agg(F.count("*")).collect(), reverse=True):
-        if (words := words + size) > most_words:
-            short = short.where(level > lowest)
-            break
-    return short.toArrow().combine_chunks()
+    rows = 0
+    for lowest, size in sorted(counts.groupBy(level).agg(F.count("*")).collect(), reverse=True):
+        if (rows := rows + size) > most_rows:
+            return counts.where(level > lowest)
+    return counts
 
 
 def score_unigrams(
@@ -66,7 +64,8 @@ def score_unigrams(
     Up to ``common_words`` frequent words of at most ``LONGEST_COMMON_WORD`` bytes are looked up within the scan.
     All others are joined to the full table, which is as exact, and has no hot key left in it.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(_most_frequent(model.counts, common_words))
+    short = model.counts.where(F.length("word") <= LONGEST_COMMON_WORD)
+    shared = docs.sparkSession.sparkContext.broadcast(most_frequent(short, common_words).toArrow().combine_chunks())
     ends = sum(row["count"] for row in model.counts.where(F.col("word") == END).collect())
 
     def look_up(batches: Batches) -> Iterator[Columns]:
