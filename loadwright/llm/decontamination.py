@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadwright.llm.alignment import GAP, MATCH, align
+from loadwright.llm.alignment import GAP, MATCH, MISMATCH, align
 from loadwright.llm.batches import Batches, Columns, map_batches, text_bytes, text_chunks
 from loadwright.llm.bloom import bloom_filter, settle_listed
 from loadwright.llm.texts import LETTER_OR_DIGIT, Texts, run_bounds, scramble, window_hashes, window_starts
@@ -35,7 +35,7 @@ class Matching:
     :param rare_share: an n-gram is rare if it has no more contexts than this share of the documents, plus ten.
     :param sure_words: of the n-grams in any this many words of an item, the rarest is a seed even if it is common.
     :param stock_items: an n-gram that more items share is stock wording, such as an instruction before every
-        question. It is no seed of an item that has too little such wording to be a copy by that alone.
+        question. Where stock and common n-grams cover enough words of an item to make a copy, all of them are seeds.
     """
 
     least_score: float = 0.5
@@ -80,11 +80,11 @@ def _segments(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
                 for part in np.array_split(item, -(-len(item) // matching.segment_words)):
                     starts = np.arange(len(part) - matching.seed_words + 1)
                     rows.append(row)
-                    parts.append(part.tobytes())
+                    parts.append(part.view(np.int64))
                     grams.append(window_hashes(part, starts, matching.seed_words).view(np.int64))
             yield batch["item_id"].take(np.array(rows, int)), parts, grams
 
-    columns = f"item_id {dict(items.dtypes)['item_id']}, item_words binary, grams array<bigint>"
+    columns = f"item_id {dict(items.dtypes)['item_id']}, item_words array<bigint>, grams array<bigint>"
     segments = map_batches(items.select("item_id", text_bytes()), split, columns)
     numbered = segments.withColumn("segment", F.monotonically_increasing_id())
     return materialize_measured(numbered, F.coalesce(F.sum(F.size("grams")), F.lit(0)))
@@ -109,29 +109,31 @@ def _context_counts(docs: DataFrame, length: int, find: Callable) -> DataFrame:
 
 
 def _seeds(docs: DataFrame, segments: DataFrame, grams_total: int, matching: Matching) -> tuple[DataFrame, int]:
-    """Stored (gram, segment) and their number. An n-gram that many items share counts as common, too.
-
-    As a seed, stock wording would pair every passage that has it with every item that has it.
-    """
+    """Stored (gram, segment) and their number. Only the corpus decides what is rare, however many items share it."""
     grams = segments.select("segment", F.posexplode("grams").alias("place", "gram"))
     in_corpus = _context_counts(docs, matching.seed_words, bloom_filter(grams.select("gram"), grams_total))
     uses = (
-        in_corpus.unionByName(grams.selectExpr("gram", "1L AS count", "segment"), allowMissingColumns=True)
+        in_corpus.unionByName(grams.selectExpr("gram", "0L AS count", "segment"), allowMissingColumns=True)
         .groupBy("gram")
         .agg(F.sum("count").alias("uses"), (F.count("segment") > matching.stock_items).alias("is_stock"))
     )
     segment = Window.partitionBy("segment")
-    size, stock_words = (n.over(segment) + matching.seed_words - 1 for n in (F.count("*"), F.count_if("is_stock")))
+    size = F.count("*").over(segment) + matching.seed_words - 1
     along, span = segment.orderBy("place"), matching.sure_words - matching.seed_words
     ahead, behind = along.rowsBetween(0, span), along.rowsBetween(-span, 0)
     whole_stretch = (F.count("*").over(ahead) > span) | (F.col("place") == 0)
+    is_rare = F.col("uses") <= matching.rare_share * docs.count() + 10
+    shared_place = F.when(F.col("is_stock") | ~is_rare, F.col("place"))
+    previous = F.max(shared_place).over(along.rowsBetween(Window.unboundedPreceding, -1))
+    newly_covered = F.when(shared_place.isNotNull(), F.least(shared_place - previous, F.lit(matching.seed_words)))
     rated = (
         lookup_join(grams, materialize(uses), ["gram"])
-        .withColumn("uses", F.when(~F.col("is_stock") | (stock_words >= matching.needed_words(size)), F.col("uses")))
+        .withColumn("newly_covered", newly_covered)
         .withColumn("rarest_ahead", F.when(whole_stretch, F.min("uses").over(ahead)))
         .withColumn("needed", F.col("uses") == F.max("rarest_ahead").over(behind))
+        .withColumn("templated", F.sum("newly_covered").over(segment) >= matching.needed_words(size))
     )
-    seeds = rated.where(F.col("needed") | (F.col("uses") <= matching.rare_share * docs.count() + 10))
+    seeds = rated.where(is_rare | F.col("needed") | F.col("templated"))
     return materialize_measured(seeds.select("gram", "segment"), F.count("*"))
 
 
@@ -150,24 +152,40 @@ def _passages(docs: DataFrame, matching: Matching, find: Callable) -> DataFrame:
             yield (
                 batch["doc_id"].take(rows),
                 firsts - bounds[rows],
-                [words[first:end].tobytes() for first, end in zip(firsts, ends)],
+                [words[first:end].view(np.int64) for first, end in zip(firsts, ends)],
                 [grams[first:end] for first, end in zip(runs, runs[1:])],
             )
 
-    columns = "doc_id bigint, first bigint, words binary, grams array<bigint>"
+    columns = "doc_id bigint, first bigint, words array<bigint>, grams array<bigint>"
     passages = map_batches(docs.select("doc_id", text_bytes()), cut, columns)
     return materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
 
+def _may_be_copy(matching: Matching) -> Column:
+    """Whether a pair would score enough if each item word that the passage has stood in just the right place.
+
+    No alignment scores more than that, so a pair that fails, as most do that share only stock wording, needs none.
+    """
+
+    def state(run: Column, best: Column) -> Column:
+        return F.struct(run.alias("run"), best.alias("best"))
+
+    def step(so_far: Column, gain: Column) -> Column:
+        run = F.greatest(so_far["run"] + gain, F.lit(0))
+        return state(run, F.greatest(run, so_far["best"]))
+
+    missed = max(MISMATCH, GAP)
+    gains = F.transform("item_words", lambda word: F.when(F.array_contains("words", word), MATCH).otherwise(missed))
+    most_points = F.aggregate(gains, state(F.lit(0), F.lit(0)), step)["best"]
+    return most_points >= MATCH * matching.needed_words(F.size("item_words"))
+
+
 def _alignments(pairs: DataFrame) -> DataFrame:
     def score(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for first in range(0, len(batch), ALIGNED_AT_ONCE):
                 some = batch[first : first + ALIGNED_AT_ONCE]
-                items, passages = (
-                    [np.frombuffer(words, np.int64) for words in some[name].to_pylist()]
-                    for name in ("item_words", "words")
-                )
+                items, passages = ([row.values.to_numpy() for row in some[name]] for name in ("item_words", "words"))
                 points, *span = align(items, passages)
                 yield some["doc_id"], some["item_id"], list(map(len, items)), points, *(span + some["first"].to_numpy())
 
@@ -192,7 +210,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     candidates = lookup_join(pairs, segments.drop("grams"), ["segment"], spread_by=["passage"])
     copy = F.struct((F.col("points") / (MATCH * F.col("size"))).alias("score"), "first_word", "last_word")
     return (
-        _alignments(candidates.join(passages, "passage"))
+        _alignments(candidates.join(passages, "passage").where(_may_be_copy(matching)))
         .where(F.col("points") >= MATCH * matching.needed_words(F.col("size")))
         .groupBy("doc_id", "item_id")
         .agg(F.min_by(copy, F.struct(-copy["score"], "first_word", "last_word")).alias("best"))

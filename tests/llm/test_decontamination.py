@@ -87,6 +87,41 @@ def test_items_that_are_nearly_all_stock_wording_are_still_found(spark):
     assert sorted(row.item_id for row in found.collect()) == list(range(12))
 
 
+def copies_among_all_pairs(texts, items):
+    scores = {
+        (doc_id, item_id): plain_score(item.split(), text.split()) / (MATCH * len(item.split()))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    }
+    return {pair: score for pair, score in scores.items() if score >= 0.5}
+
+
+def copies_found(spark, texts, items):
+    table = spark.createDataFrame(list(enumerate(items)), ITEMS).coalesce(1)
+    return {row[:2]: row.score for row in find_contamination(frame(spark, texts).coalesce(2), table).collect()}
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+def test_templated_items_are_found_as_by_aligning_all_pairs(spark, large_scale, copies):
+    # A template made up for the test: 40 words with 7 scattered slots.
+    def filled(value):
+        return " ".join(f"{value}x{place}" if place in range(4, 39, 5) else f"word{place}" for place in range(40))
+
+    items = [filled(f"item{number}") for number in range(12)]
+    texts = [f"before{number} {filled(f'doc{number}')} after{number}" for number in range(copies)]
+    expected = copies_among_all_pairs(texts, items)
+    assert copies_found(spark, texts, items) == expected and len(expected) == 12 * copies
+
+
+def test_a_copy_is_found_whose_only_unbroken_wording_is_a_short_instruction(spark):
+    # Items and the edited copy are made up for the test.
+    opening = "read the passage and choose the best answer"
+    bodies = [[f"item{number}x{place}" for place in range(20)] for number in range(12)]
+    edited = ["other" if place % 3 == 0 else word for place, word in enumerate(bodies[3])]
+    *items, text = (" ".join([opening, *body]) for body in [*bodies, edited])
+    assert copies_found(spark, [text], items) == copies_among_all_pairs([text], items) == {(0, 3): 35 / 56}
+
+
 def test_typography_hides_no_copy(spark):
     item = f"the clerk's first office - {prose('typeset', 20)}"
     copies = [
