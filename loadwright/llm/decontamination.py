@@ -7,6 +7,7 @@ nothing but those passages is shuffled.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +31,7 @@ class Matching:
     :param least_score: the share of an exact copy's alignment score that a passage needs. One half is reached by
         half of the item verbatim, or by all of it with every third word changed.
     :param least_words: the score must also be that of this many matching words, or of all if there are fewer.
-    :param segment_words: a longer item is cut into equal segments, of which any one is evidence enough.
+    :param segment_words: a longer item is cut into equal segments that overlap by half. Any one is evidence enough.
     :param seed_words: the length of the n-grams. An item with fewer words matches nothing.
     :param rare_share: an n-gram is rare if it has no more contexts than this share of the documents, plus ten.
     :param sure_words: of the n-grams in any this many words of an item, the rarest is a seed even if it is common.
@@ -68,6 +69,12 @@ def _ngram_hits(words: np.ndarray, bounds: np.ndarray, length: int, find: Callab
     return starts[found], grams[found].view(np.int64), np.searchsorted(bounds, starts[found], "right") - 1
 
 
+def _overlapping(item: np.ndarray, most_words: int) -> list[np.ndarray]:
+    """Equal parts, and one from middle to middle across each cut. Any run of half a part lies whole in one of them."""
+    parts = np.array_split(item, -(-len(item) // most_words))
+    return parts + [np.append(left[len(left) // 2 :], right[: len(right) // 2]) for left, right in pairwise(parts)]
+
+
 def _segments(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
     """Stored (segment, item_id, item_words, grams), and the number of n-grams."""
 
@@ -77,7 +84,7 @@ def _segments(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
             rows, parts, grams = [], [], []
             for row in np.flatnonzero(np.diff(bounds) >= matching.seed_words):
                 item = words[bounds[row] : bounds[row + 1]]
-                for part in np.array_split(item, -(-len(item) // matching.segment_words)):
+                for part in _overlapping(item, matching.segment_words):
                     starts = np.arange(len(part) - matching.seed_words + 1)
                     rows.append(row)
                     parts.append(part.view(np.int64))

@@ -122,6 +122,14 @@ def test_a_copy_is_found_whose_only_unbroken_wording_is_a_short_instruction(spar
     assert copies_found(spark, [text], items) == copies_among_all_pairs([text], items) == {(0, 3): 35 / 56}
 
 
+@pytest.mark.parametrize("size, enough", [(128, 32), (65, 17), (131, 22)])
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark, size, enough):
+    item = [f"word{place}" for place in range(size)]
+    starts = range(size - enough + 1)
+    texts = [" ".join(item[start : start + length]) for length in (enough, enough - 2) for start in starts]
+    assert set(copies_found(spark, texts, [" ".join(item)])) == {(start, 0) for start in starts}
+
+
 def test_typography_hides_no_copy(spark):
     item = f"the clerk's first office - {prose('typeset', 20)}"
     copies = [
