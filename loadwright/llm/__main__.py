@@ -10,10 +10,13 @@ JOBS = (
     jobs.language_predictions,
     jobs.license_findings,
     jobs.packing_manifest,
+    jobs.piece_round_trips,
     jobs.quality_predictions,
     jobs.quality_verdicts,
     jobs.shard_manifest,
+    jobs.shared_prefixes,
     jobs.token_index,
+    jobs.training_triplets,
 )
 
 if __name__ == "__main__":

@@ -7,7 +7,7 @@ from math import prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -38,7 +38,7 @@ def text_chunks(batches: Batches, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tu
         pa.default_memory_pool().release_unused()
 
 
-def _bound_batches(rows: DataFrame) -> None:
+def bound_batches(rows: DataFrame) -> None:
     """Give the session a batch size that suits texts, unless it has been given one.
 
     A batch exists several times over outside the JVM's heap. At Spark's default that is hundreds of MB a task.
@@ -47,6 +47,21 @@ def _bound_batches(rows: DataFrame) -> None:
     settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
 
 
+def per_worker[Built](spark: SparkSession, build: Callable[..., Built], *arguments: object) -> Callable[[], Built]:
+    """A function by which tasks get an object that each Python worker builds once, from arguments of bounded size.
+
+    A worker holds a broadcast's value for as long as its tasks use it, so the object is kept inside that value.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> Built:
+        if "built" not in shared.value:
+            shared.value["built"] = build(*shared.value["arguments"])
+        return shared.value["built"]
+
+    return built
+
+
 def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     typed = [pa.array(values, field.type) for values, field in zip(columns, schema, strict=True)]
     return pa.RecordBatch.from_arrays(typed, schema=schema)
@@ -56,7 +71,7 @@ def annotate(
     docs: DataFrame, compute: Callable[[Texts], Columns], added: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Add the columns that ``compute`` derives from the texts. Only the text leaves the JVM."""
-    _bound_batches(docs)
+    bound_batches(docs)
     schema = to_arrow_schema(as_schema(added))
 
     @F.arrow_udf(added)
@@ -72,7 +87,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterator[Columns]], result: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are given the result's names and types."""
-    _bound_batches(rows)
+    bound_batches(rows)
     schema = to_arrow_schema(as_schema(result))
     return rows.mapInArrow(lambda batches: (_record_batch(columns, schema) for columns in compute(batches)), result)
 

@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.context_mixing import score_texts, train_context_model
 from loadwright.llm.decontamination import find_contamination
+from loadwright.llm.hard_negatives import mine_hard_negatives
 from loadwright.llm.language_id import identify_language, train_language_model
 from loadwright.llm.license_templates import MENTION
 from loadwright.llm.licenses import scan_licenses
 from loadwright.llm.packing import pack_documents
+from loadwright.llm.piece_model import PieceModel
+from loadwright.llm.prefix_trie import NODE, Trie, end_digests, prefix_trie
 from loadwright.llm.quality_classifier import score_quality, train_quality_model
 from loadwright.llm.quality_rules import judge_quality
+from loadwright.llm.sentence_pieces import decode_ids, encode_texts
 from loadwright.llm.sharding import assign_shards
 from loadwright.llm.simhash import near_duplicate_groups
 from loadwright.llm.token_files import count_tokens
@@ -21,10 +25,12 @@ from loadwright.sizing import spread
 from loadwright.storage.files import read_parquet
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
 GOOD_FROM_SCORE = 0.7
+ANCHORS = "vec_id % 100 = 0"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,9 +41,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
 
 
-def tokenizer_file(tokenizer_dir: str | None = None) -> str:
-    """The production tokenizer, in the given folder or else in that which ``TOKENIZER_DIR`` names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(tokenizer_dir: str | None = None, name: str = TOKENIZER) -> str:
+    """A production tokenizer, in the given folder or else in that which ``TOKENIZER_DIR`` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -155,3 +161,32 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal, and the smallest doc_id of its group of near copies."""
     groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of SentencePiece ids, and checksums of the ids and of the text that they decode to."""
+    model = PieceModel.read(tokenizer_file(tokenizer_dir, PIECE_MODEL))
+    encoded = encode_texts(read_documents(spark, data_dir), model).select("doc_id", "ids")
+    return decode_ids(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def trie_summary(trie: Trie) -> DataFrame:
+    """Every node's members, children, leaves and savings, and a checksum of the conversations that end there."""
+    counts = ["parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"]
+    ends = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    return trie.nodes.join(end_digests(trie.ends), NODE, "left").select(*NODE, *counts, ends)
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The beginnings that conversations share, and the words that computing each only once would save."""
+    return trie_summary(prefix_trie(read_table(spark, data_dir, "conversations")))
+
+
+def training_triplets(spark: SparkSession, data_dir: str, is_anchor: str = ANCHORS) -> DataFrame:
+    """For every anchor among the embeddings, its five best positives with ten hard negatives each."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor)
