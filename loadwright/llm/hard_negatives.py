@@ -135,7 +135,7 @@ class WindowSearch:
         return _meet(zone_maps, to_aisles, aisles, choose, f"{SEARCH}, slots bigint")
 
     def read_blocks(self, visits: DataFrame) -> DataFrame:
-        """Each search with what it has ``FOUND`` in its ``slots``, and its windows raised to the worst score to beat."""
+        """Each search with what it has ``FOUND`` in its ``slots``, and its windows raised to the score to beat."""
         dimensions, stored_as = self.index.dimensions, self.index.stored_as
         count, same_label = self.count, self.same_label
 

@@ -1,12 +1,12 @@
 """Quality rules whose limits are learned for each language and source.
 
 A fixed cutoff that suits English prose rejects ordinary German or an ordinary forum. Here every group gets its own
-limits: fences some interquartile ranges beyond its quartiles, which come from mergeable sketches of all documents.
+limits: fences some spreads beyond its quartiles. Quartiles and spreads come from mergeable sketches of all documents.
 Unlike cutting at a tail quantile, that removes nothing from a clean group, and it holds while up to a quarter of a
 group is junk of one kind.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +23,8 @@ from loadwright.llm.texts import (
     UPPER_CASE,
     Texts,
     byte_set,
-    owners,
     run_sums,
-    window_starts,
+    window_hashes,
 )
 from loadwright.operators.joins import lookup_join
 from loadwright.schema import distinct_names, named
@@ -34,6 +33,7 @@ from loadwright.storage.scratch import materialize
 GROUP_BY = ("lang", "source")
 SYMBOL = byte_set(b"#*$%&|<>")
 REPEAT_WINDOW = 8
+WINDOWS_AT_ONCE = 1 << 19
 # The floor under the learned limits, which holds even where a whole source is junk.
 LEAST_WORDS = 20
 MOST_REPEAT_PERCENT = 30
@@ -46,48 +46,64 @@ COUNTS = (
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts, and the sides on which an unusual value is suspect.
-
-    ``least_spread`` stands in for a smaller interquartile range, as where nearly all documents have the value 0.
-    """
+    """A ratio of two counts, given as SQL, and the sides on which an unusual value is suspect."""
 
     name: str
     numerator: str
     denominator: str
-    least_spread: float
     low_is_bad: bool = False
     high_is_bad: bool = True
 
     def value(self) -> Column:
-        return F.try_divide(self.numerator, self.denominator)
+        return F.try_divide(F.expr(self.numerator), F.expr(self.denominator))
 
 
 SIGNALS = (
-    Signal("mean_word_length", "word_chars", "n_words", 0.75, low_is_bad=True),
-    Signal("symbols_per_word", "n_symbols", "n_words", 0.05),
-    Signal("capital_share", "n_capitals", "word_chars", 0.08),
-    Signal("letter_share", "n_letters", "word_chars", 0.08, low_is_bad=True, high_is_bad=False),
-    Signal("duplicate_line_share", "n_dup_lines", "n_lines", 0.2),
-    Signal("repeat_word_share", "n_repeat_words", "n_words", 0.1),
-    Signal("stutter_share", "n_stutters", "n_words", 0.08),
+    Signal("mean_word_length", "word_chars", "n_words", low_is_bad=True),
+    Signal("symbols_per_word", "n_symbols", "n_words"),
+    Signal("capital_share", "n_capitals", "word_chars"),
+    Signal("letter_share", "n_letters", "word_chars", low_is_bad=True, high_is_bad=False),
+    Signal("duplicates_per_line", "n_dup_lines", "n_lines - n_dup_lines"),
+    # Repeated words come a window at a time, so windows are what is being counted.
+    Signal("repeat_word_share", f"n_repeat_words / {REPEAT_WINDOW}", f"n_words / {REPEAT_WINDOW}"),
+    Signal("stutter_share", "n_stutters", "n_words"),
 )
 
 
 def _stutters(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    starts = window_starts(bounds, 2)
-    return np.diff(np.searchsorted(starts[codes[starts] == codes[starts + 1]], bounds))
+    repeats = np.zeros(len(codes) + 1, bool)
+    repeats[1:-1] = codes[1:] == codes[:-1]
+    repeats[bounds] = False
+    return run_sums(repeats[:-1], bounds, np.int32)
+
+
+def _window_lots(codes: np.ndarray) -> Iterator[np.ndarray]:
+    """The starts of all windows, dealt by hash into lots with a bounded number of different ones."""
+    count = max(len(codes) - REPEAT_WINDOW + 1, 0)
+    lots, lot_of = count // WINDOWS_AT_ONCE + 1, np.zeros(count, np.uint16)
+    for first in range(0, count if lots > 1 else 0, WINDOWS_AT_ONCE):
+        own = codes[first : first + WINDOWS_AT_ONCE + REPEAT_WINDOW - 1].astype(np.uint64)
+        hashes = window_hashes(own, np.arange(len(own) - REPEAT_WINDOW + 1), REPEAT_WINDOW)
+        lot_of[first : first + WINDOWS_AT_ONCE] = hashes % lots
+    return (np.flatnonzero(lot_of == lot) for lot in range(lots))
 
 
 def _repeated_words(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Windows are compared by their text's number and their words' exact codes, not by a hash."""
-    starts = window_starts(bounds, REPEAT_WINDOW)
-    windows = np.column_stack([owners(bounds)[starts], *(codes[starts + offset] for offset in range(REPEAT_WINDOW))])
-    as_bytes = Texts(windows.view(np.uint8).ravel(), np.arange(len(starts) + 1) * windows.itemsize * windows.shape[1])
-    _, kinds = as_bytes.distinct()
-    repeated = starts[np.bincount(kinds)[kinds] > 1]
     covered = np.zeros(len(codes), bool)
-    covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
-    return run_sums(covered, bounds)
+    for lot in _window_lots(codes):
+        known = lot[:0]
+        for first in range(0, len(lot), WINDOWS_AT_ONCE):
+            starts = np.append(known, lot[first : first + WINDOWS_AT_ONCE])
+            texts = np.searchsorted(bounds, starts, "right").astype(np.int32)
+            starts, texts = (values[starts + REPEAT_WINDOW <= bounds[texts]] for values in (starts, texts))
+            windows = np.column_stack([texts, *(codes[starts + offset] for offset in range(REPEAT_WINDOW))])
+            edges = np.arange(len(starts) + 1) * windows.itemsize * windows.shape[1]
+            distinct, kinds = Texts(windows.view(np.uint8).ravel(), edges).distinct()
+            covered[starts[np.bincount(kinds)[kinds] > 1, None] + np.arange(REPEAT_WINDOW)] = True
+            known = np.zeros(len(distinct), np.int64)
+            known[kinds] = starts
+    return run_sums(covered, bounds, np.int32)
 
 
 def _line_counts(text: pa.Scalar) -> tuple[int, int]:
@@ -95,19 +111,28 @@ def _line_counts(text: pa.Scalar) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
+def _word_codes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every word that only equal words share, and the bounds of each text's words."""
+    words, bounds = zip(*(piece.words() for piece in texts.pieces()))
+    encoded = pa.chunked_array([own.to_arrow() for own in words]).dictionary_encode()
+    return np.concatenate([np.zeros(0, np.int32), *(chunk.indices for chunk in encoded.chunks)]), sum(bounds)
+
+
 def _counts(texts: Texts) -> Columns:
-    words, bounds = texts.words()
-    _, codes = words.distinct()
+    def count(members: np.ndarray) -> np.ndarray:
+        return sum(piece.count(members) for piece in texts.pieces())
+
     lines, duplicate_lines = np.transpose([_line_counts(text) for text in texts.to_arrow()])
+    codes, bounds = _word_codes(texts)
     return (
         np.diff(bounds),
-        texts.count(NOT_SPACE & STARTS_CHARACTER),
-        texts.count(SYMBOL),
+        count(NOT_SPACE & STARTS_CHARACTER),
+        count(SYMBOL),
         duplicate_lines,
         _repeated_words(codes, bounds),
         lines,
-        texts.count(LETTER & STARTS_CHARACTER),
-        texts.count(UPPER_CASE),
+        count(LETTER & STARTS_CHARACTER),
+        count(UPPER_CASE),
         _stutters(codes, bounds),
     )
 
@@ -127,16 +152,28 @@ def _group(by: Sequence[str]) -> Column:
     return F.array(*(named(name).cast("string") for name in by)).cast("array<string>")
 
 
+def _fails_floor() -> Column:
+    words = F.col("n_words")
+    return (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * words)
+
+
 def sketch_signals(measured: DataFrame, by: Sequence[str] = GROUP_BY, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """One quantile sketch per group and signal. The sketches of several corpora can simply be unioned."""
-    values = [F.struct(F.lit(signal.name).alias("signal"), signal.value().alias("value")) for signal in signals]
-    observed = measured.select(_group(by).alias("group"), F.inline(F.array(*values)))
+    """For each group, a quantile sketch of every signal and of every denominator, over the documents above the floor.
+
+    The sketches of several corpora can simply be unioned.
+    """
+    measures = {signal.name: signal.value() for signal in signals}
+    measures |= {signal.denominator: F.expr(signal.denominator).cast("double") for signal in signals}
+    values = F.array(*(F.struct(F.lit(name).alias("signal"), value.alias("value")) for name, value in measures.items()))
+    observed = measured.select(_group(by).alias("group"), F.inline(F.when(~_fails_floor(), values)))
     return quantile_sketches.sketch(observed, ["group", "signal"], "value")
 
 
 def _fences(signal: Signal, reach: float) -> Column:
-    lower, upper = (F.col("quartiles")[signal.name][index] for index in (0, 1))
-    margin = reach * F.greatest(upper - lower, F.lit(signal.least_spread))
+    own, denominators = F.col("measures")[signal.name], F.col("measures")[signal.denominator]
+    lower, upper = own["quantiles"][0], own["quantiles"][1]
+    spread = upper - lower + 0.5 / F.sqrt(denominators["quantiles"][0])
+    margin = reach * spread * (1 + 1 / F.sqrt(own["count"]))
     return F.struct(
         F.when(F.lit(signal.low_is_bad), lower - margin).alias("low"),
         F.when(F.lit(signal.high_is_bad), upper + margin).alias("high"),
@@ -144,24 +181,35 @@ def _fences(signal: Signal, reach: float) -> Column:
 
 
 def fit_limits(
-    sketches: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 3.0, least_docs: int = 100
+    sketches: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 3.0, prior_docs: int = 20
 ) -> DataFrame:
     """One row per group, with a low and a high limit for each signal.
 
-    :param reach: how many interquartile ranges a limit lies beyond its quartile.
-    :param least_docs: a smaller group takes the merged sketch of its language, or failing that of the corpus.
+    A signal's spread is its interquartile range plus the error of counting: the most that a share's standard error
+    can be at the lower quartile of its denominator. Margins grow smoothly as a language has fewer documents, to twice
+    their size for a single one, and no language is ever judged by another's limits.
+
+    :param reach: how many spreads a limit lies beyond its quartile.
+    :param prior_docs: the quartiles of a language count as so many documents towards those of each of its sources.
     """
-    levels = F.expr("explode(transform(sequence(0, size(group)), depth -> slice(group, 1, depth)))")
-    placed = materialize(sketches).withColumn("level", levels)
+    levels = "explode(transform(sequence(least(1, size(group)), size(group)), depth -> slice(group, 1, depth)))"
+    placed = materialize(sketches).withColumn("level", F.expr(levels))
     keys = ["level", "signal"]
-    quartiles = quantile_sketches.quantiles(quantile_sketches.merge(placed, keys), keys, [0.25, 0.75])
-    trusted = materialize(quartiles.where((F.col("count") >= least_docs) | (F.size("level") == 0)))
+    quartiles = materialize(quantile_sketches.quantiles(quantile_sketches.merge(placed, keys), keys, [0.25, 0.75]))
+
+    def narrowed(wider: Column, own: Column) -> Column:
+        weight = own["count"] / (own["count"] + prior_docs)
+        moved = F.zip_with(wider["quantiles"], own["quantiles"], lambda prior, seen: prior + weight * (seen - prior))
+        return wider.withField("quantiles", moved)
+
+    widest_first = F.sort_array(F.collect_list(F.struct(F.size("level"), "count", "quantiles")))
     return (
-        lookup_join(placed.select("group", *keys).distinct(), trusted, keys)
+        lookup_join(placed.select("group", *keys).distinct(), quartiles, keys)
         .groupBy("group", "signal")
-        .agg(F.max_by("quantiles", F.size("level")).alias("nearest"))
+        .agg(widest_first.alias("levels"))
+        .withColumn("blended", F.aggregate("levels", F.col("levels")[0], narrowed))
         .groupBy("group")
-        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "nearest"))).alias("quartiles"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("signal", "blended"))).alias("measures"))
         .select("group", F.struct(*(_fences(signal, reach) for signal in signals)).alias("limits"))
     )
 
@@ -181,9 +229,7 @@ def apply_limits(
         fences = F.col(own)[signal.name]
         return F.when((signal.value() < fences["low"]) | (signal.value() > fences["high"]), signal.name)
 
-    words = F.col("n_words")
-    base_failed = (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * words)
-    outliers = F.array_compact(F.array(*map(breach, signals)))
+    base_failed, outliers = _fails_floor(), F.array_compact(F.array(*map(breach, signals)))
     verdict = {"base_failed": base_failed, "outliers": outliers, "kept": ~base_failed & (F.size(outliers) == 0)}
     return joined.withColumns(verdict).drop(group, own)
 

@@ -20,12 +20,11 @@ SEED = 42
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
-def _fingerprints(texts: Texts, shingle_words: int) -> Columns:
-    words, bounds = texts.lower().words()
+def _votes(words: Texts, bounds: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """For each text and bit, by how many its shingles that set the bit outnumber those that do not."""
     spaced = words.join(np.array([0, len(words)])).data.tobytes()
     offsets = words.bounds + np.arange(len(words) + 1)
-    widths = np.minimum(np.diff(bounds), shingle_words)
-    counts = np.diff(bounds) - widths + (widths > 0)
+    counts = np.maximum(np.diff(bounds) - widths + 1, 0) * (widths > 0)
     firsts = ranges(bounds[:-1], counts)
     spans = map(slice, offsets[firsts].tolist(), (offsets[firsts + np.repeat(widths, counts)] - 1).tolist())
     hashes = np.fromiter(map(xxh64_intdigest, map(spaced.__getitem__, spans), repeat(SEED)), "<u8", len(firsts))
@@ -33,11 +32,24 @@ def _fingerprints(texts: Texts, shingle_words: int) -> Columns:
     cells = 256 * owners(bounds_of(counts)).astype(np.int64)
     votes = np.hstack(
         [
-            np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ BITS_OF_BYTE
+            np.bincount(cells + byte, minlength=256 * len(counts)).reshape(-1, 256) @ BITS_OF_BYTE
             for byte in hashes.view(np.uint8).reshape(-1, BITS // 8).T
         ]
     )
-    return [np.packbits(2 * votes > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()]
+    return 2 * votes - counts[:, None]
+
+
+def _fingerprints(texts: Texts, shingle_words: int) -> Columns:
+    """A long text votes piece by piece, each piece beginning with the last words of the one before."""
+    *leading, last = texts.pieces()
+    votes, carried, word_count = 0, b"", 0
+    for piece in [*leading, last]:
+        words, bounds = (piece.wrap(carried, b"") if carried else piece).lower().words()
+        word_count = np.maximum(word_count, np.diff(bounds))
+        widths = np.minimum(word_count, shingle_words) if piece is last else np.array([shingle_words])
+        votes += _votes(words, bounds, widths)
+        carried = b" ".join(words.to_arrow()[max(len(words) - shingle_words + 1, 0) :].to_pylist())
+    return [np.packbits(votes > 0, axis=1, bitorder="little").view("<i8").ravel()]
 
 
 def add_fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:

@@ -1,5 +1,6 @@
 """Many texts as flat numpy arrays, so that tasks find and compare words without a Python loop."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -29,6 +30,7 @@ STARTS_CHARACTER = ~byte_set(range(0x80, 0xC0))
 INVISIBLE = r"\p{Cf}"
 SIGN_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
 UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}]"
+_SPACE = re.compile(rb"\s")
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -118,6 +120,14 @@ class Texts:
             yield slice(first, end), Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
             first = end
 
+    def pieces(self) -> Iterator[Self]:
+        """A lone long text in consecutive pieces that cut no word. Any other chunk is its own only piece."""
+        first = 0
+        while len(self) == 1 and (space := _SPACE.search(self.data, first + CHUNK_BYTES)):
+            yield Texts(self.data[first : space.start()], np.array([0, space.start() - first]))
+            first = space.start()
+        yield Texts(self.data[first:], np.maximum(self.bounds - first, 0))
+
     def lower(self) -> Self:
         """With A to Z in lower case."""
         return Texts(np.frombuffer(self.data.tobytes().lower(), np.uint8), self.bounds)

@@ -1,10 +1,14 @@
+import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from loadwright.llm import quantile_sketches
-from loadwright.llm.quality_rules import judge_quality, keep_good, measure_texts
+from loadwright.llm import quality_rules, quantile_sketches
+from loadwright.llm.quality_rules import apply_limits, fit_limits, judge_quality, keep_good, measure_texts
+from loadwright.llm.texts import Texts
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, by_id, frame, prose, words_of
 
 
@@ -63,3 +67,46 @@ def test_added_columns_replace_those_of_the_same_name(awkward):
 
 def test_an_empty_table(empty):
     assert judge_quality(empty).select("kept").collect() == []
+
+
+def test_counts_do_not_depend_on_the_pieces_that_a_long_text_is_cut_into(monkeypatch):
+    monkeypatch.setattr("loadwright.llm.texts.CHUNK_BYTES", 50)
+    monkeypatch.setattr(quality_rules, "WINDOWS_AT_ONCE", 16)
+    for text in ["a " * 300, f"{prose(1)}\n{prose(2)} {prose(1)}\n{prose(1)}", "x" * 200, " " * 200]:
+        counts = quality_rules._counts(Texts.of(pa.array([text])))
+        assert tuple(count[0] for count in counts[:5]) == plain_counts(text)
+
+
+def test_a_language_of_long_words_is_kept_however_few_documents_it_has(spark):
+    def long_words(seed):
+        return " ".join(prose(f"{seed} {place}", 5).replace(" ", "") for place in range(40))
+
+    rows = [(number, prose(number, 40), "north", "web") for number in range(900)]
+    rows += [(0, long_words(number), f"long {size}", "web") for size in (1, 3, 99, 100) for number in range(size)]
+    kept = Counter(row.lang for row in keep_good(spark.createDataFrame(rows, DOCUMENTS)).select("lang").collect())
+    assert kept == {"north": 900, "long 1": 1, "long 3": 3, "long 99": 99, "long 100": 100}
+
+
+def test_limits_and_verdicts_equal_plain_fences_from_exact_quartiles(spark):
+    draw, signal = random.Random(1), [quality_rules.Signal("rate", "events", "n_words", low_is_bad=True)]
+    spreads = {("a", "calm"): (900, 20), ("a", "wild"): (300, 400), ("a", "tiny"): (5, 100), ("b", "calm"): (60, 20)}
+    rows = [(*group, 100, 0, draw.randrange(most)) for group, (count, most) in spreads.items() for _ in range(count)]
+    rows += [("a", "calm", 100, 0, 300), ("a", "wild", 100, 0, 300), ("a", "wild", 100, 0, 3000)]
+    rows += [("b", "calm", 5, 0, 0)]
+    measured = spark.createDataFrame(rows, ["lang", "source", "n_words", "n_repeat_words", "events"])
+    limits = fit_limits(quality_rules.sketch_signals(measured, signals=signal), signal)
+
+    def plain_high(group):
+        language, own = ([row[4] / 100 for row in rows[:-1] if row[:depth] == group[:depth]] for depth in (1, 2))
+        weight = len(own) / (len(own) + 20)
+        lower, upper = weight * np.quantile(own, [0.25, 0.75]) + (1 - weight) * np.quantile(language, [0.25, 0.75])
+        return upper + 3 * (upper - lower + 0.5 * 100**-0.5) * (1 + len(language) ** -0.5)
+
+    highs = {group: plain_high(group) for group in spreads}
+    assert {tuple(row.group): row.limits.rate.high for row in limits.collect()} == pytest.approx(highs, rel=0.03)
+    assert highs["a", "wild"] > 8 * highs["a", "calm"]
+    judged = apply_limits(measured, limits, signals=signal).collect()
+    assert all(row.kept == (row.n_words >= 20 and row.events / 100 <= highs[row[:2]]) for row in judged)
+    assert sum(not row.kept for row in judged) == 3
+    exactly_three = limits.withColumn("limits", F.expr("struct(struct(3D AS low, 3D AS high) AS rate)"))
+    assert {row.events for row in apply_limits(measured, exactly_three, signals=signal).collect() if row.kept} == {300}

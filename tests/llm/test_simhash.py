@@ -2,12 +2,14 @@ import random
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from loadwright.llm.components import component_roots
 from loadwright.llm.pigeonring import Ring, hamming_components
-from loadwright.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from loadwright.llm.simhash import _fingerprints, drop_near_duplicates, near_duplicate_groups
+from loadwright.llm.texts import Texts
 from loadwright.storage.scratch import materialize
 from tests.helpers import plan_of
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, words_of
@@ -98,3 +100,11 @@ def test_null_ids_name_no_group(awkward):
 
 def test_an_empty_table(empty):
     assert near_duplicate_groups(empty).collect() == []
+
+
+def test_a_fingerprint_does_not_depend_on_the_pieces_that_a_long_text_is_cut_into(monkeypatch):
+    monkeypatch.setattr("loadwright.llm.texts.CHUNK_BYTES", 9)
+    for words in [*range(8), 200]:
+        for text in (prose(words, words), prose(words, words).replace(" ", " " * 30) + "\n" * 30):
+            [[fingerprint]] = _fingerprints(Texts.of(pa.array([text])), 4)
+            assert int(fingerprint) % (1 << 64) == plain_fingerprint(text)
