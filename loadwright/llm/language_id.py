@@ -5,8 +5,11 @@ its highest response, and a softmax layer turns those into probabilities. The te
 over all of its windows, weighted by their letters, so a text that mixes languages gets a low score.
 """
 
+import string
+from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.batches import Columns, annotate, text_bytes
-from loadwright.llm.texts import LETTER, Texts, bounds_of, ranges, run_sums
+from loadwright.llm.batches import Batches, Columns, annotate, map_batches, text_bytes, text_chunks
+from loadwright.llm.texts import LETTER, Texts, bounds_of, ranges, run_sums, scramble
 from loadwright.operators.joins import lookup_join
 from loadwright.storage.scratch import materialize
 
@@ -28,7 +31,8 @@ WINDOW_BYTES = 64
 STRIDE = WINDOW_BYTES - max(WIDTHS) + 1
 PADDING = 0xFF
 BATCH_WINDOWS = 96
-EXCERPT_CHARACTERS = 1024
+# The alphabets of encoded data: base64, hexadecimal and plain random letters.
+CODE_ALPHABETS = (string.ascii_letters + string.digits + "+/", string.hexdigits, string.ascii_letters)
 
 
 @dataclass(frozen=True)
@@ -99,12 +103,30 @@ def _windows(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.where(positions < ends, texts.data.take(positions, mode="clip"), PADDING).astype(np.intp)
 
 
-def fit_network(texts: Texts, labels: list[str], steps: int, seed: int, rate: float = 0.02) -> LanguageModel:
-    """Adam on random windows, of which half are cut short to teach short texts.
+def _random_windows(texts: Texts, counts: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """So many (position, window) bytes from anywhere in each text. Half are cut short, to teach short texts."""
+    texts, own = _prepared(texts), np.repeat(np.arange(len(counts)), counts)
+    draws = scramble((seeds[own] + ranges(np.zeros_like(counts), counts)).view(np.uint64))
+    length_draws, start_draws = (half.view(np.int64) for half in (draws >> 48, draws << 16 >> 16))
+    lengths = np.minimum(8 + length_draws % (2 * WINDOW_BYTES - 8), texts.sizes[own])
+    starts = texts.bounds[own] + start_draws % (texts.sizes[own] - lengths + 1)
+    return _windows(texts, starts, starts + lengths).astype(np.uint8)
 
-    Languages are drawn by the root of their size: small ones get their say, but a stray label cannot take over.
-    """
-    languages, classes, sizes = np.unique(np.array(labels, object), return_inverse=True, return_counts=True)
+
+def _background_windows(count: int, seed: int) -> np.ndarray:
+    """Windows in no language: encoded data, and random words in a random run of Unicode's characters."""
+    random, texts = np.random.default_rng(seed), []
+    for number in range(count):
+        first = random.integers(0x370, (0x780, 0xD780)[number % 2])
+        script = "".join(map(chr, range(first, first + 40))) + " " * 8
+        alphabet = script if number % 3 else random.choice(CODE_ALPHABETS) + " " * random.integers(8)
+        texts.append("".join(alphabet[at] for at in random.integers(len(alphabet), size=WINDOW_BYTES).tolist()))
+    return _random_windows(Texts.of(pa.array(texts, pa.string())), np.ones(count, int), np.arange(count))
+
+
+def fit_network(windows: np.ndarray, labels: list[str], steps: int, seed: int, rate: float = 0.02) -> LanguageModel:
+    """Adam on (position, window) bytes in random order."""
+    languages, classes = np.unique(np.array(labels, object), return_inverse=True)
     random = np.random.default_rng(seed)
     shapes = [(width, 256, FILTERS_PER_WIDTH) for width in WIDTHS]
     shapes += [(len(WIDTHS) * FILTERS_PER_WIDTH, len(languages)), (len(languages),)]
@@ -112,13 +134,9 @@ def fit_network(texts: Texts, labels: list[str], steps: int, seed: int, rate: fl
     model = LanguageModel(languages.tolist(), parameters[:-2], *parameters[-2:])
     if not labels:
         return model
-    texts = _prepared(texts)
     moments = [np.zeros((2, *shape), np.float32) for shape in shapes]
-    draws = random.choice(len(texts), (steps, BATCH_WINDOWS), p=sizes[classes] ** -0.5 / np.sqrt(sizes).sum())
-    for step, drawn in enumerate(draws, 1):
-        lengths = np.minimum(random.integers(8, 2 * WINDOW_BYTES, BATCH_WINDOWS), texts.sizes[drawn])
-        starts = texts.bounds[drawn] + random.integers(texts.sizes[drawn] - lengths + 1)
-        gradients = model.gradients(_windows(texts, starts, starts + lengths), classes[drawn])
+    for step, drawn in enumerate(np.array_split(random.permutation(len(labels)), steps), 1):
+        gradients = model.gradients(windows[:, drawn].astype(np.intp), classes[drawn])
         pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
@@ -127,31 +145,56 @@ def fit_network(texts: Texts, labels: list[str], steps: int, seed: int, rate: fl
     return model
 
 
-def train_language_model(
-    labelled: DataFrame, per_language: int = 1000, most_excerpts: int = 50_000, steps: int = 400, seed: int = 0
-) -> LanguageModel:
-    """Learn from the text and lang columns. Rows without a language or without a letter teach nothing.
+def draw_windows(
+    labelled: DataFrame, total: int, per_language: int, most_texts: int, seed: int
+) -> tuple[np.ndarray, list[str]]:
+    """At least ``total`` (position, window) bytes and their languages, which tasks cut from whole sampled texts.
 
-    The network is fitted on a bounded sample, chosen by a hash of the text: one excerpt of ``EXCERPT_CHARACTERS``
-    from each of about ``per_language`` distinct texts of a language, and at most ``most_excerpts`` in all.
+    Languages get windows by the root of their size: small ones have their say, but a stray label cannot take over.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(ANY_LETTER))
     drawn = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1).alias("draw"))
     sizes = materialize(drawn.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
-    spare = F.greatest(F.length("text") - EXCERPT_CHARACTERS, F.lit(0))
-    sample = (
-        lookup_join(drawn, sizes, ["lang"])
-        # A hash tells a text's rank within its language closely enough, so no language is gathered and sorted.
-        .withColumn("rank", F.col("draw") / 2.0**63 * F.col("texts"))
-        .where(F.col("rank") <= per_language)
-        .withColumn("text", F.substring("text", (F.col("draw") % (spare + 1) + 1).cast("int"), EXCERPT_CHARACTERS))
-        .groupBy("lang", text_bytes())
-        .agg(F.min("rank").alias("rank"))
-        .orderBy("rank", "lang")
-        .limit(most_excerpts)
-        .toArrow()
-    )
-    return fit_network(Texts.of(sample["text"].combine_chunks()), sample["lang"].to_pylist(), steps, seed)
+    # A hash tells a text's rank within its language closely enough, so no language is gathered and sorted.
+    ranked = lookup_join(drawn, sizes, ["lang"]).withColumn("rank", F.col("draw") / 2.0**63 * F.col("texts"))
+    sample = materialize(ranked.where(F.col("rank") <= per_language).dropDuplicates(["lang", "draw"]))
+    chosen = sample.orderBy("rank", "lang").select("lang", "draw").take(most_texts)
+    texts_of = Counter(lang for lang, _ in chosen)
+    roots = sum(map(sqrt, texts_of.values()))
+    quotas = {(lang, draw): ceil(total / roots / sqrt(texts_of[lang])) for lang, draw in chosen}
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for batch, texts in text_chunks(batches):
+            counts = np.array([quotas.get(key, 0) for key in zip(batch["lang"].to_pylist(), batch["draw"].to_pylist())])
+            windows = _random_windows(texts, counts, batch["draw"].to_numpy())
+            yield batch["lang"].take(np.repeat(np.arange(len(counts)), counts)), list(map(bytes, windows.T))
+
+    cuts = map_batches(sample.select("lang", "draw", text_bytes()), cut, "lang string, window binary").toArrow()
+    cuts = cuts.sort_by([("lang", "ascending"), ("window", "ascending")])
+    return Texts.of(cuts["window"].combine_chunks()).data.reshape(-1, WINDOW_BYTES).T, cuts["lang"].to_pylist()
+
+
+def train_language_model(
+    labelled: DataFrame,
+    per_language: int = 1000,
+    most_texts: int = 50_000,
+    steps: int = 400,
+    seed: int = 0,
+    background: bool = False,
+) -> LanguageModel:
+    """Learn from the text and lang columns. Rows without a language or without a letter teach nothing.
+
+    The network is fitted on a bounded sample of rows, chosen by a hash of the text: about ``per_language`` distinct
+    texts of a language, and at most ``most_texts`` in all. Every step takes new windows from anywhere in those texts.
+
+    :param background: also learn the class ``und`` from made-up noise. Without it the probabilities of the known
+        languages add up to 1 for any text, which suits a labeller but not a filter.
+    """
+    windows, labels = draw_windows(labelled, steps * BATCH_WINDOWS, per_language, most_texts, seed)
+    if background and labels:
+        noise = _background_windows(len(labels) // 6, seed)
+        windows, labels = np.hstack([windows, noise]), labels + [UNDETERMINED] * noise.shape[1]
+    return fit_network(windows, labels, steps, seed)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -167,7 +210,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     docs: DataFrame, model: LanguageModel, least_score: float = 0.5, languages: Collection[str] | None = None
 ) -> DataFrame:
-    """The documents that are mostly in one of ``languages``, by default in any that the model knows."""
-    wanted = list(model.languages if languages is None else languages)
+    """The documents that are mostly in one of ``languages``, by default in any that the model knows.
+
+    Only a model with a background class can tell unknown scripts and encoded data from its languages.
+    """
+    wanted = list(set(model.languages) - {UNDETERMINED} if languages is None else languages)
     identified = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     return identified.where(F.col("lang_pred").isin(wanted) & (F.col("lang_score") >= least_score)).select("row.*")

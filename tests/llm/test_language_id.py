@@ -1,7 +1,16 @@
+import base64
+import random
+
 import numpy as np
 import pytest
 
-from loadwright.llm.language_id import LanguageModel, identify_language, keep_identified, train_language_model
+from loadwright.llm.language_id import (
+    LanguageModel,
+    draw_windows,
+    identify_language,
+    keep_identified,
+    train_language_model,
+)
 from tests.llm.corpus import DOCUMENTS, SYLLABLES, by_id, frame, prose
 
 LABELLED = [(number, prose(number, 60, lang), lang, "web") for lang in SYLLABLES for number in range(20)]
@@ -60,3 +69,43 @@ def test_nothing_is_identified_without_training(awkward, empty, model):
     found = identify_language(awkward, train_language_model(empty)).select("lang_pred", "lang_score")
     assert set(found.collect()) == {("und", 0.0)}
     assert identify_language(empty, model).collect() == []
+
+
+def plain_probabilities(model, text):
+    data, total = f" {text.lower()} ".encode(), 0
+    for start in range(0, len(data), 61):
+        window, pooled = data[start : start + 64].ljust(64, b"\xff"), []
+        for bank in model.filters:
+            responses = [sum(bank[k][window[at + k]] for k in range(len(bank))) for at in range(65 - len(bank))]
+            pooled += map(max, zip(*responses))
+        odds = np.exp(np.array(pooled, float) @ model.weights + model.biases)
+        total += sum(byte > 127 or chr(byte).isalpha() for byte in data[start : start + 61]) * odds / odds.sum()
+    return total / total.sum()
+
+
+def test_predictions_equal_a_plain_forward_pass(spark, model):
+    texts = ["a", "Kä 12", f"{prose(1, 20)} {'7 ' * 50} {prose(1, 25, 'east')}", prose(2, 9, "south") + prose(2, 9)]
+    for row in identify_language(frame(spark, texts), model).collect():
+        chances = plain_probabilities(model, row.text)
+        assert row[-2:] == (model.languages[chances.argmax()], pytest.approx(chances.max(), abs=1e-4))
+
+
+def test_of_languages_that_tie_the_first_wins(spark, model):
+    undecided = LanguageModel(model.languages, model.filters, 0 * model.weights, 0 * model.biases)
+    assert identify_language(frame(spark, [prose(1)]), undecided).first()[-2:] == ("east", pytest.approx(1 / 3))
+
+
+def test_training_windows_come_from_all_of_a_long_text(spark):
+    windows, labels = draw_windows(frame(spark, ["".join(letter * 9000 for letter in "abcdefgh")]), 500, 9, 9, 0)
+    assert set(windows[4].tobytes().decode()) == set("abcdefgh") and labels == ["north"] * 500
+
+
+@pytest.mark.parametrize("known", [["north"], ["north", "south"]])
+def test_a_filter_drops_unknown_scripts_and_encoded_data(spark, known):
+    training = spark.createDataFrame([row for row in LABELLED if row[2] in known], DOCUMENTS)
+    draw = random.Random(2)
+    clean = [prose(f"new {number}", 30, lang) for lang in known for number in range(50)]
+    foreign = [prose(number, 30, "east") for number in range(50)] + ["λόγος και έργο " * 9, "今天的火车很慢" * 9]
+    encoded = [" ".join(base64.b64encode(draw.randbytes(size)).decode() for _ in range(30)) for size in range(3, 53)]
+    kept = keep_identified(frame(spark, clean + foreign + encoded), train_language_model(training, background=True))
+    assert set(by_id(kept)) == set(range(len(clean)))
