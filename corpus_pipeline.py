@@ -22,9 +22,10 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not mostly in one of the languages that the labelled ones among them teach.
 
-    A document needs no label of its own to stay. If none has a label, nothing can be judged and all stay.
+    Unknown scripts and encoded data go. A document needs no label of its own to stay. If none has a label, nothing
+    can be judged and all stay.
     """
-    model = train_language_model(docs)
+    model = train_language_model(docs, background=True)
     return keep_identified(docs, model) if model.languages else docs
 
 
