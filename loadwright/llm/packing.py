@@ -10,13 +10,14 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Batches, Columns, map_batches, text_bytes, text_chunks, whole_groups
 from loadwright.llm.texts import Texts, bounds_of, ranges, run_bounds
 from loadwright.llm.tokens import shared_encoder
-from loadwright.storage.scratch import materialize
+from loadwright.operators.joins import lookup_join
+from loadwright.storage.scratch import materialize, materialize_measured
 
 ID_TYPE = np.dtype("<u4")
 # The length at which causal attention costs as much as the dense layers: twelve times a model width of 1024.
@@ -24,6 +25,7 @@ ATTENTION_PARITY = 12 * 1024
 OUTPUT_PIECES = 1024
 POOLS_PER_TASK = 64
 ROW_OVERHEAD_BYTES = 64
+REPEATS_AT_ONCE = 4096
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "cost double, ids binary"
@@ -60,13 +62,13 @@ def balance(lengths: list[int], capacity: int, parity: float) -> list[tuple[int,
     return placed
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> Columns:
+def _cut(rows: pa.RecordBatch, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> Columns:
     totals = np.diff(bounds)
     counts = (totals + capacity - 1) // capacity
     docs, starts = np.repeat(np.arange(len(totals)), counts), capacity * ranges(np.zeros_like(counts), counts)
     edges = np.append(bounds[docs] + starts, len(ids))
     packed = Texts(ids.view(np.uint8), edges * ids.itemsize).to_arrow()
-    return doc_ids.take(docs), starts, np.diff(edges), totals[docs], packed
+    return rows["doc_id"].take(docs), rows["repeat"].take(docs), starts, np.diff(edges), totals[docs], packed
 
 
 def _pack_pool(pool: pa.RecordBatch, pools: int, capacity: int, parity: float) -> Iterator[Columns]:
@@ -88,16 +90,21 @@ def _pack_pool(pool: pa.RecordBatch, pools: int, capacity: int, parity: float) -
         )
 
 
-def _deal(pieces: DataFrame, pools: int, *by: str | Column) -> DataFrame:
-    return pieces.withColumn("pool", F.pmod(F.xxhash64(*by), F.lit(pools)))
+def _weigh(texts: DataFrame) -> tuple[int, DataFrame]:
+    """The bytes of all rows, and the stored ``content`` and ``count`` of those that are repeated."""
+    alike = texts.groupBy("content", (F.length("text") + ROW_OVERHEAD_BYTES).alias("size")).count()
+    alike, total = materialize_measured(alike, F.expr("nvl(sum(size * count), 0)"))
+    return total, materialize(alike.where("count > 1").drop("size"))
 
 
-def _weigh(docs: DataFrame) -> tuple[int, int]:
-    """The bytes of all rows, and the most that the repeats of any one row can have."""
-    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD_BYTES).alias("size")
-    alike = docs.groupBy("doc_id", size).count()
-    total, repeated = alike.selectExpr("sum(size * count)", "max(size * (count - 1))").first()
-    return total or 0, repeated or 0
+def _numbered_repeats(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``repeat``, which counts equal rows from 0. Each shrinks to one row, which many tasks then multiply."""
+    single = lookup_join(texts, repeated, ["content"], "left_anti").withColumn("repeat", F.lit(0).cast("bigint"))
+    once = lookup_join(texts, repeated, ["content"]).dropDuplicates(["content"])
+    runs = once.withColumn("first", F.expr(f"explode(sequence(0L, count - 1, {REPEATS_AT_ONCE}))"))
+    ordinals = F.expr(f"explode(sequence(first, least(first + {REPEATS_AT_ONCE}, count) - 1))")
+    dealt = runs.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "content", "first")
+    return single.unionByName(dealt.withColumn("repeat", ordinals).drop("count", "first"))
 
 
 def pack_documents(
@@ -116,17 +123,18 @@ def pack_documents(
     doc_id. Other columns are ignored, and an empty table has no pieces.
 
     Pieces are dealt by hash into pools of about ``pool_bytes`` of text. Every pool is thus a fair sample of the
-    corpus, and is balanced by itself with less than one sequence of padding. Sequence ids may have gaps. Where the
-    repeats of one row would overfill a pool, pieces are dealt by their place in the input and not by their content.
+    corpus, and is balanced by itself with less than one sequence of padding. Sequence ids may have gaps. The hash
+    is that of a piece's content and of its number among the repeats of its row, so no repeats can overfill a pool.
     """
-    texts = docs.select("doc_id", text_bytes())
-    total_bytes, repeated_bytes = _weigh(docs)
+    content = F.struct("doc_id", F.xxhash64("text").alias("low"), F.xxhash64(F.lit(1), "text").alias("high"))
+    texts = docs.select("doc_id", text_bytes()).withColumn("content", content)
+    total_bytes, repeated = _weigh(texts)
     pools = total_bytes // pool_bytes + 1
     encoder = shared_encoder(docs.sparkSession, tokenizer_file)
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch, chunk in text_chunks(batches, 2 << 20):
-            yield _cut(batch["doc_id"], *encoder().encode(chunk, end_id), capacity)
+            yield _cut(batch, *encoder().encode(chunk, end_id), capacity)
 
     def pack(batches: Batches) -> Iterator[Columns]:
         for batch in whole_groups(batches, "pool"):
@@ -134,11 +142,9 @@ def pack_documents(
             for first, end in zip(edges, edges[1:]):
                 yield from _pack_pool(batch[first:end], pools, capacity, attention_parity)
 
-    pieces = map_batches(texts, cut, "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary")
-    if repeated_bytes <= pool_bytes:
-        pooled = _deal(pieces, pools, "doc_id", "start", "ids")
-    else:
-        pooled = materialize(_deal(pieces, pools, F.monotonically_increasing_id()))
+    columns = "doc_id bigint, repeat bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+    pieces = map_batches(_numbered_repeats(texts, repeated).drop("content"), cut, columns)
+    pooled = pieces.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids", "repeat"), F.lit(pools)))
     tasks = min(pools, max(pools // POOLS_PER_TASK, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     ordered = pooled.repartition(tasks, "pool").sortWithinPartitions("pool", "doc_id", "start", "doc_tokens", "ids")
     return map_batches(ordered, pack, PIECES)

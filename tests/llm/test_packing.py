@@ -62,6 +62,13 @@ def test_the_repeats_of_one_row_fill_all_pools_evenly(spark, tokenizer_path):
     assert len(in_pool) == 10 and max(in_pool.values()) < 250
 
 
+def test_many_repeats_and_null_ids_do_not_tie_the_packing_to_the_partitioning(spark, tokenizer_path, large_scale):
+    rows = [(7, prose(7, 20))] * 5000 + [(None, f"text {number}") for number in range(100, 400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    first, second = (pack_documents(docs.repartition(n), tokenizer_path, 1, 128, pool_bytes=50_000) for n in (2, 5))
+    assert Counter(first.collect()) == Counter(second.collect())
+
+
 def test_awkward_rows_and_an_empty_table(awkward, empty, tokenizer_path):
     tokenizer, missing = Tokenizer.from_file(tokenizer_path), Counter()
     for row in awkward.collect():
