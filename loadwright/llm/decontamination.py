@@ -1,8 +1,9 @@
 """Finding test items in training documents, also where they were edited or reworded in places.
 
-Rare n-grams of the items are the seeds. A passage that holds a seed is joined to the seed's items, and a local
-alignment of the two decides. The corpus is scanned twice, to learn what is rare and to cut out the passages, and
-nothing but those passages is shuffled.
+Rare n-grams of the items are the seeds, and so are their rare pairs of words, which a document may have with a
+word put between them. A passage that holds a seed is joined to the seed's items, and a local alignment of the two
+decides. The corpus is scanned twice, to learn what is rare and to cut out the passages, and nothing but those
+passages is shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,9 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.llm.alignment import GAP, MATCH, MISMATCH, align
-from loadwright.llm.batches import Batches, Columns, map_batches, text_bytes, text_chunks
+from loadwright.llm.batches import TALLY_ROWS, Batches, Columns, map_batches, text_bytes, text_chunks
 from loadwright.llm.bloom import bloom_filter, settle_listed
-from loadwright.llm.texts import LETTER_OR_DIGIT, Texts, run_bounds, scramble, window_hashes, window_starts
+from loadwright.llm.stock_wording import class_pairs
+from loadwright.llm.texts import LETTER_OR_DIGIT, Texts, run_bounds, scramble, window_hashes
 from loadwright.operators.joins import lookup_join
 from loadwright.sizing import fits_broadcast
 from loadwright.storage.scratch import materialize, materialize_measured
@@ -61,12 +63,19 @@ def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes() >> 1, bounds
 
 
-def _ngram_hits(words: np.ndarray, bounds: np.ndarray, length: int, find: Callable) -> tuple[np.ndarray, ...]:
-    """The position, the hash and the text of every n-gram that passes a filter."""
-    starts = window_starts(bounds, length)
-    grams = window_hashes(words, starts, length)
-    found = find(grams)
-    return starts[found], grams[found].view(np.int64), np.searchsorted(bounds, starts[found], "right") - 1
+def _pair_hashes(words: np.ndarray, distance: int = 1) -> np.ndarray:
+    return scramble(scramble(words[:-distance]) + words[distance:])
+
+
+def _hits(grams: np.ndarray, span: int, bounds: np.ndarray, find: Callable) -> np.ndarray:
+    """Of one hash for every position, the position, the hash and the text of those that pass a filter."""
+    places = find(grams)
+    rows = np.searchsorted(bounds, places, "right") - 1
+    return np.array([places, grams[places].view(np.int64), rows])[:, places + span <= bounds[rows + 1]]
+
+
+def _ngram_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    return window_hashes(words, np.arange(len(words) - length + 1), length)
 
 
 def _overlapping(item: np.ndarray, most_words: int) -> list[np.ndarray]:
@@ -76,82 +85,110 @@ def _overlapping(item: np.ndarray, most_words: int) -> list[np.ndarray]:
 
 
 def _segments(items: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
-    """Stored (segment, item_id, item_words, grams), and the number of n-grams."""
+    """Stored (segment, item_id, item_words, grams, pairs), and the number of n-grams and pairs."""
 
     def split(batches: Batches) -> Iterator[Columns]:
         for batch, texts in text_chunks(batches):
             words, bounds = _word_hashes(texts)
-            rows, parts, grams = [], [], []
+            rows, parts = [], []
             for row in np.flatnonzero(np.diff(bounds) >= matching.seed_words):
                 item = words[bounds[row] : bounds[row + 1]]
                 for part in _overlapping(item, matching.segment_words):
-                    starts = np.arange(len(part) - matching.seed_words + 1)
                     rows.append(row)
-                    parts.append(part.view(np.int64))
-                    grams.append(window_hashes(part, starts, matching.seed_words).view(np.int64))
-            yield batch["item_id"].take(np.array(rows, int)), parts, grams
+                    parts.append((part, _ngram_hashes(part, matching.seed_words), _pair_hashes(part)))
+            hashes = ([part[kind].view(np.int64) for part in parts] for kind in range(3))
+            yield batch["item_id"].take(np.array(rows, int)), *hashes
 
-    columns = f"item_id {dict(items.dtypes)['item_id']}, item_words array<bigint>, grams array<bigint>"
+    arrays = "item_words array<bigint>, grams array<bigint>, pairs array<bigint>"
+    columns = f"item_id {dict(items.dtypes)['item_id']}, {arrays}"
     segments = map_batches(items.select("item_id", text_bytes()), split, columns)
     numbered = segments.withColumn("segment", F.monotonically_increasing_id())
-    return materialize_measured(numbered, F.coalesce(F.sum(F.size("grams")), F.lit(0)))
+    return materialize_measured(numbered, F.coalesce(F.sum(F.size("grams") + F.size("pairs")), F.lit(0)))
+
 
+def _distinct_contexts(seen: np.ndarray, enough: int) -> np.ndarray:
+    """The distinct (gram, context) columns. Of a gram that has ``enough`` to be common, no more need travel."""
+    seen = seen[:, np.unique(seen[0] ^ seen[1], return_index=True)[1]]
+    seen = seen[:, np.argsort(seen[0])]
+    return seen[:, np.append(np.ones(min(enough, seen.shape[1]), bool), seen[0, enough:] != seen[0, :-enough])]
 
-def _context_counts(docs: DataFrame, length: int, find: Callable) -> DataFrame:
-    """For each n-gram that passes the filter, between how many different pairs of words the corpus has it.
+
+def _context_counts(docs: DataFrame, length: int, find: Callable, most_rare: int) -> DataFrame:
+    """For each n-gram or pair that passes the filter, between how many different pairs of words the corpus has it.
 
     A stock phrase has many contexts. A leaked passage has few, however often it was copied, and so stays rare.
+    The count of a pair is exact up to ``most_rare``, and beyond that says only that it is common.
     """
 
+    def in_context(words: np.ndarray, bounds: np.ndarray, hashes: np.ndarray, span: int) -> np.ndarray:
+        places, grams, rows = _hits(hashes, span, bounds, find)
+        before = words[places - 1] * (places > bounds[rows])
+        after = words.take(places + span, mode="clip") * (places + span < bounds[rows + 1])
+        return np.array([grams, (scramble(before) + after).view(np.int64)])
+
     def contexts(batches: Batches) -> Iterator[Columns]:
+        pairs = [np.zeros((2, 0), np.int64)]
         for _, texts in text_chunks(batches):
             words, bounds = _word_hashes(texts)
-            places, grams, rows = _ngram_hits(words, bounds, length, find)
-            before = words[places - 1] * (places > bounds[rows])
-            after = words.take(places + length, mode="clip") * (places + length < bounds[rows + 1])
-            yield grams, (scramble(before) + after).view(np.int64)
+            yield in_context(words, bounds, _ngram_hashes(words, length), length)
+            pairs.append(in_context(words, bounds, _pair_hashes(words), 2))
+            if sum(part.shape[1] for part in pairs) >= TALLY_ROWS:
+                pairs = [pairs[0], _distinct_contexts(np.hstack(pairs), most_rare + 1)]
+                if 2 * pairs[1].shape[1] >= TALLY_ROWS:
+                    yield pairs.pop()
+        yield _distinct_contexts(np.hstack(pairs), most_rare + 1)
 
     seen = map_batches(docs.select(text_bytes()), contexts, "gram bigint, context bigint")
     return seen.distinct().groupBy("gram").count()
 
 
-def _seeds(docs: DataFrame, segments: DataFrame, grams_total: int, matching: Matching) -> tuple[DataFrame, int]:
-    """Stored (gram, segment) and their number. Only the corpus decides what is rare, however many items share it."""
-    grams = segments.select("segment", F.posexplode("grams").alias("place", "gram"))
-    in_corpus = _context_counts(docs, matching.seed_words, bloom_filter(grams.select("gram"), grams_total))
-    uses = (
-        in_corpus.unionByName(grams.selectExpr("gram", "0L AS count", "segment"), allowMissingColumns=True)
+def _rated_grams(docs: DataFrame, segments: DataFrame, grams_total: int, matching: Matching) -> tuple[DataFrame, int]:
+    """Stored (gram, segment, place, span, items, is_seed), and the number of seeds.
+
+    Only the corpus decides what is rare, however many items share it.
+    """
+    grams, pairs = (
+        segments.select("segment", F.lit(span).alias("span"), F.posexplode(name).alias("place", "gram"))
+        for name, span in (("grams", matching.seed_words), ("pairs", 2))
+    )
+    both, most_rare = grams.union(pairs), int(matching.rare_share * docs.count()) + 10
+    in_corpus = _context_counts(docs, matching.seed_words, bloom_filter(both.select("gram"), grams_total), most_rare)
+    uses = materialize(
+        in_corpus.unionByName(both.selectExpr("gram", "0L AS count", "segment"), allowMissingColumns=True)
         .groupBy("gram")
-        .agg(F.sum("count").alias("uses"), (F.count("segment") > matching.stock_items).alias("is_stock"))
+        .agg(F.sum("count").alias("uses"), F.count("segment").alias("items"))
     )
     segment = Window.partitionBy("segment")
     size = F.count("*").over(segment) + matching.seed_words - 1
     along, span = segment.orderBy("place"), matching.sure_words - matching.seed_words
     ahead, behind = along.rowsBetween(0, span), along.rowsBetween(-span, 0)
     whole_stretch = (F.count("*").over(ahead) > span) | (F.col("place") == 0)
-    is_rare = F.col("uses") <= matching.rare_share * docs.count() + 10
-    shared_place = F.when(F.col("is_stock") | ~is_rare, F.col("place"))
+    is_rare = F.col("uses") <= most_rare
+    shared_place = F.when((F.col("items") > matching.stock_items) | ~is_rare, F.col("place"))
     previous = F.max(shared_place).over(along.rowsBetween(Window.unboundedPreceding, -1))
     newly_covered = F.when(shared_place.isNotNull(), F.least(shared_place - previous, F.lit(matching.seed_words)))
     rated = (
-        lookup_join(grams, materialize(uses), ["gram"])
+        lookup_join(grams, uses, ["gram"])
         .withColumn("newly_covered", newly_covered)
         .withColumn("rarest_ahead", F.when(whole_stretch, F.min("uses").over(ahead)))
         .withColumn("needed", F.col("uses") == F.max("rarest_ahead").over(behind))
         .withColumn("templated", F.sum("newly_covered").over(segment) >= matching.needed_words(size))
+        .withColumn("is_seed", is_rare | F.col("needed") | F.col("templated"))
     )
-    seeds = rated.where(is_rare | F.col("needed") | F.col("templated"))
-    return materialize_measured(seeds.select("gram", "segment"), F.count("*"))
+    rated_pairs = lookup_join(pairs, uses, ["gram"]).withColumn("is_seed", is_rare).drop("uses")
+    return materialize_measured(rated.select(rated_pairs.columns).union(rated_pairs), F.count_if("is_seed"))
 
 
 def _passages(docs: DataFrame, matching: Matching, find: Callable) -> DataFrame:
     """Stored (passage, doc_id, first, words, grams): each stretch with seeds, and all that a copy there can span."""
-    stretch, reach = matching.segment_words, matching.longest_copy()
+    stretch, reach, length = matching.segment_words, matching.longest_copy(), matching.seed_words
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for batch, texts in text_chunks(batches):
             words, bounds = _word_hashes(texts)
-            places, grams, rows = _ngram_hits(words, bounds, matching.seed_words, find)
+            shapes = (_ngram_hashes(words, length), length), (_pair_hashes(words), 2), (_pair_hashes(words, 2), 3)
+            hits = np.hstack([_hits(hashes, span, bounds, find) for hashes, span in shapes])
+            places, grams, rows = hits[:, np.argsort(hits[0])]
             runs = run_bounds(places - (places - bounds[rows]) % stretch)
             rows = rows[runs[:-1]]
             firsts = np.maximum(places[runs[:-1]] - reach, bounds[rows])
@@ -168,6 +205,37 @@ def _passages(docs: DataFrame, matching: Matching, find: Callable) -> DataFrame:
     return materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
 
 
+def _class_members(rated: DataFrame, segments: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
+    """The stored segments that have a stock seed, and their number.
+
+    The wording of such a segment is all that about as many items share as its most shared seed.
+    """
+    most_shared = F.max(F.when(F.col("is_seed"), F.col("items"))).over(Window.partitionBy("segment"))
+    stock = rated.withColumn("most", most_shared).where(f"most > {matching.stock_items} AND 2 * items >= most")
+    places = F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.expr("sequence(place, place + span - 1)")))))
+    members = stock.groupBy("segment").agg(places.alias("covered")).join(segments, "segment")
+    worded = members.selectExpr("segment", "item_words", "covered", "transform(covered, at -> item_words[at]) wording")
+    return materialize_measured(worded.withColumn("class", F.xxhash64("wording")), F.count("*"))
+
+
+def _pairs(passages: DataFrame, rated: DataFrame, segments: DataFrame, matching: Matching) -> DataFrame:
+    """The distinct (passage, segment) that share a seed, without those that stock wording is proven to mislead to."""
+    held = passages.select("passage", F.explode("grams").alias("gram"))
+
+    def meeting(seeds: DataFrame, partner: str) -> DataFrame:
+        found = lookup_join(held, seeds.select("gram", partner), ["gram"], spread_by=["passage"])
+        return found.select("passage", partner)
+
+    seeds, is_stock = rated.where("is_seed"), F.col("items") > matching.stock_items
+    pairs = meeting(seeds.where(~is_stock), "segment")
+    members, member_count = _class_members(rated, segments, matching)
+    if member_count:
+        class_seeds = materialize(seeds.where(is_stock).join(members, "segment").select("gram", "class").distinct())
+        met = meeting(class_seeds, "class").distinct().join(passages.select("passage", "words"), "passage")
+        pairs = pairs.union(class_pairs(met, members, matching.needed_words))
+    return pairs.distinct()
+
+
 def _may_be_copy(matching: Matching) -> Column:
     """Whether a pair would score enough if each item word that the passage has stood in just the right place.
 
@@ -210,11 +278,10 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     share an id, null included, count as one document or item. Other columns are ignored.
     """
     segments, grams_total = _segments(items, matching)
-    seeds, seed_count = _seeds(docs, segments, grams_total, matching)
-    passages = _passages(docs, matching, bloom_filter(seeds.select("gram"), seed_count))
-    held = passages.select("passage", F.explode("grams").alias("gram"))
-    pairs = lookup_join(held, seeds, ["gram"], spread_by=["passage"]).select("passage", "segment").distinct()
-    candidates = lookup_join(pairs, segments.drop("grams"), ["segment"], spread_by=["passage"])
+    rated, seed_count = _rated_grams(docs, segments, grams_total, matching)
+    passages = _passages(docs, matching, bloom_filter(rated.where("is_seed").select("gram"), seed_count))
+    pairs = _pairs(passages, rated, segments, matching)
+    candidates = lookup_join(pairs, segments.drop("grams", "pairs"), ["segment"], spread_by=["passage"])
     copy = F.struct((F.col("points") / (MATCH * F.col("size"))).alias("score"), "first_word", "last_word")
     return (
         _alignments(candidates.join(passages, "passage").where(_may_be_copy(matching)))

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from loadwright.llm import decontamination
 from loadwright.llm.alignment import GAP, MATCH, MISMATCH, align
 from loadwright.llm.decontamination import drop_contaminated, find_contamination
+from loadwright.llm.stock_wording import needed_pairs
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, frame, prose, words_of
 
 ITEMS = "item_id bigint, text string"
@@ -172,3 +173,44 @@ def test_awkward_rows_and_items(spark, awkward, settings, broadcast_limit):
 @pytest.mark.parametrize("items", [[], [(1, prose(1))]])
 def test_empty_tables(spark, awkward, empty, items):
     assert find_contamination(empty if items else awkward, spark.createDataFrame(items, ITEMS)).collect() == []
+
+
+def test_copies_without_three_words_in_a_row_are_found(spark):
+    items = [prose(f"item {number}", 16 + 3 * number).split() for number in range(12)]
+    edits = [
+        lambda words: ["other" if place % 3 == 2 else word for place, word in enumerate(words)],
+        lambda words: [f"{word} very" if place % 2 else word for place, word in enumerate(words)],
+        lambda words: [f"{word} very" for word in words],
+    ]
+    copies, items = [" ".join(edit(item)) for item in items for edit in edits], list(map(" ".join, items))
+    texts = [f"{prose(number, 20)} {copy} {prose(-number, 20)}" for number, copy in enumerate(copies)]
+    expected = copies_among_all_pairs(texts, items)
+    assert copies_found(spark, texts, items) == expected and len(expected) == 36
+
+
+@given(sequences, sequences)
+def test_every_alignment_has_the_pairs_that_its_score_implies(item, passage):
+    near = {*zip(passage, passage[1:]), *zip(passage, passage[2:])}
+    present = sum(pair in near for pair in zip(item, item[1:]))
+    assert present >= needed_pairs(len(item), plain_score(item, passage) / MATCH)
+
+
+@pytest.mark.parametrize(("shared", "quoted", "own"), [(8, 8, 20), (13, 13, 15), (24, 7, 10)])
+def test_candidates_do_not_grow_as_documents_times_items(spark, large_scale, monkeypatch, shared, quoted, own):
+    paired, pairs = [], decontamination._pairs
+    monkeypatch.setattr(decontamination, "_pairs", lambda *given: paired.append(pairs(*given)) or paired[0])
+    # Made up for the test: items with one instruction, and a copy that has only every other word of the rest.
+    opening = [f"instruction{place}" for place in range(shared)]
+    items = [" ".join([*opening, *(f"item{number}x{place}" for place in range(own))]) for number in range(60)]
+    texts = [" ".join([*opening[:quoted], prose(number, 10)]) for number in range(100)]
+    texts.append(" ".join([*opening, *(f"item7x{place}" if place % 2 else "other" for place in range(own))]))
+    expected = copies_among_all_pairs(texts[-1:], items)
+    assert copies_found(spark, texts, items) == {(100, item): score for (_, item), score in expected.items()}
+    assert paired[0].count() == len(expected) == {8: 0, 13: 1, 24: 60}[shared]
+
+
+def test_of_equal_copies_the_first_counts(spark):
+    item = prose("twice", 20, "south")
+    docs = frame(spark, [f"{prose(gap, 5)} {item} {prose(-gap, gap)} {item}" for gap in (70, 900)])
+    found = find_contamination(docs, spark.createDataFrame([(1, item)], ITEMS))
+    assert [row[2:] for row in found.collect()] == [(1.0, 5, 24)] * 2
