@@ -29,6 +29,8 @@ def write_token_files(
     """Write one ``.bin`` file per task into a new folder, and return the (file_path, doc_no, doc_id) of each row.
 
     A special token that is spelled out in a text is encoded as ordinary text, so it cannot pass for a separator.
+    A null or empty text is a separator alone, and a long one is written whole. Repeated rows and those with a null
+    id each get their turn. Other columns are ignored, and an empty table writes no document.
     """
     files = FileSystem(docs.sparkSession, folder)
     if files.exists(folder):

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loadwright.llm import jobs
+from loadwright.llm.token_files import write_token_files
 from tests.helpers import table_rows
 from tests.llm.corpus import by_id
 
@@ -98,3 +99,10 @@ def test_fingerprints_are_sixteen_hexadecimal_digits_and_copies_share_a_group(sp
     for key, doc in documents.items():
         assert re.fullmatch("[0-9a-f]{16}", found[key].fingerprint)
         assert groups.setdefault(doc["text"], found[key].component_id) == found[key].component_id <= key
+
+
+def test_the_token_index_has_the_tokenizers_count_for_every_document(spark, data_dir, documents, tmp_path):
+    folder, tokenizer = str(tmp_path / "tokens"), Tokenizer.from_file(jobs.tokenizer_file())
+    turns = write_token_files(jobs.read_documents(spark, data_dir), folder, jobs.tokenizer_file(), 49407)
+    counts = jobs.token_index(spark, folder, 49407).join(turns, ["file_path", "doc_no"]).select("doc_id", "n_tokens")
+    assert dict(counts.collect()) == {key: len(tokenizer.encode(doc["text"])) for key, doc in documents.items()}

@@ -1,6 +1,7 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from loadwright.llm.quality_classifier import (
@@ -9,6 +10,7 @@ from loadwright.llm.quality_classifier import (
     score_quality,
     train_quality_model,
 )
+from loadwright.llm.texts import Texts, window_hashes
 from tests.llm.corpus import by_id, frame, prose
 
 LABELS = "doc_id bigint, quality int"
@@ -72,3 +74,30 @@ def test_without_both_classes_every_text_gets_the_prior(spark, awkward, empty, l
         pytest.approx(score)
     ]
     assert score_quality(empty, model).collect() == []
+
+
+def plain_score(model, text):
+    def look(byte):
+        letter = chr(byte)
+        return ord("a" if byte > 127 or letter.islower() else "A" if letter.isupper() else letter)
+
+    words = text.encode().split()
+    hashes = [int(Texts.of(pa.array([word.lower()])).hashes()[0]) for word in words]
+    shapes, log_odds = [], model.bias
+    for at, word in enumerate(words):
+        looks = bytes(map(look, word))
+        shouts, repeats = looks.count(b"A") > looks.count(b"a"), at > 0 and hashes[at] == hashes[at - 1]
+        shapes.append(looks[0] << 10 | looks[-1] << 2 | shouts << 1 | repeats)
+    for first, tokens, orders in ((0, hashes, (1, 2)), (1 << 19, shapes, (1, 2, 3))):
+        grams = {gram for order in orders for gram in zip(*(tokens[skip:] for skip in range(order)))}
+        codes = {int(window_hashes(np.array(gram, np.uint64), np.zeros(1, int), len(gram))[0]) for gram in grams}
+        features = list({first + (code >> 45) for code in codes})
+        log_odds += model.weights[features] @ model.ratios[features] / (np.linalg.norm(model.ratios[features]) or 1)
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def test_scores_equal_a_plain_sum_over_each_texts_ngrams(spark):
+    docs = frame(spark, [prose(number, 30) if number % 2 else spoiled(number) for number in range(40)] + ["", "?"])
+    model = train_quality_model(docs, spark.createDataFrame([(number, number % 2) for number in range(30)], LABELS))
+    for row in score_quality(docs, model).collect():
+        assert row.quality_score == pytest.approx(plain_score(model, row.text), abs=1e-5)

@@ -2,6 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from loadwright.llm.sharding import Permutation, assign_shards, row_in_slot, write_shards
 from tests.llm.corpus import frame
@@ -49,3 +50,20 @@ def test_awkward_rows_and_an_empty_table(awkward, empty):
     assert {(row.key, row.position, row["_range"], row["odd. name"]) for row in rows} == {("mine",) * 4}
     assert {row.row_no for row in rows if row.doc_id is None} == {0, 1}
     assert assign_shards(empty, 4).collect() == []
+
+
+@pytest.mark.parametrize(("size", "height", "width"), [(5, 3, 2), (101, 11, 10), (1000, 32, 32)])
+def test_the_permutation_equals_a_plain_feistel_walk(spark, size, height, width):
+    def network(cell):
+        for step in range(1, 9):
+            (left, right), noise = divmod(cell, width), 42
+            for value, length in ((5, 8), (step, 4), (right, 8)):
+                noise = xxh64_intdigest(value.to_bytes(length, "little"), noise)
+            cell = right * height + (left + noise - (noise >> 63 << 64)) % height
+        return cell
+
+    def walk(cell):
+        return cell if (cell := network(cell)) < size else walk(cell)
+
+    positions = spark.range(size).select(Permutation(size, seed=5).forward(F.col("id")))
+    assert [position for (position,) in positions.collect()] == list(map(walk, range(size)))
