@@ -23,6 +23,7 @@ from loadwright.llm.token_files import count_tokens
 from loadwright.llm.unigrams import score_unigrams, train_unigram_model
 from loadwright.sizing import spread
 from loadwright.storage.files import read_parquet
+from loadwright.storage.scratch import materialize
 
 TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -99,7 +100,10 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_index(spark: SparkSession, token_dir: str, separator: int, dtype: str = "<u2") -> DataFrame:
-    """Where every document of a folder of flat token files starts, and how many tokens it has."""
+    """Where every document of a folder of flat token files starts, and how many tokens it has.
+
+    :func:`count_tokens` says how empty documents, empty files and a missing last separator count.
+    """
     return count_tokens(spark, token_dir, separator, dtype)
 
 
@@ -122,10 +126,16 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     there is no grown_shard.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
-    return assign_shards(read_table(spark, data_dir, "documents").select("doc_id", "text"), SHARDS).select(
+    described = read_table(spark, data_dir, "documents").select(
         "doc_id",
         (F.length(content).cast("bigint") + 1).alias("size"),
         F.crc32(content).alias("text_crc32"),
+        F.xxhash64("text").alias("digest"),
+    )
+    return assign_shards(materialize(described), SHARDS, order_by=["doc_id", "digest"]).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("rows").alias("law"),
         "shard",
         "slot",
