@@ -5,6 +5,7 @@ from loadwright.errors import LoadError, MissingTableError, RejectedRowsError, S
 from loadwright.functions.delimited import Dialect
 from loadwright.operators.mapping import Mapping
 from loadwright.plans.flow import APPEND, REPLACE, Flow, LoadRules
+from loadwright.plans.merges import delete_keys, delete_rows, update_rows
 from loadwright.plans.process import Process, Step, TaskSet, run_tasks
 from loadwright.plans.replay import replay_rejects
 from loadwright.plans.run import Run
@@ -16,10 +17,11 @@ from loadwright.plans.sources import (
     ListSource,
     QuerySource,
     RecordSource,
+    RegionalListSource,
     TableSource,
     WorkbookSource,
 )
-from loadwright.plans.statements import Assign, Call, Capture, Statement
+from loadwright.plans.statements import Assign, Call, Capture, DefineProcedure, Statement
 from loadwright.plans.stored_process import read_process, run_queue, run_request
 from loadwright.plans.targets import (
     DatabaseTarget,
@@ -33,6 +35,7 @@ from loadwright.plans.warehouse import Warehouse
 from loadwright.schema import column
 from loadwright.session import build_session
 from loadwright.sources.database import Database
+from loadwright.storage.layout import Layout
 
 __all__ = [
     "APPEND",
@@ -43,6 +46,7 @@ __all__ = [
     "Database",
     "DatabaseSource",
     "DatabaseTarget",
+    "DefineProcedure",
     "Dialect",
     "EntitySource",
     "EntityTarget",
@@ -50,6 +54,7 @@ __all__ = [
     "FileTarget",
     "Flow",
     "FrameSource",
+    "Layout",
     "ListSource",
     "ListTarget",
     "LoadError",
@@ -59,6 +64,7 @@ __all__ = [
     "Process",
     "QuerySource",
     "RecordSource",
+    "RegionalListSource",
     "RejectedRowsError",
     "Run",
     "SchemaDriftError",
@@ -75,9 +81,12 @@ __all__ = [
     "WorkbookTarget",
     "build_session",
     "column",
+    "delete_keys",
+    "delete_rows",
     "read_process",
     "replay_rejects",
     "run_queue",
     "run_request",
     "run_tasks",
+    "update_rows",
 ]

@@ -1,5 +1,7 @@
 """The layouts of the loader's own tables, and of the stores that it exchanges data with."""
 
+from loadwright.storage.layout import Layout
+
 TASK_NAME_WIDTH = 255
 DESCRIPTION_WIDTH = 500
 USER_NAME_WIDTH = 25
@@ -62,8 +64,19 @@ COLUMN_CATALOG = """
     table_name string, column_no int, column_name string, data_type string, max_length int, default_value string
 """
 
-# How the stores are sliced: what is changed or looked up together lies in one of a bounded number of folders.
-REQUEST_SLICES = "calendar_year"
-LIST_SLICES = "pmod(xxhash64(list_name, item_id DIV 1000000), 16)"
-ENTITY_SLICES = "pmod(xxhash64(store_table, partition_key), 32)"
-DOCUMENT_SLICES = "pmod(xxhash64(library_path), 32)"
+# How the stores are laid out: what is changed or looked up together lies in one folder of bounded size.
+REQUEST_LAYOUT = Layout(["calendar_year"])
+ARCHIVE_LAYOUT = Layout(computed={"log_year": "year(process_date)"})
+LIST_LAYOUT = Layout(
+    computed={"_list_group": "pmod(xxhash64(list_name), {groups})", "_id_group": "pmod(item_id DIV 10000, {groups})"},
+    sort_by=["list_name", "item_id"],
+)
+ENTITY_LAYOUT = Layout(
+    computed={
+        "_table_group": "pmod(xxhash64(store_table), 64)",
+        "_key_group": "pmod(xxhash64(partition_key), {groups})",
+    },
+    bucket_by=["store_table", "partition_key", "row_key"],
+    groups=4,
+)
+DOCUMENT_LAYOUT = Layout(computed={"_path_group": "pmod(xxhash64(library_path), {groups})"})

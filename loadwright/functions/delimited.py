@@ -68,6 +68,12 @@ def split_records(text: Column, dialect: Dialect) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(dialect.record_end), text), F.lit(record))
 
 
+def leaves_open(text: Column, separator: str) -> Column:
+    """Whether text that begins with a field ends within a quoted one."""
+    closed = f'(?>{_OPEN_QUOTE}"|(?!")){_text_before(separator)}'
+    return text.rlike(rf"(?s)\A(?:{closed}{literal_pattern(separator)})*+{_OPEN_QUOTE}\z")
+
+
 def split_fields(record: Column, separator: str) -> Column:
     """A record's fields without their quotes; null if a quoted field does not close properly."""
 

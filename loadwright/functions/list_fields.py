@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loadwright.functions.arrays import last_of_each, or_empty
+from loadwright.functions.cultures import parse_local_number, parse_local_time
 from loadwright.functions.multivalue import encode_choices, encode_lookup_ids
 from loadwright.functions.text import after_first, blank_to_null
 from loadwright.functions.typed import parse_double, parse_guid, parse_integer, parse_time, to_store_text
@@ -38,7 +39,7 @@ DEFAULT_LENGTHS = {
 }
 OTHER_LENGTH = 4000
 
-# Cultures that write 1.234,5 where the others write 1,234.5.
+# The cultures of a catalog that write 1.234,5 where its others write 1,234.5.
 DECIMAL_COMMA_CULTURES = ["de-DE"]
 
 
@@ -96,9 +97,16 @@ def parse_field(text: Column, kind: str, culture: Column) -> Column:
     return text
 
 
-def read_field(filled_text: Column, kind: str, culture: Column) -> Column:
-    """Like :func:`parse_field`, with the kind's own value for absent text."""
-    value = parse_field(filled_text, kind, culture)
+def parse_regional_field(text: Column, kind: str, region: Column) -> Column:
+    """Like :func:`parse_field`, with numbers and dates in all the forms of a ``Culture``."""
+    local = {"number": parse_local_number, "time": parse_local_time}.get(kind)
+    return local(text, region) if local else parse_field(text, kind, F.lit(None))
+
+
+def read_field(filled_text: Column, kind: str, culture: Column, region: Column | None = None) -> Column:
+    """The value by the catalog's culture or else by a ``region``'s, with the kind's own value for absent text."""
+    regional = region is not None
+    value = parse_regional_field(filled_text, kind, region) if regional else parse_field(filled_text, kind, culture)
     return F.when(F.isnull(filled_text), ABSENT_VALUES[kind]).otherwise(value) if kind in ABSENT_VALUES else value
 
 
@@ -108,8 +116,10 @@ def is_invalid(text: Column, kind: Column, culture: Column) -> Column:
     return F.isnotnull(blank_to_null(text)) & F.coalesce(*unreadable, F.lit(False))
 
 
-def encode_field(value: Column, data_type: T.DataType, kind: Column, culture: Column) -> Column:
-    """A value as the text that :func:`parse_field` reads back from a field of this kind and culture.
+def encode_field(
+    value: Column, data_type: T.DataType, kind: Column, culture: Column, region: Column | None = None
+) -> Column:
+    """A value as the text that :func:`read_field` reads back from a field of this kind and culture.
 
     Text is written as it is. Arrays of integers are lookup ids, and other arrays are choices.
     """
@@ -119,8 +129,10 @@ def encode_field(value: Column, data_type: T.DataType, kind: Column, culture: Co
             return F.when(kind == "text", to_store_text(value, data_type)).otherwise(as_integer)
         case T.FractionalType():
             text, whole = value.cast("string"), value.try_cast("bigint")
+            by_catalog = F.when(culture.isin(DECIMAL_COMMA_CULTURES), ",").otherwise(".")
+            mark = by_catalog if region is None else region["decimal_mark"]
             return (
-                F.when((kind == "number") & culture.isin(DECIMAL_COMMA_CULTURES), F.translate(text, ".", ","))
+                F.when(kind == "number", F.replace(text, F.lit("."), mark))
                 .when((kind == "integer") & (whole == value), whole.cast("string"))
                 .otherwise(text)
             )

@@ -70,6 +70,17 @@ def parse_property(text: Column, type_name: str) -> Column:
     return parse_base64(text) if type_name == "Binary" else parse_text(text, PROPERTY_TYPES[type_name])
 
 
+def properties_variant(properties: Column) -> Column:
+    """A bag as a VARIANT object. Each value has the type of its own tag, and one that is invalid for it stays text."""
+
+    def typed(item: Column) -> Column:
+        text = item["text_value"]
+        readings = [F.when(item["type_name"] == name, parse_property(text, name)) for name in PROPERTY_TYPES]
+        return F.coalesce(*(value.cast("variant") for value in [*readings, text]))
+
+    return F.to_variant_object(F.map_from_arrays(properties["name"], F.transform(properties, typed)))
+
+
 def property_type(field: T.StructField) -> str:
     """The type under which a column is stored. Decimals are text, because a Double would lose digits."""
     match field.dataType:
@@ -93,8 +104,14 @@ def _stored_text(field: T.StructField) -> Column:
 
 
 def encode_properties(fields: list[T.StructField]) -> Column:
-    """Columns as a bag. The store does not tell empty text from null."""
-    return F.array(*(_property(F.lit(f.name), F.lit(property_type(f)), _stored_text(f)) for f in fields))
+    """Columns as a bag, times with their fractions. The store does not tell empty text from null."""
+
+    def text(field: T.StructField) -> Column:
+        if property_type(field) != "DateTime":
+            return _stored_text(field)
+        return F.replace(named(field.name).cast("timestamp_ntz").cast("string"), F.lit(" "), F.lit("T"))
+
+    return F.array(*(_property(F.lit(field.name), F.lit(property_type(field)), text(field)) for field in fields))
 
 
 def properties_xml(partition_key: Column, row_key: Column, fields: list[T.StructField]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import Warehouse
-from loadwright.control_tables import REQUEST_SLICES, RUN_LOG
+from loadwright.control_tables import REQUEST_LAYOUT, RUN_LOG
 from loadwright.jobs.inputs import AS_OF, Inputs
 from loadwright.operators import coverage
 from loadwright.operators.log_events import auto_queue_events
@@ -41,7 +41,7 @@ def active_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def guarded_request_append(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Admit the waiting run requests, refusing unknown processes and runs that are already open."""
     inputs = Inputs(spark, data_dir)
-    requests = inputs.adopt(Warehouse(spark, work_dir), "run_requests", slice_by=REQUEST_SLICES)
+    requests = inputs.adopt(Warehouse(spark, work_dir), "run_requests", layout=REQUEST_LAYOUT)
     decided = admit_requests(inputs.calls("request").distinct(), requests.read(), inputs.read("process_defs"))
     requests.append(decided.where("outcome = 'added'"))
     return decided.select(
@@ -63,7 +63,7 @@ def auto_queue_successors(
 ) -> DataFrame:
     """Queue the next process of every Started run's chain for the same period, and log each attempt."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    requests = inputs.adopt(warehouse, "run_requests", slice_by=REQUEST_SLICES)
+    requests = inputs.adopt(warehouse, "run_requests", layout=REQUEST_LAYOUT)
     decided = admit_successors(requests.read(), inputs.read("process_defs"), now)
     requests.append(decided.where("outcome = 'added'"))
     append_events(warehouse.table("run_log").ensure(RUN_LOG), auto_queue_events(decided), ["queue_id", "status_id"])
@@ -82,7 +82,7 @@ def auto_queue_successors(
 def stop_requested_runs(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stop the open runs that the waiting calls name, and return every run's status with the call that stopped it."""
     inputs = Inputs(spark, data_dir)
-    requests = inputs.adopt(Warehouse(spark, work_dir), "run_requests", slice_by=REQUEST_SLICES)
+    requests = inputs.adopt(Warehouse(spark, work_dir), "run_requests", layout=REQUEST_LAYOUT)
     calls = inputs.calls("stop")
     stopped = stop_runs(requests.read(), calls).select("queue_id", "stop_call_id").dropna()
     requests.rewrite(lambda runs: stop_runs(runs, calls), lambda runs: runs.join(stopped, "queue_id", "left_semi"))

@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import REPLACE, EntitySource, EntityTarget, Flow, FrameSource, TableTarget, Warehouse, run_tasks
-from loadwright.control_tables import ENTITY_SLICES, ENTITY_STORE
+from loadwright.control_tables import ENTITY_LAYOUT, ENTITY_STORE
 from loadwright.functions.properties import properties_xml, property_texts
 from loadwright.functions.typed import hex_text
 from loadwright.jobs.inputs import Inputs
 from loadwright.operators.entities import ENTITY_KEY, decode_entities, discover_columns, property_rows
+from loadwright.plans.merges import stage_absent
+from loadwright.sizing import estimated_bytes
+from loadwright.storage.probes import rows_with
+from loadwright.storage.table import Table
 
 # The meter properties that reports rely on, with the types they expect.
 METER_PROPERTIES = {
@@ -24,6 +28,14 @@ METER_PROPERTIES = {
 }
 
 
+def _store_with(warehouse: Warehouse, exported: DataFrame) -> Table:
+    """The warehouse's entity store, once it has taken in those exported entities that it lacked."""
+    store = warehouse.table("entities").ensure(ENTITY_STORE, layout=ENTITY_LAYOUT.sized_for(estimated_bytes(exported)))
+    with store.change() as change:
+        stage_absent(store, change, exported.dropDuplicates(ENTITY_KEY).to(store.schema), ENTITY_KEY)
+    return store
+
+
 def entity_property_decode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """One row per entity and property, with its type and text. Unreadable payloads are quarantined."""
     decoded = decode_entities(Inputs(spark, data_dir).read("entity_payloads"))
@@ -60,14 +72,11 @@ def entity_store_to_table_load(
 def table_to_entity_store_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Insert the first entry of every territory and document that the store does not hold yet."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    store = warehouse.table("entities").ensure(ENTITY_STORE, slice_by=ENTITY_SLICES)
-    if not store.parts:
-        exported = inputs.read("entity_payloads").where("store_table = 'entries'")
-        store.append(exported.dropDuplicates(ENTITY_KEY).to(store.schema))
+    store = _store_with(warehouse, inputs.read("entity_payloads").where("store_table = 'entries'"))
     target = EntityTarget("entries", keys=("territory", "doc_no"), order_by=["entry_key"])
     run_tasks(warehouse, "Entries", Flow("Insert", FrameSource(inputs.read("ledger_entries")), target))
     texts = property_texts(F.col("properties"))
-    entries = store.read().where("store_table = 'entries'")
+    entries = rows_with(store, store_table="entries")
     return entries.select(
         "partition_key",
         "row_key",
@@ -75,3 +84,22 @@ def table_to_entity_store_load(spark: SparkSession, data_dir: str, work_dir: str
         F.try_element_at(texts, F.lit("entry_key")).cast("bigint").alias("entry_key"),
         F.try_element_at(texts, F.lit("memo")).alias("memo"),
     )
+
+
+def entity_long_tail_load(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, store_table: str = "profiles", frequent: int = 8
+) -> DataFrame:
+    """Take the whole export into the partitioned store, and load one of its tables that has ever more property names.
+
+    The most frequent properties become typed columns, and all others keep their names and types in one VARIANT
+    column. Returns that column as it is stored, with one row per entity and property.
+    """
+    warehouse = Warehouse(spark, work_dir)
+    _store_with(warehouse, Inputs(spark, data_dir).read("entity_payloads"))
+    source = EntitySource(store_table, rest="other_properties", frequent=frequent)
+    run_tasks(warehouse, "LongTail", Flow("Load", source, TableTarget("widened", takes_source_schema=True), REPLACE))
+    return warehouse.query(
+        """SELECT partition_key, row_key, tail.key AS property, schema_of_variant(tail.value) AS value_type,
+                  CAST(tail.value AS string) AS value_text
+           FROM widened, LATERAL variant_explode(other_properties) AS tail"""
+    )

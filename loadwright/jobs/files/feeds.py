@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from loadwright import Flow, LoadRules, RecordSource, Run, TableTarget, Warehouse, column, replay_rejects, run_tasks
 from loadwright.functions.times import time_literal
 from loadwright.functions.typed import hex_text
-from loadwright.jobs.inputs import AS_OF, LEDGER_SLICES, LEDGER_SUMMARY, Inputs, ledger_schema
+from loadwright.jobs.inputs import AS_OF, LEDGER_LAYOUT, LEDGER_SUMMARY, Inputs, ledger_schema
 from loadwright.operators.conform import conform_records
 from loadwright.operators.feed_audit import profile_columns, reconcile_by_key
 from loadwright.operators.joins import lookup_join
@@ -100,7 +100,7 @@ def replace_documents_by_key(
     """Replace each document of the ledger that the feed holds by its rows in the file that arrived last."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     stamped = ledger_schema(column("updated_at", "datetime"))
-    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", stamped, LEDGER_SLICES)
+    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", stamped, LEDGER_LAYOUT)
     with_arrival = ledger_schema(column("arrived_at", "datetime", stamp="arrived_at"))
     records = conform_records(inputs.feed_records(), with_arrival)
     with Run(warehouse, "Feed") as run, run.task("ReplaceDocuments") as task:

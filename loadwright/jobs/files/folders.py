@@ -10,6 +10,7 @@ from loadwright import (
     REPLACE,
     Dialect,
     FileSource,
+    FileTarget,
     Flow,
     LoadRules,
     Process,
@@ -23,9 +24,10 @@ from loadwright import (
     run_tasks,
 )
 from loadwright.functions.typed import hex_text
-from loadwright.jobs.inputs import LEDGER_SLICES, LEDGER_SUMMARY, Inputs, ledger_schema
+from loadwright.jobs.inputs import LEDGER_LAYOUT, LEDGER_SUMMARY, Inputs, ledger_schema
 from loadwright.operators.conform import bind_fields
 from loadwright.operators.rejects import FAULT, ORIGIN
+from loadwright.schema import as_schema, record_fields
 from loadwright.sources.delimited import read_records
 
 # How the senders behind each subfolder of the drop folder write their files.
@@ -39,10 +41,9 @@ DIALECTS = {
 
 REGION_FILES = {"East": "east_*.txt", "West": "west_*.txt", "WestCopy": "west_*.txt"}
 
-IN_PERIOD = """
-    posted_at >= make_timestamp_ntz(@[Period] DIV 100, @[Period] % 100, 1, 0, 0, 0) AND
-    posted_at < make_timestamp_ntz(@[Period] DIV 100, @[Period] % 100, 1, 0, 0, 0) + INTERVAL 1 MONTH
-"""
+# The folders whose files are passed on to a partner, and how that partner wants them written.
+FORWARDED = {"wide": DIALECTS["wide"], "inbox": Dialect("|", multiline=True)}
+PARTNER_DIALECT = Dialect("\t", encoding="utf-16", multiline=True)
 
 
 def _with_file_path() -> StructType:
@@ -62,12 +63,12 @@ def reload_period(
 ) -> DataFrame:
     """Replace one month (yyyyMM) of the ledger with the records of the files that are named for it.
 
-    The first reload lays the ledger out by month. Every later one leaves the folders of the other months alone.
+    The first reload lays the ledger out by month. Every later one opens no file of another month.
     """
     warehouse = Warehouse(spark, work_dir)
-    ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger", ledger_schema(), LEDGER_SLICES)
+    ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger", ledger_schema(), LEDGER_LAYOUT)
     source = FileSource(feed_dir, "*_@[Period]_*.csv", recursive=True)
-    reload = Flow("Reload", source, TableTarget("ledger"), LoadRules("Delete", IN_PERIOD))
+    reload = Flow("Reload", source, TableTarget("ledger"), LoadRules("Delete", "period = @[Period]"))
     run_tasks(warehouse, "Month", reload, variables={"Period": period})
     return ledger.read().select(*LEDGER_SUMMARY, "file_name")
 
@@ -119,6 +120,29 @@ def load_encoded_files(spark: SparkSession, drop_dir: str, work_dir: str | None
     return target.read().select("file_path", *LEDGER_SUMMARY)
 
 
+def convert_files(
+    spark: SparkSession, drop_dir: str, work_dir: str | None = None, dialect: Dialect = PARTNER_DIALECT
+) -> DataFrame:
+    """Write the well-shaped records of each forwarded folder as an export in another dialect, with no table between.
+
+    Fields stay the text that they are. Returns the records as they read back, with their UTF-16 bytes in hexadecimal.
+    """
+    warehouse, names = Warehouse(spark, work_dir), [field.name for field in record_fields(ledger_schema())]
+    flows = [
+        Flow(folder, FileSource(drop_dir, f"{folder}/*.txt", written_as, columns=names), FileTarget(folder, dialect))
+        for folder, written_as in FORWARDED.items()
+    ]
+    run_tasks(warehouse, "Forward", *flows)
+    texts = as_schema(", ".join(f"{name} string" for name in names)).add(column("record", "string", stamp="raw_line"))
+
+    def read_back(folder: str) -> DataFrame:
+        records = read_records(spark, warehouse.export(folder).parts[0], "part-*", dialect)
+        written = hex_text(F.encode("record", "UTF-16LE")).alias("record_hex")
+        return bind_fields(records, texts, dialect.separator).select(F.lit(folder).alias("folder"), *names, written)
+
+    return reduce(DataFrame.union, map(read_back, FORWARDED))
+
+
 def load_workbooks(
     spark: SparkSession, drop_dir: str, work_dir: str | None = None, sheet: str = "Entries"
 ) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructField, StructType
 
 from loadwright import control_tables
 from loadwright.plans.warehouse import Warehouse
-from loadwright.schema import column
+from loadwright.schema import as_schema, column
 from loadwright.sizing import spread
 from loadwright.sources.delimited import only_records
 from loadwright.storage.files import FileSystem, escape_glob, read_parquet
+from loadwright.storage.layout import Layout
 from loadwright.storage.table import Table
 
 # The time that jobs stamp their changes with unless they are given another, so that results are repeatable.
@@ -45,8 +46,8 @@ SCHEMAS = {
     """,
 }
 
-# A ledger that is changed in place has a slice for each month.
-LEDGER_SLICES = "year(posted_at) * 100 + month(posted_at)"
+# A ledger that is changed in place has a partition for each month.
+LEDGER_LAYOUT = Layout(computed={"period": "year(posted_at) * 100 + month(posted_at)"})
 
 # The ledger columns that most jobs show.
 LEDGER_SUMMARY = ["doc_no", "account_id", "posted_at", "amount", "is_final", "currency", "memo"]
@@ -84,7 +85,10 @@ class Inputs:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        return read_parquet(self.spark, SCHEMAS.get(name), [self.path(name)])
+        """A table with its declared columns in their order, also where some of them name its folders."""
+        rows = read_parquet(self.spark, SCHEMAS.get(name), [self.path(name)])
+        declared = as_schema(SCHEMAS.get(name) or rows.schema)
+        return rows if rows.columns == declared.names else rows.to(declared)
 
     def stream(self, name: str, bytes_per_batch: int = 1 << 39) -> DataFrame:
         """A table as a stream of its files, with its declared schema."""
@@ -95,11 +99,16 @@ class Inputs:
         return reader.parquet(pattern)
 
     def adopt(
-        self, warehouse: Warehouse, name: str, as_name: str = "", schema: StructType | str = "", slice_by: str = ""
+        self,
+        warehouse: Warehouse,
+        name: str,
+        as_name: str = "",
+        schema: StructType | str = "",
+        layout: Layout | None = None,
     ) -> Table:
         """A warehouse table that starts out with an input's rows, unless the warehouse has it already."""
         table = warehouse.table(as_name or name)
-        return table.ensure(schema or SCHEMAS.get(name), adopt=self.path(name), slice_by=slice_by or None)
+        return table.ensure(schema or SCHEMAS.get(name), adopt=self.path(name), layout=layout)
 
     def audit_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The run log, the requests and the definitions."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import Flow, FrameSource, ListTarget, Run, Warehouse, run_tasks
-from loadwright.control_tables import DOCUMENT_SLICES, DOCUMENTS, LIST_SLICES
+from loadwright.control_tables import DOCUMENT_LAYOUT, DOCUMENTS, LIST_LAYOUT
 from loadwright.functions.list_fields import field_kind, field_value, item_path, present_fields
 from loadwright.jobs.inputs import Inputs
 from loadwright.operators.list_catalog import is_writable
@@ -32,7 +32,7 @@ def list_upsert(
     ``field_of`` sends some of the changes' values to other fields.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    items = inputs.adopt(warehouse, "list_items", slice_by=LIST_SLICES)
+    items = inputs.adopt(warehouse, "list_items", layout=LIST_LAYOUT)
     changes = rename_fields(inputs.changes("modify"), field_of)
     with Run(warehouse, "Lists") as run, run.task("Upsert") as task:
         merges.upsert_items(task, items, changes, inputs.read("list_fields"))
@@ -46,7 +46,7 @@ def list_write_back(spark: SparkSession, data_dir: str, work_dir: str | None = N
     Returns every filled number, boolean and time field as it reads afterwards, with its stored text.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    items = inputs.adopt(warehouse, "list_items", slice_by=LIST_SLICES)
+    items = inputs.adopt(warehouse, "list_items", layout=LIST_LAYOUT)
     fields = inputs.read("list_fields").where(field_kind(F.col("field_type")).isin("number", "boolean", "time"))
     adjusted = filled_values(items.read(), fields.where(is_writable())).withColumns(
         {name: F.expr(adjustment) for name, adjustment in ADJUSTMENTS.items()}
@@ -67,7 +67,7 @@ def list_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def list_delete_by_id(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Apply the waiting deletes, and return the remaining items with their titles."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
-    items = inputs.adopt(warehouse, "list_items", slice_by=LIST_SLICES)
+    items = inputs.adopt(warehouse, "list_items", layout=LIST_LAYOUT)
     with Run(warehouse, "Lists") as run, run.task("Delete") as task:
         merges.delete_items(task, items, inputs.changes("delete"))
     return items.read().select(*ITEM, field_value("Title").alias("title"))
@@ -76,7 +76,7 @@ def list_delete_by_id(spark: SparkSession, data_dir: str, work_dir: str | None =
 def list_add_folders(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Add the requested folders that do not exist yet, and return the outcome of each request."""
     inputs = Inputs(spark, data_dir)
-    items = inputs.adopt(Warehouse(spark, work_dir), "list_items", slice_by=LIST_SLICES)
+    items = inputs.adopt(Warehouse(spark, work_dir), "list_items", layout=LIST_LAYOUT)
     changes = inputs.changes("add_folder").select("change_id", "list_name", "item_path").distinct()
     return merges.add_folders(items, changes)
 
@@ -84,7 +84,7 @@ def list_add_folders(spark: SparkSession, data_dir: str, work_dir: str | None =
 def library_remove_files(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Remove the items that the waiting changes name by file name, and return the paths of the others."""
     inputs = Inputs(spark, data_dir)
-    items = inputs.adopt(Warehouse(spark, work_dir), "list_items", slice_by=LIST_SLICES)
+    items = inputs.adopt(Warehouse(spark, work_dir), "list_items", layout=LIST_LAYOUT)
     merges.remove_files(items, inputs.changes("remove_file"))
     return items.read().select(*ITEM, item_path().alias("item_path"))
 
@@ -101,7 +101,7 @@ def upload_documents(
 
     ``deliveries`` has the modified_at of each file_path where the storage's own times do not tell.
     """
-    documents = Warehouse(spark, work_dir).table("documents").ensure(DOCUMENTS, slice_by=DOCUMENT_SLICES)
+    documents = Warehouse(spark, work_dir).table("documents").ensure(DOCUMENTS, layout=DOCUMENT_LAYOUT)
     files = read_files(spark, drop_dir, "docs", recursive=True)
     return merges.upload_files(documents, files, Inputs(spark, data_dir).read("list_items"), library, deliveries)
 

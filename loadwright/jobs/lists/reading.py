@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadwright import REPLACE, Flow, ListSource, TableTarget, Warehouse, column, run_tasks
+from loadwright import REPLACE, Flow, ListSource, RegionalListSource, TableTarget, Warehouse, column, run_tasks
+from loadwright.control_tables import LIST_ITEMS, LIST_LAYOUT
+from loadwright.functions.cultures import INVARIANT
 from loadwright.functions.text import matches_glob
 from loadwright.jobs.inputs import Inputs
 from loadwright.operators import list_catalog, list_items
@@ -21,6 +23,9 @@ COSTLY_OPEN_ASSETS = """
     status IN ('Open', 'On hold') AND cost >= 500 AND (due IS NULL OR due < TIMESTAMP_NTZ '2024-10-01')
 """
 
+# The culture of the site that keeps each list of postings.
+SITE_CULTURES = {"America": "en-US", "France": "fr-FR", "Switzerland": "de-CH", "Netherlands": "nl-NL"}
+
 # Each column of the asset table, with its type and the field that feeds it.
 ASSET_COLUMNS = {
     "item_id": ("bigint", "ID"),
@@ -132,7 +137,7 @@ def list_to_table_load(spark: SparkSession, data_dir: str, work_dir: str | None
     schema = StructType([column(name, type_name) for name, (type_name, _) in ASSET_COLUMNS.items()])
     target = warehouse.table("assets").ensure(schema)
     pages = inputs.dropped("pages").where(matches_glob(F.col("file_path"), "pages/Assets_*.xml"))
-    source = ListSource("Assets", {name: field for name, (_, field) in ASSET_COLUMNS.items()}, pages, culture="en-US")
+    source = ListSource("Assets", {name: field for name, (_, field) in ASSET_COLUMNS.items()}, pages, culture=INVARIANT)
     run_tasks(warehouse, "Assets", Flow("Load", source, TableTarget("assets"), REPLACE))
     return target.read()
 
@@ -148,3 +153,29 @@ def list_view_load(
     target = TableTarget(f"view.{list_name}", takes_source_schema=True)
     run_tasks(warehouse, list_name, Flow("Load", source, target, REPLACE))
     return warehouse.table(target.name).read()
+
+
+def consolidate_postings(
+    spark: SparkSession, items_dir: str, work_dir: str | None = None, cultures: Mapping[str, str] = SITE_CULTURES
+) -> DataFrame:
+    """Refresh one typed table from the lists of regional sites, reading amounts and dates in each site's culture.
+
+    ``items_dir`` has the stored items, with the fields amount_text and posted_text. One whose text means nothing in
+    its culture is quarantined with that field and text.
+    """
+    warehouse = Warehouse(spark, work_dir)
+    warehouse.table("list_items").ensure(LIST_ITEMS, adopt=items_dir, layout=LIST_LAYOUT)
+    schema = StructType(
+        [
+            column("item_id", "bigint", stamp="item_id"),
+            column("culture", "string", stamp="culture"),
+            column("amount_text", "string"),
+            column("posted_text", "string"),
+            column("amount", "double"),
+            column("posted_at", "datetime"),
+        ]
+    )
+    target = warehouse.table("postings").ensure(schema)
+    source = RegionalListSource(cultures, {"amount": "amount_text", "posted_at": "posted_text"})
+    run_tasks(warehouse, "Sites", Flow("Consolidate", source, TableTarget("postings"), REPLACE))
+    return target.read()

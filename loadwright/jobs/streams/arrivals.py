@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import Warehouse, column
-from loadwright.control_tables import ENTITY_SLICES, ENTITY_STORE
+from loadwright.control_tables import ENTITY_LAYOUT, ENTITY_STORE
 from loadwright.functions.properties import property_texts
 from loadwright.functions.typed import parse_time
 from loadwright.jobs.inputs import Inputs, ledger_schema
@@ -31,7 +31,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
 def stream_entity_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Insert arriving entities once each, and return a summary of every stored entity."""
     warehouse = Warehouse(spark, work_dir)
-    store = warehouse.table("entities").ensure(ENTITY_STORE, slice_by=ENTITY_SLICES)
+    store = warehouse.table("entities").ensure(ENTITY_STORE, layout=ENTITY_LAYOUT)
     ingest_entities(warehouse, Inputs(spark, data_dir).stream("entity_payloads"), store).awaitTermination()
     timestamp = F.try_element_at(property_texts(F.col("properties")), F.lit("Timestamp"))
     return store.read().select(

@@ -10,6 +10,8 @@ from loadwright import (
     Capture,
     Flow,
     FrameSource,
+    Layout,
+    LoadRules,
     Mapping,
     QuerySource,
     TableSource,
@@ -43,6 +45,29 @@ NEW_ENTRIES = """
 
 CUTOFFS = (datetime(2024, 1, 1), datetime(2024, 7, 1), datetime(2025, 1, 1))
 
+# With the alias in front, a name that is no column cannot be taken for a function such as current_date either.
+MONTHLY_TOTALS = """
+    SELECT @[Table] AS source_table, year(moment) * 100 + month(moment) AS period, count(*) AS row_count,
+           count(DISTINCT key) AS key_count, min(key) AS lowest_key, max(key) AS highest_key, @[RunNo] AS run_no
+    FROM (SELECT IDENTIFIER('source.' || @[TimeColumn]) AS moment, IDENTIFIER('source.' || @[KeyColumn]) AS key
+          FROM IDENTIFIER(@[Table]) AS source)
+    GROUP BY period
+"""
+
+CONTROL_TOTALS = """
+    source_table string, period int, row_count bigint, key_count bigint, lowest_key bigint, highest_key bigint,
+    run_no int
+"""
+
+# Each table to be counted, with its time column and its key column.
+COUNTED_TABLES = (
+    ("orders", "o_orderdate", "o_orderkey"),
+    ("lineitem", "l_shipdate", "l_orderkey"),
+    ("events", "ts", "event_id"),
+    ("ledger_entries", "posted_at", "entry_key"),
+    ("orders", "o_orderdate", "o_orderkey"),
+)
+
 ENTRY_MAPPINGS = (
     Mapping("entry_key", "row_id", "bigint"),
     Mapping("doc_no", "doc_ref", "string", width=12),
@@ -98,3 +123,25 @@ def explicit_column_mapping(
     source = FrameSource(Inputs(spark, data_dir).read("ledger_entries"))
     run_tasks(warehouse, "ShortEntries", Flow("Map", source, TableTarget("short_entries"), REPLACE, mappings))
     return target.read()
+
+
+def table_variable_load(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    counted: Sequence[tuple[str, str, str]] = COUNTED_TABLES,
+) -> DataFrame:
+    """Load the monthly control totals of many tables by one query, whose table and column names are variables.
+
+    There is one run for each entry of ``counted``, and it replaces that table's partition of the target.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
+    for name, _, _ in COUNTED_TABLES:
+        inputs.adopt(warehouse, name)
+    target = warehouse.table("control_totals").ensure(CONTROL_TOTALS, layout=Layout(["source_table"]))
+    own_rows = LoadRules("Delete", "source_table = @[Table]")
+    load = Flow("Count", QuerySource(MONTHLY_TOTALS), TableTarget("control_totals"), own_rows)
+    for run_no, names in enumerate(counted, start=1):
+        variables = dict(zip(("Table", "TimeColumn", "KeyColumn"), names), RunNo=run_no)
+        run_tasks(warehouse, "ControlTotals", load, variables=variables)
+    return target.read()

@@ -1,11 +1,30 @@
-"""Transforms written as SQL statements."""
+"""Changes to stored tables, as DataFrame operations, SQL statements and routines."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from loadwright import Capture, Statement, Warehouse, run_tasks
-from loadwright.jobs.inputs import LEDGER_SLICES, Inputs
+from loadwright import (
+    Call,
+    Capture,
+    DefineProcedure,
+    Flow,
+    Layout,
+    RecordSource,
+    Run,
+    Statement,
+    TableTarget,
+    Warehouse,
+    column,
+    delete_keys,
+    delete_rows,
+    run_tasks,
+    update_rows,
+)
+from loadwright.functions.times import time_literal
+from loadwright.jobs.inputs import LEDGER_LAYOUT, Inputs, ledger_schema
 from loadwright.operators.graphs import explode_assemblies
 
 BALANCE_STATEMENTS = (
@@ -27,13 +46,41 @@ BALANCE_STATEMENTS = (
     Statement("DropUnassigned", "DELETE FROM balances WHERE account_id IS NULL"),
 )
 
-PURGE_STATEMENTS = (
-    Statement("DropDrafts", "DELETE FROM ledger WHERE NOT is_final"),
-    Statement(
-        "DropUnpricedDocuments",
-        "DELETE FROM ledger WHERE doc_no IN (SELECT doc_no FROM ledger WHERE amount IS NULL)",
-    ),
-)
+MOVEMENTS = """
+    CREATE OR REPLACE FUNCTION Movements(Before timestamp_ntz)
+    RETURNS TABLE (account_id bigint, currency string, period int, entry_count bigint, movement decimal(38, 4))
+    RETURN SELECT account_id, currency, year(posted_at) * 100 + month(posted_at), count(*),
+                  sum(CAST(coalesce(amount, 0) AS decimal(38, 4)))
+           FROM ledger_entries
+           WHERE account_id IS NOT NULL AND posted_at < Before
+           GROUP BY ALL
+"""
+
+# The windows see one row per month of an account and currency, however many entries the account has.
+CLOSE_MONTHS = """
+    BEGIN
+        DECLARE first_period int DEFAULT year(Since) * 100 + month(Since);
+        DECLARE end_period int DEFAULT year(Before) * 100 + month(Before);
+        IF Since > Before THEN
+            SELECT raise_error('the months to close end before they begin');
+        END IF;
+        DELETE FROM balances WHERE period >= first_period AND period < end_period;
+        INSERT INTO balances BY NAME
+        SELECT *, CallNo AS call_no
+        FROM (SELECT *, sum(movement) OVER (PARTITION BY account_id, currency ORDER BY period) AS closing,
+                     zeroifnull(sum(movement) OVER (PARTITION BY account_id, currency ORDER BY period
+                                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS opening
+              FROM Movements(Before => Before))
+        WHERE period >= first_period AND period < end_period;
+    END
+"""
+
+BALANCES = """
+    account_id bigint, currency string, period int, entry_count bigint,
+    opening decimal(38,4), movement decimal(38,4), closing decimal(38,4), call_no int
+"""
+
+CLOSINGS = ((datetime(2023, 7, 1), datetime(2024, 4, 1)), (datetime(2024, 1, 1), datetime(2025, 1, 1)))
 
 
 def sql_task_sequence(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -47,8 +94,12 @@ def sql_task_sequence(spark: SparkSession, data_dir: str, work_dir: str | None =
 def delete_matching_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Delete the ledger's drafts, and then every document that still has a row without an amount."""
     warehouse = Warehouse(spark, work_dir)
-    ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger", slice_by=LEDGER_SLICES)
-    run_tasks(warehouse, "Purge", *PURGE_STATEMENTS)
+    ledger = Inputs(spark, data_dir).adopt(warehouse, "ledger_entries", "ledger", layout=LEDGER_LAYOUT)
+    with Run(warehouse, "Purge") as run:
+        with run.task("DropDrafts"):
+            delete_rows(ledger, ~F.col("is_final"))
+        with run.task("DropUnpricedDocuments"):
+            delete_keys(ledger, ledger.read().where(F.isnull("amount")), ["doc_no"])
     return ledger.read().select("entry_key", "doc_no", "amount", "is_final")
 
 
@@ -58,14 +109,11 @@ def variable_driven_update(
     """Look up a nation's key into a variable, and add a bonus to the ledger entries of that territory."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
     inputs.adopt(warehouse, "nation")
-    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", slice_by="pmod(territory, 32)")
-    run_tasks(
-        warehouse,
-        "Bonus",
-        Capture("SELECT n_nationkey FROM nation WHERE n_name = @[Nation]", {"Territory": 0}),
-        Statement("Raise", "UPDATE ledger SET amount = amount + @[Bonus] WHERE territory = @[Territory]"),
-        variables={"Nation": nation, "Bonus": bonus},
-    )
+    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", layout=Layout(["territory"]))
+    with Run(warehouse, "Bonus", variables={"Nation": nation}) as run:
+        Capture("SELECT n_nationkey FROM nation WHERE n_name = @[Nation]", {"Territory": 0}).execute(run)
+        with run.task("Raise"):
+            update_rows(ledger, {"amount": F.col("amount") + bonus}, F.col("territory") == run.variables["Territory"])
     return ledger.read().select("entry_key", "doc_no", "territory", "amount")
 
 
@@ -85,3 +133,50 @@ def bill_of_materials_routine(
     call = Statement("Explode", "CALL explode_products(@[CheckDate])")
     run_tasks(warehouse, "Materials", call, variables={"CheckDate": check_date})
     return warehouse.table("bill_of_materials").read()
+
+
+def sql_routine_month_close(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    closings: Sequence[tuple[datetime, datetime]] = CLOSINGS,
+) -> DataFrame:
+    """Store each account's opening and closing balance per month, by two routines that the warehouse keeps as SQL.
+
+    Each closing replaces the balances of the months from its first time up to its second, and is numbered from 1.
+    """
+    warehouse = Warehouse(spark, work_dir)
+    Inputs(spark, data_dir).adopt(warehouse, "ledger_entries")
+    balances = warehouse.table("balances").ensure(BALANCES, layout=Layout(["period"]))
+    parameters = "Since timestamp_ntz, Before timestamp_ntz, CallNo int"
+    procedure = DefineProcedure("DefineCloseMonths", "CloseMonths", parameters, CLOSE_MONTHS)
+    run_tasks(warehouse, "Routines", Statement("DefineMovements", MOVEMENTS), procedure)
+    call = Call("Close", "CloseMonths", {"CallNo": "@[CallNo]", "Since": "@[Since]", "Before": "@[Before]"})
+    for call_no, (since, before) in enumerate(closings, start=1):
+        run_tasks(warehouse, "Closing", call, variables={"Since": since, "Before": before, "CallNo": call_no})
+    return balances.read()
+
+
+def maintain_territories(
+    spark: SparkSession,
+    data_dir: str,
+    ledger_dir: str,
+    work_dir: str | None = None,
+    keep_from: datetime = datetime(2023, 4, 1),
+) -> DataFrame:
+    """Take over a ledger that another tool has partitioned, append the feed, merge territories and purge old rows.
+
+    Territories that are unknown or from 128 on become 99, and territory 12 is given up. The table keeps the
+    partitioning that it was found with, and ``ledger_dir`` itself is never changed.
+    """
+    warehouse, territory = Warehouse(spark, work_dir), F.col("territory")
+    schema = ledger_schema(column("entry_key", "bigint", stamp="entry_key"))
+    ledger = warehouse.table("ledger").ensure(schema, adopt=ledger_dir)
+    with Run(warehouse, "Territories") as run:
+        Flow("Append", RecordSource(Inputs(spark, data_dir).feed_records()), TableTarget("ledger")).execute(run)
+        with run.task("Merge"):
+            update_rows(ledger, {"territory": F.lit(99)}, territory.isNull() | (territory >= 128))
+        with run.task("Purge"):
+            delete_rows(ledger, (territory == 12) | (F.col("posted_at") < time_literal(keep_from)))
+    rows = ledger.read().drop("rate", "row_guid", "seal")
+    return rows.select("entry_key", *rows.drop("entry_key").columns)

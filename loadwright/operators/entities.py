@@ -5,12 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.arrays import once
+from loadwright.functions.arrays import let, once
 from loadwright.functions.properties import (
     PROPERTY_TYPES,
     decode_properties,
     encode_properties,
     parse_property,
+    properties_variant,
     property_texts,
 )
 from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, fault, origin, reject_where
@@ -68,20 +69,30 @@ def discover_columns(decoded: DataFrame) -> DataFrame:
     )
 
 
-def widen_entities(decoded: DataFrame, declared: Mapping[str, str] | None = None, discover: bool = True) -> DataFrame:
+def widen_entities(
+    decoded: DataFrame, declared: Mapping[str, str] | None = None, discover: bool | int = True, rest: str | None = None
+) -> DataFrame:
     """Give the properties of one store table's entities typed columns; missing or invalid values are null.
 
-    ``declared`` maps names to property types: these columns exist with that type whatever the entities hold.
-    Discovering the others takes a pass of its own, so ``decoded`` should then be stored.
+    :param declared: property types by name. These columns exist with that type whatever the entities hold.
+    :param discover: whether the other properties get columns too, or how many of the most frequent ones do.
+        Discovering them takes a pass of its own, so ``decoded`` should then be stored.
+    :param rest: the name of a VARIANT column for all properties that get none of their own. Their names are never
+        collected, and the plan is the same however many there are.
     """
     types = dict(declared or {})
     if discover:
-        found = discover_columns(decoded).select("property", "type_name").orderBy("property").collect()
-        types |= {row.property: row.type_name for row in found if row.property not in types}
+        others = discover_columns(decoded).where(~F.col("property").isin(list(types)))
+        chosen = others if discover is True else others.orderBy(F.desc("entity_count"), "property").limit(discover)
+        types |= dict(sorted(chosen.select("property", "type_name").collect()))
+    names = distinct_names(types, [*decoded.columns, *filter(None, [rest])])
     columns = {
         column_name: parse_property(F.try_element_at("properties", F.lit(name)), type_name)
-        for column_name, (name, type_name) in zip(distinct_names(types, decoded.columns), types.items())
+        for column_name, (name, type_name) in zip(names, types.items())
     }
+    if rest:
+        tail = F.filter("properties", lambda item: ~item["name"].isin(list(types)))
+        decoded = decoded.withColumn(rest, let(tail, properties_variant))
     as_map = decoded.withColumn("properties", property_texts(F.col("properties")))
     return as_map.withColumns(columns).drop("store_table", "properties")
 

@@ -14,9 +14,8 @@ from loadwright.functions.text import blank_to_null
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.list_catalog import FIELD, writable_fields
 from loadwright.operators.list_items import ITEM
-from loadwright.operators.mutations import keys_among, with_claims
+from loadwright.operators.mutations import with_claims
 from loadwright.operators.numbering import number_rows
-from loadwright.sizing import fits_broadcast
 from loadwright.storage.scratch import materialize
 
 
@@ -45,12 +44,17 @@ def judge_changes(changes: DataFrame, items: DataFrame, fields: DataFrame) -> Da
     return _fail_missing(placed, fields, "NOT is_stored OR is_claimed").drop("is_stored", "is_claimed")
 
 
+def concerned_items(items: DataFrame, changes: DataFrame, *more: str) -> DataFrame:
+    """The stored keys that a batch depends on, from one pass: those that it names, and the highest of each list."""
+    named = changes.select(*ITEM, F.col("item_id").alias("named_id")).distinct()
+    alike = items.join(named, ITEM, "left").groupBy("list_name", "named_id", *more)
+    return alike.agg(F.max("item_id").alias("item_id")).drop("named_id")
+
+
 def judge_modifies(changes: DataFrame, items: DataFrame, fields: DataFrame) -> DataFrame:
-    """:func:`judge_changes` for the modifies alone. Of many stored keys, only those of the batch are shuffled."""
+    """:func:`judge_changes` for the modifies alone. Of many stored items, :func:`concerned_items` are enough."""
     modifies = changes.where("change_kind = 'modify'").select("change_id", "change_kind", *ITEM, "field_values")
-    stored = items.select(*ITEM)
-    stored = stored if fits_broadcast(stored) else keys_among(stored, modifies, ITEM)
-    placed = lookup_join(modifies, stored.withColumn("is_stored", F.lit(True)), ITEM, "left")
+    placed = lookup_join(modifies, items.select(*ITEM, F.lit(True).alias("is_stored")), ITEM, "left")
     return _fail_missing(placed, fields, "is_stored IS NULL").drop("is_stored")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.errors import SchemaDriftError, SchemaError
 from loadwright.functions import multivalue
 from loadwright.functions.arrays import has_repeats, let, once
+from loadwright.functions.cultures import Culture, culture_name, find_culture
 from loadwright.functions.list_fields import (
     encode_field,
     field_kind,
@@ -17,6 +18,7 @@ from loadwright.functions.list_fields import (
     is_folder,
     item_path,
     pair,
+    parse_regional_field,
     present_fields,
     read_field,
 )
@@ -25,7 +27,7 @@ from loadwright.functions.typed import parse_integer
 from loadwright.operators import list_catalog
 from loadwright.operators.joins import lookup_join
 from loadwright.operators.list_catalog import FIELD
-from loadwright.operators.rejects import fault, fault_columns, fitting_rows
+from loadwright.operators.rejects import FAULT, ORIGIN, fault, fault_columns, fitting_rows, origin
 from loadwright.schema import distinct_names, named
 from loadwright.storage.scratch import materialize_measured
 
@@ -163,12 +165,19 @@ def value_changes(values: DataFrame) -> DataFrame:
 
 
 class ListColumn(NamedTuple):
-    """How one column of a list's table is read. ``decode`` first turns the field's raw text into other text."""
+    """How one column of a list's table is read. ``decode`` first turns the field's raw text into other text.
+
+    ``culture`` is the one that the catalog names. A ``region`` counts in its place.
+    """
 
     field: str
     kind: str = "text"
     culture: str = "en-US"
     decode: Callable[[Column], Column] | None = None
+    region: Culture | None = None
+
+    def cultures(self) -> tuple[Column, Column | None]:
+        return F.lit(self.culture), self.region and self.region.column()
 
 
 def view_columns(
@@ -193,13 +202,40 @@ def typed_columns(items: DataFrame, columns: Mapping[str, ListColumn]) -> DataFr
     for name, column in columns.items():
         text_name, text = f"_text{len(texts)}", let(field_value(column.field), blank_to_null)
         texts[text_name] = column.decode(text) if column.decode else text
-        values[name] = read_field(F.col(text_name), column.kind, F.lit(column.culture))
+        values[name] = read_field(F.col(text_name), column.kind, *column.cultures())
         invalid.append(F.when(F.isnotnull(text_name) & F.isnull(named(name)), name))
     typed = items.withColumns(texts).withColumns(values).withColumn("_invalid", F.array_compact(F.array(*invalid)))
     first_fault = F.when(F.size("_invalid") > 0, fault("conversion", F.get("_invalid", 0), F.size("_invalid")))
     return typed.withColumns(fault_columns(items, first_fault)).drop("field_values", "_invalid", *texts)
 
 
+def regional_columns(items: DataFrame, columns: Mapping[str, ListColumn], cultures: Mapping[str, str]) -> DataFrame:
+    """The items of several lists with their ``culture`` and typed columns, each read by the culture of its own list.
+
+    Absent and blank fields are null. An item with an invalid value is marked with its first such field and its text.
+    """
+    names = {list_name: culture_name(given) for list_name, given in cultures.items()}
+    name_of = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
+    regions = F.create_map(*(part for name in {*names.values()} for part in (F.lit(name), find_culture(name).column())))
+    texts = {f"_text{at}": let(field_value(column.field), blank_to_null) for at, column in enumerate(columns.values())}
+    values, invalid = {}, []
+    for (name, column), text in zip(columns.items(), map(F.col, texts)):
+        values[name] = parse_regional_field(text, column.kind, F.col("_region"))
+        shown = F.struct(F.lit(column.field).alias("field"), text.alias("text"))
+        invalid.append(F.when(F.isnotnull(text) & F.isnull(named(name)), shown))
+    first, has_invalid, item = F.get("_invalid", 0), F.size("_invalid") > 0, F.col("_item")
+    return (
+        items.where(F.col("list_name").isin(list(names)))
+        .withColumns({"culture": name_of[F.col("list_name")], "_item": F.struct(*ITEM)})
+        .withColumns(texts | {"_region": regions[F.col("culture")]})
+        .withColumns(values)
+        .withColumn("_invalid", F.array_compact(F.array(*invalid)))
+        .withColumn(FAULT, F.when(has_invalid, fault("conversion", first["field"], F.size("_invalid"))))
+        .withColumn(ORIGIN, F.when(has_invalid, origin(item["list_name"], item["item_id"], first["text"])))
+        .drop("field_values", "_item", "_region", "_invalid", *texts)
+    )
+
+
 def filter_items(items: DataFrame, columns: Mapping[str, ListColumn], predicate: Column | str) -> DataFrame:
     """The items whose typed columns are all valid and satisfy a predicate."""
     return fitting_rows(typed_columns(items, columns), predicate)
@@ -276,7 +312,7 @@ def encode_fields(rows: DataFrame, field_of: Mapping[str, str], described: Mappi
     _refuse_double_writes(field_of)
 
     def written(name: str, field: ListColumn) -> Column:
-        text = encode_field(named(name), rows.schema[name].dataType, F.lit(field.kind), F.lit(field.culture))
+        text = encode_field(named(name), rows.schema[name].dataType, F.lit(field.kind), *field.cultures())
         return pair(field.field, text)
 
     pairs = [written(name, described.get(field, ListColumn(field))) for name, field in field_of.items()]

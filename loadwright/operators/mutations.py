@@ -70,8 +70,3 @@ def with_claims(rows: DataFrame, stored: DataFrame, claims: DataFrame, keys: lis
     )
     flags = {"is_stored": F.expr("is_stored IS TRUE"), "is_claimed": F.expr(f"(first_claim < {order}) IS TRUE")}
     return lookup_join(rows, known, keys, "left").withColumns(flags).drop("first_claim")
-
-
-def absent_rows(target: DataFrame, offered: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """What an insert-if-absent adds: stored keys win, and then the first row offered."""
-    return first_per_key(offered, keys, order_by).join(target.select(*keys), keys, "left_anti")

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadwright.schema import named
 from loadwright.storage.scratch import materialize
 
 
@@ -71,7 +72,7 @@ def number_blocks(rows: DataFrame, block: Column, order_by: Sequence[str | Colum
 
 def highest(rows: DataFrame, name: str) -> int:
     """The highest value of a key column; 0 if there is none."""
-    return rows.agg(F.max(name)).first()[0] or 0
+    return rows.agg(F.max(named(name))).first()[0] or 0
 
 
 def assign_identity(

@@ -14,7 +14,7 @@ from loadwright.plans.journal import LAST_RUN
 from loadwright.plans.merges import stage_delete_by_key
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
-from loadwright.storage.table import HIGHEST, Table
+from loadwright.storage.table import Table
 
 # The size at which the log is archived and the years that the archive keeps, unless the settings say otherwise.
 ARCHIVE_ROW_LIMIT = 1_000_000
@@ -28,9 +28,8 @@ def _note_runs(change: Change, rows: DataFrame) -> None:
 def append_events(log: Table, events: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Append events with log ids that count on from the highest stored one, and return them as numbered."""
     with log.change() as change:
-        last_id = log.highest("log_id")
-        numbered = assign_identity(events, last_id, "log_id", order_by)
-        change.properties[HIGHEST] = {"log_id": last_id + log.stage(change, numbered)}
+        numbered = assign_identity(events, highest(log.read(), "log_id"), "log_id", order_by)
+        log.stage(change, numbered)
         if LAST_RUN in change.properties:
             _note_runs(change, numbered)
     return numbered
@@ -50,7 +49,7 @@ def archive_log(
     holds already are not added again, so a rerun after a stop loses and doubles nothing. Events that are logged
     meanwhile stay in the log.
     """
-    archive.ensure(control_tables.RUN_LOG, slice_by="year(process_date)")
+    archive.ensure(control_tables.RUN_LOG, layout=control_tables.ARCHIVE_LAYOUT)
     log_parts = log.parts
     events, archived = log.read(log_parts), archive.read()
     if events.count() <= row_limit:

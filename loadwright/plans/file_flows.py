@@ -38,12 +38,12 @@ def load_file_flows(
     """
     records = conform_records(spread(only_records(lines)), target.schema)
     with target.change() as change:
-        in_place = not (abort_on_rejects or change.properties.get("slice_by"))
+        in_place = not (abort_on_rejects or target.layout.columns or target.layout.bucket_by)
         screened = screen(records, "Files", folder=change.new_folder() if in_place else None)
         flows = _audit(screened, lines, abort_on_rejects)
         warehouse.quarantine.keep(screened, "Files")
         if in_place:
-            screened.add_to(target, change)
+            screened.add_to(change)
         else:
             target.stage(change, delete_by_key(screened.fitting(), flows.where("is_aborted"), ["file_name"]))
     _log_flows(warehouse.table(LOG_TABLE).ensure(control_tables.RUN_LOG), flows, now)

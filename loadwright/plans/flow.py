@@ -23,12 +23,14 @@ class LoadRules:
         is true, or all rows if there is no filter; source rows outside that slice load all the same.
     :param allow_truncate: cut overlong values instead of rejecting their rows.
     :param abort_on_rejects: publish nothing and raise if any row is rejected.
+    :param delete_keys: in a warehouse table, Delete removes instead the rows whose key any loaded row has.
     """
 
     mode: str = "None"
     delete_filter: str = ""
     allow_truncate: bool = False
     abort_on_rejects: bool = False
+    delete_keys: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.mode.title() not in LOAD_MODES:
@@ -40,7 +42,7 @@ class LoadRules:
 
     @property
     def deletes_slice(self) -> bool:
-        return self.mode.title() == "Delete" and bool(self.delete_filter.strip())
+        return self.mode.title() == "Delete" and bool(self.delete_keys or self.delete_filter.strip())
 
     @property
     def replaces(self) -> bool:

@@ -18,8 +18,9 @@ from loadwright.operators.log_events import description_format
 from loadwright.operators.numbering import highest
 from loadwright.plans.warehouse import LOG_TABLE, Warehouse
 from loadwright.schema import as_schema
+from loadwright.storage.files import read_parquet
 from loadwright.storage.publication import Change
-from loadwright.storage.table import Table
+from loadwright.storage.table import Table, merge_writes
 
 # The log's property that keeps the id of a live or archived run from being given out again.
 LAST_RUN = "last_run"
@@ -78,8 +79,12 @@ class Journal:
 
     def close(self) -> None:
         with self._log.change() as change:
-            part = change.new_part(f"run {self.queue_id}")
-            self._write(f"{part}/events.parquet", sorted(self._events))
+            if self._log.layout.columns:
+                self._write(whole := f"{self._own_folder}/{self._saves + 1:08d}.parquet", sorted(self._events))
+                self._log.stage(change, read_parquet(self._log.spark, self._log.schema, [whole]))
+            else:
+                self._write(f"{change.new_part(f'run {self.queue_id}')}/events.parquet", sorted(self._events))
+            merge_writes(self._log, change)
         self._files.discard(self._own_folder)
 
     def _write(self, path: str, log_ids: list[int]) -> None:

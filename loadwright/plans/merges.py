@@ -1,23 +1,61 @@
-"""Keyed changes to stored tables, lists and document libraries. Only the folders that they hit are rewritten."""
+"""Changes to stored tables, lists and document libraries. Only the folders that they hit are rewritten."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.list_fields import item_path
 from loadwright.operators import list_changes
 from loadwright.operators.documents import describe_files, upload_outcomes
 from loadwright.operators.list_items import ITEM
-from loadwright.operators.mutations import delete_by_key, keys_among
+from loadwright.operators.mutations import delete_by_key, delete_where, keys_among, update_where
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin, reject_where
 from loadwright.plans.run import Task
 from loadwright.schema import require_columns
+from loadwright.sizing import fits_broadcast
+from loadwright.storage.probes import bucketed_scan, partition_filter
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
-from loadwright.storage.table import FOLDER, Table
+from loadwright.storage.table import FOLDER, Table, Transform
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+def update_rows(
+    table: Table, assignments: Mapping[str, Column], predicate: Column, prepare: Transform = _as_they_are
+) -> None:
+    """Publish :func:`update_where`. Rows move between partitions as they must. ``prepare`` may add columns to use."""
+    table.rewrite(
+        lambda rows: update_where(prepare(rows), assignments, predicate), lambda rows: prepare(rows).where(predicate)
+    )
+
+
+def stage_delete(table: Table, change: Change, predicate: Column, prepare: Transform = _as_they_are) -> None:
+    """Take the rows for which a predicate is true out of a pending change."""
+    hit = table.parts_holding(lambda rows: prepare(rows).where(predicate))
+    table.restage(change, lambda rows: delete_where(prepare(rows), predicate), hit)
+
+
+def delete_rows(table: Table, predicate: Column) -> None:
+    """Publish :func:`delete_where`."""
+    with table.change() as change:
+        stage_delete(table, change, predicate)
+
+
+def delete_keys(table: Table, unwanted: DataFrame, keys: list[str]) -> None:
+    """Publish :func:`delete_by_key`."""
+    with table.change() as change:
+        stage_delete_by_key(table, change, unwanted, keys)
 
 
-def _parts_with_keys(table: Table, wanted: DataFrame, keys: list[str]) -> list[str]:
-    return table.parts_holding(lambda rows: keys_among(rows, wanted, keys, FOLDER))
+def _parts_with_keys(table: Table, wanted: DataFrame, keys: list[str], prepare: Transform = _as_they_are) -> list[str]:
+    def holding(rows: DataFrame) -> DataFrame:
+        return keys_among(prepare(rows.where(partition_filter(table, wanted.select(keys)))), wanted, keys, FOLDER)
+
+    return table.parts_holding(holding)
 
 
 def stage_delete_by_key(
@@ -36,9 +74,29 @@ def replace_rows_by_key(table: Table, changes: DataFrame, keys: list[str], uniqu
     return count
 
 
+def stage_absent(table: Table, change: Change, offered: DataFrame, keys: list[str]) -> int:
+    """Add those of some rows with distinct keys to a pending change whose key is not stored, and count them.
+
+    Only the keys of the partitions that the rows fall into are read. If the table has buckets by those keys, the
+    offered rows are dealt into the same buckets, and the stored side is not shuffled.
+    """
+    near, layout = partition_filter(table, offered.select(keys)), table.layout
+    if list(layout.bucket_by) == keys:
+        offered = offered.repartition(layout.groups, *keys)
+    with bucketed_scan(table) as stored:
+        return table.stage(change, offered.join(stored.where(near).select(keys), keys, "left_anti"))
+
+
+def _items_near(items: Table, keys: DataFrame) -> DataFrame:
+    """The key and folder of the stored items in those partitions that rows with the keys fall into."""
+    return items.scan(located=True).where(partition_filter(items, keys)).select(*ITEM, FOLDER)
+
+
 def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame) -> None:
     """Apply modifies: insert those without an item_id and update the others. Failed ones are quarantined."""
-    stored = items.read()
+    stored = _items_near(items, changes.select("list_name"))
+    if not fits_broadcast(stored):
+        stored = materialize(list_changes.concerned_items(stored, changes, FOLDER))
     judged = list_changes.judge_modifies(changes, stored, fields)
     shown = F.to_json(F.struct("change_id", "item_id", "field_values"))
     has_failed = F.isnotnull("error_class")
@@ -53,7 +111,9 @@ def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame
     successful = screened.fitting()
     updates, inserts = successful.where("item_id IS NOT NULL"), successful.where("item_id IS NULL")
     with items.change() as change:
-        updated = list_changes.update_items(items.take_out(change, _parts_with_keys(items, updates, ITEM)), updates)
+        hit = items.parts_holding(lambda _: keys_among(stored, updates, ITEM, FOLDER))
+        change.leave_out(hit)
+        updated = list_changes.update_items(items.read(hit), updates)
         added = list_changes.number_new_items(inserts, stored, ["change_id"])
         items.stage(change, updated.union(added.select(updated.columns)))
         task.run.check_stop()
@@ -63,7 +123,7 @@ def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame
 def delete_items(task: Task, items: Table, batch: DataFrame) -> None:
     """Delete the items that a batch names by list_name and item_id. Each unknown id is quarantined."""
     require_columns(ITEM, batch.columns, "a batch of deletes needs the column")
-    stored = keys_among(items.read(), batch, ITEM).withColumn("is_stored", F.lit(True))
+    stored = keys_among(_items_near(items, batch.select(ITEM)), batch, ITEM).withColumn("is_stored", F.lit(True))
     named = batch.select(*ITEM).dropna().distinct().join(stored, ITEM, "left")
     screened = task.screen(reject_where(named, F.isnull("is_stored"), "item_missing", "item_id"))
     with items.change() as change:
@@ -76,16 +136,20 @@ def remove_files(items: Table, names: DataFrame) -> None:
     """Delete the items whose path is the list_name and item_path of a row of ``names``."""
     place = ["list_name", "path"]
     unwanted = names.select("list_name", list_changes.full_path().alias("path"))
-    items.rewrite(
-        lambda rows: delete_by_key(rows.withColumn("path", item_path()), unwanted, place),
-        lambda rows: keys_among(rows.withColumn("path", item_path()), unwanted, place, FOLDER),
-    )
+
+    def with_path(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("path", item_path())
+
+    with items.change() as change:
+        hit = _parts_with_keys(items, unwanted, place, with_path)
+        items.restage(change, lambda rows: delete_by_key(with_path(rows), unwanted, place), hit)
 
 
 def add_folders(items: Table, changes: DataFrame) -> DataFrame:
     """Append the folders that do not exist yet, and return the outcome of every change."""
     with items.change() as change:
-        outcomes = list_changes.add_folders(items.read(), changes)
+        stored = items.scan().where(partition_filter(items, changes.select("list_name")))
+        outcomes = list_changes.add_folders(stored, changes)
         items.stage(change, outcomes.where("outcome = 'added'"))
     return outcomes.drop("field_values")
 

@@ -33,8 +33,8 @@ def replay_rejects(
     with_run = StructType([*target.schema, column("_first_run", "bigint", stamp="queue_id")])
     rows = conform_records(rejects.withColumns(origins | dict(facts or {})), with_run, separator)
     with target.change() as change:
-        screened = screen(rows, of_task, F.col("_first_run"), change.new_folder(), change.properties.get("slice_by"))
-        screened.add_to(target, change)
+        screened = screen(rows, of_task, F.col("_first_run"), change.new_folder(), target.layout)
+        screened.add_to(change)
         left = [screened.rejected_folder] if screened.rejected_count else []
         change.properties[LAST_REPLAY] = {"id": uuid.uuid4().hex, "task": of_task, "read": parts, "left": left}
         task.run.check_stop()
@@ -53,7 +53,7 @@ def _settle(quarantine: Quarantine, target: Table) -> None:
         return rows.where(F.col(REJECT)["task"] == replay["task"])
 
     with quarantine.change() as change:
-        stored = quarantine.take_out(change, quarantine.parts_holding(own))
-        others = stored.exceptAll(own(quarantine.read(replay["read"])))
+        change.leave_out(hit := quarantine.parts_holding(own))
+        others = quarantine.read(hit).exceptAll(own(quarantine.read(replay["read"])))
         quarantine.stage(change, others.union(quarantine.read(replay["left"])))
         change.properties[receipt] = replay["id"]

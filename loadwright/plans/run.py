@@ -17,9 +17,12 @@ from loadwright.plans.journal import Journal
 from loadwright.plans.screening import Screened, screen
 from loadwright.plans.sql_text import Variables
 from loadwright.plans.warehouse import Warehouse
+from loadwright.storage.layout import FLAT, Layout
 
 # The pair of events that encloses a run is named after its process with this ending.
 EXECUTION_SUFFIX = "_PackageExecution"
+# The description of an event that an error caused starts with this.
+ERROR_PREFIX = "Description: "
 
 
 def utc_now() -> datetime:
@@ -27,7 +30,7 @@ def utc_now() -> datetime:
 
 
 def _error_message(error: BaseException) -> str:
-    return f"Description: {error}".replace('"', "")
+    return f"{ERROR_PREFIX}{error}".replace('"', "")
 
 
 @dataclass
@@ -43,11 +46,11 @@ class Task:
     abort_on_rejects: bool = False
     folder: str | None = None
 
-    def screen(self, rows: DataFrame, folder: str | None = None, slice_by: str | None = None) -> Screened:
+    def screen(self, rows: DataFrame, folder: str | None = None, layout: Layout = FLAT) -> Screened:
         """Write the source's rows, quarantine those that are marked, and take the task's counts from that pass."""
         warehouse, queue_id = self.run.warehouse, self.run.queue_id
         self.folder = folder
-        screened = screen(rows, self.name, queue_id, folder, slice_by)
+        screened = screen(rows, self.name, queue_id, folder, layout)
         self.rejected_rows += screened.rejected_count
         self.source_rows = screened.fitting_count + self.rejected_rows
         self.run.check_stop()

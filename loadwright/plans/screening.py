@@ -3,16 +3,17 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright import control_tables
 from loadwright.operators.rejects import FAULT, ORIGIN
 from loadwright.storage.files import read_parquet
+from loadwright.storage.layout import FLAT, REJECTED, Layout
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import scratch_folder
-from loadwright.storage.table import SLICE, Table
+from loadwright.storage.table import Table
 
 REJECT = "_reject"
 _QUARANTINE_SCHEMA = f"{REJECT} struct<{control_tables.REJECT}>"
@@ -26,8 +27,8 @@ class Screened:
     schema: StructType
     fitting_folder: str
     fitting_count: int
-    rejected_folder: str | None = None
-    rejected_count: int = 0
+    rejected_folder: str
+    rejected_count: int
 
     def fitting(self) -> DataFrame:
         return read_parquet(self.spark, self.schema, [self.fitting_folder] if self.fitting_count else [])
@@ -36,10 +37,10 @@ class Screened:
         """What could be converted of the rejected rows. It can be read until they move to the quarantine."""
         return read_parquet(self.spark, self.schema, [self.rejected_folder] if self.rejected_count else [])
 
-    def add_to(self, table: Table, change: Change) -> None:
+    def add_to(self, change: Change) -> None:
         """Publish the fitting rows where they lie. They have to be in a folder of that change."""
         if self.fitting_count:
-            table.include(change, self.fitting_folder)
+            change.added.append(self.fitting_folder)
 
 
 def screen(
@@ -47,28 +48,17 @@ def screen(
     task: str,
     queue_id: int | Column | None = None,
     folder: str | None = None,
-    slice_by: str | None = None,
+    layout: Layout = FLAT,
 ) -> Screened:
     """Write and count rows, setting the marked ones apart. Nothing is published yet."""
-    spark, schema, counted = rows.sparkSession, rows.drop(FAULT, ORIGIN).schema, Observation()
+    spark, schema = rows.sparkSession, rows.drop(FAULT, ORIGIN).schema
     folder = folder or scratch_folder(spark, task)
-    can_reject = FAULT in rows.columns
-    is_rejected = F.isnotnull(FAULT) if can_reject else F.lit(False)
-    rows = rows.observe(counted, F.count("*").alias("all"), F.count_if(is_rejected).alias("rejected"))
-    subfolders = {}
-    if can_reject:
+    if FAULT in rows.columns:
         owner = [F.lit(queue_id).cast("bigint").alias("queue_id"), F.lit(task).alias("task")]
-        rows = rows.withColumn(REJECT, F.when(is_rejected, F.struct(*owner, f"{ORIGIN}.*", f"{FAULT}.*")))
-        subfolders["_rejected"] = is_rejected
-    if slice_by:
-        subfolders[SLICE] = F.when(is_rejected, 0).otherwise(F.expr(slice_by))
-    rows.withColumns(subfolders).drop(FAULT, ORIGIN).write.parquet(folder, partitionBy=list(subfolders) or None)
-
-    total, rejected = counted.get["all"], counted.get["rejected"]
-    if not can_reject:
-        return Screened(spark, schema, folder, total)
-    rejected_folder = f"{folder}/_rejected=true" + (f"/{SLICE}=0" if slice_by else "")
-    return Screened(spark, schema, f"{folder}/_rejected=false", total - rejected, rejected_folder, rejected)
+        reject = F.when(F.isnotnull(FAULT), F.struct(*owner, f"{ORIGIN}.*", f"{FAULT}.*"))
+        rows = rows.withColumns({REJECT: reject, REJECTED: F.isnotnull(FAULT)})
+    fitting_folder, fitting, rejected = layout.write(rows.drop(FAULT, ORIGIN), folder)
+    return Screened(spark, schema, fitting_folder, fitting, layout.reject_folder(folder), rejected)
 
 
 class Quarantine(Table):

@@ -1,7 +1,7 @@
 """Where a flow reads from. Names, queries and file patterns are resolved when the flow runs."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +9,31 @@ from pyspark.sql import types as T
 
 from loadwright.errors import SchemaError
 from loadwright.functions.arrays import or_empty
-from loadwright.functions.delimited import Dialect
+from loadwright.functions.cultures import Culture, find_culture
+from loadwright.functions.delimited import Dialect, split_fields
 from loadwright.functions.list_fields import pair
 from loadwright.functions.properties import property_type
 from loadwright.operators.conform import bind_fields
 from loadwright.operators.entities import ENTITY_KEY, decode_entities, widen_entities
-from loadwright.operators.list_items import ListColumn, describe_fields, folder_scope, typed_columns, view_columns
+from loadwright.operators.list_items import (
+    ListColumn,
+    describe_fields,
+    folder_scope,
+    regional_columns,
+    typed_columns,
+    view_columns,
+)
 from loadwright.operators.mapping import map_by_target
 from loadwright.operators.rejects import FAULT, ORIGIN
-from loadwright.operators.tasks import where_given
 from loadwright.plans.run import Run
 from loadwright.plans.sql_text import fill_template, inline_variables
-from loadwright.schema import named, record_fields, require_columns
+from loadwright.schema import named, record_fields, require_columns, stamps
 from loadwright.sources.database import Database, read_database
 from loadwright.sources.delimited import read_records
 from loadwright.sources.files import read_files
 from loadwright.sources.list_pages import page_items
 from loadwright.sources.workbooks import read_sheets
+from loadwright.storage.probes import partition_filter, rows_with
 from loadwright.storage.scratch import materialize
 
 
@@ -59,7 +67,7 @@ class TableSource:
 
 @dataclass(frozen=True)
 class QuerySource:
-    """A Spark SQL query, in which ``@[Name]`` is a variable."""
+    """A Spark SQL query, in which ``@[Name]`` is a variable and ``IDENTIFIER(@[Name])`` what a variable names."""
 
     sql: str
 
@@ -93,17 +101,33 @@ class RecordSource:
 
 @dataclass(frozen=True)
 class FileSource:
-    """The delimited files below ``root`` that match a pattern, such as ``east/*_@[Period]_*.csv``."""
+    """The delimited files below ``root`` that match a pattern, such as ``east/*_@[Period]_*.csv``.
+
+    Their fields bind by position to the ``columns``, or else to the target's. If that declares none either, as
+    when it is a file itself, the header of the first file names them.
+    """
 
     root: str
     pattern: str = "*"
     dialect: Dialect = Dialect()
     recursive: bool = False
+    columns: Sequence[str] = ()
 
     def read(self, run: Run, schema: T.StructType | None) -> DataFrame:
+        if self.columns or (schema is None and self.dialect.header):
+            schema = T.StructType([T.StructField(name, T.StringType()) for name in self.columns or self._header(run)])
+        return bind_fields(self._records(run, self.dialect), _borrowed(schema), self.dialect.separator)
+
+    def _records(self, run: Run, dialect: Dialect) -> DataFrame:
         pattern = fill_template(self.pattern, run.variables)
-        records = read_records(run.warehouse.spark, self.root, pattern, self.dialect, recursive=self.recursive)
-        return bind_fields(records, _borrowed(schema), self.dialect.separator)
+        return read_records(run.warehouse.spark, self.root, pattern, dialect, recursive=self.recursive)
+
+    def _header(self, run: Run) -> list[str]:
+        headers = self._records(run, replace(self.dialect, header=False)).where("line_no = 1").orderBy("file_path")
+        first = headers.select(split_fields(F.col("raw_line"), self.dialect.separator)).first()
+        if not (first and first[0]):
+            raise SchemaError(f"no file of {self.pattern} has a header that could name the columns")
+        return first[0]
 
 
 @dataclass(frozen=True)
@@ -125,20 +149,27 @@ class EntitySource:
 
     The columns are the target's if it declares any, and otherwise all properties found. ``declared`` fixes the
     property types of some.
+
+    :param rest: a VARIANT column that takes every property without a column of its own, for a long tail of names.
+    :param frequent: with ``rest``, so many of the most frequent other properties get columns nevertheless.
     """
 
     store_table: str
     partition_key: str | None = None
     declared: Mapping[str, str] = field(default_factory=dict)
     store: str = "entities"
+    rest: str | None = None
+    frequent: int = 0
 
     def read(self, run: Run, schema: T.StructType | None) -> DataFrame:
-        stored = run.warehouse.table(self.store).read()
-        decoded = decode_entities(where_given(stored, store_table=self.store_table, partition_key=self.partition_key))
+        store = run.warehouse.table(self.store)
+        decoded = decode_entities(rows_with(store, store_table=self.store_table, partition_key=self.partition_key))
         if schema is None:
-            return widen_entities(materialize(decoded), self.declared)
-        wanted = {item.name: property_type(item) for item in record_fields(schema) if item.name not in ENTITY_KEY}
-        return map_by_target(widen_entities(decoded, wanted | dict(self.declared), discover=False), schema)
+            discover = self.frequent if self.rest else True
+            return widen_entities(materialize(decoded) if discover else decoded, self.declared, discover, self.rest)
+        own = [item for item in record_fields(schema) if item.name not in (*ENTITY_KEY, self.rest)]
+        types = {item.name: self.declared.get(item.name, property_type(item)) for item in own}
+        return map_by_target(widen_entities(decoded, types, discover=False, rest=self.rest), schema)
 
 
 @dataclass(frozen=True)
@@ -150,7 +181,8 @@ class ListSource:
 
     :param field_of: the field behind each target column, where the names differ.
     :param where: a Spark SQL condition on the typed columns.
-    :param culture: the culture of all numbers, where it is not the one that the catalog gives each field.
+    :param culture: the culture of all numbers and dates, in place of the one that the catalog gives each field. Its
+        name may be in any case, and an unknown one is an error.
     """
 
     list_name: str
@@ -161,7 +193,7 @@ class ListSource:
     include_hidden: bool = False
     decode_lookups: bool = False
     where: str | None = None
-    culture: str | None = None
+    culture: str | Culture | None = None
     items: str = "list_items"
     catalog: str = "list_fields"
 
@@ -182,16 +214,36 @@ class ListSource:
             known = {"ID": ListColumn("ID")} | describe_fields(catalog, self.list_name, field_of.values())
             require_columns(field_of.values(), known, f"list {self.list_name} has no field")
             columns = {name: known[own]._replace(kind=_list_kind(schema[name])) for name, own in field_of.items()}
-        return {name: column._replace(culture=self.culture or column.culture) for name, column in columns.items()}
+        region = self.culture and find_culture(self.culture)
+        return {name: column._replace(region=region or None) for name, column in columns.items()}
 
     def _items(self, run: Run, field_names: set[str]) -> DataFrame:
         if self.pages is not None:
             return page_items(self.pages, sorted({*field_names, "FileRef", "ContentType"}))
-        items = where_given(run.warehouse.table(self.items).read(), list_name=self.list_name)
+        items = rows_with(run.warehouse.table(self.items), list_name=self.list_name)
         own_id = pair("ID", F.col("item_id").cast("string"))
         return items.withColumn("field_values", F.array_append(or_empty(F.col("field_values")), own_id))
 
 
+@dataclass(frozen=True)
+class RegionalListSource:
+    """The items of several sites' lists in one scan, each read by the culture that ``cultures`` gives its list.
+
+    The columns are the target's, whose stamps can take list_name, item_id and culture. Absent fields are null.
+    """
+
+    cultures: Mapping[str, str]
+    field_of: Mapping[str, str] = field(default_factory=dict)
+    items: str = "list_items"
+
+    def read(self, run: Run, schema: T.StructType | None) -> DataFrame:
+        fields, items = record_fields(_borrowed(schema)), run.warehouse.table(self.items)
+        columns = {item.name: ListColumn(self.field_of.get(item.name, item.name), _list_kind(item)) for item in fields}
+        lists = items.spark.range(1).select(F.explode(F.lit(list(self.cultures))).alias("list_name"))
+        typed = regional_columns(items.scan().where(partition_filter(items, lists)), columns, self.cultures)
+        return typed.select(*map(named, columns), *stamps(schema, typed.columns), FAULT, ORIGIN)
+
+
 def _list_kind(column: T.StructField) -> str:
     match column.dataType:
         case T.BooleanType():

@@ -1,19 +1,18 @@
-"""The little that is done to SQL text before Spark gets it: finding variables, table names and clause ends."""
+"""The little that is done to SQL text before Spark parses it: variables, bracketed names and standard literals."""
 
 import re
 from collections.abc import Collection, Mapping
-from datetime import datetime
 from decimal import Decimal
 
 from loadwright.errors import LoadError
-from loadwright.functions.times import time_literal
 from loadwright.schema import quoted
 
 Variables = Mapping[str, object]
 
-TABLE_NAME = r"(?:\[[^\]]+\]|\w+)(?:\.(?:\[[^\]]+\]|\w+))*"
+_NAME = r"(?<![\w)\]`])(?:\[[^\]]+\]|\w+)(?:\.(?:\[[^\]]+\]|\w+))*"
 _VARIABLE = r"@\[(?P<variable>\w+)\]"
-_QUOTED_OR_COMMENT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/"""
+_QUOTED_OR_COMMENT = r"""(?:\b[rR])?'[^']*'|"[^"]*"|`[^`]*`|(?P<comment>--[^\n]*|/\*(?!\+).*?\*/)"""
+_BARE_CALL = rf"(?is)(?:CALL|EXEC|EXECUTE)\s+(?!IMMEDIATE\b)((?>{_NAME}))(?!\s*\()(.*)"
 
 
 def table_key(name: str) -> str:
@@ -32,6 +31,10 @@ def fill_template(template: str, variables: Variables) -> str:
     return re.sub(_VARIABLE, lambda marker: str(_value(variables, marker["variable"])), template)
 
 
+def _text_literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
 def inline_variables(sql: str, variables: Variables) -> str:
     """Write variables as standard SQL literals, for text that goes to another database and cannot be bound."""
 
@@ -48,41 +51,55 @@ def inline_variables(sql: str, variables: Variables) -> str:
             case value if "\\" in str(value):
                 raise LoadError(f"variable {token['variable']} holds a backslash, which databases read differently")
             case value:
-                return "'" + str(value).replace("'", "''") + "'"
+                return _text_literal(str(value))
 
     return re.sub(f"{_QUOTED_OR_COMMENT}|{_VARIABLE}", literal, sql, flags=re.DOTALL)
 
 
-def bind(sql: str, variables: Variables, tables: Collection[str]) -> tuple[str, dict[str, object], set[str]]:
-    """The text for ``spark.sql``, its arguments, and the tables that it mentions.
+def bind(sql: str, variables: Variables, names: Collection[str]) -> tuple[str, dict[str, object], set[str]]:
+    """The text in Spark's dialect, the session variables that it needs, and those of the ``names`` that it may use.
 
-    ``@[Name]`` becomes a named parameter, so that a value is never spliced into the text. A table name with
-    brackets or several parts becomes one quoted identifier.
+    ``@[Name]`` becomes a session variable, so that a value is never spliced into the text. The name of a table or
+    function becomes one identifier however many parts it has, and a backslash in a literal is a plain character.
     """
-    arguments, mentioned = {}, set()
+    needed, mentioned, words = {}, set(), ["", ""]
 
     def rewrite(token: re.Match) -> str:
-        if name := token["variable"]:
-            value = _value(variables, name)
-            arguments[name] = time_literal(value) if isinstance(value, datetime) and not value.tzinfo else value
-            return f":{name}"
-        if (key := table_key(token[0].strip("`"))) in tables:
+        text, name, before = token[0], token["variable"], words[-2:]
+        words.append(text.upper())
+        value = _value(variables, name) if name else None
+        if before[1] == "IDENTIFIER" and name and sql[token.end() :].lstrip().startswith(")"):
+            if (key := table_key(str(value))) in names:
+                mentioned.add(key)
+                return _text_literal(quoted(key)).replace("\\", "\\\\")
+        elif before in (["FROM", "IDENTIFIER"], ["JOIN", "IDENTIFIER"], ["EXECUTE", "IMMEDIATE"]):
+            # Only Spark can tell which table a computed name stands for.
+            mentioned.update(names)
+        if name:
+            # Variables tell case apart, which Spark's do not.
+            needed[own := f"@{name}#{list(variables).index(name)}"] = value
+            return quoted(own)
+        if text[-1] in "'\"":
+            return text if text[0] in "rR" else text.replace("\\", "\\\\")
+        if (key := table_key(text.strip("`"))) in names:
             mentioned.add(key)
-            return token[0] if token[0].lower() == key and "." not in key else quoted(key)
-        return token[0]
+            return text if text.lower() == key and "." not in key else quoted(key)
+        return text if text[0] == "`" else text.replace("[", "`").replace("]", "`")
 
-    text = re.sub(f"{_QUOTED_OR_COMMENT}|{_VARIABLE}|{TABLE_NAME}", rewrite, sql, flags=re.DOTALL)
-    return text, arguments, mentioned
+    return re.sub(f"{_QUOTED_OR_COMMENT}|{_VARIABLE}|{_NAME}", rewrite, sql, flags=re.DOTALL), needed, mentioned
 
 
-def split_outermost(sql: str, separator: str) -> list[str]:
-    """Split at a pattern wherever it stands outside quotes, comments and parentheses."""
+def statements_of(sql: str) -> list[str]:
+    """The statements of a text, without comments. A block is one, and ``EXEC name @A=1`` reads as Spark's CALL."""
+    bare = re.sub(_QUOTED_OR_COMMENT, lambda token: " " if token["comment"] else token[0], sql, flags=re.DOTALL)
+    if bare.upper().split()[:1] == ["BEGIN"]:
+        return [bare]
+    statements = (found[0].strip() for found in re.finditer(f"(?:{_QUOTED_OR_COMMENT}|[^;])+", bare, re.DOTALL))
+    return [_as_call(statement) for statement in statements if statement]
 
-    def hide(found: re.Match) -> str:
-        return "?" * len(found[0])
 
-    visible, hidden_groups = re.sub(_QUOTED_OR_COMMENT, hide, sql, flags=re.DOTALL), 1
-    while hidden_groups:
-        visible, hidden_groups = re.subn(r"\([^()]*\)", hide, visible)
-    cuts = [0, *(edge for found in re.finditer(separator, visible, re.IGNORECASE) for edge in found.span()), len(sql)]
-    return [sql[start:end].strip() for start, end in zip(cuts[::2], cuts[1::2])]
+def _as_call(statement: str) -> str:
+    if not (found := re.fullmatch(_BARE_CALL, statement)):
+        return statement
+    by_name = re.sub(r"('[^']*')|@(\w+)\s*=", lambda token: token[1] or f"{token[2]} => ", found[2])
+    return f"CALL {found[1]}({by_name})"

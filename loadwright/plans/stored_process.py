@@ -18,10 +18,10 @@ from loadwright.errors import LoadError
 from loadwright.functions.delimited import Dialect
 from loadwright.operators import mapping
 from loadwright.operators.coverage import covered_steps
-from loadwright.operators.mutations import update_where
 from loadwright.operators.tasks import where_given
 from loadwright.plans import sources, targets
 from loadwright.plans.flow import Flow, LoadRules, Source, Target
+from loadwright.plans.merges import update_rows
 from loadwright.plans.process import Executable, Process, Step, TaskSet
 from loadwright.plans.run import Run
 from loadwright.plans.statements import Assign, Call, Capture, Statement
@@ -31,7 +31,7 @@ from loadwright.sinks.delimited import TAB_SEPARATED
 from loadwright.sources.database import Database
 from loadwright.storage.table import Table
 
-# A connection is a relational database or a folder. Every other one means the warehouse itself.
+# A connection is a relational database or a folder. Every other declared one means the warehouse itself.
 Connections = Mapping[str, Database | str]
 
 
@@ -69,7 +69,7 @@ def run_request(
 
     The request's period is available to the definition as the variables Year, Month and Period (yyyyMM).
     The run stops if its stored status is set to Stopped meanwhile. An error, also one in the definition itself,
-    is logged and fails the request before it is raised.
+    is logged and fails the request before it is raised. Rejects fail their task in the log, but not the request.
     """
     wanted = where_given(requests.read(), queue_id=queue_id)
     request = wanted.join(where_given(definitions, doc_type=DocType.PROCESS), "process_id", "left").first()
@@ -81,6 +81,7 @@ def run_request(
         set_status(requests, queue_id, Status.STARTED)
     run_options.setdefault("should_stop", _stop_check(requests, queue_id))
     run = Run(warehouse, request.process_name or str(request.process_id), queue_id=queue_id, **run_options)
+    outcome = Status.FAILED
     try:
         with run:
             if request.xml_body is None:
@@ -90,9 +91,10 @@ def run_request(
             run.variables.update({**process.variables, **period})
             for work in process.only({row.step_id for row in covered.collect()}).work:
                 work.execute(run)
+        outcome = Status.STOPPED if run.status is Status.STOPPED else Status.FINISHED
         return run
     finally:
-        set_status(requests, queue_id, run.status)
+        set_status(requests, queue_id, outcome)
         if any(task.rejected_rows for task in run.tasks):
             warehouse.export_rejects(queue_id)
 
@@ -127,20 +129,24 @@ def _stop_check(requests: Table, queue_id: int) -> Callable[[Run], bool]:
 
 
 def set_status(requests: Table, queue_id: int, status: Status) -> None:
-    is_run = F.col("queue_id") == queue_id
-    requests.rewrite(
-        lambda rows: update_where(rows, {"request_status": F.lit(status)}, is_run), lambda rows: rows.where(is_run)
-    )
+    update_rows(requests, {"request_status": F.lit(status)}, F.col("queue_id") == queue_id)
 
 
 def read_process(xml_body: str, connections: Connections | None = None) -> Process:
-    """One definition as a :class:`Process`. ``connections`` replace its folders, by key or as they are written."""
+    """One definition as a :class:`Process`. ``connections`` replace its folders, by key or as they are written.
+
+    A connection key that neither the definition nor the caller declares is an error, wherever it stands.
+    """
     try:
         node = ElementTree.fromstring(xml_body).find("Process")
         if node is None:
             raise LoadError("the definition has no Process")
         folders = {item.get("key"): item.get("FileName") for item in node.findall("ConnectionSet/*[@FileName]")}
         given = dict(connections or {})
+        declared = {None, *given, *(item.get("key") for item in node.findall("ConnectionSet/*"))}
+        used = {item.get(side) for item in node.iter() for side in ("SourceConnection", "TargetConnection")}
+        if undeclared := sorted(used - declared):
+            raise LoadError(f"the definition names an undeclared connection: {', '.join(map(repr, undeclared))}")
         folders = {key: given.get(folder, folder) for key, folder in folders.items()}
         return _DefinitionReader(folders | given, node.get("DefaultAllowTruncate")).process(node)
     except ElementTree.ParseError as error:
@@ -255,8 +261,7 @@ class _DefinitionReader:
             case "SELECTSQL":
                 return sources.QuerySource(name)
             case "FlatFile" | "Folder":
-                encoding = "utf-16" if _is_true(group.get("UniCode")) else group.get("Encoding", "utf-8")
-                dialect = _dialect(group, Dialect(header=False, encoding=encoding, multiline=True))
+                dialect = _dialect(group, Dialect(header=False, multiline=True), "Encoding")
                 return sources.FileSource(self._folder(group), name or "*", dialect)
             case "Excel":
                 pattern, _, sheet = name.rpartition("!")
@@ -274,7 +279,7 @@ class _DefinitionReader:
             case "Table":
                 return targets.DatabaseTarget(database, name) if database else targets.TableTarget(name)
             case "FlatFile":
-                return targets.FileTarget(name, _dialect(group, TAB_SEPARATED))
+                return targets.FileTarget(name, _dialect(group, TAB_SEPARATED, "TargetEncoding"))
             case "Excel":
                 export, _, sheet = name.rpartition("!")
                 return targets.WorkbookTarget(export or sheet, sheet)
@@ -295,11 +300,12 @@ class _DefinitionReader:
         return folder
 
 
-def _dialect(group: Element, defaults: Dialect) -> Dialect:
+def _dialect(group: Element, defaults: Dialect, encoding_attribute: str) -> Dialect:
     return replace(
         defaults,
         separator=group.get("ColumnDelimeter") or defaults.separator,
         record_end=group.get("RowDelimeter") or defaults.record_end,
         header=_is_true(group.get("IsColumnNamesInFirstDataRow", str(defaults.header))),
+        encoding=group.get(encoding_attribute) or ("utf-16" if _is_true(group.get("UniCode")) else "utf-8"),
         multiline=_is_true(group.get("QuotedLineBreaks", str(defaults.multiline))),
     )

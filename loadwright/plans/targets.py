@@ -8,26 +8,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadwright import control_tables
+from loadwright.functions.cultures import Culture, find_culture
 from loadwright.functions.delimited import Dialect
 from loadwright.operators.conform import conform, fill_defaults
 from loadwright.operators.entities import ENTITY_KEY, encode_entities, key_entities
 from loadwright.operators.list_items import describe_fields, encode_fields
 from loadwright.operators.mapping import map_by_source
-from loadwright.operators.mutations import absent_rows
+from loadwright.operators.mutations import first_per_key
 from loadwright.operators.numbering import assign_identity, highest, number_blocks, number_rows
 from loadwright.operators.rejects import FAULT, ORIGIN, data_columns, marker_columns, reject_where
 from loadwright.plans import merges
 from loadwright.plans.flow import LoadRules, Target
 from loadwright.plans.run import Run, Task
-from loadwright.plans.sql_text import fill_template, inline_variables
-from loadwright.plans.statements import stage_delete
+from loadwright.plans.sql_changes import evaluating
+from loadwright.plans.sql_text import fill_template, inline_variables, table_key
 from loadwright.schema import as_schema, identity_field, named
 from loadwright.sinks.database import write_database
 from loadwright.sinks.delimited import TAB_SEPARATED, write_delimited
 from loadwright.sinks.workbooks import ROWS_PER_BOOK, write_workbooks
 from loadwright.sources.database import Database, catalog_schema
+from loadwright.storage.probes import rows_with
 from loadwright.storage.publication import Change
-from loadwright.storage.table import HIGHEST, Table
+from loadwright.storage.table import Table, layout_of
 
 LINES_PER_BLOCK = 500_000
 
@@ -80,11 +82,20 @@ class TableTarget(Target):
             if not rules.appends:
                 with rules.clearing(task):
                     if rules.deletes_slice:
-                        stage_delete(task.run, self.name, change, rules.delete_filter)
+                        self._delete_slice(task.run, table, change, rules)
                     else:
                         change.clear()
             task.run.check_stop()
 
+    def _delete_slice(self, run: Run, table: Table, change: Change, rules: LoadRules) -> None:
+        if rules.delete_keys:
+            merges.stage_delete_by_key(table, change, table.read(list(change.added)), list(rules.delete_keys))
+            return
+        scope, alias = run.warehouse.scope(run.variables), table_key(self.name).rpartition(".")[2]
+        marked = evaluating(scope, alias, _hit=F.expr(scope.bind(rules.delete_filter)))
+        scope.refresh()
+        merges.stage_delete(table, change, F.col("_hit"), marked)
+
     def _stage(
         self, task: Task, table: Table, change: Change, schema: StructType, rows: DataFrame, rules: LoadRules
     ) -> None:
@@ -92,7 +103,7 @@ class TableTarget(Target):
             return fill_defaults(conform(map_by_source(source, target), target, rules.allow_truncate), target)
 
         if identity := identity_field(schema):
-            key, last_key = identity.name, 0 if rules.replaces else table.highest(identity.name)
+            key, last_key = identity.name, 0 if rules.replaces else highest(table.read(), identity.name)
             ordered = rows.withColumn("_order", _arrival_order(rows, self.order_by)).drop(key)
             new = task.screen(fitted(ordered, StructType([*schema, ordered.schema["_order"]]))).fitting()
             if self.order_by:
@@ -100,11 +111,9 @@ class TableTarget(Target):
             else:
                 numbered = number_blocks(new, F.col("_order.block"), ["_order"], key)
             task.loaded_rows = table.stage(change, numbered.withColumn(key, named(key) + last_key).to(schema))
-            if not rules.deletes_slice:
-                change.properties[HIGHEST] = {key: last_key + task.loaded_rows}
         else:
-            screened = task.screen(fitted(rows, schema), change.new_folder(), change.properties.get("slice_by"))
-            screened.add_to(table, change)
+            screened = task.screen(fitted(rows, schema), change.new_folder(), layout_of(change))
+            screened.add_to(change)
             task.loaded_rows = screened.fitting_count
 
 
@@ -190,15 +199,14 @@ class EntityTarget(Target):
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
         store = task.run.warehouse.table(self.store)
-        store.ensure(control_tables.ENTITY_STORE, slice_by=control_tables.ENTITY_SLICES)
+        store.ensure(control_tables.ENTITY_STORE, layout=control_tables.ENTITY_LAYOUT)
         keys = list(self.keys or rows.columns[:2])
         ordered = rows.withColumn("_order", _arrival_order(rows, self.order_by))
         offered = _fitting(task, key_entities(ordered, self.store_table, *map(named, keys)))
         with store.change() as change:
-            stored = store.read(store.parts_sharing_slices(offered)).where(F.col("store_table") == self.store_table)
-            new = encode_entities(absent_rows(stored, offered, ENTITY_KEY, ["_order"]), [*keys, "_order"])
+            firsts = encode_entities(first_per_key(offered, ENTITY_KEY, ["_order"]), [*keys, "_order"])
             stamps = {"payload": F.lit(None).cast("string"), "inserted_by": F.lit(task.run.queue_id).cast("bigint")}
-            task.loaded_rows = store.stage(change, new.withColumns(stamps))
+            task.loaded_rows = merges.stage_absent(store, change, firsts.withColumns(stamps), ENTITY_KEY)
             task.run.check_stop()
 
 
@@ -211,6 +219,7 @@ class ListTarget(Target):
     the kind and culture that the catalog gives their field, if it has that field.
 
     :param field_of: the field that a column writes, where the names differ.
+    :param culture: the culture in which numbers are written, in place of the catalog's.
     """
 
     list_name: str
@@ -219,13 +228,16 @@ class ListTarget(Target):
     deletes: bool = False
     items: str = "list_items"
     catalog: str = "list_fields"
+    culture: str | Culture | None = None
 
     def load(self, task: Task, rows: DataFrame, rules: LoadRules) -> None:
         items, catalog = map(task.run.warehouse.table, (self.items, self.catalog))
-        items.ensure(control_tables.LIST_ITEMS, slice_by=control_tables.LIST_SLICES)
+        items.ensure(control_tables.LIST_ITEMS, layout=control_tables.LIST_LAYOUT)
         field_of = {name: self.field_of.get(name, name) for name in data_columns(rows)}
         ids = [named(name).alias("item_id") for name, field_name in field_of.items() if field_name == "ID"]
         described = describe_fields(catalog.read(), self.list_name, field_of.values()) if catalog.exists() else {}
+        if self.culture:
+            described = {name: own._replace(region=find_culture(self.culture)) for name, own in described.items()}
         encoded = rows.select(
             F.lit(self.list_name).alias("list_name"),
             encode_fields(rows, field_of, described).alias("field_values"),
@@ -242,6 +254,6 @@ class ListTarget(Target):
             merges.upsert_items(task, items, changes, catalog.read())
         else:
             with items.change() as change:
-                last_id = highest(items.read().where(F.col("list_name") == self.list_name), "item_id")
+                last_id = highest(rows_with(items, list_name=self.list_name), "item_id")
                 _count_all_loaded(task, items.stage(change, assign_identity(batch, last_id, "item_id", ["_order"])))
                 task.run.check_stop()

@@ -1,6 +1,5 @@
 """A folder of named tables and exports, with its run log and its quarantine."""
 
-import uuid
 from collections.abc import Callable, Mapping
 from itertools import groupby
 from urllib.parse import quote, unquote
@@ -12,11 +11,14 @@ from pyspark.sql.types import StructType
 from loadwright import control_tables
 from loadwright.errors import LoadError
 from loadwright.operators.mutations import last_per_key
+from loadwright.plans.routines import StoredRoutines
 from loadwright.plans.screening import Quarantine, screen
-from loadwright.plans.sql_text import Variables, bind, table_key
-from loadwright.schema import catalog_type, column, quoted
+from loadwright.plans.sql_scope import SqlScope
+from loadwright.plans.sql_text import Variables, table_key
+from loadwright.schema import catalog_type, column
 from loadwright.sinks.delimited import write_reject_files
 from loadwright.storage.files import FileSystem, read_parquet
+from loadwright.storage.layout import Layout
 from loadwright.storage.publication import Publication
 from loadwright.storage.scratch import scratch_folder
 from loadwright.storage.table import Table
@@ -36,6 +38,7 @@ class Warehouse:
         self.files = FileSystem(spark, root)
         self.root = self.files.qualified(root)
         self.routines: dict[str, Callable[..., None]] = {}
+        self.stored_routines = StoredRoutines(spark, f"{self.root}/routines")
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
         self.journal_folder = f"{self.root}/journals"
         self._tables: dict[str, Table] = {}
@@ -45,26 +48,31 @@ class Warehouse:
         key = table_key(name)
         return self._tables.get(key) or self._tables.setdefault(key, Table(self.spark, self._folder("tables", key)))
 
-    def declare(self, catalog: DataFrame, slices: Mapping[str, str] | None = None) -> None:
-        """Create those tables of a ``COLUMN_CATALOG`` that do not exist yet. ``slices`` gives some a ``slice_by``."""
+    def declare(self, catalog: DataFrame, layouts: Mapping[str, Layout] | None = None) -> None:
+        """Create those tables of a ``COLUMN_CATALOG`` that do not exist yet. Some may be given ``layouts``."""
         columns = catalog.orderBy("table_name", "column_no").collect()
         for name, own in groupby(columns, lambda row: row.table_name):
             fields = [
                 column(row.column_name, catalog_type(row.data_type), width=row.max_length, default=row.default_value)
                 for row in own
             ]
-            self.table(name).ensure(StructType(fields), slice_by=(slices or {}).get(name))
+            self.table(name).ensure(StructType(fields), layout=(layouts or {}).get(name))
 
     def export(self, name: str) -> Publication:
         """The files exported under a name. Its ``parts`` are the folders that hold the current export."""
         return Publication(self.spark, self._folder("exports", name))
 
+    def scope(self, variables: Variables | None = None) -> SqlScope:
+        """A catalog in which Spark finds the warehouse's tables and SQL functions, and the variables."""
+        tables = map(unquote, self.files.names(f"{self.root}/tables"))
+        return SqlScope(self.spark, dict(variables or {}), tables, self.table, self.stored_routines.functions())
+
     def query(self, sql: str, variables: Variables | None = None, **frames: DataFrame) -> DataFrame:
-        """Any Spark SQL query over the warehouse's tables, the given frames and the session's own catalog."""
-        stored = {unquote(name) for name in self.files.names(f"{self.root}/tables")}
-        text, arguments, mentioned = bind(sql.strip().removesuffix(";"), variables or {}, stored)
-        tables = {name: self.table(name).read() for name in mentioned if self.table(name).exists()}
-        return self._with_names(text, arguments, tables | frames)
+        """Any Spark SQL query over the warehouse's tables and functions, the frames and the session's own catalog.
+
+        ``IDENTIFIER(@[Name])`` is the table or column that a variable names.
+        """
+        return self.scope(variables).query(sql, **frames)
 
     def log(self) -> DataFrame:
         """All events, including those of runs that are still going or whose process died."""
@@ -99,15 +107,3 @@ class Warehouse:
         if not name.strip("."):
             raise LoadError(f"{name!r} is not a usable name")
         return f"{self.root}/{kind}/{quote(name, safe='')}"
-
-    def _with_names(self, text: str, arguments: dict[str, object], frames: Mapping[str, DataFrame]) -> DataFrame:
-        """The names hold for this query alone, so warehouses and threads that share a session never clash."""
-        views = {name: f"view_{uuid.uuid4().hex}" for name in frames}
-        named = ", ".join(f"{quoted(name)} AS (SELECT * FROM {view})" for name, view in views.items())
-        try:
-            for name, view in views.items():
-                frames[name].createTempView(view)
-            return self.spark.sql(f"WITH {named} SELECT * FROM ({text}\n)" if views else text, arguments)
-        finally:
-            for view in views.values():
-                self.spark.catalog.dropTempView(view)

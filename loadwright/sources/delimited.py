@@ -1,23 +1,25 @@
 """Delimited files as records: file_path, file_name, line_no and raw_line, without headers and empty lines.
 
-Files of every size are read in the same way: tasks fetch ranges of whole records, which the JVM then splits. A file
-of several blocks first takes a pass that finds where its records start. No text is ever shuffled.
+Spark's own sources read ordinary UTF-8 files. A small file is one row of its binary source, in which the lines
+number themselves. A large one is split by its text source, and each split's lines are numbered on from the count of
+the splits before it. Tasks fetch the other files in the same two shapes, so every file gives the same records.
 """
 
-from dataclasses import replace
-from functools import partial
+import codecs
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from loadwright.functions.delimited import Dialect, split_records
-from loadwright.functions.text import base_name
-from loadwright.sources.files import Listing, list_files, with_read
-from loadwright.sources.text_ranges import read_range, unpack
-from loadwright.storage.files import FileSystem
-from loadwright.storage.scratch import materialize, materialize_measured, scratch_folder
+from loadwright.functions.delimited import Dialect, leaves_open, split_records
+from loadwright.functions.text import base_name, literal_pattern
+from loadwright.sources import text_ranges
+from loadwright.sources.files import Listing, expand_rows, list_files, with_read
+from loadwright.storage.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
+# Quoted line breaks are followed within stretches of so many lines.
+STRETCH_LINES = 1 << 16
 
 
 def read_records(
@@ -30,19 +32,20 @@ def read_records(
 ) -> DataFrame:
     """The records of all files below ``root`` that match a pattern such as ``east/*.txt``.
 
-    line_no is the line on which a record starts; record ends within quoted fields count as well.
+    line_no is the line on which a record starts; record ends within quoted fields count as well. A quote that is
+    never closed takes the rest of its file, without the record ends with which that closes.
     """
-    listing = _unpacked(list_files(spark, root, pattern, recursive))
-    files = listing.files.where("size > 0").select("file_path", "location", "size")
-    ranges = files.selectExpr("*", "0L AS start", "0 AS start_lines", "size AS end", "0 AS end_lines", "1L AS line_no")
-    if dialect.is_splittable and listing.largest > block_bytes:
-        is_large = F.col("size") > block_bytes
-        blocks = _summarize_blocks(listing, files.where(is_large), dialect, block_bytes)
-        ranges = ranges.where(~is_large).unionByName(materialize(_record_ranges(blocks)))
-    texts = _with_text(listing.deal(ranges), dialect)
-    lines = texts.select("file_path", "line_no", F.posexplode(_by_line(F.col("text"), dialect)).alias("at", "raw_line"))
-    records = only_records(lines.selectExpr("file_path", "line_no + at AS line_no", "raw_line"), dialect.header)
-    return records.withColumn("file_name", base_name(F.col("file_path")))
+    listing, is_small = list_files(spark, root, pattern, recursive), F.expr(f"size <= {block_bytes} AND codec IS NULL")
+    texts = _whole_texts(listing, is_small, dialect)
+    lines = texts.select("file_path", F.posexplode(_by_line(F.col("text"), dialect)).alias("at", "raw_line"))
+    lines = lines.selectExpr("file_path", "at + 1L AS line_no", "raw_line")
+    if listing.largest > block_bytes or listing.has_compressed:
+        lines = lines.union(_numbered(_split_lines(listing, ~is_small, dialect, block_bytes), dialect))
+    if dialect.multiline:
+        trimmed = F.rtrim("raw_line", F.lit(dialect.record_end))
+        is_unclosed = (F.octet_length(trimmed) < F.octet_length("raw_line")) & leaves_open(trimmed, dialect.separator)
+        lines = lines.withColumn("raw_line", F.when(is_unclosed, trimmed).otherwise(F.col("raw_line")))
+    return only_records(lines, dialect.header).withColumn("file_name", base_name(F.col("file_path")))
 
 
 def only_records(lines: DataFrame, header: bool = True) -> DataFrame:
@@ -50,82 +53,126 @@ def only_records(lines: DataFrame, header: bool = True) -> DataFrame:
     return lines.where((F.col("raw_line") != "") & (F.col("line_no") != int(header)))
 
 
-def _unpacked(listing: Listing) -> Listing:
-    """A compressed file can only be read from its start. Unpacked into scratch space, it is split like any other."""
-    if not listing.has_compressed:
-        return listing
-    spark, packed = listing.files.sparkSession, listing.files.where("codec IS NOT NULL AND size > 0")
-    folder = scratch_folder(spark, "unpacked")
-    into_folder = partial(unpack, folder=FileSystem(spark, folder).qualified(folder))
-    copies = with_read(listing.deal(packed), "location string, size bigint", into_folder)
-    copies, (total, largest) = materialize_measured(copies, F.expr("struct(nvl(sum(size), 0), nvl(max(size), 0))"))
-    files = listing.files.where("codec IS NULL").unionByName(copies)
-    return replace(listing, files=files, work_bytes=listing.work_bytes + total, largest=max(listing.largest, largest))
+def _is_utf8(dialect: Dialect) -> bool:
+    return codecs.lookup(dialect.encoding).name.startswith("utf-8")
 
 
-def _with_text(ranges: DataFrame, dialect: Dialect) -> DataFrame:
-    read = partial(read_range, record_end=dialect.record_end, encoding=dialect.encoding)
-    return with_read(ranges, "text string", read)
-
-
-def _line_ends(text: Column, dialect: Dialect) -> Column:
-    shrinkage = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(dialect.record_end)))
-    return (shrinkage / len(dialect.record_end.encode())).cast("int")
+def _whole_texts(listing: Listing, wanted: Column, dialect: Dialect) -> DataFrame:
+    """Rows of file_path and text."""
+    by_spark, texts = _is_utf8(dialect), []
+    if by_spark:
+        text = "make_valid_utf8(string(if(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content))) AS text"
+        texts.append(listing.scan("binaryFile").where(wanted).selectExpr("file_path", text).coalesce(listing.tasks))
+    if listing.has_odd_names or not by_spark:
+        files = listing.files.where(wanted & (F.col("size") > 0) & ~(F.col("is_ordinary") & by_spark))
+        read = partial(text_ranges.read_text, record_end=dialect.record_end, encoding=dialect.encoding)
+        texts.append(with_read(listing.deal(files), "text string", read).select("file_path", "text"))
+    return reduce(DataFrame.union, texts)
 
 
 def _by_line(text: Column, dialect: Dialect) -> Column:
     """For each line, the record that starts on it; empty where the one before goes on."""
 
     def padded(record: Column) -> Column:
-        return F.array_prepend(F.array_repeat(F.lit(""), _line_ends(record, dialect)), record)
+        line_ends = F.regexp_count(record, F.lit(literal_pattern(dialect.record_end)))
+        return F.array_prepend(F.array_repeat(F.lit(""), line_ends), record)
 
     records = split_records(text, dialect)
     return F.flatten(F.transform(records, padded)) if dialect.multiline else records
 
 
-def _summarize_blocks(listing: Listing, files: DataFrame, dialect: Dialect, block_bytes: int) -> DataFrame:
-    """For the lines that start in each block: their number, and what they do to a quoted field.
-
-    ``opens`` says that they leave a field open if they begin outside of one. If they begin inside, ``stays_open``
-    says the same, and ``carried`` is the number of lines up to the first new record, or null if there is none.
+def _split_lines(listing: Listing, wanted: Column, dialect: Dialect, block_bytes: int) -> DataFrame:
+    """Rows of file_path, the start of a split and raw_line. The lines of a split are in one task and in order."""
+    by_spark, lines = _is_utf8(dialect) and dialect.is_splittable, []
+    if by_spark:
+        scanned = listing.scan("text", lineSep=dialect.record_end).where(wanted)
+        lines.append(scanned.selectExpr("file_path", "start", "make_valid_utf8(value) AS raw_line"))
+    if listing.has_odd_names or not by_spark:
+        files = listing.files.where(wanted & (F.col("size") > 0) & ~(F.col("is_ordinary") & by_spark))
+        step = F.when(F.isnull("codec") & dialect.is_splittable, block_bytes).otherwise(F.col("size"))
+        pieces = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, step)))
+        pieces = listing.deal(pieces.withColumn("end", F.col("start") + step))
+        read = partial(text_ranges.line_chunks, record_end=dialect.record_end, encoding=dialect.encoding)
+        chunks = expand_rows(pieces, read, "file_path string, start bigint, text string")
+        line = F.explode(F.split("text", literal_pattern(dialect.record_end)))
+        lines.append(chunks.select("file_path", "start", line.alias("raw_line")))
+    return reduce(DataFrame.union, lines)
+
+
+def _numbered(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Rows of file_path, line_no and raw_line. The lines are stored, as Spark may split files anew each time."""
+    stretch = F.expr(f"place DIV {STRETCH_LINES}") if dialect.multiline else F.lit(0)
+    placed = lines.withColumn("place", F.monotonically_increasing_id()).withColumn("block", F.struct("start", stretch))
+    measures = [F.count("*").alias("lines"), F.min("place").alias("first")]
+    if dialect.multiline:
+        placed, measures = placed.withColumns(_quote_effects(dialect)), measures + _block_effects()
+    stored, in_file = materialize(placed), Window.partitionBy("file_path").orderBy("block")
+    blocks = stored.groupBy("file_path", "block").agg(*measures)
+    blocks = blocks.withColumn("shift", F.sum("lines").over(in_file) - F.col("lines") + 1 - F.col("first"))
+    if dialect.multiline:
+        return _joined_lines(stored, blocks, dialect)
+    shifted = stored.join(materialize(blocks), ["file_path", "block"])
+    return shifted.selectExpr("file_path", "place + shift AS line_no", "raw_line")
+
+
+def _quote_effects(dialect: Dialect) -> dict[str, Column]:
+    """Whether a line ends inside a quoted field if it begins outside of one, and if it begins inside."""
+    line = F.col("raw_line")
+    return {
+        "opens": line.contains('"') & leaves_open(line, dialect.separator),
+        "stays_open": ~line.contains('"') | leaves_open(F.concat(F.lit('"'), line), dialect.separator),
+    }
+
+
+def _block_effects() -> list[Column]:
+    """The same for all lines of a block together, and the first of them that would close a field."""
+    turns = "sort_array(collect_list(if(opens OR NOT stays_open, struct(place, opens, stays_open), NULL)))"
+    step = "(inside, line) -> if(inside, line.stays_open, line.opens)"
+    return [
+        F.expr(f"aggregate({turns}, false, {step}) AS opens"),
+        F.expr(f"aggregate({turns}, true, {step}) AS stays_open"),
+        F.expr("bool_or(opens) AS has_opening"),
+        F.expr("min(if(stays_open, NULL, place)) AS first_closing"),
+    ]
+
+
+def _with_state(rows: DataFrame, in_order: WindowSpec, begins_inside: Column) -> DataFrame:
+    """Add ends_inside to lines or blocks.
+
+    One whose end does not depend on how it began settles the state. After the last such, each that opens toggles it.
     """
-    blocks = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_bytes))))
-    blocks = blocks.selectExpr("*", "0 AS start_lines", f"start + {block_bytes} AS end", "0 AS end_lines")
-    texts, text = _with_text(listing.deal(blocks), dialect), F.col("text")
-    kept = [*files.columns, "start", _line_ends(text, dialect).alias("lines")]
-    if not dialect.multiline:
-        return texts.select(*kept).selectExpr("*", "false AS opens", "false AS stays_open", "0 AS carried")
-    outside, inside = split_records(text, dialect), split_records(F.concat(F.lit('"'), text), dialect)
-    return texts.withColumn("inside", inside).select(
-        *kept,
-        (F.element_at(outside, -1) != "").alias("opens"),
-        (F.element_at("inside", -1) != "").alias("stays_open"),
-        F.when(F.size("inside") > 1, _line_ends(F.get("inside", 0), dialect) + 1).alias("carried"),
-    )
+    settled = F.max(F.expr("if(opens = stays_open, toggles - int(opens), NULL)")).over(in_order)
+    counted = rows.withColumn("toggles", F.count_if("opens").over(in_order))
+    return counted.withColumn("ends_inside", (F.col("toggles") - F.nvl(settled, -begins_inside.cast("int"))) % 2 == 1)
 
 
-def _record_ranges(blocks: DataFrame) -> DataFrame:
-    """From the summaries of each file's blocks, the ranges between the first record starts in them.
-
-    A block whose end does not depend on how it began settles the state. After the last such block, each one
-    that opens a field toggles it.
-    """
-    in_file = Window.partitionBy("file_path").orderBy("start")
-    settled = F.max(F.expr("if(opens = stays_open, toggles - int(opens), NULL)")).over(in_file)
-    starts = (
-        blocks.withColumn("toggles", F.count_if("opens").over(in_file))
-        .withColumn("lines_before", F.sum("lines").over(in_file) - F.col("lines"))
-        .withColumn("ends_inside", (F.col("toggles") - F.zeroifnull(settled)) % 2 == 1)
-        .withColumn("start_lines", F.when(F.lag("ends_inside").over(in_file), F.col("carried")).otherwise(0))
-        .where(F.isnotnull("start_lines"))
-    )
-    return starts.select(
+def _joined_lines(stored: DataFrame, blocks: DataFrame, dialect: Dialect) -> DataFrame:
+    """Records, each gathered at its last line. Only the blocks in which a field spans lines are shuffled."""
+    file, block = Window.partitionBy("file_path"), Window.partitionBy("file_path", "block")
+    later_blocks = file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    states = _with_state(blocks, file.orderBy("block"), F.lit(False)).select(
         "file_path",
-        "location",
-        "size",
-        "start",
-        "start_lines",
-        F.coalesce(F.lead("start").over(in_file), "size").alias("end"),
-        F.lead("start_lines", 1, 0).over(in_file).alias("end_lines"),
-        F.expr("lines_before + start_lines + 1").alias("line_no"),
+        "block",
+        "shift",
+        "has_opening",
+        F.lag("ends_inside", 1, False).over(file.orderBy("block")).alias("begins_inside"),
+        F.min(F.expr("first_closing + shift")).over(later_blocks).alias("later_closing"),
+    )
+    lines = stored.join(materialize(states), ["file_path", "block"]).withColumn("line_no", F.expr("place + shift"))
+    has_breaks = F.expr("begins_inside OR has_opening")
+    closing = F.min(F.expr("if(stays_open, NULL, line_no)"))
+    next_closing = closing.over(block.orderBy(F.desc("place")).rowsBetween(Window.unboundedPreceding, -1))
+    record_bytes = F.sum(F.octet_length("raw_line") + 1).over(Window.partitionBy("file_path", "last_line"))
+    refusal = F.raise_error(F.concat("file_path", F.lit(text_ranges.overlong_record())))
+    holdable = F.when(record_bytes > text_ranges.LONGEST_RECORD_BYTES, refusal).otherwise(F.col("raw_line"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "raw_line")))["raw_line"]
+    gathered = (
+        _with_state(lines.where(has_breaks), block.orderBy("place"), F.col("begins_inside"))
+        .withColumn("closing", F.coalesce(next_closing, "later_closing"))
+        .withColumn("last_line", F.expr("if(ends_inside, closing, line_no)"))
+        .withColumn("raw_line", holdable)
+        .groupBy("file_path", "last_line")
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, dialect.record_end).alias("raw_line"))
+        .drop("last_line")
     )
+    return lines.where(~has_breaks).select(gathered.columns).union(gathered)

@@ -1,8 +1,8 @@
-"""Listing and reading the files of a drop folder, all in tasks. Paths are relative to the root that was read.
+"""Listing and reading the files of a drop folder. Paths are relative to the root that was read.
 
-Spark's own file sources pass over empty files and over names that start with a dot or an underscore or end in
-``._COPYING_``, and they fail on a colon. To a loader these are deliveries like any other, so files are reached
-through Arrow's file systems instead.
+Spark's own sources read every file with an ordinary name. They pass over empty files and over names that start
+with a dot or an underscore or end in ``._COPYING_``, and they fail on a colon. To a loader these are deliveries like
+any other, so tasks also list the folder through Arrow's file systems, and fetch what Spark would miss.
 """
 
 import fnmatch
@@ -20,9 +20,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadwright.errors import LoadError
+from loadwright.functions.text import base_name
 from loadwright.schema import as_schema
 from loadwright.sizing import TASK_OVERHEAD_BYTES
-from loadwright.storage.files import FileSystem
+from loadwright.storage.files import FileSystem, escape_glob
 from loadwright.storage.scratch import materialize_measured
 from loadwright.storage.task_files import resolve, ship_with_tasks
 
@@ -32,27 +33,69 @@ TASK_BYTES = 64 << 20
 BATCH_BYTES = 4 << 20
 BATCH_ROWS = 10_000
 _ENTRIES = "location string, size bigint, modified_at timestamp_ntz, is_folder boolean"
+# Besides the names above, the endings by which Spark would choose another codec than ``CODECS`` does.
+_ODD_NAME = r"(?:\A|/)[._]|:|\._COPYING_(?:/|\z)|\.(?!(?:gz|deflate|bz2)\z)(?i:gz|gzip|deflate|bz2|zstd?|lz4|snappy)\z"
+# How the checksum file starts that Hadoop keeps beside each file that it writes to a local disk.
+_CHECKSUM_HEADER = b"crc\0"
+
+
+@dataclass(frozen=True)
+class _Selection:
+    """The files below ``top`` whose names match a pattern. ``prefix`` leads from the root to ``top``."""
+
+    spark: SparkSession
+    top: str
+    prefix: str
+    pattern: str
+    recursive: bool
+
+    def describe(self, files: DataFrame) -> DataFrame:
+        """Add file_path, codec and is_ordinary to rows that have their path below the top as ``below``."""
+        reads_any_letter = self.spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+        is_odd = F.col("below").rlike(_ODD_NAME if reads_any_letter else rf"{_ODD_NAME}|\P{{ASCII}}")
+        codec = F.coalesce(*(F.when(F.col("below").endswith(f".{ending}"), own) for ending, own in CODECS.items()))
+        path = F.concat(F.lit(self.prefix), "below")
+        return files.withColumns({"file_path": path, "codec": codec, "is_ordinary": ~is_odd})
+
+    def scan(self, source: str, **options: str) -> DataFrame:
+        files = self.spark.read.load(escape_glob(self.top), source, recursiveFileLookup=True, **options)
+        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        below = F.substr(F.regexp_replace(location, r"\A(\w+):///", "$1:/"), F.lit(len(self.top) + 2))
+        placed = {"below": below, "size": F.col("_metadata.file_size"), "start": F.col("_metadata.file_block_start")}
+        is_match = base_name(F.col("below")).rlike(rf"\A{fnmatch.translate(self.pattern)}\z")
+        in_reach = ~F.col("below").contains("/") | self.recursive
+        return self.describe(files.withColumns(placed)).where(F.col("is_ordinary") & is_match & in_reach)
 
 
 @dataclass(frozen=True)
 class Listing:
-    """Stored rows of file_path, location, size, modified_at and codec, with what a planner wants to know of them."""
+    """Stored rows of file_path, location, size, modified_at, codec and is_ordinary, and what is known of them all.
+
+    ``scan`` reads the ordinary files with one of Spark's file sources. A filter on their file_path, size or codec
+    is applied before any is opened.
+    """
 
     files: DataFrame
+    scan: Callable[..., DataFrame]
     work_bytes: int
     largest: int
     has_compressed: bool
+    has_odd_names: bool
+
+    @property
+    def tasks(self) -> int:
+        """As many as the files' bytes call for."""
+        cores = self.files.sparkSession.sparkContext.defaultParallelism
+        return max(self.work_bytes // TASK_BYTES, min(cores, isqrt(self.work_bytes // TASK_OVERHEAD_BYTES)), 1)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Spread the files, or pieces of them, over as many tasks as their bytes call for."""
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, isqrt(self.work_bytes // TASK_OVERHEAD_BYTES))
-        return rows.repartition(max(self.work_bytes // TASK_BYTES, busy, 1))
+        """Spread the files, or pieces of them, over the tasks."""
+        return rows.repartition(self.tasks)
 
 
-def _map_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: StructType) -> DataFrame:
+def expand_rows(rows: DataFrame, expand: Callable[[dict], Iterable[dict]], schema: StructType | str) -> DataFrame:
     """Rows for each row, sent back in batches of bounded size."""
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema = to_arrow_schema(as_schema(schema))
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -71,18 +114,24 @@ def with_read(rows: DataFrame, added: str, read: Callable[[dict], dict]) -> Data
     """Add or replace the columns that ``read`` gets from storage for each row."""
     new = as_schema(added)
     schema = StructType([*(field for field in rows.schema.toNullable() if field.name not in new.names), *new])
-    return _map_rows(rows, lambda row: [row | read(row)], schema)
+    return expand_rows(rows, lambda row: [row | read(row)], schema)
 
 
 def _entries(parent: dict, pattern: str, recursive: bool) -> Iterator[dict]:
     system, path = resolve(folder := parent["location"])
     infos = system.get_file_info(fs.FileSelector(path))
-    # On a local disk, Hadoop keeps the checksums of each file that it writes beside it.
-    checksums = {f".{info.base_name}.crc" for info in infos if isinstance(system, fs.LocalFileSystem)}
+    beside_a_file = {f".{info.base_name}.crc" for info in infos if info.is_file}
+
+    def is_checksum(info: fs.FileInfo) -> bool:
+        if info.base_name not in beside_a_file:
+            return False
+        with system.open_input_file(info.path) as file:
+            return file.read(len(_CHECKSUM_HEADER)) == _CHECKSUM_HEADER
+
     for info in infos:
         entry = {"location": f"{folder}/{info.base_name}", "is_folder": info.type == fs.FileType.Directory}
-        if info.is_file and fnmatch.fnmatchcase(info.base_name, pattern) and info.base_name not in checksums:
-            yield entry | {"size": info.size, "modified_at": info.mtime_ns // 1000}
+        if info.is_file and fnmatch.fnmatchcase(info.base_name, pattern) and not is_checksum(info):
+            yield entry | {"size": info.size, "modified_at": info.mtime_ns // 1_000_000 * 1000}
         elif recursive and entry["is_folder"]:
             yield entry
 
@@ -94,27 +143,25 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*", recursive: bo
     """
     system = FileSystem(spark, root)
     root = system.qualified(root).rstrip("/")
-    whole = f"{root}/{pattern}".rstrip("/")
+    whole = system.spelled(f"{root}/{pattern}")
     top, name_pattern = (whole, "*") if system.is_folder(whole) else posixpath.split(whole)
     if not system.is_folder(top):
         raise LoadError(f"there is no folder {top}")
-    ending = F.substring_index("location", ".", -1)
-    described = {
-        "file_path": F.substr("location", F.lit(len(root) + 2)),
-        "codec": F.coalesce(*(F.when(ending == known, codec) for known, codec in CODECS.items())),
-    }
-    measures = F.expr(f"struct(sum(size + {TASK_OVERHEAD_BYTES}), max(size), count(codec), count_if(is_folder))")
+    selection = _Selection(spark, top, f"{top}/"[len(root) + 1 :], name_pattern, recursive)
+    counts = "count(codec), count_if(NOT is_ordinary), count_if(is_folder)"
+    measures = F.expr(f"struct(sum(size + {TASK_OVERHEAD_BYTES}), max(size), {counts})")
     folders, levels, totals = spark.range(1, numPartitions=1).select(F.lit(top).alias("location")), [], []
     while folders is not None:
-        entries = _map_rows(folders, partial(_entries, pattern=name_pattern, recursive=recursive), as_schema(_ENTRIES))
-        level, (*measured, below) = materialize_measured(entries.withColumns(described), measures)
+        entries = expand_rows(folders, partial(_entries, pattern=name_pattern, recursive=recursive), _ENTRIES)
+        entries = selection.describe(entries.withColumn("below", F.substr("location", F.lit(len(top) + 2))))
+        level, (*measured, below) = materialize_measured(entries, measures)
         levels.append(level)
         totals.append([value or 0 for value in measured])
         tasks = min(below, 4 * spark.sparkContext.defaultParallelism)
         folders = level.where("is_folder").select("location").repartition(tasks) if below else None
-    work, sizes, compressed = zip(*totals)
-    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
-    return Listing(files, sum(work), max(sizes), any(compressed))
+    work, sizes, compressed, odd = zip(*totals)
+    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder", "below")
+    return Listing(files, selection.scan, sum(work), max(sizes), any(compressed), any(odd))
 
 
 def _content(file: dict) -> dict:
@@ -126,8 +173,13 @@ def _content(file: dict) -> dict:
 def read_files(spark: SparkSession, root: str, pattern: str = "*", recursive: bool = False) -> DataFrame:
     """Every matching file as a row of file_path, modified_at and file_bytes."""
     listing = list_files(spark, root, pattern, recursive)
-    files = with_read(listing.deal(listing.files), "file_bytes binary", _content)
-    return files.select("file_path", "modified_at", "file_bytes")
+    modified_at = "timestampadd(MILLISECOND, unix_millis(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS modified_at"
+    filled = listing.scan("binaryFile").where("size > 0").selectExpr("file_path", modified_at, "content AS file_bytes")
+    files = filled.union(listing.files.where("size = 0").selectExpr("file_path", "modified_at", "X''"))
+    if not listing.has_odd_names:
+        return files
+    odd = listing.deal(listing.files.where("size > 0 AND NOT is_ordinary"))
+    return files.union(with_read(odd, "file_bytes binary", _content).select(files.columns))
 
 
 ship_with_tasks(__name__)

@@ -16,12 +16,22 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str | None, paths: list[str]) -> DataFrame:
-    """Scan files or folders. A given schema saves the job that would infer it, and allows for no paths at all."""
+def read_parquet(
+    spark: SparkSession, schema: StructType | str | None, paths: list[str], base: str | None = None
+) -> DataFrame:
+    """Scan files or folders. A given schema saves the job that would infer it, and allows for no paths at all.
+
+    :param base: the folder below which the names of the paths' own folders are partition values.
+    """
     if not paths:
         return spark.range(0).select().limit(0).to(as_schema(schema).toNullable())
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*map(escape_glob, paths))
+    return (reader.option("basePath", base) if base else reader).parquet(*map(escape_glob, paths))
+
+
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns that Spark discovers in the names of a table's folders."""
+    return read_parquet(spark, "_none int", [path]).columns[1:] if FileSystem(spark, path).partitions(path) else []
 
 
 def unique_name(label: str) -> str:
@@ -34,6 +44,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._own_folders: set[str] = set()
 
@@ -41,6 +52,10 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def spelled(self, path: str) -> str:
+        """An absolute path of any file system, written as :meth:`qualified` writes it."""
+        return self._path(path).toString()
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
@@ -53,6 +68,12 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def partitions(self, folder: str) -> list[str]:
+        """The paths of the subfolders that are named ``column=value``."""
+        named = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("[!.]*=*")
+        found = self._fs.listStatus(self._path(folder), named)
+        return sorted(f"{folder}/{status.getPath().getName()}" for status in found if status.isDirectory())
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -91,9 +112,9 @@ class FileSystem:
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def new_folder(self, parent: str, label: str) -> str:
+    def new_folder(self, parent: str, label: str, prefix: str = "") -> str:
         """The path of a folder that nobody has used yet."""
-        folder = f"{parent}/{unique_name(label)}"
+        folder = f"{parent}/{prefix}{unique_name(label)}"
         self._own_folders.add(folder)
         return folder
 

@@ -14,9 +14,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from loadwright.errors import MissingTableError
+from loadwright.errors import LoadError, MissingTableError
 from loadwright.storage.files import FileSystem, unique_name
 
+_NOTHING = {"parts": [], "properties": {}}
+
 
 class Change:
     """A pending version: the stored parts that it keeps, the parts that it adds, and its properties."""
@@ -30,7 +32,8 @@ class Change:
 
     def new_folder(self, label: str = "part") -> str:
         """A place to write to. It is removed again if the change fails."""
-        self._own_folders.append(self.publication.files.new_folder(f"{self.publication.path}/data", label))
+        owner = self.publication
+        self._own_folders.append(owner.files.new_folder(f"{owner.path}/data", label, owner.folder_prefix))
         return self._own_folders[-1]
 
     def new_part(self, label: str = "part") -> str:
@@ -48,6 +51,21 @@ class Change:
         """Leave out everything that was stored before this change."""
         self.kept = []
 
+    def leave_out(self, folders: list[str]) -> None:
+        """Leave out stored parts, or partition folders within them. A folder that no kept part holds is an error."""
+        unwanted = set(folders)
+        above = {folder[:end] for folder in unwanted for end, char in enumerate(folder) if char == "/"}
+
+        def opened(part: str) -> list[str]:
+            if part not in above:
+                return [part]
+            return [own for below in FileSystem(self.publication.spark, part).partitions(part) for own in opened(below)]
+
+        kept = [own for part in self.kept for own in opened(part)]
+        if missing := unwanted - set(kept):
+            raise LoadError(f"{min(missing)} is no part of {self.publication.path}, which may have changed meanwhile")
+        self.kept = [part for part in kept if part not in unwanted]
+
     def abandon(self) -> None:
         for folder in self._own_folders:
             self.publication.files.discard(folder)
@@ -56,15 +74,18 @@ class Change:
 class Publication:
     """A folder whose content is what its newest version file names."""
 
+    folder_prefix = ""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.files = FileSystem(spark, path)
         self.path = self.files.qualified(path)
-        self._writing = threading.Lock()
-        self._seen: tuple[int, dict] = (0, {"parts": [], "properties": {}})
+        self._writing = threading.RLock()
+        self._held = threading.local()
+        self._seen: tuple[int, dict] = (0, _NOTHING)
 
     def exists(self) -> bool:
-        return self._newest()[0] > 0
+        return self._visible() is not _NOTHING
 
     @property
     def parts(self) -> list[str]:
@@ -80,15 +101,30 @@ class Publication:
         """Collect writes, and publish them together if the block ends without an error."""
         with self._writing:
             number, version = self._newest()
+            version = getattr(self._held, "version", version)
             change = Change(self, version["parts"], version["properties"])
             try:
                 yield change
             except BaseException:
                 change.abandon()
                 raise
-            version = {"parts": change.kept + change.added, "properties": change.properties}
-            self.files.create(self._version_file(number + 1), json.dumps(version).encode())
-            self._seen = (number + 1, version)
+            self._publish(number + 1, {"parts": change.kept + change.added, "properties": change.properties})
+
+    @contextmanager
+    def held_back(self) -> Iterator[None]:
+        """Show this thread's changes only to itself, and publish them as one if the block ends without an error."""
+        with self._writing:
+            if hasattr(self._held, "version"):
+                yield
+                return
+            number, first = self._newest()
+            self._held.version = first
+            try:
+                yield
+            finally:
+                last = vars(self._held).pop("version")
+            if last is not first:
+                self._publish(number + 1, last)
 
     def superseded(self) -> list[str]:
         """The folders that the current version no longer uses, as long as no change is under way."""
@@ -104,9 +140,18 @@ class Publication:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
+    def _publish(self, number: int, version: dict) -> None:
+        if hasattr(self._held, "version"):
+            self._held.version = version
+        else:
+            self.files.create(self._version_file(number), json.dumps(version).encode())
+            self._seen = (number, version)
+
+    def _visible(self) -> dict:
+        return getattr(self._held, "version", None) or self._newest()[1]
+
     def _current(self) -> dict:
-        number, version = self._newest()
-        if not number:
+        if (version := self._visible()) is _NOTHING:
             raise MissingTableError(f"{self.path} does not exist")
         return version
 

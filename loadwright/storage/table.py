@@ -1,56 +1,60 @@
-"""A published Parquet table with a declared schema."""
+"""A published Parquet table with a declared schema. Spark lays out, discovers and prunes its partitions."""
 
 import posixpath
-import re
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict
+from functools import reduce
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from loadwright.errors import LoadError, SchemaError
+from loadwright.errors import SchemaError
 from loadwright.schema import as_schema, named
 from loadwright.sizing import estimated_bytes
-from loadwright.storage.files import FileSystem, read_parquet
+from loadwright.storage.files import FileSystem, partition_columns, read_parquet
+from loadwright.storage.layout import WRITE, Layout
 from loadwright.storage.publication import Change, Publication
 
 Transform = Callable[[DataFrame], DataFrame]
 
-SLICE = "_slice"
 FOLDER = "_folder"
-HIGHEST = "highest"
-SMALL_TABLE_BYTES = 16 << 20
-MOST_PARTS_PER_SLICE = 16
+MOST_WRITES = 16
+_FOLDER_OF_FILE = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1)"
 
 
-def _slice_of(part: str) -> str | None:
-    name, _, value = posixpath.basename(part).partition("=")
-    return value if name == SLICE else None
+def layout_of(change: Change | Publication) -> Layout:
+    return Layout(**change.properties.get("layout", {}))
 
 
 class Table(Publication):
-    """Rows in a bounded number of Parquet folders. Updates and deletes rewrite the folders that they hit, whole."""
+    """Updates and deletes rewrite the folders that they hit, whole, and leave all others as they are."""
+
+    folder_prefix = f"{WRITE}="
+    layout = property(layout_of)
 
     def ensure(
-        self, schema: StructType | str | None = None, *, adopt: str | None = None, slice_by: str | None = None
+        self, schema: StructType | str | None = None, *, adopt: str | None = None, layout: Layout | None = None
     ) -> Self:
         """Create the table unless it exists.
 
-        :param adopt: a Parquet file or flat folder that supplies the first rows. It is never changed, and it gives
-            the schema if none is declared. The first rewrite that hits it copies its rows into their slices.
-        :param slice_by: a SQL expression with few integer values, such as the period or a bucket of the key. Each
-            value gets folders of its own, so that reloading one period leaves the others alone.
+        :param adopt: a Parquet file, flat folder or partitioned folder with the first rows, which is never changed. It
+            gives the schema and the partitioning unless those are declared. Rows move to the layout when rewritten.
         """
-        if not self.exists():
-            schema = as_schema(schema) if schema else read_parquet(self.spark, None, [adopt]).schema
-            with self.change() as change:
-                change.properties |= {"schema": schema.jsonValue(), "slice_by": slice_by}
-                if adopt:
-                    change.added.append(FileSystem(self.spark, adopt).qualified(adopt))
+        if self.exists():
+            return self
+        schema = as_schema(schema) if schema else read_parquet(self.spark, None, [adopt]).schema
+        if adopt:
+            adopt = FileSystem(self.spark, adopt).qualified(adopt)
+            layout = layout or Layout([name for name in partition_columns(self.spark, adopt) if name in schema.names])
+            if layout.grows:
+                layout = layout.sized_for(estimated_bytes(read_parquet(self.spark, schema, [adopt])))
+        with self.change() as change:
+            change.properties |= {"schema": schema.jsonValue(), "layout": asdict(layout or Layout()), "adopted": adopt}
+            change.kept += [adopt] if adopt else []
         return self
 
     @property
@@ -64,22 +68,38 @@ class Table(Publication):
         with self.change() as change:
             change.properties["schema"] = schema.jsonValue()
 
+    def scan(self, parts: list[str] | None = None, located: bool = False) -> DataFrame:
+        """The rows with their computed partition columns and, if ``located``, the URL of their ``FOLDER``."""
+        parts, layout = self.parts if parts is None else parts, self.layout
+        computed = [StructField(name, IntegerType()) for name in layout.computed]
+        root, stored = self.properties.get("adopted"), StructType([*self.schema, *computed])
+        own = [part for part in parts if not f"{part}/".startswith(f"{root}/")]
+        place = {FOLDER: F.expr(_FOLDER_OF_FILE if parts else "''")} if located else {}
+        scans = []
+        if adopted := sorted(set(parts) - set(own)):
+            derived = {name: value for name, value in layout.values().items() if name in layout.computed}
+            base = None if adopted == [root] else root
+            scans.append(read_parquet(self.spark, self.schema, adopted, base).withColumns(derived | place))
+        if own or not adopted:
+            base = f"{self.path}/data" if layout.columns else None
+            scans.append(read_parquet(self.spark, stored, own, base).withColumns(place))
+        shown = StructType([*stored, *(StructField(name, StringType()) for name in place)]).toNullable()
+        return reduce(DataFrame.union, (rows.to(shown) for rows in scans))
+
     def read(self, parts: list[str] | None = None) -> DataFrame:
         """The rows as they are now. Later changes do not affect the returned frame."""
-        return read_parquet(self.spark, self.schema, self.parts if parts is None else parts)
-
-    def highest(self, key: str) -> int:
-        """A key's highest value, or 0. No scan is needed if the last change noted it under ``HIGHEST``."""
-        noted = self.properties.get(HIGHEST, {}) if self.parts else {key: 0}
-        return noted[key] if key in noted else self.read().agg(F.max(named(key))).first()[0] or 0
+        return self.scan(parts).drop(*self.layout.computed)
 
     @contextmanager
-    def change(self, merge: Transform = lambda rows: rows) -> Iterator[Change]:
-        """A change that also compacts slices with too many folders. ``merge`` may combine their rows meanwhile."""
+    def change(self) -> Iterator[Change]:
+        """A change that also hashes the rows into more groups each time that the table has outgrown them fourfold."""
         with super().change() as change:
-            change.properties.pop(HIGHEST, None)
             yield change
-            self.restage(change, merge, self._surplus(change.kept))
+            if change.added and (layout := layout_of(change)).grows:
+                rows = self.read(change.kept + change.added)
+                if (larger := layout.sized_for(estimated_bytes(rows))).groups >= 4 * layout.groups:
+                    change.kept, change.added, change.properties["layout"] = [], [], asdict(larger)
+                    self.stage(change, rows)
 
     def append(self, rows: DataFrame) -> int:
         """Publish more rows and return their number."""
@@ -87,7 +107,7 @@ class Table(Publication):
             return self.stage(change, rows)
 
     def replace(self, rows: DataFrame) -> int:
-        """Publish rows in place of the stored ones and return their number."""
+        """Publish rows in place of the stored ones and return their number. Given those, it compacts the table."""
         with self.change() as change:
             change.clear()
             return self.stage(change, rows)
@@ -103,66 +123,37 @@ class Table(Publication):
         rows = rows.select(*map(named, schema.names))
         if rows.schema.simpleString() != schema.simpleString():
             raise SchemaError(f"the table holds {schema.simpleString()}, not {rows.schema.simpleString()}")
-        if slice_by := change.properties.get("slice_by"):
-            # Without this, every task would write a file into every slice. Large slices are split up again.
-            rows = rows.withColumn(SLICE, F.expr(slice_by)).hint("rebalance", SLICE)
-        folder, counted = change.new_folder(), Observation()
-        rows.observe(counted, F.count("*").alias("rows")).write.parquet(folder, partitionBy=slice_by and SLICE)
-        if count := counted.get["rows"]:
-            self.include(change, folder)
-        return count
-
-    def include(self, change: Change, folder: str) -> None:
-        """Add a written folder to a pending change, as one part or as one for each slice."""
-        if change.properties.get("slice_by"):
-            change.added += [f"{folder}/{name}" for name in self.files.names(folder) if name.startswith(SLICE)]
-        else:
+        folder, count, _ = layout_of(change).write(rows, change.new_folder())
+        if count:
             change.added.append(folder)
+        return count
 
-    def take_out(self, change: Change, parts: list[str]) -> DataFrame:
-        """Leave stored parts out of a pending change, and return their rows."""
-        if not (unwanted := set(parts)) <= set(change.kept):
-            raise LoadError(f"{self.path} changed while it was being rewritten")
-        change.kept = [part for part in change.kept if part not in unwanted]
-        return self.read(parts)
+    def restage(self, change: Change, transform: Transform, folders: list[str]) -> None:
+        """Swap stored folders for their transformed rows in a pending change."""
+        if folders:
+            change.leave_out(folders)
+            self.stage(change, transform(self.scan(folders)))
 
-    def restage(self, change: Change, transform: Transform, parts: list[str]) -> None:
-        """Swap stored parts for their transformed rows in a pending change."""
-        if parts:
-            self.stage(change, transform(self.take_out(change, parts)))
+    def is_one_folder(self) -> bool:
+        """Whether there is nothing that a search or a partition filter could spare."""
+        below = self.parts
+        while len(below) == 1:
+            below = FileSystem(self.spark, below[0]).partitions(below[0])
+        return not below
 
     def parts_holding(self, select: Transform) -> list[str]:
-        """The parts that hold a selected row. ``select`` has to keep the column ``FOLDER``, and reads what it needs.
-
-        A lone small part is not searched, as rewriting it costs less.
-        """
-        parts, rows = self.parts, self.read()
-        if len(parts) <= 1 and estimated_bytes(rows) <= SMALL_TABLE_BYTES:
-            return parts
-        folder = F.expr("left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1)")
-        found = select(rows.withColumn(FOLDER, folder)).select(FOLDER).distinct().collect() if parts else []
-        hit = {re.sub("^file:///", "file:/", unquote(url)) for (url,) in found}
-        # Only an adopted part can be a single file.
-        return [part for part in parts if part in hit or posixpath.dirname(part) in hit]
-
-    def parts_sharing_slices(self, rows: DataFrame) -> list[str]:
-        """The parts in the slices that the given rows fall into, found without reading the table."""
-        if not any(map(_slice_of, parts := self.parts)):
-            return parts
-        values = {value for (value,) in rows.select(F.expr(self.properties["slice_by"])).distinct().collect()}
-        wanted = {None, *("__HIVE_DEFAULT_PARTITION__" if value is None else str(value) for value in values)}
-        return [part for part in parts if _slice_of(part) in wanted]
-
-    def _surplus(self, parts: list[str]) -> list[str]:
-        """Of each slice with too many parts, the smallest, up to the first that outweighs those before it.
-
-        Large parts are thus left alone, and a row is copied only a logarithmic number of times.
-        """
-        slices, chosen = defaultdict(list), []
-        for part in parts:
-            slices[_slice_of(part)].append(part)
-        for crowded in (own for own in slices.values() if len(own) >= MOST_PARTS_PER_SLICE):
-            sizes, ordered = zip(*sorted((FileSystem(self.spark, part).size(part), part) for part in crowded))
-            count = next((at for at in range(3, len(sizes)) if sizes[at] > sum(sizes[:at])), len(sizes))
-            chosen += ordered[:count]
-        return chosen
+        """The folders that hold a selected row. ``select`` has to keep the column ``FOLDER``."""
+        if self.is_one_folder():
+            return self.parts
+        found = select(self.scan(located=True)).select(FOLDER).distinct().collect()
+        # An adopted file is a part by itself, whatever else lies in its folder.
+        root = self.properties.get("adopted") or ""
+        hit = (self.files.spelled(unquote(url)) for (url,) in found)
+        return sorted(root if folder == posixpath.dirname(root) else folder for folder in hit)
+
+
+def merge_writes(table: Table, change: Change, merge: Transform = lambda rows: rows) -> None:
+    """For a small table that is appended to all the time: once it has many writes, read them and write them as one."""
+    own = [part for part in change.kept if part.startswith(f"{table.path}/")]
+    if len(own) >= MOST_WRITES:
+        table.restage(change, merge, own)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.plans.screening import Quarantine, Screened
 from loadwright.storage.publication import Change
-from loadwright.storage.table import Table, Transform
+from loadwright.storage.table import Table, Transform, merge_writes
 
 Progress = dict[str, int]
 
@@ -27,12 +27,12 @@ def stream_into(
     name: str,
     stage_batch: Callable[[DataFrame, Change, Progress], None],
     every: str | None = None,
-    merge: Transform = lambda rows: rows,
+    merge: Transform | None = None,
 ) -> StreamingQuery:
     """Start a query that publishes one change per batch. Starting it again under its name resumes it.
 
     :param every: a trigger interval such as ``1 minute``. Without one the query takes what is there and ends.
-    :param merge: combines the rows of earlier batches when the table compacts them.
+    :param merge: combines the rows of earlier batches, which are then rewritten as one every so often.
     """
     checkpoint = f"{table.path}/streams/{name}"
 
@@ -41,8 +41,10 @@ def stream_into(
         query_id = json.loads(table.files.read(f"{checkpoint}/metadata"))["id"]
         progress = {f"stream {query_id}": batch_id}
         if not _has_taken(table, progress):
-            with table.change(merge) as change:
+            with table.change() as change:
                 stage_batch(batch, change, progress)
+                if merge:
+                    merge_writes(table, change, merge)
                 change.properties |= progress
 
     writer = stream.writeStream.foreachBatch(take_batch).option("checkpointLocation", checkpoint)

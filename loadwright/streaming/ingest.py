@@ -10,7 +10,7 @@ from loadwright.operators.conform import conform_records
 from loadwright.operators.entities import ENTITY_KEY, decode_entities
 from loadwright.operators.list_changes import check_writes, latest_writes
 from loadwright.operators.list_items import ITEM
-from loadwright.operators.mutations import keys_among
+from loadwright.plans.merges import stage_absent
 from loadwright.plans.screening import screen
 from loadwright.plans.warehouse import Warehouse
 from loadwright.sizing import spread
@@ -35,9 +35,9 @@ def ingest_feed(
 
     def stage_batch(batch: DataFrame, change: Change, progress: Progress) -> None:
         records = conform_records(spread(only_records(batch)), target.schema)
-        screened = screen(records, name, None, change.new_folder(), change.properties.get("slice_by"))
+        screened = screen(records, name, None, change.new_folder(), target.layout)
         keep_batch_rejects(warehouse.quarantine, screened, name, progress)
-        screened.add_to(target, change)
+        screened.add_to(change)
 
     return stream_into(target, lines, name, stage_batch, every)
 
@@ -47,16 +47,13 @@ def ingest_entities(
 ) -> StreamingQuery:
     """Decode arriving entities and insert those whose key the store does not hold.
 
-    Only the keys of those slices are read that the batch falls into, so the store should be sliced by its key.
+    A store with the ``ENTITY_LAYOUT`` is not shuffled, and only the keys in the batch's partitions are read.
     """
 
     def stage_batch(batch: DataFrame, change: Change, progress: Progress) -> None:
         screened = screen(decode_entities(batch), name)
         keep_batch_rejects(warehouse.quarantine, screened, name, progress)
-        offered = screened.fitting()
-        # The store dwarfs a batch, so it is narrowed to the batch's keys before anything is shuffled.
-        known = keys_among(store.read(store.parts_sharing_slices(offered)), offered, ENTITY_KEY)
-        store.stage(change, offered.join(known, ENTITY_KEY, "left_anti").to(store.schema))
+        stage_absent(store, change, screened.fitting().to(store.schema), ENTITY_KEY)
 
     return stream_into(store, payloads, name, stage_batch, every)
 

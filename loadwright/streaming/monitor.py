@@ -1,7 +1,7 @@
 """Live views of the run log.
 
 Their summaries can be merged, so a batch only appends its own and reads nothing that is stored. Readers merge what
-has been appended, and so does the table's compaction, which keeps that to a few rows per key.
+has been appended, and so does the stream every few batches, which keeps that to a few rows per key.
 """
 
 from functools import partial

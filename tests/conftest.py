@@ -65,6 +65,5 @@ def settings(spark):
 @pytest.fixture
 def large_scale(settings, monkeypatch):
     """Plan as for data that is too large to broadcast or to fit one partition."""
-    monkeypatch.setattr("loadwright.storage.table.SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr("loadwright.operators.joins.LEAST_PIECE_ROWS", 20)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

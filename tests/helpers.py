@@ -45,6 +45,15 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def folders_read(frame):
+    """The folders of the files that Spark plans to open, after it has pruned partitions."""
+    scans, folders = frame._jdf.queryExecution().sparkPlan().collectLeaves(), set()
+    for scan in (scans.apply(index) for index in range(scans.size())):
+        tasks = scan.inputRDD().partitions() if scan.getClass().getSimpleName() == "FileSourceScanExec" else []
+        folders |= {file.toPath().getParent().toString() for task in tasks for file in task.files()}
+    return folders
+
+
 def events_of(warehouse, *columns):
     shown = columns or ("process_step", "status_id", "rows_affected")
     return rows_of(warehouse.log().orderBy("queue_id", "log_id").select(*shown))

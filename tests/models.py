@@ -85,7 +85,8 @@ def numbered_records(text, dialect):
         else:
             state = "quoted" if state == "field start" and text[at] == '"' else "plain"
         at += step
-    found.append(text[start:])
+    is_unclosed = dialect.multiline and state == "quoted"
+    found.append(text[start:].rstrip(dialect.record_end) if is_unclosed else text[start:])
     first_lines = accumulate((record.count(dialect.record_end) + 1 for record in found), initial=1)
     return [(line_no, record) for line_no, record in [*zip(first_lines, found)][dialect.header :] if record]
 

@@ -18,7 +18,7 @@ from loadwright.operators.mapping import map_by_target
 from loadwright.operators.rejects import split_rejects
 from loadwright.sinks.delimited import REJECT_FILES
 from tests import models
-from tests.helpers import assert_rows, events_of, frame_of, rows_of
+from tests.helpers import assert_rows, events_of, folders_read, frame_of, rows_of
 
 STORED = [(1, "a"), (2, "b"), (None, "c")]
 
@@ -131,16 +131,15 @@ def test_identity_follows_files_and_lines_across_blocks(spark, warehouse, monkey
     flow = Flow("F", lw.RecordSource(records), TableTarget("t"))
     run_tasks(warehouse, "P", flow, lw.Statement("S", "DELETE FROM t WHERE id > 100"), flow)
     assert_rows(table.read(), [*((n + 1, n) for n in range(100)), *((n + 101, n) for n in range(200))])
-    assert table.properties["highest"] == {"id": 300}
 
 
 def test_reloading_one_slice_leaves_the_files_of_the_others(warehouse):
-    table = warehouse.table("t").ensure("period int, id int", slice_by="period")
+    table = warehouse.table("t").ensure("period int, id int", layout=lw.Layout(["period"]))
     load(warehouse, "VALUES (1, '1'), (2, '2'), (NULL, '3'), (2, 'x') AS v(period, id)")
-    untouched = {part for part in table.parts if not part.endswith("=2")}
+    untouched = {part for part in folders_read(table.read()) if not part.endswith("=2")}
     load(warehouse, "SELECT 1 AS period, 4 AS id", LoadRules("Delete", "period = 2"))
     assert_rows(table.read(), [(1, 1), (None, 3), (1, 4)])
-    assert len(untouched) == 2 and untouched < set(table.parts)
+    assert len(untouched) == 2 and untouched < folders_read(table.read())
     assert_rows(warehouse.rejects().select("raw_text"), [('{"period":2,"id":"x"}',)])
 
 

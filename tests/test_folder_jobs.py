@@ -9,7 +9,7 @@ from loadwright import Status
 from loadwright.jobs.files import feeds, folders
 from loadwright.jobs.inputs import SCHEMAS
 from loadwright.plans import replay
-from tests.helpers import assert_rows, events_of, frame_of, write_files
+from tests.helpers import assert_rows, events_of, folders_read, frame_of, write_files
 from tests.models import LEDGER_FIELDS
 
 GUID = "0a1b2c3d-0000-4000-8000-00000000000f"
@@ -49,10 +49,10 @@ def test_a_reload_replaces_its_month_and_then_leaves_the_other_folders_alone(spa
     after_june = folders.reload_period(spark, str(tmp_path), feed_dir, work_dir).select("doc_no", "currency")
     others = [("May", None), ("Never", None), ("New", "XXX"), ("Undated", "XXX")]
     assert_rows(after_june, [*others, ("July", None)])
-    before = warehouse.table("ledger").parts
+    before = folders_read(after_june)
     after_july = folders.reload_period(spark, str(tmp_path), feed_dir, work_dir, 202407)
     assert_rows(after_july.select("doc_no", "currency"), others)
-    assert warehouse.table("ledger").parts == [part for part in before if not part.endswith("=202407")]
+    assert folders_read(after_july) == {folder for folder in before if not folder.endswith("=202407")} < before
 
 
 def test_dialects_keep_their_text(spark, tmp_path, warehouse, work_dir):
@@ -95,3 +95,16 @@ def test_a_replay_recovers_each_record_once_even_after_a_crash(spark, tmp_path,
     assert_rows(result.select("line_no", "state", "load_no", "territory"), expected)
     left = [(1, "Load", "f", 5, still_bad, "conversion", "rate", 1), (1, "Load", "f", 7, "short", "shape", None, 1)]
     assert_rows(warehouse.rejects(), left)
+
+
+def test_files_are_converted_field_by_field_and_a_rerun_replaces_them(spark, tmp_path, warehouse, work_dir):
+    files = {
+        "wide/a.txt": file_of(record(doc_no=" 📦\t", amount="no number"), "short", encoding="utf-16"),
+        "inbox/b.txt": file_of(record("|", doc_no='"a|""\r\nb"', seal='""')),
+    }
+    for _ in range(2):
+        converted = folders.convert_files(spark, write_files(tmp_path / "drop", files), work_dir)
+    written = {"wide": record("\t", doc_no='" 📦\t"', amount="no number"), "inbox": record("\t", doc_no='"a|""\r\nb"')}
+    expected = zip(written, [" 📦\t", 'a|"\r\nb'], (text.encode("utf-16-le").hex() for text in written.values()))
+    assert_rows(converted.select("folder", "doc_no", "record_hex"), expected)
+    assert events_of(warehouse)[1:5] == [("wide", 1, 2), ("wide", 4, 1), ("inbox", 1, 1), ("inbox", 2, 1)]

@@ -1,5 +1,7 @@
 """Runs, stops and stored definitions."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -98,7 +100,7 @@ def test_a_request_runs_its_covered_steps_in_document_order(warehouse, definitio
     assert run.status is Status.FAILED
     [rejects] = warehouse.export("rejects_3").parts
     assert {"flow=Land_Files_Pay", "flow=Copy_Text_Mapped"} <= set(warehouse.files.names(rejects))
-    assert_rows(requests.read().select("queue_id", "request_status"), [(3, 4), (4, 0)])
+    assert_rows(requests.read().select("queue_id", "request_status"), [(3, 2), (4, 0)])
 
 
 def test_an_error_marks_the_request_failed_and_a_retry_logs_after_it(warehouse, definitions, requests):
@@ -136,6 +138,30 @@ def test_variables_and_captures_take_effect_in_document_order(warehouse):
     assert seen == [1, 2, 10, 20, 40]
 
 
+def test_an_undeclared_connection_fails_the_run_before_any_task_starts(spark, warehouse, definitions, requests):
+    warehouse.table("t").append(spark.range(2))
+    sets = """<SQLTaskSet><SQLTask SQLStatement="DELETE FROM t WHERE id = 0"/></SQLTaskSet>
+              <SQLTaskSet TargetConnection="typo"><SQLTask SQLStatement="DELETE FROM t"/></SQLTaskSet>"""
+    body = F.lit(f'<Definition><Process><Step ID="40">{sets}</Step></Process></Definition>')
+    with pytest.raises(lw.LoadError, match="undeclared connection: 'typo'"):
+        lw.run_request(warehouse, requests, definitions.withColumn("xml_body", body), 4)
+    assert warehouse.table("t").read().count() == 2
+    assert events_of(warehouse) == [("All_PackageExecution", 1, 0), ("All_PackageExecution", 4, 0)]
+    assert_rows(requests.read().select("queue_id", "request_status"), [(3, 0), (4, 4)])
+
+
+def test_a_unicode_file_flows_into_a_unicode_file_under_its_own_header(warehouse, tmp_path):
+    (tmp_path / "in.txt").write_bytes('a;b\r\n"x;📦";\r\nshort\r\n'.encode("utf-16"))
+    flows = """<DataFlowSet SourceConnection="files" SourceType="FlatFile" TargetType="FlatFile" UniCode="True"
+                            ColumnDelimeter=";" IsColumnNamesInFirstDataRow="True">
+               <DataFlow SourceName="in.txt" TargetName="out"/></DataFlowSet>"""
+    definition = f'<Definition><Process><Step ID="1">{flows}</Step></Process></Definition>'
+    lw.read_process(definition, {"files": str(tmp_path)}).run(warehouse)
+    [written] = Path(warehouse.export("out").parts[0].removeprefix("file:")).glob("part-*")
+    assert written.read_bytes() == b"\xff\xfe" + 'a;b\r\n"x;📦";\r\n'.encode("utf-16-le")
+    assert_rows(warehouse.rejects().select("raw_text", "reason"), [("short", "shape")])
+
+
 def test_a_database_source_names_its_split_column():
     flow = '<DataFlow SourceName="t" TargetName="u" SplitColumn="id"/>'
     flows = f'<DataFlowSet SourceConnection="db" SourceType="Table" TargetType="Table">{flow}</DataFlowSet>'

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from loadwright import Call, Capture, LoadError, Statement, column, run_tasks
-from loadwright.plans.sql_text import inline_variables, split_outermost
+from loadwright.plans.sql_text import inline_variables, statements_of
 from tests.helpers import assert_rows, events_of
 
 STORED = [(1, 10, "a"), (2, 20, "b"), (None, 30, None)]
@@ -32,6 +32,12 @@ def table(spark, warehouse):
             "UPDATE stg.Pairs SET t = @[Text] WHERE y = (SELECT max(y) FROM stg.Pairs)",
             [*STORED[:2], (None, 30, "' OR 1=1")],
         ),
+        (r"UPDATE stg.Pairs SET t = 'C:\temp\new\' WHERE x = 1", [(1, 10, "C:\\temp\\new\\"), *STORED[1:]]),
+        (r"UPDATE stg.Pairs p SET p.[t] = 'it''s' WHERE p.t RLIKE r'\x61'", [(1, 10, "it's"), *STORED[1:]]),
+        ("DELETE FROM stg.Pairs AS own WHERE own.x = 1; -- done", STORED[1:]),
+        ("DELETE FROM stg.Pairs o WHERE EXISTS (SELECT 1 FROM stg.Pairs i WHERE i.y > o.y)", STORED[2:]),
+        ("INSERT OVERWRITE stg.Pairs BY NAME SELECT 'z' AS T, max(x) AS y FROM stg.Pairs", [(None, 2, "z")]),
+        ("CREATE TABLE [a].[b] AS SELECT 1 n; DELETE FROM stg.Pairs WHERE x IN (SELECT n FROM a.b)", STORED[1:]),
         ("/* purge */ DELETE FROM stg.Pairs WHERE x > 1;", [STORED[0], STORED[2]]),
         ("DELETE FROM stg.Pairs WHERE X IN (SELECT x + 1 FROM stg.Pairs)", [STORED[0], STORED[2]]),
         ("DELETE FROM stg.Pairs WHERE x IN (SELECT 1) OR y IN (SELECT 30)", [STORED[1]]),
@@ -59,6 +65,9 @@ def test_statement(warehouse, table, sql, expected):
         "CREATE TABLE stg.Pairs AS SELECT 1 AS x",
         "CALL absent()",
         "DROP TABLE stg.Pairs",
+        "DELETE FROM stg.Pairs WHERE x = 1; INSERT INTO stg.Pairs VALUES (1e9, 0, '')",
+        "WITH new AS (SELECT 1, 2, 'a') INSERT INTO stg.Pairs SELECT * FROM new",
+        "BEGIN IF true THEN INSERT INTO stg.Pairs VALUES (1, 2, 'a'); END IF; END",
     ],
 )
 def test_a_failing_statement_changes_nothing_and_ends_the_sequence(warehouse, table, settings, sql):
@@ -93,5 +102,5 @@ def test_a_capture_without_a_row_fails(warehouse):
 
 
 def test_text_helpers():
-    assert split_outermost("f(a, (b, c)), ',' /* , */, `,`", ",") == ["f(a, (b, c))", "',' /* , */", "`,`"]
+    assert statements_of("a ';\\' /* ; */; `;`;; EXEC b @C='@D=' -- ;") == ["a ';\\'", "`;`", "CALL b( C => '@D=')"]
     assert inline_variables("@[A] '@[A]' 1-@[B] @[C]", {"A": "o'l", "B": -1, "C": None}) == "'o''l' '@[A]' 1-(-1) NULL"

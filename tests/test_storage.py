@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from loadwright import LoadError, MissingTableError, SchemaError, Warehouse, run_tasks
+from loadwright import Layout, LoadError, MissingTableError, SchemaError, Warehouse, run_tasks
+from loadwright.storage.probes import partition_filter
 from loadwright.storage.scratch import materialize, scratch_root
-from loadwright.storage.table import MOST_PARTS_PER_SLICE
-from tests.helpers import assert_rows
+from loadwright.storage.table import MOST_WRITES
+from tests.helpers import assert_rows, folders_read
 
 
 def test_a_failed_write_publishes_nothing_and_leaves_nothing(spark, warehouse):
@@ -36,34 +37,43 @@ def test_a_rewrite_touches_only_the_folders_that_hold_affected_rows(spark, wareh
     adopted = tmp_path / "first [rows]+é"
     spark.range(100, 103, numPartitions=3).write.parquet(str(adopted))
     files = sorted(adopted.iterdir())
-    table = warehouse.table("a b%20é").ensure(adopt=str(adopted), slice_by="nullif(id DIV 10, 2)")
+    by_tens = Layout(computed={"ten": "nullif(id DIV 10, 2)"})
+    table = warehouse.table("a b%20é").ensure(adopt=str(adopted), layout=by_tens)
     table.append(spark.range(30, numPartitions=6))
-    assert len(table.parts_sharing_slices(spark.range(15, 25))) == 3
+    assert len(folders_read(table.scan().where(partition_filter(table, spark.range(15, 25))))) == 3
     for doomed, folders_hit in [("id IN (15, 100)", 2), ("id IN (14, 16, 102)", 2), ("id = 29", 1), ("id < 0", 0)]:
-        before = set(table.parts)
+        before = folders_read(table.read())
         table.rewrite(lambda rows: rows.where(f"NOT {doomed}"), lambda rows: rows.where(doomed))
-        assert len(before - set(table.parts)) == folders_hit
+        assert len(before - folders_read(table.read())) == folders_hit
     assert_rows(table.read(), [(number,) for number in [*range(14), *range(17, 29), 101]])
     assert sorted(adopted.iterdir()) == files
     assert all(map(table.files.is_folder, table.parts)) and len(table.superseded()) == 3
 
 
-def test_small_appends_are_compacted_and_large_parts_left_alone(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("loadwright.storage.table.MOST_PARTS_PER_SLICE", 4)
-    table = warehouse.table("t")
-    table.append(spark.range(100_000))
-    [large] = table.parts
-    for number in range(9):
-        table.append(spark.sql(f"SELECT {-1 - number}L AS id"))
-        assert large in table.parts and len(table.parts) <= 4
-    assert table.read().agg(F.count("*"), F.min("id")).first() == (100_009, -9)
+def test_replacing_a_table_with_its_own_rows_compacts_it(spark, warehouse):
+    table = warehouse.table("t").ensure("id bigint", layout=Layout(computed={"parity": "id % 2"}))
+    for first in range(0, 12, 4):
+        table.append(spark.range(first, first + 4))
+    assert len(table.read().inputFiles()) == 6
+    assert table.replace(table.read()) == 12 and len(table.read().inputFiles()) == 2
+
+
+def test_changes_that_are_held_back_appear_together_or_not_at_all(spark, warehouse):
+    table, onlooker = warehouse.table("t").ensure("id bigint"), Warehouse(spark, warehouse.root).table("t")
+    with pytest.raises(ZeroDivisionError), table.held_back():
+        table.append(spark.range(1)) / 0
+    with table.held_back():
+        table.append(spark.range(5, 6))
+        table.append(table.read())
+        assert onlooker.parts == []
+    assert_rows(onlooker.read(), [(5,), (5,)])
 
 
 def test_what_a_run_adds_to_the_versions_of_the_log_does_not_grow(spark, warehouse):
     for _ in range(40):
         run_tasks(warehouse, "P")
     reopened = Warehouse(spark, warehouse.root)
-    assert len(reopened.table("run_log").parts) <= MOST_PARTS_PER_SLICE
+    assert len(reopened.table("run_log").parts) <= MOST_WRITES
     assert_rows(reopened.log().groupBy("queue_id").count(), [(queue_id, 2) for queue_id in range(1, 41)])
 
 

@@ -48,7 +48,7 @@ def crash_at_publishing(patch, after):
 def test_shuffled_arrivals_and_crashes_change_nothing(
     spark, small_data, data_dir, work_dir, monkeypatch, job, table, may_repeat
 ):
-    monkeypatch.setattr("loadwright.storage.table.MOST_PARTS_PER_SLICE", 2)
+    monkeypatch.setattr("loadwright.storage.table.MOST_WRITES", 2)
     rows = pq.read_table(f"{small_data}/{table}.parquet")
     order = [*range(len(rows))] * (2 if may_repeat else 1)
     random.Random(5).shuffle(order)
