@@ -25,6 +25,7 @@ from loadwright.llm.vector_blocks import (
     BlockIndex,
     as_matrix,
     build_index,
+    in_turn,
     inner_products,
     quantize,
     score_bounds,
@@ -104,8 +105,7 @@ def _meet(
         return rows.select("place", (2 * F.col("place") + order).alias("turn"), packed)
 
     both = side(held, "held", 0).unionByName(side(anchors, "anchor", 1), allowMissingColumns=True)
-    tasks = min(places, int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return map_batches(both.repartitionById(tasks, "place").sortWithinPartitions("turn"), task, result)
+    return map_batches(in_turn(both, "place", places).sortWithinPartitions("turn"), task, result)
 
 
 @dataclass(frozen=True)

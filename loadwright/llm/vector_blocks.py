@@ -94,6 +94,11 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(np.hstack([axes.T >> level & 1 for level in reversed(range(bits))]), axis=1)
 
 
+def in_turn(rows: DataFrame, place: str, places: int) -> DataFrame:
+    """Deal numbered places to the tasks one after another. With a few large ones, hashing would leave tasks idle."""
+    return rows.repartitionById(min(places, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))), place)
+
+
 def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> BlockIndex:
     """Sort all rows of vec_id, label and vector along the curve and store them in blocks of ``block_rows``.
 
@@ -126,8 +131,9 @@ def build_index(vectors: DataFrame, block_rows: int = BLOCK_ROWS) -> BlockIndex:
     per_shelf = min(SHELF_BLOCKS, ceil(blocks / spark.sparkContext.defaultParallelism))
     rows = rows.withColumn("block", F.expr(f"(row_no - 1) DIV {block_rows}")).drop("place")
     rows = rows.withColumn("shelf", F.expr(f"int(block DIV {per_shelf})"))
-    shelved = rows.repartition("shelf").sortWithinPartitions("row_no").select("block", "vec_id", "label", "vector")
+    shelves = ceil(blocks / per_shelf)
+    shelved = in_turn(rows, "shelf", shelves).sortWithinPartitions("row_no")["block", "vec_id", "label", "vector"]
     packed, folder = map_batches(shelved, pack, f"{ZONE_MAP}, {CONTENT}"), scratch_folder(spark, "blocks")
     packed.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     stored = read_parquet(spark, packed.schema, [folder])
-    return BlockIndex(stored, rows, dimensions, ceil(blocks / per_shelf), stored_as)
+    return BlockIndex(stored, rows, dimensions, shelves, stored_as)
