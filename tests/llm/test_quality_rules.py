@@ -107,6 +107,6 @@ def test_limits_and_verdicts_equal_plain_fences_from_exact_quartiles(spark):
     assert highs["a", "wild"] > 8 * highs["a", "calm"]
     judged = apply_limits(measured, limits, signals=signal).collect()
     assert all(row.kept == (row.n_words >= 20 and row.events / 100 <= highs[row[:2]]) for row in judged)
-    assert sum(not row.kept for row in judged) == 3
+    assert [row.kept for row in judged[-4:]] == [False, True, False, False]
     exactly_three = limits.withColumn("limits", F.expr("struct(struct(3D AS low, 3D AS high) AS rate)"))
     assert {row.events for row in apply_limits(measured, exactly_three, signals=signal).collect() if row.kept} == {300}
