@@ -82,7 +82,8 @@ def stage_absent(table: Table, change: Change, offered: DataFrame, keys: list[st
     """
     near, layout = partition_filter(table, offered.select(keys)), table.layout
     if list(layout.bucket_by) == keys:
-        offered = offered.repartition(layout.groups, *keys)
+        # Without an aggregate in between, Spark would move the join below the repartitioning.
+        offered = offered.repartition(layout.groups, *keys).dropDuplicates(keys)
     with bucketed_scan(table) as stored:
         return table.stage(change, offered.join(stored.where(near).select(keys), keys, "left_anti"))
 

@@ -11,7 +11,7 @@ from dataclasses import asdict
 from functools import partial
 
 from py4j.java_gateway import JavaObject, is_instance_of
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from loadwright.plans import merges
 from loadwright.plans.sql_scope import SqlScope
 from loadwright.plans.sql_text import statements_of, table_key
 from loadwright.plans.warehouse import Warehouse
-from loadwright.schema import identity_field, named
+from loadwright.schema import identity_field, named, quoted
 from loadwright.storage.layout import Layout
 from loadwright.storage.scratch import materialize
 from loadwright.storage.table import Table, Transform
@@ -47,12 +47,11 @@ def _items(sequence: JavaObject) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
 
 
-def _target(plan: JavaObject) -> tuple[str, str]:
+def _target(scope: SqlScope, plan: JavaObject) -> tuple[str, str]:
     """The table or function that a statement changes, and the name by which its expressions know it."""
     node = plan.children().head() if plan.nodeName() in _CREATING else plan.table()
     alias, node = (node.alias(), node.child()) if node.nodeName() == "SubqueryAlias" else ("", node)
-    if node.nodeName() not in ("UnresolvedIdentifier", "UnresolvedRelation", "UnresolvedTable"):
-        raise MissingTableError("the IDENTIFIER of a statement's target names no table")
+    node = scope.identified(node)
     parts = node.nameParts() if node.nodeName() == "UnresolvedIdentifier" else node.multipartIdentifier()
     name = table_key(parts.mkString("."))
     return name, alias or name.rpartition(".")[2]
@@ -72,7 +71,7 @@ def evaluating(scope: SqlScope, alias: str, **expressions: Column) -> Transform:
 
 
 def _create(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
-    name, _ = _target(plan)
+    name, _ = _target(scope, plan)
     table, partitioning = warehouse.table(name), _items(plan.partitioning())
     if table.exists() and plan.nodeName() == "CreateTableAsSelect":
         if plan.ignoreIfExists():
@@ -87,7 +86,7 @@ def _create(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
 
 
 def _insert(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
-    table, given = warehouse.table(_target(plan)[0]), scope.leave(scope.rows(plan.query()))
+    table, given = warehouse.table(_target(scope, plan)[0]), scope.leave(scope.rows(plan.query()))
     if not plan.partitionSpec().isEmpty():
         raise LoadError("an INSERT takes its partitions from its rows, not from a PARTITION clause")
     schema, identity = table.schema, identity_field(table.schema)
@@ -110,7 +109,7 @@ def _insert(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
 
 
 def _update(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
-    name, alias = _target(plan)
+    name, alias = _target(scope, plan)
     table, values, assignments = warehouse.table(name), {}, {}
     is_hit = scope.column(plan.condition().get()) if plan.condition().isDefined() else F.lit(True)
     for index, setting in enumerate(_items(plan.assignments())):
@@ -121,7 +120,7 @@ def _update(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
 
 
 def _delete(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
-    name, alias = _target(plan)
+    name, alias = _target(scope, plan)
     if not (table := warehouse.table(name)).exists():
         raise MissingTableError(f"table {name} does not exist")
     with table.change() as change:
@@ -157,18 +156,33 @@ def _routine(warehouse: Warehouse, name: str) -> tuple[Callable[..., None], insp
     return run_body, procedure.signature
 
 
+def _evaluate(rows: DataFrame) -> None:
+    """Compute rows that nothing takes, as a statement that checks something does."""
+    rows.write.format("noop").mode("append").save()
+
+
+def _function_result(warehouse: Warehouse, name: str, keys: list[str | None], values: tuple) -> DataFrame:
+    scope = warehouse.scope({f"v{at}": value for at, value in enumerate(values)})
+    listed = ", ".join(f"{key} => @[v{at}]" if key else f"@[v{at}]" for at, key in enumerate(keys))
+    returns_table = scope.parse(f"CREATE {scope.functions[name]}").isTableFunc()
+    return scope.query(f"SELECT {'* FROM' if returns_table else ''} {quoted(name)}({listed})")
+
+
 def call_routine(
     warehouse: Warehouse, scope: SqlScope, name: str, arguments: Sequence[tuple[str | None, Column]]
 ) -> None:
-    """Call a Python routine or a stored procedure. Argument names may be in any case, with or without underscores."""
+    """Call a routine of any kind. Argument names may be in any case, with or without underscores."""
 
     def spelling(parameter: str) -> str:
         return parameter.lower().replace("_", "")
 
+    values = scope.values(*(value for _, value in arguments))
+    if table_key(name) in warehouse.stored_routines.functions():
+        _evaluate(_function_result(warehouse, table_key(name), [key for key, _ in arguments], values))
+        return
     routine, signature = _routine(warehouse, name)
     parameters = {spelling(parameter): parameter for parameter in signature.parameters}
     keys = [key and parameters.get(spelling(key), key) for key, _ in arguments]
-    values = scope.session.sql("VALUES (0)").select(*(value for _, value in arguments)).first()
     by_name = {key: value for key, value in zip(keys, values) if key}
     if len(by_name) + keys.count(None) < len(keys):
         raise LoadError(f"routine {name}: an argument is given twice")
@@ -181,7 +195,7 @@ def call_routine(
 
 def _define_function(warehouse: Warehouse, scope: SqlScope, plan: JavaObject, text: str) -> None:
     """Spark checks the function against the tables as they are, and only then is it stored."""
-    name, definition = _target(plan)[0], text[text.upper().index("FUNCTION") :]
+    name, definition = _target(scope, plan)[0], text[text.upper().index("FUNCTION") :]
     if name in warehouse.stored_routines.functions() and not plan.replace():
         raise LoadError(f"function {name} exists already")
     scope.functions[name] = definition
@@ -200,9 +214,9 @@ _CHANGES = {
 }
 
 
-def _block_steps(block: JavaObject, text: str) -> list[tuple[JavaObject, str]]:
+def _block_steps(scope: SqlScope, block: JavaObject, text: str) -> list[tuple[JavaObject, str]]:
     parts = _items(block.collection())
-    plans = [part.parsedPlan() if part.nodeName() == "SingleStatement" else part for part in parts]
+    plans = [scope.identified(part.parsedPlan()) if part.nodeName() == "SingleStatement" else part for part in parts]
     kinds = {plan.nodeName() for plan in plans}
     if kinds.isdisjoint(["Call", *_CHANGES, *_CREATING]):
         return [(block, text)]
@@ -212,23 +226,23 @@ def _block_steps(block: JavaObject, text: str) -> list[tuple[JavaObject, str]]:
     return [(plan, f"BEGIN {text[start:end]}; END") for plan, (start, end) in zip(plans, spans)]
 
 
-def parse_steps(scope: SqlScope, sql: str) -> list[tuple[JavaObject, str]]:
+def _steps(scope: SqlScope, sql: str) -> list[tuple[JavaObject, str]]:
     """Each statement's plan and text. A block is taken apart only if it changes a table or calls a routine."""
     steps = []
     for text in statements_of(sql):
-        plan = scope.parse(text)
-        steps += _block_steps(plan, scope.bind(text)) if plan.nodeName() == "CompoundBody" else [(plan, text)]
-    if created := {_target(plan)[0] for plan, _ in steps if plan.nodeName() in _CREATING} - scope.names:
+        plan = scope.identified(scope.parse(text))
+        steps += _block_steps(scope, plan, scope.bind(text)) if plan.nodeName() == "CompoundBody" else [(plan, text)]
+    if created := {_target(scope, plan)[0] for plan, _ in steps if plan.nodeName() in _CREATING} - scope.names:
         scope.names |= created
-        return parse_steps(scope, sql)
+        return _steps(scope, sql)
     return steps
 
 
 def execute_sql(warehouse: Warehouse, scope: SqlScope, sql: str) -> None:
     """Run statements in order. Each sees what those before it did, and no table is published unless all succeed."""
-    steps = parse_steps(scope, sql)
+    steps = _steps(scope, sql)
     with ExitStack() as pending:
-        for name in sorted({_target(plan)[0] for plan, _ in steps if plan.nodeName() in _CHANGES}):
+        for name in sorted({_target(scope, plan)[0] for plan, _ in steps if plan.nodeName() in _CHANGES}):
             pending.enter_context(warehouse.table(name).held_back())
         for plan, text in steps:
             scope.refresh()
@@ -245,4 +259,4 @@ def execute_sql(warehouse: Warehouse, scope: SqlScope, sql: str) -> None:
             elif is_instance_of(warehouse.spark.sparkContext._gateway, plan, _COMMAND):
                 raise LoadError(f"not a supported statement: {text}")
             else:
-                scope.rows(plan).write.format("noop").mode("append").save()
+                _evaluate(scope.rows(plan))

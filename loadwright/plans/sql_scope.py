@@ -37,6 +37,7 @@ class SqlScope:
         self.session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
         self.session.conf.set("spark.sql.variable.substitute", False)
         self._shared, self._table = spark, table
+        self._parser = self.session._jsparkSession.sessionState().sqlParser()
         self._mentioned: set[str] = set()
         self._declared: set[str] = set()
         self._shown_parts: dict[str, list[str]] = {}
@@ -81,10 +82,17 @@ class SqlScope:
     def parse(self, sql: str) -> JavaObject:
         """Spark's own unresolved plan of a statement."""
         try:
-            return self.session._jsparkSession.sessionState().sqlParser().parsePlan(self.bind(sql))
+            return self._parser.parsePlan(self.bind(sql))
         except ParseException as error:
             raise LoadError(f"not a supported statement: {sql}\n{error}") from error
 
+    def identified(self, plan: JavaObject) -> JavaObject:
+        """A parsed statement or table, with the name that its IDENTIFIER clause gives if it has one."""
+        if plan.nodeName() != "PlanWithUnresolvedIdentifier":
+            return plan
+        (name,) = self.values(self.column(plan.identifierExpr()))
+        return plan.planBuilder().apply(self._parser.parseMultipartIdentifier(name), plan.children())
+
     def rows(self, plan: JavaObject) -> DataFrame:
         """The rows of a parsed query. A parsed command is executed."""
         return _frame(self.session, plan)
@@ -93,6 +101,10 @@ class SqlScope:
         """A parsed expression, for use on rows that have entered the scope."""
         return Column(getattr(self.session._jvm, "org.apache.spark.sql.classic.ExpressionUtils").column(expression))
 
+    def values(self, *expressions: Column) -> tuple:
+        """The values of expressions that refer to no row."""
+        return tuple(self.session.sql("VALUES (0)").select(*expressions).first())
+
     def enter(self, rows: DataFrame) -> DataFrame:
         return _frame(self.session, rows._jdf.queryExecution().analyzed())
 

@@ -59,8 +59,9 @@ class _Selection:
 
     def scan(self, source: str, **options: str) -> DataFrame:
         files = self.spark.read.load(escape_glob(self.top), source, recursiveFileLookup=True, **options)
-        location = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        below = F.substr(F.regexp_replace(location, r"\A(\w+):///", "$1:/"), F.lit(len(self.top) + 2))
+        url, top = F.col("_metadata.file_path"), f"/{FileSystem(self.spark, self.top).url_path(self.top)}/"
+        below = F.substr(url, F.instr(url, top) + len(top))
+        below = F.when(below.contains("%"), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))).otherwise(below)
         placed = {"below": below, "size": F.col("_metadata.file_size"), "start": F.col("_metadata.file_block_start")}
         is_match = base_name(F.col("below")).rlike(rf"\A{fnmatch.translate(self.pattern)}\z")
         in_reach = ~F.col("below").contains("/") | self.recursive
@@ -143,7 +144,7 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*", recursive: bo
     """
     system = FileSystem(spark, root)
     root = system.qualified(root).rstrip("/")
-    whole = system.spelled(f"{root}/{pattern}")
+    whole = system.spelled(f"{root}/{pattern}").rstrip("/")
     top, name_pattern = (whole, "*") if system.is_folder(whole) else posixpath.split(whole)
     if not system.is_folder(top):
         raise LoadError(f"there is no folder {top}")

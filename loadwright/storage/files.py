@@ -56,6 +56,10 @@ class FileSystem:
         """An absolute path of any file system, written as :meth:`qualified` writes it."""
         return self._path(path).toString()
 
+    def url_path(self, path: str) -> str:
+        """The host and path of an absolute path's URL."""
+        return self._path(path).toUri().getRawSchemeSpecificPart().lstrip("/")
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 

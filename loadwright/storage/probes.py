@@ -53,7 +53,7 @@ def bucketed_scan(table: Table) -> Iterator[DataFrame]:
         return
     folders, levels = table.parts, [WRITE, REJECTED, *map(quoted, layout.columns)]
     for _ in layout.columns:
-        folders = [below for folder in folders for below in table.files.partitions(folder)]
+        folders = [below for folder in folders for below in table.files.partitions(folder) or [folder]]
     values, partitions = {}, []
     for folder in folders:
         texts = [level.partition("=")[2] for level in folder.removeprefix(data).split("/")]

@@ -183,7 +183,7 @@ def test_inserting_entities_never_shuffles_the_store(spark, warehouse, monkeypat
 def test_a_store_that_outgrows_its_buckets_still_knows_its_keys(spark, warehouse, monkeypatch):
     offer(warehouse, "meters", spark.range(100))
     with monkeypatch.context() as patch:
-        patch.setattr("loadwright.storage.layout.GROUP_BYTES", 600)
+        patch.setattr("loadwright.storage.layout.GROUP_BYTES", 200)
         assert offer(warehouse, "meters", spark.range(101)) == 1
     assert warehouse.table("entities").layout.groups == 16
     assert offer(warehouse, "meters", spark.range(103)) == 2

@@ -1,9 +1,11 @@
-"""The example in the README works as written."""
+"""The examples in the README and the guides work as written."""
 
 import re
 from decimal import Decimal
 from pathlib import Path
 
+import pytest
+
 from tests.helpers import assert_rows
 
 
@@ -14,3 +16,15 @@ def test_first_load(spark, tmp_path, warehouse):
         exec(example, {"spark": spark, "root": warehouse.root, "drop_folder": str(tmp_path)})
     assert_rows(warehouse.table("mart.totals").read(), [(202406, Decimal("1.5000"))])
     assert warehouse.rejects().count() == 2
+
+
+@pytest.mark.parametrize(
+    ("guide", "table", "expected"),
+    [("tables.md", "sales", [(5, 1), (7, 1)]), ("sql.md", "mart.totals", [(2, 7)])],
+)
+def test_guide(spark, tmp_path, warehouse, guide, table, expected):
+    [example] = re.findall(r"```python\n(.*?)```", (Path(__file__).parents[1] / "docs" / guide).read_text(), re.DOTALL)
+    sales = spark.sql("VALUES (5, 1), (7, 2), (-1, 2) AS v(amount, region)")
+    sales.write.parquet(folder := str(tmp_path / "sales"), partitionBy="region")
+    exec(example, {"spark": spark, "root": warehouse.root, "existing_folder": folder})
+    assert_rows(warehouse.table(table).read(), expected)

@@ -77,6 +77,14 @@ def test_a_failed_call_changes_no_table(warehouse, numbers, sql):
     assert (numbers.read().count(), warehouse.table("moved").parts) == (6, [])
 
 
+def test_a_function_can_be_called_as_a_task_that_checks_something(warehouse, numbers):
+    check = "CREATE FUNCTION Check(Most int) RETURNS TABLE RETURN SELECT assert_true(id <= Most) ok FROM dw.Numbers"
+    run_tasks(warehouse, "P", Statement("S", check), Call("C", "check", {"most": "5"}))
+    assert events_of(warehouse)[-2] == ("C", 2, 0)
+    with pytest.raises(PySparkException, match="is not true"):
+        run_tasks(warehouse, "P", Statement("S", "EXEC Check @Most=4"))
+
+
 def test_a_body_that_spark_cannot_parse_is_not_stored(warehouse):
     with pytest.raises(LoadError, match="PARSE_SYNTAX_ERROR"):
         run_tasks(warehouse, "P", DefineProcedure("D", "broken", "", "BEGIN DELETE t; END"))
@@ -117,7 +125,10 @@ def test_a_variable_names_a_table(spark, warehouse, numbers, sql, name):
 def test_a_variable_names_the_target_of_a_statement(warehouse, numbers):
     purge = Statement("S", "DELETE FROM IDENTIFIER(@[T]) WHERE IDENTIFIER(@[t]) > 0")
     run_tasks(warehouse, "P", purge, variables={"T": "dw.Numbers", "t": "id"})
-    assert_rows(numbers.read(), [(0,)])
+    copy = Statement("S", "CREATE TABLE IDENTIFIER('copy_' || @[N]) AS SELECT * FROM dw.Numbers")
+    add = Statement("S", "INSERT INTO IDENTIFIER(@[T]) VALUES (@[N])")
+    run_tasks(warehouse, "P", copy, add, variables={"N": 7, "T": "Copy_7"})
+    assert_rows(warehouse.table("copy_7").read(), [(0,), (7,)])
 
 
 def test_a_value_that_names_nothing_is_never_run(spark, small_data, warehouse, work_dir):
