@@ -46,13 +46,17 @@ COUNTS = (
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of two counts, given as SQL, and the sides on which an unusual value is suspect."""
+    """A ratio of two counts, given as SQL, and the sides on which an unusual value is suspect.
+
+    ``trials`` is the number of independent observations behind it. Characters, for one, come a word at a time.
+    """
 
     name: str
     numerator: str
     denominator: str
     low_is_bad: bool = False
     high_is_bad: bool = True
+    trials: str = "n_words"
 
     def value(self) -> Column:
         return F.try_divide(F.expr(self.numerator), F.expr(self.denominator))
@@ -63,9 +67,8 @@ SIGNALS = (
     Signal("symbols_per_word", "n_symbols", "n_words"),
     Signal("capital_share", "n_capitals", "word_chars"),
     Signal("letter_share", "n_letters", "word_chars", low_is_bad=True, high_is_bad=False),
-    Signal("duplicates_per_line", "n_dup_lines", "n_lines - n_dup_lines"),
-    # Repeated words come a window at a time, so windows are what is being counted.
-    Signal("repeat_word_share", f"n_repeat_words / {REPEAT_WINDOW}", f"n_words / {REPEAT_WINDOW}"),
+    Signal("duplicates_per_line", "n_dup_lines", "n_lines - n_dup_lines", trials="n_lines"),
+    Signal("repeat_word_share", "n_repeat_words", "n_words", trials=f"n_words / {REPEAT_WINDOW}"),
     Signal("stutter_share", "n_stutters", "n_words"),
 )
 
@@ -158,21 +161,21 @@ def _fails_floor() -> Column:
 
 
 def sketch_signals(measured: DataFrame, by: Sequence[str] = GROUP_BY, signals: Sequence[Signal] = SIGNALS) -> DataFrame:
-    """For each group, a quantile sketch of every signal and of every denominator, over the documents above the floor.
+    """For each group, a quantile sketch of every signal and of its trials, over the documents above the floor.
 
     The sketches of several corpora can simply be unioned.
     """
     measures = {signal.name: signal.value() for signal in signals}
-    measures |= {signal.denominator: F.expr(signal.denominator).cast("double") for signal in signals}
+    measures |= {signal.trials: F.expr(signal.trials).cast("double") for signal in signals}
     values = F.array(*(F.struct(F.lit(name).alias("signal"), value.alias("value")) for name, value in measures.items()))
     observed = measured.select(_group(by).alias("group"), F.inline(F.when(~_fails_floor(), values)))
     return quantile_sketches.sketch(observed, ["group", "signal"], "value")
 
 
 def _fences(signal: Signal, reach: float) -> Column:
-    own, denominators = F.col("measures")[signal.name], F.col("measures")[signal.denominator]
+    own, trials = F.col("measures")[signal.name], F.col("measures")[signal.trials]
     lower, upper = own["quantiles"][0], own["quantiles"][1]
-    spread = upper - lower + 0.5 / F.sqrt(denominators["quantiles"][0])
+    spread = upper - lower + 0.5 / F.sqrt(trials["quantiles"][0])
     margin = reach * spread * (1 + 1 / F.sqrt(own["count"]))
     return F.struct(
         F.when(F.lit(signal.low_is_bad), lower - margin).alias("low"),
@@ -186,7 +189,7 @@ def fit_limits(
     """One row per group, with a low and a high limit for each signal.
 
     A signal's spread is its interquartile range plus the error of counting: the most that a share's standard error
-    can be at the lower quartile of its denominator. Margins grow smoothly as a language has fewer documents, to twice
+    can be at the lower quartile of its trials. Margins grow smoothly as a language has fewer documents, to twice
     their size for a single one, and no language is ever judged by another's limits.
 
     :param reach: how many spreads a limit lies beyond its quartile.
