@@ -5,7 +5,7 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from loadwright.schema import distinct_names, named
 from loadwright.sizing import fits_broadcast
@@ -48,13 +48,13 @@ def lookup_join(
 
 
 def _shared_hash(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Column | None:
-    """A hash on which equal keys of both sides agree. There is none where, say, text is compared with numbers."""
+    """A hash on which equal keys of both sides agree. There is none where, say, text is compared with dates."""
     hashed = []
     for key, *fields in zip(keys, *(side.select(*map(named, keys)).schema for side in (rows, lookup))):
         if len({field.dataType.simpleString() for field in fields}) == 1:
             hashed.append(named(key))
-        elif all(isinstance(field.dataType, NumericType) for field in fields):
-            hashed.append(named(key).cast("double"))
+        elif all(isinstance(field.dataType, NumericType | StringType) for field in fields):
+            hashed.append(named(key).try_cast("double"))
         else:
             return None
     return F.xxhash64(*hashed)

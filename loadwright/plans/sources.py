@@ -183,6 +183,8 @@ class ListSource:
     :param where: a Spark SQL condition on the typed columns.
     :param culture: the culture of all numbers and dates, in place of the one that the catalog gives each field. Its
         name may be in any case, and an unknown one is an error.
+    :param regional: read each field in all the forms of the culture that the catalog gives it. Otherwise that
+        culture only chooses between a decimal point and the comma of ``DECIMAL_COMMA_CULTURES``.
     """
 
     list_name: str
@@ -196,6 +198,7 @@ class ListSource:
     culture: str | Culture | None = None
     items: str = "list_items"
     catalog: str = "list_fields"
+    regional: bool = False
 
     def read(self, run: Run, schema: T.StructType | None) -> DataFrame:
         columns = self._columns(run.warehouse.table(self.catalog).read(), schema)
@@ -214,8 +217,9 @@ class ListSource:
             known = {"ID": ListColumn("ID")} | describe_fields(catalog, self.list_name, field_of.values())
             require_columns(field_of.values(), known, f"list {self.list_name} has no field")
             columns = {name: known[own]._replace(kind=_list_kind(schema[name])) for name, own in field_of.items()}
-        region = self.culture and find_culture(self.culture)
-        return {name: column._replace(region=region or None) for name, column in columns.items()}
+        if not (self.culture or self.regional):
+            return columns
+        return {name: own._replace(region=find_culture(self.culture or own.culture)) for name, own in columns.items()}
 
     def _items(self, run: Run, field_names: set[str]) -> DataFrame:
         if self.pages is not None:

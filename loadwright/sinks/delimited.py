@@ -1,11 +1,10 @@
 """Delimited text that reads back to the same values."""
 
-import codecs
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadwright.functions.delimited import Dialect, join_fields
+from loadwright.functions.encodings import codec_name, encode_text
 from loadwright.functions.typed import to_text
 from loadwright.schema import named
 from loadwright.storage.files import FileSystem
@@ -19,26 +18,12 @@ def _record(rows: DataFrame, names: list[str], dialect: Dialect) -> Column:
     return join_fields([to_text(named(name), rows.schema[name].dataType) for name in names], dialect)
 
 
-def _encoded(text: Column, codec: str) -> Column:
-    """A text's bytes in a Unicode form or a code page. A character that the code page lacks fails the write."""
-    if codec.startswith("utf-"):
-        return F.encode(text, codec.replace("-le", "le").replace("-be", "be"))
-    letters = bytes(range(256)).decode(codec, "replace")
-    if len(letters) != 256 or not letters[:128].isascii():
-        raise ValueError(f"delimited files cannot be written in {codec}")
-    # Spark knows only Latin-1, in which every character is its own byte.
-    lacking = "\N{REPLACEMENT CHARACTER}"
-    as_latin = dict.fromkeys(map(chr, range(128, 256)), lacking)
-    as_latin |= {letter: chr(byte) for byte, letter in enumerate(letters) if byte >= 128 and letter != lacking}
-    return F.encode(F.translate(text, "".join(as_latin), "".join(as_latin.values())), "ISO-8859-1")
-
-
 def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = TAB_SEPARATED) -> int:
     """Write one file per partition, each with the header, and return the number of rows.
 
     UTF-16 is little-endian and starts each file with a byte order mark, unless its byte order is named.
     """
-    name, counted = codecs.lookup(dialect.encoding).name, Observation()
+    name, counted = codec_name(dialect.encoding), Observation()
     codec = "utf-16-le" if name == "utf-16" else name.removesuffix("-sig")
     opening = F.lit("\N{BYTE ORDER MARK}" if codec != name else "")
     if dialect.header:
@@ -49,7 +34,7 @@ def write_delimited(rows: DataFrame, folder: str, dialect: Dialect = TAB_SEPARAT
     # The low 33 bits of this id count the rows of a partition.
     line = F.concat_ws("", F.when(F.monotonically_increasing_id() % (1 << 33) == 0, opening), line)
     # The text sink writes a string's bytes as they are, and encodes only the record end.
-    line = line if codec == "utf-8" else _encoded(line, codec).cast("string")
+    line = line if codec == "utf-8" else encode_text(line, codec).cast("string")
     ending = dialect.record_end.encode(codec).decode("latin-1")
     lines = rows.observe(counted, F.count("*").alias("rows")).select(line)
     lines.write.options(maxRecordsPerFile=0, encoding="ISO-8859-1").text(folder, lineSep=ending)

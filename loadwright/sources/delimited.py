@@ -1,17 +1,17 @@
 """Delimited files as records: file_path, file_name, line_no and raw_line, without headers and empty lines.
 
-Spark's own sources read ordinary UTF-8 files. A small file is one row of its binary source, in which the lines
-number themselves. A large one is split by its text source, and each split's lines are numbered on from the count of
-the splits before it. Tasks fetch the other files in the same two shapes, so every file gives the same records.
+Spark's own sources read ordinary files. A small file is one row of its binary source, in which the lines number
+themselves. A large one is split by its text source, and each split's lines are numbered on from the count of the
+splits before it. Tasks fetch what Spark cannot read or split in the same two shapes, so the records are the same.
 """
 
-import codecs
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadwright.functions.delimited import Dialect, leaves_open, split_records
+from loadwright.functions.encodings import can_decode, codec_name, decode_file, decode_line
 from loadwright.functions.text import base_name, literal_pattern
 from loadwright.sources import text_ranges
 from loadwright.sources.files import Listing, expand_rows, list_files, with_read
@@ -53,16 +53,12 @@ def only_records(lines: DataFrame, header: bool = True) -> DataFrame:
     return lines.where((F.col("raw_line") != "") & (F.col("line_no") != int(header)))
 
 
-def _is_utf8(dialect: Dialect) -> bool:
-    return codecs.lookup(dialect.encoding).name.startswith("utf-8")
-
-
 def _whole_texts(listing: Listing, wanted: Column, dialect: Dialect) -> DataFrame:
     """Rows of file_path and text."""
-    by_spark, texts = _is_utf8(dialect), []
+    by_spark, texts = can_decode(dialect.encoding), []
     if by_spark:
-        text = "make_valid_utf8(string(if(substr(content, 1, 3) = X'EFBBBF', substr(content, 4), content))) AS text"
-        texts.append(listing.scan("binaryFile").where(wanted).selectExpr("file_path", text).coalesce(listing.tasks))
+        text = decode_file(F.col("content"), dialect.encoding).alias("text")
+        texts.append(listing.scan("binaryFile").where(wanted).select("file_path", text).coalesce(listing.tasks))
     if listing.has_odd_names or not by_spark:
         files = listing.files.where(wanted & (F.col("size") > 0) & ~(F.col("is_ordinary") & by_spark))
         read = partial(text_ranges.read_text, record_end=dialect.record_end, encoding=dialect.encoding)
@@ -83,10 +79,12 @@ def _by_line(text: Column, dialect: Dialect) -> Column:
 
 def _split_lines(listing: Listing, wanted: Column, dialect: Dialect, block_bytes: int) -> DataFrame:
     """Rows of file_path, the start of a split and raw_line. The lines of a split are in one task and in order."""
-    by_spark, lines = _is_utf8(dialect) and dialect.is_splittable, []
+    is_bytewise = can_decode(dialect.encoding) and not codec_name(dialect.encoding).startswith("utf-16")
+    by_spark, lines = is_bytewise and dialect.is_splittable and dialect.record_end.isascii(), []
     if by_spark:
         scanned = listing.scan("text", lineSep=dialect.record_end).where(wanted)
-        lines.append(scanned.selectExpr("file_path", "start", "make_valid_utf8(value) AS raw_line"))
+        line = decode_line(F.col("value").cast("binary"), dialect.encoding)
+        lines.append(scanned.select("file_path", "start", line.alias("raw_line")))
     if listing.has_odd_names or not by_spark:
         files = listing.files.where(wanted & (F.col("size") > 0) & ~(F.col("is_ordinary") & by_spark))
         step = F.when(F.isnull("codec") & dialect.is_splittable, block_bytes).otherwise(F.col("size"))

@@ -4,6 +4,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,9 +30,10 @@ def read_parquet(
     return (reader.option("basePath", base) if base else reader).parquet(*map(escape_glob, paths))
 
 
-def partition_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns that Spark discovers in the names of a table's folders."""
-    return read_parquet(spark, "_none int", [path]).columns[1:] if FileSystem(spark, path).partitions(path) else []
+def partition_columns(spark: SparkSession, path: str, among: list[str]) -> list[str]:
+    """Those of a table's columns that Spark discovers in the names of its folders, the outermost first."""
+    found = read_parquet(spark, "_none int", [path]).columns if FileSystem(spark, path).partitions(path) else []
+    return [name for folder_name in found for name in among if name.lower() == folder_name.lower()]
 
 
 def unique_name(label: str) -> str:
@@ -92,7 +94,12 @@ class FileSystem:
     def create(self, path: str, content: bytes) -> None:
         """Write a new file, which readers see either whole or not at all."""
         draft = f"{posixpath.dirname(path)}/_{unique_name('draft')}"
-        self._write(self._path(draft), content, overwrite=False)
+        if draft.startswith("file:"):
+            # Without its native library, Hadoop starts a process for each file that it creates on a mounted disk.
+            (mounted := Path(draft.removeprefix("file:"))).parent.mkdir(parents=True, exist_ok=True)
+            mounted.write_bytes(content)
+        else:
+            self._write(self._path(draft), content, overwrite=False)
         self.move(draft, path)
 
     def fill_empty(self, folder: str, pattern: str, content: Callable[[], bytes]) -> None:

@@ -49,7 +49,7 @@ class Table(Publication):
         schema = as_schema(schema) if schema else read_parquet(self.spark, None, [adopt]).schema
         if adopt:
             adopt = FileSystem(self.spark, adopt).qualified(adopt)
-            layout = layout or Layout([name for name in partition_columns(self.spark, adopt) if name in schema.names])
+            layout = layout or Layout(partition_columns(self.spark, adopt, schema.names))
             if layout.grows:
                 layout = layout.sized_for(estimated_bytes(read_parquet(self.spark, schema, [adopt])))
         with self.change() as change:

@@ -55,17 +55,17 @@ def test_every_culture_reads_what_is_written_in_its_own_forms(spark):
 
 
 def test_a_list_is_written_and_read_in_the_culture_that_it_is_given(spark, warehouse):
-    fields = {"field_name": "Cost", "field_type": "Number", "culture": "en-US"}
+    fields = {"field_name": "Cost", "field_type": "Number", "culture": "pt-BR"}
     warehouse.table("list_fields").append(frame_of(spark, LIST_FIELDS, list_name="A", **fields))
     costs = warehouse.table("costs").ensure("Cost double")
 
-    def reading(culture):
-        return lw.Flow("Read", lw.ListSource("A", culture=culture), lw.TableTarget("costs"))
+    def reading(culture, regional=False):
+        return lw.Flow("Read", lw.ListSource("A", culture=culture, regional=regional), lw.TableTarget("costs"))
 
     write = lw.Flow("Write", lw.QuerySource("SELECT 1.5D AS Cost"), lw.ListTarget("A", culture="fr-FR"))
-    lw.run_tasks(warehouse, "P", write, reading("FR-fr"), reading("en-GB"))
+    lw.run_tasks(warehouse, "P", write, reading("FR-fr"), reading("en-GB"), reading(None, regional=True))
     assert warehouse.table("list_items").read().first().field_values == [("Cost", "1,5")]
-    assert_rows(costs.read(), [(1.5,)])
+    assert_rows(costs.read(), [(1.5,), (1.5,)])
     assert_rows(warehouse.rejects().select("error_column"), [("Cost",)])
     with pytest.raises(lw.LoadError, match="culture xx-XX"):
         lw.run_tasks(warehouse, "P", reading("xx-XX"))

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -53,6 +54,11 @@ def test_a_reload_replaces_its_month_and_then_leaves_the_other_folders_alone(spa
     after_july = folders.reload_period(spark, str(tmp_path), feed_dir, work_dir, 202407)
     assert_rows(after_july.select("doc_no", "currency"), others)
     assert folders_read(after_july) == {folder for folder in before if not folder.endswith("=202407")} < before
+    # May's file is corrupted on purpose: the reload of another month must not open it.
+    [may] = Path(work_dir).glob("tables/ledger/**/period=202405/*.parquet")
+    may.write_bytes(b"no Parquet")
+    reloaded = folders.reload_period(spark, str(tmp_path), feed_dir, work_dir)
+    assert_rows(reloaded.where("period = 202406").select("doc_no"), [("New",)])
 
 
 def test_dialects_keep_their_text(spark, tmp_path, warehouse, work_dir):

@@ -42,7 +42,7 @@ def test_numbers_are_those_of_a_plain_count(skewed, within):
 
 @pytest.mark.usefixtures("large_scale")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-@pytest.mark.parametrize("key_type", ["int", "double"])
+@pytest.mark.parametrize("key_type", ["int", "double", "string"])
 def test_a_salted_join_equals_the_plain_one(spark, skewed, how, key_type):
     lookup = spark.range(60).selectExpr(f"{key_type}(id DIV 2) AS key", "id AS detail")
     assert_rows(lookup_join(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how).collect())
@@ -53,6 +53,7 @@ def test_a_salted_join_splits_the_hot_key(skewed):
     sizes = skewed.groupBy("key").count()
     assert largest_task(skewed.join(sizes, "key")) >= 1000
     assert largest_task(lookup_join(skewed, sizes, ["key"])) < 600
+    assert "_salt" in plan_of(lookup_join(skewed, sizes.selectExpr("string(key) AS key"), ["key"]))
 
 
 @pytest.mark.usefixtures("large_scale")

@@ -207,3 +207,18 @@ def test_changing_one_item_rewrites_a_bounded_share_of_growing_lists(spark, ware
     assert groups == [1, 16]
     assert_rows(items.read().where("field_values[0].value = 'new'").select("item_id"), [(3,), (50,), (51,)])
     assert items.read().count() == 20_002
+
+
+def test_runs_and_replays_write_into_partitioned_tables(spark, warehouse, shapes):
+    log = Inputs(spark, str(shapes / "partitioned")).adopt(warehouse, "run_log")
+    schema = lw.schema.as_schema("area int").add(lw.column("code", "string", width=1))
+    table, logged = warehouse.table("t").ensure(schema, layout=Layout(["area"])), log.read().count()
+    records = frame_of(spark, FEED_LINES, file_name="f", line_no=[1, 2, 3], raw_line=["1,a", "2,bb", "x,c"])
+    with Run(warehouse, "P") as run:
+        Flow("Load", lw.RecordSource(records), TableTarget("t")).execute(run)
+        table.alter(lw.schema.as_schema("area int, code string"))
+        with run.task("Replay") as task:
+            lw.replay_rejects(task, table, "Load")
+    assert_rows(table.read(), [(1, "a"), (2, "bb")])
+    assert_rows(warehouse.rejects().select("raw_text"), [("x,c",)])
+    assert log.read().count() == logged + 6 and log.layout.partition_by == ["status_id"]
