@@ -59,8 +59,10 @@ class Matching:
 
 
 def _word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    words, bounds = texts.fold_typography().fold_case().words(LETTER_OR_DIGIT)
-    return words.hashes() >> 1, bounds
+    """A hash for every word, and the bounds of each text's words. A long text is folded and split piece by piece."""
+    split = (piece.fold_typography().fold_case().words(LETTER_OR_DIGIT) for piece in texts.pieces())
+    hashes, bounds = zip(*((words.hashes() >> 1, bounds) for words, bounds in split))
+    return np.concatenate(hashes), sum(bounds)
 
 
 def _pair_hashes(words: np.ndarray, distance: int = 1) -> np.ndarray:

@@ -2,6 +2,7 @@ from collections import Counter
 from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -10,6 +11,7 @@ from loadwright.llm import decontamination
 from loadwright.llm.alignment import GAP, MATCH, MISMATCH, align
 from loadwright.llm.decontamination import drop_contaminated, find_contamination
 from loadwright.llm.stock_wording import needed_pairs
+from loadwright.llm.texts import Texts
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, frame, prose, words_of
 
 ITEMS = "item_id bigint, text string"
@@ -214,3 +216,11 @@ def test_of_equal_copies_the_first_counts(spark):
     docs = frame(spark, [f"{prose(gap, 5)} {item} {prose(-gap, gap)} {item}" for gap in (70, 900)])
     found = find_contamination(docs, spark.createDataFrame([(1, item)], ITEMS))
     assert [row[2:] for row in found.collect()] == [(1.0, 5, 24)] * 2
+
+
+def test_words_do_not_depend_on_the_pieces_that_a_long_text_is_cut_into(monkeypatch):
+    texts = Texts.of(pa.array([f"{prose(1)} ﬁn É \N{COMBINING ACUTE ACCENT}e 漢字 {'x' * 200}\n" * 3]))
+    whole = decontamination._word_hashes(texts)
+    monkeypatch.setattr("loadwright.llm.texts.CHUNK_BYTES", 1)
+    assert len(list(texts.pieces())) > 300
+    assert all(map(np.array_equal, decontamination._word_hashes(texts), whole))
