@@ -16,7 +16,7 @@ from loadwright.llm.piece_model import PieceModel
 from loadwright.llm.prefix_trie import NODE, Trie, end_digests, prefix_trie
 from loadwright.llm.quality_classifier import score_quality, train_quality_model
 from loadwright.llm.quality_rules import judge_quality
-from loadwright.llm.sentence_pieces import decode_ids, encode_texts
+from loadwright.llm.sentence_pieces import round_trip
 from loadwright.llm.sharding import assign_shards
 from loadwright.llm.simhash import near_duplicate_groups
 from loadwright.llm.token_files import count_tokens
@@ -176,8 +176,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of SentencePiece ids, and checksums of the ids and of the text that they decode to."""
     model = PieceModel.read(tokenizer_file(tokenizer_dir, PIECE_MODEL))
-    encoded = encode_texts(read_documents(spark, data_dir), model).select("doc_id", "ids")
-    return decode_ids(encoded, model).select(
+    return round_trip(read_documents(spark, data_dir), model).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

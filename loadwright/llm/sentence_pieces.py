@@ -142,3 +142,14 @@ def decode_ids(rows: DataFrame, model: PieceModel) -> DataFrame:
         return decoder().decode(lists)
 
     return rows.withColumn("decoded", decoded("ids"))
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """What :func:`encode_texts` and then :func:`decode_ids` give, with one Python worker for a task instead of two."""
+    encoder, decoder = (per_worker(docs.sparkSession, coder, model) for coder in (_Encoder, _Decoder))
+
+    def there_and_back(texts: Texts) -> Columns:
+        (ids,) = encoder().encode(texts)
+        return ids, decoder().decode(ids)
+
+    return annotate(docs, there_and_back, "ids array<int>, decoded string")

@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from loadwright.llm.jobs import PIECE_MODEL, piece_round_trips, tokenizer_file
 from loadwright.llm.piece_model import Backtracker, PieceModel
-from loadwright.llm.sentence_pieces import decode_ids, encode_texts
+from loadwright.llm.sentence_pieces import decode_ids, encode_texts, round_trip
 from tests.helpers import assert_rows, plan_of, table_rows
 from tests.llm.corpus import frame
 
@@ -91,6 +91,12 @@ def test_odd_long_and_repeated_rows_and_clashing_columns(awkward, empty, model,
     assert decode_ids(encode_texts(empty, model), model).collect() == []
 
 
+def test_a_round_trip_needs_one_python_worker_and_gives_what_both_steps_give(spark, awkward, empty, model):
+    for docs in (awkward, frame(spark, TRICKY), empty):
+        assert_rows(round_trip(docs, model), decode_ids(encode_texts(docs, model), model).collect())
+    assert plan_of(round_trip(awkward, model)).count("EvalPython") == 1
+
+
 def test_a_word_may_be_longer_than_a_chunk(spark, model, library):
     text = "the " + "na" * 600_000 + " end"
     assert encode_texts(frame(spark, [text]), model).first().ids == library.encode(text)
