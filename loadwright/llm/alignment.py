@@ -16,7 +16,7 @@ def _padded(sequences: list[np.ndarray], filler: int) -> np.ndarray:
 
 
 def align(queries: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each pair, the best score and the first and last word of the passage that it covers.
+    """For each pair, the best score and the first and last word of the earliest stretch that reaches it.
 
     Words are non-negative numbers. A cell holds its score above the place where its alignment began, so a single
     maximum chooses both. With a linear gap cost a row's gaps are a running maximum, and no cell is visited alone.
@@ -31,5 +31,6 @@ def align(queries: list[np.ndarray], passages: list[np.ndarray]) -> tuple[np.nda
         cells[:, 1:] = np.maximum(cells[:, :-1] + gains, cells[:, 1:] + (GAP << START_BITS))
         cells = np.maximum.accumulate(np.maximum(cells, places) - gaps, axis=1) + gaps
         np.maximum(best, cells, out=best)
-    scores, firsts = np.divmod(best.max(axis=1), 1 << START_BITS)
-    return scores, firsts, best.argmax(axis=1) - 1
+    ends = (best >> START_BITS).argmax(axis=1)
+    scores, firsts = np.divmod(best[np.arange(len(best)), ends], 1 << START_BITS)
+    return scores, firsts, ends - 1
