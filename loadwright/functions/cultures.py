@@ -3,9 +3,12 @@
 A culture is a struct column, so that one expression can read the rows of many sites in a single scan.
 """
 
+import re
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.errors import LoadError
@@ -29,7 +32,7 @@ class Culture(NamedTuple):
 _SPACES = "\N{NO-BREAK SPACE}\N{NARROW NO-BREAK SPACE} "
 _APOSTROPHES = "'\N{RIGHT SINGLE QUOTATION MARK}"
 
-# The number marks and the short date of each culture.
+# The number marks and the short date of common cultures. All others follow the JVM's locale data.
 CULTURES = {
     "da-DK": Culture(",", ".", "d.m.y"),
     "de-AT": Culture(",", f".{_SPACES}", "d.m.y"),
@@ -66,21 +69,43 @@ INVARIANT = Culture(".", ",", groups_anywhere=True)
 
 _GROUPED = r"\A-?(?:[0-9]++|[0-9]{1,3}(?:,[0-9]{2,3}(?=,))*+,[0-9]{3})(?![0-9])[^,]*+\z"
 _MOMENT = (
-    r"\A *+([0-9]{1,4})([./-])([0-9]{1,2})\2([0-9]{1,4})"
+    r"\A *+([0-9]{1,4})([./-])(?:(?<=\.) )?([0-9]{1,2})\2(?:(?<=\.) )?([0-9]{1,4})(?:(?=\.)\2)?"
     r"(?:,? ([0-9]{1,2})[:.]([0-5][0-9])(?:[:.]([0-5][0-9]))?(?:\h([AaPp])[Mm])?)? *+\z"
 )
 
 
+def _locale(name: str) -> JavaObject:
+    jvm = SparkSession.active()._jvm
+    locale = jvm.java.util.Locale.forLanguageTag(name)
+    is_known = jvm.org.apache.commons.lang3.LocaleUtils.isAvailableLocale(locale)
+    if not (is_known and locale.getCountry() and locale.toLanguageTag().lower() == name.lower()):
+        raise LoadError(f"the culture {name} is not a known language and region, such as fr-FR")
+    return locale
+
+
+@cache
+def _from_locale_data(name: str) -> Culture:
+    text, locale = SparkSession.active()._jvm.java.text, _locale(name)
+    symbols, short = text.DecimalFormatSymbols.getInstance(locale), text.DateFormat.SHORT
+    date, time = text.DateFormat.getDateInstance(short, locale), text.DateFormat.getTimeInstance(short, locale)
+    if symbols.getZeroDigit() != "0" or date.getCalendar().getCalendarType() != "gregory":
+        raise LoadError(f"the culture {name} has digits or a calendar of its own, which cannot be read")
+    group_mark = symbols.getGroupingSeparator()
+    group_marks = next((alike for alike in (_SPACES, _APOSTROPHES) if group_mark in alike), group_mark)
+    order = re.match(r"([dmy])+([./-]) ?([dmy])+\2 ?([dmy])+", date.toPattern().lower())
+    date_form = order[2].join(order.group(1, 3, 4)) if order else ""
+    return Culture(symbols.getDecimalSeparator(), group_marks, date_form, has_am_pm="a" in time.toPattern())
+
+
 def culture_name(name: str) -> str:
     """The usual spelling of a name that is given in any case. An unknown one is an error."""
-    spellings = {known.lower(): known for known in CULTURES}
-    if name.lower() not in spellings:
-        raise LoadError(f"the culture {name} is not one of {', '.join(CULTURES)}")
-    return spellings[name.lower()]
+    return {known.lower(): known for known in CULTURES}.get(name.lower()) or _locale(name).toLanguageTag()
 
 
 def find_culture(given: str | Culture) -> Culture:
-    return given if isinstance(given, Culture) else CULTURES[culture_name(given)]
+    if isinstance(given, Culture):
+        return given
+    return CULTURES.get(name := culture_name(given)) or _from_locale_data(name)
 
 
 def parse_local_number(text: Column, culture: Column) -> Column:

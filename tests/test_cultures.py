@@ -17,6 +17,8 @@ NUMBERS = {
     "NL-nl": {"1.234": 1234.0, "1.5": None, "1,5e2": 150.0, "1,000.000": None, "−2": -2.0},
     "en-US": {"1,234.5": 1234.5, "1,5": None, "1234,567": None, "1,2345": None, "1e999": None, "": None},
     "en-IN": {"12,34,567.5": 1234567.5},
+    "HU-hu": {"1 234\xa0567,5": 1234567.5, "1.5": None},
+    "el-GR": {"-1.234,5": -1234.5},
 }
 TIMES = {
     "en-US": {
@@ -31,7 +33,10 @@ TIMES = {
         **dict.fromkeys(["29/02/2023", "1/2/2024 1:00 PM", "1/2/2024 24:00:00", "1/2/2024 23:59:60"]),
     },
     "fi-FI": {"1.2.2024 9.05": datetime(2024, 2, 1, 9, 5)},
-    "ja-JP": {"2024/1/2": datetime(2024, 1, 2), "2/1/2024": None},
+    "ja-JP": {"2024/1/2": datetime(2024, 1, 2), "2/1/2024": None, "2024/ 1/ 2": None, "2024/1/2.": None},
+    "hu-HU": {"2024. 03. 25. 9:05": datetime(2024, 3, 25, 9, 5), "25. 03. 2024.": None},
+    "sk-SK": {"2. 3. 2024": datetime(2024, 3, 2)},
+    "en-NZ": {"2/03/2024 1:00 pm": datetime(2024, 3, 2, 13)},
 }
 
 
@@ -54,6 +59,13 @@ def test_every_culture_reads_what_is_written_in_its_own_forms(spark):
     assert set(read(spark, parse_local_time, dates)) == {datetime(2024, 3, 25)}
 
 
+@pytest.mark.usefixtures("spark")
+@pytest.mark.parametrize("name", ["", "fr", "fr_FR", "fr-JP", "hu-HU-!", "th-TH", "fa-IR"])
+def test_a_culture_that_is_unknown_or_counts_otherwise_is_refused(name):
+    with pytest.raises(lw.LoadError, match=f"culture {name} "):
+        find_culture(name)
+
+
 def test_a_list_is_written_and_read_in_the_culture_that_it_is_given(spark, warehouse):
     fields = {"field_name": "Cost", "field_type": "Number", "culture": "pt-BR"}
     warehouse.table("list_fields").append(frame_of(spark, LIST_FIELDS, list_name="A", **fields))
