@@ -31,16 +31,9 @@ from loadwright.storage.table import Table, Transform
 _COMMAND = "org.apache.spark.sql.catalyst.plans.logical.Command"
 # Statements that only concern the scope, and the parts of a block that Spark's scripting runs by itself.
 _OF_THE_SCOPE = ("CreateVariable", "SetVariable", "CreateViewCommand")
-_CONTROL_FLOW = (
-    "CompoundBody",
-    "ForStatement",
-    "IfElseStatement",
-    "LoopStatement",
-    "RepeatStatement",
-    "SearchedCaseStatement",
-    "SimpleCaseStatement",
-    "WhileStatement",
-)
+_BRANCHES = ("IfElseStatement", "SearchedCaseStatement", "SimpleCaseStatement")
+_LOOPS = ("ForStatement", "LoopStatement", "RepeatStatement", "WhileStatement")
+_CONTROL_FLOW = ("CompoundBody", *_BRANCHES, *_LOOPS)
 
 
 def _items(sequence: JavaObject) -> list:
@@ -214,6 +207,25 @@ _CHANGES = {
 }
 
 
+def _is_command(scope: SqlScope, plan: JavaObject) -> bool:
+    return is_instance_of(scope.session.sparkContext._gateway, plan, _COMMAND)
+
+
+def _has_effect(scope: SqlScope, part: JavaObject) -> bool:
+    """Whether a part of a block holds, at any depth, a statement that is meant to change more than the scope."""
+    if (kind := part.nodeName()) == "SingleStatement":
+        kind = (plan := part.parsedPlan()).nodeName()
+        is_change = kind in ("Call", "PlanWithUnresolvedIdentifier", *_CHANGES) or _is_command(scope, plan)
+        return is_change and kind not in _OF_THE_SCOPE
+    if kind == "CompoundBody":
+        inner = _items(part.collection()) + [handler.body() for handler in _items(part.handlers())]
+    elif kind in _BRANCHES:
+        inner = _items(part.conditionalBodies()) + _items(part.elseBody().toList())
+    else:
+        inner = [part.body()] if kind in _LOOPS else []
+    return any(_has_effect(scope, own) for own in inner)
+
+
 def _block_steps(scope: SqlScope, block: JavaObject, text: str) -> list[tuple[JavaObject, str]]:
     parts = _items(block.collection())
     plans = [scope.identified(part.parsedPlan()) if part.nodeName() == "SingleStatement" else part for part in parts]
@@ -241,6 +253,10 @@ def _steps(scope: SqlScope, sql: str) -> list[tuple[JavaObject, str]]:
 def execute_sql(warehouse: Warehouse, scope: SqlScope, sql: str) -> None:
     """Run statements in order. Each sees what those before it did, and no table is published unless all succeed."""
     steps = _steps(scope, sql)
+    for plan, text in steps:
+        # Spark would apply such a statement to the scope's own views, and report success.
+        if plan.nodeName() in _CONTROL_FLOW and _has_effect(scope, plan):
+            raise LoadError(f"a block can change tables only at its top level, and by a supported statement: {text}")
     with ExitStack() as pending:
         for name in sorted({_target(scope, plan)[0] for plan, _ in steps if plan.nodeName() in _CHANGES}):
             pending.enter_context(warehouse.table(name).held_back())
@@ -256,7 +272,7 @@ def execute_sql(warehouse: Warehouse, scope: SqlScope, sql: str) -> None:
                 scope.session.sql(text)
             elif kind in _OF_THE_SCOPE:
                 scope.rows(plan)
-            elif is_instance_of(warehouse.spark.sparkContext._gateway, plan, _COMMAND):
+            elif _is_command(scope, plan):
                 raise LoadError(f"not a supported statement: {text}")
             else:
                 _evaluate(scope.rows(plan))

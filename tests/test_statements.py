@@ -68,6 +68,10 @@ def test_statement(warehouse, table, sql, expected):
         "DELETE FROM stg.Pairs WHERE x = 1; INSERT INTO stg.Pairs VALUES (1e9, 0, '')",
         "WITH new AS (SELECT 1, 2, 'a') INSERT INTO stg.Pairs SELECT * FROM new",
         "BEGIN IF true THEN INSERT INTO stg.Pairs VALUES (1, 2, 'a'); END IF; END",
+        "BEGIN DROP TABLE stg.Pairs; END",
+        "BEGIN IF false THEN SELECT 1; ELSE CREATE TABLE copied AS SELECT * FROM stg.Pairs; END IF; END",
+        "BEGIN DELETE FROM stg.Pairs; FOR own AS VALUES (1) DO BEGIN DROP VIEW stg.Pairs; END; END FOR; END",
+        "BEGIN DECLARE EXIT HANDLER FOR SQLEXCEPTION SELECT 1; WHILE true DO DELETE FROM stg.Pairs; END WHILE; END",
     ],
 )
 def test_a_failing_statement_changes_nothing_and_ends_the_sequence(warehouse, table, settings, sql):
