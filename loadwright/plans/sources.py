@@ -28,7 +28,7 @@ from loadwright.operators.rejects import FAULT, ORIGIN
 from loadwright.plans.run import Run
 from loadwright.plans.sql_text import fill_template, inline_variables
 from loadwright.schema import named, record_fields, require_columns, stamps
-from loadwright.sources.database import Database, read_database
+from loadwright.sources.database import Database, integer_key, read_database
 from loadwright.sources.delimited import read_records
 from loadwright.sources.files import read_files
 from loadwright.sources.list_pages import page_items
@@ -77,15 +77,18 @@ class QuerySource:
 
 @dataclass(frozen=True)
 class DatabaseSource:
-    """A table of a relational database, or a SELECT in its own SQL in which ``@[Name]`` is a variable."""
+    """A table of a relational database, or a SELECT in its own SQL in which ``@[Name]`` is a variable.
+
+    Parallel connections share the range of ``split_by``, which for a table is by default its integer primary key.
+    """
 
     database: Database
     source: str
     split_by: str | None = None
 
     def read(self, run: Run, schema: T.StructType | None) -> DataFrame:
-        source = inline_variables(self.source, run.variables)
-        return read_database(run.warehouse.spark, self.database, source, self.split_by)
+        spark, source = run.warehouse.spark, inline_variables(self.source, run.variables)
+        return read_database(spark, self.database, source, self.split_by or integer_key(spark, self.database, source))
 
 
 @dataclass(frozen=True)
@@ -152,6 +155,8 @@ class EntitySource:
 
     :param rest: a VARIANT column that takes every property without a column of its own, for a long tail of names.
     :param frequent: with ``rest``, so many of the most frequent other properties get columns nevertheless.
+    :param from_row: the first row key to read, and ``before_row`` the first not to. The store's files are sorted, so
+        Parquet skips most of what lies outside. Like the table and the partition key, both may use ``@[Name]``.
     """
 
     store_table: str
@@ -160,10 +165,11 @@ class EntitySource:
     store: str = "entities"
     rest: str | None = None
     frequent: int = 0
+    from_row: str | None = None
+    before_row: str | None = None
 
     def read(self, run: Run, schema: T.StructType | None) -> DataFrame:
-        store = run.warehouse.table(self.store)
-        decoded = decode_entities(rows_with(store, store_table=self.store_table, partition_key=self.partition_key))
+        decoded = decode_entities(self._entities(run))
         if schema is None:
             discover = self.frequent if self.rest else True
             return widen_entities(materialize(decoded) if discover else decoded, self.declared, discover, self.rest)
@@ -171,6 +177,13 @@ class EntitySource:
         types = {item.name: self.declared.get(item.name, property_type(item)) for item in own}
         return map_by_target(widen_entities(decoded, types, discover=False, rest=self.rest), schema)
 
+    def _entities(self, run: Run) -> DataFrame:
+        keys = self.store_table, self.partition_key, self.from_row, self.before_row
+        store_table, partition_key, first, end = (key and fill_template(key, run.variables) for key in keys)
+        entities = rows_with(run.warehouse.table(self.store), store_table=store_table, partition_key=partition_key)
+        entities = entities if first is None else entities.where(F.col("row_key") >= first)
+        return entities if end is None else entities.where(F.col("row_key") < end)
+
 
 @dataclass(frozen=True)
 class ListSource:
