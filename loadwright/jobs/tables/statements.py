@@ -18,6 +18,7 @@ from loadwright import (
     TableTarget,
     Warehouse,
     column,
+    compact_table,
     delete_keys,
     delete_rows,
     run_tasks,
@@ -26,6 +27,7 @@ from loadwright import (
 from loadwright.functions.times import time_literal
 from loadwright.jobs.inputs import LEDGER_LAYOUT, Inputs, ledger_schema
 from loadwright.operators.graphs import explode_assemblies
+from loadwright.storage.table import FOLDER
 
 BALANCE_STATEMENTS = (
     Statement(
@@ -180,3 +182,20 @@ def maintain_territories(
             delete_rows(ledger, (territory == 12) | (F.col("posted_at") < time_literal(keep_from)))
     rows = ledger.read().drop("rate", "row_guid", "seal")
     return rows.select("entry_key", *rows.drop("entry_key").columns)
+
+
+def ledger_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append the feed to a ledger that is kept by month, and merge every month that then lies in several folders.
+
+    Returns each month's entries, their total, and the number of folders that a reader of the month has to open.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
+    schema = ledger_schema(column("entry_key", "bigint", stamp="entry_key"))
+    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", schema, LEDGER_LAYOUT)
+    with Run(warehouse, "Upkeep") as run:
+        Flow("Append", RecordSource(inputs.feed_records()), TableTarget("ledger")).execute(run)
+        with run.task("Compact"):
+            compact_table(ledger)
+    total, folders = F.sum(F.col("amount").cast("decimal(38,4)")), F.count_distinct(FOLDER)
+    months = ledger.scan(located=True).groupBy("period")
+    return months.agg(F.count("*").alias("entry_count"), total.alias("total"), folders.alias("folder_count"))

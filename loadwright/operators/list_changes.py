@@ -4,7 +4,7 @@ A change has change_id, list_name, change_kind, item_id, item_path and field_val
 delivered more than once. A failed change gets an error_class and does not stop the others.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.arrays import or_empty
@@ -16,6 +16,7 @@ from loadwright.operators.list_catalog import FIELD, writable_fields
 from loadwright.operators.list_items import ITEM
 from loadwright.operators.mutations import with_claims
 from loadwright.operators.numbering import number_rows
+from loadwright.sizing import fits_broadcast
 from loadwright.storage.scratch import materialize
 
 
@@ -72,9 +73,15 @@ def change_outcomes(judged: DataFrame) -> DataFrame:
 
 
 def number_new_items(new: DataFrame, items: DataFrame, order_by: list[str | Column]) -> DataFrame:
-    """Give new items an item_id, counting on from their list's highest stored one."""
+    """Give new items an item_id, counting on from their list's highest stored one.
+
+    Only a batch within the broadcast limit is numbered by a window, which has all items of a list in one task.
+    """
     highest = items.groupBy("list_name").agg(F.max("item_id").alias("highest_id"))
-    numbered = number_rows(new.drop("item_id"), order_by, "item_id", within=["list_name"])
+    if fits_broadcast(new):
+        numbered = new.withColumn("item_id", F.row_number().over(Window.partitionBy("list_name").orderBy(*order_by)))
+    else:
+        numbered = number_rows(new.drop("item_id"), order_by, "item_id", within=["list_name"])
     based = lookup_join(numbered, highest, ["list_name"], "left")
     return based.withColumn("item_id", F.expr("item_id + zeroifnull(highest_id)")).drop("highest_id")
 

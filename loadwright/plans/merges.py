@@ -12,8 +12,8 @@ from loadwright.operators.list_items import ITEM
 from loadwright.operators.mutations import delete_by_key, delete_where, keys_among, update_where
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin, reject_where
 from loadwright.plans.run import Task
-from loadwright.schema import require_columns
-from loadwright.sizing import fits_broadcast
+from loadwright.schema import named, require_columns
+from loadwright.sizing import fits_broadcast, gathered
 from loadwright.storage.probes import bucketed_scan, partition_filter
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
@@ -51,6 +51,17 @@ def delete_keys(table: Table, unwanted: DataFrame, keys: list[str]) -> None:
         stage_delete_by_key(table, change, unwanted, keys)
 
 
+def compact_table(table: Table, least_folders: int = 2) -> None:
+    """Read each partition that loads have left in so many folders, and write it as one. All others stay untouched."""
+
+    def scattered(rows: DataFrame) -> DataFrame:
+        places = rows.groupBy(*map(named, table.layout.columns)).agg(F.collect_set(FOLDER).alias(FOLDER))
+        return places.where(F.size(FOLDER) >= least_folders).select(F.explode(FOLDER).alias(FOLDER))
+
+    if not table.is_one_folder():
+        table.rewrite(_as_they_are, scattered)
+
+
 def _parts_with_keys(table: Table, wanted: DataFrame, keys: list[str], prepare: Transform = _as_they_are) -> list[str]:
     def holding(rows: DataFrame) -> DataFrame:
         return keys_among(prepare(rows.where(partition_filter(table, wanted.select(keys)))), wanted, keys, FOLDER)
@@ -80,12 +91,11 @@ def stage_absent(table: Table, change: Change, offered: DataFrame, keys: list[st
     Only the keys of the partitions that the rows fall into are read. If the table has buckets by those keys, the
     offered rows are dealt into the same buckets, and the stored side is not shuffled.
     """
-    near, layout = partition_filter(table, offered.select(keys)), table.layout
-    if list(layout.bucket_by) == keys:
-        # Without an aggregate in between, Spark would move the join below the repartitioning.
-        offered = offered.repartition(layout.groups, *keys).dropDuplicates(keys)
-    with bucketed_scan(table) as stored:
-        return table.stage(change, offered.join(stored.where(near).select(keys), keys, "left_anti"))
+    with bucketed_scan(table, offered.select(keys)) as stored:
+        if list(table.layout.bucket_by) == keys:
+            # Without an aggregate in between, Spark would move the join below the repartitioning.
+            offered = offered.repartition(table.layout.groups, *keys).dropDuplicates(keys)
+        return table.stage(change, offered.join(stored.select(keys), keys, "left_anti"))
 
 
 def _items_near(items: Table, keys: DataFrame) -> DataFrame:
@@ -98,7 +108,7 @@ def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame
     stored = _items_near(items, changes.select("list_name"))
     if not fits_broadcast(stored):
         stored = materialize(list_changes.concerned_items(stored, changes, FOLDER))
-    judged = list_changes.judge_modifies(changes, stored, fields)
+    judged = list_changes.judge_modifies(gathered(changes), stored, fields)
     shown = F.to_json(F.struct("change_id", "item_id", "field_values"))
     has_failed = F.isnotnull("error_class")
     marked = judged.select(
@@ -109,13 +119,13 @@ def upsert_items(task: Task, items: Table, changes: DataFrame, fields: DataFrame
         F.when(has_failed, origin(F.col("list_name"), F.col("change_id"), shown)).alias(ORIGIN),
     )
     screened = task.screen(marked)
-    successful = screened.fitting()
+    successful = gathered(screened.fitting())
     updates, inserts = successful.where("item_id IS NOT NULL"), successful.where("item_id IS NULL")
     with items.change() as change:
         hit = items.parts_holding(lambda _: keys_among(stored, updates, ITEM, FOLDER))
         change.leave_out(hit)
         updated = list_changes.update_items(items.read(hit), updates)
-        added = list_changes.number_new_items(inserts, stored, ["change_id"])
+        added = list_changes.number_new_items(inserts, gathered(stored), ["change_id"])
         items.stage(change, updated.union(added.select(updated.columns)))
         task.run.check_stop()
     task.loaded_rows = screened.fitting_count
@@ -125,8 +135,8 @@ def delete_items(task: Task, items: Table, batch: DataFrame) -> None:
     """Delete the items that a batch names by list_name and item_id. Each unknown id is quarantined."""
     require_columns(ITEM, batch.columns, "a batch of deletes needs the column")
     stored = keys_among(_items_near(items, batch.select(ITEM)), batch, ITEM).withColumn("is_stored", F.lit(True))
-    named = batch.select(*ITEM).dropna().distinct().join(stored, ITEM, "left")
-    screened = task.screen(reject_where(named, F.isnull("is_stored"), "item_missing", "item_id"))
+    listed = batch.select(*ITEM).dropna().distinct().join(stored, ITEM, "left")
+    screened = task.screen(reject_where(listed, F.isnull("is_stored"), "item_missing", "item_id"))
     with items.change() as change:
         stage_delete_by_key(items, change, screened.fitting(), ITEM, unique=True)
         task.run.check_stop()

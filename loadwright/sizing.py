@@ -29,3 +29,8 @@ def spread(rows: DataFrame) -> DataFrame:
     if tasks <= 1 or 4 * size >= cores * ROW_GROUP_BYTES or 2 * len(rows.inputFiles()) > cores:
         return rows
     return rows.repartition(tasks)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """Rows within the broadcast limit as one partition, which Spark groups without a shuffle. Others as they are."""
+    return rows.coalesce(1) if fits_broadcast(rows) else rows

@@ -3,13 +3,14 @@
 import posixpath
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadwright.schema import as_schema
+from loadwright.sizing import estimated_bytes
 
 
 def escape_glob(path: str) -> str:
@@ -36,6 +37,18 @@ def partition_columns(spark: SparkSession, path: str, among: list[str]) -> list[
     return [name for folder_name in found for name in among if name.lower() == folder_name.lower()]
 
 
+def has_unread_files(spark: SparkSession, path: str) -> bool:
+    """Whether Spark would pass over data in a table's folder: beside its partitions, or in other subfolders."""
+    system = FileSystem(spark, path)
+    if not system.is_folder(path):
+        return False
+    if system.partitions(path):
+        return system.has_file(path, "{[!._]*.parquet,part-*}")
+    reader = spark.read.schema("_none int")
+    flat, deep = (reader.parquet(escape_glob(path), recursiveFileLookup=deep) for deep in (False, True))
+    return estimated_bytes(deep) > estimated_bytes(flat)
+
+
 def unique_name(label: str) -> str:
     """A fresh, safe file name that still shows what it is for."""
     return f"{re.sub(r'[^A-Za-z0-9]+', '_', label).strip('_')[:80] or 'x'}-{uuid.uuid4().hex[:16]}"
@@ -76,10 +89,15 @@ class FileSystem:
 
     def partitions(self, folder: str) -> list[str]:
         """The paths of the subfolders that are named ``column=value``."""
-        named = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("[!.]*=*")
-        found = self._fs.listStatus(self._path(folder), named)
+        found = self._matching(folder, "[!.]*=*")
         return sorted(f"{folder}/{status.getPath().getName()}" for status in found if status.isDirectory())
 
+    def has_file(self, folder: str, pattern: str) -> bool:
+        return any(status.isFile() for status in self._matching(folder, pattern))
+
+    def _matching(self, folder: str, pattern: str) -> Iterable:
+        return self._fs.listStatus(self._path(folder), getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
     def size(self, path: str) -> int:
         """The bytes of a file, or of all below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()

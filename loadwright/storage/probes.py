@@ -12,24 +12,35 @@ from loadwright.schema import named, quoted
 from loadwright.storage.layout import NULL_FOLDER, REJECTED, WRITE
 from loadwright.storage.table import Table
 
+# For some partition columns, the texts of the values that are of interest.
+Wanted = dict[str, set[str | None]]
 
-def partition_filter(table: Table, keys: DataFrame) -> Column:
-    """A condition on the partition columns of the table's scan, true wherever a row with one of the keys can lie.
 
-    It covers those partition columns that follow from the columns of ``keys``. One row per partition is collected.
-    """
+def _wanted_partitions(table: Table, keys: DataFrame) -> Wanted:
     unknown = {field.name for field in table.schema if (field.name, field.dataType.simpleString()) not in keys.dtypes}
-    values, condition = table.layout.values(unknown), F.lit(True)
+    values = table.layout.values(unknown)
     if not values or table.is_one_folder():
-        return condition
-    wanted = keys.select(*(value.cast("string").alias(name) for name, value in values.items())).distinct().collect()
-    for name in values:
-        texts = {row[name] for row in wanted}
+        return {}
+    found = keys.select(*(value.cast("string").alias(name) for name, value in values.items())).distinct().collect()
+    return {name: {row[name] for row in found} for name in values}
+
+
+def _is_among(wanted: Wanted) -> Column:
+    condition = F.lit(True)
+    for name, texts in wanted.items():
         among = named(name).cast("string").isin(sorted(texts - {None}))
         condition &= among | F.isnull(named(name)) if None in texts else among
     return condition
 
 
+def partition_filter(table: Table, keys: DataFrame) -> Column:
+    """A condition on the partition columns of the table's scan, true wherever a row with one of the keys can lie.
+
+    It covers those partition columns that follow from the columns of ``keys``. One row per partition is collected.
+    """
+    return _is_among(_wanted_partitions(table, keys))
+
+
 def rows_with(table: Table, **values: object) -> DataFrame:
     """The rows that have the given values, from the folders that can hold them. None stands for any value."""
     given = {name: value for name, value in values.items() if value is not None}
@@ -40,24 +51,36 @@ def rows_with(table: Table, **values: object) -> DataFrame:
     return rows.drop(*table.layout.computed)
 
 
+def _partition_values(table: Table, wanted: Wanted) -> list[dict[str, str | None]]:
+    """The values in the path of each current folder that is wanted. No other folder is opened."""
+
+    def values_of(folder: str) -> dict[str, str | None]:
+        levels = (level.split("=") for level in folder.removeprefix(f"{table.path}/data/").split("/"))
+        return {unquote(name): None if text == NULL_FOLDER else unquote(text) for name, text in levels}
+
+    def is_wanted(folder: str) -> bool:
+        return all(text in wanted[name] for name, text in values_of(folder).items() if name in wanted)
+
+    folders = list(filter(is_wanted, table.parts))
+    for _ in table.layout.columns:
+        folders = [own for folder in folders for own in table.files.partitions(folder) or [folder] if is_wanted(own)]
+    return list(map(values_of, folders))
+
+
 @contextmanager
-def bucketed_scan(table: Table) -> Iterator[DataFrame]:
-    """The table's scan, in which Spark knows the buckets and so can join on their key without shuffling it.
+def bucketed_scan(table: Table, keys: DataFrame) -> Iterator[DataFrame]:
+    """The partitions that some keys fall into. Spark knows their buckets, and so can join without shuffling them.
 
-    Spark takes buckets only from its catalog. So the current folders are the partitions of an external table while
-    the block lasts. Adopted rows that have never been rewritten are in no buckets, and make this a plain scan.
+    Spark takes buckets only from its catalog. So those folders are the partitions of an external table while the
+    block lasts. Adopted rows that have never been rewritten are in no buckets, and make this a plain scan.
     """
-    layout, data = table.layout, f"{table.path}/data/"
+    layout, data, wanted = table.layout, f"{table.path}/data/", _wanted_partitions(table, keys)
     if not (layout.bucket_by and table.parts and all(part.startswith(data) for part in table.parts)):
-        yield table.scan()
+        yield table.scan().where(_is_among(wanted))
         return
-    folders, levels = table.parts, [WRITE, REJECTED, *map(quoted, layout.columns)]
-    for _ in layout.columns:
-        folders = [below for folder in folders for below in table.files.partitions(folder) or [folder]]
-    values, partitions = {}, []
-    for folder in folders:
-        texts = [level.partition("=")[2] for level in folder.removeprefix(data).split("/")]
-        own = {f"v{len(values) + at}": None if text == NULL_FOLDER else unquote(text) for at, text in enumerate(texts)}
+    levels, values, partitions = [WRITE, REJECTED, *map(quoted, layout.columns)], {}, []
+    for texts in _partition_values(table, wanted):
+        own = {f"v{len(values) + at}": text for at, text in enumerate(texts.values())}
         partitions.append(f"PARTITION ({', '.join(map('{} = :{}'.format, levels, own))})")
         values |= own
     name, spark = f"loadwright_{uuid.uuid4().hex}", table.spark
@@ -69,7 +92,8 @@ def bucketed_scan(table: Table) -> Iterator[DataFrame]:
         [data],
     )
     try:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}", values)
-        yield spark.table(name).drop(WRITE, REJECTED)
+        if partitions:
+            spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}", values)
+        yield spark.table(name).drop(WRITE, REJECTED).where(_is_among(wanted))
     finally:
         spark.sql(f"DROP TABLE {name}")

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from loadwright.errors import SchemaError
+from loadwright.errors import LoadError, SchemaError
 from loadwright.schema import as_schema, named
 from loadwright.sizing import estimated_bytes
-from loadwright.storage.files import FileSystem, partition_columns, read_parquet
+from loadwright.storage.files import FileSystem, has_unread_files, partition_columns, read_parquet
 from loadwright.storage.layout import WRITE, Layout
 from loadwright.storage.publication import Change, Publication
 
@@ -46,6 +46,8 @@ class Table(Publication):
         """
         if self.exists():
             return self
+        if adopt and has_unread_files(self.spark, adopt):
+            raise LoadError(f"{adopt} is neither flat nor partitioned throughout, so some of its rows would be lost")
         schema = as_schema(schema) if schema else read_parquet(self.spark, None, [adopt]).schema
         if adopt:
             adopt = FileSystem(self.spark, adopt).qualified(adopt)

@@ -16,8 +16,9 @@ from loadwright.jobs.catalog import all_jobs
 from loadwright.jobs.inputs import LEDGER_LAYOUT, SCHEMAS, Inputs
 from loadwright.jobs.tables.statements import maintain_territories
 from loadwright.plans import merges
+from loadwright.storage.probes import bucketed_scan
 from loadwright.storage.table import Table
-from tests.helpers import assert_matches_sql, assert_rows, events_of, folders_read, frame_of, plan_of
+from tests.helpers import assert_matches_sql, assert_rows, events_of, folders_read, frame_of, plan_of, write_files
 
 JOBS = all_jobs()
 PARTITIONED_BY = {
@@ -28,9 +29,9 @@ PARTITIONED_BY = {
     "entity_payloads": ["store_table"],
 }
 CHANGING_JOBS = """
-    append_load_with_identity archive_run_log delete_matching_rows guarded_request_append library_remove_files
-    list_add_folders list_delete_by_id list_upsert replace_documents_by_key staged_warehouse_load stop_requested_runs
-    stream_list_updates variable_driven_update
+    append_load_with_identity archive_run_log delete_matching_rows guarded_request_append ledger_compaction
+    library_remove_files list_add_folders list_delete_by_id list_upsert replace_documents_by_key staged_warehouse_load
+    stop_requested_runs stream_list_updates variable_driven_update
 """.split()
 
 
@@ -83,6 +84,45 @@ def test_an_adopted_table_keeps_its_partitions_through_every_kind_of_change(spar
     assert sorted(Path(adopted).rglob("*")) == files
 
 
+@pytest.mark.parametrize("folders", [["", "area=1"], ["", "2024"], ["2024/01", "2024/02"]])
+def test_a_folder_that_spark_would_read_only_in_part_is_not_adopted(spark, warehouse, tmp_path, folders):
+    for folder in folders:
+        spark.range(1).write.parquet(str(tmp_path / "found" / folder))
+    with pytest.raises(lw.LoadError, match="neither flat nor partitioned"):
+        warehouse.table("t").ensure("id bigint, area int", adopt=str(tmp_path / "found"))
+    assert not warehouse.table("t").exists()
+
+
+@pytest.mark.parametrize("partition_by", [None, "area"])
+def test_what_other_tools_leave_beside_a_table_does_not_hinder_adoption(spark, warehouse, tmp_path, partition_by):
+    spark.sql("SELECT 1 AS id, 2 AS area").write.parquet(str(tmp_path / "found"), partitionBy=partition_by)
+    found = write_files(tmp_path / "found", {"_temporary/0/part-0.parquet": b"unfinished", ".part-1.parquet": b"draft"})
+    assert_rows(warehouse.table("t").ensure(adopt=found).read(), [(1, 2)])
+
+
+def test_compaction_merges_the_scattered_partitions_and_touches_no_other(spark, warehouse):
+    table = warehouse.table("t").ensure("id int, area int", layout=Layout(["area"]))
+    for areas in ([1, 2, 3, None], [1, 2, None], [1, None]):
+        table.append(frame_of(spark, table.schema, id=7, area=areas))
+    rows, before = table.read().collect(), folders_read(table.read())
+    lw.compact_table(table, least_folders=3)
+    after = folders_read(table.read())
+    assert sorted(Path(folder).name for folder in after & before) == ["area=2", "area=2", "area=3"]
+    assert len(after) == len(table.read().inputFiles()) == 5
+    assert_rows(table.read(), rows)
+
+
+def test_a_flat_table_is_compacted_once(spark, warehouse):
+    table = warehouse.table("t")
+    for _ in range(2):
+        table.append(spark.range(2))
+    lw.compact_table(table)
+    [part] = table.parts
+    lw.compact_table(table)
+    assert table.parts == [part]
+    assert_rows(table.read(), [(0,), (1,)] * 2)
+
+
 def test_a_hit_in_no_part_is_an_error(spark, warehouse):
     table = warehouse.table("t").ensure("id bigint", layout=Layout(computed={"parity": "id % 2"}))
     table.append(spark.range(4))
@@ -158,6 +198,29 @@ def test_one_entity_partition_is_one_folder_of_sorted_files(spark, warehouse, lo
         assert keys == sorted(keys)
 
 
+def test_a_range_of_row_keys_is_read_from_one_folder_of_a_compacted_store(spark, warehouse, long_plans):
+    for ids in (spark.range(100, 300), spark.range(300, 500)):
+        offer(warehouse, "meters", ids)
+    lw.compact_table(warehouse.table("entities"))
+    source = lw.EntitySource("@[Table]", "grid @[Grid]", from_row="247", before_row="@[End]")
+    with Run(warehouse, "P", variables={"Table": "meters", "Grid": 7, "End": 367}) as run:
+        found = source.read(run, lw.schema.as_schema("reading bigint"))
+    assert "GreaterThanOrEqual(row_key,247), LessThan(row_key,367)" in plan_of(found)
+    assert len(folders_read(found)) == 1
+    assert_rows(found.select("reading"), [(247,), (287,), (327,)])
+    assert offer(warehouse, "meters", spark.range(99, 501)) == 2
+
+
+def test_a_probe_shows_spark_only_the_folders_of_its_own_keys(spark, warehouse):
+    offer(warehouse, "meters", spark.range(400))
+    for store_table, folders, rows in [("meters", 1, 10), ("absent", 0, 0)]:
+        keys = spark.sql("SELECT ? AS store_table, 'grid 7' AS partition_key", [store_table])
+        with bucketed_scan(warehouse.table("entities"), keys) as stored:
+            [name] = (table.name for table in spark.catalog.listTables(pattern="loadwright_*"))
+            assert spark.sql(f"SHOW PARTITIONS {name}").count() == folders
+            assert stored.where("partition_key = 'grid 7'").count() == rows
+
+
 @pytest.mark.usefixtures("large_scale", "long_plans")
 def test_inserting_entities_never_shuffles_the_store(spark, warehouse, monkeypatch):
     assert offer(warehouse, "meters", spark.range(300)) == 300
