@@ -11,7 +11,8 @@ are exact sums over the windows. Online learners each stream one share of them,
 Scoring changes nothing in the model, so a score does not depend on which documents came before.
 
 The window counts stay in a table of any size. Windows whose last three bytes of context agree meet in one task, which
-so has all that counts towards their long contexts. The alphabet bounds the short contexts, and those are broadcast.
+so has all that counts towards their long contexts. Where those are many, they are split by the byte before, and each
+part is given the context's totals. The alphabet bounds the short contexts, and those are broadcast.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.llm.batches import Batches, Columns, map_batches, tally, text_bytes, text_chunks, whole_groups
@@ -53,6 +54,10 @@ BLOCK_BYTES = 1 << 17
 STEP_WINDOWS = 512
 BLOCK_WINDOWS = 4096
 WINDOWS_PER_LEARNER = 250_000
+# As many as can share four bytes of context, if each comes once to be counted and once to be scored.
+GROUP_WINDOWS = 2 * 256**2
+# A row is a window of a whole context, a window of a split one, or one next byte's total in a split one.
+IN_WHOLE, IN_PART, TOTAL = range(3)
 
 
 def _grams(windows: np.ndarray, orders: tuple[int, ...]) -> np.ndarray:
@@ -131,19 +136,47 @@ def _decisions(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (marked >> (7 - BIT_PLACES) & 1).astype(np.float32), marked >> (8 - BIT_PLACES)
 
 
-def _by_context(counts: DataFrame) -> DataFrame:
-    """Rows that have a long context in common become neighbours. A group has at most 256 ** 3 distinct windows."""
-    context = F.shiftright("window", 8).bitwiseAND((1 << 8 * min(LONG_ORDERS)) - 1)
-    return counts.withColumn("context", context).repartition("context").sortWithinPartitions("context")
+def _last_bytes(count: int, skipped: int = 0) -> Column:
+    return F.shiftright("window", 8 * skipped).bitwiseAND((1 << 8 * count) - 1)
+
+
+def _split_by_earlier_byte(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Make 256 groups of each crowded context. Longer contexts never span two, and each gets the context's totals."""
+    order = min(LONG_ORDERS)
+    marked = lookup_join(rows.drop("role"), crowded.withColumn("role", F.lit(IN_PART)), ["group"], "left", ["window"])
+    part = F.when(F.isnull("role"), 0).otherwise(_last_bytes(1, order + 1))
+    totals = (
+        marked.where(F.isnotnull("role"))
+        .groupBy("group", _last_bytes(order + 1).alias("window"))
+        .agg(F.sum("count").alias("count"), F.lit(False).alias("wanted"), F.lit(TOTAL).alias("role"))
+        .withColumn("group", F.explode(F.sequence("group", F.col("group") + 255)))
+    )
+    return marked.withColumn("group", F.col("group") + part).fillna({"role": IN_WHOLE}).unionByName(totals)
+
+
+def _by_context(stored: DataFrame) -> DataFrame:
+    """Rows that have a long context in common become neighbours, in groups of about ``GROUP_WINDOWS`` at most."""
+    rows = stored.withColumns({"group": 256 * _last_bytes(min(LONG_ORDERS), 1), "role": F.lit(IN_WHOLE)})
+    sizes = rows.groupBy("group").count()
+    crowded, any_crowded = materialize_measured(sizes.where(F.col("count") > GROUP_WINDOWS).drop("count"), F.count("*"))
+    rows = _split_by_earlier_byte(rows, crowded) if any_crowded else rows
+    return rows.repartition("group").sortWithinPartitions("group")
 
 
 def _seen_in_long_contexts(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """From (window, count, wanted) laid out :func:`_by_context`, blocks of the wanted rows with their counters."""
-    for batch in whole_groups(batches, "context"):
-        counters, wanted = Counters.of(batch, LONG_ORDERS), batch.filter(batch["wanted"])
+    for batch in whole_groups(batches, "group"):
+        roles, wanted = batch["role"].to_numpy(), batch.filter(batch["wanted"])
+        # Several parts of a context may be here, each with its copy of the totals.
+        totals = batch.filter(roles == TOTAL)
+        totals = totals.take(np.unique(totals["window"].to_numpy(), return_index=True)[1])
+        counters = [
+            Counters.of(pa.concat_batches([batch.filter(roles == IN_WHOLE), totals]), LONG_ORDERS[:1]),
+            Counters.of(batch.filter(roles != TOTAL), LONG_ORDERS[1:]),
+        ]
         for first in range(0, len(wanted), BLOCK_WINDOWS):
             block = wanted[first : first + BLOCK_WINDOWS]
-            yield block, counters.seen(block["window"].to_numpy())
+            yield block, np.hstack([some.seen(block["window"].to_numpy()) for some in counters])
 
 
 def _evidence(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -211,7 +244,7 @@ def train_context_model(docs: DataFrame) -> ContextModel:
     """
     counted = tally(docs, window_counts, "window", "bigint", CHUNK_BYTES)
     counts, distinct = materialize_measured(counted, F.count("*"))
-    ending = F.col("window").bitwiseAND((1 << 8 * (max(SHORT_ORDERS) + 1)) - 1).alias("window")
+    ending = _last_bytes(max(SHORT_ORDERS) + 1).alias("window")
     short = Counters.of(counts.groupBy(ending).agg(F.sum("count").alias("count")).toArrow(), SHORT_ORDERS)
     shared = docs.sparkSession.sparkContext.broadcast(vars(short))
 
@@ -249,7 +282,7 @@ def _window_costs(model: ContextModel, windows: DataFrame) -> DataFrame:
             odds = _Mixture(parameters, *_evidence(*np.hstack((short.seen(some), long_seen))), prefixes).refined
             yield some, np.log2((1 + np.exp(odds * (1 - 2 * bits))).prod(axis=0, dtype=np.float64))
 
-    wanted = windows.selectExpr("window", "0L AS count", "true AS wanted")
+    wanted = materialize(windows).selectExpr("window", "0L AS count", "true AS wanted")
     both = model.counts.withColumn("wanted", F.lit(False)).unionByName(wanted)
     return map_batches(_by_context(both), code, "window bigint, cost double")
 
