@@ -3,26 +3,32 @@
 from inspect import Parameter, Signature
 from typing import NamedTuple
 
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from loadwright.errors import LoadError
 from loadwright.plans.sql_text import table_key
-from loadwright.schema import as_schema
 from loadwright.storage.publication import Publication
 
 
 class Procedure(NamedTuple):
-    """``parameters`` are written like the columns of a table, and the statements of ``body`` use them by name."""
+    """``parameters`` are written like those of a SQL function, and the statements of ``body`` use them by name."""
 
     parameters: str
     body: str
 
-    @property
-    def schema(self) -> StructType:
-        return as_schema(self.parameters) if self.parameters.strip() else StructType()
 
-    @property
-    def signature(self) -> Signature:
-        return Signature([Parameter(name, Parameter.POSITIONAL_OR_KEYWORD) for name in self.schema.names])
+def signature_of(parameters: StructType) -> Signature:
+    """How arguments bind to a procedure's parameters. A default is an expression, which each call evaluates anew."""
+
+    def described(parameter: StructField) -> Parameter:
+        default = F.expr(parameter.metadata["default"]) if "default" in parameter.metadata else Parameter.empty
+        return Parameter(parameter.name, Parameter.POSITIONAL_OR_KEYWORD, default=default)
+
+    try:
+        return Signature(list(map(described, parameters)))
+    except ValueError as error:
+        raise LoadError(f"not a usable list of parameters: {error}") from error
 
 
 class StoredRoutines(Publication):

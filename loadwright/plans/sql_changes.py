@@ -6,7 +6,6 @@ Parquet, so the effect of a change is published by the same DataFrame operations
 
 import inspect
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import asdict
 from functools import partial
 
@@ -20,6 +19,7 @@ from loadwright.operators.conform import convert_or_fail, fill_defaults
 from loadwright.operators.mapping import map_by_source
 from loadwright.operators.numbering import assign_identity, highest
 from loadwright.plans import merges
+from loadwright.plans.routines import signature_of
 from loadwright.plans.sql_scope import SqlScope
 from loadwright.plans.sql_text import statements_of, table_key
 from loadwright.plans.warehouse import Warehouse
@@ -140,13 +140,19 @@ def _routine(warehouse: Warehouse, name: str) -> tuple[Callable[..., None], insp
     if not (procedure := warehouse.stored_routines.procedure(name)):
         raise LoadError(f"there is no routine {name}")
 
+    own = warehouse.scope()
+    parameters = own.parameters(procedure.parameters)
+
     def run_body(*values: object) -> None:
-        own = warehouse.scope(dict(zip(procedure.schema.names, values)))
-        for parameter, value in zip(procedure.schema, values):
+        for parameter, value in zip(parameters, values):
+            if isinstance(value, Column):
+                own.refresh()
+                (value,) = own.values(value)
+            own.variables[parameter.name] = value
             own.declare(parameter.name, value, parameter.dataType.simpleString())
         execute_sql(warehouse, own, procedure.body)
 
-    return run_body, procedure.signature
+    return run_body, signature_of(parameters)
 
 
 def _evaluate(rows: DataFrame) -> None:
@@ -183,6 +189,7 @@ def call_routine(
         bound = signature.bind(*(value for key, value in zip(keys, values) if not key), **by_name)
     except TypeError as error:
         raise LoadError(f"routine {name}: {error}") from error
+    bound.apply_defaults()
     routine(*bound.args, **bound.kwargs)
 
 
@@ -251,15 +258,19 @@ def _steps(scope: SqlScope, sql: str) -> list[tuple[JavaObject, str]]:
 
 
 def execute_sql(warehouse: Warehouse, scope: SqlScope, sql: str) -> None:
-    """Run statements in order. Each sees what those before it did, and no table is published unless all succeed."""
+    """Run statements in order. Each sees what those before it did, and nothing is published unless all succeed.
+
+    That holds for the functions that they create, and for what the SQL procedures that they call change, too.
+    """
     steps = _steps(scope, sql)
     for plan, text in steps:
         # Spark would apply such a statement to the scope's own views, and report success.
         if plan.nodeName() in _CONTROL_FLOW and _has_effect(scope, plan):
             raise LoadError(f"a block can change tables only at its top level, and by a supported statement: {text}")
-    with ExitStack() as pending:
-        for name in sorted({_target(scope, plan)[0] for plan, _ in steps if plan.nodeName() in _CHANGES}):
-            pending.enter_context(warehouse.table(name).held_back())
+    kinds = [plan.nodeName() for plan, _ in steps]
+    changing = [warehouse.table(_target(scope, plan)[0]) for plan, _ in steps if plan.nodeName() in _CHANGES]
+    changing += [warehouse.stored_routines] if "CreateUserDefinedFunction" in kinds else []
+    with warehouse.held_back(changing, open_ended="Call" in kinds and len(kinds) > 1):
         for plan, text in steps:
             scope.refresh()
             if (kind := plan.nodeName()) in _CHANGES:

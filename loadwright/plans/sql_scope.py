@@ -1,11 +1,13 @@
 """Where Spark resolves the SQL of a task: in a catalog that has the warehouse's tables, functions and variables."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loadwright.errors import LoadError
 from loadwright.functions.times import time_literal
@@ -86,6 +88,12 @@ class SqlScope:
         except ParseException as error:
             raise LoadError(f"not a supported statement: {sql}\n{error}") from error
 
+    def parameters(self, listed: str) -> StructType:
+        """A routine's parameters as Spark reads them, with the text of each DEFAULT in its field's metadata."""
+        if not listed.strip():
+            return StructType()
+        return StructType.fromJson(json.loads(self._parser.parseRoutineParam(self.bind(listed)).json()))
+
     def identified(self, plan: JavaObject) -> JavaObject:
         """A parsed statement or table, with the name that its IDENTIFIER clause gives if it has one."""
         if plan.nodeName() != "PlanWithUnresolvedIdentifier":

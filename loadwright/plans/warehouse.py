@@ -1,6 +1,8 @@
 """A folder of named tables and exports, with its run log and its quarantine."""
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from itertools import groupby
 from urllib.parse import quote, unquote
 
@@ -42,6 +44,7 @@ class Warehouse:
         self.quarantine = Quarantine(spark, f"{self.root}/quarantine")
         self.journal_folder = f"{self.root}/journals"
         self._tables: dict[str, Table] = {}
+        self._claiming, self._held = threading.RLock(), threading.local()
 
     def table(self, name: str) -> Table:
         """The table of this name, whether or not it exists yet. Case and square brackets do not matter."""
@@ -62,6 +65,23 @@ class Warehouse:
         """The files exported under a name. Its ``parts`` are the folders that hold the current export."""
         return Publication(self.spark, self._folder("exports", name))
 
+    @contextmanager
+    def held_back(self, changing: Iterable[Publication], open_ended: bool = False) -> Iterator[None]:
+        """Publish this thread's changes to some tables only if the block ends without an error.
+
+        :param open_ended: whether the tables of the blocks within it wait for its end as well. Those are claimed in
+            no fixed order, so no other block may claim any meanwhile, lest the two wait for each other.
+        """
+        with ExitStack() as own:
+            if open_ended and not hasattr(self._held, "outermost"):
+                own.enter_context(self._claiming)
+                self._held.outermost = own
+                own.callback(delattr, self._held, "outermost")
+            with self._claiming:
+                for publication in changing:
+                    getattr(self._held, "outermost", own).enter_context(publication.held_back())
+            yield
+
     def scope(self, variables: Variables | None = None) -> SqlScope:
         """A catalog in which Spark finds the warehouse's tables and SQL functions, and the variables."""
         tables = map(unquote, self.files.names(f"{self.root}/tables"))

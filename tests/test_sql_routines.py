@@ -1,5 +1,6 @@
 """Routines written in SQL, and tables and columns that variables name."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from decimal import Decimal
 
@@ -69,6 +70,7 @@ def test_a_procedure_takes_arguments_by_name_and_is_logged_with_no_rows(spark, w
         "CALL dw.Move(Least => 3, Note => '', Other => 1)",
         "CALL dw.Move(Least => 3, Note => '', least => 4)",
         "CALL dw.Move(Least => 0, Note => 'fails in its second statement')",
+        "CALL dw.Move(3, 'succeeds'); SELECT raise_error('but its caller fails')",
     ],
 )
 def test_a_failed_call_changes_no_table(warehouse, numbers, sql):
@@ -77,6 +79,47 @@ def test_a_failed_call_changes_no_table(warehouse, numbers, sql):
     assert (numbers.read().count(), warehouse.table("moved").parts) == (6, [])
 
 
+def test_a_procedure_sees_what_those_it_calls_did_and_is_published_with_them(warehouse, numbers):
+    body = "BEGIN CALL dw.Move(3, 'inner'); SELECT assert_true(count(*) = Expected) FROM moved; END"
+    run_tasks(warehouse, "P", DefineProcedure("D", "Checked", "Expected int", body))
+    with pytest.raises(PySparkException, match="is not true"):
+        run_tasks(warehouse, "P", Call("C", "Checked", {"Expected": "0"}))
+    assert (numbers.read().count(), warehouse.table("moved").parts) == (6, [])
+    run_tasks(warehouse, "P", Call("C", "Checked", {"Expected": "2"}))
+    assert (numbers.read().count(), warehouse.table("moved").read().count()) == (4, 2)
+
+
+def test_a_failed_task_stores_none_of_its_functions(warehouse):
+    with pytest.raises(PySparkException, match="is not true"):
+        sql = "CREATE FUNCTION one() RETURNS int RETURN 1; SELECT assert_true(one() = 2)"
+        run_tasks(warehouse, "P", Statement("S", sql))
+    assert warehouse.stored_routines.functions() == {}
+
+
+def test_threads_that_claim_tables_in_opposite_orders_both_finish(warehouse):
+    tables = [warehouse.table(name).ensure("id int") for name in "ab"]
+
+    def visit(order):
+        with warehouse.held_back([], open_ended=True):
+            for table in order:
+                with warehouse.held_back([table]), table.change() as change:
+                    change.properties["visits"] = change.properties.get("visits", 0) + 1
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(visit, [tables, tables[::-1]] * 5))
+    assert [table.properties["visits"] for table in tables] == [10, 10]
+
+
+def test_a_parameter_that_is_left_out_takes_its_default(warehouse):
+    warehouse.table("t").ensure("low int, high int, note string")
+    parameters = r"Low int, High int DEFAULT Low + 10, Note string DEFAULT 'C:\temp'"
+    define = DefineProcedure("D", "Add", parameters, "INSERT INTO t SELECT Low, High, @[Note]")
+    run_tasks(warehouse, "P", define, Statement("S", "CALL Add(1); EXEC Add @Note=NULL, @Low=2; CALL Add(3, 4)"))
+    assert_rows(warehouse.table("t").read(), [(1, 11, r"C:\temp"), (2, 12, None), (3, 4, r"C:\temp")])
+    with pytest.raises(LoadError, match="not a usable list of parameters"):
+        run_tasks(warehouse, "P", DefineProcedure("D", "Wrong", "A int DEFAULT 1, B int", "SELECT A, B"))
+
+
 def test_a_function_can_be_called_as_a_task_that_checks_something(warehouse, numbers):
     check = "CREATE FUNCTION Check(Most int) RETURNS TABLE RETURN SELECT assert_true(id <= Most) ok FROM dw.Numbers"
     run_tasks(warehouse, "P", Statement("S", check), Call("C", "check", {"most": "5"}))
