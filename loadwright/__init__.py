@@ -5,7 +5,7 @@ from loadwright.errors import LoadError, MissingTableError, RejectedRowsError, S
 from loadwright.functions.delimited import Dialect
 from loadwright.operators.mapping import Mapping
 from loadwright.plans.flow import APPEND, REPLACE, Flow, LoadRules
-from loadwright.plans.merges import compact_table, delete_keys, delete_rows, update_rows
+from loadwright.plans.merges import compact_table, delete_keys, delete_rows, migrate_table, update_rows
 from loadwright.plans.process import Process, Step, TaskSet, run_tasks
 from loadwright.plans.replay import replay_rejects
 from loadwright.plans.run import Run
@@ -84,6 +84,7 @@ __all__ = [
     "compact_table",
     "delete_keys",
     "delete_rows",
+    "migrate_table",
     "read_process",
     "replay_rejects",
     "run_queue",

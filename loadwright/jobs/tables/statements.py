@@ -21,13 +21,14 @@ from loadwright import (
     compact_table,
     delete_keys,
     delete_rows,
+    migrate_table,
     run_tasks,
     update_rows,
 )
 from loadwright.functions.times import time_literal
 from loadwright.jobs.inputs import LEDGER_LAYOUT, Inputs, ledger_schema
 from loadwright.operators.graphs import explode_assemblies
-from loadwright.storage.table import FOLDER
+from loadwright.storage.table import FOLDER, Table
 
 BALANCE_STATEMENTS = (
     Statement(
@@ -184,6 +185,12 @@ def maintain_territories(
     return rows.select("entry_key", *rows.drop("entry_key").columns)
 
 
+def _ledger_totals(ledger: Table, *by: str) -> DataFrame:
+    total, folders = F.sum(F.col("amount").cast("decimal(38,4)")), F.count_distinct(FOLDER)
+    groups = ledger.scan(located=True).groupBy(*by)
+    return groups.agg(F.count("*").alias("entry_count"), total.alias("total"), folders.alias("folder_count"))
+
+
 def ledger_compaction(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the feed to a ledger that is kept by month, and merge every month that then lies in several folders.
 
@@ -196,6 +203,24 @@ def ledger_compaction(spark: SparkSession, data_dir: str, work_dir: str | None =
         Flow("Append", RecordSource(inputs.feed_records()), TableTarget("ledger")).execute(run)
         with run.task("Compact"):
             compact_table(ledger)
-    total, folders = F.sum(F.col("amount").cast("decimal(38,4)")), F.count_distinct(FOLDER)
-    months = ledger.scan(located=True).groupBy("period")
-    return months.agg(F.count("*").alias("entry_count"), total.alias("total"), folders.alias("folder_count"))
+    return _ledger_totals(ledger, "period")
+
+
+def ledger_migration(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Give the ledger a column for the sender, append the feed, and keep it by territory instead of by month.
+
+    Older entries get their sender from the start of their file's name. Returns the entries of each territory and
+    sender, their total, and the number of folders that they lie in.
+    """
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, work_dir)
+    entry_key, sender = column("entry_key", "bigint", stamp="entry_key"), column("sender", "string", stamp="sender")
+    ledger = inputs.adopt(warehouse, "ledger_entries", "ledger", ledger_schema(entry_key), LEDGER_LAYOUT)
+    backfilled = {"sender": F.coalesce("sender", F.substring_index("file_name", "_", 1))}
+    with Run(warehouse, "Migration") as run:
+        with run.task("AddSender"):
+            ledger.alter(ledger_schema(entry_key, sender))
+        Flow("Append", RecordSource(inputs.feed_records()), TableTarget("ledger")).execute(run)
+        with run.task("Migrate") as task:
+            by_territory = Layout(["territory"], sort_by=["account_id"])
+            task.source_rows = task.loaded_rows = migrate_table(ledger, layout=by_territory, derived=backfilled)
+    return _ledger_totals(ledger, "territory", "sender")

@@ -42,17 +42,21 @@ def delete_where(target: DataFrame, predicate: Column) -> DataFrame:
     return target.where(~predicate.eqNullSafe(True))
 
 
+def key_columns(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.select(*map(named, keys))
+
+
 def keys_among(stored: DataFrame, wanted: DataFrame, keys: list[str], *more: str) -> DataFrame:
     """The distinct stored keys that are wanted, with any ``more`` columns. Nothing else is read.
 
     Both sides shrink to their distinct keys before they are shuffled, so a hot key needs no care.
     """
-    return stored.select(*keys, *more).distinct().join(wanted.select(*keys).distinct(), keys, "left_semi")
+    return key_columns(stored, [*keys, *more]).distinct().join(key_columns(wanted, keys).distinct(), keys, "left_semi")
 
 
 def delete_by_key(target: DataFrame, unwanted: DataFrame, keys: list[str], unique: bool = False) -> DataFrame:
     """A null key matches nothing, on either side. A target whose keys are ``unique`` is not searched for hot ones."""
-    against = (unwanted.select(*keys).distinct(), keys, "left_anti")
+    against = (key_columns(unwanted, keys).distinct(), keys, "left_anti")
     kept = target.join(*against) if unique else lookup_join(target, *against)
     return kept.select(*map(named, target.columns))
 

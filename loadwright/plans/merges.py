@@ -1,19 +1,23 @@
 """Changes to stored tables, lists and document libraries. Only the folders that they hit are rewritten."""
 
 from collections.abc import Mapping
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadwright.functions.list_fields import item_path
 from loadwright.operators import list_changes
+from loadwright.operators.conform import convert_or_fail
 from loadwright.operators.documents import describe_files, upload_outcomes
 from loadwright.operators.list_items import ITEM
-from loadwright.operators.mutations import delete_by_key, delete_where, keys_among, update_where
+from loadwright.operators.mutations import delete_by_key, delete_where, key_columns, keys_among, update_where
 from loadwright.operators.rejects import FAULT, ORIGIN, fault, origin, reject_where
 from loadwright.plans.run import Task
-from loadwright.schema import named, require_columns
-from loadwright.sizing import fits_broadcast, gathered
+from loadwright.schema import as_schema, named, require_columns
+from loadwright.sizing import estimated_bytes, fits_broadcast, gathered
+from loadwright.storage.layout import Layout
 from loadwright.storage.probes import bucketed_scan, partition_filter
 from loadwright.storage.publication import Change
 from loadwright.storage.scratch import materialize
@@ -62,9 +66,35 @@ def compact_table(table: Table, least_folders: int = 2) -> None:
         table.rewrite(_as_they_are, scattered)
 
 
+def migrate_table(
+    table: Table,
+    schema: StructType | str | None = None,
+    layout: Layout | None = None,
+    derived: Mapping[str, Column] | None = None,
+) -> int:
+    """Rewrite all rows into other columns or another layout, and count them. :meth:`Table.alter` rewrites nothing.
+
+    Columns match by name. A value that its new column cannot hold fails the migration, and the table stays as it was.
+
+    :param derived: the value of each column that is new, renamed or computed anew, in terms of the old row.
+    """
+    with table.change() as change:
+        schema, layout = as_schema(schema or table.schema), layout or table.layout
+        rows = table.read().withColumns(dict(derived or {}))
+        require_columns(derived or (), schema.names, "the new schema has no column")
+        require_columns(schema.names, rows.columns, "there is no value for the column")
+        layout.check(table.spark, schema)
+        layout = layout.sized_for(estimated_bytes(rows)) if layout.grows else layout
+        change.clear()
+        change.properties |= {"schema": schema.jsonValue(), "layout": asdict(layout), "adopted": None}
+        converted = {own.name: convert_or_fail(named(own.name), rows.schema[own.name].dataType, own) for own in schema}
+        return table.stage(change, rows.withColumns(converted))
+
+
 def _parts_with_keys(table: Table, wanted: DataFrame, keys: list[str], prepare: Transform = _as_they_are) -> list[str]:
     def holding(rows: DataFrame) -> DataFrame:
-        return keys_among(prepare(rows.where(partition_filter(table, wanted.select(keys)))), wanted, keys, FOLDER)
+        near = rows.where(partition_filter(table, key_columns(wanted, keys)))
+        return keys_among(prepare(near), wanted, keys, FOLDER)
 
     return table.parts_holding(holding)
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from loadwright.errors import SchemaError
 
@@ -34,6 +34,9 @@ DATABASE_TYPES = {
 # The type names that mean something else in a database's catalog or a definition than they do to Spark.
 CATALOG_TYPES = {"tinyint": "unsigned tinyint", "float": "double"}
 
+# Within each row, a type holds every value of those before it.
+_WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+
 
 def catalog_type(type_name: str) -> str:
     """A type as a catalog or a definition names it, in the terms of :func:`column`."""
@@ -71,6 +74,14 @@ def as_schema(schema: StructType | str) -> StructType:
     return DataType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def is_wider(new: DataType, old: DataType) -> bool:
+    """Whether a number type holds every value of another of its kind."""
+    if isinstance(new, DecimalType) and isinstance(old, DecimalType):
+        return new.precision - old.precision >= new.scale - old.scale >= 0
+    before, after = old.simpleString(), new.simpleString()
+    return any(before in names and after in names[names.index(before) :] for names in _WIDENINGS)
+
+
 def identity_field(schema: StructType) -> StructField | None:
     return next((field for field in schema if field.metadata.get("identity")), None)
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadwright.schema import as_schema
-from loadwright.sizing import estimated_bytes
 
 
 def escape_glob(path: str) -> str:
@@ -31,24 +30,6 @@ def read_parquet(
     return (reader.option("basePath", base) if base else reader).parquet(*map(escape_glob, paths))
 
 
-def partition_columns(spark: SparkSession, path: str, among: list[str]) -> list[str]:
-    """Those of a table's columns that Spark discovers in the names of its folders, the outermost first."""
-    found = read_parquet(spark, "_none int", [path]).columns if FileSystem(spark, path).partitions(path) else []
-    return [name for folder_name in found for name in among if name.lower() == folder_name.lower()]
-
-
-def has_unread_files(spark: SparkSession, path: str) -> bool:
-    """Whether Spark would pass over data in a table's folder: beside its partitions, or in other subfolders."""
-    system = FileSystem(spark, path)
-    if not system.is_folder(path):
-        return False
-    if system.partitions(path):
-        return system.has_file(path, "{[!._]*.parquet,part-*}")
-    reader = spark.read.schema("_none int")
-    flat, deep = (reader.parquet(escape_glob(path), recursiveFileLookup=deep) for deep in (False, True))
-    return estimated_bytes(deep) > estimated_bytes(flat)
-
-
 def unique_name(label: str) -> str:
     """A fresh, safe file name that still shows what it is for."""
     return f"{re.sub(r'[^A-Za-z0-9]+', '_', label).strip('_')[:80] or 'x'}-{uuid.uuid4().hex[:16]}"
@@ -92,8 +73,10 @@ class FileSystem:
         found = self._matching(folder, "[!.]*=*")
         return sorted(f"{folder}/{status.getPath().getName()}" for status in found if status.isDirectory())
 
-    def has_file(self, folder: str, pattern: str) -> bool:
-        return any(status.isFile() for status in self._matching(folder, pattern))
+    def has_file(self, folder: str, pattern: str, header: bytes) -> bool:
+        """Whether a matching file of the folder starts with the given bytes."""
+        names = (status.getPath().getName() for status in self._matching(folder, pattern) if status.isFile())
+        return any(self.read(f"{folder}/{name}", len(header)) == header for name in names)
 
     def _matching(self, folder: str, pattern: str) -> Iterable:
         return self._fs.listStatus(self._path(folder), getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
@@ -102,10 +85,11 @@ class FileSystem:
         """The bytes of a file, or of all below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def read(self, path: str) -> bytes:
+    def read(self, path: str, length: int | None = None) -> bytes:
+        """The whole of a small file, or so many of its first bytes."""
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if length is None else stream.readNBytes(length))
         finally:
             stream.close()
 

@@ -6,16 +6,25 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, StructType, TimestampNTZType
 
-from loadwright.schema import named, quoted
+from loadwright.errors import SchemaError
+from loadwright.schema import distinct_names, named, quoted, require_columns
+from loadwright.storage.files import read_parquet
 
 # Above a table's own partition folders there is one for each write, and one that parts its rejects from its rows.
 WRITE = "_write"
 REJECTED = "_rejected"
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 GROUP_BYTES = 128 << 20
+# The types whose values come back unchanged from a folder's name, in a session of any time zone.
+_NAMEABLE = BooleanType | DateType | NumericType | StringType | TimestampNTZType
+
+
+def _mentions(sql: str, column: str) -> bool:
+    return bool(re.search(rf"(?i)(?<!\w){re.escape(column)}(?!\w)", sql))
 
 
 @dataclass(frozen=True)
@@ -43,6 +52,23 @@ class Layout:
     def grows(self) -> bool:
         return bool(self.bucket_by) or any("{groups}" in sql for sql in self.computed.values())
 
+    def places_by(self, column: str) -> bool:
+        """Whether a column has a say in the folder or the bucket of a row."""
+        is_derived_from = any(_mentions(sql, column) for sql in self.computed.values())
+        return is_derived_from or column in (*self.partition_by, *self.bucket_by)
+
+    def check(self, spark: SparkSession, schema: StructType) -> None:
+        """Fail unless rows of the schema can be written in this layout and read back as they were."""
+        require_columns([*self.partition_by, *self.bucket_by, *self.sort_by], schema.names, "the table has no column")
+        names = [*schema.names, *self.computed]
+        if repeated := [name for name, own in zip(names, distinct_names(names)) if name != own]:
+            raise SchemaError(f"the table has two columns named {repeated[0]}")
+        for name in self.partition_by:
+            if not isinstance(kind := schema[name].dataType, _NAMEABLE):
+                raise SchemaError(f"no folder name can hold the {kind.simpleString()} {name}; use a computed partition")
+        if self.computed:
+            read_parquet(spark, schema, []).withColumns(self.values())
+
     def sized_for(self, table_bytes: int) -> Self:
         """With so many groups that one of them, or one bucket of it, has at most about ``GROUP_BYTES``."""
         groups = self.groups
@@ -54,7 +80,7 @@ class Layout:
         """The value of each partition column, leaving out those that depend on an ``unknown`` column."""
         values = {name: named(name) for name in self.partition_by if name not in unknown}
         for name, sql in self.computed.items():
-            if not any(re.search(rf"(?i)(?<!\w){re.escape(column)}(?!\w)", sql) for column in unknown):
+            if not any(_mentions(sql, column) for column in unknown):
                 values[name] = F.expr(f"int({sql.replace('{groups}', str(self.groups))})")
         return values
 
@@ -83,8 +109,8 @@ class Layout:
         """Without this shuffle, every task would write a file into every folder. Large folders are split up again."""
         values, types = self.values(), dict(rows.dtypes)
         for name in (name for name in self.partition_by if types[name] == "string"):
-            refusal = F.raise_error(f"empty text in the partition column {name} would read back as null")
-            values[name] = F.when(values[name] == "", refusal).otherwise(values[name])
+            refusal = F.raise_error(f"'' or '{NULL_FOLDER}' in the partition column {name} would read back as null")
+            values[name] = F.when(values[name].isin("", NULL_FOLDER), refusal).otherwise(values[name])
         values = {name: F.when(~F.col(REJECTED), value) for name, value in values.items()}
         if self.bucket_by:
             values["_bucket"] = F.pmod(F.hash(*map(named, self.bucket_by)), F.lit(self.groups))

@@ -17,7 +17,9 @@ Wanted = dict[str, set[str | None]]
 
 
 def _wanted_partitions(table: Table, keys: DataFrame) -> Wanted:
-    unknown = {field.name for field in table.schema if (field.name, field.dataType.simpleString()) not in keys.dtypes}
+    # What follows from a zoned time depends on the zone of the session that wrote the row, and so rules nothing out.
+    known = [(name, kind) for name, kind in keys.dtypes if kind != "timestamp"]
+    unknown = {field.name for field in table.schema if (field.name, field.dataType.simpleString()) not in known}
     values = table.layout.values(unknown)
     if not values or table.is_one_folder():
         return {}

@@ -1,6 +1,5 @@
 """A published Parquet table with a declared schema. Spark lays out, discovers and prunes its partitions."""
 
-import posixpath
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
@@ -13,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from loadwright.errors import LoadError, SchemaError
-from loadwright.schema import as_schema, named
+from loadwright.schema import as_schema, is_wider, named
 from loadwright.sizing import estimated_bytes
-from loadwright.storage.files import FileSystem, has_unread_files, partition_columns, read_parquet
-from loadwright.storage.layout import WRITE, Layout
+from loadwright.storage.adoption import found_schema, has_unread_files, partition_columns, replaceable_parts
+from loadwright.storage.files import FileSystem, read_parquet
+from loadwright.storage.layout import FLAT, WRITE, Layout
 from loadwright.storage.publication import Change, Publication
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -48,14 +48,16 @@ class Table(Publication):
             return self
         if adopt and has_unread_files(self.spark, adopt):
             raise LoadError(f"{adopt} is neither flat nor partitioned throughout, so some of its rows would be lost")
-        schema = as_schema(schema) if schema else read_parquet(self.spark, None, [adopt]).schema
+        schema = as_schema(schema) if schema else found_schema(self.spark, adopt)
         if adopt:
             adopt = FileSystem(self.spark, adopt).qualified(adopt)
             layout = layout or Layout(partition_columns(self.spark, adopt, schema.names))
             if layout.grows:
                 layout = layout.sized_for(estimated_bytes(read_parquet(self.spark, schema, [adopt])))
+        layout = layout or FLAT
+        layout.check(self.spark, schema)
         with self.change() as change:
-            change.properties |= {"schema": schema.jsonValue(), "layout": asdict(layout or Layout()), "adopted": adopt}
+            change.properties |= {"schema": schema.jsonValue(), "layout": asdict(layout), "adopted": adopt}
             change.kept += [adopt] if adopt else []
         return self
 
@@ -63,11 +65,21 @@ class Table(Publication):
     def schema(self) -> StructType:
         return StructType.fromJson(self.properties["schema"])
 
-    def alter(self, schema: StructType) -> None:
-        """Declare other widths, ranges or defaults for future loads. Names and types have to stay."""
-        if schema.simpleString() != self.schema.simpleString():
-            raise SchemaError(f"the table holds {self.schema.simpleString()}, not {schema.simpleString()}")
+    def alter(self, schema: StructType | str) -> None:
+        """Declare other widths, ranges or defaults, wider numbers, or more columns at the end, and rewrite nothing.
+
+        Spark's reader widens the stored values, and gives null for a column that a file lacks.
+        """
+        schema = as_schema(schema)
         with self.change() as change:
+            stored, layout = self.schema, self.layout
+            if schema.names[: len(stored)] != stored.names:
+                raise SchemaError(f"the columns have to start with {', '.join(stored.names)}, or need a migration")
+            for old, new in zip(stored, schema):
+                before, after = old.dataType.simpleString(), new.dataType.simpleString()
+                if before != after and (layout.places_by(old.name) or not is_wider(new.dataType, old.dataType)):
+                    raise SchemaError(f"changing {old.name} from {before} to {after} needs a migration")
+            layout.check(self.spark, schema)
             change.properties["schema"] = schema.jsonValue()
 
     def scan(self, parts: list[str] | None = None, located: bool = False) -> DataFrame:
@@ -148,10 +160,8 @@ class Table(Publication):
         if self.is_one_folder():
             return self.parts
         found = select(self.scan(located=True)).select(FOLDER).distinct().collect()
-        # An adopted file is a part by itself, whatever else lies in its folder.
-        root = self.properties.get("adopted") or ""
-        hit = (self.files.spelled(unquote(url)) for (url,) in found)
-        return sorted(root if folder == posixpath.dirname(root) else folder for folder in hit)
+        hit, root = {self.files.spelled(unquote(url)) for (url,) in found}, self.properties.get("adopted")
+        return sorted(replaceable_parts(self.spark, root, hit) if root else hit)
 
 
 def merge_writes(table: Table, change: Change, merge: Transform = lambda rows: rows) -> None:
