@@ -29,6 +29,7 @@ from loadwright.storage.scratch import materialize
 from loadwright.storage.table import Table, Transform
 
 _COMMAND = "org.apache.spark.sql.catalyst.plans.logical.Command"
+_WITH = "UnresolvedWith"
 # Statements that only concern the scope, and the parts of a block that Spark's scripting runs by itself.
 _OF_THE_SCOPE = ("CreateVariable", "SetVariable", "CreateViewCommand")
 _BRANCHES = ("IfElseStatement", "SearchedCaseStatement", "SimpleCaseStatement")
@@ -50,6 +51,14 @@ def _target(scope: SqlScope, plan: JavaObject) -> tuple[str, str]:
     return name, alias or name.rpartition(".")[2]
 
 
+def _without_with(scope: SqlScope, plan: JavaObject) -> JavaObject:
+    """A statement without the WITH clause before it. A query keeps its own."""
+    if plan.nodeName() != _WITH:
+        return plan
+    inner = scope.identified(plan.child())
+    return inner if inner.nodeName() in _CHANGES or _is_command(scope, inner) else plan
+
+
 def _column_of(table: Table, written: str) -> str:
     """As everywhere in SQL, a column's name may be written in any case."""
     names = {name.lower(): name for name in table.schema.names}
@@ -108,7 +117,9 @@ def _update(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
     for index, setting in enumerate(_items(plan.assignments())):
         column = setting.key().nameParts().mkString(".").lower().removeprefix(f"{alias.lower()}.")
         values[f"_new{index}"] = F.when(is_hit, scope.column(setting.value()))
-        assignments[_column_of(table, column)] = F.col(f"_new{index}")
+        if (column := _column_of(table, column)) in assignments:
+            raise LoadError(f"an UPDATE sets {column} twice")
+        assignments[column] = F.col(f"_new{index}")
     merges.update_rows(table, assignments, F.col("_hit"), evaluating(scope, alias, _hit=is_hit, **values))
 
 
@@ -133,14 +144,17 @@ def _call(warehouse: Warehouse, scope: SqlScope, plan: JavaObject) -> None:
     call_routine(warehouse, scope, name, [(key, scope.column(value)) for key, value in arguments])
 
 
-def _routine(warehouse: Warehouse, name: str) -> tuple[Callable[..., None], inspect.Signature]:
+def _routine(warehouse: Warehouse, caller: SqlScope, name: str) -> tuple[Callable[..., None], inspect.Signature]:
     routines = {table_key(known): routine for known, routine in warehouse.routines.items()}
     if in_python := routines.get(table_key(name)):
         return partial(in_python, warehouse), inspect.signature(partial(in_python, warehouse))
     if not (procedure := warehouse.stored_routines.procedure(name)):
         raise LoadError(f"there is no routine {name}")
+    if table_key(name) in caller.within_procedures:
+        raise LoadError(f"routine {name} calls itself without end: {', '.join(caller.within_procedures)}, {name}")
 
     own = warehouse.scope()
+    own.within_procedures = [*caller.within_procedures, table_key(name)]
     parameters = own.parameters(procedure.parameters)
 
     def run_body(*values: object) -> None:
@@ -179,7 +193,7 @@ def call_routine(
     if table_key(name) in warehouse.stored_routines.functions():
         _evaluate(_function_result(warehouse, table_key(name), [key for key, _ in arguments], values))
         return
-    routine, signature = _routine(warehouse, name)
+    routine, signature = _routine(warehouse, scope, name)
     parameters = {spelling(parameter): parameter for parameter in signature.parameters}
     keys = [key and parameters.get(spelling(key), key) for key, _ in arguments]
     by_name = {key: value for key, value in zip(keys, values) if key}
@@ -214,6 +228,14 @@ _CHANGES = {
 }
 
 
+def _change(warehouse: Warehouse, scope: SqlScope, plan: JavaObject, as_written: JavaObject) -> None:
+    names = [query._1() for query in _items(as_written.cteRelations())] if as_written.nodeName() == _WITH else []
+    if names and _target(scope, plan)[0] in map(table_key, names):
+        raise LoadError("a statement can change only a table, not a query of its WITH clause")
+    with scope.showing(as_written, names):
+        _CHANGES[plan.nodeName()](warehouse, scope, plan)
+
+
 def _is_command(scope: SqlScope, plan: JavaObject) -> bool:
     return is_instance_of(scope.session.sparkContext._gateway, plan, _COMMAND)
 
@@ -221,7 +243,9 @@ def _is_command(scope: SqlScope, plan: JavaObject) -> bool:
 def _has_effect(scope: SqlScope, part: JavaObject) -> bool:
     """Whether a part of a block holds, at any depth, a statement that is meant to change more than the scope."""
     if (kind := part.nodeName()) == "SingleStatement":
-        kind = (plan := part.parsedPlan()).nodeName()
+        plan = part.parsedPlan()
+        plan = plan.child() if plan.nodeName() == _WITH else plan
+        kind = plan.nodeName()
         is_change = kind in ("Call", "PlanWithUnresolvedIdentifier", *_CHANGES) or _is_command(scope, plan)
         return is_change and kind not in _OF_THE_SCOPE
     if kind == "CompoundBody":
@@ -236,7 +260,7 @@ def _has_effect(scope: SqlScope, part: JavaObject) -> bool:
 def _block_steps(scope: SqlScope, block: JavaObject, text: str) -> list[tuple[JavaObject, str]]:
     parts = _items(block.collection())
     plans = [scope.identified(part.parsedPlan()) if part.nodeName() == "SingleStatement" else part for part in parts]
-    kinds = {plan.nodeName() for plan in plans}
+    kinds = {_without_with(scope, plan).nodeName() for plan in plans}
     if kinds.isdisjoint(["Call", *_CHANGES, *_CREATING]):
         return [(block, text)]
     if "CreateUserDefinedFunction" in kinds or not block.handlers().isEmpty():
@@ -262,7 +286,8 @@ def execute_sql(warehouse: Warehouse, scope: SqlScope, sql: str) -> None:
 
     That holds for the functions that they create, and for what the SQL procedures that they call change, too.
     """
-    steps = _steps(scope, sql)
+    written = _steps(scope, sql)
+    steps = [(_without_with(scope, plan), text) for plan, text in written]
     for plan, text in steps:
         # Spark would apply such a statement to the scope's own views, and report success.
         if plan.nodeName() in _CONTROL_FLOW and _has_effect(scope, plan):
@@ -271,10 +296,10 @@ def execute_sql(warehouse: Warehouse, scope: SqlScope, sql: str) -> None:
     changing = [warehouse.table(_target(scope, plan)[0]) for plan, _ in steps if plan.nodeName() in _CHANGES]
     changing += [warehouse.stored_routines] if "CreateUserDefinedFunction" in kinds else []
     with warehouse.held_back(changing, open_ended="Call" in kinds and len(kinds) > 1):
-        for plan, text in steps:
+        for (plan, text), (as_written, _) in zip(steps, written):
             scope.refresh()
             if (kind := plan.nodeName()) in _CHANGES:
-                _CHANGES[kind](warehouse, scope, plan)
+                _change(warehouse, scope, plan, as_written)
             elif kind == "Call":
                 _call(warehouse, scope, plan)
             elif kind == "CreateUserDefinedFunction":

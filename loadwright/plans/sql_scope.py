@@ -1,7 +1,8 @@
 """Where Spark resolves the SQL of a task: in a catalog that has the warehouse's tables, functions and variables."""
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 from py4j.java_gateway import JavaObject
@@ -38,6 +39,7 @@ class SqlScope:
         self.variables, self.functions, self.names = variables, dict(functions), {*table_names, *functions}
         self.session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
         self.session.conf.set("spark.sql.variable.substitute", False)
+        self.within_procedures: list[str] = []
         self._shared, self._table = spark, table
         self._parser = self.session._jsparkSession.sessionState().sqlParser()
         self._mentioned: set[str] = set()
@@ -84,7 +86,7 @@ class SqlScope:
     def parse(self, sql: str) -> JavaObject:
         """Spark's own unresolved plan of a statement."""
         try:
-            return self._parser.parsePlan(self.bind(sql))
+            return self._parsed(self._parser.parsePlan, self.bind(sql))
         except ParseException as error:
             raise LoadError(f"not a supported statement: {sql}\n{error}") from error
 
@@ -92,14 +94,41 @@ class SqlScope:
         """A routine's parameters as Spark reads them, with the text of each DEFAULT in its field's metadata."""
         if not listed.strip():
             return StructType()
-        return StructType.fromJson(json.loads(self._parser.parseRoutineParam(self.bind(listed)).json()))
+        return StructType.fromJson(json.loads(self._parsed(self._parser.parseRoutineParam, self.bind(listed)).json()))
+
+    def _parsed(self, parse: Callable[[str], JavaObject], text: str) -> JavaObject:
+        """Spark's parser obeys the thread's active session, whose settings would fill in any ``${...}`` in the text."""
+        sessions = getattr(self.session._jvm, "org.apache.spark.sql.SparkSession")
+        before = sessions.getActiveSession()
+        sessions.setActiveSession(self.session._jsparkSession)
+        try:
+            return parse(text)
+        finally:
+            sessions.setActiveSession(before.get() if before.isDefined() else None)
+
+    @contextmanager
+    def showing(self, with_clause: JavaObject, names: list[str]) -> Iterator[None]:
+        """Make queries of a parsed WITH clause views for a while. Whatever they hide is shown again afterwards."""
+        session, catalog = self.session, self.session.catalog
+        readers = {name: session._jvm.PythonUtils.toSeq([self.parse(f"TABLE {quoted(name)}")]) for name in names}
+        queries = {name: self.rows(with_clause.withNewChildren(reader)) for name, reader in readers.items()}
+        hidden = {name: session.table(quoted(name)) for name in names if catalog.tableExists(quoted(name))}
+        for name, rows in queries.items():
+            rows.createOrReplaceTempView(quoted(name))
+        try:
+            yield
+        finally:
+            for name in names:
+                session.sql(f"DROP VIEW {quoted(name)}")
+            for name, rows in hidden.items():
+                rows.createOrReplaceTempView(quoted(name))
 
     def identified(self, plan: JavaObject) -> JavaObject:
         """A parsed statement or table, with the name that its IDENTIFIER clause gives if it has one."""
         if plan.nodeName() != "PlanWithUnresolvedIdentifier":
             return plan
         (name,) = self.values(self.column(plan.identifierExpr()))
-        return plan.planBuilder().apply(self._parser.parseMultipartIdentifier(name), plan.children())
+        return plan.planBuilder().apply(self._parsed(self._parser.parseMultipartIdentifier, name), plan.children())
 
     def rows(self, plan: JavaObject) -> DataFrame:
         """The rows of a parsed query. A parsed command is executed."""

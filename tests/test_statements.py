@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from loadwright import Call, Capture, LoadError, Statement, column, run_tasks
+from loadwright import Call, Capture, DefineProcedure, LoadError, Statement, column, run_tasks
 from loadwright.plans.sql_text import inline_variables, statements_of
 from tests.helpers import assert_rows, events_of
 
@@ -42,6 +42,7 @@ def table(spark, warehouse):
         ("DELETE FROM stg.Pairs WHERE X IN (SELECT x + 1 FROM stg.Pairs)", [STORED[0], STORED[2]]),
         ("DELETE FROM stg.Pairs WHERE x IN (SELECT 1) OR y IN (SELECT 30)", [STORED[1]]),
         ("DELETE FROM stg.Pairs WHERE x IN (SELECT id FROM range(9) WHERE id = y - 18)", [STORED[0], STORED[2]]),
+        ("WITH new AS (SELECT 1, 2, 'a') INSERT INTO stg.Pairs SELECT * FROM new", [*STORED, (1, 2, "a")]),
         ("INSERT INTO stg.Pairs (y, x) VALUES (5, NULL)", [*STORED, (None, 5, "-")]),
         ("TRUNCATE TABLE stg.Pairs; INSERT INTO stg.Pairs (SELECT 1, 2, '@[Text]')", [(1, 2, "@[Text]")]),
     ],
@@ -66,7 +67,7 @@ def test_statement(warehouse, table, sql, expected):
         "CALL absent()",
         "DROP TABLE stg.Pairs",
         "DELETE FROM stg.Pairs WHERE x = 1; INSERT INTO stg.Pairs VALUES (1e9, 0, '')",
-        "WITH new AS (SELECT 1, 2, 'a') INSERT INTO stg.Pairs SELECT * FROM new",
+        "WITH new AS (SELECT 99999, 2, 'a') INSERT INTO stg.Pairs SELECT * FROM new",
         "BEGIN IF true THEN INSERT INTO stg.Pairs VALUES (1, 2, 'a'); END IF; END",
         "BEGIN DROP TABLE stg.Pairs; END",
         "BEGIN IF false THEN SELECT 1; ELSE CREATE TABLE copied AS SELECT * FROM stg.Pairs; END IF; END",
@@ -108,3 +109,55 @@ def test_a_capture_without_a_row_fails(warehouse):
 def test_text_helpers():
     assert statements_of("a ';\\' /* ; */; `;`;; EXEC b @C='@D=' -- ;") == ["a ';\\'", "`;`", "CALL b( C => '@D=')"]
     assert inline_variables("@[A] '@[A]' 1-@[B] @[C]", {"A": "o'l", "B": -1, "C": None}) == "'o''l' '@[A]' 1-(-1) NULL"
+
+
+@pytest.mark.parametrize(
+    ("sql", "expected"),
+    [
+        ("{} INSERT INTO stg.Pairs (x) SELECT n FROM Next", [*STORED, (2, None, "-")]),
+        ("{} UPDATE stg.Pairs SET y = (SELECT n FROM next) WHERE x IN (TABLE low)", [(1, 2, "a"), *STORED[1:]]),
+        ("BEGIN {} DELETE FROM stg.Pairs WHERE x IN (SELECT n FROM next); END", [STORED[0], STORED[2]]),
+    ],
+)
+def test_a_change_reads_the_queries_of_its_with_clause(warehouse, table, sql, expected):
+    clause = "WITH low AS (SELECT min(x) AS n FROM stg.Pairs), next (n) AS (SELECT n + 1 FROM low)"
+    run_tasks(warehouse, "P", Statement("Change", sql.format(clause)))
+    assert_rows(table.read(), expected)
+
+
+def test_a_with_clause_hides_a_table_for_its_own_statement_only(warehouse, table):
+    purge = "DELETE FROM stg.Pairs WHERE x IN (SELECT n FROM gone)"
+    sql = f"CREATE TABLE gone AS SELECT 1 AS n; WITH gone AS (SELECT n + 1 AS n FROM gone) {purge}; {purge}"
+    run_tasks(warehouse, "P", Statement("Purge", sql))
+    assert_rows(table.read(), STORED[2:])
+
+
+@pytest.mark.parametrize(
+    ("sql", "problem"),
+    [
+        ("UPDATE stg.Pairs SET x = 1, X = 2", "sets x twice"),
+        ("WITH stg.Pairs AS (SELECT 1 AS x) DELETE FROM stg.Pairs WHERE x = 1", "can change only a table"),
+        ("BEGIN IF true THEN WITH s AS (SELECT 1) DELETE FROM stg.Pairs; END IF; END", "only at its top level"),
+        ("WITH s AS (SELECT 1) DELETE FROM stg.Pairs; CALL unknown()", "no routine unknown"),
+    ],
+)
+def test_a_refused_change_leaves_the_rows(warehouse, table, sql, problem):
+    with pytest.raises(LoadError, match=problem):
+        run_tasks(warehouse, "P", Statement("Change", sql))
+    assert_rows(table.read(), STORED)
+
+
+def test_text_that_looks_like_a_setting_is_stored_as_it_is(spark, warehouse, table):
+    function = Statement("Function", "CREATE FUNCTION marker() RETURNS string RETURN '${total}'")
+    procedure = DefineProcedure("Procedure", "Note", "Memo string DEFAULT '${a}'", "UPDATE stg.Pairs SET t = Memo")
+    update = "UPDATE stg.Pairs SET t = if(x = 1, '${env:HOME}', marker()) WHERE x > 0"
+    run_tasks(warehouse, "P", function, procedure, Statement("Notes", f"CALL Note(); {update}"))
+    assert_rows(table.read(), [(1, 10, "${env:HOME}"), (2, 20, "${total}"), (None, 30, "${a}")])
+    assert spark._jsparkSession.equals(spark._jvm.SparkSession.getActiveSession().get())
+
+
+def test_procedures_that_call_each_other_fail_at_once_and_publish_nothing(warehouse, table):
+    ping = DefineProcedure("Ping", "Ping", "", "DELETE FROM stg.Pairs; CALL Pong()")
+    with pytest.raises(LoadError, match="without end: ping, pong, PING"):
+        run_tasks(warehouse, "P", ping, DefineProcedure("Pong", "Pong", "", "CALL PING()"), Call("Start", "Ping"))
+    assert_rows(table.read(), STORED)
