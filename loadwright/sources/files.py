@@ -23,7 +23,8 @@ from loadwright.errors import LoadError
 from loadwright.functions.text import base_name
 from loadwright.schema import as_schema
 from loadwright.sizing import TASK_OVERHEAD_BYTES
-from loadwright.storage.files import FileSystem, escape_glob
+from loadwright.storage.adoption import STREAM_LOG
+from loadwright.storage.files import READ_EVERY_FILE, FileSystem, escape_glob
 from loadwright.storage.scratch import materialize_measured
 from loadwright.storage.task_files import resolve, ship_with_tasks
 
@@ -58,8 +59,11 @@ class _Selection:
         return files.withColumns({"file_path": path, "codec": codec, "is_ordinary": ~is_odd})
 
     def scan(self, source: str, **options: str) -> DataFrame:
-        files = self.spark.read.load(escape_glob(self.top), source, recursiveFileLookup=True, **options)
-        url, top = F.col("_metadata.file_path"), f"/{FileSystem(self.spark, self.top).url_path(self.top)}/"
+        system = FileSystem(self.spark, self.top)
+        # Where a stream also delivers, Spark would see only that stream's files, unless the folder is given as a glob.
+        folder = escape_glob(self.top) + ("{}" if system.is_folder(f"{self.top}/{STREAM_LOG}") else "")
+        files = self.spark.read.load(folder, source, recursiveFileLookup=True, **READ_EVERY_FILE, **options)
+        url, top = F.col("_metadata.file_path"), f"/{system.url_path(self.top)}/"
         below = F.substr(url, F.instr(url, top) + len(top))
         below = F.when(below.contains("%"), F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))).otherwise(below)
         placed = {"below": below, "size": F.col("_metadata.file_size"), "start": F.col("_metadata.file_block_start")}

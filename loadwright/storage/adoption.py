@@ -13,7 +13,7 @@ from loadwright.storage.files import FileSystem, escape_glob, read_parquet
 
 _PARQUET_HEADER = b"PAR1"
 # Where Spark's streaming sink lists the files that it has committed. Others may lie beside them.
-_STREAM_LOG = "_spark_metadata"
+STREAM_LOG = "_spark_metadata"
 # Types that Spark guesses from folder names, and those taken instead. A name has no time zone.
 _FOLDER_TYPES = {NullType(): StringType(), TimestampType(): TimestampNTZType()}
 
@@ -63,7 +63,7 @@ def replaceable_parts(spark: SparkSession, root: str, folders: set[str]) -> set[
     An adopted file stands alone, whatever else lies in its folder. A partition goes with its unnamed subfolders. A
     stream's output goes whole, since only at its root does Spark tell committed files from abandoned ones.
     """
-    is_divisible = not FileSystem(spark, root).is_folder(f"{root}/{_STREAM_LOG}")
+    is_divisible = not FileSystem(spark, root).is_folder(f"{root}/{STREAM_LOG}")
 
     def part_of(folder: str) -> str:
         if not folder.startswith(f"{root}/"):

@@ -11,6 +11,9 @@ from pyspark.sql.types import StructType
 
 from loadwright.schema import as_schema
 
+# A cluster may be set to skip damaged and vanished files. A load or a rewrite would then lose their rows unnoticed.
+READ_EVERY_FILE = {"ignoreCorruptFiles": False, "ignoreMissingFiles": False}
+
 
 def escape_glob(path: str) -> str:
     """Make Spark's readers take a path literally."""
@@ -26,7 +29,7 @@ def read_parquet(
     """
     if not paths:
         return spark.range(0).select().limit(0).to(as_schema(schema).toNullable())
-    reader = spark.read.schema(schema) if schema else spark.read
+    reader = (spark.read.schema(schema) if schema else spark.read).options(**READ_EVERY_FILE)
     return (reader.option("basePath", base) if base else reader).parquet(*map(escape_glob, paths))
 
 

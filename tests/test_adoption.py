@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
@@ -118,3 +119,14 @@ def test_keys_and_partitions_may_have_dots_in_their_names(spark, warehouse):
     table.append(rows)
     lw.delete_keys(table, rows.where("`doc.no` = 1"), ["doc.no", "sales.area"])
     assert_rows(table.read(), [(2, "a"), (3, "b")])
+
+
+def test_a_partition_with_a_torn_file_is_not_rewritten_without_it(warehouse, tmp_path, settings):
+    settings({"spark.sql.files.ignoreCorruptFiles": "true"})
+    # The second file is cut short on purpose.
+    files = {"area=1/whole": parquet_of(id=[1, 2]), "area=1/torn": parquet_of(id=[3])[:-9]}
+    table = warehouse.table("t").ensure("id bigint, area int", adopt=write_files(tmp_path / "found", files))
+    parts = table.parts
+    with pytest.raises((PySparkException, Py4JJavaError), match="area=1/torn"):
+        lw.delete_rows(table, F.col("id") == 1)
+    assert table.parts == parts
