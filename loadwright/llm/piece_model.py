@@ -6,6 +6,7 @@ own, stay those two (Berglund and van der Merwe, "Formalizing BPE Tokenization",
 searched for from left to right, and as every prefix has just one, no position is tried twice.
 """
 
+import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -73,7 +74,8 @@ class PieceModel:
             "puts spaces after words": trainer.get(24),
             "has normalisation rules": normalizer.get(2) or denormalizer.get(2),
             "does not keep spaces as they are": normalizer.get(4, True) or not normalizer.get(5, True),
-            "has user-defined or unused pieces": Kind.USER_DEFINED in kinds or Kind.UNUSED in kinds,
+            "has unused pieces": Kind.UNUSED in kinds,
+            "has pieces with unmarked spaces": any(b" " in entry[1] for entry in entries),
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise ValueError(f"{model_file} {' and '.join(reasons)}")
@@ -85,6 +87,11 @@ class PieceModel:
         unknown_text = trainer[44].decode() if 44 in trainer else cls.unknown_text
         return cls(pieces, kinds, scores, bool(normalizer.get(3, True)), unknown_text)
 
+    @property
+    def user_defined(self) -> list[str]:
+        """Pieces such as the markers of chat turns, which are cut out before merging and never merge."""
+        return [piece for piece, kind in zip(self.pieces, self.kinds) if kind == Kind.USER_DEFINED]
+
     def merged(self, text: str) -> list[str]:
         """What merging makes of a text. It takes quadratic time, and serves for one or two pieces only."""
         symbols, score_of = list(text), self.scores.get
@@ -109,8 +116,17 @@ class Backtracker:
             self._shorter[piece] = next(filter(reachable.__contains__, prefixes), piece[0])
         self._automaton.make_automaton()
         self._compatible = lru_cache(REMEMBERED_PAIRS)(lambda left, right: model.merged(left + right) == [left, right])
+        longest_first = sorted(model.user_defined, key=len, reverse=True)
+        self._markers = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if longest_first else None
 
     def split(self, word: str) -> list[str]:
+        """User-defined pieces are taken first: from the left, and the longest of those that start at one place."""
+        if not self._markers:
+            return self._search(word)
+        stretches = enumerate(self._markers.split(word))
+        return [piece for at, stretch in stretches for piece in ([stretch] if at % 2 else self._search(stretch))]
+
+    def _search(self, word: str) -> list[str]:
         """Take the longest piece that is compatible with the last one, and step back where none is."""
         shorter, compatible, size = self._shorter, self._compatible, len(word)
         if word in shorter:

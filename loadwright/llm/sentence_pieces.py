@@ -35,7 +35,7 @@ class _WordIds(dict):
     def __init__(self, model: PieceModel):
         numbered = list(enumerate(zip(model.pieces, model.kinds)))
         self.split = Backtracker(model).split
-        self.ids = {piece: number for number, (piece, kind) in numbered if kind == Kind.NORMAL}
+        self.ids = {piece: number for number, (piece, kind) in numbered if kind in (Kind.NORMAL, Kind.USER_DEFINED)}
         self.byte_ids = {_byte_of(piece): number for number, (piece, kind) in numbered if kind == Kind.BYTE}
 
     def __missing__(self, word: bytes) -> bytes:
@@ -54,7 +54,7 @@ class _WordIds(dict):
 class _Encoder:
     def __init__(self, model: PieceModel):
         self.opening, self.word_ids = b" " * model.adds_space, _WordIds(model)
-        pieces = Texts.of(pa.array(list(model.scores), pa.string()))
+        pieces = Texts.of(pa.array([*model.scores, *model.user_defined], pa.string()))
         lefts = window_starts(pieces.bounds, 2)
         self.parts = np.tile(STARTS_CHARACTER, (256, 1))
         self.parts[pieces.data[lefts], pieces.data[lefts + 1]] = False

@@ -109,6 +109,25 @@ def test_a_model_that_adds_no_space(spark, model_file, tmp_path):
         assert (row.ids, row.decoded) == (library.encode(row.text), library.decode(row.ids))
 
 
+def user_defined(*pieces):
+    """The fields that add such pieces to a model file."""
+    entries = [b"\x0a%c%s\x18\x04" % (len(piece.encode()), piece.encode()) for piece in pieces]
+    return b"".join(b"\x0a%c%s" % (len(entry), entry) for entry in entries)
+
+
+def test_user_defined_pieces_are_cut_out_first_and_never_merge(spark, model_file, tmp_path):
+    # Made-up turn markers, and pieces that overlap each other and ordinary words.
+    markers = ["<|turn|>", "<|turn|>user", "▁<|end|>", "\n", "\n\n", "e▁t", "thert", "ertz", "ꙮ"]
+    changed = with_settings(model_file, tmp_path, user_defined(*markers))
+    model, library, draw = PieceModel.read(changed), SentencePieceProcessor(model_file=changed), random.Random(9)
+    parts = [*markers, "<|", "turn", "<|end|>", "user", "the", "ther", "er", "t", "z", " ", "other"]
+    texts = markers + ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(2000)]
+    rows = round_trip(frame(spark, texts), model).collect()
+    assert {number for row in rows for number in row.ids} >= set(range(32_000, 32_000 + len(markers)))
+    for row in rows:
+        assert (row.ids, row.decoded) == (library.encode(row.text), library.decode(row.ids)), row.text
+
+
 def test_a_model_of_another_type_is_refused(model_file, tmp_path):
     with pytest.raises(ValueError, match="is not of the merge type$"):
         PieceModel.read(with_settings(model_file, tmp_path, b"\x12\x02\x18\x01"))
