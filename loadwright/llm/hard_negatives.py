@@ -189,8 +189,8 @@ def mine_hard_negatives(
     anchor's positives are its best rows of the same integer label and another vec_id. For each of them, the negatives
     are the best rows of another label whose score lies within ``percent`` of the positive's, both ends included.
 
-    Of equal scores the smaller vec_id comes first. Repeated rows each count, as anchors and as candidates. Other
-    columns are ignored, and an empty table gives no rows.
+    A score beyond the bigints counts as the nearest one, and of equal scores the smaller vec_id comes first. Repeated
+    rows each count, as anchors and as candidates. Other columns are ignored, and an empty table gives no rows.
 
     :param is_anchor: a SQL condition on the columns of ``embeddings``.
     """

@@ -46,11 +46,11 @@ def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
     """Put ``vector``, the floor of every component times ``scale``, in place of ``embedding``.
 
     Rows with a null vec_id, label, embedding or component are left out, and so are those with a component that is
-    not finite or with a vector so long that its scores would not fit a bigint.
+    not finite or that no bigint holds once it is scaled.
     """
     scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, value: total + F.pow(F.abs(value) + 1, 2))
-    usable = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & (squared_length < float(LARGEST_SCORE)))
+    is_whole = F.forall(scaled, lambda value: F.abs(value) < float(LARGEST_SCORE))
+    usable = embeddings.where(F.isnotnull("vec_id") & F.isnotnull("label") & is_whole)
     return usable.withColumn("vector", F.transform(scaled, lambda value: F.floor(value))).drop("embedding")
 
 
@@ -62,11 +62,20 @@ def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
 
 
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Of every row of one integer matrix with every row of another: exact, or the nearest bigint."""
+    """Of every row of one integer matrix with every row of another: exact, or the nearest bigint.
+
+    Only the pairs whose terms are too large for doubles are summed in Python, so an outlier slows no other row.
+    """
     most_left, most_right = (max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (left, right))
+    across, down = left.astype(np.float64), right.T.astype(np.float64)
     if most_left * most_right * left.shape[1] < 2**53:
-        return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
-    return np.clip(left.astype(object) @ right.T.astype(object), -LARGEST_SCORE, LARGEST_SCORE).astype(np.int64)
+        return (across @ down).astype(np.int64)
+    is_large = np.abs(across) @ np.abs(down) >= 2**52
+    products = np.where(is_large, 0, across @ down).astype(np.int64)
+    for row in np.flatnonzero(is_large.any(axis=1)):
+        exact = right[is_large[row]].astype(object) @ left[row].astype(object)
+        products[row, is_large[row]] = np.clip(exact, -LARGEST_SCORE, LARGEST_SCORE)
+    return products
 
 
 def score_bounds(vectors: np.ndarray, least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright.llm.hard_negatives import WindowSearch, mine_hard_negatives
 from loadwright.llm.jobs import training_triplets
-from loadwright.llm.vector_blocks import build_index, hilbert_keys, quantize, score_bounds
+from loadwright.llm.vector_blocks import LARGEST_SCORE, build_index, hilbert_keys, inner_products, quantize, score_bounds
 from tests.helpers import assert_rows, table_rows
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, label bigint"
@@ -88,6 +88,22 @@ def test_odd_rows_exact_window_ends_and_clashing_columns(spark):
     assert_rows(mine_hard_negatives(embeddings, "vec_id % 100 = 0", block_rows=3), expected)
 
 
+def test_very_long_vectors_take_part_with_exact_scores(spark):
+    rows = clustered(300, 4, 0.3)
+    rows += [(401 + at, [size * x for x in rows[0][1]], at % 2) for at, size in enumerate([9e12, 5e12, 3e9, 2e9])]
+    expected = list(every_pair(rows, 100))
+    assert {(0, 401, 1, 402), (0, 403, 1, 404)} <= {row[:4] for row in expected}
+    embeddings = spark.createDataFrame(rows, EMBEDDINGS)
+    assert_rows(mine_hard_negatives(embeddings, "vec_id % 100 = 0", block_rows=9), expected)
+
+
+def test_inner_products_of_any_size_are_exact_or_the_nearest_bigint():
+    draw = np.random.default_rng(9)
+    left, right = draw.integers(-LARGEST_SCORE, LARGEST_SCORE, (2, 63, 5)) >> np.arange(63)[:, None]
+    exact = np.clip(left.astype(object) @ right.T.astype(object), -LARGEST_SCORE, LARGEST_SCORE)
+    assert inner_products(left, right).tolist() == exact.tolist()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert mine_hard_negatives(spark.createDataFrame([], EMBEDDINGS), "true").collect() == []
 
